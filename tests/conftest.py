@@ -4,14 +4,17 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_empty_tables, write_odd_tables
 from volmill.session import build_session
 from volmill.sources.warehouse import Warehouse
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone that is neither UTC nor the exchange's exposes any dependence on the session's time zone.
-    settings = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.driver.memory": "6g"}
+    settings = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.driver.memory": "3g"}
     session = build_session("volmill-tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -23,6 +26,16 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "root"))

@@ -1,8 +1,15 @@
-"""Comparing results, and opening a folder of input tables in DuckDB."""
+"""Comparing results, running the SQL statements in DuckDB, and interrupting jobs."""
+
+import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from volmill.queries import sql_statement
@@ -42,3 +49,34 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=atol, err_msg=name)
         else:
             assert found.equals(wanted), f"values differ in {name}"
+
+
+def values(rows: DataFrame, *names: str) -> list:
+    """The named columns in sorted order: plain values for one column, tuples for several."""
+    ordered = rows.select(*names).orderBy(*names).collect()
+    return [row[0] if len(names) == 1 else tuple(row) for row in ordered]
+
+
+def data_files(folder: str | Path) -> dict[Path, int]:
+    """The Parquet files below a folder with their modification times, to tell whether any was rewritten."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped just before, or just ``after``, the given call of a function."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        is_due = next(calls) == call
+        result = original(*args, **kwargs) if after or not is_due else None
+        if is_due:
+            raise Stopped("stopped by the test")
+        return result
+
+    with mock.patch.object(owner, name, interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield

@@ -3,7 +3,7 @@
 Each leg of each pair is measured against what its surroundings lead one to expect:
 
 * ``strike``: its volatility against its curve's level and the underlying's usual skew.
-* ``expiry``: its curve's level against the other expiries of that day.
+* ``expiry``: its curve's distance from that day's other expiries, against the same on neighbouring days.
 * ``day``: that day's level against the underlying's neighbouring days.
 * ``price``: its pair's put-call parity against the rest of the curve, which exposes stale prices.
 * ``spot``: its spot against the day's.
@@ -12,14 +12,13 @@ What is usual for each measure is then learned per cohort of like tenor and mone
 are used throughout, so the bad quotes do not shape the norm that they are held to.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volmill.functions import ColumnOrName
 from volmill.functions.black_scholes import RISK_FREE_RATE
 from volmill.functions.numeric import clamp
 from volmill.operators.pairs import SIDES, pair_legs, usable_quotes
-from volmill.operators.screens import by_date
 from volmill.schemas import CURVE_KEY, DAY_KEY
 from volmill.sources.scratch import materialize
 
@@ -27,6 +26,8 @@ from volmill.sources.scratch import materialize
 NOISE_FLOORS = {"strike": 0.01, "expiry": 0.02, "day": 0.03, "price": 0.02, "spot": 0.002}
 ANOMALY_SCORE = 6.0
 NEIGHBOURING_DAYS = 3
+# The skew is held flat beyond this much log-moneyness per root of a year.
+SKEW_REACH = 1.5
 # The distance between the 10% and the 90% quantile of a normal distribution, in standard deviations.
 DECILE_RANGE = 2.563
 COHORT = ("tenor_band", "moneyness_band")
@@ -36,19 +37,29 @@ def _median(value: ColumnOrName) -> Column:
     return F.percentile_approx(value, 0.5, 1000)
 
 
+def _usual(value: ColumnOrName, *series: str) -> Column:
+    """The median of a daily value over the days around each one."""
+    around = Window.partitionBy(*series).orderBy("c_date").rowsBetween(-NEIGHBOURING_DAYS, NEIGHBOURING_DAYS)
+    return _median(value).over(around)
+
+
 def _paired_legs(quotes: DataFrame) -> DataFrame:
-    legs = [f"struct('{side}' AS side, ingest_seq_{side} AS ingest_seq, iv_{side} AS iv, s_{side} AS s)" for side in SIDES]
-    parity_gap = f"(bid_c + ask_c - bid_p - ask_p) / 2 + k * exp(-{RISK_FREE_RATE} * tau)"
+    legs = ", ".join(
+        f"struct('{side}' AS side, ingest_seq_{side} AS ingest_seq, iv_{side} AS iv, s_{side} AS s)" for side in SIDES
+    )
+    parity_spot = f"(bid_c + ask_c - bid_p - ask_p) / 2 + k * exp(-{RISK_FREE_RATE} * tau)"
+    # A price error counts for less where the option has much time value or is quoted loosely.
+    time_value, widths = "100 * (vega_c + vega_p) / 2 * ivol_mid", "abs(ask_c - bid_c) + abs(ask_p - bid_p)"
     return (
         pair_legs(usable_quotes(quotes))
         .selectExpr(
             *CURVE_KEY,
             "k",
             "dte",
-            "x / sqrt(tau) AS moneyness",
-            f"{parity_gap} AS implied_spot",
-            "100 * (vega_c + vega_p) / 2 * ivol_mid + 10 * (abs(ask_c - bid_c) + abs(ask_p - bid_p)) AS price_scale",
-            f"inline(array({', '.join(legs)}))",
+            f"least(greatest(x / sqrt(tau), -{SKEW_REACH}), {SKEW_REACH}) AS moneyness",
+            f"{parity_spot} AS implied_spot",
+            f"{time_value} + 10 * ({widths}) AS price_scale",
+            f"inline(array({legs}))",
         )
         .withColumn("log_iv", F.log(F.greatest("iv", F.lit(1e-3))))
     )
@@ -66,13 +77,16 @@ def _deviations(legs: DataFrame) -> DataFrame:
             _median("s").alias("curve_spot"),
         )
     )
-    around = by_date().rowsBetween(-NEIGHBOURING_DAYS, NEIGHBOURING_DAYS)
     days = (
         curves.groupBy(*DAY_KEY)
         .agg(_median("curve_level").alias("day_level"), _median("curve_spot").alias("day_spot"))
-        .withColumn("usual_level", _median("day_level").over(around))
+        .withColumn("usual_level", _usual("day_level", "stocks_id"))
+    )
+    offset = F.expr("curve_level - day_level")
+    context = curves.join(days, list(DAY_KEY)).withColumn(
+        "expiry", offset - _usual(offset, "stocks_id", "expiration_date")
     )
-    return levelled.join(materialize(curves.join(days, list(DAY_KEY))), list(CURVE_KEY)).select(
+    return levelled.join(materialize(context), list(CURVE_KEY)).select(
         "ingest_seq",
         *CURVE_KEY,
         "k",
@@ -82,7 +96,7 @@ def _deviations(legs: DataFrame) -> DataFrame:
         F.floor(F.log2("dte")).alias("tenor_band"),
         F.rint(clamp(F.expr("2 * moneyness / exp(usual_level)"), -6.0, 6.0)).alias("moneyness_band"),
         F.expr("level - curve_level AS strike"),
-        F.expr("curve_level - day_level AS expiry"),
+        "expiry",
         F.expr("day_level - usual_level AS day"),
         F.expr("try_divide(implied_spot - curve_implied_spot, price_scale) AS price"),
         F.expr("try_divide(s - day_spot, day_spot) AS spot"),

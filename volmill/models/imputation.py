@@ -104,7 +104,8 @@ def impute_missing_iv(quotes: DataFrame) -> DataFrame:
     return (
         estimates.where("role <> 'training'")
         .join(trust, "band", "left")
-        .select("ingest_seq", "role", "actual_iv", clamp(F.exp(blended), *VOL_RANGE).alias("predicted_iv"), "baseline_iv")
+        .withColumn("predicted_iv", clamp(F.exp(blended), *VOL_RANGE))
+        .select("ingest_seq", "role", "actual_iv", "predicted_iv", "baseline_iv")
     )
 
 

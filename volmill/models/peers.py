@@ -9,6 +9,7 @@ audit passes. Visiting every block is exact, so it always ends.
 import logging
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,8 @@ MATCHES = "symbol string, peer string, correlation double"
 def return_vectors(returns: DataFrame) -> DataFrame:
     """Each symbol's non-zero returns as one sparse ``vector`` with its ``norm``. The calendar bounds its size."""
     slot = (F.unix_date("trade_date").cast("bigint") * DAY_MS + F.col("bucket_ms")).alias("slot")
-    return (
-        returns.where("r <> 0")
-        .groupBy("symbol")
-        .agg(F.sort_array(F.collect_list(F.struct(slot, "r"))).alias("vector"), F.sqrt(F.sum(square("r"))).alias("norm"))
-    )
+    vector, norm = F.sort_array(F.collect_list(F.struct(slot, "r"))), F.sqrt(F.sum(square("r")))
+    return returns.where("r <> 0").groupBy("symbol").agg(vector.alias("vector"), norm.alias("norm"))
 
 
 def _unit_rows(symbols: pa.Table, slots: np.ndarray) -> np.ndarray:
@@ -84,16 +82,24 @@ def _sketches(vectors: pa.Array, norms: pa.Array) -> np.ndarray:
     return folded.reshape(len(vectors), SKETCH_LENGTH) / norms.to_numpy()[:, np.newaxis]
 
 
-def _cluster(vectors: DataFrame, n_clusters: int) -> tuple[DataFrame, np.ndarray]:
-    """The vectors with their ``cluster``, and the mean sketch of each cluster."""
+class _Index(NamedTuple):
+    """The vectors with their ``cluster``, and each cluster's mean sketch and number of blocks."""
+
+    vectors: DataFrame
+    centres: np.ndarray
+    n_blocks: np.ndarray
+
 
+def _build_index(vectors: DataFrame, n_clusters: int, block_size: int) -> _Index:
     @F.arrow_udf("array<double>")
     def sketch(vector: pa.Array, norm: pa.Array) -> pa.Array:
         return pa.array(list(_sketches(vector, norm)), pa.list_(pa.float64()))
 
-    sketched = vectors.withColumn("features", array_to_vector(sketch("vector", "norm")))
+    sketched = materialize(vectors.withColumn("features", array_to_vector(sketch("vector", "norm"))))
     model = KMeans(k=n_clusters, maxIter=8, seed=1, initMode="random", predictionCol="cluster").fit(sketched)
-    return materialize(model.transform(sketched).drop("features")), np.array(model.clusterCenters())
+    n_blocks = np.array([math.ceil(size / block_size) for size in model.summary.clusterSizes])
+    centres = np.array(model.clusterCenters())
+    return _Index(model.transform(sketched).drop("features"), centres, n_blocks[: len(centres)])
 
 
 def _itinerary(centres: np.ndarray, n_blocks: np.ndarray, n_visits: int) -> Column:
@@ -116,16 +122,17 @@ def _itinerary(centres: np.ndarray, n_blocks: np.ndarray, n_visits: int) -> Colu
     return plan("vector", "norm", "cluster", F.hash("symbol"))
 
 
-def _search(routed: DataFrame, n_peers: int) -> DataFrame:
+def _search(index: _Index, n_visits: int, n_peers: int) -> DataFrame:
     """Meet every block with its visitors. A popular block is copied, so that no task gets too many of them."""
+    routed = materialize(index.vectors.withColumn("blocks", _itinerary(index.centres, index.n_blocks, n_visits)))
     visits = routed.select("symbol", "vector", "norm", F.posexplode("blocks").alias("stop", "block"))
     copies = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("n_copies")))
-    own_copy = F.pmod(F.xxhash64("symbol"), "n_copies")
+    # A symbol is a member of every copy of its own block, and visits one copy of each block on its route.
     seats = (
         visits.join(copies, "block")
-        .withColumn("is_member", F.col("stop") == 0)
-        .withColumn("copy", F.explode(F.when(F.col("is_member"), F.expr("sequence(0, n_copies - 1)")).otherwise(F.array(own_copy))))
-        .select("block", "copy", "symbol", "vector", "norm", "is_member", (F.col("copy") == own_copy).alias("is_visitor"))
+        .selectExpr("*", "stop = 0 AS is_member", "pmod(xxhash64(symbol), n_copies) AS visited_copy")
+        .selectExpr("*", "explode(IF(is_member, sequence(0, n_copies - 1), array(visited_copy))) AS copy")
+        .selectExpr("block", "copy", "symbol", "vector", "norm", "is_member", "copy = visited_copy AS is_visitor")
     )
 
     def meet(group: pa.Table) -> pa.Table:
@@ -160,23 +167,19 @@ def correlated_peers(
     """
     vectors = materialize(return_vectors(returns))
     n_symbols = vectors.count()
-    if n_symbols <= block_size * n_visits:
-        clustered, centres, sizes = vectors.withColumn("cluster", F.lit(0)), np.zeros((1, SKETCH_LENGTH)), {0: n_symbols}
-    else:
-        clustered, centres = _cluster(vectors, min(math.ceil(n_symbols / block_size), MAX_CLUSTERS))
-        sizes = dict(clustered.groupBy("cluster").count().collect())
-    n_blocks = np.array([math.ceil(sizes.get(cluster, 0) / block_size) for cluster in range(len(centres))])
-
-    def search(visits: int) -> DataFrame:
-        return _search(materialize(clustered.withColumn("blocks", _itinerary(centres, n_blocks, visits))), n_peers)
-
-    truth = _true_last_peers(vectors, n_peers) if n_visits < n_blocks.sum() else None
-    n_audited = min(AUDIT_SAMPLE, n_symbols) * min(n_peers, n_symbols - 1)
-    while n_visits < n_blocks.sum():
-        peers = materialize(search(n_visits))
-        n_close = peers.join(truth, "symbol").where(F.col("correlation") >= F.col("true_last") - AUDIT_SLACK).count()
-        log.info("With %d of %d blocks visited, %d of %d audited peers hold", n_visits, n_blocks.sum(), n_close, n_audited)
-        if n_close >= AUDIT_SHARE * n_audited and peers.count() == n_symbols * min(n_peers, n_symbols - 1):
+    n_needed = math.ceil(n_symbols / block_size)
+    if n_needed <= n_visits:
+        index = _Index(vectors.withColumn("cluster", F.lit(0)), np.zeros((1, SKETCH_LENGTH)), np.array([n_needed]))
+        return _search(index, n_visits, n_peers)
+
+    index, truth = _build_index(vectors, min(n_needed, MAX_CLUSTERS), block_size), _true_last_peers(vectors, n_peers)
+    peers_each = min(n_peers, n_symbols - 1)
+    while n_visits < index.n_blocks.sum():
+        peers = materialize(_search(index, n_visits, n_peers))
+        close = peers.join(truth, "symbol").where(F.col("correlation") >= F.col("true_last") - AUDIT_SLACK)
+        share = close.count() / (min(AUDIT_SAMPLE, n_symbols) * peers_each)
+        log.info("Visiting %d of %d blocks, %.1f%% of audited peers hold", n_visits, index.n_blocks.sum(), 100 * share)
+        if share >= AUDIT_SHARE and peers.count() == n_symbols * peers_each:
             return peers
         n_visits *= 2
-    return search(n_visits)
+    return _search(index, n_visits, n_peers)

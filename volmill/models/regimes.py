@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from volmill.operators.term_structure import constant_maturity_wide
@@ -57,11 +57,20 @@ def regime_features(atm: DataFrame) -> DataFrame:
     )
 
 
-def _spare_points(features: DataFrame, cluster: Column) -> list[Point]:
-    """A corner point of each cluster that holds different points, from which an empty cluster can restart."""
+def _clusters(features: DataFrame, cluster: Column, before: Column) -> list[Row]:
+    """The non-empty clusters by rising ``mean``, each with the rows that ``moved`` in from a cluster ``before``."""
+    mean = F.struct(*map(F.avg, FEATURES)).alias("mean")
+    found = features.groupBy(cluster.alias("number")).agg(mean, F.count_if(cluster != before).alias("moved"))
+    return sorted(found.collect(), key=lambda row: row.mean)
+
+
+def _spare_centres(features: DataFrame, cluster: Column, wanted: int) -> list[Point]:
+    """Points from which empty clusters can restart: a corner of each cluster that holds different points."""
+    if not wanted:
+        return []
     point = F.struct(*FEATURES)
     corners = features.groupBy(cluster).agg(F.min(point).alias("lowest"), F.max(point).alias("highest"))
-    return sorted(tuple(row.highest) for row in corners.where("lowest <> highest").collect())
+    return sorted(tuple(row.highest) for row in corners.where("lowest <> highest").collect())[:wanted]
 
 
 def fit_regimes(features: DataFrame, n_regimes: int = 4) -> RegimeModel:
@@ -71,26 +80,23 @@ def fit_regimes(features: DataFrame, n_regimes: int = 4) -> RegimeModel:
     than those bands, which a random start cannot promise. Regimes are numbered by rising mean level.
     """
     shares = [band / n_regimes for band in range(1, n_regimes + 1)]
-    n_rows, band_ends, *deviations = features.agg(
-        F.count("*"), F.percentile_approx("level", shares), *map(F.stddev_pop, FEATURES)
+    n_rows, band_ends, deviations = features.agg(
+        F.count("*"), F.percentile_approx("level", shares), F.array(*map(F.stddev_pop, FEATURES))
     ).first()
+    model = RegimeModel(tuple(deviations), [])
     if not n_rows:
-        return RegimeModel((0.0, 0.0), [])
+        return model
 
-    model = RegimeModel(tuple(deviations), [])
     cluster = sum(((F.col("level") > end).cast("int") for end in band_ends[:-1]), F.lit(1))
-    previous, centres = F.lit(0), []
+    clusters = _clusters(features, cluster, cluster)
     for _ in range(MAX_PASSES):
-        groups = features.groupBy(cluster.alias("cluster"))
-        clusters = groups.agg(F.count_if(cluster != previous).alias("moved"), *map(F.avg, FEATURES)).collect()
-        if sum(row.moved for row in clusters) <= SETTLED_SHARE * n_rows:
-            break
-        clusters.sort(key=lambda row: row[2:])
-        spares = _spare_points(features, cluster)[: n_regimes - len(clusters)] if len(clusters) < n_regimes else []
-        if centres:
-            model = RegimeModel(model.deviations, [centres[row.cluster - 1] for row in clusters])
-        # The next pass tests this model, unless it is not there yet or still lacks a cluster.
-        previous = _nearest(model.centres, model.deviations) if centres and not spares else F.lit(0)
-        centres = [row[2:] for row in clusters] + spares
+        spares = _spare_centres(features, cluster, n_regimes - len(clusters))
+        centres = [tuple(row.mean) for row in clusters] + spares
+        position_before = F.array_position(F.lit([row.number for row in clusters]), cluster)
         cluster = _nearest(centres, model.deviations)
+        clusters = _clusters(features, cluster, position_before)
+        # Few moves prove that the model of the pass before has settled, so that is the one returned.
+        if model.centres and not spares and sum(row.moved for row in clusters) <= SETTLED_SHARE * n_rows:
+            break
+        model = RegimeModel(model.deviations, [centres[row.number - 1] for row in clusters])
     return model

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.models.batches import flatten, structs
-from volmill.operators.curves import NEAR_THE_MONEY, atm_vol, quote_weight, scaled_moneyness
+from volmill.operators.curves import NEAR_THE_MONEY, atm_vol, scaled_moneyness, smile_points
 from volmill.schemas import CURVE_KEY
+from volmill.sources.scratch import materialize
 
 HUBER_DELTA = 0.01
+MAX_GATHERED = 100_000
 MAX_STEPS = 200
 # A fit has settled when this many steps in a row have each gained less than this share of its loss.
 IDLE_STEPS, MIN_GAIN = 3, 1e-9
+MIN_GAIN_ACROSS_TASKS = 1e-6
 # The loss has no curvature at an outlier. Granting it a little keeps every Newton system solvable.
 OUTLIER_CURVATURE = 1e-6
 LOG_STEP_RANGE = (-40.0, 10.0)
@@ -90,31 +93,71 @@ def huber_lines(points: Points, delta: float) -> np.ndarray:
     return lines
 
 
-def robust_smile_slope(pairs: DataFrame, delta: float = HUBER_DELTA) -> DataFrame:
-    """Intercept, slope and loss for each curve with three or more near-the-money points at differing ``x``.
-
-    The intercept is measured from the curve's at-the-money volatility. A curve's points are gathered into one
-    row, which holds at most one for each listed strike.
-    """
+def _fit_in_batches(points: DataFrame, delta: float) -> DataFrame:
+    """Gather each curve's points into one row, and fit a whole batch of such rows at a time."""
 
     @F.arrow_udf("intercept double, slope double, loss double")
     def fit(smiles: pa.Array) -> pa.Array:
         curve, fields = flatten(smiles)
-        points = Points(curve, **fields)
-        lines = huber_lines(points, delta)
-        return structs(intercept=lines[0], slope=lines[1], loss=points.loss(lines, delta))
-
-    point = F.struct(scaled_moneyness("x").alias("x"), F.col("ivol_mid").alias("y"), quote_weight().alias("weight"))
-    points = F.sort_array(F.collect_list(F.when(F.abs("x") <= NEAR_THE_MONEY, point)))
-    return (
-        atm_vol(pairs, points=points)
-        .where("size(points) >= 3 AND array_max(points.x) > array_min(points.x)")
-        .withColumn("line", fit("points"))
-        .selectExpr(
-            *CURVE_KEY,
-            "bigint(size(points)) AS n_points",
-            "line.intercept - iv_atm AS intercept",
-            "line.slope",
-            "line.loss",
+        batch = Points(curve, **fields)
+        lines = huber_lines(batch, delta)
+        return structs(intercept=lines[0], slope=lines[1], loss=batch.loss(lines, delta))
+
+    gathered = F.sort_array(F.collect_list(F.struct("x", "y", "weight")))
+    smiles = points.groupBy(*CURVE_KEY, "n_points").agg(gathered.alias("points"))
+    return smiles.withColumn("line", fit("points")).select(*CURVE_KEY, "n_points", "line.*")
+
+
+def _fit_across_tasks(points: DataFrame, curves: DataFrame, delta: float) -> DataFrame:
+    """Iteratively reweighted least squares with one aggregate per step, for curves too wide to gather."""
+    key = [*CURVE_KEY, "n_points"]
+    size = F.abs("e")
+    # Each step starts from the previous one's ``next_`` line, and measures x from its weighted centre.
+    lines = curves.selectExpr(*key, "0D AS next_intercept", "0D AS next_slope", "0D AS centre", "double('inf') AS loss")
+    for _ in range(MAX_STEPS):
+        terms = (
+            points.join(lines.withColumnRenamed("loss", "previous_loss"), key)
+            .withColumns({"e": F.expr("y - next_intercept - next_slope * x"), "u": F.expr("x - centre")})
+            .withColumn("w", F.col("weight") * delta / F.greatest(size, F.lit(delta)))
+            .withColumn("each", F.when(size <= delta, size * size / 2).otherwise(delta * (size - delta / 2)))
+        )
+        means = terms.groupBy(*key, "next_intercept", "next_slope", "centre", "previous_loss").agg(
+            F.expr("sum(weight * each) / sum(weight) AS loss"),
+            *(F.expr(f"sum(w * {' * '.join(name)}) / sum(w) AS {name}") for name in ("u", "e", "uu", "ue")),
         )
-    )
+        lines = materialize(
+            means.withColumn("turn", F.expr("coalesce(try_divide(ue - u * e, uu - u * u), 0)")).selectExpr(
+                *key,
+                "next_intercept AS intercept",
+                "next_slope AS slope",
+                "loss",
+                f"loss >= previous_loss * (1 - {MIN_GAIN_ACROSS_TASKS}) AS settled",
+                "next_intercept + e - turn * (centre + u) AS next_intercept",
+                "next_slope + turn AS next_slope",
+                "centre + u AS centre",
+            )
+        )
+        if lines.where("NOT settled").isEmpty():
+            break
+    return lines.select(*key, "intercept", "slope", "loss")
+
+
+def robust_smile_slope(pairs: DataFrame, delta: float = HUBER_DELTA, max_gathered: int = MAX_GATHERED) -> DataFrame:
+    """Intercept, slope and loss for each curve with three or more near-the-money points at differing ``x``.
+
+    The intercept is measured from the curve's at-the-money volatility. ``pairs`` is read more than once.
+    Only curves of up to ``max_gathered`` points are ever held in one task.
+    """
+    near = F.when(F.abs("x") <= NEAR_THE_MONEY, scaled_moneyness("x"))
+    described = atm_vol(pairs, n_points=F.count(near), spread_out=F.max(near) > F.min(near))
+    curves = materialize(described.where("n_points >= 3 AND spread_out").select(*CURVE_KEY, "n_points", "iv_atm"))
+
+    def points_of(chosen: DataFrame) -> DataFrame:
+        points = smile_points(pairs).join(chosen, list(CURVE_KEY))
+        return points.selectExpr(*CURVE_KEY, "n_points", "x_scaled AS x", "ivol_mid - iv_atm AS y", "weight")
+
+    is_wide = F.col("n_points") > max_gathered
+    fits, wide = _fit_in_batches(points_of(curves.where(~is_wide)), delta), curves.where(is_wide)
+    if wide.isEmpty():
+        return fits
+    return fits.unionByName(_fit_across_tasks(materialize(points_of(wide)), wide, delta))

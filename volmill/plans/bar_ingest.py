@@ -10,22 +10,17 @@ from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns, file_layou
 from volmill.operators.calendar import trading_days
 from volmill.operators.run_status import day_status, tally_days
 from volmill.operators.universe import symbol_universe
-from volmill.schemas import DATE, DAY_STATUS, REJECTED_LINES, columns
+from volmill.schemas import DATE, REJECTED_LINES, TEXT, columns
 from volmill.sources import files
 from volmill.sources.bar_folder import read_bar_folder
 from volmill.sources.scratch import materialize
-from volmill.sources.tables import DatedTable, distinct_days
+from volmill.sources.tables import DatedTable, distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def day_reports(warehouse: Warehouse) -> DatedTable:
-    """The outcome of the latest attempt to land each day."""
-    return warehouse.by_month("reports/bar_days", DAY_STATUS, "file_date")
-
-
 def rejected_bar_lines(warehouse: Warehouse) -> DatedTable:
     """The lines that did not fit their header, with the file of each."""
     return warehouse.by_day("rejected/bar_lines", REJECTED_LINES, "file_date")
@@ -33,7 +28,8 @@ def rejected_bar_lines(warehouse: Warehouse) -> DatedTable:
 
 def _land_days(
     warehouse: Warehouse, source: str, universe: DataFrame, days: Sequence[date], wanted: BarColumns
-) -> None:
+) -> dict[date, str | None]:
+    """Land the days that have a usable file. Returns every day with a file, and what is wrong with it."""
     spark, table = warehouse.spark, warehouse.bars(wanted.schema())
     listing, lines = read_bar_folder(spark, source, days)
     resolved = file_layouts(listing, wanted)
@@ -44,11 +40,9 @@ def _land_days(
 
     table.replace(listed_bars(lines, layouts, universe, wanted), usable)
     rejected_bar_lines(warehouse).replace(rejected_lines(lines, layouts), usable)
-    expected = small_table(spark, [(day,) for day in days], columns(trade_date=DATE))
-    statuses = day_status(expected, layouts, table.read(usable))
-    day_reports(warehouse).upsert(statuses, expected.toDF("file_date"), days)
     for day in usable:
         files.mark(spark, table.folder(day))
+    return {layout.file_date: layout.message for layout in layout_rows}
 
 
 def ingest_bars(
@@ -65,13 +59,20 @@ def ingest_bars(
 
     An 'OK' day replaces what was stored for it, and an 'EMPTY' day, which has no listed ticker, leaves no rows.
     'MISSING' and 'ERROR' days keep what they had and stop nothing. With ``resume``, days that an earlier run
-    finished are not read again.
+    finished are not read again. The outcomes are also stored under ``reports/bar_loads``.
     """
+    spark, table = warehouse.spark, warehouse.bars()
     days = set(distinct_days(trading_days(holidays, start, end), "trade_date"))
-    pending = days - warehouse.bars().periods(holding=files.FINISHED) if resume else days
-    if pending:
-        _land_days(warehouse, source, materialize(symbol_universe(tickers, "bars")), sorted(pending), wanted)
-    statuses = day_reports(warehouse).read(days)
-    for status, n_days, sample_error in tally_days(statuses).collect():
+    problems = dict.fromkeys(days & table.periods(holding=files.FINISHED) if resume else ())
+    if pending := sorted(days - problems.keys()):
+        problems |= _land_days(warehouse, source, materialize(symbol_universe(tickers, "bars")), pending, wanted)
+
+    statuses = day_status(
+        small_table(spark, [(day,) for day in days], columns(trade_date=DATE)),
+        small_table(spark, problems.items(), columns(file_date=DATE, message=TEXT)),
+        table.read(day for day, problem in problems.items() if problem is None),
+    )
+    report = write_table(statuses.coalesce(1), warehouse.path("reports", "bar_loads"), f"{start}_{end}")
+    for status, n_days, sample_error in tally_days(report).collect():
         log.info("%s: %d days%s", status, n_days, f", such as {sample_error}" if sample_error else "")
-    return statuses
+    return report

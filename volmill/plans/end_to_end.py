@@ -61,7 +61,7 @@ def flat_files_to_realized_vol(
 ) -> DataFrame:
     """Land the days of the vendor's folder that are not landed yet, measure them, and return all results.
 
-    Each day's outcome is logged and kept in ``bar_ingest.day_reports``.
+    Each day's outcome is logged and stored under ``reports/bar_loads``.
     """
     bar_ingest.ingest_bars(warehouse, source, tickers, holidays, start, end, resume=True)
     return realized_vol.measure_landed_days(warehouse)

@@ -12,6 +12,7 @@ from volmill.plans import training
 from volmill.queries.quotes import dedup_quotes
 from volmill.queries.realized import rolling_realized_vol
 from volmill.sources.datasets import load
+from volmill.sources.scratch import materialize
 from volmill.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,7 @@ def solve_implied_vol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_smile_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each smile's line refitted so that a few bad quotes cannot dominate it."""
-    return robust_smile.robust_smile_slope(_pairs(spark, data_dir))
+    return robust_smile.robust_smile_slope(materialize(_pairs(spark, data_dir)))
 
 
 def arbitrage_free_surface(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from volmill.plans import realized_vol
 from volmill.schemas import BAR_CLOSES
 from volmill.sources.datasets import load, table_path
 from volmill.sources.scratch import scratch_folder
+from volmill.sources.tables import write_folders
 from volmill.sources.warehouse import Warehouse
 
 INDEX_SYMBOL = "QZINDX"
@@ -43,11 +44,13 @@ def realized_vol_clock_sum_gated(spark: SparkSession, data_dir: str) -> DataFram
 
 def realized_vol_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results for those daily bar files that the listing of earlier outputs does not cover."""
-    inbox = scratch_folder(spark, "daily-bars")
+    warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark, "daily-bars")
     bars = load(spark, data_dir, "minute_bars").select(*BAR_CLOSES.names, "source_file")
-    bars.hint("rebalance", "source_file").write.parquet(inbox, mode="append", partitionBy="source_file")
+    if bars.isEmpty():
+        return realized_vol.results_by_file(warehouse).read()
+    write_folders(bars, inbox, "append", ["source_file"])
     earlier = load(spark, data_dir, "rv_outputs")
-    return realized_vol.build_pending(Warehouse.temporary(spark), f"{inbox}/*", earlier_outputs=earlier).written
+    return realized_vol.build_pending(warehouse, f"{inbox}/*", earlier_outputs=earlier).written
 
 
 def realized_vol_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

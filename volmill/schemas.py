@@ -106,7 +106,6 @@ LANDED_BARS = columns(columns(file_date=DATE), BARS)
 BAR_FILES = columns(object_key=TEXT, header_line=TEXT, read_error=TEXT, modified_at=INSTANT)
 BAR_FILE_LINES = columns(line_id=LONG, object_key=TEXT, line_text=TEXT)
 REJECTED_LINES = columns(file_date=DATE, object_key=TEXT, line_text=TEXT)
-DAY_STATUS = columns(file_date=DATE, status=TEXT, n_rows=LONG, message=TEXT)
 FILE_STATUS = columns(source_file=TEXT, file_date=DATE, status=TEXT, message=TEXT)
 
 # Lists that go with the feeds.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from volmill.operators.pulls import Pull
 from volmill.schemas import QUOTES
 from volmill.sources import files
-from volmill.sources.tables import COMPRESSION
+from volmill.sources.tables import COMPRESSION, write_folders
 from volmill.sources.values import small_table
 
 # The CSV options keep white space, quotes, line breaks and the difference between null and empty text.
@@ -44,10 +44,11 @@ class PullOutput:
     def write(self, quotes: DataFrame, per_symbol: bool = True) -> None:
         """Replace the output and then mark it finished. A large symbol is spread over several files."""
         quotes = quotes.select(*QUOTES.names)
+        options = {"format": self.file_format, "partitionOverwriteMode": "static", **WRITE_OPTIONS[self.file_format]}
         if per_symbol:
-            quotes = quotes.hint("rebalance", "symbol").sortWithinPartitions("symbol", "c_date")
-        writer = quotes.write.options(partitionOverwriteMode="static", **WRITE_OPTIONS[self.file_format])
-        writer.save(self.path, self.file_format, "overwrite", partitionBy=["symbol"] if per_symbol else [])
+            write_folders(quotes, self.path, "overwrite", ["symbol"], ["c_date"], **options)
+        else:
+            quotes.write.save(self.path, mode="overwrite", **options)
         self.finish()
 
     def finish(self) -> None:

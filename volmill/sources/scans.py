@@ -92,10 +92,21 @@ def scan_parquet(
     return stack([conform(prepare(rows), schema, optional) for rows in groups])
 
 
+def _with_folder_symbol(quotes: DataFrame) -> DataFrame:
+    """Fill ``symbol`` from a ``symbol=...`` folder. Its name is escaped by the writer and again in the URI."""
+    symbol = F.nullif(F.regexp_extract("_metadata.file_path", ".*/symbol=([^/]*)/", 1), F.lit(""))
+    for _ in range(2):
+        symbol = F.try_url_decode(F.replace(symbol, F.lit("+"), F.lit("%2B")))
+    stored = [name for name in quotes.columns if name.lower() == "symbol"]
+    return quotes.withColumn("symbol", F.coalesce(*stored, symbol))
+
+
 def read_quotes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
     """Raw option quotes. Where files record no arrival order, a hash of each quote stands in for it."""
-    quotes = scan_parquet(spark, patterns, schemas.QUOTES, optional=("ingest_seq", "symbol", "option_symbol"))
-    return quotes.withColumn("ingest_seq", F.coalesce("ingest_seq", F.xxhash64(*schemas.QUOTE_FIELDS.names)))
+    optional = ("ingest_seq", "symbol", "option_symbol")
+    quotes = scan_parquet(spark, patterns, schemas.QUOTES, optional, _with_folder_symbol)
+    values = [name for name in quotes.columns if name not in optional]
+    return quotes.withColumn("ingest_seq", F.coalesce("ingest_seq", F.xxhash64(*values)))
 
 
 def read_bar_closes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
@@ -107,7 +118,10 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
     """A ticker or holiday list: a Parquet table, or else a CSV file with a header, read as text."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return spark.read.csv(path, header=True, multiLine=True, escape='"')
+    dialect = {"multiLine": True, "escape": '"'}
+    # Spark renames header cells that differ only in case, so the names are taken from the first line itself.
+    names = [name or "" for name in spark.read.csv(path, **dialect).first() or ()]
+    return spark.read.csv(path, header=True, **dialect).toDF(*names)
 
 
 def owning_input(file_uri: str, inputs: Collection[str]) -> str | None:

@@ -1,11 +1,12 @@
 """Stored tables: plain ZSTD Parquet folders that any engine can read, replaced through Spark's own writer."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,13 +17,38 @@ from volmill.sources.values import small_table
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+MIN_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 Day = date | None
 
 
+@contextmanager
+def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
+    """Spark gives a small result to a single task. For many small files the cost is per file, not per byte."""
+    configured = spark.conf.get(MIN_TASK_INPUT, None)
+    if configured is None:
+        spark.conf.set(MIN_TASK_INPUT, "1k")
+    try:
+        yield
+    finally:
+        if configured is None:
+            spark.conf.unset(MIN_TASK_INPUT)
+
+
+def write_folders(
+    rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), **options
+) -> None:
+    """Write a folder per partition value. A small one gets one file, and a large one is split over tasks."""
+    arranged = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    with _small_tasks_allowed(rows.sparkSession):
+        arranged.write.save(path, mode=mode, partitionBy=list(partition_by), **{"format": "parquet", **options})
+
+
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table called ``name`` in ``folder`` and return it as read back."""
     path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by), compression=COMPRESSION)
+    writer = rows.write.options(compression=COMPRESSION, partitionOverwriteMode="static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -84,18 +110,12 @@ class DatePartitioned:
         """The rows of whole periods."""
         return self._scan([self.folder(period) for period in self.periods() & set(periods)], self.schema)
 
-    def _writer(self, rows: DataFrame, *subfolders: str) -> DataFrameWriter:
-        """Rebalancing gives a small period one file and spreads a large one over many tasks."""
-        rows = rows.select(*self.schema.names, *subfolders)
+    def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
+        rows, order = rows.select(*self.schema.names, *subfolders), self.sort_by
         if self.monthly:
-            rows = rows.withColumn("month", F.trunc(self.date_column, "month"))
-        order = dict.fromkeys([self._period_column, *subfolders, self.date_column, *self.sort_by])
-        return (
-            rows.hint("rebalance", self._period_column)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(self._period_column, *subfolders)
-            .options(compression=COMPRESSION, partitionOverwriteMode="dynamic")
-        )
+            rows, order = rows.withColumn("month", F.trunc(self.date_column, "month")), [self.date_column, *order]
+        options = {"compression": COMPRESSION, "partitionOverwriteMode": "dynamic"}
+        write_folders(rows, self.path, mode, [self._period_column, *subfolders], order, **options)
 
 
 class DatedTable(DatePartitioned):
@@ -107,7 +127,7 @@ class DatedTable(DatePartitioned):
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
         self._finish_revisions()
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame, periods: Iterable[Day] = ()) -> None:
         """Replace the periods that occur in ``rows``. Those of ``periods`` that do not end up empty.
@@ -120,7 +140,7 @@ class DatedTable(DatePartitioned):
     def _swap_in(self, rows: DataFrame, periods: Iterable[Day]) -> None:
         folders = [self.folder(period) for period in self.periods() & set(periods)]
         old_files = {folder: files.matching(self.spark, f"{folder}/*.parquet") for folder in folders}
-        self._writer(rows).mode("overwrite").parquet(self.path)
+        self._write(rows, "overwrite")
         for folder, paths in old_files.items():
             if paths and files.exists(self.spark, paths[0]):
                 nothing = small_table(self.spark, [], self.schema).drop(self._period_column)
@@ -178,8 +198,7 @@ class BatchTable(DatePartitioned):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch and return it as read back."""
-        numbered = rows.withColumn("batch_id", F.lit(batch_id))
-        self._writer(numbered, "batch_id").mode("overwrite").parquet(self.path)
+        self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", "batch_id")
         subfolder = f"batch_id={batch_id}"
         return self._scan([f"{self.folder(p)}/{subfolder}" for p in self.periods(subfolder)], self.schema)
 

@@ -72,7 +72,8 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     spark = history.sparkSession
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     ends = history.select(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-    delivery = F.coalesce(*(F.when(arrival <= end, number) for number, end in enumerate(ends[:-1])), F.lit(deliveries - 1))
+    earlier = [F.when(arrival <= end, number) for number, end in enumerate(ends[:-1])]
+    delivery = F.coalesce(*earlier, F.lit(deliveries - 1))
 
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
     numbered = history.select(*job.input_schema.names, delivery.alias("delivery"))
