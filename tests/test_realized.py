@@ -69,8 +69,9 @@ def test_overnight_returns_span_days_but_never_symbols(spark):
 
 def test_results_ignore_price_scale_epoch_unit_layout_and_copies(spark):
     bars = bar_table(spark, WORKED_DAY)
-    short_layout = bars.union(bars).selectExpr("upper(ticker) AS ticker", "window_start DIV 1000000 AS t", "close * 7 AS c")
-    assert_same_rows(realized_vol(normalize_bars(short_layout.repartition(5))), realized_vol(normalize_bars(bars)))
+    short_layout = bars.selectExpr("upper(ticker) AS ticker", "window_start DIV 1000000 AS t", "close * 7 AS c")
+    doubled = short_layout.union(short_layout).repartition(5)
+    assert_same_rows(realized_vol(normalize_bars(doubled)), realized_vol(normalize_bars(bars)))
 
 
 def test_the_digit_count_decides_the_epoch_unit(spark):
