@@ -3,6 +3,7 @@
 Results that SQL can state are compared with it. The others are held to brute force, or to their error bounds.
 """
 
+import functools
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,14 +21,14 @@ CURVE = ["stocks_id", "c_date", "expiration_date"]
 
 
 class Tables:
-    """One folder of input tables, with all queries running over it in the background."""
+    """One folder of input tables. Queries over it run once, and can be started ahead of their tests."""
 
     def __init__(self, spark, folder, pool):
         self.folder = folder
-        self._runs = {name: pool.submit(lambda run: run(spark, folder).toArrow(), QUERIES[name]) for name in QUERIES}
+        self.start = functools.cache(lambda name: pool.submit(lambda: QUERIES[name](spark, folder).toArrow()))
 
     def arrow(self, name):
-        return self._runs[name].result()
+        return self.start(name).result()
 
     def query(self, name):
         return self.arrow(name).to_pandas()
@@ -43,7 +44,11 @@ class Tables:
 @pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
 def tables(request, spark):
     pool = ThreadPoolExecutor(4)
-    yield Tables(spark, request.getfixturevalue(request.param), pool)
+    opened = Tables(spark, request.getfixturevalue(request.param), pool)
+    for name in QUERIES:
+        if any(name in test.name for test in request.session.items):
+            opened.start(name)
+    yield opened
     pool.shutdown(cancel_futures=True)
 
 

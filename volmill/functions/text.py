@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from volmill.functions import ColumnOrName, as_column
 
+# Spark would also accept the year 0000, which the patterns below rule out.
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -21,4 +22,4 @@ def iso_date(text: ColumnOrName) -> Column:
 
 def date_in_name(name: ColumnOrName) -> Column:
     """The first YYYY-MM-DD anywhere in a file name; null if there is none or it is no real date."""
-    return iso_date(F.regexp_extract(name, ISO_DATE, 0))
+    return F.regexp_extract(name, f"(?=0000){ISO_DATE}|({ISO_DATE})", 1).try_cast("date")

@@ -6,6 +6,8 @@ buckets are then integer arithmetic.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,8 +21,9 @@ DAY_MS = 86_400_000
 # Ticks per second of each epoch unit. Present-day epochs in these units have 10, 13, 16 and 19 digits.
 TICKS_PER_SECOND = {"s": 1, "ms": 10**3, "us": 10**6, "ns": 10**9}
 # The instants that a bar may have, in epoch milliseconds: 2000-01-01 to 2100-01-01.
-PLAUSIBLE_EPOCH_MS = (946_684_800_000, 4_102_444_800_000)
-MAX_LONG = 2**63 - 1
+EARLIEST_MS, LATEST_MS = 946_684_800_000, 4_102_444_800_000
+# Epochs have had those digit counts since 2001-09-09.
+EARLIEST_DETECTABLE_MS = 10**12
 
 
 def whole_div(value: ColumnOrName, divisor: int) -> Column:
@@ -28,26 +31,24 @@ def whole_div(value: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", as_column(value), F.lit(divisor))
 
 
-def _within_seconds(epoch: Column, unit: str, first: int, stop: int) -> Column:
+def _within(epoch: Column, unit: str, first_ms: int, last_ms: int) -> Column:
     ticks = TICKS_PER_SECOND[unit]
-    return epoch.between(first * ticks, min(stop * ticks - 1, MAX_LONG))
+    return epoch.between(first_ms * ticks // 1000, ((min(last_ms, LATEST_MS) + 1) * ticks - 1) // 1000)
+
+
+def _to_millis(epoch: Column, unit: str) -> Column:
+    ticks = TICKS_PER_SECOND[unit]
+    return whole_div(epoch, ticks // 1000) if ticks > 1000 else epoch * (1000 // ticks)
 
 
 def epoch_millis(epoch: ColumnOrName, unit: str | None = None) -> Column:
-    """An epoch in whole milliseconds. Without a ``unit`` each row's digit count decides, or gives null."""
-    epoch = as_column(epoch).cast("bigint")
-    if unit is None:
-        return F.coalesce(
-            *(
-                F.when(_within_seconds(epoch, candidate, 10**9, 10**10), epoch_millis(epoch, candidate))
-                for candidate in TICKS_PER_SECOND
-            )
-        )
-    if unit not in TICKS_PER_SECOND:
+    """An epoch in whole milliseconds, or null if it is implausible. Without a ``unit`` its digit count decides."""
+    if unit is not None and unit not in TICKS_PER_SECOND:
         raise ValueError(f"Unknown epoch unit {unit!r}; use one of {', '.join(TICKS_PER_SECOND)}")
-    if unit == "s":
-        return F.try_multiply(epoch, F.lit(1000))
-    return whole_div(epoch, TICKS_PER_SECOND[unit] // 1000)
+    units, earliest = ([unit], EARLIEST_MS) if unit else (TICKS_PER_SECOND, EARLIEST_DETECTABLE_MS)
+    epoch = as_column(epoch).cast("bigint")
+    first, *others = [(_within(epoch, each, earliest, LATEST_MS), _to_millis(epoch, each)) for each in units]
+    return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
 
 
 def epoch_near_dates(epoch: ColumnOrName, first: date, last: date) -> Column:
@@ -56,11 +57,8 @@ def epoch_near_dates(epoch: ColumnOrName, first: date, last: date) -> Column:
     The test is on the stored value, so Parquet statistics can skip the files of other dates.
     """
     origin = date(1970, 1, 1)
-    start, stop = ((first - origin).days - 1) * 86_400, ((last - origin).days + 2) * 86_400
-    near = F.lit(False)
-    for unit in TICKS_PER_SECOND:
-        near |= _within_seconds(as_column(epoch), unit, start, stop)
-    return near
+    span = ((first - origin).days - 1) * DAY_MS, ((last - origin).days + 2) * DAY_MS
+    return reduce(or_, (_within(as_column(epoch), unit, *span) for unit in TICKS_PER_SECOND))
 
 
 def local_millis(epoch_ms: ColumnOrName, zone: str = EXCHANGE_ZONE) -> Column:
@@ -98,8 +96,11 @@ class Session:
     anchor_ms: int = 0
 
     def contains(self, clock_ms: ColumnOrName = "clock_ms") -> Column:
-        """Whether a time of day lies in the session."""
-        return as_column(clock_ms).between(self.start_ms, self.end_ms)
+        """Whether a time of day lies in the session.
+
+        Spark inlines the whole zone conversion wherever a filter names the time, so this names it only once.
+        """
+        return F.pmod(as_column(clock_ms) - self.start_ms, DAY_MS) <= self.end_ms - self.start_ms
 
 
 # A bar is stamped with its start, so the 09:29 bar closes at the opening bell and the 15:59 bar at the last.

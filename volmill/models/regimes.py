@@ -88,7 +88,7 @@ def fit_regimes(features: DataFrame, n_regimes: int = 4) -> RegimeModel:
         return model
 
     cluster = sum(((F.col("level") > end).cast("int") for end in band_ends[:-1]), F.lit(1))
-    clusters = _clusters(features, cluster, cluster)
+    clusters = _clusters(features, cluster, F.lit(0))
     for _ in range(MAX_PASSES):
         spares = _spare_centres(features, cluster, n_regimes - len(clusters))
         centres = [tuple(row.mean) for row in clusters] + spares

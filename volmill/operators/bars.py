@@ -13,7 +13,6 @@ from volmill.functions.time import (
     DAY_MS,
     EXCHANGE_ZONE,
     MINUTE_MS,
-    PLAUSIBLE_EPOCH_MS,
     REGULAR_HOURS,
     Session,
     bucket_start,
@@ -49,7 +48,7 @@ def normalize_bars(bars: DataFrame, unit: str | None = None, zone: str = EXCHANG
     return (
         long_names(bars)
         .withColumn("epoch_ms", epoch_millis("window_start", unit))
-        .where(F.isnotnull("ticker") & F.col("epoch_ms").between(*PLAUSIBLE_EPOCH_MS))
+        .where("ticker IS NOT NULL AND epoch_ms IS NOT NULL")
         .withColumns(
             {
                 "symbol": F.upper("ticker"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
 from volmill.functions.text import iso_date
 from volmill.operators.dedup import dedup_quotes
@@ -33,17 +33,15 @@ def _with_items(responses: DataFrame) -> DataFrame:
     )
 
 
-def _typed(field: StructField) -> Column:
-    """The JSON value in the field's column as the field's type, or null if it is a value of another kind."""
-    value = F.col(field.name)
+def _typed(value: Column, wanted: DataType) -> Column:
+    """A JSON value as the wanted type, or null if it is a value of another kind."""
     kind = F.schema_of_variant(value)
-    if field.dataType == LONG:
-        return F.when(kind == "BIGINT", value.try_cast(LONG))
-    if field.dataType == DOUBLE:
-        is_number = F.substring_index(kind, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        return F.when(is_number, value.try_cast(DOUBLE))
-    text = F.when(kind == "STRING", value.try_cast("string"))
-    return iso_date(F.substring(text, 1, 10)) if field.dataType == DATE else text
+    if wanted == LONG:
+        return F.when(kind == "BIGINT", value.cast(LONG))
+    if wanted == DOUBLE:
+        return F.when(~kind.isin("STRING", "BOOLEAN"), value.try_cast(DOUBLE))
+    text = F.when(kind == "STRING", value.cast("string"))
+    return iso_date(F.substring(text, 1, 10)) if wanted == DATE else text
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -55,15 +53,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     request = ["response_id", "symbol", "side", "chunk_start", "chunk_end", "reason"]
     usable_items = F.when(F.isnull("reason"), F.col("items"))
     items = _with_items(responses).select(*request, F.posexplode_outer(usable_items).alias("position", "item"))
-    entries = items.select(
+    # Looking a name up in a comma-separated text is many times faster than searching an array for it.
+    entries = items.selectExpr(
         *request,
-        (F.col("position") + 1).alias("item_no"),
-        F.transform(F.map_keys("item"), lambda name: F.lower(name)).alias("names"),
-        F.map_values("item").alias("values"),
+        "position + 1 AS item_no",
+        "lower(array_join(transform(map_keys(item), name -> replace(name, ',', ';')), ',')) AS names",
+        "map_values(item) AS values",
     )
-    fields = [f"get(values, int(array_position(names, '{name}')) - 1) AS {name}" for name in QUOTE_FIELDS.names]
-    found = entries.selectExpr(*request, "item_no", *fields)
-    return found.withColumns({field.name: _typed(field) for field in QUOTE_FIELDS})
+    lookups = [f"get(values, find_in_set('{name}', names) - 1) AS {name}" for name in QUOTE_FIELDS.names]
+    found = entries.selectExpr(*request, "item_no", *lookups)
+    return found.withColumns({field.name: _typed(F.col(field.name), field.dataType) for field in QUOTE_FIELDS})
 
 
 def admissible_quotes(fetched: DataFrame, delta: tuple[float, float]) -> DataFrame:

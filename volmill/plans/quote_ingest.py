@@ -126,9 +126,17 @@ def backfill_quotes(
     )
 
 
+def _parsed(responses: DataFrame) -> DataFrame:
+    """JSON compresses so well that a scan of a few splits can hold a lot of parsing. Such input is spread first."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() <= cores:
+        responses = responses.repartition(cores, "response_id")
+    return parse_responses(responses)
+
+
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Store the quotes of all usable answers as one typed table, and the other answers with their reason."""
-    parsed = materialize(parse_responses(responses))
+    parsed = materialize(_parsed(responses))
     failures = parsed.where("reason IS NOT NULL").drop("item_no", *schemas.QUOTE_FIELDS.names)
     n_failed = write_table(failures, warehouse.path("rejected"), "responses").count()
     log.info("%d responses were unusable and are listed in rejected/responses", n_failed)
@@ -149,7 +157,7 @@ def merge_responses(
 
     Rows are only ever appended. So a stop cannot lose any, and a replay finds nothing left to add.
     """
-    fetched = parse_responses(responses).where("item_no IS NOT NULL")
+    fetched = _parsed(responses).where("item_no IS NOT NULL")
     first_copies = admissible_quotes(fetched.select("response_id", "item_no", *schemas.QUOTE_FIELDS.names), delta)
     _insert_new(warehouse, first_copies, "response")
     return warehouse.merged_quotes().read()

@@ -111,11 +111,15 @@ class DatePartitioned:
         return self._scan([self.folder(period) for period in self.periods() & set(periods)], self.schema)
 
     def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
-        rows, order = rows.select(*self.schema.names, *subfolders), self.sort_by
-        if self.monthly:
-            rows, order = rows.withColumn("month", F.trunc(self.date_column, "month")), [self.date_column, *order]
+        rows, folders = rows.select(*self.schema.names, *subfolders), [self._period_column, *subfolders]
         options = {"compression": COMPRESSION, "partitionOverwriteMode": "dynamic"}
-        write_folders(rows, self.path, mode, [self._period_column, *subfolders], order, **options)
+        if not self.monthly:
+            write_folders(rows, self.path, mode, folders, self.sort_by, **options)
+            return
+        # A month's files are still cut by day, so that their statistics let a reader skip the other days.
+        by_day = rows.hint("rebalance", self.date_column).withColumn("month", F.trunc(self.date_column, "month"))
+        ordered = by_day.sortWithinPartitions(*folders, self.date_column, *self.sort_by)
+        ordered.write.options(**options).parquet(self.path, mode, folders)
 
 
 class DatedTable(DatePartitioned):
