@@ -85,11 +85,10 @@ def _responses(quotes: list[dict], dice: random.Random) -> list[dict]:
     sound = bodies[0]
     bodies += [sound, f" \n{sound}\n", sound[:-1], sound[:200], sound + " x", sound * 2, sound + "]", f"{sound},[]"]
     bodies += [None, "", " ", "[]", "[{}]", "null", "{}", '{"iv": 1}', '[{"iv": 1}, 2]', '[{"iv": 1}, null]', "<p>"]
-    request = {"symbol": "AAA", "side": "C", "chunk_start": NOON.date(), "chunk_end": NOON.date(), "received_at": NOON}
-    return [
-        request | {"response_id": 100 - n, "body": body, "fetch_error": "timed out" if n == 3 else None}
-        for n, body in enumerate(bodies)
-    ]
+    request = {"side": "C", "chunk_start": NOON.date(), "chunk_end": NOON.date(), "received_at": NOON}
+    answers = [request | {"response_id": 99 - n, "symbol": f"S{n % 28}", "body": text} for n, text in enumerate(bodies)]
+    answers[2]["fetch_error"] = "timed out"
+    return answers
 
 
 def _ledger(dice: random.Random) -> list[dict]:

@@ -40,6 +40,9 @@ def test_the_options_commands(run, warehouse, tmp_path, tickers):
     assert "AAA" not in run("missing-ranges")
     assert "|2024|AAA|OK|2|" in run(f"backfill-quotes --source {source} {tickers} --years 2023 2024")
     assert "|0.25|" in run(f"backfill-to-maturities --source {source} {tickers} --years 2023 2024")
+    # The pull and the backfill overlap, so the raw folder now holds both quotes twice.
+    outcomes = run("explain-rejections")
+    assert "|paired|2|" in outcomes and "|repeat|2|" in outcomes
 
 
 def test_the_response_commands(run, tmp_path):
@@ -61,6 +64,7 @@ def test_the_bar_commands(run, warehouse, tmp_path, tickers):
     assert one_minute in run(f"vol-table --bars {landed} --profile overnight_sum")
     assert "|OK|1|" in run(f"pending-vol --bars {landed}/*")
     assert one_minute in run(f"flat-files-to-vol {delivery}")
+    assert one_minute in run(f"correct-vol --bars {landed} --late {landed}")
     assert one_minute in run(f"stream --job realized_vol --inbox {landed}")
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.builders import bar, bar_table, both_legs, holiday_list, numbered, quote, table, ticker_list, write_parquet
-from tests.support import assert_same_rows, stopped_at, values
+from tests.support import assert_same_rows, data_files, stopped_at, values
 from volmill import schemas
 from volmill.operators.bars import normalize_bars
 from volmill.operators.calendar import trading_days
@@ -75,10 +75,12 @@ def test_bucket_counts_survive_replays(warehouse, deliver):
 
 
 def test_a_late_bar_unites_runs_stored_in_different_months(warehouse, deliver):
-    apart = [bar("2025-01-31T18:50", 1.0), bar("2025-01-31T19:15", 1.0)]
-    assert values(deliver(ActivityRuns(warehouse), apart), "n_bars") == [1, 1]
-    assert values(deliver(ActivityRuns(warehouse), [bar("2025-01-31T19:02", 1.0)]), "n_bars") == [3]
-    assert values(deliver(ActivityRuns(warehouse), [bar("2025-01-31T18:40", 1.0)]), "n_bars") == [4]
+    apart = [bar("2025-01-31T23:50", 1.0), bar("2025-02-01T00:15", 1.0), bar("2025-03-03T10:00", 1.0, "BBB")]
+    assert values(deliver(ActivityRuns(warehouse), apart), "n_bars") == [1, 1, 1]
+    march = data_files(ActivityRuns(warehouse).runs.folder(date(2025, 3, 1)))
+    assert values(deliver(ActivityRuns(warehouse), [bar("2025-02-01T00:02", 1.0)]), "n_bars") == [1, 3]
+    assert values(deliver(ActivityRuns(warehouse), [bar("2025-01-31T23:40", 1.0)]), "n_bars") == [1, 4]
+    assert march and march.items() < data_files(warehouse.root).items()
 
 
 def test_equal_lines_stay_separate_and_none_lands_twice(spark, warehouse, deliver):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from volmill import schemas
 from volmill.operators import coverage, ledger, run_status
 from volmill.operators.bar_lines import BarColumns
-from volmill.operators.bars import SAMPLING_INTERVALS
+from volmill.operators.bars import SAMPLING_INTERVALS, normalize_bars
 from volmill.operators.calendar import whole_years
 from volmill.operators.curves import TIGHT_SPREAD
 from volmill.operators.pulls import Pull
@@ -22,7 +22,8 @@ from volmill.plans import bar_ingest, curve_build, end_to_end, quote_ingest, rea
 from volmill.queries import all_queries
 from volmill.session import build_session
 from volmill.sources.pull_outputs import WRITE_OPTIONS
-from volmill.sources.scans import conform, read_list, read_quotes, scan_parquet
+from volmill.sources.scans import conform, read_bar_closes, read_list, read_quotes, scan_parquet
+from volmill.sources.scratch import materialize
 from volmill.sources.tables import write_table
 from volmill.sources.warehouse import Warehouse
 from volmill.streaming.bars import ActivityRuns, BucketCloses, RealizedVol
@@ -152,6 +153,16 @@ def check_curves(warehouse: Warehouse, args: Args) -> DataFrame:
     return curve_build.check_curves(warehouse, quotes)
 
 
+@command(source={"nargs": "+", "help": "Parquet files of quotes; by default the raw folder"})
+def explain_rejections(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Store the quotes that end up in no pair, and count all quotes by outcome."""
+    quotes = read_quotes(warehouse.spark, args.source or warehouse.raw_quotes)
+    # Overlapping pulls repeat an ingest_seq, so rows need an id of their own.
+    numbered = materialize(quotes.withColumn("row_id", F.monotonically_increasing_id()))
+    funnel = curve_build.rejection_funnel(warehouse, numbered, "row_id")
+    return funnel.groupBy("outcome").agg(F.sum("n").alias("n")).orderBy(F.desc("n"))
+
+
 @command(**BACKFILL)
 def backfill_to_maturities(warehouse: Warehouse, args: Args) -> DataFrame:
     """Run the options side end to end, resuming at the first unfinished stage."""
@@ -212,6 +223,13 @@ def pending_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     return run_status.tally_files(realized_vol.build_pending(warehouse, args.bars, args.overwrite).report)
 
 
+@command(**BAR_FILES, late={"required": True, "nargs": "+", "help": "those of the files that came late"})
+def correct_vol(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Recompute stored realized volatility for the symbols and days of late bars."""
+    bars, late_bars = (read_bar_closes(warehouse.spark, paths) for paths in (args.bars, args.late))
+    return realized_vol.correct_late_bars(warehouse, bars, normalize_bars(late_bars)).where("n_late > 0")
+
+
 @command(**BAR_DELIVERY)
 def flat_files_to_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     """Run the bar side end to end, finishing only the days that lack output."""

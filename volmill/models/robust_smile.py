@@ -20,6 +20,8 @@ IDLE_STEPS, MIN_GAIN = 3, 1e-9
 MIN_GAIN_ACROSS_TASKS = 1e-6
 # The loss has no curvature at an outlier. Granting it a little keeps every Newton system solvable.
 OUTLIER_CURVATURE = 1e-6
+# An absurd spread would otherwise give its point a weight of exactly 0, and could leave the line undefined.
+LEAST_WEIGHT = 1e-100
 LOG_STEP_RANGE = (-40.0, 10.0)
 
 
@@ -154,7 +156,8 @@ def robust_smile_slope(pairs: DataFrame, delta: float = HUBER_DELTA, max_gathere
 
     def points_of(chosen: DataFrame) -> DataFrame:
         points = smile_points(pairs).join(chosen, list(CURVE_KEY))
-        return points.selectExpr(*CURVE_KEY, "n_points", "x_scaled AS x", "ivol_mid - iv_atm AS y", "weight")
+        weight = f"greatest(weight, {LEAST_WEIGHT}) AS weight"
+        return points.selectExpr(*CURVE_KEY, "n_points", "x_scaled AS x", "ivol_mid - iv_atm AS y", weight)
 
     is_wide = F.col("n_points") > max_gathered
     fits, wide = _fit_in_batches(points_of(curves.where(~is_wide)), delta), curves.where(is_wide)

@@ -1,9 +1,10 @@
-"""When a symbol has bars and when it has none. Every function takes normalized bars or runs of them."""
+"""Where there are bars and where there are none. ``bars`` are always normalized ones."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from volmill.functions.time import ANCHORED_SESSION, MINUTE_MS, Session, date_of_millis, whole_div
+from volmill.functions.time import ANCHORED_SESSION, MINUTE_MS, Session, date_of_millis, local_millis, whole_div
+from volmill.operators.bars import flag_late_bars, normalize_bars
 from volmill.schemas import SYMBOL_DAY
 
 MAX_PAUSE_MS = 15 * MINUTE_MS
@@ -43,6 +44,28 @@ def session_completeness(bars: DataFrame, session: Session = ANCHORED_SESSION) -
     )
 
 
+def bar_file_quality(raw_bars: DataFrame, session: Session = ANCHORED_SESSION) -> DataFrame:
+    """What each ``source_file`` holds that realized volatility can use, and what it silently leaves out.
+
+    Of a file's rows, some can be placed in time. Of those, some are late and some lie in the session, and of
+    the latter some have no usable close.
+    """
+    delivered = raw_bars.groupBy("source_file").agg(F.count("*").alias("n_rows"))
+    days = normalize_bars(raw_bars).groupBy("source_file", "trade_date").agg(
+        F.count("*").alias("n_placed"),
+        F.count_if(session.contains()).alias("n_in_session"),
+        F.count_if(session.contains() & F.expr("close IS NULL OR close <= 0")).alias("n_bad_closes"),
+    )
+    counts = ["n_placed", "n_late", "n_in_session", "n_bad_closes"]
+    placed = (
+        flag_late_bars(days)
+        .withColumn("n_late", F.expr("IF(is_late, n_placed, 0)"))
+        .groupBy("source_file")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    return delivered.join(placed, "source_file", "left").fillna(0, counts)
+
+
 def activity_runs(bars: DataFrame, max_pause_ms: int = MAX_PAUSE_MS) -> DataFrame:
     """Each symbol's maximal runs of bars that follow one another within ``max_pause_ms``.
 
@@ -55,7 +78,7 @@ def activity_runs(bars: DataFrame, max_pause_ms: int = MAX_PAUSE_MS) -> DataFram
 
 
 def merge_runs(runs: DataFrame, max_pause_ms: int = MAX_PAUSE_MS) -> DataFrame:
-    """Unite runs of separate bars that overlap or lie within a pause. ``end_date`` is a run's last UTC day."""
+    """Unite runs of separate bars that overlap or lie within a pause. ``end_date`` is a run's last day."""
     in_order = Window.partitionBy("symbol").orderBy("first_ms", "last_ms")
     reached = F.max("last_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -67,5 +90,5 @@ def merge_runs(runs: DataFrame, max_pause_ms: int = MAX_PAUSE_MS) -> DataFrame:
             F.max("last_ms").alias("last_ms"),
             F.sum("n_bars").alias("n_bars"),
         )
-        .select("symbol", "first_ms", "last_ms", "n_bars", date_of_millis("last_ms").alias("end_date"))
+        .select("symbol", "first_ms", "last_ms", "n_bars", date_of_millis(local_millis("last_ms")).alias("end_date"))
     )

@@ -77,6 +77,12 @@ def smile_points(pairs: DataFrame, max_abs_x: float = NEAR_THE_MONEY) -> DataFra
     return near.withColumns({"x_scaled": scaled_moneyness("x"), "weight": quote_weight()})
 
 
+def relative_to_atm(points: DataFrame, atm: DataFrame) -> DataFrame:
+    """Smile points with ``y``, their volatility above the curve's at-the-money volatility."""
+    attached = points.join(atm.select(*CURVE_KEY, "iv_atm"), list(CURVE_KEY))
+    return attached.selectExpr(*CURVE_KEY, "k", "ivol_mid", "x_scaled", "ivol_mid - iv_atm AS y", "weight")
+
+
 def _fit_smiles(pairs: DataFrame, max_abs_x: float, *aggregates: Column) -> DataFrame:
     """Weighted least squares with an intercept, per curve, beside any other aggregates of its pairs.
 

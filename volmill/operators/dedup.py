@@ -27,6 +27,12 @@ def without_keys_of(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> D
     return rows.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in keys], "left_anti")
 
 
+def first_unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The first row of each key that ``known`` lacks. Known keys enter as earlier copies, so one shuffle does."""
+    both = stack([rows.withColumn("is_new", F.lit(True)), known.select(*keys, F.lit(False).alias("is_new"))])
+    return first_per_key(both, keys, ["is_new", *order_by]).where("is_new").drop("is_new")
+
+
 def dedup_quotes(
     quotes: DataFrame, order_by: Sequence[str] = ("ingest_seq",), within: Sequence[str] = ()
 ) -> DataFrame:

@@ -59,15 +59,15 @@ def _leg_columns() -> dict[str, Column]:
 DEFECTS = {"incomplete": ("iv", "vega", "dte"), "null_key": STRIKE_KEY, "bad_side": ("side",)}
 
 
-def normalize_quotes(quotes: DataFrame) -> DataFrame:
+def normalize_quotes(quotes: DataFrame, **extra: Column) -> DataFrame:
     """Quotes with strike ``k``, spot ``s``, ``side`` 'c', 'p' or null, and null for NaN and infinities."""
-    return quotes.select([column.alias(name) for name, column in _leg_columns().items()])
+    return quotes.select([column.alias(name) for name, column in (_leg_columns() | extra).items()])
 
 
-def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """The normalized quotes that could be a leg, later copies included."""
+def usable_quotes(quotes: DataFrame, **extra: Column) -> DataFrame:
+    """The normalized quotes that could be a leg, later copies included, with any ``extra`` columns."""
     required = [name for names in DEFECTS.values() for name in names]
-    return normalize_quotes(quotes).where(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    return normalize_quotes(quotes, **extra).where(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
 def first_legs(quotes: DataFrame) -> DataFrame:
@@ -124,18 +124,19 @@ def option_pairs(quotes: DataFrame, gates: Gates = DEFAULT_GATES) -> DataFrame:
     return pair_legs(usable_quotes(quotes), gates).select(*PAIRS.names)
 
 
-def quote_outcomes(quotes: DataFrame, gates: Gates = DEFAULT_GATES) -> DataFrame:
+def quote_outcomes(quotes: DataFrame, gates: Gates = DEFAULT_GATES, unique_id: str = "ingest_seq") -> DataFrame:
     """Every quote, unchanged, with the ``outcome`` of its way to a pair.
 
     That is one of ``DEFECTS``, 'repeat', 'lone_leg', the first gate that its pair failed, or 'paired'.
-    Verdicts are joined back on ``ingest_seq``, which must be unique and therefore has no hot values.
+    Verdicts are joined back on the column ``unique_id``, which unlike the strike has no hot values.
     """
-    lone = F.when(F.isnull("ingest_seq_c") | F.isnull("ingest_seq_p"), "lone_leg")
-    verdicts = pair_measures(sides_by_strike(usable_quotes(quotes))).select(
-        F.explode(F.array("ingest_seq_c", "ingest_seq_p")).alias("ingest_seq"),
+    strikes = sides_by_strike(usable_quotes(quotes, id=F.col(unique_id)), carry=["id"])
+    lone = F.when(F.isnull("id_c") | F.isnull("id_p"), "lone_leg")
+    verdicts = pair_measures(strikes).select(
+        F.explode(F.array("id_c", "id_p")).alias(unique_id),
         F.coalesce(lone, gates.first_failure(), F.lit("paired")).alias("verdict"),
     )
     leg = _leg_columns()
     defects = [F.when(leg[name].isNull(), defect) for defect, names in DEFECTS.items() for name in names]
     outcome = F.coalesce(*defects, "verdict", F.lit("repeat"))
-    return quotes.join(verdicts, "ingest_seq", "left").select(*quotes.columns, outcome.alias("outcome"))
+    return quotes.join(verdicts, unique_id, "left").select(*quotes.columns, outcome.alias("outcome"))

@@ -56,7 +56,7 @@ def daily_sums(returns: DataFrame) -> DataFrame:
     )
 
 
-def overnight_returns(sums: DataFrame) -> DataFrame:
+def with_overnight_return(sums: DataFrame) -> DataFrame:
     """Add ``overnight_r`` to daily sums: the move since the symbol's last bucket on its ``previous_date``.
 
     Only one row per day enters the window, so a symbol's bars never meet in one task.
@@ -79,7 +79,7 @@ def min_returns_gate(daily: DataFrame, thresholds: Mapping[int, int]) -> DataFra
 def daily_statistics(sums: DataFrame, profile: Profile) -> DataFrame:
     """Turn daily sums into the profile's variance, daily volatility and annualized volatility."""
     if profile.overnight:
-        sums = overnight_returns(sums).withColumns(
+        sums = with_overnight_return(sums).withColumns(
             {
                 "n_ret": F.expr("n_ret + IF(overnight_r IS NULL, 0, 1)"),
                 "sum_squares": F.expr("sum_squares + coalesce(overnight_r * overnight_r, 0)"),
@@ -102,6 +102,14 @@ def realized_vol(
     return daily_statistics(daily_sums(bucket_returns(bars, intervals, profile.session)), profile)
 
 
+def overnight_returns(bars: DataFrame) -> DataFrame:
+    """Each symbol's move from one session's last minute to the next one's first, and its share of that day."""
+    days = with_overnight_return(daily_sums(bucket_returns(bars, [1], OVERNIGHT_SUM.session)))
+    share = F.try_divide(square("overnight_r"), square("overnight_r") + F.col("sum_squares"))
+    moves = days.where("overnight_r IS NOT NULL")
+    return moves.select(*SYMBOL_DAY, "previous_date", "overnight_r", share.alias("variance_share"))
+
+
 def volatility_signature(bars: DataFrame) -> DataFrame:
     """Each symbol's mean annualized volatility by definition and interval, from one pass over the bars."""
     sessions = list(dict.fromkeys(profile.session for profile in PROFILES.values()))

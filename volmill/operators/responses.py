@@ -9,6 +9,7 @@ from volmill.operators.dedup import dedup_quotes
 from volmill.operators.pulls import filter_delta_band
 from volmill.schemas import DATE, DOUBLE, LONG, QUOTE_FIELDS
 
+REQUEST = ("symbol", "side", "chunk_start", "chunk_end")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -25,7 +26,7 @@ def _with_items(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnotnull("fetch_error"), F.concat(F.lit("fetch_error: "), "fetch_error"))
         .when(body.isNull() | (F.col("n_values") == 0), "empty_body")
-        .when(~F.col("n_values").eqNullSafe(1), "malformed_json")
+        .when(~F.col("n_values").eqNullSafe(1) | (F.array_size(wrapped) == 1), "malformed_json")
         .when(items.isNull() | F.exists(items, F.isnull), "not_an_array_of_objects")
     )
     return responses.withColumns({"wrapped": parsed, "n_values": n_values}).withColumns(
@@ -50,7 +51,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     Field names match in any letter case, unknown fields are ignored and a bad field becomes null on its own.
     ``item_no`` counts a response's objects from 1. It is null for a response that gives none.
     """
-    request = ["response_id", "symbol", "side", "chunk_start", "chunk_end", "reason"]
+    request = ["response_id", *REQUEST, "reason"]
     usable_items = F.when(F.isnull("reason"), F.col("items"))
     items = _with_items(responses).select(*request, F.posexplode_outer(usable_items).alias("position", "item"))
     # Looking a name up in a comma-separated text is many times faster than searching an array for it.
@@ -71,3 +72,13 @@ def admissible_quotes(fetched: DataFrame, delta: tuple[float, float]) -> DataFra
     A first copy outside the band thus also shuts out its later copies.
     """
     return filter_delta_band(dedup_quotes(fetched, ("response_id", "item_no")), *delta)
+
+
+def failed_requests(responses: DataFrame) -> DataFrame:
+    """The requests that never got a usable answer, with their number of attempts and the latest reason."""
+    attempts = _with_items(responses).groupBy(*REQUEST).agg(
+        F.count("*").alias("n_attempts"),
+        F.count("reason").alias("n_failures"),
+        F.max_by("reason", "response_id").alias("last_reason"),
+    )
+    return attempts.where("n_failures = n_attempts").drop("n_failures")

@@ -39,3 +39,11 @@ def filter_universe(bars: DataFrame, universe: DataFrame) -> DataFrame:
     """The bars of listed tickers, with the ticker upper-cased."""
     listed = universe.select(F.col("symbol").alias("ticker"))
     return bars.withColumn("ticker", F.upper("ticker")).join(listed, "ticker", "left_semi").select(bars.columns)
+
+
+def universe_coverage(tickers: DataFrame, delivered: DataFrame, feed: str) -> DataFrame:
+    """Every symbol that is ``listed`` for the feed or occurs in ``delivered``, with its number of rows there."""
+    counts = delivered.where("symbol IS NOT NULL").groupBy("symbol").agg(F.count("*").alias("n_rows"))
+    listed = symbol_universe(tickers, feed).withColumn("listed", F.lit(True))
+    both = listed.join(counts, "symbol", "full").fillna({"listed": False, "n_rows": 0})
+    return both.select(F.lit(feed).alias("feed"), "*")

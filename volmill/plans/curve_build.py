@@ -137,9 +137,9 @@ def check_curves(warehouse: Warehouse, quotes: DataFrame | None = None) -> DataF
     return stack([rules.select(F.lit(name).alias("table_name"), "*") for name, rules in findings.items()])
 
 
-def rejection_funnel(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
+def rejection_funnel(warehouse: Warehouse, quotes: DataFrame, unique_id: str = "ingest_seq") -> DataFrame:
     """Store every quote that is in no pair with its reason, and count each underlying's quotes by outcome."""
-    rejected = quote_outcomes(quotes).where("outcome <> 'paired'")
+    rejected = quote_outcomes(quotes, unique_id=unique_id).where("outcome <> 'paired'")
     lost = write_table(rejected, warehouse.path("rejected"), "quotes").groupBy("stocks_id", "outcome").count()
     # Every quote is booked as paired and the rejected ones are moved out again, so pairing runs only once.
     bookings = [

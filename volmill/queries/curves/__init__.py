@@ -34,6 +34,11 @@ def _built_from(quotes: DataFrame) -> Warehouse:
     return warehouse
 
 
+def option_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first complete call and put of every strike, cleaned but neither paired nor gated."""
+    return pairs.first_legs(_quotes(spark, data_dir))
+
+
 def option_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls paired with puts per strike, blended by delta and gated for quality."""
     return _stored("pairs", _pairs(spark, data_dir))
@@ -44,6 +49,12 @@ def atm_vol(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored("atm", curves.atm_vol(_pairs(spark, data_dir)))
 
 
+def smile_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weighted points behind every slope, for plotting a smile or explaining an odd fit."""
+    paired = materialize(_pairs(spark, data_dir))
+    return curves.relative_to_atm(curves.smile_points(paired), curves.atm_vol(paired))
+
+
 def smile_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slope of every smile near the money, with more weight on tightly quoted strikes."""
     return _stored("smile_slope", curves.smile_slope(_pairs(spark, data_dir)))

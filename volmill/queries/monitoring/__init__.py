@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volmill.operators import activity, coverage, cross_feed, intraday, ledger, run_status, tickers
+from volmill.operators import activity, coverage, cross_feed, intraday, ledger, responses, run_status, tickers, universe
 from volmill.operators.bars import bucket_returns, daily_closes, normalize_bars
 from volmill.operators.curves import atm_vol
 from volmill.operators.pairs import option_pairs
@@ -62,6 +62,24 @@ def ledger_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_missing_ranges(load(spark, data_dir, "ingestions"))
 
 
+def failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor requests that never got a usable answer and have to be sent again."""
+    return responses.failed_requests(load(spark, data_dir, "quote_responses"))
+
+
+def universe_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per feed and symbol, showing listed symbols without data and data that no list entry would load."""
+    watchlist = load(spark, data_dir, "watchlist")
+    bar_symbols = load(spark, data_dir, "minute_bars").select(F.upper("ticker").alias("symbol"))
+    options = universe.universe_coverage(watchlist, _quotes(spark, data_dir), "options")
+    return options.union(universe.universe_coverage(watchlist, bar_symbols, "bars"))
+
+
+def bar_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bars of each landed file can be placed, are late, lie in the session or lack a usable close."""
+    return activity.bar_file_quality(load(spark, data_dir, "minute_bars"))
+
+
 def bar_session_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely bars cover each symbol's session."""
     return activity.session_completeness(_bars(spark, data_dir))

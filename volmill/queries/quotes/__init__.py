@@ -11,6 +11,7 @@ from volmill.operators.universe import FEEDS, symbol_universe
 from volmill.plans import quote_ingest
 from volmill.schemas import QUOTES
 from volmill.sources.datasets import load
+from volmill.sources.scratch import materialize
 from volmill.sources.warehouse import Warehouse
 
 FIRST_QUARTER_PULL = pulls.Pull(date(2025, 1, 1), date(2025, 3, 27))
@@ -39,6 +40,13 @@ def extraction_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.request_sizes(load(spark, data_dir, "option_quotes"), universe, FIRST_QUARTER_PULL)
 
 
+def extract_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes that those requests select, before any copies are dropped."""
+    universe = materialize(symbol_universe(load(spark, data_dir, "watchlist"), "options"))
+    quotes = load(spark, data_dir, "option_quotes").select(*QUOTES.names)
+    return pulls.extract_chain(quotes, universe, FIRST_QUARTER_PULL)
+
+
 def dedup_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivered copy of every quote."""
     return dedup.dedup_quotes(load(spark, data_dir, "option_quotes").select(*QUOTES.names))

@@ -60,6 +60,11 @@ def realized_vol_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame
     return realized_vol.correct_late_bars(warehouse, load(spark, data_dir, "minute_bars"), flagged.where("is_late"))
 
 
+def overnight_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overnight moves that only the overnight definition counts, with their share of the day's variance."""
+    return realized.overnight_returns(_bars(spark, data_dir))
+
+
 def volatility_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mean volatility under the four definitions and the four sampling intervals."""
     return realized.volatility_signature(_bars(spark, data_dir))

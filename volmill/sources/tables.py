@@ -16,7 +16,6 @@ from volmill.sources.values import small_table
 
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 MIN_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 Day = date | None
@@ -134,7 +133,7 @@ class DatedTable(DatePartitioned):
         self._write(rows, "append")
 
     def replace(self, rows: DataFrame, periods: Iterable[Day] = ()) -> None:
-        """Replace the periods that occur in ``rows``. Those of ``periods`` that do not end up empty.
+        """Replace the periods that occur in ``rows``, and replace any other of ``periods`` by an empty output.
 
         Spark stages the new files and swaps them in last, so a job that fails keeps the old rows.
         """
@@ -168,7 +167,11 @@ class DatedTable(DatePartitioned):
         if not periods or (batch_id is not None and files.is_marked(self.spark, self._batches, str(batch_id))):
             return
         revision = files.OwnFolder(self.spark, self.path, "_revision")
-        change(self.read_periods(periods)).select(*self.schema.names).write.parquet(f"{revision.path}/rows")
+        try:
+            change(self.read_periods(periods)).select(*self.schema.names).write.parquet(f"{revision.path}/rows")
+        except Exception:
+            revision.remove()
+            raise
         note = {"periods": [period and period.isoformat() for period in periods], "batch_id": batch_id}
         files.write_text(self.spark, f"{revision.path}/note.json", json.dumps(note))
         files.mark(self.spark, revision.path, "saved")

@@ -1,10 +1,10 @@
 """Streaming jobs over arriving minute bars."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill import schemas
-from volmill.functions.time import date_of_millis
+from volmill.functions.time import date_of_millis, local_millis
 from volmill.operators.activity import MAX_PAUSE_MS, activity_runs, merge_runs
 from volmill.operators.bar_lines import dated_files, file_layouts, listed_bars, rejected_lines
 from volmill.operators.bars import instant_closes, latest_closes, merge_latest_closes, normalize_bars
@@ -53,7 +53,7 @@ class BucketCloses(BarStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.buckets = self._dated_table("buckets", schemas.BUCKET_CLOSES, "trade_date")
+        self.buckets = self._dated_table("buckets", schemas.BUCKET_CLOSES, "trade_date", monthly=False)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
@@ -65,11 +65,15 @@ class BucketCloses(BarStream):
         return self.buckets.read().drop("trade_date")
 
 
+def _local_month(epoch_ms: str) -> Column:
+    return F.trunc(date_of_millis(local_millis(epoch_ms)), "month")
+
+
 class ActivityRuns(BarStream):
     """Tracks each symbol's unbroken runs of bars. A late bar can unite two stored runs.
 
-    Runs are stored by the month in which they end. One that ended more than a pause before a batch's earliest
-    bar cannot change, so earlier months are left alone.
+    Runs are stored by the month in which they end. A batch rewrites the months within a pause of its bars, and
+    later ones only if they hold a run that began in an earlier month.
     """
 
     name = "activity_runs"
@@ -79,11 +83,13 @@ class ActivityRuns(BarStream):
         self.runs = self._dated_table("runs", schemas.ACTIVITY_RUNS, "end_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        instants = F.explode(F.array("epoch_ms", F.col("epoch_ms") - MAX_PAUSE_MS)).alias("instant")
-        reached = batch.select(instants).select(F.trunc(date_of_millis("instant"), "month").alias("month"))
-        if months := distinct_days(reached, "month"):
-            months += [month for month in self.runs.periods() if month > min(months)]
-            self.runs.revise(months, lambda stored: merge_runs(stored.unionByName(activity_runs(batch))), batch_id)
+        reach = batch.selectExpr(f"explode(array(epoch_ms - {MAX_PAUSE_MS}, epoch_ms + {MAX_PAUSE_MS})) AS instant")
+        months = distinct_days(reach.withColumn("month", _local_month("instant")), "month")
+        if not months:
+            return
+        later = self.runs.read_periods(month for month in self.runs.periods() - set(months) if month > min(months))
+        months += distinct_days(later.where(_local_month("first_ms") < _local_month("last_ms")), "end_date")
+        self.runs.revise(months, lambda stored: merge_runs(stored.unionByName(activity_runs(batch))), batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read().drop("end_date")

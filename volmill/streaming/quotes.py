@@ -9,7 +9,7 @@ from volmill import schemas
 from volmill.functions.time import date_of_millis
 from volmill.operators.coverage import load_coverage
 from volmill.operators.curves import headers_from_pairs
-from volmill.operators.dedup import dedup_quotes, without_keys_of
+from volmill.operators.dedup import first_unseen
 from volmill.operators.pairs import first_legs, pair_legs
 from volmill.schemas import CURVE_KEY, LEG_KEY, QUOTE_KEY, STRIKE_KEY
 from volmill.sources import files
@@ -36,7 +36,7 @@ class FirstCopies(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         seen = _earlier(self.quotes, distinct_days(batch, "c_date"), batch_id)
-        self.quotes.write_batch(without_keys_of(dedup_quotes(batch), seen, QUOTE_KEY), batch_id)
+        self.quotes.write_batch(first_unseen(batch, seen, QUOTE_KEY, ["ingest_seq"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.quotes.read()
