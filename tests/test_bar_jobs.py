@@ -19,9 +19,10 @@ from tests.builders import (
 )
 from tests.support import assert_same_rows, data_files, stopped_at, values
 from volmill import schemas
+from volmill.operators import realized
 from volmill.operators.bar_lines import BarColumns
 from volmill.operators.bars import normalize_bars
-from volmill.operators.realized import CLOCK_MEAN
+from volmill.operators.realized import CLOCK_MEAN, OVERNIGHT_SUM
 from volmill.plans import bar_ingest, end_to_end, realized_vol
 from volmill.sources import files
 from volmill.sources.bar_folder import object_key, read_bar_folder, write_bar_folder
@@ -192,3 +193,14 @@ def test_late_bars_correct_only_their_symbol_and_day(spark, warehouse, tmp_path)
     realized_vol.correct_late_bars(warehouse, *arguments)
     assert_same_rows(stored.read(), once)
     assert data_files(stored.folder(TUE)) == tuesday
+
+
+def test_late_bars_also_correct_the_next_overnight_return(spark, warehouse, tmp_path):
+    punctual = [bar(f"2025-02-{day:02d}T10:0{n}", 100.0 + day * n) for day in (3, 4, 6, 7, 10, 11, 12) for n in (0, 1)]
+    late = [bar("2025-02-05T10:00", 90.0), bar("2025-02-11T15:00", 80.0), bar("2025-02-08T05:00", 1.0)]
+    landed = write_parquet(tmp_path / "bars.parquet", punctual, schemas.BARS)
+    realized_vol.build_daily(warehouse, landed, OVERNIGHT_SUM)
+    bars = bar_table(spark, punctual + late)
+    result = realized_vol.correct_late_bars(warehouse, bars, normalize_bars(bar_table(spark, late)), OVERNIGHT_SUM)
+    assert_same_rows(result.drop("n_late", "rv_before"), realized.realized_vol(normalize_bars(bars), OVERNIGHT_SUM))
+    assert [day.day for day in values(result.where("k = 1 AND NOT rv <=> rv_before"), "trade_date")] == [5, 6, 11, 12]

@@ -68,6 +68,14 @@ def test_the_bar_commands(run, warehouse, tmp_path, tickers):
     assert one_minute in run(f"stream --job realized_vol --inbox {landed}")
 
 
+def test_bar_lines_stream_in(run, tmp_path, tickers, odd_dir):
+    line = {"line_id": 1, "object_key": "2025/02/2025-02-07.csv.gz", "line_text": "aaa,5,1,2,3,0.5,17,1"}
+    write_parquet(tmp_path / "inbox" / "1.parquet", [line], schemas.BAR_FILE_LINES)
+    days = f"--holidays {odd_dir}/market_holidays.parquet --start 2025-02-01 --end 2025-02-28"
+    landed = run(f"stream-bar-lines --inbox {tmp_path}/inbox --listing {odd_dir}/bar_files.parquet {tickers} {days}")
+    assert "|2025-02-07|AAA|17|1.0|3.0|0.5|2.0|5|1|" in landed
+
+
 def test_a_query_stores_its_result(run, spark, warehouse, odd_dir):
     run(f"query --name load_universe --tables {odd_dir}")
     assert ("bars", "NA") in values(spark.read.parquet(warehouse.path("results", "load_universe")), "feed", "symbol")

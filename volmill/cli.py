@@ -14,7 +14,7 @@ from volmill import schemas
 from volmill.operators import coverage, ledger, run_status
 from volmill.operators.bar_lines import BarColumns
 from volmill.operators.bars import SAMPLING_INTERVALS, normalize_bars
-from volmill.operators.calendar import whole_years
+from volmill.operators.calendar import trading_days, whole_years
 from volmill.operators.curves import TIGHT_SPREAD
 from volmill.operators.pulls import Pull
 from volmill.operators.realized import ANCHORED_MEAN, CLOCK_SUM_GATED, PROFILES
@@ -26,8 +26,9 @@ from volmill.sources.scans import conform, read_bar_closes, read_list, read_quot
 from volmill.sources.scratch import materialize
 from volmill.sources.tables import write_table
 from volmill.sources.warehouse import Warehouse
-from volmill.streaming.bars import ActivityRuns, BucketCloses, RealizedVol
+from volmill.streaming.bars import ActivityRuns, BarIngest, BucketCloses, RealizedVol
 from volmill.streaming.quotes import CurveHeaders, FirstCopies, LoadCoverage, OptionPairs
+from volmill.streaming.runner import StreamJob
 
 Args = argparse.Namespace
 Command = Callable[[Warehouse, Args], DataFrame]
@@ -47,14 +48,16 @@ TICKERS = {"tickers": {"required": True, "help": "CSV or Parquet list with a sym
 DATES = {"start": {**DAY, "required": True}, "end": {**DAY, "required": True, "help": "inclusive"}}
 BACKFILL = {**QUOTE_SOURCE, **TICKERS, "years": {**RANGE, "type": int, "default": quote_ingest.BACKFILL_YEARS}}
 YEARS = {"year": {"type": int}, "start": {**DAY, "help": "widened to whole years"}, "end": DAY}
-BAR_DELIVERY = {
-    "source": {"required": True, "help": "the vendor's folder of daily gzip CSV files"},
-    "holidays": {"required": True, "help": "CSV or Parquet list with a holiday_date column"},
-    **TICKERS,
-    **DATES,
-}
+CALENDAR = {"holidays": {"required": True, "help": "CSV or Parquet list with a holiday_date column"}, **DATES}
+BAR_DELIVERY = {"source": {"required": True, "help": "the vendor's folder of gzip CSV files"}, **TICKERS, **CALENDAR}
 BAR_FILES = {"bars": {"required": True, "help": "pattern of landed Parquet bar files"}}
+PROFILE = {"profile": {"choices": PROFILES, "default": ANCHORED_MEAN.name}}
 OVERWRITE = {"overwrite": {**SWITCH, "help": "recompute days that already have an output"}}
+STREAMING = {
+    "inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
+    "every": {"help": "keep running with this trigger interval, such as '1 minute'"},
+    "max_files": {"type": int, "help": "the most files per batch"},
+}
 
 COMMANDS: dict[str, tuple[Command, dict[str, dict]]] = {}
 
@@ -73,9 +76,20 @@ def _quotes_and_tickers(spark: SparkSession, args: Args) -> tuple[DataFrame, Dat
     return read_quotes(spark, args.source), read_list(spark, args.tickers)
 
 
+def _holidays(spark: SparkSession, args: Args) -> DataFrame:
+    return conform(read_list(spark, args.holidays), schemas.HOLIDAYS, optional=["holiday_name"])
+
+
 def _bar_delivery(spark: SparkSession, args: Args) -> tuple[str, DataFrame, DataFrame, date, date]:
-    holidays = conform(read_list(spark, args.holidays), schemas.HOLIDAYS, optional=["holiday_name"])
-    return args.source, read_list(spark, args.tickers), holidays, args.start, args.end
+    return args.source, read_list(spark, args.tickers), _holidays(spark, args), args.start, args.end
+
+
+def _follow(job: StreamJob, args: Args) -> DataFrame:
+    if args.every:
+        job.start(args.inbox, args.every, args.max_files).awaitTermination()
+    else:
+        job.catch_up(args.inbox, args.max_files)
+    return job.result()
 
 
 @command(
@@ -203,7 +217,7 @@ def ingest_bars(warehouse: Warehouse, args: Args) -> DataFrame:
 @command(
     **BAR_FILES,
     **OVERWRITE,
-    profile={"choices": PROFILES, "default": ANCHORED_MEAN.name},
+    **PROFILE,
     intervals={"nargs": "+", "type": int, "default": SAMPLING_INTERVALS, "metavar": "MINUTES"},
 )
 def daily_vol(warehouse: Warehouse, args: Args) -> DataFrame:
@@ -223,11 +237,12 @@ def pending_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     return run_status.tally_files(realized_vol.build_pending(warehouse, args.bars, args.overwrite).report)
 
 
-@command(**BAR_FILES, late={"required": True, "nargs": "+", "help": "those of the files that came late"})
+@command(**BAR_FILES, **PROFILE, late={"required": True, "nargs": "+", "help": "those of the files that came late"})
 def correct_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     """Recompute stored realized volatility for the symbols and days of late bars."""
     bars, late_bars = (read_bar_closes(warehouse.spark, paths) for paths in (args.bars, args.late))
-    return realized_vol.correct_late_bars(warehouse, bars, normalize_bars(late_bars)).where("n_late > 0")
+    corrected = realized_vol.correct_late_bars(warehouse, bars, normalize_bars(late_bars), PROFILES[args.profile])
+    return corrected.where("n_late > 0")
 
 
 @command(**BAR_DELIVERY)
@@ -236,20 +251,19 @@ def flat_files_to_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     return end_to_end.flat_files_to_realized_vol(warehouse, *_bar_delivery(warehouse.spark, args))
 
 
-@command(
-    job={"required": True, "choices": STREAMS},
-    inbox={"required": True, "help": "the folder in which Parquet files arrive"},
-    every={"help": "keep running with this trigger interval, such as '1 minute'"},
-    max_files={"type": int, "help": "the most files per batch"},
-)
+@command(job={"required": True, "choices": STREAMS}, **STREAMING)
 def stream(warehouse: Warehouse, args: Args) -> DataFrame:
-    """Run a streaming job from its saved progress until it has caught up."""
-    job = STREAMS[args.job](warehouse)
-    if args.every:
-        job.start(args.inbox, args.every, args.max_files).awaitTermination()
-    else:
-        job.catch_up(args.inbox, args.max_files)
-    return job.result()
+    """Run a streaming job over quotes or bars, from its saved progress."""
+    return _follow(STREAMS[args.job](warehouse), args)
+
+
+@command(listing={"required": True, "help": "Parquet table of the files' headers"}, **TICKERS, **CALENDAR, **STREAMING)
+def stream_bar_lines(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Land listed tickers' bars as the lines of the vendor's files arrive."""
+    spark = warehouse.spark
+    listing, tickers = scan_parquet(spark, args.listing, schemas.BAR_FILES), read_list(spark, args.tickers)
+    days = trading_days(_holidays(spark, args), args.start, args.end)
+    return _follow(BarIngest(warehouse, listing, tickers, days), args)
 
 
 @command(

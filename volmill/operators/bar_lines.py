@@ -74,21 +74,25 @@ def file_layouts(dated: DataFrame, wanted: BarColumns = STANDARD_COLUMNS) -> Dat
     problems = [F.col("read_error"), F.when(positions["ticker"].isNull(), "no_ticker_col")]
     if wanted.strict:
         problems += [F.when(position.isNull(), f"no_{name}_col") for name, position in positions.items()]
-    return dated.select(
-        "file_date",
-        "object_key",
-        F.array_size(header).alias("n_cells"),
-        F.array(*positions.values()).alias("positions"),
-        F.min(F.coalesce(*problems)).over(Window.partitionBy("file_date")).alias("message"),
-    )
+    layout = {
+        "n_cells": F.array_size(header),
+        "positions": F.array(*positions.values()),
+        "message": F.min(F.coalesce(*problems)).over(Window.partitionBy("file_date")),
+    }
+    return dated.withColumns(layout).drop("header_line", "read_error")
 
 
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return lines.join(layouts.where("message IS NULL"), "object_key")
 
 
+def cell_count(line: str) -> Column:
+    """The number of comma-separated cells in the column of that name, without splitting it."""
+    return F.expr(f"octet_length({line}) - octet_length(replace({line}, ',')) + 1")
+
+
 def _fits_header() -> Column:
-    return F.expr("octet_length(line_text) - octet_length(replace(line_text, ',')) + 1 <=> n_cells")
+    return cell_count("line_text").eqNullSafe(F.col("n_cells"))
 
 
 def rejected_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns, file_layouts, listed_bars, rejected_lines
 from volmill.operators.calendar import trading_days
@@ -39,7 +40,9 @@ def _land_days(
     usable = {layout.file_date for layout in layout_rows if layout.message is None}
 
     table.replace(listed_bars(lines, layouts, universe, wanted), usable)
-    rejected_bar_lines(warehouse).replace(rejected_lines(lines, layouts), usable)
+    # Only uneven files can hold a rejected line, so the others are not read again.
+    uneven = lines.where(F.col("object_key").isin([layout.object_key for layout in layout_rows if layout.is_uneven]))
+    rejected_bar_lines(warehouse).replace(rejected_lines(uneven, layouts), usable)
     for day in usable:
         files.mark(spark, table.folder(day))
     return {layout.file_date: layout.message for layout in layout_rows}

@@ -12,7 +12,7 @@ from volmill.operators.universe import symbol_universe
 from volmill.plans import bar_ingest, end_to_end
 from volmill.sources.bar_folder import write_bar_folder
 from volmill.sources.datasets import load
-from volmill.sources.scratch import scratch_folder
+from volmill.sources.scratch import materialize, scratch_folder
 from volmill.sources.warehouse import Warehouse
 
 CALENDAR_SPAN = (date(2005, 1, 1), date(2025, 12, 31))
@@ -69,7 +69,7 @@ def bar_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trading day of the archived delivery would load, be empty, be missing or be unreadable."""
     days = calendar.trading_days(load(spark, data_dir, "market_holidays"), *DELIVERY_SPAN)
     layouts = bar_lines.file_layouts(bar_lines.dated_files(load(spark, data_dir, "bar_files"), days))
-    universe = symbol_universe(load(spark, data_dir, "watchlist"), "bars")
+    universe = materialize(symbol_universe(load(spark, data_dir, "watchlist"), "bars"))
     return day_status(days, layouts, bar_lines.listed_bars(load(spark, data_dir, "bar_file_lines"), layouts, universe))
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, Spark refuses any Parquet file in which pandas has stored a nanosecond timestamp.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
     # Recording the Python call site of each column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

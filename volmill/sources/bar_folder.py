@@ -4,7 +4,7 @@ Gzip cannot be split, so a very large day may be a folder of that name whose par
 that could not be fetched has a note ``YYYY-MM-DD.csv.gz.error`` with the reason.
 
 In table form the folder is a listing (``object_key``, ``header_line``, ``read_error``) and the lines after
-the headers (``line_id``, ``object_key``, ``line_text``). This module converts in both directions.
+the headers (``object_key``, ``line_text``). This module converts in both directions.
 """
 
 import math
@@ -15,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volmill.functions.text import ISO_DATE
-from volmill.operators.bar_lines import dated_files
+from volmill.operators.bar_lines import cell_count, dated_files
 from volmill.operators.dedup import stack
-from volmill.schemas import BAR_FILE_LINES, DATE, INT, TEXT, columns
+from volmill.schemas import DATE, INT, TEXT, columns
 from volmill.sources import files
 from volmill.sources.scans import around_bad_files
 from volmill.sources.scratch import materialize, scratch_folder
 from volmill.sources.values import small_table
 
 LINES_PER_PART = 5_000_000
+LIKE_A_HEADER = "contains(line_text, 'ticker')"
 
 
 def object_key(day: date) -> str:
@@ -31,24 +32,37 @@ def object_key(day: date) -> str:
     return f"{day.year:04d}/{day.month:02d}/{day.isoformat()}.csv.gz"
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header_id``, and as ``header_line`` if it mentions a ticker column.
+def _text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return small_table(spark, [], columns(object_key=TEXT, line_text=TEXT))
+    text = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
+    return text.selectExpr("_metadata.file_path AS object_key", "value AS line_text")
 
-    Grouping by the few lines that could be a header keeps text out of the aggregate over all lines, which
-    Spark could otherwise only compute by sorting them.
+
+def _outline(text: DataFrame) -> DataFrame:
+    """Per file, one row for each distinct line that could be a header, and one without text for all others.
+
+    Keeping text among the grouping keys makes this a hash aggregate. Picking each file's first line as a value
+    would sort every line.
     """
-    candidate = F.when(F.col("line_text").contains("ticker"), F.col("line_text")).alias("candidate")
-    firsts = lines.groupBy("object_key", candidate).agg(F.min("line_id").alias("line_id"))
-    return firsts.groupBy("object_key").agg(
-        F.min("line_id").alias("header_id"), F.min_by("candidate", "line_id").alias("header_line")
+    return (
+        text.withColumn("place", F.monotonically_increasing_id())
+        .groupBy("object_key", F.expr(f"IF({LIKE_A_HEADER}, line_text, NULL) AS candidate"))
+        .agg(
+            F.min("place").alias("place"),
+            F.count("*").alias("n_lines"),
+            F.min(cell_count("line_text")).alias("fewest_cells"),
+            F.max(cell_count("line_text")).alias("most_cells"),
+        )
     )
 
 
 def read_bar_folder(spark: SparkSession, folder: str, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
-    """The listing, with a ``file_date``, and the lines of those days that the folder has.
+    """The listing and the lines of those days that the folder has.
 
-    Every file is decompressed once, into a splittable scratch table. A file that cannot be read to its end
-    gives no lines and has the reason as its ``read_error``.
+    A first, light pass finds each file's header and proves that it can be read to its end. A file that cannot
+    gives no lines and has the reason as its ``read_error``. The listing also has each file's ``file_date``, and
+    tells whether it ``is_uneven``: whether its lines differ in their number of cells.
     """
     months = {object_key(day).rpartition("/")[0] for day in days}
     entries = [path for month in months for path in files.matching(spark, f"{folder}/{month}/*")]
@@ -56,27 +70,31 @@ def read_bar_folder(spark: SparkSession, folder: str, days: Sequence[date]) -> t
     notes = {day: by_key[key] for day in days if (key := f"{object_key(day)}.error") in by_key}
     delivered = {day: by_key[key] for day in days if (key := object_key(day)) in by_key}
 
-    def unpack(paths: Sequence[str]) -> DataFrame:
-        text = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
-        numbered = text.select(F.monotonically_increasing_id(), "_metadata.file_path", "value")
-        return materialize(numbered.toDF(*BAR_FILE_LINES.names))
-
-    unpacked, errors = around_bad_files(list(delivered.values()), unpack)
+    outlines, errors = around_bad_files(delivered.values(), lambda paths: materialize(_outline(_text(spark, paths))))
     read_errors = {day: files.read_text(spark, note) for day, note in notes.items()}
     read_errors |= {day: errors.get(path) for day, path in delivered.items()}
 
-    lines = stack(unpacked or [small_table(spark, [], BAR_FILE_LINES)])
-    file_date = F.regexp_extract("object_key", rf".*/({ISO_DATE})\.csv\.gz(/|\z)", 1).cast("date")
-    headers = materialize(_first_lines(lines).withColumn("file_date", file_date))
+    outline = stack(outlines or [_outline(_text(spark, []))])
+    headers = outline.groupBy("object_key").agg(
+        F.regexp_extract("object_key", rf".*/({ISO_DATE})\.csv\.gz(/|\z)", 1).cast("date").alias("file_date"),
+        F.min_by("candidate", "place").alias("header_line"),
+        (F.min("fewest_cells") < F.max("most_cells")).alias("is_uneven"),
+    )
     found = small_table(spark, read_errors.items(), columns(file_date=DATE, read_error=TEXT))
-    listing = found.join(headers.drop("header_id"), "file_date", "left")
-    return listing, lines.join(headers.selectExpr("header_id AS line_id"), "line_id", "left_anti")
+
+    # A later pass cannot tell which line came first. It skips all that look like a header, and those that were
+    # not the header are restored from the outline.
+    text = _text(spark, [path for path in delivered.values() if path not in errors])
+    restored = outline.where("candidate IS NOT NULL").join(headers, "object_key").selectExpr(
+        "object_key", "explode(array_repeat(candidate, int(n_lines) - int(candidate <=> header_line))) AS line_text"
+    )
+    return found.join(headers, "file_date", "left"), text.where(f"NOT {LIKE_A_HEADER}").union(restored)
 
 
 def write_bar_folder(
     listing: DataFrame, lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART
 ) -> None:
-    """Restore the daily files of an archived delivery into ``folder``. Objects of other names are left out."""
+    """Restore the daily files of an archived delivery into ``folder``, with lines in ``line_id`` order."""
     spark = listing.sparkSession
     sized = dated_files(listing).join(lines.groupBy("object_key").count(), "object_key", "left")
     plan = []

@@ -1,17 +1,18 @@
 """Reading files that other programs wrote: their columns drift, and some of them are broken."""
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from typing import TypeVar
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from volmill import schemas
+from volmill.functions.time import date_of_millis, whole_div
 from volmill.operators.bars import long_names
 from volmill.operators.dedup import stack
 from volmill.sources import files
@@ -61,11 +62,19 @@ def _compatible_runs(spark: SparkSession, paths: Sequence[str]) -> Iterator[tupl
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
     """Select and cast the schema's columns by name, in any case. Only ``optional`` ones may be absent."""
-    present = {name.lower() for name in rows.columns}
+    present = {field.name.lower(): field.dataType for field in rows.schema}
     if absent := [name for name in schema.names if name not in present and name not in optional]:
         raise ValueError(f"The input lacks the column(s) {', '.join(absent)}; it has {', '.join(rows.columns)}")
-    values = {f: F.col(f.name) if f.name in present else F.lit(None) for f in schema}
-    return rows.select([value.try_cast(field.dataType).alias(field.name) for field, value in values.items()])
+
+    def value(field: StructField) -> Column:
+        if field.name not in present:
+            return F.lit(None)
+        if (present[field.name], field.dataType) == (schemas.LONG, schemas.DATE):
+            # This is how Spark presents the nanosecond timestamps that pandas writes.
+            return date_of_millis(whole_div(field.name, 10**6))
+        return F.col(field.name)
+
+    return rows.select([value(field).try_cast(field.dataType).alias(field.name) for field in schema])
 
 
 def scan_parquet(
@@ -133,7 +142,7 @@ def owning_input(file_uri: str, inputs: Collection[str]) -> str | None:
 
 
 def around_bad_files(
-    inputs: Sequence[str], read: Callable[[Sequence[str]], Result]
+    inputs: Iterable[str], read: Callable[[Sequence[str]], Result]
 ) -> tuple[list[Result], dict[str, str]]:
     """Apply the Spark action ``read`` to all readable inputs; return its results and the others' errors.
 
