@@ -1,7 +1,9 @@
 """Pairs and curves, against cases worked by hand."""
 
 import math
+import random
 from datetime import date, timedelta
+from fractions import Fraction
 
 import pytest
 
@@ -93,6 +95,19 @@ def test_a_straight_smile_gives_its_slope_under_extreme_weights(spark):
     assert values(slopes, "slope") == [pytest.approx(-0.02, rel=1e-11)]
 
 
+def test_slopes_agree_with_exact_arithmetic_under_random_weights(spark):
+    dice, rows, exact = random.Random(6), [], []
+    for curve in range(2000):
+        strikes = dice.sample(range(76, 134), dice.randint(2, 5))
+        points = [(math.log(k / 100), dice.uniform(0.2, 0.3), 10 ** dice.uniform(-4, 3)) for k in strikes]
+        rows += [{"stocks_id": curve, "tau": 1.0, "x": x, "ivol_mid": y, "half_spread_norm": h} for x, y, h in points]
+        terms = [(10 * Fraction(x), Fraction(y), Fraction(1 / (h * h + 1e-6))) for x, y, h in points]
+        centre = sum(w * x for x, _, w in terms) / sum(w for *_, w in terms)
+        exact.append(sum(w * (x - centre) * y for x, y, w in terms) / sum(w * (x - centre) ** 2 for x, _, w in terms))
+    slopes = dict(values(curves.smile_slope(table(spark, rows, schemas.PAIRS)), "stocks_id", "slope"))
+    assert list(slopes.values()) == pytest.approx(list(map(float, exact)), abs=1e-9)
+
+
 def test_headers_ignore_row_order_partitioning_and_later_copies(spark):
     once = quote_table(spark, three_strikes())
     shuffled = quote_table(spark, three_strikes() * 50).repartition(7)

@@ -38,7 +38,7 @@ def test_headers_take_one_scan_two_shuffles_and_no_join(quotes, explain):
     steps, text = explain(curves.headers_from_pairs(option_pairs(quotes)))
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
-    assert not re.search("Join|Python|SortAggregate", " ".join(steps))
+    assert not re.search("Join|Python|Sort|Window", " ".join(steps))
     assert "option_symbol" not in text
 
 

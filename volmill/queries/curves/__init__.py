@@ -52,7 +52,7 @@ def atm_vol(spark: SparkSession, data_dir: str) -> DataFrame:
 def smile_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted points behind every slope, for plotting a smile or explaining an odd fit."""
     paired = materialize(_pairs(spark, data_dir))
-    return curves.relative_to_atm(curves.smile_points(paired), curves.atm_vol(paired))
+    return curves.relative_to_atm(curves.smile_points(paired), materialize(curves.atm_vol(paired)))
 
 
 def smile_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def rank_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def smile_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each header reproduces the volatilities observed near the money."""
     paired = materialize(_pairs(spark, data_dir))
-    return strikes.smile_fit_errors(paired, curves.headers_from_pairs(paired))
+    return strikes.smile_fit_errors(paired, materialize(curves.headers_from_pairs(paired)))
 
 
 def parity_implied_forward(spark: SparkSession, data_dir: str) -> DataFrame:
