@@ -38,7 +38,7 @@ def test_worked_curve(spark):
     headers = curves.curve_headers(curves.atm_vol(pairs), curves.smile_slope(pairs))
     assert values(headers, "s", "tau", "iv_atm", "slope") == [pytest.approx((102, 0.2, 0.25, -0.0292717), abs=1e-7)]
     assert values(curves.reconstruct_smile(headers, [100]), "k", "iv") == [pytest.approx((102, 0.25))]
-    assert [curves.atm_panel(headers, pairs, limit).first().is_tight for limit in (0.1874, 0.1875)] == [False, True]
+    assert [curves.atm_panel(pairs, limit).first().is_tight for limit in (0.1874, 0.1875)] == [False, True]
 
 
 @pytest.mark.parametrize(

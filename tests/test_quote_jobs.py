@@ -77,7 +77,8 @@ def test_a_backfill_resumes_at_the_half_written_year(spark, warehouse, caplog):
     finished = data_files(quote_ingest.yearly_outputs(warehouse, 2020, 2020)[2020].path)
     caplog.clear()
     with caplog.at_level(logging.INFO, "volmill"):
-        summary = quote_ingest.backfill_quotes(warehouse, *arguments)
+        quote_ingest.backfill_quotes(warehouse, *arguments)
+    summary = quote_ingest.backfill_summary(warehouse, *arguments[1:])
     assert values(summary, "year", "n_rows") == [(2020, 2), (2021, 0), (2022, 2), (2023, 0)]
     assert finished.items() < data_files(warehouse.raw_quotes).items()
     events = ("started", "finished")

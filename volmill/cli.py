@@ -113,7 +113,9 @@ def ingest_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
 @command(**BACKFILL)
 def backfill_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
     """Land option quotes year by year, resuming at the first unfinished year."""
-    return quote_ingest.backfill_quotes(warehouse, *_quotes_and_tickers(warehouse.spark, args), *args.years)
+    source, tickers = _quotes_and_tickers(warehouse.spark, args)
+    quote_ingest.backfill_quotes(warehouse, source, tickers, *args.years)
+    return quote_ingest.backfill_summary(warehouse, tickers, *args.years)
 
 
 @command(**RESPONSES)

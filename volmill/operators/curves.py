@@ -91,7 +91,7 @@ def relative_to_atm(points: DataFrame, atm: DataFrame) -> DataFrame:
 def _band_moments() -> Iterator[Column]:
     """For each band of weights: its total weight ``<band>_w``, and the weighted mean of each of ``MOMENTS``."""
     for band, test in WEIGHT_BANDS.items():
-        weight = f"IF({test}, coalesce(weight, 0D), 0D)"
+        weight = f"IF({test}, weight, 0D)"
         yield F.expr(f"coalesce(sum({weight}), 0D) AS {band}_w")
         for name, term in MOMENTS.items():
             yield F.expr(f"coalesce(try_divide(sum({weight} * {term}), sum({weight})), 0D) AS {band}_{name}")
@@ -146,18 +146,18 @@ def headers_from_pairs(pairs: DataFrame, max_abs_x: float = NEAR_THE_MONEY) -> D
     return _with_atm(_fit_smiles(pairs, max_abs_x, *_bracket_aggregates())).select(*CURVE_HEADERS.names)
 
 
-def atm_panel(headers: DataFrame, pairs: DataFrame, tight: float = TIGHT_SPREAD) -> DataFrame:
+def atm_panel(pairs: DataFrame, tight: float = TIGHT_SPREAD) -> DataFrame:
     """Headers with ``is_tight``: whether the exact median of the curve's spreads is at most ``tight``.
 
-    Counting the spreads on each side of the limit settles that without sorting them. On a draw, the median is
-    the mean of the two spreads next to the limit.
+    Counting the spreads on each side of the limit settles that without sorting them, in the same aggregate as the
+    header. On a draw, the median is the mean of the two spreads next to the limit.
     """
     spread = F.col("half_spread_norm")
     within, beyond = F.when(spread <= tight, spread), F.when(spread > tight, spread)
     lead = F.count(within) - F.count(beyond)
     is_tight = (lead > 0) | ((lead == 0) & ((F.max(within) + F.min(beyond)) / 2 <= tight))
-    flags = pairs.groupBy(*CURVE_KEY).agg(is_tight.alias("is_tight"))
-    return headers.join(flags, list(CURVE_KEY), "left").fillna({"is_tight": False}).select(*ATM_PANEL.names)
+    curves = _fit_smiles(pairs, NEAR_THE_MONEY, *_bracket_aggregates(), is_tight.eqNullSafe(True).alias("is_tight"))
+    return _with_atm(curves).select(*ATM_PANEL.names)
 
 
 def header_iv(x: ColumnOrName) -> Column:

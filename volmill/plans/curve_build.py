@@ -99,7 +99,7 @@ def _ladder_name(years: range | None) -> str:
 
 def publish_maturities(warehouse: Warehouse, years: range | None = None) -> DataFrame:
     """Store the maturity ladder of the stored atm table: one output per rank, by date and underlying."""
-    ladder = materialize(term_structure.front_maturities(read_curated(warehouse, "atm", years)))
+    ladder = term_structure.front_maturities(read_curated(warehouse, "atm", years))
     ordered = ladder.orderBy("maturity_rank", "c_date", "stocks_id")
     return write_table(ordered, warehouse.path("matrix"), _ladder_name(years), ["maturity_rank"])
 
@@ -109,9 +109,11 @@ def read_maturities(warehouse: Warehouse, years: range | None = None) -> DataFra
     return warehouse.spark.read.schema(MATURITIES).parquet(warehouse.path("matrix", _ladder_name(years)))
 
 
-def publish_panel(warehouse: Warehouse, tight: float = curves.TIGHT_SPREAD) -> DataFrame:
-    """Store the signal panel: every stored header, flagged if its quotes were tight."""
-    panel = curves.atm_panel(read_curated(warehouse, "curve_headers"), read_curated(warehouse, "pairs"), tight)
+def publish_panel(
+    warehouse: Warehouse, tight: float = curves.TIGHT_SPREAD, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Store the signal panel of ``pairs``, by default the stored ones: every header, flagged if tightly quoted."""
+    panel = curves.atm_panel(read_curated(warehouse, "pairs") if pairs is None else pairs, tight)
     return write_table(panel, warehouse.path("signals"), "atm_panel")
 
 

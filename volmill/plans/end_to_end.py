@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from volmill.plans import bar_ingest, curve_build, quote_ingest, realized_vol
 from volmill.schemas import CURVE_KEY
 from volmill.sources import files
-from volmill.sources.scans import read_quotes
 from volmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,10 +37,9 @@ def backfill_to_maturities(
     Returns the ladder with the slope of each curve.
     """
     years = range(first_year, last_year + 1)
-    landed = [output.path for output in quote_ingest.yearly_outputs(warehouse, first_year, last_year).values()]
 
     def build(table: str) -> None:
-        quotes = read_quotes(warehouse.spark, landed) if table == "pairs" else None
+        quotes = quote_ingest.backfilled_quotes(warehouse, first_year, last_year) if table == "pairs" else None
         curve_build.build_table(warehouse, table, years, quotes)
 
     stages = {

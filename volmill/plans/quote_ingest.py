@@ -89,13 +89,9 @@ def yearly_outputs(warehouse: Warehouse, first_year: int, last_year: int) -> dic
 
 
 def backfill_quotes(
-    warehouse: Warehouse,
-    source: DataFrame,
-    tickers: DataFrame,
-    first_year: int = BACKFILL_YEARS[0],
-    last_year: int = BACKFILL_YEARS[1],
-) -> DataFrame:
-    """Land one pull per calendar year, skipping finished years, and describe each year and symbol.
+    warehouse: Warehouse, source: DataFrame, tickers: DataFrame, first_year: int, last_year: int
+) -> None:
+    """Land one pull per calendar year, skipping the years that are finished.
 
     A year counts as finished only once all of its files are committed. One narrow scan first finds the years
     that the source has anything for, so the others cost no pass over it.
@@ -114,9 +110,18 @@ def backfill_quotes(
                 outputs[year].finish()
             log.info("Backfill of %d finished", year)
 
+
+def backfilled_quotes(warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
+    """The quotes that the backfill of these years landed, without those of any other pull."""
     reader = warehouse.spark.read.schema(schemas.QUOTES).option("basePath", warehouse.raw_quotes)
+    return reader.parquet(*(output.path for output in yearly_outputs(warehouse, first_year, last_year).values()))
+
+
+def backfill_summary(warehouse: Warehouse, tickers: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """What a finished backfill holds for each year and listed symbol, also where that is nothing."""
+    universe = symbol_universe(tickers, "options")
     landed = (
-        reader.parquet(*(output.path for output in outputs.values()))
+        backfilled_quotes(warehouse, first_year, last_year)
         .groupBy(F.year("c_date").alias("year"), "symbol")
         .agg(F.count("*").alias("n"), F.min("c_date").alias("min_d"), F.max("c_date").alias("max_d"))
     )

@@ -90,7 +90,7 @@ def upsert_late_curves(
 
 def atm_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published signal panel: every header, flagged if its quotes were tight."""
-    return curve_build.publish_panel(_built_from(_quotes(spark, data_dir)))
+    return curve_build.publish_panel(Warehouse.temporary(spark), pairs=_pairs(spark, data_dir))
 
 
 def check_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:

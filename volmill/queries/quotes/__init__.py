@@ -77,7 +77,9 @@ def append_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_quotes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a backfill of 2006 to 2025 lands for each year and listed symbol."""
     source, tickers = load(spark, data_dir, "option_quotes"), load(spark, data_dir, "watchlist")
-    return quote_ingest.backfill_quotes(Warehouse.temporary(spark), source, tickers)
+    warehouse = Warehouse.temporary(spark)
+    quote_ingest.backfill_quotes(warehouse, source, tickers, *quote_ingest.BACKFILL_YEARS)
+    return quote_ingest.backfill_summary(warehouse, tickers, *quote_ingest.BACKFILL_YEARS)
 
 
 def land_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
