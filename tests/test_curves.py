@@ -10,9 +10,10 @@ import pytest
 from tests.builders import both_legs, quote, quote_table, table
 from tests.support import assert_same_rows, values
 from volmill import schemas
-from volmill.operators import curves, screens, term_structure
+from volmill.operators import curves, screens, strikes, term_structure
 from volmill.operators.pairs import Gates, option_pairs, quote_outcomes
 from volmill.operators.table_checks import candidate_breaches, table_breaches
+from volmill.sources.datasets import load
 
 
 def three_strikes(spot=102.0):
@@ -114,6 +115,18 @@ def test_headers_ignore_row_order_partitioning_and_later_copies(spark):
     assert_same_rows(curves.headers_from_pairs(option_pairs(shuffled)), curves.headers_from_pairs(option_pairs(once)))
 
 
+@pytest.mark.parametrize("diagnose", [strikes.rank_strikes, strikes.strike_arbitrage_checks])
+def test_curves_sorted_range_by_range_give_the_same_result(spark, odd_dir, diagnose):
+    dice = random.Random(9)
+    dense = [
+        leg | {"ask": leg["bid"] + 0.01}
+        for step in range(400)
+        for leg in both_legs(price_strike=101.8 + step / 1000, bid=dice.uniform(4, 5), stocks_id=99)
+    ]
+    quotes = load(spark, odd_dir, "option_quotes").unionByName(quote_table(spark, dense))
+    assert_same_rows(diagnose(quotes, max_sorted=100), diagnose(quotes))
+
+
 def flat_term_structure(spark, expiries):
     day = date(2024, 1, 2)
     rows = [

@@ -2,5 +2,5 @@
 
 They share one rule for skew. Raw rows, of which one key may hold any share, only ever meet filters, joins
 that Spark can split, and aggregates that combine before the shuffle. Windows run after that, over groups
-that the market bounds: the listed strikes of a curve, the instants of a session or the days of a calendar.
+with a bound: the instants of a session, the days of a calendar, or a size that was checked first.
 """

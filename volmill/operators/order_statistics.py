@@ -1,30 +1,37 @@
-"""Running totals and exact medians for groups too large to sort in one task."""
+"""Order within groups that may be too large to sort in one task: totals, medians, ranks and neighbours.
+
+Values are cut into narrow ranges. Each range is sorted on its own, and a table with one row per range links it to
+the others, so a large group is spread over as many tasks as it has ranges.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volmill.sources.scratch import materialize
 
 # Ranges of values per unit of ln(1 + |value|). All doubles together fill about three million of them.
 RANGES_PER_LOG_UNIT = 2048
+MAX_SORTED_WHOLE = 100_000
+
+
+def _value_range(value: str) -> Column:
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * RANGES_PER_LOG_UNIT)
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], value: str, *weights: str) -> DataFrame:
     """One row per group and distinct non-null ``value``, with three sums of each weight column ``w``.
 
     ``w`` is the sum at that value, ``w_below`` the sum over the group's smaller values and ``w_total`` the
-    sum over the whole group. Values are cut into narrow ranges. Each range is summed up on its own and starts
-    from the total of the ranges before it, so a large group is spread over as many tasks as it has ranges.
+    sum over the whole group.
     """
-    log_size = F.signum(value) * F.log1p(F.abs(value))
     sums = [F.sum(name).alias(name) for name in weights]
     values = materialize(
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(*sums)
-        .withColumn("range", F.rint(log_size * RANGES_PER_LOG_UNIT))
+        .withColumn("range", _value_range(value))
     )
 
     group = Window.partitionBy(*keys)
@@ -60,3 +67,40 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("mean"),
         ((lower_middle + upper_middle) / 2).alias("median"),
     )
+
+
+def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int = MAX_SORTED_WHOLE) -> bool:
+    """Whether any key has more than ``limit`` rows. Only the key columns are read, and only counts shuffled."""
+    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, tie_break: Column, split: bool) -> DataFrame:
+    """Add each row's ``rank`` from 1 by rising ``value`` within its non-null keys, range by range if ``split``."""
+    group = Window.partitionBy(*keys)
+    if not split:
+        return rows.withColumn("rank", F.row_number().over(group.orderBy(value, tie_break)))
+    cell, ranged = [*keys, "range"], materialize(rows.withColumn("range", _value_range(value)))
+    earlier = F.sum("count").over(group.orderBy("range")) - F.col("count")
+    offsets = materialize(ranged.groupBy(cell).count().select(*cell, earlier.alias("offset")))
+    rank = F.col("offset") + F.row_number().over(Window.partitionBy(cell).orderBy(value, tie_break))
+    return ranged.join(offsets, cell).select(*rows.columns, rank.cast("int").alias("rank"))
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], split: bool) -> DataFrame:
+    """Add the ``fields`` of the next ``lower`` and ``higher`` row with the same non-null keys, as structs.
+
+    The first field gives the order and is unique within a group. ``split`` sorts range by range.
+    """
+    own, value = F.struct(*fields), fields[0]
+    if not split:
+        in_group = Window.partitionBy(*keys).orderBy(value)
+        return rows.withColumns({"lower": F.lag(own).over(in_group), "higher": F.lead(own).over(in_group)})
+    cell, ranged = [*keys, "range"], materialize(rows.withColumn("range", _value_range(value)))
+    by_range, in_cell = Window.partitionBy(*keys).orderBy("range"), Window.partitionBy(cell).orderBy(value)
+    ends = ranged.groupBy(cell).agg(F.min(own).alias("first"), F.max(own).alias("last"))
+    links = ends.withColumns({"left": F.lag("last").over(by_range), "right": F.lead("first").over(by_range)})
+    return ranged.join(materialize(links.drop("first", "last")), cell).select(
+        *rows.columns,
+        F.coalesce(F.lag(own).over(in_cell), "left").alias("lower"),
+        F.coalesce(F.lead(own).over(in_cell), "right").alias("higher"),
+    )

@@ -1,31 +1,39 @@
-"""Diagnostics across the strikes of one curve. All run on first copies, so a strike has one row per side."""
+"""Diagnostics across the strikes of one curve. All run on first copies, so a strike has one row per side.
 
-from pyspark.sql import DataFrame, Window
+Those that need strikes in order sort a curve in one task only if no curve has more than ``max_sorted`` strikes.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.functions.numeric import square
 from volmill.operators.curves import header_iv, smile_points
-from volmill.operators.pairs import first_legs, pair_legs, usable_quotes
-from volmill.schemas import CURVE_KEY
+from volmill.operators.order_statistics import MAX_SORTED_WHOLE, has_large_group, with_neighbours, with_rank
+from volmill.operators.pairs import first_legs, option_pairs, pair_legs, usable_quotes
+from volmill.schemas import CURVE_KEY, LEG_KEY
 
 MIN_DISCOUNT = 1e-6
 PRICE_TOLERANCE = 1e-6
 
 
-def rank_strikes(pairs: DataFrame) -> DataFrame:
-    """Number each curve's strikes by distance from spot, separately below and above it."""
+def _has_wide_curve(quotes: DataFrame, max_sorted: int) -> bool:
+    """A curve has no more strikes than quotes. Those are far cheaper to count, and nearly always settle it."""
+    keyed = quotes.select(*CURVE_KEY, "price_strike").dropna(subset=list(CURVE_KEY))
+    return all(has_large_group(rows, CURVE_KEY, max_sorted) for rows in (keyed, keyed.distinct()))
+
+
+def rank_strikes(quotes: DataFrame, max_sorted: int = MAX_SORTED_WHOLE) -> DataFrame:
+    """Number each curve's pairs by distance from spot, separately below and above it."""
     k, s = F.col("k"), F.col("s")
-    curve = Window.partitionBy(*CURVE_KEY)
-    below = curve.orderBy((k <= s).desc(), s - k, k.desc())
-    above = curve.orderBy((k >= s).desc(), k - s, k)
-    return pairs.select(
-        *CURVE_KEY,
-        k,
-        s,
-        "ivol_mid",
-        F.when(k <= s, F.row_number().over(below)).alias("rn_below"),
-        F.when(k >= s, F.row_number().over(above)).alias("rn_above"),
-    )
+    split = _has_wide_curve(quotes, max_sorted)
+    ranked = option_pairs(quotes).select(*CURVE_KEY, k, s, "ivol_mid", F.abs(k - s).alias("distance"))
+    if not split:
+        # Both numberings can then share one shuffle.
+        ranked = ranked.repartition(*CURVE_KEY)
+    for name, on_side, tie_break in (("rn_below", k <= s, k.desc()), ("rn_above", k >= s, k.asc())):
+        ranked = with_rank(ranked.withColumn("side", on_side), [*CURVE_KEY, "side"], "distance", tie_break, split)
+        ranked = ranked.withColumn(name, F.when(on_side, F.col("rank"))).drop("side", "rank")
+    return ranked.drop("distance")
 
 
 def smile_fit_errors(pairs: DataFrame, headers: DataFrame) -> DataFrame:
@@ -60,27 +68,19 @@ def parity_implied_forward(quotes: DataFrame) -> DataFrame:
     return lines.where("n_points >= 2").select(*CURVE_KEY, "n_points", "discount", forward.alias("forward"))
 
 
-def strike_arbitrage_checks(quotes: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
+def strike_arbitrage_checks(
+    quotes: DataFrame, tolerance: float = PRICE_TOLERANCE, max_sorted: int = MAX_SORTED_WHOLE
+) -> DataFrame:
     """Legs that could be sold for more than the neighbouring strikes that cover them would cost.
 
     A 'vertical' is covered by the next strike deeper in the money, a 'butterfly' by a mix of both neighbours.
     """
-    by_strike = Window.partitionBy(*CURVE_KEY, "side").orderBy("k")
-    priced = first_legs(quotes).where("bid >= 0 AND bid <= ask AND ask > 0")
-    flanked = priced.withColumns(
-        {
-            "k_lower": F.lag("k").over(by_strike),
-            "ask_lower": F.lag("ask").over(by_strike),
-            "k_higher": F.lead("k").over(by_strike),
-            "ask_higher": F.lead("ask").over(by_strike),
-        }
-    )
+    priced = first_legs(quotes).where("bid >= 0 AND bid <= ask AND ask > 0").select(*LEG_KEY, "bid", "ask")
+    flanked = with_neighbours(priced, [*CURVE_KEY, "side"], ["k", "ask"], _has_wide_curve(quotes, max_sorted))
     excesses = flanked.selectExpr(
-        *CURVE_KEY,
-        "side",
-        "k",
-        "bid - IF(side = 'c', ask_lower, ask_higher) AS vertical",
-        "bid - (ask_lower + (ask_higher - ask_lower) * (k - k_lower) / (k_higher - k_lower)) AS butterfly",
+        *LEG_KEY,
+        "bid - IF(side = 'c', lower.ask, higher.ask) AS vertical",
+        "bid - (lower.ask + (higher.ask - lower.ask) * (k - lower.k) / (higher.k - lower.k)) AS butterfly",
     )
     tests = excesses.unpivot([*CURVE_KEY, "side", "k"], ["vertical", "butterfly"], "kind", "excess")
     return tests.where(F.col("excess") > tolerance)

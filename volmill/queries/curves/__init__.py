@@ -116,7 +116,7 @@ def atm_bracketed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_strikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair's rank by distance from spot, below and above it."""
-    return strikes.rank_strikes(_pairs(spark, data_dir))
+    return strikes.rank_strikes(_quotes(spark, data_dir))
 
 
 def smile_fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,3 +33,17 @@ def build_session(
             "spark.sql.files.openCostInBytes": "512k",
         }
     return SparkSession.builder.appName(app_name).config(map=options | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)

@@ -1,8 +1,7 @@
 """Stored tables: plain ZSTD Parquet folders that any engine can read, replaced through Spark's own writer."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volmill.schemas import LONG, columns
+from volmill.session import temporary_setting
 from volmill.sources import files
 from volmill.sources.values import small_table
 
@@ -21,25 +21,13 @@ MIN_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 Day = date | None
 
 
-@contextmanager
-def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
-    """Spark gives a small result to a single task. For many small files the cost is per file, not per byte."""
-    configured = spark.conf.get(MIN_TASK_INPUT, None)
-    if configured is None:
-        spark.conf.set(MIN_TASK_INPUT, "1k")
-    try:
-        yield
-    finally:
-        if configured is None:
-            spark.conf.unset(MIN_TASK_INPUT)
-
-
 def write_folders(
     rows: DataFrame, path: str, mode: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), **options
 ) -> None:
     """Write a folder per partition value. A small one gets one file, and a large one is split over tasks."""
     arranged = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
-    with _small_tasks_allowed(rows.sparkSession):
+    # By default Spark gives a small result to a single task, but here the cost is per file and not per byte.
+    with temporary_setting(rows.sparkSession, MIN_TASK_INPUT, rows.sparkSession.conf.get(MIN_TASK_INPUT, "1k")):
         arranged.write.save(path, mode=mode, partitionBy=list(partition_by), **{"format": "parquet", **options})
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from volmill import schemas
 from volmill.functions.time import date_of_millis
@@ -12,12 +13,15 @@ from volmill.operators.curves import headers_from_pairs
 from volmill.operators.dedup import first_unseen
 from volmill.operators.pairs import first_legs, pair_legs
 from volmill.schemas import CURVE_KEY, LEG_KEY, QUOTE_KEY, STRIKE_KEY
+from volmill.session import temporary_setting
 from volmill.sources import files
 from volmill.sources.tables import BatchTable, Day, distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 from volmill.streaming.runner import StreamJob
 
+MAX_STATE_STORES = 64
+
 
 def _earlier(table: BatchTable, days: Sequence[Day], batch_id: int) -> DataFrame:
     """What other batches stored for these days. A replayed batch must not meet its own first attempt."""
@@ -98,6 +102,13 @@ class LoadCoverage(StreamJob):
     input_schema = schemas.columns(stocks_id=schemas.LONG, c_date=schemas.DATE, received_at=schemas.INSTANT)
     output_mode = "complete"
 
+    def _launch(self, inbox: str, max_files_per_batch: int | None, **trigger) -> StreamingQuery:
+        # A stream keeps one state store per shuffle partition for life, and commits each in every batch. A number
+        # that suits the batch jobs would be far too high for one row per underlying.
+        n_stores = min(self.spark.sparkContext.defaultParallelism, MAX_STATE_STORES)
+        with temporary_setting(self.spark, "spark.sql.shuffle.partitions", str(n_stores)):
+            return super()._launch(inbox, max_files_per_batch, **trigger)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         delay = F.datediff(date_of_millis(F.unix_millis("received_at")), "c_date")
         return load_coverage(arrivals, max_delay_days=F.max(delay))

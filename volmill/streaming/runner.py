@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from volmill.sources import files
@@ -42,7 +42,7 @@ class StreamJob(ABC):
     def _dated_table(self, name: str, schema: StructType, date_column: str, monthly: bool = True) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column, monthly)
 
-    def _writer(self, inbox: str, max_files_per_batch: int | None) -> DataStreamWriter:
+    def _launch(self, inbox: str, max_files_per_batch: int | None, **trigger) -> StreamingQuery:
         # Without a generous age limit, Spark would ignore a late file that kept its old modification time.
         reader = self.spark.readStream.schema(self.input_schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if max_files_per_batch:
@@ -52,15 +52,17 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/_checkpoint")
             .foreachBatch(self.store)
+            .trigger(**trigger)
+            .start()
         )
 
     def start(self, inbox: str, every: str = "1 minute", max_files_per_batch: int | None = None) -> StreamingQuery:
         """Keep following ``inbox`` from the saved progress."""
-        return self._writer(inbox, max_files_per_batch).trigger(processingTime=every).start()
+        return self._launch(inbox, max_files_per_batch, processingTime=every)
 
     def catch_up(self, inbox: str, max_files_per_batch: int | None = None) -> None:
         """Process what has arrived in ``inbox`` since the saved progress, then stop."""
-        self._writer(inbox, max_files_per_batch).trigger(availableNow=True).start().awaitTermination()
+        self._launch(inbox, max_files_per_batch, availableNow=True).awaitTermination()
 
 
 def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
