@@ -13,7 +13,8 @@ from volmill.schemas import CURVE_KEY
 from volmill.sources.scratch import materialize
 
 HUBER_DELTA = 0.01
-MAX_GATHERED = 100_000
+# The most points of one curve that a task holds at once: 24 MB.
+MAX_GATHERED = 1_000_000
 MAX_STEPS = 200
 # A fit has settled when this many steps in a row have each gained less than this share of its loss.
 IDLE_STEPS, MIN_GAIN = 3, 1e-9

@@ -13,7 +13,8 @@ from volmill.sources.scratch import materialize
 
 # Ranges of values per unit of ln(1 + |value|). All doubles together fill about three million of them.
 RANGES_PER_LOG_UNIT = 2048
-MAX_SORTED_WHOLE = 100_000
+# Up to about the size of an ordinary task, sorting a group whole is several times cheaper than splitting it.
+MAX_SORTED_WHOLE = 5_000_000
 
 
 def _value_range(value: str) -> Column:

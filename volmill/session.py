@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Without this, Spark refuses any Parquet file in which pandas has stored a nanosecond timestamp.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
+    # The jobs share many stages, and the default cache of 100 classes would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
