@@ -119,6 +119,12 @@ def test_the_bar_side_finishes_only_what_a_stop_left_undone(warehouse, vendor, d
     assert values(daily, "trade_date", "n_buckets") == [(MON, 3), (TUE, 1), (WED, 1)]
     assert tuesday.items() < data_files(warehouse.root).items()
 
+    # Wednesday is delivered again without any bars, which also takes its stray bar out of Monday.
+    write_bar_file(vendor, WED, HEADER)
+    bar_ingest.ingest_bars(warehouse, *delivery[:3], WED, WED)
+    daily = realized_vol.measure_landed_days(warehouse).where("k = 1")
+    assert values(daily, "trade_date", "n_buckets") == [(MON, 2), (TUE, 1)]
+
 
 def land(folder, name, day, *closes):
     bars = [bar(f"{day}T10:{minute:02d}", close) for minute, close in enumerate(closes)]
