@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from tests.builders import holiday_list, quote, quote_table, table
 from tests.support import assert_same_rows, values
 from volmill.operators import calendar, dedup
+from volmill.operators.components import connected_components
 from volmill.operators.order_statistics import exact_summary
 from volmill.operators.pulls import Pull, filter_delta_band
-from volmill.operators.tickers import connected_components
 from volmill.operators.universe import symbol_universe
 from volmill.schemas import DATE, DOUBLE, INT, columns
 from volmill.sources.scans import read_list

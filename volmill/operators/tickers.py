@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from volmill.operators.components import connected_components
 from volmill.schemas import DAY_KEY
 from volmill.sources.scratch import materialize
 
@@ -35,37 +36,6 @@ def ticker_history(quotes: DataFrame) -> DataFrame:
     )
 
 
-def _relink(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over edges that point from a ``node`` to a smaller ``root``."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    hoisted = materialize(
-        edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
-        .select("node", F.coalesce("lowest", "root").alias("root"))
-        .distinct()
-    )
-    lowest = hoisted.groupBy("node").agg(F.min("root").alias("lowest"))
-    siblings = hoisted.join(lowest, "node").where("root <> lowest").select("root", "lowest")
-    return materialize(lowest.union(siblings).toDF("node", "root").distinct())
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node has one root and no root points further."""
-    ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (id, points)")
-    return ends.groupBy("id").agg(F.expr("max(points) = 1 AND count(*) > 1 AS open")).where("open").isEmpty()
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Point every ``node`` straight at the smallest id of its component, given edges to smaller ``root`` ids.
-
-    Alternating stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) shorten chains
-    geometrically, so even a long chain takes few passes, and the number of edges never grows.
-    """
-    edges = materialize(edges.where("node <> root").distinct())
-    while not _is_star_forest(edges):
-        edges = _relink(edges)
-    return edges
-
-
 def ticker_identity_groups(quotes: DataFrame) -> DataFrame:
     """Group the underlyings that chains of shared tickers connect, under their smallest ``stocks_id``."""
     uses = materialize(

@@ -1,11 +1,16 @@
 """Working space in the cluster's shared checkpoint folder, where it outlives any executor."""
 
+import itertools
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from volmill.session import temporary_setting
 from volmill.sources.files import OwnFolder
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -18,21 +23,47 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = OwnFolder(spark, _shared_folder(spark), f"volmill-{purpose}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    return _own_folder(spark, purpose).path
+
+
+class Scratch:
+    """Scratch tables that go together: on ``remove``, at the end of a ``with`` block, or with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _own_folder(spark, "tables")
+        self._numbers = itertools.count()
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a table and read that. The shuffle files behind it are released at once."""
+        spark, path = rows.sparkSession, f"{self._folder.path}/{next(self._numbers)}"
+        with temporary_setting(spark, RELEASE_SHUFFLES, "true"):
+            rows.write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        """Free the space. Nothing may read the tables afterwards."""
+        self._folder.remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that.
+    """Compute ``rows`` once into a scratch table that lasts as long as the application, and read that.
 
     This cuts the lineage and survives lost executors. Unlike a cache or checkpoint it also gives the planner
     the true size, so a later join broadcasts the table only if it really is small, and can otherwise split
     the other side's hot keys.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).table(rows)
