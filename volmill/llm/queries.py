@@ -4,20 +4,29 @@ Where SQL can state a result, a ``.sql`` file of the query's name lies beside th
 for DuckDB and with no regard for scale, and the tests hold the query to it.
 """
 
+import os
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volmill.llm.columns import text_or_empty
+from volmill.llm.embedding_dedup import embedding_components
 from volmill.llm.exact_dedup import mark_copies
+from volmill.llm.jaccard_join import jaccard_components
 from volmill.llm.licenses import scan_licenses
 from volmill.llm.line_dedup import dedup_lines
 from volmill.llm.mixing import mix_sources
+from volmill.llm.packing import pack_sequences
+from volmill.llm.quality import fit_quality, score_quality
 from volmill.llm.sharding import assign_shards
+from volmill.llm.suffix_dedup import remove_repeated_passages
+from volmill.llm.tokens import Vocabulary
 from volmill.sources.datasets import table_path
 
 N_SHARDS = 8
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 
 def sql_statement(name: str) -> str:
@@ -30,6 +39,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def default_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The production tokenizer, from a folder that defaults to the one named by ``TOKENIZER_DIR``."""
+    return Vocabulary.load(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are never learned from, so that they can judge the model."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a classifier may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that an earlier line equals or misses by one edit."""
     return dedup_lines(read_table(spark, data_dir).select("doc_id", "text"))
@@ -40,6 +64,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_table(spark, data_dir))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether it was held out of the training."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of identical texts that it belongs to."""
     return mark_copies(read_table(spark, data_dir))
@@ -50,6 +81,17 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings of earlier ones, and the digest of what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in eight shards of equal row count, with its size and checksum there."""
     data = text_or_empty().cast("binary")
@@ -63,3 +105,20 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "row_number",
     )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens, with the checksum of its ids."""
+    pieces = pack_sequences(read_table(spark, data_dir), default_vocabulary())
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its links and component among the vectors of its label, at a cosine of 0.98."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), label="label")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component under a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard_components(read_table(spark, data_dir))
