@@ -57,7 +57,8 @@ def test_links_are_true_and_nearly_all_found(spark):
 def test_audit_measures_a_poor_index_and_widens_it(spark):
     rows = [(i, vector.tolist(), 0) for i, vector in enumerate(clustered([2] * 150, 0.1))]
     embeddings, poor = table(spark, rows, SCHEMA), GraphIndex(degree=3, beam=6)
-    n_links, audited = np.array(rows_of(embedding_components(embeddings, index=poor, min_recall=0), "n_links", "audited_recall")).T
+    as_found = embedding_components(embeddings, index=poor, min_recall=0)
+    n_links, audited = np.array(rows_of(as_found, "n_links", "audited_recall")).T
     assert audited[0] == pytest.approx(n_links.mean()) and audited[0] < 0.9
     assert np.mean(rows_of(embedding_components(embeddings, index=poor), "n_links")) >= 0.9
 

@@ -39,7 +39,8 @@ def test_windows_keep_every_close_pair_together(seed):
     rng, threshold = random.Random(seed), Fraction(4, 5)
     plain = [set(range(start, start + rng.randint(36, 45))) for start in rng.sample(range(900), 300)]
     sets = Sets.of([len(own) for own in plain], [np.array(list(own), np.uint64).tobytes() for own in plain])
-    links = [(a, b) for a, b in combinations(range(300), 2) if len(plain[a] & plain[b]) >= threshold * len(plain[a] | plain[b])]
+    pairs = combinations(enumerate(plain), 2)
+    links = [(a, b) for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other)]
 
     distances, _ = sets.compare(np.arange(40), np.arange(300), threshold)
     members = regions(distances[spread_out(distances[:, :40], 0.2)], 0.2)

@@ -41,9 +41,9 @@ def test_removes_what_comparing_all_pairs_would(spark, max_edits):
     rng.shuffle(lines)
     removed = brute_force(lines, max_edits, 6)
     docs = documents(spark, [(i, "\n".join(lines[i : i + 4])) for i in range(0, len(lines), 4)])
+    cuts = {i: [n for n in range(4) if i + n in removed] for i in range(0, len(lines), 4)}
     assert rows_of(dedup_lines(docs, max_edits, 6), "doc_id", "text", "removed_lines") == [
-        (i, "\n".join(lines[i + n] for n in range(4) if i + n not in removed), [n for n in range(4) if i + n in removed])
-        for i in range(0, len(lines), 4)
+        (i, "\n".join(lines[i + n] for n in range(4) if n not in cut), cut) for i, cut in cuts.items()
     ]
 
 

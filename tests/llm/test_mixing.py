@@ -3,7 +3,6 @@
 from collections import Counter
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, rows_of, with_clashing_columns
@@ -53,8 +52,8 @@ def test_draw_spends_each_quota_evenly_and_reproducibly(spark):
         spent = np.cumsum([0] + [len(use[4].split()) for use in own])
         assert abs(spent[-1] - planned.quota) <= 15 / 2
         np.testing.assert_allclose([use[0] for use in own], spent[:-1] / planned.quota)
-        counts = Counter(use[2] for use in own)
-        assert {counts[i] for i, _, origin in ROWS if origin == source} <= {planned.epochs // 1, planned.epochs // 1 + 1}
+        counts, passes = Counter(use[2] for use in own), int(planned.epochs)
+        assert {counts[i] for i, _, origin in ROWS if origin == source} <= {passes, passes + 1}
     first, second = ([use[2] for use in uses if use[1] is None and use[3] == epoch] for epoch in (0, 1))
     assert first != second and sorted(first) == sorted(second)
     assert rows_of(mix_sources(docs.repartition(5), target, block_tokens=100), *columns) == uses

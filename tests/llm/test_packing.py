@@ -16,6 +16,7 @@ from volmill.llm.queries import default_vocabulary
 from volmill.llm.tokens import Vocabulary, WordEncoder
 
 ROWS = [(i, prose(i, 10 + i * 7 % 90), ["web", "web", "web", "books", "books", None][i % 6]) for i in range(240)]
+DOCUMENT_SIZES = st.lists(st.integers(1, 40), min_size=1)
 AWKWARD = [*"aZÉßΣİ's't1.,!? \n\t\x00\x1c\x85\xa0́ 中😀", "<|endoftext|>", "<|ENDOFTEXT|>", "'S"]
 
 
@@ -46,7 +47,8 @@ def assert_round_trip(pieces, rows, vocabulary, length):
         assert piece.start == len(rebuilt[piece.doc_id, piece.copy])
         rebuilt[piece.doc_id, piece.copy] += as_ids(piece.ids)
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id, piece.copy]) for piece in pieces)
-    expected = [(row[0], *tokenizer.encode(row[1] or "", add_special_tokens=False).ids, vocabulary.end_id) for row in rows]
+    encoded = tokenizer.encode_batch([row[1] or "" for row in rows], add_special_tokens=False)
+    expected = [(row[0], *own.ids, vocabulary.end_id) for row, own in zip(rows, encoded)]
     assert Counter((doc_id, *ids) for (doc_id, _), ids in rebuilt.items()) == Counter(expected)
 
 
@@ -64,10 +66,12 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(encoders, texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.integers(1, 300), st.lists(st.integers(1, 40), min_size=1)), min_size=1), st.integers(1, 5))
+@given(st.lists(st.tuples(st.integers(1, 300), DOCUMENT_SIZES), min_size=1), st.integers(1, 5))
 def test_schedule_is_that_of_a_sequential_scheduler(sources, grain):
     docs = [(queue, sum(sizes[:i]), size) for queue, (_, sizes) in enumerate(sources) for i, size in enumerate(sizes)]
-    waiting = [[doc for doc, row in enumerate(docs) if row[0] == queue for _ in range(row[2])] for queue in range(len(sources))]
+    waiting = [[] for _ in sources]
+    for doc, (queue, _, size) in enumerate(docs):
+        waiting[queue] += [doc] * size
     schedule = Schedule(np.array([*map(len, waiting)]), np.array([sixteenths / 16 for sixteenths, _ in sources]), grain)
     stream, deficits = [], np.zeros(len(sources))
     while any(waiting):

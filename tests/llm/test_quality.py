@@ -67,4 +67,5 @@ def test_nulls_repeated_rows_and_long_texts(spark, model):
 def test_empty_tables(spark, model):
     assert score_quality(documents(spark, []), model).isEmpty()
     untaught = fit_quality(*labelled(spark, []))
-    assert rows_of(score_quality(documents(spark, [(1, "text"), (2, "")]), untaught), "doc_id", "score") == [(1, 1), (2, 0)]
+    scored = score_quality(documents(spark, [(1, "text"), (2, "")]), untaught)
+    assert rows_of(scored, "doc_id", "score") == [(1, 1), (2, 0)]

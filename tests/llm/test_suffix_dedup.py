@@ -50,13 +50,14 @@ def test_agrees_with_looking_up_every_window(spark, min_bytes, hot_docs):
 
 def test_a_match_needs_the_full_length_within_one_earlier_document(spark):
     digits = "".join(f"{i:03}" for i in range(100))
-    rows = [(1, digits[:60]), (2, digits[60:120] * 2), (3, f"<{digits[:49]}>"), (4, f"[{digits[:50]}]"), (5, digits[30:90])]
+    rows = enumerate([digits[:60], digits[60:120] * 2, f"<{digits[:49]}>", f"[{digits[:50]}]", digits[30:90]])
     assert [row[2] for row in cut(documents(spark, rows))] == [[], [], [], [(1, 51)], []]
 
 
 def test_nulls_repeated_rows_and_long_texts(spark):
     long, text = prose(1, 60_000), prose(2, 30)
-    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, long), (5, f"{long[:200_000]}|{long[200_000:]}")]
+    broken = f"{long[:200_000]}|{long[200_000:]}"
+    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, long), (5, broken)]
     found = cut(with_clashing_columns(documents(spark, rows)))
     assert found == without_repeats(rows, 50)
     kept = {doc_id: [row[3] for row in same] for doc_id, same in groupby(found, lambda row: row[0])}

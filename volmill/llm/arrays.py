@@ -85,7 +85,9 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(column), -1)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int, row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int, row_bytes: int = 0
+) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``n_bytes`` in one column, where each row counts ``row_bytes`` more."""
     for batch in batches:
         starts = byte_view(batch[column])[1][:-1] + row_bytes * np.arange(batch.num_rows)

@@ -89,7 +89,8 @@ def _graph(shards: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
         return pa.table({"vec_id": ids, "neighbours": lists(source, pa.array(ids[graph[source, place]]), len(ids))})
 
     built = shards.groupBy(*CELL, "part").applyInArrow(build, "vec_id long, neighbours array<long>")
-    return built.groupBy("vec_id").agg(F.expr("array_sort(array_distinct(flatten(collect_list(neighbours)))) neighbours"))
+    united = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
+    return built.groupBy("vec_id").agg(united.alias("neighbours"))
 
 
 def _local_graph(shard: pa.Table) -> np.ndarray:

@@ -13,12 +13,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volmill.llm.arrays import GOLDEN, Words, binary_column, byte_view, is_new, mix, owners, slices, sort_order, split_words
+from volmill.llm.arrays import (
+    GOLDEN,
+    Words,
+    binary_column,
+    byte_view,
+    is_new,
+    mix,
+    owners,
+    slices,
+    sort_order,
+    split_words,
+)
 from volmill.llm.columns import text_or_empty, unwrap, wrapped
 
 # Classes of ASCII characters. Lower-case letters and everything beyond ASCII form one more.
 CHARACTER_CLASSES = [
-    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t", b"\n\r", b".", b",;:", b"!?", b"\"'()-", b"#$%&*+/<=>@[\\]^_`{|}~",
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    b"0123456789",
+    b" \t",
+    b"\n\r",
+    b".",
+    b",;:",
+    b"!?",
+    b"\"'()-",
+    b"#$%&*+/<=>@[\\]^_`{|}~",
 ]
 N_CLASSES = len(CHARACTER_CLASSES) + 1
 CLASS_OF_BYTE = np.array(
