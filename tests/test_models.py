@@ -14,7 +14,7 @@ from tests.brute_force import black_scholes, garch_loglik, huber_loss, least_hub
 from tests.builders import both_legs, numbered, quote, quote_table
 from tests.support import assert_same_rows, values
 from volmill.functions.black_scholes import normal_cdf
-from volmill.models import anomalies, garch, har, imputation, peers, regimes, robust_smile, surface
+from volmill.models import anomalies, garch, har, imputation, peers, regimes, robust_smile, split_fit, surface
 from volmill.operators.pairs import option_pairs
 from volmill.plans import training
 from volmill.schemas import DOUBLE, columns
@@ -57,6 +57,31 @@ def test_calibration_recovers_a_known_surface_despite_a_bad_quote(spark):
     assert errors.first()[0] < 1e-4
 
 
+def dense_noisy_pairs(spark):
+    dice, quotes = np.random.default_rng(4), []
+    for strike in np.linspace(85, 115, 1500):
+        iv = math.sqrt(total_variance(math.log(strike / 102) - 0.008, 0.008, -0.4, 0.9) / 0.2)
+        quotes += both_legs(price_strike=strike, iv=iv + dice.normal(0, 0.004) + dice.choice([0] * 19 + [0.5]))
+    return materialize(option_pairs(quote_table(spark, quotes)))
+
+
+@pytest.mark.parametrize("part_size", [50_000, 400])
+def test_dense_strikes_are_fitted_and_measured_one_by_one(spark, part_size):
+    pairs = dense_noisy_pairs(spark)
+    fitted = surface.calibrate_surfaces(pairs, part_size=part_size)
+    error = surface.surface_vol("x") - F.col("ivol_mid")
+    rmse = pairs.drop("tau").join(fitted, "stocks_id").select(F.sqrt(F.avg(error * error))).first()[0]
+    (row,) = fitted.collect()
+    assert (row.n_points, row.converged, row.rmse) == (1500, True, pytest.approx(rmse, rel=1e-9))
+    assert row.iv_forward == pytest.approx(0.2, abs=0.001)
+
+
+def test_a_fit_that_is_still_moving_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(split_fit, "MAX_PASSES", 1)
+    assert values(surface.calibrate_surfaces(dense_noisy_pairs(spark), part_size=10), "converged") == [False]
+    assert "not converged" in caplog.text
+
+
 def test_quotes_with_calendar_arbitrage_give_a_surface_without(spark):
     quotes = both_legs(iv=0.9) + both_legs(iv=0.1, expiration_date=date(2024, 4, 19), dte=108)
     near, far = surface.calibrate_surfaces(option_pairs(quote_table(spark, quotes))).orderBy("tau").collect()
@@ -74,16 +99,17 @@ def test_huber_lines_reach_the_minimum_under_wild_weights_and_outliers():
         assert huber_loss(*line, *points) <= least_huber_loss(*points) * 1.0001 + 1e-15
 
 
-def test_a_curve_too_wide_to_gather_gets_the_same_line(spark):
+def test_a_curve_fitted_in_parts_gets_the_same_line(spark):
     dice, quotes = np.random.default_rng(8), both_legs(stocks_id=2, price_strike=95.0)
     quotes += both_legs(stocks_id=2, iv=0.3) + both_legs(stocks_id=2, price_strike=105.0)
     for strike in np.linspace(80, 130, 200):
         iv = 0.6 - strike / 400 + dice.normal(0, 0.005) + dice.choice([0, 0, 0, 0.5])
         quotes += both_legs(price_strike=strike, iv=iv, ask=5 + dice.uniform(0.01, 0.2))
     pairs = materialize(option_pairs(quote_table(spark, quotes)))
-    gathered, split = (robust_smile.robust_smile_slope(pairs, max_gathered=limit).toArrow() for limit in (200, 199))
-    assert_same_rows(split, gathered, atol=1e-4)
-    assert_same_rows(split.select(["stocks_id", "loss"]), gathered.select(["stocks_id", "loss"]), atol=1e-8)
+    gathered, split = (robust_smile.robust_smile_slope(pairs, part_size=size).toArrow() for size in (200, 50))
+    assert_same_rows(split, gathered, atol=1e-6)
+    assert_same_rows(split.select(["stocks_id", "loss"]), gathered.select(["stocks_id", "loss"]), atol=1e-11)
+    assert all(split["converged"].to_pylist())
 
 
 def test_garch_recovers_the_parameters_of_long_series():
@@ -180,11 +206,11 @@ def share_of_good_peers(found, matrix):
 
 def test_peers_in_sectors_are_found_in_a_few_blocks(spark, caplog):
     dice = np.random.default_rng(2)
-    matrix = dice.normal(size=200) + dice.normal(size=(30, 200)).repeat(30, axis=0) + dice.normal(size=(900, 200))
+    matrix = dice.normal(size=200) + dice.normal(size=(60, 200)).repeat(35, axis=0) + dice.normal(size=(2100, 200))
     # A third of all symbols are copies of one series.
-    matrix = np.vstack([matrix, np.tile(matrix[0], (450, 1))])
+    matrix = np.vstack([matrix, np.tile(matrix[0], (1050, 1))])
     with caplog.at_level(logging.INFO, "volmill"):
-        found = peers.correlated_peers(returns_of(spark, matrix), block_size=32, n_visits=4).toPandas()
+        found = peers.correlated_peers(returns_of(spark, matrix), block_size=64, n_visits=4).toPandas()
     assert share_of_good_peers(found, matrix) >= 0.9
     assert 1 <= len(caplog.messages) <= 2
 

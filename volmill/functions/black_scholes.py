@@ -51,7 +51,11 @@ def _price_and_vega(vol, sign, strike, years) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _solve(price: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """Newton's method, bisecting whenever a step would leave the bracket. NaN where no volatility fits."""
+    """Newton's method, bisecting whenever a step would leave the bracket.
+
+    The result is NaN where no volatility fits, and also where the last step still misses the price, so a number
+    is always a converged one.
+    """
     cheapest, dearest = (_price_and_vega(vol, *terms)[0] for vol in VOL_RANGE)
     rows = np.flatnonzero((price >= cheapest - PRICE_TOLERANCE / 2) & (price <= dearest + PRICE_TOLERANCE / 2))
     solved = np.full(len(price), np.nan)
@@ -69,6 +73,7 @@ def _solve(price: np.ndarray, terms: np.ndarray) -> np.ndarray:
         if not len(rows):
             break
         solved[rows] = step[open_]
+    solved[rows] = np.nan
     return solved
 
 

@@ -118,7 +118,7 @@ def quote_anomaly_scores(quotes: DataFrame, threshold: float = ANOMALY_SCORE) ->
 
     ``score`` is the largest of them in size and ``reason`` names it. ``is_anomaly`` is set above ``threshold``.
     """
-    deviations = _deviations(materialize(_paired_legs(quotes)))
+    deviations = materialize(_deviations(materialize(_paired_legs(quotes))))
     z_scores = [F.expr(f"({name} - {name}_centre) / {name}_spread AS z_{name}") for name in NOISE_FLOORS]
     scored = deviations.join(materialize(_learn_norms(deviations)), list(COHORT)).select(
         "ingest_seq", *CURVE_KEY, "k", "side", "iv", "expected_iv", *z_scores

@@ -10,7 +10,7 @@ Every tenth complete quote is held out. Its volatility is blanked before anythin
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.functions.black_scholes import VOL_RANGE
@@ -71,18 +71,15 @@ def _with_neighbour_estimate(examples: DataFrame) -> DataFrame:
     skew, bend = np.linalg.solve([[zz + 1e-6, zq], [zq, qq + 1e-6]], [zy, qy]).tolist()
     market = F.lit((y_sum - skew * z_sum - bend * q_sum) / n) if n else F.log(F.lit(FALLBACK_VOL))
 
-    def over(keys: tuple[str, ...], name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*keys))
-
-    underlying = _borrowing(market, over(DAY_KEY[:1], "total"), over(DAY_KEY[:1], "n"))
-    own_mean = F.try_divide(over(DAY_KEY[:1], "iv_sum"), over(DAY_KEY[:1], "n"))
-    levels = curves.withColumn("total", F.col("n") * (F.col("y") - skew * F.col("z") - bend * F.col("q"))).select(
-        *CURVE_KEY,
-        "n",
-        "total",
-        _borrowing(underlying, over(DAY_KEY, "total"), over(DAY_KEY, "n")).alias("day_level"),
-        F.coalesce(own_mean, F.lit(iv_sum / n if n else FALLBACK_VOL)).alias("baseline_iv"),
+    curves = curves.withColumn("total", F.col("n") * (F.col("y") - skew * F.col("z") - bend * F.col("q")))
+    underlyings = curves.groupBy("stocks_id").agg(
+        _borrowing(market, F.sum("total"), F.sum("n")).alias("usual_level"),
+        F.nvl(F.try_divide(F.sum("iv_sum"), F.sum("n")), F.lit(iv_sum / n if n else FALLBACK_VOL)).alias("baseline_iv"),
     )
+    days = curves.groupBy(*DAY_KEY).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    day_level = _borrowing(F.col("usual_level"), F.col("total"), F.col("n")).alias("day_level")
+    days = days.join(underlyings, "stocks_id").select(*DAY_KEY, day_level, "baseline_iv")
+    levels = curves.select(*CURVE_KEY, "n", "total").join(days, list(DAY_KEY))
 
     smile = skew * F.col("z") + bend * square("z")
     others_total = F.col("total") - F.coalesce(F.col("y") - smile, F.lit(0.0))

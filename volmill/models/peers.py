@@ -1,9 +1,10 @@
 """Each symbol's most correlated peers, without comparing every symbol with every other.
 
-Symbols are clustered by their returns and stored in blocks of bounded size. Each symbol then visits only the
-blocks of the most promising clusters, where one matrix product gives exact correlations. The outcome is
-audited against an exhaustive search for a sample of symbols, and the number of visits is doubled until the
-audit passes. Visiting every block is exact, so it always ends.
+Every symbol's returns are folded into a sketch of fixed length, and the search sees only those. Sketches are
+clustered and stored in blocks of bounded size. Each symbol visits the blocks of the most promising clusters and
+keeps a fixed number of candidates. An exhaustive search for a sample of sketches audits the outcome, and further
+blocks are visited until the audit passes. Exact correlations are then computed for the candidates alone, month by
+month, so no task and no row ever holds a symbol's whole history.
 """
 
 import logging
@@ -18,88 +19,92 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from volmill.functions.numeric import square
+from volmill.functions.numeric import clamp, square
 from volmill.functions.time import DAY_MS
 from volmill.models.batches import flatten
-from volmill.sources.scratch import materialize
+from volmill.sources.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
 BLOCK_SIZE = 256
 FIRST_VISITS = 8
 VISITORS_PER_TASK = 2048
-# Clusters are found on hashed vectors of a fixed length, so all centres together never exceed 32 MB.
-SKETCH_LENGTH, MAX_CLUSTERS = 1024, 4096
-# The audit passes if this share of the sample's peers is within this distance of the true last peer.
-AUDIT_SAMPLE, AUDIT_SHARE, AUDIT_SLACK = 256, 0.95, 0.02
+# A sketch errs on a cosine by about one over the root of its length. All centres together never exceed 64 MB.
+SKETCH_LENGTH, MAX_CLUSTERS = 2048, 4096
+CANDIDATES_PER_PEER = 8
+# The audit passes if this share of the sample's best candidates is within this distance of the true last one.
+AUDIT_SAMPLE, AUDIT_SHARE, AUDIT_SLACK = 256, 0.97, 0.015
 MATCHES = "symbol string, peer string, correlation double"
 
 
-def return_vectors(returns: DataFrame) -> DataFrame:
-    """Each symbol's non-zero returns as one sparse ``vector`` with its ``norm``. The calendar bounds its size."""
-    slot = (F.unix_date("trade_date").cast("bigint") * DAY_MS + F.col("bucket_ms")).alias("slot")
-    vector, norm = F.sort_array(F.collect_list(F.struct(slot, "r"))), F.sqrt(F.sum(square("r")))
-    return returns.where("r <> 0").groupBy("symbol").agg(vector.alias("vector"), norm.alias("norm"))
+def _matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pa.chunked_array(sketches).combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_LENGTH)
 
 
-def _unit_rows(symbols: pa.Table, slots: np.ndarray) -> np.ndarray:
-    """The symbols' unit vectors as a dense matrix over the sorted ``slots``; other slots are left out."""
-    row, entries = flatten(symbols["vector"].combine_chunks())
-    column = np.minimum(np.searchsorted(slots, entries["slot"]), len(slots) - 1)
-    shared = slots[column] == entries["slot"]
-    matrix = np.zeros((len(symbols), len(slots)))
-    matrix[row[shared], column[shared]] = entries["r"][shared]
-    return matrix / symbols["norm"].to_numpy()[:, np.newaxis]
+def _unit_months(returns: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each symbol's non-zero ``returns`` of each month, sorted by time, and the ``norm`` of its whole history."""
+    slot = (F.dayofmonth("trade_date").cast("bigint") * DAY_MS + F.col("bucket_ms")).alias("slot")
+    months = scratch.table(
+        returns.where("r <> 0")
+        .groupBy("symbol", F.unix_date(F.trunc("trade_date", "month")).alias("month"))
+        .agg(F.sort_array(F.collect_list(F.struct(slot, "r"))).alias("returns"), F.sum(square("r")).alias("squares"))
+    )
+    norms = months.groupBy("symbol").agg(F.sqrt(F.sum("squares")).alias("norm"))
+    return scratch.table(months.join(norms, "symbol").drop("squares"))
+
+
+def _sketches(months: DataFrame) -> DataFrame:
+    """Unit vectors folded to a fixed length with random signs, which keeps their cosines on average."""
+
+    @F.arrow_udf("array<float>")
+    def dense(cells: pa.Array) -> pa.Array:
+        row, entries = flatten(cells)
+        folded = np.zeros((len(cells), SKETCH_LENGTH), np.float32)
+        folded[row, entries["place"]] = entries["value"]
+        return pa.array(list(folded), pa.list_(pa.float32()))
+
+    draw = F.xxhash64("month", "slot")
+    return (
+        months.select("symbol", "month", "norm", F.inline("returns"))
+        .groupBy("symbol", F.pmod(draw, SKETCH_LENGTH).alias("place"))
+        .agg(F.sum(F.signum(draw) * F.col("r") / F.col("norm")).alias("value"))
+        .groupBy("symbol")
+        .agg(F.collect_list(F.struct("place", "value")).alias("cells"))
+        .select("symbol", dense("cells").alias("sketch"))
+    )
 
 
-def _best_matches(visitors: pa.Table, members: pa.Table, n_peers: int) -> pa.Table:
-    """For each visitor, the ``n_peers`` other members with the highest cosine."""
-    slots = np.unique(flatten(members["vector"].combine_chunks())[1]["slot"])
-    stored = _unit_rows(members, slots).T
-    chunks = (visitors.slice(start, BLOCK_SIZE) for start in range(0, len(visitors), BLOCK_SIZE))
-    cosines = np.vstack([_unit_rows(chunk, slots) @ stored for chunk in chunks])
-    best = np.argsort(-cosines, axis=1)[:, : n_peers + 1]
+def _best_matches(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
+    """For each visitor, the ``count`` other members whose sketches are most like its own."""
+    cosines = _matrix(visitors["sketch"]) @ _matrix(members["sketch"]).T
+    best = np.argsort(-cosines, axis=1)[:, : count + 1]
     visitor, member = np.repeat(np.arange(len(visitors)), best.shape[1]), best.ravel()
     names, peers = visitors["symbol"].take(visitor), members["symbol"].take(member)
-    matches = pa.table({"symbol": names, "peer": peers, "correlation": np.clip(cosines[visitor, member], -1, 1)})
+    matches = pa.table({"symbol": names, "peer": peers, "correlation": cosines[visitor, member].astype(float)})
     return matches.filter(names.to_numpy() != peers.to_numpy())
 
 
-def _ranked(matches: DataFrame, n_peers: int) -> DataFrame:
+def _ranked(matches: DataFrame, count: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("correlation"), "peer"))
     ranked = matches.select("symbol", rank.alias("peer_rank"), "peer", "correlation")
-    return ranked.where(F.col("peer_rank") <= n_peers)
-
-
-def _sketches(vectors: pa.Array, norms: pa.Array) -> np.ndarray:
-    """Unit vectors folded to a fixed length with random signs, which keeps their cosines on average."""
-    row, entries = flatten(vectors)
-    mixed = entries["slot"].astype(np.uint64)
-    for _ in range(2):
-        mixed = (mixed ^ (mixed >> 31)) * np.uint64(0x9E3779B97F4A7C15)
-    column, sign = ((mixed >> 32) % SKETCH_LENGTH).astype(np.int64), np.where(mixed >> 63, -1.0, 1.0)
-    folded = np.bincount(row * SKETCH_LENGTH + column, sign * entries["r"], len(vectors) * SKETCH_LENGTH)
-    return folded.reshape(len(vectors), SKETCH_LENGTH) / norms.to_numpy()[:, np.newaxis]
+    return ranked.where(F.col("peer_rank") <= count)
 
 
 class _Index(NamedTuple):
-    """The vectors with their ``cluster``, and each cluster's mean sketch and number of blocks."""
+    """The sketches with their ``cluster``, and each cluster's mean sketch and number of blocks."""
 
-    vectors: DataFrame
+    sketches: DataFrame
     centres: np.ndarray
     n_blocks: np.ndarray
 
 
-def _build_index(vectors: DataFrame, n_clusters: int, block_size: int) -> _Index:
-    @F.arrow_udf("array<double>")
-    def sketch(vector: pa.Array, norm: pa.Array) -> pa.Array:
-        return pa.array(list(_sketches(vector, norm)), pa.list_(pa.float64()))
-
-    sketched = materialize(vectors.withColumn("features", array_to_vector(sketch("vector", "norm"))))
-    model = KMeans(k=n_clusters, maxIter=8, seed=1, initMode="random", predictionCol="cluster").fit(sketched)
+def _build_index(sketches: DataFrame, n_symbols: int, block_size: int) -> _Index:
+    n_clusters = min(math.ceil(n_symbols / block_size) + 1, MAX_CLUSTERS)
+    vectors = sketches.withColumn("features", array_to_vector("sketch"))
+    model = KMeans(k=n_clusters, maxIter=8, seed=1, initMode="random", predictionCol="cluster").fit(vectors)
     n_blocks = np.array([math.ceil(size / block_size) for size in model.summary.clusterSizes])
     centres = np.array(model.clusterCenters())
-    return _Index(model.transform(sketched).drop("features"), centres, n_blocks[: len(centres)])
+    return _Index(model.transform(vectors).drop("features"), centres, n_blocks[: len(centres)])
 
 
 def _itinerary(centres: np.ndarray, n_blocks: np.ndarray, n_visits: int) -> Column:
@@ -107,8 +112,8 @@ def _itinerary(centres: np.ndarray, n_blocks: np.ndarray, n_visits: int) -> Colu
     first_block = np.cumsum(n_blocks) - n_blocks
 
     @F.arrow_udf("array<bigint>")
-    def plan(vector: pa.Array, norm: pa.Array, cluster: pa.Array, salt: pa.Array) -> pa.Array:
-        promise = _sketches(vector, norm) @ centres.T
+    def plan(sketch: pa.Array, cluster: pa.Array, salt: pa.Array) -> pa.Array:
+        promise = _matrix(sketch) @ centres.T
         promise[:, n_blocks == 0] = -np.inf
         promise[np.arange(len(promise)), cluster.to_numpy()] = np.inf
         routes = []
@@ -119,42 +124,78 @@ def _itinerary(centres: np.ndarray, n_blocks: np.ndarray, n_visits: int) -> Colu
             routes.append(first_block[target] + (visit + shift) % n_blocks[target])
         return pa.array(routes, pa.list_(pa.int64()))
 
-    return plan("vector", "norm", "cluster", F.hash("symbol"))
+    return plan("sketch", "cluster", F.hash("symbol"))
 
 
-def _search(index: _Index, n_visits: int, n_peers: int) -> DataFrame:
-    """Meet every block with its visitors. A popular block is copied, so that no task gets too many of them."""
-    routed = materialize(index.vectors.withColumn("blocks", _itinerary(index.centres, index.n_blocks, n_visits)))
-    visits = routed.select("symbol", "vector", "norm", F.posexplode("blocks").alias("stop", "block"))
-    copies = materialize(visits.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("n_copies")))
+def _visit(index: _Index, stops: range, count: int, scratch: Scratch) -> DataFrame:
+    """The matches at some stops of every route. A popular block is copied, so that no task gets too many visitors."""
+    routed = scratch.table(index.sketches.withColumn("blocks", _itinerary(index.centres, index.n_blocks, stops.stop)))
+    visits = routed.select("symbol", "sketch", F.posexplode("blocks").alias("stop", "block"))
+    visits = visits.where(f"stop = 0 OR stop >= {stops.start}")
+    copies = scratch.table(visits.groupBy("block").agg(F.ceil(F.count("*") / VISITORS_PER_TASK).alias("n_copies")))
     # A symbol is a member of every copy of its own block, and visits one copy of each block on its route.
     seats = (
         visits.join(copies, "block")
         .selectExpr("*", "stop = 0 AS is_member", "pmod(xxhash64(symbol), n_copies) AS visited_copy")
         .selectExpr("*", "explode(IF(is_member, sequence(0, n_copies - 1), array(visited_copy))) AS copy")
-        .selectExpr("block", "copy", "symbol", "vector", "norm", "is_member", "copy = visited_copy AS is_visitor")
+        .withColumn("is_visitor", F.expr(f"copy = visited_copy AND stop >= {stops.start}"))
+        .select("block", "copy", "symbol", "sketch", "is_member", "is_visitor")
     )
 
     def meet(group: pa.Table) -> pa.Table:
-        visitors, members = group.filter(group["is_visitor"]), group.filter(group["is_member"])
-        if not (len(visitors) and len(members)):
-            return group.select(["symbol", "symbol", "norm"]).rename_columns(["symbol", "peer", "correlation"])[:0]
-        return _best_matches(visitors, members, n_peers)
+        return _best_matches(group.filter(group["is_visitor"]), group.filter(group["is_member"]), count)
 
-    return _ranked(seats.groupBy("block", "copy").applyInArrow(meet, MATCHES), n_peers)
+    return seats.groupBy("block", "copy").applyInArrow(meet, MATCHES)
 
 
-def _true_last_peers(vectors: DataFrame, n_peers: int) -> DataFrame:
-    """For a sample of symbols, the correlation of their true last peer, from one pass over all vectors."""
-    sample = vectors.orderBy(F.xxhash64("symbol", F.lit("audit"))).limit(AUDIT_SAMPLE).toArrow()
+def _true_last_matches(sketches: DataFrame, n_peers: int) -> DataFrame:
+    """For a sample of symbols, how well the last of their true best sketches matches, from one pass over all."""
+    sample = sketches.orderBy(F.xxhash64("symbol", F.lit("audit"))).limit(AUDIT_SAMPLE).toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), BLOCK_SIZE):
-                yield from _best_matches(sample, pa.table(batch.slice(start, BLOCK_SIZE)), n_peers).to_batches()
+            yield from _best_matches(sample, pa.table(batch), n_peers).to_batches()
+
+    exact = _ranked(sketches.mapInArrow(scan, MATCHES), n_peers)
+    return exact.groupBy("symbol").agg(F.min("correlation").alias("true_last"))
+
+
+def _candidates(sketches: DataFrame, n_peers: int, block_size: int, n_visits: int, scratch: Scratch) -> DataFrame:
+    """At most ``CANDIDATES_PER_PEER`` times ``n_peers`` possible peers per symbol. No block is visited twice."""
+    found = _ranked(sketches.selectExpr("symbol", "symbol AS peer", "0D AS correlation").limit(0), 0)
+    n_symbols, count = sketches.count(), CANDIDATES_PER_PEER * n_peers
+    if not (peers_each := min(n_peers, max(n_symbols - 1, 0))):
+        return found
+    index, truth = _build_index(sketches, n_symbols, block_size), scratch.table(_true_last_matches(sketches, n_peers))
+    stops, n_blocks = range(n_visits), index.n_blocks.sum()
+    while stops.start < n_blocks:
+        matches = found.drop("peer_rank").union(_visit(index, stops, count, scratch))
+        found = scratch.table(_ranked(matches.dropDuplicates(["symbol", "peer"]), count))
+        best = found.where(F.col("peer_rank") <= n_peers)
+        close = best.join(truth, "symbol").where(F.col("correlation") >= F.col("true_last") - AUDIT_SLACK)
+        share = close.count() / (min(AUDIT_SAMPLE, n_symbols) * peers_each)
+        log.info("After up to %d of %d blocks, %.1f%% of audited peers hold", stops.stop, n_blocks, 100 * share)
+        if share >= AUDIT_SHARE and best.count() == n_symbols * peers_each:
+            break
+        stops = range(stops.stop, 2 * stops.stop)
+    return found
+
 
-    exact = _ranked(vectors.mapInArrow(scan, MATCHES), n_peers)
-    return materialize(exact.groupBy("symbol").agg(F.min("correlation").alias("true_last")))
+def _correlations(candidates: DataFrame, months: DataFrame) -> DataFrame:
+    """The exact cosine of each candidate pair, summed over the months that both symbols have."""
+
+    @F.arrow_udf("double")
+    def dot(ones: pa.Array, others: pa.Array) -> pa.Array:
+        (row, one), (other_row, other) = flatten(ones), flatten(others)
+        _, here, there = np.intersect1d(row << 32 | one["slot"], other_row << 32 | other["slot"], True, True)
+        return pa.array(np.bincount(row[here], one["r"][here] * other["r"][there], len(ones)), pa.float64())
+
+    pair = ["symbol", "peer"]
+    of_peer = months.selectExpr("symbol AS peer", "month", "returns AS peer_returns", "norm AS peer_norm")
+    products = candidates.join(months, "symbol").join(of_peer, ["peer", "month"])
+    shares = products.select(*pair, (dot("returns", "peer_returns") / F.expr("norm * peer_norm")).alias("share"))
+    summed = shares.union(candidates.select(*pair, F.lit(0.0))).groupBy(pair)
+    return summed.agg(clamp(F.sum("share"), -1.0, 1.0).alias("correlation"))
 
 
 def correlated_peers(
@@ -162,24 +203,9 @@ def correlated_peers(
 ) -> DataFrame:
     """For each symbol with a non-zero return, its ``n_peers`` closest others by the cosine of their returns.
 
-    ``returns`` are bucket returns at one interval. Correlations are always exact. So is the choice of peers
-    while all symbols fit into ``n_visits`` blocks.
+    ``returns`` are bucket returns at one interval. Correlations are exact, and the choice of peers is approximate.
     """
-    vectors = materialize(return_vectors(returns))
-    n_symbols = vectors.count()
-    n_needed = math.ceil(n_symbols / block_size)
-    if n_needed <= n_visits:
-        index = _Index(vectors.withColumn("cluster", F.lit(0)), np.zeros((1, SKETCH_LENGTH)), np.array([n_needed]))
-        return _search(index, n_visits, n_peers)
-
-    index, truth = _build_index(vectors, min(n_needed, MAX_CLUSTERS), block_size), _true_last_peers(vectors, n_peers)
-    peers_each = min(n_peers, n_symbols - 1)
-    while n_visits < index.n_blocks.sum():
-        peers = materialize(_search(index, n_visits, n_peers))
-        close = peers.join(truth, "symbol").where(F.col("correlation") >= F.col("true_last") - AUDIT_SLACK)
-        share = close.count() / (min(AUDIT_SAMPLE, n_symbols) * peers_each)
-        log.info("Visiting %d of %d blocks, %.1f%% of audited peers hold", n_visits, index.n_blocks.sum(), 100 * share)
-        if share >= AUDIT_SHARE and peers.count() == n_symbols * peers_each:
-            return peers
-        n_visits *= 2
-    return _search(index, n_visits, n_peers)
+    with Scratch(returns.sparkSession) as scratch:
+        months = _unit_months(returns, scratch)
+        candidates = _candidates(scratch.table(_sketches(months)), n_peers, block_size, n_visits, scratch)
+        return materialize(_ranked(_correlations(candidates, months), n_peers))

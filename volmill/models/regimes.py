@@ -1,5 +1,6 @@
 """Volatility regimes: k-means over each underlying-day's volatility level and term slope."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,8 @@ from volmill.operators.term_structure import constant_maturity_wide
 from volmill.schemas import DAY_KEY, DOUBLE, INT, columns
 from volmill.sources.values import small_table
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("level", "term_slope")
 # Clustering has settled when no more than this share of rows is nearer to another cluster's mean.
 SETTLED_SHARE = 0.01
@@ -99,4 +102,6 @@ def fit_regimes(features: DataFrame, n_regimes: int = 4) -> RegimeModel:
         if model.centres and not spares and sum(row.moved for row in clusters) <= SETTLED_SHARE * n_rows:
             break
         model = RegimeModel(model.deviations, [centres[row.number - 1] for row in clusters])
+    else:
+        log.warning("The regimes had not settled after %d passes", MAX_PASSES)
     return model

@@ -8,17 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.models.batches import flatten, structs
+from volmill.models.split_fit import PART_SIZE, in_parts, refine
 from volmill.operators.curves import NEAR_THE_MONEY, atm_vol, scaled_moneyness, smile_points
 from volmill.schemas import CURVE_KEY
-from volmill.sources.scratch import materialize
+from volmill.sources.scratch import Scratch
 
 HUBER_DELTA = 0.01
-# The most points of one curve that a task holds at once: 24 MB.
-MAX_GATHERED = 1_000_000
 MAX_STEPS = 200
 # A fit has settled when this many steps in a row have each gained less than this share of its loss.
 IDLE_STEPS, MIN_GAIN = 3, 1e-9
-MIN_GAIN_ACROSS_TASKS = 1e-6
+NEGLIGIBLE_LOSS = 1e-20
 # The loss has no curvature at an outlier. Granting it a little keeps every Newton system solvable.
 OUTLIER_CURVATURE = 1e-6
 # An absurd spread would otherwise give its point a weight of exactly 0, and could leave the line undefined.
@@ -96,72 +95,58 @@ def huber_lines(points: Points, delta: float) -> np.ndarray:
     return lines
 
 
-def _fit_in_batches(points: DataFrame, delta: float) -> DataFrame:
-    """Gather each curve's points into one row, and fit a whole batch of such rows at a time."""
+def _first_lines(parts: DataFrame, delta: float) -> DataFrame:
+    """Each curve's mean line over its parts, and the ``centre`` of the weight that holds the line in place."""
 
-    @F.arrow_udf("intercept double, slope double, loss double")
+    @F.arrow_udf("intercept double, slope double, centre double")
     def fit(smiles: pa.Array) -> pa.Array:
         curve, fields = flatten(smiles)
         batch = Points(curve, **fields)
-        lines = huber_lines(batch, delta)
-        return structs(intercept=lines[0], slope=lines[1], loss=batch.loss(lines, delta))
+        # A part whose points all share one x has no line of its own.
+        with np.errstate(divide="ignore", invalid="ignore"):
+            lines = np.nan_to_num(huber_lines(batch, delta), posinf=0, neginf=0)
+        hold = batch.weight / np.maximum(np.abs(batch.y - batch.on(lines)), delta)
+        return structs(intercept=lines[0], slope=lines[1], centre=batch.total(hold * batch.x) / batch.total(hold))
 
-    gathered = F.sort_array(F.collect_list(F.struct("x", "y", "weight")))
-    smiles = points.groupBy(*CURVE_KEY, "n_points").agg(gathered.alias("points"))
-    return smiles.withColumn("line", fit("points")).select(*CURVE_KEY, "n_points", "line.*")
+    lines = parts.select(*CURVE_KEY, fit("points").alias("line")).groupBy(*CURVE_KEY)
+    return lines.agg(*(F.avg(f"line.{name}").alias(name) for name in ("intercept", "slope", "centre")))
 
 
-def _fit_across_tasks(points: DataFrame, curves: DataFrame, delta: float) -> DataFrame:
-    """Iteratively reweighted least squares with one aggregate per step, for curves too wide to gather."""
-    key = [*CURVE_KEY, "n_points"]
+def _measure(points: DataFrame, lines: DataFrame, delta: float) -> DataFrame:
+    """Each line's loss over all its points, and a step of reweighted least squares with the gain that it promises."""
     size = F.abs("e")
-    # Each step starts from the previous one's ``next_`` line, and measures x from its weighted centre.
-    lines = curves.selectExpr(*key, "0D AS next_intercept", "0D AS next_slope", "0D AS centre", "double('inf') AS loss")
-    for _ in range(MAX_STEPS):
-        terms = (
-            points.join(lines.withColumnRenamed("loss", "previous_loss"), key)
-            .withColumns({"e": F.expr("y - next_intercept - next_slope * x"), "u": F.expr("x - centre")})
-            .withColumn("w", F.col("weight") * delta / F.greatest(size, F.lit(delta)))
-            .withColumn("each", F.when(size <= delta, size * size / 2).otherwise(delta * (size - delta / 2)))
-        )
-        means = terms.groupBy(*key, "next_intercept", "next_slope", "centre", "previous_loss").agg(
-            F.expr("sum(weight * each) / sum(weight) AS loss"),
-            *(F.expr(f"sum(w * {' * '.join(name)}) / sum(w) AS {name}") for name in ("u", "e", "uu", "ue")),
-        )
-        lines = materialize(
-            means.withColumn("turn", F.expr("coalesce(try_divide(ue - u * e, uu - u * u), 0)")).selectExpr(
-                *key,
-                "next_intercept AS intercept",
-                "next_slope AS slope",
-                "loss",
-                f"loss >= previous_loss * (1 - {MIN_GAIN_ACROSS_TASKS}) AS settled",
-                "next_intercept + e - turn * (centre + u) AS next_intercept",
-                "next_slope + turn AS next_slope",
-                "centre + u AS centre",
-            )
-        )
-        if lines.where("NOT settled").isEmpty():
-            break
-    return lines.select(*key, "intercept", "slope", "loss")
-
-
-def robust_smile_slope(pairs: DataFrame, delta: float = HUBER_DELTA, max_gathered: int = MAX_GATHERED) -> DataFrame:
+    terms = (
+        points.join(lines, list(CURVE_KEY))
+        .withColumns({"e": F.expr("y - intercept - slope * x"), "u": F.expr("x - centre")})
+        .withColumn("w", F.col("weight") * delta / F.greatest(size, F.lit(delta)))
+        .withColumn("each", F.when(size <= delta, size * size / 2).otherwise(delta * (size - delta / 2)))
+    )
+    means = terms.groupBy(*lines.columns).agg(
+        F.count("*").alias("n_points"),
+        F.expr("sum(weight * each) / sum(weight) AS loss"),
+        F.expr("sum(w) / sum(weight) AS hold"),
+        *(F.expr(f"sum(w * {' * '.join(name)}) / sum(w) AS {name}") for name in ("u", "e", "uu", "ue")),
+    )
+    return means.withColumn("turn", F.expr("coalesce(try_divide(ue - u * e, uu - u * u), 0)")).selectExpr(
+        *CURVE_KEY,
+        *("n_points", "intercept", "slope", "loss"),
+        f"hold * (e * e + turn * (ue - u * e)) / 2 <= {MIN_GAIN} * loss + {NEGLIGIBLE_LOSS} AS converged",
+        "struct(intercept + e - turn * (centre + u) AS intercept, slope + turn AS slope, centre + u AS centre) AS next",
+    )
+
+
+def robust_smile_slope(pairs: DataFrame, delta: float = HUBER_DELTA, part_size: int = PART_SIZE) -> DataFrame:
     """Intercept, slope and loss for each curve with three or more near-the-money points at differing ``x``.
 
-    The intercept is measured from the curve's at-the-money volatility. ``pairs`` is read more than once.
-    Only curves of up to ``max_gathered`` points are ever held in one task.
+    The intercept is measured from the curve's at-the-money volatility. A line has ``converged`` when a further step
+    over all its points promises less than ``MIN_GAIN`` of its loss. ``pairs`` is read more than once.
     """
     near = F.when(F.abs("x") <= NEAR_THE_MONEY, scaled_moneyness("x"))
-    described = atm_vol(pairs, n_points=F.count(near), spread_out=F.max(near) > F.min(near))
-    curves = materialize(described.where("n_points >= 3 AND spread_out").select(*CURVE_KEY, "n_points", "iv_atm"))
-
-    def points_of(chosen: DataFrame) -> DataFrame:
-        points = smile_points(pairs).join(chosen, list(CURVE_KEY))
+    described = atm_vol(pairs, is_fitted=(F.count(near) >= 3) & (F.max(near) > F.min(near)))
+    with Scratch(pairs.sparkSession) as scratch:
+        curves = scratch.table(described.where("is_fitted").select(*CURVE_KEY, "iv_atm"))
+        points = smile_points(pairs).join(curves, list(CURVE_KEY))
         weight = f"greatest(weight, {LEAST_WEIGHT}) AS weight"
-        return points.selectExpr(*CURVE_KEY, "n_points", "x_scaled AS x", "ivol_mid - iv_atm AS y", weight)
-
-    is_wide = F.col("n_points") > max_gathered
-    fits, wide = _fit_in_batches(points_of(curves.where(~is_wide)), delta), curves.where(is_wide)
-    if wide.isEmpty():
-        return fits
-    return fits.unionByName(_fit_across_tasks(materialize(points_of(wide)), wide, delta))
+        points = scratch.table(points.selectExpr(*CURVE_KEY, "x_scaled AS x", "ivol_mid - iv_atm AS y", weight))
+        first = scratch.table(_first_lines(in_parts(points, CURVE_KEY, part_size, scratch), delta))
+        return refine(first, CURVE_KEY, lambda lines: _measure(points, lines, delta), scratch)

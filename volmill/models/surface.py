@@ -12,24 +12,29 @@ calendar arbitrage if ``theta`` never falls with time, and no butterfly arbitrag
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from volmill.functions import ColumnOrName, as_column
 from volmill.functions.black_scholes import RISK_FREE_RATE
 from volmill.functions.numeric import square
 from volmill.models.batches import flatten, lists, structs
+from volmill.models.split_fit import PART_SIZE, in_parts, refine
 from volmill.operators.pairs import DAYS_PER_YEAR
 from volmill.schemas import CURVE_KEY, DAY_KEY
+from volmill.sources.scratch import Scratch
 
 WING_RANGE = (1e-3, 2.0)
 # Where a day's quotes say nothing about the wings, a weak pull settles them at this value.
 USUAL_WING, WING_PULL = 0.5, 1e-7
 # Quotes further from the surface than this much volatility lose influence.
 OUTLIER_SCALE = 0.01
-# Strikes closer than this in log-moneyness are averaged, which leaves an expiry at most 401 points.
-MONEYNESS_STEP = 0.005
-FIT_STEPS = 30
+# A surface has converged when a step promises less than this share of its loss.
+MIN_GAIN, NEGLIGIBLE_LOSS = 1e-6, 1e-16
+MAX_STEPS_IN_MEMORY = 2000
+# A point's volatility's derivatives, and its error. A step needs only the sums of their products per expiry.
+TERMS = ("by_level", "by_right", "by_left", "error")
+PARAMETERS = "days int, theta double, right double, left double"
 
 
 def surface_vol(x: ColumnOrName, rate: float = RISK_FREE_RATE) -> Column:
@@ -39,10 +44,15 @@ def surface_vol(x: ColumnOrName, rate: float = RISK_FREE_RATE) -> Column:
     return F.sqrt(theta / tau / 2 * (1 + rho * scaled + F.sqrt(square(scaled + rho) + 1 - rho * rho)))
 
 
-def _vol(wings: np.ndarray, theta: np.ndarray, tau: np.ndarray, m: np.ndarray) -> np.ndarray:
-    scaled = m / np.sqrt(theta * (1 + theta))
+def _terms(wings: np.ndarray, theta: np.ndarray, days: np.ndarray, m: np.ndarray, iv: np.ndarray, weight: np.ndarray):
+    """The ``TERMS`` of each point, given its surface's parameters, and the weight that its error leaves it."""
+    scaled, half_variance = m / np.sqrt(theta * (1 + theta)), theta / (days / DAYS_PER_YEAR) / 2
     tilt, spread = (wings[0] - wings[1]) / 2 * scaled, (wings[0] + wings[1]) / 2 * scaled
-    return np.sqrt(theta / tau / 2 * (1 + tilt + np.sqrt(1 + 2 * tilt + spread * spread)))
+    root = np.sqrt(1 + 2 * tilt + spread * spread)
+    model = np.sqrt(half_variance * (1 + tilt + root))
+    slopes = [half_variance * scaled / (4 * model * root) * (spread + sign * (1 + root)) for sign in (1, -1)]
+    by_level = model - (wings * slopes).sum(axis=0) * (1 + 2 * theta) / (1 + theta)
+    return [by_level, *slopes, iv - model], weight / np.maximum(np.abs(iv - model) / OUTLIER_SCALE, 1.0)
 
 
 def _never_falling(values: np.ndarray, weights: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -57,11 +67,10 @@ def _never_falling(values: np.ndarray, weights: np.ndarray, group: np.ndarray) -
         starts_pool[1:] &= ~falls
 
 
-def _step_wings(wings: np.ndarray, surface: np.ndarray, slopes: list, error: np.ndarray, weight: np.ndarray):
+def _step_wings(wings: np.ndarray, sums: np.ndarray) -> np.ndarray:
     """A Gauss-Newton step for each surface's two wings. If one meets its limit, the other adapts to that."""
-    own = [np.bincount(surface, weight * slope * slope) + WING_PULL for slope in slopes]
-    mixed = np.bincount(surface, weight * slopes[0] * slopes[1])
-    pull = [np.bincount(surface, weight * slope * error) for slope in slopes] + WING_PULL * (USUAL_WING - wings)
+    own, mixed = [sums[0, 0] + WING_PULL, sums[1, 1] + WING_PULL], sums[0, 1]
+    pull = sums[:, 2] + WING_PULL * (USUAL_WING - wings)
     moved = wings.copy()
     moved[1] = np.clip(wings[1] + (pull[1] * own[0] - pull[0] * mixed) / (own[0] * own[1] - mixed**2), *WING_RANGE)
     for this, other in ((0, 1), (1, 0), (0, 1)):
@@ -70,77 +79,115 @@ def _step_wings(wings: np.ndarray, surface: np.ndarray, slopes: list, error: np.
     return moved
 
 
+def _step(surface: np.ndarray, theta: np.ndarray, wings: np.ndarray, sums: np.ndarray):
+    """From each expiry's parameters and sums: its next parameters, and whether its surface has converged."""
+    size, first = sums[0, 0], np.flatnonzero(np.diff(surface, prepend=-1))
+    n_expiries = np.diff(first, append=len(surface))
+    # What a change of an expiry's level could do just as well is left to the level.
+    beyond_level = np.add.reduceat(sums[1:3, 1:] - sums[1:3, :1] * sums[:1, 1:] / size, first, axis=2)
+    turn = (np.repeat(_step_wings(wings[:, first], beyond_level), n_expiries, axis=1) - wings) / 2
+    scale = np.clip(1 + (sums[0, 3] - (sums[0, 1:3] * turn).sum(axis=0)) / size, 0.1, 10)
+    level = _never_falling(np.sqrt(theta) * scale, size / theta, surface)
+
+    change = np.vstack([level / np.sqrt(theta) - 1, turn])
+    gain = np.add.reduceat(np.einsum("ie,ije,je->e", change, sums[:3, :3], change), first)
+    converged = gain <= MIN_GAIN * np.add.reduceat(sums[3, 3], first) + NEGLIGIBLE_LOSS
+    return level**2, wings + turn, np.repeat(converged, n_expiries)
+
+
 def fit_surfaces(surface: np.ndarray, days: np.ndarray, m: np.ndarray, iv: np.ndarray, weight: np.ndarray):
-    """Fit many surfaces whose points are sorted by surface and expiry, alternating levels and wings.
+    """Fit many surfaces whose points are sorted by surface and expiry.
 
-    Returns each point's expiry number, each expiry's ``theta``, each surface's wings and each point's error.
+    Returns the first point of each expiry, its ``theta`` and its surface's wings.
     """
     starts_expiry = np.append(True, (np.diff(surface) != 0) | (np.diff(days) != 0))
-    expiry, tau = np.cumsum(starts_expiry) - 1, days / DAYS_PER_YEAR
-
-    def per_expiry(values: np.ndarray) -> np.ndarray:
-        return np.bincount(expiry, values)
-
+    first, expiry = np.flatnonzero(starts_expiry), np.cumsum(starts_expiry) - 1
     # Starting from each expiry's median keeps gross outliers from ever pulling on the fit.
-    middle = np.flatnonzero(starts_expiry) + (np.bincount(expiry) - 1) // 2
-    theta = iv[np.lexsort((iv, expiry))][middle] ** 2 * tau[starts_expiry]
-    wings = np.full((2, surface[-1] + 1), USUAL_WING)
-    nudges = np.eye(2)[:, :, np.newaxis] * 1e-6
-    for _ in range(FIT_STEPS):
-        model = _vol(wings[:, surface], theta[expiry], tau, m)
-        trust = weight / np.maximum(np.abs(iv - model) / OUTLIER_SCALE, 1.0)
-        size = per_expiry(trust * model * model)
-        slopes = [(_vol(wings[:, surface] + nudge, theta[expiry], tau, m) - model) / 1e-6 for nudge in nudges]
-        # What a change of an expiry's level could do just as well is left to the level.
-        slopes = [slope - model * (per_expiry(trust * model * slope) / size)[expiry] for slope in slopes]
-        wings = (wings + _step_wings(wings, surface, slopes, iv - model, trust)) / 2
-
-        model = _vol(wings[:, surface], theta[expiry], tau, m)
-        scale = per_expiry(trust * model * iv) / per_expiry(trust * model * model)
-        theta = _never_falling(np.sqrt(theta) * scale, size / theta, surface[starts_expiry]) ** 2
-    return expiry, theta, wings, iv - _vol(wings[:, surface], theta[expiry], tau, m)
-
-
-def calibrate_surfaces(pairs: DataFrame, rate: float = RISK_FREE_RATE) -> DataFrame:
-    """One row per curve that has not expired: its surface's parameters and how well they fit it.
-
-    ``tau`` is the calendar time to expiry, ``iv_forward`` the fitted volatility at the forward, and ``rmse``
-    the root mean squared volatility error. Evaluate a row at any strike with ``surface_vol``.
-    """
+    middle = first + (np.bincount(expiry) - 1) // 2
+    theta = iv[np.lexsort((iv, expiry))][middle] ** 2 * days[first] / DAYS_PER_YEAR
+    theta = _never_falling(theta, np.bincount(expiry, weight), surface[first])
+    wings, is_moving = np.full((2, len(first)), USUAL_WING), np.ones(len(first), bool)
+    points = np.arange(len(surface))
+    for _ in range(MAX_STEPS_IN_MEMORY):
+        points, moving = points[is_moving[expiry[points]]], np.flatnonzero(is_moving)
+        if not len(moving):
+            break
+        own = expiry[points]
+        terms, trust = _terms(wings[:, own], theta[own], days[points], m[points], iv[points], weight[points])
+        starts = np.flatnonzero(starts_expiry[points])
+        sums = np.array([[np.add.reduceat(trust * one * other, starts) for other in terms] for one in terms])
+        next_theta, next_wings, converged = _step(surface[first[moving]], theta[moving], wings[:, moving], sums)
+        is_moving[moving] = ~converged
+        theta[is_moving], wings[:, is_moving] = next_theta[~converged], next_wings[:, ~converged]
+    return first, theta, wings
+
+
+def _first_surfaces(parts: DataFrame) -> DataFrame:
+    """Each expiry's mean parameters over the parts of its surface, which are again free of arbitrage."""
+
+    @F.arrow_udf(f"array<struct<{PARAMETERS}>>")
+    def fit(gathered: pa.Array) -> pa.Array:
+        surface, points = flatten(gathered)
+        first, theta, (right, left) = fit_surfaces(surface, **points)
+        expiries = structs(days=points["days"][first], theta=theta, right=right, left=left)
+        return lists(surface[first], expiries, len(gathered))
+
+    fitted, surface = parts.select(*DAY_KEY, F.inline(fit("points"))), Window.partitionBy(*DAY_KEY)
+    means = fitted.groupBy(*DAY_KEY, "days").agg(*(F.avg(name).alias(name) for name in ("theta", "right", "left")))
+    wings = {name: F.avg(name).over(surface) for name in ("right", "left")}
+    return means.withColumns({"theta": F.max("theta").over(surface.orderBy("days")), **wings})
+
+
+def _measure(points: DataFrame, expiries: DataFrame) -> DataFrame:
+    """Each expiry's error over all its points, and its surface's next step. A surface meets as one row per expiry."""
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in (*TERMS, "trust")))
+    def terms(point: pa.Array) -> pa.Array:
+        right, left, *values = (field.to_numpy() for field in point.flatten())
+        found, trust = _terms(np.array([right, left]), *values)
+        return structs(**dict(zip(TERMS, found, strict=True)), trust=trust)
+
+    @F.arrow_udf(f"array<struct<next struct<{PARAMETERS}>, converged boolean>>")
+    def step(gathered: pa.Array) -> pa.Array:
+        surface, own = flatten(gathered)
+        sums = np.stack(own["sums"], axis=1).reshape(len(TERMS), len(TERMS), -1)
+        theta, (right, left), converged = _step(surface, own["theta"], np.array([own["right"], own["left"]]), sums)
+        parameters = structs(days=own["days"], theta=theta, right=right, left=left)
+        return lists(surface, structs(next=parameters, converged=converged), len(gathered))
+
+    point = F.struct("right", "left", "theta", "days", "m", "iv", "weight")
+    sums = [F.expr(f"sum(own.trust * own.{one} * own.{other})") for one in TERMS for other in TERMS]
+    rmse = F.sqrt(F.avg(square("own.error"))).alias("rmse")
+    expiry = F.struct("days", "theta", "right", "left", "n_points", "rmse", "sums")
+    return (
+        points.join(expiries, [*DAY_KEY, "days"])
+        .withColumn("own", terms(point))
+        .groupBy(*expiries.columns)
+        .agg(F.expr("count(*) AS n_points"), rmse, F.array(*sums).alias("sums"))
+        .groupBy(*DAY_KEY)
+        .agg(F.sort_array(F.collect_list(expiry)).alias("expiry"))
+        .withColumn("step", step("expiry"))
+        .select(*DAY_KEY, F.inline(F.arrays_zip("expiry", "step")))
+        .select(*DAY_KEY, "expiry.*", "step.*")
+        .drop("sums")
+    )
+
 
-    @F.arrow_udf("array<struct<days int, theta double, rho double, eta double, n_points bigint, rmse double>>")
-    def fit(surfaces: pa.Array) -> pa.Array:
-        surface, points = flatten(surfaces)
-        n_pairs = points.pop("n_pairs")
-        expiry, theta, (right, left), error = fit_surfaces(surface, **points)
-        first = np.searchsorted(expiry, np.arange(len(theta)))
-        n_points = np.bincount(expiry, n_pairs)
-        expiries = structs(
-            days=points["days"][first],
-            theta=theta,
-            rho=((right - left) / (right + left))[surface[first]],
-            eta=((right + left) / 2)[surface[first]],
-            n_points=n_points.astype(np.int64),
-            rmse=np.sqrt(np.bincount(expiry, n_pairs * error * error) / n_points),
-        )
-        return lists(surface[first], expiries, len(surfaces))
+def calibrate_surfaces(pairs: DataFrame, rate: float = RISK_FREE_RATE, part_size: int = PART_SIZE) -> DataFrame:
+    """One row per curve that has not expired: its surface's parameters and how well they fit every one of its pairs.
 
+    ``tau`` is the calendar time to expiry, ``iv_forward`` the fitted volatility at the forward, ``rmse`` the root
+    mean squared volatility error, and ``converged`` whether the fit came to rest. Evaluate a row at any strike with
+    ``surface_vol``.
+    """
     days = F.datediff("expiration_date", "c_date")
     # The half spread is in volatility points. It adds to a model error of about one such point.
     weight = 1 / (1 + square(F.least(F.coalesce("half_spread_norm", F.lit(1.0)), F.lit(100.0))))
-    points = (
-        pairs.where(days > 0)
-        .groupBy(*DAY_KEY, days.alias("days"), F.rint(F.col("x") / MONEYNESS_STEP))
-        .agg(
-            (F.sum(weight * (F.col("x") - rate * days / DAYS_PER_YEAR)) / F.sum(weight)).alias("m"),
-            (F.sum(weight * F.col("ivol_mid")) / F.sum(weight)).alias("iv"),
-            F.sum(weight).alias("weight"),
-            F.count("*").alias("n_pairs"),
-        )
-    )
-    gathered = F.sort_array(F.collect_list(F.struct("days", "m", "iv", "weight", "n_pairs")))
-    fitted = points.groupBy(*DAY_KEY).agg(gathered.alias("points")).select(*DAY_KEY, F.inline(fit("points")))
+    values = {"days": days, "m": F.col("x") - rate * days / DAYS_PER_YEAR, "iv": F.col("ivol_mid"), "weight": weight}
+    with Scratch(pairs.sparkSession) as scratch:
+        points = scratch.table(pairs.where(days > 0).withColumns(values).select(*DAY_KEY, *values))
+        first = scratch.table(_first_surfaces(in_parts(points, DAY_KEY, part_size, scratch)))
+        fitted = refine(first, DAY_KEY, lambda expiries: _measure(points, expiries), scratch)
     dated = fitted.withColumns({"expiration_date": F.date_add("c_date", "days"), "tau": F.col("days") / DAYS_PER_YEAR})
-    return dated.selectExpr(
-        *CURVE_KEY, "tau", "theta", "rho", "eta", "sqrt(theta / tau) AS iv_forward", "n_points", "rmse"
-    )
+    shape = ["(right - left) / (right + left) AS rho", "(right + left) / 2 AS eta", "sqrt(theta / tau) AS iv_forward"]
+    return dated.selectExpr(*CURVE_KEY, "tau", "theta", *shape, "n_points", "rmse", "converged")

@@ -31,7 +31,7 @@ def solve_implied_vol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_smile_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each smile's line refitted so that a few bad quotes cannot dominate it."""
-    return robust_smile.robust_smile_slope(materialize(_pairs(spark, data_dir)))
+    return robust_smile.robust_smile_slope(materialize(_pairs(spark, data_dir))).drop("converged")
 
 
 def arbitrage_free_surface(spark: SparkSession, data_dir: str) -> DataFrame:
