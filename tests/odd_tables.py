@@ -154,6 +154,29 @@ def _bar_delivery(dice: random.Random) -> tuple[list[dict], list[dict]]:
     return listing, [line | {"line_id": n} for n, line in enumerate(lines)]
 
 
+def _quote_archive(dice: random.Random) -> tuple[list[dict], list[dict]]:
+    numbers = ["30", "+30.0", "3e1", "30.5", " 30", "1,5", "n/a", "nan", "", "1e999", "1e-30"]
+    numbers += [str(2**53 + 1), str(2**63)]
+    cells = {
+        "string": [*numbers, "2025-01-06", "2025-01-06 16:00:00", "2025-02-30", "01/06/2025", "c"],
+        "bigint": [30, -(2**63), 2**63 - 1, 1_736_121_600_000_000_000],
+        "double": [30.0, 30.5, 2.0**63, -(2.0**63), *ODD_NUMBERS],
+        "date": [date(2025, 1, 6)],
+        "timestamp": [NOON + timedelta(hours=11.9), datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC)],
+    }
+    names = ["symbol", *QUOTE_FIELDS.names, "Bid", "DTE", " iv", "a.b c", "row_id", None]
+    listing = [{"file_id": 0}, {"file_id": 1, "file_columns": [{"name": "iv", "type": "double"}]}]
+    rows = [{"file_id": 0}]
+    for file_id in range(2, 9):
+        kinds = [*cells, "string", "double", "void", "DOUBLE"]
+        described = [{"name": name, "type": dice.choice(kinds)} for name in dice.sample(names, 16)]
+        listing.append({"file_id": file_id, "symbol": [None, "", "B/C=D"][file_id % 3], "file_columns": described})
+        for owner in [file_id] * 40 + [99]:
+            own = [{f"{kind}_value": dice.choice(values) for kind, values in cells.items()} for _ in described]
+            rows.append({"file_id": owner, "cells": dice.choice([own] * 9 + [None, own[:5], [None, *own]])})
+    return listing, [row | {"row_id": n} for n, row in enumerate(rows)]
+
+
 def write_odd_tables(folder: Path) -> str:
     """Write all input tables into the folder."""
     dice = random.Random(7)
@@ -171,6 +194,7 @@ def write_odd_tables(folder: Path) -> str:
         "market_holidays": [{"holiday_date": date(2025, *day)} for day in ((1, 1), (2, 17), (2, 17), (2, 15))],
         "rv_outputs": [{"file_name": name, "written_at": NOON} for name in outputs],
     }
+    tables["quote_files"], tables["quote_file_rows"] = _quote_archive(dice)
     for name, rows in tables.items():
         write_parquet(Path(table_path(str(folder), name)), rows, INPUT_TABLES[name])
     return str(folder)

@@ -1,7 +1,8 @@
 """What the bar and realized-volatility jobs store, isolate, leave alone and resume."""
 
 import gzip
-from datetime import date
+import math
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,11 +20,12 @@ from tests.builders import (
 )
 from tests.support import assert_same_rows, data_files, stopped_at, values
 from volmill import schemas
+from volmill.functions.time import epoch_outside_dates
 from volmill.operators import realized
 from volmill.operators.bar_lines import BarColumns
 from volmill.operators.bars import normalize_bars
 from volmill.operators.realized import CLOCK_MEAN, OVERNIGHT_SUM
-from volmill.plans import bar_ingest, end_to_end, realized_vol
+from volmill.plans import bar_ingest, end_to_end, full_landing, realized_vol
 from volmill.sources import files
 from volmill.sources.bar_folder import object_key, read_bar_folder, write_bar_folder
 from volmill.sources.tables import DatedTable
@@ -84,12 +86,37 @@ def test_a_rerun_replaces_delivered_days_and_keeps_failed_ones(warehouse, vendor
 def test_a_column_subset_lands_nothing_else(warehouse, vendor, delivery, strict, messages):
     write_bar_file(vendor, MON, "ticker,close,venue,volume", "AAA,1,X,5")
     write_bar_file(vendor, TUE, "ticker,close", "AAA,2")
-    report = bar_ingest.ingest_bars(warehouse, *delivery, BarColumns(["ticker", "close", "venue"], strict))
+    wanted = BarColumns(["ticker", "close", "venue"], strict)
+    report = bar_ingest.ingest_bars(warehouse, *delivery, wanted)
     assert values(report.where("status = 'ERROR'"), "message") == messages
-    stored = [pq.read_schema(path).names for path in data_files(warehouse.bars().path)]
+    stored = [pq.read_schema(path).names for path in data_files(warehouse.bars(wanted).path)]
     assert stored == [["ticker", "close", "venue"]] * (2 - len(messages))
 
 
+def test_a_column_subset_leaves_the_full_bars_and_their_results_alone(warehouse, vendor, delivery):
+    write_bar_file(vendor, MON, "ticker,t,c", line(MON, "10:00", 100), line(MON, "11:00", 101))
+    first = end_to_end.flat_files_to_realized_vol(warehouse, *delivery).toArrow()
+    bar_ingest.ingest_bars(warehouse, *delivery, BarColumns(["t", "c"]))
+    assert first.num_rows == 4
+    assert_same_rows(end_to_end.flat_files_to_realized_vol(warehouse, *delivery), first)
+
+
+def test_nothing_reads_a_gzip_file_after_its_one_pass(spark, vendor):
+    delivered = write_bar_file(vendor, MON, HEADER, line(MON, "10:00", 1), "cut", HEADER)
+    _, lines = read_bar_folder(spark, str(vendor), [MON])
+    delivered.write_bytes(b"")
+    assert values(lines, "line_text") == [line(MON, "10:00", 1), "cut", HEADER]
+
+
+def test_fully_landed_bars_gain_columns_and_keep_their_days(warehouse, vendor, delivery):
+    write_bar_file(vendor, MON, "ticker,close", "aaa,1", "ZZZ,2")
+    write_bar_file(vendor, TUE, "Close,ticker,vw,close", ",AAA,1e1,3")
+    full_landing.land_full_bars(warehouse, *delivery[:3], MON, MON)
+    stored = full_landing.land_full_bars(warehouse, *delivery[:3], TUE, FRI)
+    fields = stored.selectExpr("feed_date", "fields.ticker.text", "fields.close.number close", "fields.vw.number vw")
+    assert values(fields, *fields.columns) == [(MON, "aaa", 1.0, None), (TUE, "AAA", None, 10.0)]
+
+
 def test_a_large_day_is_restored_in_parts_and_reads_back_whole(spark, vendor):
     texts = {MON: [f"AAA,{n},1" for n in range(100)], TUE: ["AAA,2,1", "AAA,1,1"]}
     listing = [{"object_key": object_key(day), "header_line": HEADER} for day in texts]
@@ -143,6 +170,34 @@ def test_stored_days_are_only_recomputed_on_request(warehouse, tmp_path):
     assert values(realized_vol.build_daily(warehouse, pattern, overwrite=True).where("k = 1"), "n_buckets") == [2, 3]
 
 
+def test_finished_days_are_told_apart_on_the_raw_epoch_in_every_unit(spark):
+    finished = {day for n in range(4000) if (day := date(2020, 1, 1) + timedelta(n)).weekday() < 5}
+    times = [f"2025-03-{day:02d}T{time}" for day in range(6, 12) for time in ("00:00:00", "23:59:59")]
+    rows = [bar(time, 1.0, window_start=epoch_seconds(time) * 1000**unit) for time in times for unit in range(4)]
+    pending = normalize_bars(bar_table(spark, rows).where(epoch_outside_dates("window_start", finished)))
+    assert values(pending, "trade_date") == [date(2025, 3, 8)] * 8 + [date(2025, 3, 9)] * 8
+
+
+def test_a_folder_without_bar_files_is_an_error_and_empties_nothing(warehouse, tmp_path):
+    realized_vol.build_ordered_table(warehouse, land(tmp_path, "a.parquet", MON, 1.0), CLOCK_MEAN)
+    stored = data_files(warehouse.root)
+    (tmp_path / "none").mkdir()
+    for job in (realized_vol.build_ordered_table, realized_vol.build_daily):
+        with pytest.raises(FileNotFoundError):
+            job(warehouse, str(tmp_path / "none"), CLOCK_MEAN)
+    assert data_files(warehouse.root) == stored
+
+
+def test_pending_files_may_store_numbers_in_other_types(warehouse, vendor):
+    land(vendor, f"{MON}.parquet", MON, 1.0, 2.0)
+    drifted = [{"ticker": "AAA", "t": float(epoch_seconds(f"{TUE}T10:0{n}")), "c": n} for n in (1, 2)]
+    other_types = schemas.columns(ticker=schemas.TEXT, t=schemas.DOUBLE, c=schemas.LONG)
+    write_parquet(vendor / f"{TUE}.parquet", drifted, other_types)
+    outcome = realized_vol.build_pending(warehouse, f"{vendor}/*")
+    assert values(outcome.report, "status") == ["OK", "OK"]
+    assert values(outcome.written.where("k = 1"), "rv") == pytest.approx([math.log(2) ** 2] * 2)
+
+
 def test_the_single_table_is_stored_in_order(warehouse, tmp_path):
     bars = [bar(f"{day}T10:00", 1.0, ticker) for ticker in ("B", "A") for day in (WED, MON, TUE)]
     landed = write_parquet(tmp_path / "bars.parquet", bars, schemas.BARS)
@@ -208,5 +263,8 @@ def test_late_bars_also_correct_the_next_overnight_return(spark, warehouse, tmp_
     realized_vol.build_daily(warehouse, landed, OVERNIGHT_SUM)
     bars = bar_table(spark, punctual + late)
     result = realized_vol.correct_late_bars(warehouse, bars, normalize_bars(bar_table(spark, late)), OVERNIGHT_SUM)
-    assert_same_rows(result.drop("n_late", "rv_before"), realized.realized_vol(normalize_bars(bars), OVERNIGHT_SUM))
+    in_one_go = realized.realized_vol(normalize_bars(bars), OVERNIGHT_SUM)
+    assert_same_rows(result.select(in_one_go.columns), in_one_go)
     assert [day.day for day in values(result.where("k = 1 AND NOT rv <=> rv_before"), "trade_date")] == [5, 6, 11, 12]
+    actions = [action for _, action in values(result.where("k = 1 AND action <> 'kept'"), "trade_date", "action")]
+    assert actions == ["inserted", "next_session", "corrected", "next_session"]

@@ -7,8 +7,9 @@ from fractions import Fraction
 
 import pytest
 
-from tests.builders import both_legs, quote, quote_table, table
-from tests.support import assert_same_rows, values
+from tests.builders import both_legs, numbered, quote, quote_table, table, write_parquet
+from tests.odd_tables import write_empty_tables
+from tests.support import assert_same_rows, sql_result, values
 from volmill import schemas
 from volmill.operators import curves, screens, strikes, term_structure
 from volmill.operators.pairs import Gates, option_pairs, quote_outcomes
@@ -109,22 +110,34 @@ def test_slopes_agree_with_exact_arithmetic_under_random_weights(spark):
     assert list(slopes.values()) == pytest.approx(list(map(float, exact)), abs=1e-9)
 
 
+def test_nearly_equal_strikes_keep_their_slope_and_only_equal_ones_have_none(spark):
+    rows, exact = [], []
+    for curve, gap in enumerate([1e-2, 1e-3, 1e-4, 1e-5, 1e-6, 1e-9, 0]):
+        points = [(x, 0.4 - 0.2 * x) for x in (math.log(130 / 102), math.log((130 + gap) / 102))]
+        rows += [{"stocks_id": curve, "tau": 1.0, "x": x, "ivol_mid": y, "half_spread_norm": x} for x, y in points]
+        (x0, y0), (x1, y1) = ((Fraction(10 * x), Fraction(y)) for x, y in points)
+        exact.append(float((y1 - y0) / (x1 - x0)) if gap else None)
+    slopes = dict(values(curves.smile_slope(table(spark, rows, schemas.PAIRS)), "stocks_id", "slope"))
+    assert list(slopes.values()) == pytest.approx(exact, abs=1e-12)
+
+
 def test_headers_ignore_row_order_partitioning_and_later_copies(spark):
     once = quote_table(spark, three_strikes())
     shuffled = quote_table(spark, three_strikes() * 50).repartition(7)
     assert_same_rows(curves.headers_from_pairs(option_pairs(shuffled)), curves.headers_from_pairs(option_pairs(once)))
 
 
-@pytest.mark.parametrize("diagnose", [strikes.rank_strikes, strikes.strike_arbitrage_checks])
-def test_curves_sorted_range_by_range_give_the_same_result(spark, odd_dir, diagnose):
+@pytest.mark.parametrize("name", ["rank_strikes", "strike_arbitrage_checks", "model_free_variance"])
+def test_dense_strikes_are_ordered_within_and_across_ranges(spark, tmp_path, name):
     dice = random.Random(9)
     dense = [
         leg | {"ask": leg["bid"] + 0.01}
         for step in range(400)
-        for leg in both_legs(price_strike=101.8 + step / 1000, bid=dice.uniform(4, 5), stocks_id=99)
+        for leg in both_legs(price_strike=101.8 + step / 1000, bid=dice.uniform(4, 5))
     ]
-    quotes = load(spark, odd_dir, "option_quotes").unionByName(quote_table(spark, dense))
-    assert_same_rows(diagnose(quotes, max_sorted=100), diagnose(quotes))
+    folder = write_empty_tables(tmp_path)
+    write_parquet(tmp_path / "option_quotes.parquet", numbered(dense), schemas.DELIVERED_QUOTES)
+    assert_same_rows(getattr(strikes, name)(load(spark, folder, "option_quotes")), sql_result(folder, name))
 
 
 def flat_term_structure(spark, expiries):

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from volmill.functions.time import ANCHORED_SESSION, epoch_outside_dates
 from volmill.operators import activity, curves, dedup, screens, term_structure
-from volmill.operators.bars import normalize_bars
+from volmill.operators.bars import minute_closes, normalize_bars
 from volmill.operators.calendar import whole_years, within_years
 from volmill.operators.pairs import option_pairs
 from volmill.operators.pulls import Pull, within_pull
@@ -34,22 +35,39 @@ def explain(capsys):
     return run
 
 
-def test_headers_take_one_scan_two_shuffles_and_no_join(quotes, explain):
-    steps, text = explain(curves.headers_from_pairs(option_pairs(quotes)))
-    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
+def test_headers_take_one_scan_and_no_window(quotes, explain):
+    headers = curves.headers_from_pairs(option_pairs(quotes))
+    steps, text = explain(headers)
     assert steps[steps.index("Exchange") - 1] == "HashAggregate"
-    assert not re.search("Join|Python|Sort|Window", " ".join(steps))
+    assert not re.search("Python|SortAggregate|Window", " ".join(steps))
     assert "option_symbol" not in text
+    headers.collect()
+    as_run = explain(headers)[1].partition("== Initial Plan ==")[0]
+    assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
 
 
 def test_all_intervals_share_one_scan_and_two_shuffles(bars, explain):
     steps, text = explain(realized_vol(bars))
     assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
-    assert steps[steps.index("Exchange") - 1] == "HashAggregate"
+    assert steps[steps.index("Exchange") - 1] == "SortAggregate"
     assert "Exchange" not in steps[steps.index("Generate") :]
     assert "ReadSchema: struct<ticker:string,window_start:bigint,close:double>" in text
 
 
+def test_a_day_of_a_million_instants_reaches_the_window_as_one_row_per_minute(spark):
+    ticks = spark.range(1_000_000).selectExpr(
+        "'AAA' AS symbol", "DATE '2025-01-06' AS trade_date", "int(id * 80) AS clock_ms", "double(id) AS close"
+    )
+    closes = minute_closes(ticks, [ANCHORED_SESSION])
+    assert closes.count() == 391
+    assert closes.where("clock_ms % 60000 <> 59920").first().clock_ms == ANCHORED_SESSION.end_ms
+
+
+def test_finished_days_are_excluded_at_the_scan(spark, data_dir, explain):
+    pending = load(spark, data_dir, "minute_bars").where(epoch_outside_dates("window_start", [date(2025, 1, 6)]))
+    assert "LessThan(window_start,17361396" in re.search("PushedFilters: (.*)", explain(pending)[1])[1]
+
+
 def test_session_completeness_shuffles_only_its_aggregate(bars, explain):
     steps, _ = explain(activity.session_completeness(bars))
     assert steps.count("Exchange") == 1 and "Sort" not in steps

@@ -17,8 +17,9 @@ from tests.builders import both_legs, numbered, quote, quote_table, table, ticke
 from tests.support import assert_same_rows, data_files, stopped_at, values
 from volmill import schemas
 from volmill.operators.calendar import whole_years
+from volmill.operators.open_columns import column_profile
 from volmill.operators.pulls import Pull
-from volmill.plans import curve_build, end_to_end, quote_ingest
+from volmill.plans import curve_build, end_to_end, full_landing, quote_ingest
 from volmill.sources.pull_outputs import PullOutput
 from volmill.sources.scans import read_quotes
 from volmill.sources.tables import DatedTable
@@ -44,14 +45,28 @@ def test_a_pull_writes_one_output_per_symbol_with_rows(spark, warehouse):
     assert values(read_quotes(spark, warehouse.raw_quotes), "ingest_seq", "symbol") == [(1, "AAA"), (3, "B/C+D")]
 
 
-def test_a_rerun_replaces_its_own_outputs_and_no_others(spark, warehouse):
-    source = quote_table(spark, [quote()])
-    other = quote_ingest.ingest_quotes(warehouse, source, ticker_list(spark, "AAA"), replace(PULL, dte=(0, 99)))
-    untouched = data_files(other.per_symbol.path)
-    quote_ingest.ingest_quotes(warehouse, source, ticker_list(spark, "AAA"), PULL, combine=True)
-    rerun = quote_ingest.ingest_quotes(warehouse, source, ticker_list(spark, "BBB"), PULL, combine=True)
-    assert rerun.per_symbol.read().isEmpty() and rerun.combined.read().isEmpty()
-    assert data_files(warehouse.raw_quotes) == untouched
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_rerun_replaces_its_own_outputs_and_no_others(spark, warehouse, file_format):
+    def pull(quotes, *symbols, request=PULL):
+        arguments = quote_table(spark, quotes), ticker_list(spark, *symbols), request, file_format
+        return quote_ingest.ingest_quotes(warehouse, *arguments, combine=True)
+
+    def stored_files():
+        found = (Path(warehouse.path(zone)).rglob(f"*.{file_format}") for zone in ("raw", "combined"))
+        return {(path, path.stat().st_mtime_ns) for paths in found for path in paths}
+
+    quotes = [quote(), quote(symbol="B/B", stocks_id=2), quote(symbol="CCC", stocks_id=3)]
+    pull(quotes, "B/B", request=replace(PULL, dte=(0, 99)))
+    pull(quotes, "AAA")
+    untouched = stored_files()
+    second = pull(quotes, "B/B", "CCC")
+    for rows in (second.quotes, second.combined.read(), second.report):
+        assert values(rows, "symbol") == ["B/B", "CCC"]
+
+    rerun = pull([quotes[2] | {"iv": 0.5}], "B/B", "CCC")
+    assert values(rerun.per_symbol.read(), "symbol", "iv") == [("AAA", 0.25), ("CCC", 0.5)]
+    assert values(rerun.combined.read(), "symbol", "iv") == [("CCC", 0.5)]
+    assert len(untouched) == 4 and untouched < stored_files()
 
 
 def test_an_empty_pull_has_no_combined_output(spark, warehouse):
@@ -85,6 +100,25 @@ def test_a_backfill_resumes_at_the_half_written_year(spark, warehouse, caplog):
     assert caplog.messages == [f"Backfill of {year} {event}" for year in (2022, 2023) for event in events]
 
 
+def test_a_grown_list_lands_only_its_new_symbols_and_refreshes_the_ladder(spark, warehouse):
+    def run(iv, *symbols):
+        source = quote_table(spark, in_year(2020, iv=iv) + in_year(2020, iv=iv, symbol="BBB", stocks_id=2))
+        ladder = end_to_end.backfill_to_maturities(warehouse, source, ticker_list(spark, *symbols), 2020, 2021)
+        return values(ladder, "stocks_id", "iv_atm")
+
+    assert run(0.25, "AAA") == [(1, 0.25)]
+    first = data_files(warehouse.raw_quotes)
+    assert run(0.5, "AAA", "BBB") == [(1, 0.25), (2, 0.5)]
+    assert first.items() < data_files(warehouse.raw_quotes).items()
+    second = data_files(warehouse.root)
+    assert run(0.75, "AAA") == run(0.75, "BBB", "AAA") == [(1, 0.25), (2, 0.5)]
+    assert data_files(warehouse.root) == second
+
+    revised = quote_table(spark, in_year(2020, iv=0.75))
+    quote_ingest.backfill_quotes(warehouse, revised, ticker_list(spark, "AAA"), 2020, 2021, overwrite=True)
+    assert run(1.0, "AAA") == [(1, 0.75), (2, 0.5)]
+
+
 def responses(spark, *bodies, fetch_error=None):
     # Made-up vendor answers; the ones given as text are broken on purpose.
     texts = [json.dumps(body, default=str) if isinstance(body, list) else body for body in bodies]
@@ -106,6 +140,38 @@ def test_unusable_responses_are_set_aside_with_their_reason(spark, warehouse):
     ]
 
 
+def test_an_odd_unknown_field_spoils_nothing_and_text_is_no_number(spark, warehouse):
+    body = r'[{"iv":0.2,"meta":{"a":1,"a":2}}, {"iv":0.3,"call_put":"\"C\\"}, {"iv":"0.4","call_put":5,"dte":7}]'
+    landed = quote_ingest.land_responses(warehouse, responses(spark, body))
+    assert values(landed, "item_no", "iv", "call_put", "dte") == [
+        (1, 0.2, None, None),
+        (2, 0.3, '"C\\', None),
+        (3, None, None, 7),
+    ]
+
+
+def test_a_later_delivery_of_responses_adds_to_the_first(spark, warehouse):
+    answers = responses(spark, [quote()], "broken", [quote(), quote()])
+    quote_ingest.land_responses(warehouse, answers.where("response_id < 2"))
+    assert values(quote_ingest.land_responses(warehouse, answers.where("response_id > 0")), "response_id") == [0, 2, 2]
+    assert values(quote_ingest.land_responses(warehouse, answers), "response_id") == [0, 2, 2]
+    assert values(spark.read.parquet(warehouse.path("rejected", "responses")), "response_id") == [1]
+
+
+def test_fully_landed_responses_gain_columns_and_keep_their_rows(spark, warehouse):
+    answers = responses(spark, '[{"IV": 1, "iv": 2}]', '[{"iv": "n/a", "x.y": {"a": "b"}}, {"iv": null, "Iv": 3}]', "[")
+    full_landing.land_full_responses(warehouse, answers.where("response_id = 0"))
+    stored = full_landing.land_full_responses(warehouse, answers)
+    fields = stored.selectExpr("response_id", "fields.iv.*", "fields.`x.y`.text AS nested")
+    assert values(fields, *fields.columns) == [
+        (0, "1", 1.0, None),
+        (1, None, None, None),
+        (1, "n/a", None, '{"a":"b"}'),
+    ]
+    profile = values(column_profile(stored), "column_name", "n_rows", "n_values", "n_numbers", "max_number")
+    assert profile == [("iv", 3, 2, 1, 1.0), ("x.y", 3, 1, 0, None)]
+
+
 def test_merging_only_adds_new_first_copies_within_the_band(spark, warehouse):
     quote_ingest.store_landed_quotes(warehouse, quote_table(spark, [quote(), quote(c_date=None)]))
     landed = data_files(warehouse.merged_quotes().path)
@@ -142,6 +208,21 @@ def test_a_year_is_rebuilt_or_cleared_without_touching_the_others(spark, warehou
     assert set(values(curve_build.check_curves(warehouse), "n_breaches")) == {0}
 
 
+def test_bad_raw_folders_fail_the_build_and_change_nothing(spark, warehouse):
+    curve_build.build_curves(warehouse, quotes=quote_table(spark, both_legs()))
+    stored = data_files(warehouse.path("curated"))
+    Path(warehouse.raw_quotes).mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        curve_build.build_curves(warehouse)
+
+    without_vega = schemas.columns([field for field in schemas.QUOTES if field.name != "vega"])
+    for name, schema in (("a", schemas.QUOTES), ("b", without_vega), ("c", schemas.QUOTES)):
+        write_parquet(Path(warehouse.raw_quotes, f"{name}.parquet"), numbered(both_legs()), schema)
+    with pytest.raises(ValueError, match=r"b\.parquet.*lacks the column\(s\) vega"):
+        curve_build.build_curves(warehouse)
+    assert data_files(warehouse.path("curated")) == stored
+
+
 def test_a_failed_stage_keeps_the_earlier_outputs(spark, warehouse):
     with stopped_at(DatedTable, "replace", call=3):
         curve_build.build_curves(warehouse, quotes=quote_table(spark, both_legs()))

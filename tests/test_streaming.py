@@ -5,12 +5,24 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import bar, bar_table, both_legs, holiday_list, numbered, quote, table, ticker_list, write_parquet
+from tests.builders import (
+    bar,
+    bar_table,
+    both_legs,
+    holiday_list,
+    numbered,
+    quote,
+    quote_table,
+    table,
+    ticker_list,
+    write_parquet,
+)
 from tests.support import assert_same_rows, data_files, stopped_at, values
 from volmill import schemas
 from volmill.operators.bars import normalize_bars
 from volmill.operators.calendar import trading_days
 from volmill.operators.realized import realized_vol
+from volmill.sources.tables import MAX_WRITES_PER_DAY
 from volmill.streaming.bars import ActivityRuns, BarIngest, BucketCloses, RealizedVol
 from volmill.streaming.quotes import CurveHeaders, FirstCopies, LoadCoverage, OptionPairs
 
@@ -43,7 +55,7 @@ def test_a_pair_is_published_once_and_a_failed_one_never_revives(warehouse, deli
     assert deliver(OptionPairs(warehouse), quotes[:2]).isEmpty()
     for batch in (quotes[2:6], quotes[6:]):
         assert values(deliver(OptionPairs(warehouse), batch), "stocks_id", "iv_c", "iv_p") == [(1, 0.25, 0.75)]
-    assert values(OptionPairs(warehouse).pairs.history([date(2024, 1, 2)]), "batch_id") == [1]
+    assert values(OptionPairs(warehouse).pairs.read([date(2024, 1, 2)]), "batch_id") == [1]
 
 
 def test_an_earlier_copy_that_arrives_last_revises_or_removes_a_header(warehouse, deliver):
@@ -54,6 +66,30 @@ def test_an_earlier_copy_that_arrives_last_revises_or_removes_a_header(warehouse
     assert deliver(CurveHeaders(warehouse), [quote(ingest_seq=9, iv=None)]).count() == 2
 
 
+def test_a_late_row_leaves_the_other_days_of_its_month_alone(spark, warehouse):
+    headers, daily, days = CurveHeaders(warehouse), RealizedVol(warehouse), [date(2024, 1, 2), date(2024, 1, 3)]
+
+    def store(batch_id, *batch_days):
+        quotes = [row for day in batch_days for row in both_legs(c_date=day, price_strike=100.0 + batch_id)]
+        headers.store(quote_table(spark, quotes), batch_id)
+        bars = [bar(f"{day}T10:0{batch_id}", 1.0) for day in batch_days]
+        daily.store(daily.prepare(bar_table(spark, bars)), batch_id)
+        return {path: stamp for path, stamp in data_files(warehouse.root).items() if f"={days[1]}" in str(path)}
+
+    untouched = store(0, *days)
+    assert len(untouched) == 4 and store(1, days[0]) == untouched
+    assert values(daily.result().where("k = 1"), "n_buckets") == [1, 2]
+
+
+def test_the_files_of_a_day_stay_few_over_many_batches(spark, warehouse):
+    stored, days = FirstCopies(warehouse).quotes, [quote()["c_date"]]
+    for batch_id in range(50):
+        stored.begin(batch_id, days)
+        stored.add(quote_table(spark, [quote()]), batch_id, days)
+        assert len(data_files(stored.path)) <= MAX_WRITES_PER_DAY
+    assert values(stored.read(), "batch_id") == list(range(50))
+
+
 def test_coverage_counts_a_replayed_batch_once(warehouse, deliver):
     deliver(LoadCoverage(warehouse), [quote(), quote(c_date=date(2006, 12, 29))])
     report = deliver(LoadCoverage(warehouse), [quote(c_date=date(2023, 12, 24)), quote(stocks_id=None)])
@@ -77,7 +113,7 @@ def test_bucket_counts_survive_replays(warehouse, deliver):
 def test_a_late_bar_unites_runs_stored_in_different_months(warehouse, deliver):
     apart = [bar("2025-01-31T23:50", 1.0), bar("2025-02-01T00:15", 1.0), bar("2025-03-03T10:00", 1.0, "BBB")]
     assert values(deliver(ActivityRuns(warehouse), apart), "n_bars") == [1, 1, 1]
-    march = data_files(ActivityRuns(warehouse).runs.folder(date(2025, 3, 1)))
+    march = data_files(ActivityRuns(warehouse).runs.folder(date(2025, 3, 3)))
     assert values(deliver(ActivityRuns(warehouse), [bar("2025-02-01T00:02", 1.0)]), "n_bars") == [1, 3]
     assert values(deliver(ActivityRuns(warehouse), [bar("2025-01-31T23:40", 1.0)]), "n_bars") == [1, 4]
     assert march and march.items() < data_files(warehouse.root).items()

@@ -16,12 +16,14 @@ from volmill.operators.bar_lines import BarColumns
 from volmill.operators.bars import SAMPLING_INTERVALS, normalize_bars
 from volmill.operators.calendar import trading_days, whole_years
 from volmill.operators.curves import TIGHT_SPREAD
+from volmill.operators.open_columns import column_profile
 from volmill.operators.pulls import Pull
 from volmill.operators.realized import ANCHORED_MEAN, CLOCK_SUM_GATED, PROFILES
-from volmill.plans import bar_ingest, curve_build, end_to_end, quote_ingest, realized_vol
+from volmill.plans import bar_ingest, curve_build, end_to_end, full_landing, nightly, quote_ingest, realized_vol
 from volmill.queries import all_queries
 from volmill.session import build_session
 from volmill.sources.pull_outputs import WRITE_OPTIONS
+from volmill.sources.quote_files import read_drifting_quotes
 from volmill.sources.scans import conform, read_bar_closes, read_list, read_quotes, scan_parquet
 from volmill.sources.scratch import materialize
 from volmill.sources.tables import write_table
@@ -110,14 +112,28 @@ def ingest_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
     return quote_ingest.record_pull(warehouse, landed, args.note)
 
 
-@command(**BACKFILL)
+@command(**BACKFILL, overwrite={**SWITCH, "help": "land the listed symbols again even where they are finished"})
 def backfill_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
-    """Land option quotes year by year, resuming at the first unfinished year."""
+    """Land option quotes year by year, skipping the years and symbols that are finished."""
     source, tickers = _quotes_and_tickers(warehouse.spark, args)
-    quote_ingest.backfill_quotes(warehouse, source, tickers, *args.years)
+    quote_ingest.backfill_quotes(warehouse, source, tickers, *args.years, args.overwrite)
     return quote_ingest.backfill_summary(warehouse, tickers, *args.years)
 
 
+@command(**QUOTE_SOURCE, keep_unknown={**SWITCH, "help": "keep all other columns too, as text"})
+def unify_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Store quote files whose column names and types drift as the one typed table merged/unified_quotes."""
+    quotes = read_drifting_quotes(warehouse.spark, args.source, args.keep_unknown)
+    return write_table(quotes, warehouse.path("merged"), "unified_quotes")
+
+
+@command(**RESPONSES)
+def land_full_responses(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Land the vendor's raw answers with every field, and profile each by day."""
+    responses = scan_parquet(warehouse.spark, args.source, schemas.RESPONSES)
+    return column_profile(full_landing.land_full_responses(warehouse, responses)).orderBy("feed_date", "column_name")
+
+
 @command(**RESPONSES)
 def land_responses(warehouse: Warehouse, args: Args) -> DataFrame:
     """Parse the vendor's raw answers into one typed table."""
@@ -253,6 +269,23 @@ def flat_files_to_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     return end_to_end.flat_files_to_realized_vol(warehouse, *_bar_delivery(warehouse.spark, args))
 
 
+@command(**BAR_DELIVERY)
+def land_full_bars(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Land listed tickers' minute bars with every column, and profile each by day."""
+    stored = full_landing.land_full_bars(warehouse, *_bar_delivery(warehouse.spark, args))
+    return column_profile(stored).orderBy("feed_date", "column_name")
+
+
+@command(
+    date={**DAY, "required": True},
+    quotes={"help": "Parquet files of received quotes; by default inbox/quotes"},
+    bars={"help": "pattern of daily bar files; by default inbox/bars/*"},
+)
+def nightly_update(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Take in new quotes and bar days, and publish the night's implied-minus-realized signal."""
+    return nightly.nightly_update(warehouse, args.date, args.quotes, args.bars)
+
+
 @command(job={"required": True, "choices": STREAMS}, **STREAMING)
 def stream(warehouse: Warehouse, args: Args) -> DataFrame:
     """Run a streaming job over quotes or bars, from its saved progress."""

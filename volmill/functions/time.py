@@ -5,9 +5,11 @@ buckets are then integer arithmetic.
 """
 
 from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 from operator import or_
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,6 +63,26 @@ def epoch_near_dates(epoch: ColumnOrName, first: date, last: date) -> Column:
     return reduce(or_, (_within(as_column(epoch), unit, *span) for unit in TICKS_PER_SECOND))
 
 
+def epoch_outside_dates(epoch: str, days: Collection[date], zone: str = EXCHANGE_ZONE) -> Column:
+    """Whether the raw epoch in the named column, in any unit, falls on none of these local dates.
+
+    The test is a search tree of comparisons with the stored value. Parquet statistics can therefore skip the files
+    of those dates, and even decades of dates cost a row only a dozen steps.
+    """
+    edges = set(days) ^ {day + timedelta(1) for day in days}
+    midnights = [int(datetime.combine(day, time(), ZoneInfo(zone)).timestamp()) for day in edges]
+    bounds = sorted(second * ticks for second in midnights for ticks in TICKS_PER_SECOND.values())
+
+    def search(low: int, high: int) -> str:
+        if low == high:
+            return str(low % 2 == 0)
+        middle = (low + high) // 2
+        before, after = search(low, middle), search(middle + 1, high)
+        return f"({epoch} < {bounds[middle]} AND {before} OR {epoch} >= {bounds[middle]} AND {after})"
+
+    return F.expr(search(0, len(bounds)))
+
+
 def local_millis(epoch_ms: ColumnOrName, zone: str = EXCHANGE_ZONE) -> Column:
     """The wall clock in ``zone``, as milliseconds since its 1970-01-01 00:00."""
     return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(epoch_ms), zone))

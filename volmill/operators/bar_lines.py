@@ -100,21 +100,34 @@ def rejected_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return _with_layout(lines, layouts).where(~_fits_header()).select(*REJECTED_LINES.names)
 
 
+def _with_ticker(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    ticker = F.split_part("line_text", F.lit(","), F.col("positions")[0] + 1)
+    return _with_layout(lines, layouts).withColumn("ticker", F.upper(ticker))
+
+
+def sift_lines(lines: DataFrame, layouts: DataFrame, universe: DataFrame) -> DataFrame:
+    """In one pass, the sound lines of listed tickers and the rejected lines, told apart by ``is_sound``."""
+    listed = universe.selectExpr("symbol AS ticker", "true AS is_listed")
+    tagged = _with_ticker(lines, layouts).withColumn("is_sound", _fits_header()).join(listed, "ticker", "left")
+    return tagged.where("is_listed OR NOT is_sound").drop("is_listed", "n_cells", "message")
+
+
 def listed_bars(
     lines: DataFrame, layouts: DataFrame, universe: DataFrame, wanted: BarColumns = STANDARD_COLUMNS
 ) -> DataFrame:
-    """One typed bar per sound line of a listed ticker. A cell that is no proper number becomes null."""
-    ticker_position = F.col("positions")[0]
-    ticker = F.split_part("line_text", F.lit(","), ticker_position + 1)
-    listed = filter_universe(_with_layout(lines, layouts).withColumn("ticker", ticker), universe)
+    """One typed bar per sound line of a listed ticker."""
+    return typed_bars(filter_universe(_with_ticker(lines, layouts), universe).where(_fits_header()), wanted)
+
+
+def typed_bars(sound: DataFrame, wanted: BarColumns) -> DataFrame:
+    """Parse sound lines that have their ticker and ``positions``. A cell that is no proper number becomes null."""
     schema = wanted.schema()
     values = [
         PARSERS[schema[name].dataType](F.get("cells", F.col("positions")[index])).alias(name)
         for index, name in enumerate(wanted.header_names())
         if name != "ticker"
     ]
-    bars = listed.where(_fits_header()).withColumn("cells", F.split("line_text", ","))
-    bars = bars.select("file_date", "ticker", *values)
+    bars = sound.withColumn("cells", F.split("line_text", ",")).select("file_date", "ticker", *values)
     if "t" in schema.names:
         return bars.withColumn("ts_utc", F.when(F.col("t").between(0, MAX_TIMESTAMP_MS), F.timestamp_millis("t")))
     return bars

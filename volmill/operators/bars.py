@@ -1,5 +1,6 @@
 """Placing minute bars on the exchange's clock, and sampling them into longer buckets."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -67,10 +68,19 @@ def flag_late_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumn("is_late", ~on_time.eqNullSafe(True))
 
 
-def instant_closes(bars: DataFrame, session: Session) -> DataFrame:
-    """One close per symbol and instant of the session: the highest, null being lowest."""
-    in_session = bars.where(session.contains())
-    return in_session.groupBy(*SYMBOL_DAY, "clock_ms").agg(F.max("close").alias("close"))
+def minute_closes(bars: DataFrame, sessions: Sequence[Session]) -> DataFrame:
+    """Each symbol's last ``clock_ms`` in every minute of the sessions, and the highest close then, null being lowest.
+
+    A minute in which a session starts or ends is cut there. However many bars a day has, this aggregate leaves it
+    a few hundred rows, and its first half runs before the shuffle.
+    """
+    start, *edges, end = sorted({edge for s in sessions for edge in (s.start_ms, s.end_ms + 1)})
+    phases = {-s.anchor_ms % MINUTE_MS for s in sessions}
+    steps = [f"(clock_ms + {phase}) div {MINUTE_MS}" for phase in phases] + [f"int(clock_ms >= {e})" for e in edges]
+    minutes = bars.where(Session(start, end - 1).contains()).withColumn("minute", F.expr(" + ".join(steps)))
+    # The greatest of structs is found by sorting. A hash as the first key settles nearly every comparison at once.
+    grouped = minutes.groupBy(F.xxhash64("minute", *SYMBOL_DAY), "minute", *SYMBOL_DAY)
+    return grouped.agg(F.max(F.struct("clock_ms", "close")).alias("last")).select(*SYMBOL_DAY, "last.*")
 
 
 def bucket_closes(
@@ -80,7 +90,7 @@ def bucket_closes(
 ) -> DataFrame:
     """The last close ``close_k`` of each bucket of normalized bars, for every session and interval ``k``.
 
-    ``session_no`` is the session's position in ``sessions``. Copies collapse in an aggregate first. After
+    ``session_no`` is the session's position in ``sessions``. Bars collapse to minutes first. After
     that, a bar closes a bucket when the next bar lies outside it, so one sorted pass over each symbol's day
     serves all sessions and intervals, and what follows per symbol and day needs no further shuffle.
     """
@@ -92,10 +102,9 @@ def bucket_closes(
         for number, session in enumerate(sessions)
         for k in sorted(set(intervals))
     )
-    span = Session(min(s.start_ms for s in sessions), max(s.end_ms for s in sessions))
     next_ms = F.lead("clock_ms", default=DAY_MS).over(Window.partitionBy(*SYMBOL_DAY).orderBy("clock_ms"))
     return (
-        instant_closes(bars, span)
+        minute_closes(bars, sessions)
         .withColumn("next_ms", next_ms)
         .selectExpr("*", f"inline(array({grids}))")
         .withColumn("bucket_ms", bucket_start("clock_ms", F.col("k"), F.col("anchor_ms")))
@@ -154,6 +163,20 @@ def merge_latest_closes(parts: DataFrame) -> DataFrame:
     return merged.select(*SYMBOL_DAY, "t_bucket", "latest.*", "n_bars")
 
 
+def _rolled_up(bars: DataFrame, session: Session) -> DataFrame:
+    """Merge bars into those of ``k`` minutes, whose ``clock_ms`` is again their start."""
+    start = bucket_start("clock_ms", F.col("k"), session.anchor_ms)
+    buckets = bars.groupBy(*SYMBOL_DAY, "k", start.alias("bucket_ms")).agg(
+        F.min_by("open", "clock_ms").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "clock_ms").alias("close"),
+        F.sum(F.coalesce("volume", F.lit(0))).alias("volume"),
+        F.sum("n_bars").alias("n_bars"),
+    )
+    return buckets.withColumnRenamed("bucket_ms", "clock_ms")
+
+
 def resample_bars(
     bars: DataFrame, intervals: Sequence[int] = RESAMPLING_INTERVALS, session: Session = REGULAR_HOURS
 ) -> DataFrame:
@@ -163,16 +186,9 @@ def resample_bars(
     for price in prices:
         sound = sound.where(is_positive(price))
     unique = sound.groupBy("clock_ms", *SYMBOL_DAY).agg(F.max(F.struct(*prices, "volume")).alias("bar"))
-    # Gathering each symbol's day before the intervals multiply its rows shuffles every bar only once more.
-    by_interval = unique.repartition(*SYMBOL_DAY).withColumn("k", F.explode(F.lit(sorted(set(intervals)))))
-    start = bucket_start("clock_ms", F.col("k"), session.anchor_ms)
-    buckets = by_interval.groupBy(*SYMBOL_DAY, "k", start.alias("bucket_ms")).agg(
-        F.min_by("bar.open", "clock_ms").alias("open"),
-        F.max("bar.high").alias("high"),
-        F.min("bar.low").alias("low"),
-        F.max_by("bar.close", "clock_ms").alias("close"),
-        F.sum(F.coalesce("bar.volume", F.lit(0))).alias("volume"),
-        F.count("*").alias("n_bars"),
-    )
-    t_bucket = wall_clock("trade_date", "bucket_ms").alias("t_bucket")
+    single = unique.selectExpr(*SYMBOL_DAY, "clock_ms", "bar.*", "1L AS n_bars", f"{math.gcd(*intervals):d} AS k")
+    # Every interval is made of these shortest bars, of which a symbol's day has few enough to meet in one task.
+    shortest = _rolled_up(single, session).repartition(*SYMBOL_DAY)
+    buckets = _rolled_up(shortest.withColumn("k", F.explode(F.lit(sorted(set(intervals))))), session)
+    t_bucket = wall_clock("trade_date", "clock_ms").alias("t_bucket")
     return buckets.select("symbol", "k", t_bucket, "open", "high", "low", "close", "volume", "n_bars")

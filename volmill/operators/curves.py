@@ -1,6 +1,6 @@
 """From pairs to one header per curve: at-the-money volatility and the slope of the smile."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +16,6 @@ SPREAD_FLOOR = 1e-6
 TIGHT_SPREAD = 0.05
 STRIKE_GRID_PCT = (80, 85, 90, 95, 100, 105, 110, 115, 120)
 
-WEIGHT_BANDS = {"light": "weight < 1e-2", "medium": "weight BETWEEN 1e-2 AND 1e2", "heavy": "weight > 1e2"}
-MOMENTS = {"x": "x_scaled", "y": "ivol_mid", "xx": "x_scaled * x_scaled", "xy": "x_scaled * ivol_mid"}
-# A variance below this share of the mean square is only rounding error.
-ROUNDING_NOISE = 1e-14
-
 
 def scaled_moneyness(x: ColumnOrName, tau: ColumnOrName = "tau") -> Column:
     """Log-moneyness per root of time, which makes the slopes of different expiries comparable."""
@@ -88,46 +83,27 @@ def relative_to_atm(points: DataFrame, atm: DataFrame) -> DataFrame:
     return attached.selectExpr(*CURVE_KEY, "k", "ivol_mid", "x_scaled", "ivol_mid - iv_atm AS y", "weight")
 
 
-def _band_moments() -> Iterator[Column]:
-    """For each band of weights: its total weight ``<band>_w``, and the weighted mean of each of ``MOMENTS``."""
-    for band, test in WEIGHT_BANDS.items():
-        weight = f"IF({test}, weight, 0D)"
-        yield F.expr(f"coalesce(sum({weight}), 0D) AS {band}_w")
-        for name, term in MOMENTS.items():
-            yield F.expr(f"coalesce(try_divide(sum({weight} * {term}), sum({weight})), 0D) AS {band}_{name}")
-
-
-def _over_bands(term: str) -> str:
-    """The weighted sum over all bands of a term, in which ``band`` stands for each band's name."""
-    return " + ".join(f"band_w * ({term})".replace("band", band) for band in WEIGHT_BANDS)
-
-
-def _variation(axis: str) -> str:
-    """The weighted sum of products of x and ``axis`` about their means: within the bands plus between them."""
-    within = f"IF(band_xx * (1 - {ROUNDING_NOISE}) > band_x * band_x, band_x{axis} - band_x * band_{axis}, 0D)"
-    return _over_bands(f"{within} + (band_x - mean_x) * (band_{axis} - mean_{axis})")
-
-
 def _fit_smiles(pairs: DataFrame, max_abs_x: float, *aggregates: Column) -> DataFrame:
     """Weighted least squares with an intercept, per curve, beside any other aggregates of its pairs.
 
-    The fit needs only sums, so a curve of any width is combined before the shuffle. But weights span many orders
-    of magnitude, and in a single set of sums the rounding error of a heavy point would drown all light ones. Each
-    band of like weights therefore has its own.
+    Points are measured from their curve's heaviest one, which a first aggregate finds. That keeps all digits when
+    strikes nearly coincide, and when weights span so many orders of magnitude that the rounding error of a heavy
+    point would drown the light ones. The fit then needs only sums, so a curve of any width is combined in parts.
 
     An intercept absorbs any constant, so the at-the-money volatility need not be subtracted first.
     """
     near = F.abs("x") <= max_abs_x
-    points = pairs.withColumns(
-        {"x_scaled": F.when(near, scaled_moneyness("x")), "weight": F.when(near, quote_weight())}
+    points = pairs.withColumns({"x_scaled": F.when(near, scaled_moneyness("x")), "w": F.when(near, quote_weight())})
+    origins = points.groupBy([F.col(name).alias(f"origin_{name}") for name in CURVE_KEY]).agg(
+        F.max_by("x_scaled", "w").alias("origin_x"), F.max_by("ivol_mid", "w").alias("origin_y")
     )
-    varies = F.expr("max(x_scaled) > min(x_scaled) AS varies")
-    means = [f"try_divide({_over_bands(f'band_{axis}')}, {_over_bands('1')}) AS mean_{axis}" for axis in "xy"]
+    sums = [F.expr(f"sum({' * '.join(factors)}) AS {factors}") for factors in ("w", "wu", "wv", "wuu", "wuv")]
     return (
-        points.groupBy(*CURVE_KEY)
-        .agg(varies, *_band_moments(), *aggregates)
-        .selectExpr("*", *means)
-        .selectExpr("*", f"IF(varies, try_divide({_variation('y')}, {_variation('x')}), NULL) AS slope")
+        points.join(origins, [F.col(name).eqNullSafe(F.col(f"origin_{name}")) for name in CURVE_KEY])
+        .withColumns({"u": F.expr("x_scaled - origin_x"), "v": F.expr("ivol_mid - origin_y")})
+        .groupBy(*CURVE_KEY)
+        .agg(*sums, *aggregates)
+        .withColumn("slope", F.expr("try_divide(wuv - wu * try_divide(wv, w), wuu - wu * try_divide(wu, w))"))
     )
 
 
@@ -142,7 +118,7 @@ def curve_headers(atm: DataFrame, slopes: DataFrame) -> DataFrame:
 
 
 def headers_from_pairs(pairs: DataFrame, max_abs_x: float = NEAR_THE_MONEY) -> DataFrame:
-    """The same headers in one pass over the pairs, for callers that store neither table in between."""
+    """The same headers straight from the pairs, for callers that store neither table in between."""
     return _with_atm(_fit_smiles(pairs, max_abs_x, *_bracket_aggregates())).select(*CURVE_HEADERS.names)
 
 

@@ -13,8 +13,6 @@ from volmill.sources.scratch import materialize
 
 # Ranges of values per unit of ln(1 + |value|). All doubles together fill about three million of them.
 RANGES_PER_LOG_UNIT = 2048
-# Up to about the size of an ordinary task, sorting a group whole is several times cheaper than splitting it.
-MAX_SORTED_WHOLE = 5_000_000
 
 
 def _value_range(value: str) -> Column:
@@ -70,37 +68,26 @@ def exact_summary(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int = MAX_SORTED_WHOLE) -> bool:
-    """Whether any key has more than ``limit`` rows. Only the key columns are read, and only counts shuffled."""
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
-
-
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, tie_break: Column, split: bool) -> DataFrame:
-    """Add each row's ``rank`` from 1 by rising ``value`` within its non-null keys, range by range if ``split``."""
-    group = Window.partitionBy(*keys)
-    if not split:
-        return rows.withColumn("rank", F.row_number().over(group.orderBy(value, tie_break)))
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, tie_break: Column) -> DataFrame:
+    """Add each row's ``rank`` from 1 by rising ``value`` within its non-null keys."""
     cell, ranged = [*keys, "range"], materialize(rows.withColumn("range", _value_range(value)))
-    earlier = F.sum("count").over(group.orderBy("range")) - F.col("count")
-    offsets = materialize(ranged.groupBy(cell).count().select(*cell, earlier.alias("offset")))
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy(cell).count().select(*cell, earlier.alias("offset"))
     rank = F.col("offset") + F.row_number().over(Window.partitionBy(cell).orderBy(value, tie_break))
     return ranged.join(offsets, cell).select(*rows.columns, rank.cast("int").alias("rank"))
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], split: bool) -> DataFrame:
+def with_neighbours(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Add the ``fields`` of the next ``lower`` and ``higher`` row with the same non-null keys, as structs.
 
-    The first field gives the order and is unique within a group. ``split`` sorts range by range.
+    The first field gives the order and is unique within a group.
     """
     own, value = F.struct(*fields), fields[0]
-    if not split:
-        in_group = Window.partitionBy(*keys).orderBy(value)
-        return rows.withColumns({"lower": F.lag(own).over(in_group), "higher": F.lead(own).over(in_group)})
     cell, ranged = [*keys, "range"], materialize(rows.withColumn("range", _value_range(value)))
     by_range, in_cell = Window.partitionBy(*keys).orderBy("range"), Window.partitionBy(cell).orderBy(value)
     ends = ranged.groupBy(cell).agg(F.min(own).alias("first"), F.max(own).alias("last"))
     links = ends.withColumns({"left": F.lag("last").over(by_range), "right": F.lead("first").over(by_range)})
-    return ranged.join(materialize(links.drop("first", "last")), cell).select(
+    return ranged.join(links.drop("first", "last"), cell).select(
         *rows.columns,
         F.coalesce(F.lag(own).over(in_cell), "left").alias("lower"),
         F.coalesce(F.lead(own).over(in_cell), "right").alias("higher"),

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from volmill.functions.numeric import finite, parse_long
 from volmill.functions.text import iso_date
 from volmill.operators.dedup import dedup_quotes
 from volmill.operators.pulls import filter_delta_band
-from volmill.schemas import DATE, DOUBLE, LONG, QUOTE_FIELDS
+from volmill.schemas import DATE, DOUBLE, LONG, QUOTE_FIELDS, TEXT
 
 REQUEST = ("symbol", "side", "chunk_start", "chunk_end")
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+TEXT_MARK = "'"
 
 
 def _with_items(responses: DataFrame) -> DataFrame:
@@ -18,9 +21,13 @@ def _with_items(responses: DataFrame) -> DataFrame:
 
     Spark's JSON functions stop after the first value and ignore what follows it. The body is therefore
     wrapped in an outer array, which is well formed and has the expected length only if nothing follows.
+
+    Values are kept as text, so that nothing within a nested one can spoil the answer. To tell "1" from 1, every
+    JSON string, a field's name too, first gets ``TEXT_MARK`` as its first character.
     """
     body, wrapped = F.col("body"), F.col("wrapped")
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), "array<array<map<string,variant>>>", STRICT_JSON)
+    marked = F.regexp_replace(body, JSON_STRING, f'"{TEXT_MARK}$1"')
+    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(",[]]")), "array<array<map<string,string>>>", STRICT_JSON)
     n_values = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
     items = F.when(F.array_size(wrapped) == 2, F.get(wrapped, 0))
     reason = (
@@ -35,35 +42,52 @@ def _with_items(responses: DataFrame) -> DataFrame:
 
 
 def _typed(value: Column, wanted: DataType) -> Column:
-    """A JSON value as the wanted type, or null if it is a value of another kind."""
-    kind = F.schema_of_variant(value)
+    """A marked JSON value as the wanted type, or null if it is a value of another kind."""
     if wanted == LONG:
-        return F.when(kind == "BIGINT", value.cast(LONG))
+        return parse_long(value)
     if wanted == DOUBLE:
-        return F.when(~kind.isin("STRING", "BOOLEAN"), value.try_cast(DOUBLE))
-    text = F.when(kind == "STRING", value.cast("string"))
+        # A number beyond the range of doubles comes back as a quoted infinity.
+        return F.replace(value, F.lit('"')).try_cast(DOUBLE)
+    text = F.when(value.startswith(TEXT_MARK), F.substr(value, F.lit(2)))
     return iso_date(F.substring(text, 1, 10)) if wanted == DATE else text
 
 
+def _items(responses: DataFrame) -> DataFrame:
+    request = ["response_id", *REQUEST, "reason"]
+    usable_items = F.when(F.isnull("reason"), F.col("items"))
+    items = _with_items(responses).select(*request, F.posexplode_outer(usable_items).alias("position", "item"))
+    return items.selectExpr(*request, "position + 1 AS item_no", "item")
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One typed row per object of each usable response, and one row with a ``reason`` per unusable one.
 
     Field names match in any letter case, unknown fields are ignored and a bad field becomes null on its own.
     ``item_no`` counts a response's objects from 1. It is null for a response that gives none.
     """
-    request = ["response_id", *REQUEST, "reason"]
-    usable_items = F.when(F.isnull("reason"), F.col("items"))
-    items = _with_items(responses).select(*request, F.posexplode_outer(usable_items).alias("position", "item"))
     # Looking a name up in a comma-separated text is many times faster than searching an array for it.
-    entries = items.selectExpr(
-        *request,
-        "position + 1 AS item_no",
-        "lower(array_join(transform(map_keys(item), name -> replace(name, ',', ';')), ',')) AS names",
-        "map_values(item) AS values",
+    names = F.expr("lower(array_join(transform(map_keys(item), name -> replace(name, ',', ';')), ','))")
+    entries = _items(responses).withColumns({"names": names, "values": F.map_values("item")})
+    found = entries.withColumns(
+        {name: F.get("values", F.find_in_set(F.lit(TEXT_MARK + name), "names") - 1) for name in QUOTE_FIELDS.names}
     )
-    lookups = [f"get(values, find_in_set('{name}', names) - 1) AS {name}" for name in QUOTE_FIELDS.names]
-    found = entries.selectExpr(*request, "item_no", *lookups)
-    return found.withColumns({field.name: _typed(F.col(field.name), field.dataType) for field in QUOTE_FIELDS})
+    typed = found.withColumns({field.name: _typed(F.col(field.name), field.dataType) for field in QUOTE_FIELDS})
+    return typed.drop("item", "names", "values")
+
+
+def response_fields(responses: DataFrame) -> DataFrame:
+    """The rows of ``parse_responses`` with all top-level ``fields`` of each object in place of the known ones.
+
+    A field has its ``name``, its ``text``, which for a nested value is JSON, and its ``number`` if it is a finite one.
+    """
+
+    def field(entry: Column) -> Column:
+        name, value = F.substr(entry["key"], F.lit(2)), entry["value"]
+        unmarked = F.regexp_replace(value, f'"{TEXT_MARK}{JSON_STRING[1:]}', '"$1"')
+        text = F.coalesce(_typed(value, TEXT), unmarked)
+        return F.struct(name.alias("name"), text.alias("text"), finite(_typed(value, DOUBLE)).alias("number"))
+
+    return _items(responses).withColumn("fields", F.transform(F.map_entries("item"), field)).drop("item")
 
 
 def admissible_quotes(fetched: DataFrame, delta: tuple[float, float]) -> DataFrame:

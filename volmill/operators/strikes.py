@@ -1,39 +1,34 @@
-"""Diagnostics across the strikes of one curve. All run on first copies, so a strike has one row per side.
+"""Measures across the strikes of one curve. All run on first copies, so a strike has one row per side.
 
-Those that need strikes in order sort a curve in one task only if no curve has more than ``max_sorted`` strikes.
+Those that need strikes in order sort them range by range, so no curve has to fit into one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volmill.functions.black_scholes import RISK_FREE_RATE, VOL_RANGE
 from volmill.functions.numeric import square
-from volmill.operators.curves import header_iv, smile_points
-from volmill.operators.order_statistics import MAX_SORTED_WHOLE, has_large_group, with_neighbours, with_rank
-from volmill.operators.pairs import first_legs, option_pairs, pair_legs, usable_quotes
+from volmill.operators.curves import atm_vol, header_iv, smile_points
+from volmill.operators.order_statistics import with_neighbours, with_rank
+from volmill.operators.pairs import DAYS_PER_YEAR, first_legs, option_pairs, pair_legs, usable_quotes
 from volmill.schemas import CURVE_KEY, LEG_KEY
+from volmill.sources.scratch import materialize
 
 MIN_DISCOUNT = 1e-6
 PRICE_TOLERANCE = 1e-6
+BOTH_LEGS_PRICED = "bid_c > 0 AND bid_c <= ask_c AND bid_p > 0 AND bid_p <= ask_p"
 
 
-def _has_wide_curve(quotes: DataFrame, max_sorted: int) -> bool:
-    """A curve has no more strikes than quotes. Those are far cheaper to count, and nearly always settle it."""
-    keyed = quotes.select(*CURVE_KEY, "price_strike").dropna(subset=list(CURVE_KEY))
-    return all(has_large_group(rows, CURVE_KEY, max_sorted) for rows in (keyed, keyed.distinct()))
-
-
-def rank_strikes(quotes: DataFrame, max_sorted: int = MAX_SORTED_WHOLE) -> DataFrame:
+def rank_strikes(quotes: DataFrame) -> DataFrame:
     """Number each curve's pairs by distance from spot, separately below and above it."""
-    k, s = F.col("k"), F.col("s")
-    split = _has_wide_curve(quotes, max_sorted)
-    ranked = option_pairs(quotes).select(*CURVE_KEY, k, s, "ivol_mid", F.abs(k - s).alias("distance"))
-    if not split:
-        # Both numberings can then share one shuffle.
-        ranked = ranked.repartition(*CURVE_KEY)
-    for name, on_side, tie_break in (("rn_below", k <= s, k.desc()), ("rn_above", k >= s, k.asc())):
-        ranked = with_rank(ranked.withColumn("side", on_side), [*CURVE_KEY, "side"], "distance", tie_break, split)
-        ranked = ranked.withColumn(name, F.when(on_side, F.col("rank"))).drop("side", "rank")
-    return ranked.drop("distance")
+    pair = [*CURVE_KEY, "k", "s", "ivol_mid"]
+    # A strike exactly at spot is on both sides.
+    sides = F.expr("explode(array_compact(array(IF(k <= s, -1, NULL), IF(k >= s, 1, NULL)))) AS side")
+    sided = option_pairs(quotes).select(*pair, F.expr("abs(k - s) AS distance"), sides)
+    ranked = with_rank(sided, [*CURVE_KEY, "side"], "distance", F.expr("side * k"))
+    return ranked.groupBy(pair).agg(
+        F.expr("max(IF(side < 0, rank, NULL)) AS rn_below"), F.expr("max(IF(side > 0, rank, NULL)) AS rn_above")
+    )
 
 
 def smile_fit_errors(pairs: DataFrame, headers: DataFrame) -> DataFrame:
@@ -56,7 +51,7 @@ def parity_implied_forward(quotes: DataFrame) -> DataFrame:
     """Each curve's discount factor and forward, from ``call - put = discount * (forward - k)``."""
     points = (
         pair_legs(usable_quotes(quotes))
-        .where("bid_c > 0 AND bid_c <= ask_c AND bid_p > 0 AND bid_p <= ask_p")
+        .where(BOTH_LEGS_PRICED)
         .withColumn("call_less_put", F.expr("(bid_c + ask_c) / 2 - (bid_p + ask_p) / 2"))
     )
     lines = points.groupBy(*CURVE_KEY).agg(
@@ -68,15 +63,13 @@ def parity_implied_forward(quotes: DataFrame) -> DataFrame:
     return lines.where("n_points >= 2").select(*CURVE_KEY, "n_points", "discount", forward.alias("forward"))
 
 
-def strike_arbitrage_checks(
-    quotes: DataFrame, tolerance: float = PRICE_TOLERANCE, max_sorted: int = MAX_SORTED_WHOLE
-) -> DataFrame:
+def strike_arbitrage_checks(quotes: DataFrame, tolerance: float = PRICE_TOLERANCE) -> DataFrame:
     """Legs that could be sold for more than the neighbouring strikes that cover them would cost.
 
     A 'vertical' is covered by the next strike deeper in the money, a 'butterfly' by a mix of both neighbours.
     """
     priced = first_legs(quotes).where("bid >= 0 AND bid <= ask AND ask > 0").select(*LEG_KEY, "bid", "ask")
-    flanked = with_neighbours(priced, [*CURVE_KEY, "side"], ["k", "ask"], _has_wide_curve(quotes, max_sorted))
+    flanked = with_neighbours(priced, [*CURVE_KEY, "side"], ["k", "ask"])
     excesses = flanked.selectExpr(
         *LEG_KEY,
         "bid - IF(side = 'c', lower.ask, higher.ask) AS vertical",
@@ -84,3 +77,51 @@ def strike_arbitrage_checks(
     )
     tests = excesses.unpivot([*CURVE_KEY, "side", "k"], ["vertical", "butterfly"], "kind", "excess")
     return tests.where(F.col("excess") > tolerance)
+
+
+def _iv_at_delta(side: str, target: float) -> Column:
+    """An aggregate: one side's volatility at a delta's size, between the nearest points on both sides of it."""
+    own = F.when(F.col("side") == side, F.col("size"))
+    below, above = F.when(own <= target, own), F.when(own >= target, own)
+    share = F.coalesce(F.try_divide(target - F.max(below), F.min(above) - F.max(below)), F.lit(0.0))
+    return F.max_by("iv", below) + (F.min_by("iv", above) - F.max_by("iv", below)) * share
+
+
+def delta_skew(quotes: DataFrame) -> DataFrame:
+    """Each curve's call and put volatility at deltas of 25% and 50%, with its risk reversal and butterfly.
+
+    Legs need not pair up, so out-of-the-money pulls will do. Legs of equal delta count as one point, and nothing is
+    extrapolated: a volatility without a point on each side is null, and so is whatever needs it.
+    """
+    points = (
+        first_legs(quotes)
+        .withColumn("size", F.expr("IF(side = 'c', delta, -delta)"))
+        .where(F.col("iv").between(*VOL_RANGE) & F.expr("vega > 0 AND dte BETWEEN 1 AND 730 AND size > 0 AND size < 1"))
+        .groupBy(*CURVE_KEY, "side", "size")
+        .agg(F.avg("iv").alias("iv"))
+    )
+    vols = [_iv_at_delta(name[0], pct / 100).alias(f"{name}_{pct}") for pct in (25, 50) for name in ("call", "put")]
+    return points.groupBy(*CURVE_KEY).agg(*vols).selectExpr(
+        "*", "call_25 - put_25 AS risk_reversal", "(call_25 + put_25 - call_50 - put_50) / 2 AS butterfly"
+    )
+
+
+def model_free_variance(quotes: DataFrame, rate: float = RISK_FREE_RATE) -> DataFrame:
+    """The variance swap rate of each unexpired curve with two or more priced pairs, beside its at-the-money volatility.
+
+    A swap is replicated by the out-of-the-money option of every strike, which is the cheaper leg, weighted by the
+    strikes that it stands for over its strike squared. Nothing is added beyond the outermost strikes.
+    """
+    price = F.when(F.expr(BOTH_LEGS_PRICED), F.expr("least(bid_c + ask_c, bid_p + ask_p) / 2")).alias("price")
+    live = pair_legs(usable_quotes(quotes)).where("expiration_date > c_date")
+    pairs = materialize(live.select(*CURVE_KEY, "k", "s", "tau", "ivol_mid", price))
+    strips = (
+        with_neighbours(pairs.where("price IS NOT NULL").select(*CURVE_KEY, "k", "price"), CURVE_KEY, ["k"])
+        .withColumn("width", F.expr("coalesce((higher.k - lower.k) / 2, higher.k - k, k - lower.k)"))
+        .groupBy(*CURVE_KEY)
+        .agg(*map(F.expr, ["count(*) n_points", "min(k) k_min", "max(k) k_max", "sum(width * price / (k * k)) strip"]))
+    )
+    years = F.datediff("expiration_date", "c_date") / DAYS_PER_YEAR
+    swap_var = 2 * F.exp(rate * years) / years * F.col("strip")
+    swaps = strips.where("n_points >= 2").withColumns({"swap_var": swap_var, "swap_vol": F.sqrt(swap_var)})
+    return swaps.drop("strip").join(atm_vol(pairs).select(*CURVE_KEY, "iv_atm"), list(CURVE_KEY))

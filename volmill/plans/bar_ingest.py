@@ -1,13 +1,12 @@
 """Landing the vendor's daily files of minute bars."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns, file_layouts, listed_bars, rejected_lines
+from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns, file_layouts, sift_lines, typed_bars
 from volmill.operators.calendar import trading_days
 from volmill.operators.run_status import day_status, tally_days
 from volmill.operators.universe import symbol_universe
@@ -21,31 +20,51 @@ from volmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+Problems = dict[date, str | None]
+
 
 def rejected_bar_lines(warehouse: Warehouse) -> DatedTable:
     """The lines that did not fit their header, with the file of each."""
     return warehouse.by_day("rejected/bar_lines", REJECTED_LINES, "file_date")
 
 
+def read_days(
+    source: str, universe: DataFrame, days: Sequence[date], wanted: BarColumns = STANDARD_COLUMNS
+) -> tuple[DataFrame, DataFrame, Problems]:
+    """The listing and the sifted lines of these days, and every day with a file with what is wrong with it."""
+
+    def sift(listing: DataFrame, lines: DataFrame) -> DataFrame:
+        return sift_lines(lines, file_layouts(listing, wanted), universe)
+
+    listing, lines = read_bar_folder(universe.sparkSession, source, days, sift)
+    return listing, lines, dict(file_layouts(listing, wanted).select("file_date", "message").distinct().collect())
+
+
+def report_days(
+    warehouse: Warehouse, name: str, days: Iterable[date], problems: Problems, bars: DataFrame
+) -> DataFrame:
+    """Store, log and return the outcome of each day, given the bars that were landed."""
+    statuses = day_status(
+        small_table(warehouse.spark, [(day,) for day in days], columns(trade_date=DATE)),
+        small_table(warehouse.spark, problems.items(), columns(file_date=DATE, message=TEXT)),
+        bars,
+    )
+    report = write_table(statuses.coalesce(1), warehouse.path("reports", "bar_loads"), name)
+    for status, n_days, sample_error in tally_days(report).collect():
+        log.info("%s: %d days%s", status, n_days, f", such as {sample_error}" if sample_error else "")
+    return report
+
+
 def _land_days(
     warehouse: Warehouse, source: str, universe: DataFrame, days: Sequence[date], wanted: BarColumns
-) -> dict[date, str | None]:
-    """Land the days that have a usable file. Returns every day with a file, and what is wrong with it."""
-    spark, table = warehouse.spark, warehouse.bars(wanted.schema())
-    listing, lines = read_bar_folder(spark, source, days)
-    resolved = file_layouts(listing, wanted)
-    # One row per file: no more than Spark itself has just listed in order to read them.
-    layout_rows = resolved.collect()
-    layouts = small_table(spark, layout_rows, resolved.schema)
-    usable = {layout.file_date for layout in layout_rows if layout.message is None}
-
-    table.replace(listed_bars(lines, layouts, universe, wanted), usable)
-    # Only uneven files can hold a rejected line, so the others are not read again.
-    uneven = lines.where(F.col("object_key").isin([layout.object_key for layout in layout_rows if layout.is_uneven]))
-    rejected_bar_lines(warehouse).replace(rejected_lines(uneven, layouts), usable)
+) -> Problems:
+    _, lines, problems = read_days(source, universe, days, wanted)
+    table, usable = warehouse.bars(wanted), {day for day, problem in problems.items() if problem is None}
+    table.replace(typed_bars(lines.where("is_sound"), wanted), usable)
+    rejected_bar_lines(warehouse).replace(lines.where("NOT is_sound"), usable)
     for day in usable:
-        files.mark(spark, table.folder(day))
-    return {layout.file_date: layout.message for layout in layout_rows}
+        files.mark(warehouse.spark, table.folder(day))
+    return problems
 
 
 def ingest_bars(
@@ -62,20 +81,13 @@ def ingest_bars(
 
     An 'OK' day replaces what was stored for it, and an 'EMPTY' day, which has no listed ticker, leaves no rows.
     'MISSING' and 'ERROR' days keep what they had and stop nothing. With ``resume``, days that an earlier run
-    finished are not read again. The outcomes are also stored under ``reports/bar_loads``.
+    finished are not read again. The outcomes are also stored under ``reports/bar_loads``. A subset of the columns
+    is landed apart from the full bars, and never changes them.
     """
-    spark, table = warehouse.spark, warehouse.bars()
+    table = warehouse.bars(wanted)
     days = set(distinct_days(trading_days(holidays, start, end), "trade_date"))
     problems = dict.fromkeys(days & table.periods(holding=files.FINISHED) if resume else ())
     if pending := sorted(days - problems.keys()):
         problems |= _land_days(warehouse, source, materialize(symbol_universe(tickers, "bars")), pending, wanted)
-
-    statuses = day_status(
-        small_table(spark, [(day,) for day in days], columns(trade_date=DATE)),
-        small_table(spark, problems.items(), columns(file_date=DATE, message=TEXT)),
-        table.read(day for day, problem in problems.items() if problem is None),
-    )
-    report = write_table(statuses.coalesce(1), warehouse.path("reports", "bar_loads"), f"{start}_{end}")
-    for status, n_days, sample_error in tally_days(report).collect():
-        log.info("%s: %d days%s", status, n_days, f", such as {sample_error}" if sample_error else "")
-    return report
+    landed = table.read(day for day, problem in problems.items() if problem is None)
+    return report_days(warehouse, f"{start}_{end}", days, problems, landed)

@@ -100,8 +100,8 @@ def _ladder_name(years: range | None) -> str:
 def publish_maturities(warehouse: Warehouse, years: range | None = None) -> DataFrame:
     """Store the maturity ladder of the stored atm table: one output per rank, by date and underlying."""
     ladder = term_structure.front_maturities(read_curated(warehouse, "atm", years))
-    ordered = ladder.orderBy("maturity_rank", "c_date", "stocks_id")
-    return write_table(ordered, warehouse.path("matrix"), _ladder_name(years), ["maturity_rank"])
+    order = ["maturity_rank", "c_date", "stocks_id"]
+    return write_table(ladder, warehouse.path("matrix"), _ladder_name(years), ["maturity_rank"], order)
 
 
 def read_maturities(warehouse: Warehouse, years: range | None = None) -> DataFrame:

@@ -34,8 +34,10 @@ def backfill_to_maturities(
 ) -> DataFrame:
     """Backfill the listed symbols, build those years' curves from what landed, and publish their ladder.
 
-    Returns the ladder with the slope of each curve.
+    Symbols that earlier runs landed stay, listed or not, and curves and ladder are built anew from all of them
+    whenever the backfill has changed. Returns the ladder with the slope of each curve.
     """
+    quote_ingest.backfill_quotes(warehouse, source, tickers, first_year, last_year)
     years = range(first_year, last_year + 1)
 
     def build(table: str) -> None:
@@ -43,11 +45,11 @@ def backfill_to_maturities(
         curve_build.build_table(warehouse, table, years, quotes)
 
     stages = {
-        "backfill": partial(quote_ingest.backfill_quotes, warehouse, source, tickers, first_year, last_year),
         **{table: partial(build, table) for table in curve_build.STAGES},
         "maturities": partial(curve_build.publish_maturities, warehouse, years),
     }
-    _resume(warehouse, f"backfill_to_maturities_{first_year}-{last_year}", stages)
+    version = quote_ingest.backfill_version(warehouse, first_year, last_year)
+    _resume(warehouse, f"backfill_to_maturities_{first_year}-{last_year}_{version}", stages)
 
     slopes = curve_build.read_curated(warehouse, "curve_headers", years).select(*CURVE_KEY, "slope")
     ladder = curve_build.read_maturities(warehouse, years).join(slopes, list(CURVE_KEY))

@@ -1,5 +1,6 @@
 """Landing option quotes: single pulls, multi-year backfills, raw vendor answers and the load ledger."""
 
+import hashlib
 import json
 import logging
 import uuid
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from volmill import schemas
 from volmill.operators.dedup import dedup_quotes, stack, without_keys_of
 from volmill.operators.pulls import Pull, pulled_quotes, within_pull
-from volmill.operators.responses import admissible_quotes, parse_responses
+from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
 from volmill.sources import files
 from volmill.sources.pull_outputs import PullOutput
 from volmill.sources.scratch import materialize
-from volmill.sources.tables import COMPRESSION, distinct_days, write_table
+from volmill.sources.tables import COMPRESSION, append_new, distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
@@ -32,13 +33,19 @@ BACKFILL_DELTA = (0.2, 0.8)
 
 @dataclass(frozen=True)
 class LandedPull:
-    """What a pull left behind. ``report`` has the status, rows and bytes of every listed symbol."""
+    """What a pull left behind. ``quotes`` are the listed symbols', and ``report`` has each one's rows and bytes."""
 
     per_symbol: PullOutput
-    combined: PullOutput
+    combined: PullOutput | None
+    quotes: DataFrame
     report: DataFrame
 
 
+def _list_id(universe: DataFrame) -> str:
+    """A name for a set of symbols, whatever their order."""
+    return universe.selectExpr("hex(coalesce(bit_xor(xxhash64(symbol)), 0))").first()[0]
+
+
 def _pull_report(output: PullOutput, universe: DataFrame) -> DataFrame:
     written = output.read().groupBy("symbol", "_metadata.file_path", "_metadata.file_size").count()
     sizes = written.groupBy("symbol").agg(F.sum("count").alias("nrows"), F.sum("file_size").alias("bytes"))
@@ -60,21 +67,23 @@ def ingest_quotes(
 ) -> LandedPull:
     """Land the first copy of each quote that ``pull`` selects from ``source``, one output per listed symbol.
 
-    ``combine`` adds one output for all symbols, in which a quote delivered under two tickers appears once.
-    It lies outside the raw folder, so that the curve build never sees a quote twice.
+    Symbols that an earlier pull landed and this list does not name keep their outputs. ``combine`` adds one output
+    for the whole list, in which a quote delivered under two tickers appears once. It lies outside the raw folder,
+    so that the curve build never sees a quote twice.
     """
     per_symbol = PullOutput(warehouse.spark, warehouse.raw_quotes, pull, file_format)
     universe = materialize(symbol_universe(tickers, "options"))
-    per_symbol.write(pulled_quotes(source.select(*schemas.QUOTES.names), universe, pull))
+    per_symbol.replace_symbols(pulled_quotes(source.select(*schemas.QUOTES.names), universe, pull), universe)
+    landed = per_symbol.read().join(universe, "symbol", "left_semi").select(*schemas.QUOTES.names)
 
     report = write_table(_pull_report(per_symbol, universe), warehouse.path("reports", "pulls"), per_symbol.name)
     n_rows, n_ok, n_skipped = report.selectExpr("sum(nrows)", "count_if(nrows > 0)", "count_if(nrows = 0)").first()
     log.info("%s: %d rows, OK=%d SKIP=%d", per_symbol.name, n_rows or 0, n_ok, n_skipped)
 
-    combined = replace(per_symbol, folder=warehouse.path("combined"))
-    if combine and (n_rows or combined.is_started()):
-        combined.write(dedup_quotes(per_symbol.read()), per_symbol=False)
-    return LandedPull(per_symbol, combined, report)
+    combined = replace(per_symbol, folder=warehouse.path("combined", f"list={_list_id(universe)}")) if combine else None
+    if combined and (n_rows or combined.is_started()):
+        combined.replace_whole(dedup_quotes(landed))
+    return LandedPull(per_symbol, combined, landed, report)
 
 
 def yearly_outputs(warehouse: Warehouse, first_year: int, last_year: int) -> dict[int, PullOutput]:
@@ -89,26 +98,47 @@ def yearly_outputs(warehouse: Warehouse, first_year: int, last_year: int) -> dic
 
 
 def backfill_quotes(
-    warehouse: Warehouse, source: DataFrame, tickers: DataFrame, first_year: int, last_year: int
+    warehouse: Warehouse,
+    source: DataFrame,
+    tickers: DataFrame,
+    first_year: int,
+    last_year: int,
+    overwrite: bool = False,
 ) -> None:
-    """Land one pull per calendar year, skipping the years that are finished.
+    """Land one pull per calendar year, for the listed symbols that it has not finished, or all with ``overwrite``.
 
-    A year counts as finished only once all of its files are committed. One narrow scan first finds the years
-    that the source has anything for, so the others cost no pass over it.
+    Each ticker list is stored once, and a year names the lists whose files are all committed. So a list that has
+    grown lands only its new symbols. One narrow scan first finds the years that the source has anything for, so
+    the others cost no pass over it.
     """
-    outputs = yearly_outputs(warehouse, first_year, last_year)
+    spark, outputs = warehouse.spark, yearly_outputs(warehouse, first_year, last_year)
     universe = materialize(symbol_universe(tickers, "options"))
+    list_id, lists = _list_id(universe), warehouse.path("_progress", "ticker_lists")
+    pending = [year for year, output in outputs.items() if overwrite or list_id not in output.finished_lists()]
+    if not pending:
+        return
+    if not files.is_marked(spark, f"{lists}/{list_id}"):
+        write_table(universe, lists, list_id)
+        files.mark(spark, f"{lists}/{list_id}")
+
     quotes = source.select(*schemas.QUOTES.names)
-    if pending := [year for year, output in outputs.items() if not output.is_finished()]:
-        span = replace(outputs[pending[0]].pull, end=outputs[pending[-1]].pull.end)
-        offered = {row[0] for row in within_pull(quotes, span).select(F.year("c_date")).distinct().collect()}
-        for year in pending:
-            log.info("Backfill of %d started", year)
-            if year in offered or outputs[year].is_started():
-                outputs[year].write(pulled_quotes(quotes, universe, outputs[year].pull))
-            else:
-                outputs[year].finish()
-            log.info("Backfill of %d finished", year)
+    span = replace(outputs[pending[0]].pull, end=outputs[pending[-1]].pull.end)
+    offered = {row[0] for row in within_pull(quotes, span).select(F.year("c_date")).distinct().collect()}
+    for year in pending:
+        log.info("Backfill of %d started", year)
+        output, missing = outputs[year], universe
+        if year in offered or (overwrite and output.is_started()):
+            if not overwrite and (done := [f"{lists}/{other}" for other in output.finished_lists()]):
+                missing = universe.join(spark.read.schema(universe.schema).parquet(*done), "symbol", "left_anti")
+            output.replace_symbols(pulled_quotes(quotes, missing, output.pull), missing)
+        output.finish(list_id)
+        log.info("Backfill of %d finished", year)
+
+
+def backfill_version(warehouse: Warehouse, first_year: int, last_year: int) -> str:
+    """A name for the state of a backfill, which changes whenever a run finishes one of its years."""
+    stamps = [output.finished_lists() for output in yearly_outputs(warehouse, first_year, last_year).values()]
+    return hashlib.sha256(json.dumps(stamps).encode()).hexdigest()[:16]
 
 
 def backfilled_quotes(warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
@@ -139,14 +169,22 @@ def _parsed(responses: DataFrame) -> DataFrame:
     return parse_responses(responses)
 
 
+def report_failures(warehouse: Warehouse, parsed: DataFrame) -> None:
+    """Add the unusable ones among parsed answers, with their reason, to ``rejected/responses``."""
+    failures = parsed.where("reason IS NOT NULL").select("response_id", *REQUEST, "reason")
+    n_failed = append_new(failures, warehouse.path("rejected", "responses"), "response_id").count()
+    log.info("%d unusable responses are listed in rejected/responses", n_failed)
+
+
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Store the quotes of all usable answers as one typed table, and the other answers with their reason."""
+    """Store the quotes of all usable answers as one typed table, and the other answers with their reason.
+
+    Both tables grow with each delivery, and an answer that they already hold is not added again.
+    """
     parsed = materialize(_parsed(responses))
-    failures = parsed.where("reason IS NOT NULL").drop("item_no", *schemas.QUOTE_FIELDS.names)
-    n_failed = write_table(failures, warehouse.path("rejected"), "responses").count()
-    log.info("%d responses were unusable and are listed in rejected/responses", n_failed)
+    report_failures(warehouse, parsed)
     quotes = parsed.where("item_no IS NOT NULL").select(*schemas.RESPONSE_QUOTES.names)
-    return write_table(quotes, warehouse.path("raw"), "response_quotes")
+    return append_new(quotes, warehouse.path("raw", "response_quotes"), "response_id")
 
 
 def store_landed_quotes(warehouse: Warehouse, quotes: DataFrame) -> None:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from volmill.functions.text import date_in_name
 from volmill.operators import bar_lines, bars, calendar
+from volmill.operators.dedup import stack
+from volmill.operators.open_columns import column_profile
 from volmill.operators.run_status import day_status
 from volmill.operators.universe import symbol_universe
-from volmill.plans import bar_ingest, end_to_end
+from volmill.plans import bar_ingest, end_to_end, full_landing
 from volmill.sources.bar_folder import write_bar_folder
 from volmill.sources.datasets import load
 from volmill.sources.scratch import materialize, scratch_folder
@@ -42,7 +44,7 @@ def ingest_bars_column_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same load with only the time and the close, under whichever names each file uses."""
     warehouse, wanted = Warehouse.temporary(spark), bar_lines.BarColumns(("window_start", "close", "t", "c"))
     bar_ingest.ingest_bars(warehouse, *_delivery(spark, data_dir), wanted)
-    return warehouse.bars(wanted.schema()).read()
+    return warehouse.bars(wanted).read()
 
 
 def reingest_bar_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,16 @@ def flat_files_to_realized_vol(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.flat_files_to_realized_vol(Warehouse.temporary(spark), *_delivery(spark, data_dir))
 
 
+def land_all_vendor_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A daily profile of every column that either vendor sent, after both feeds were landed in full."""
+    warehouse = Warehouse.temporary(spark)
+    feeds = {
+        "options": full_landing.land_full_responses(warehouse, load(spark, data_dir, "quote_responses")),
+        "bars": full_landing.land_full_bars(warehouse, *_delivery(spark, data_dir)),
+    }
+    return stack([column_profile(stored).select(F.lit(feed).alias("feed"), "*") for feed, stored in feeds.items()])
+
+
 def bar_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each trading day of the archived delivery would load, be empty, be missing or be unreadable."""
     days = calendar.trading_days(load(spark, data_dir, "market_holidays"), *DELIVERY_SPAN)

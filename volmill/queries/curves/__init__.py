@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volmill.operators import curves, pairs, strikes
+from volmill.operators import curves, hedging, pairs, strikes
 from volmill.operators.calendar import whole_years
 from volmill.plans import curve_build
+from volmill.queries.bars import trading_days
 from volmill.sources.datasets import load, table_path
 from volmill.sources.scans import read_quotes
 from volmill.sources.scratch import materialize
@@ -61,7 +62,7 @@ def smile_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every curve's four numbers straight from the quotes: one scan, two shuffles and nothing stored."""
+    """Every curve's four numbers straight from the quotes: one scan and nothing stored."""
     return curves.headers_from_pairs(_pairs(spark, data_dir))
 
 
@@ -133,3 +134,18 @@ def parity_implied_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 def strike_arbitrage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes whose prices contradict those of the neighbouring strikes."""
     return strikes.strike_arbitrage_checks(_quotes(spark, data_dir))
+
+
+def delta_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each smile as traders quote it: the 25-delta risk reversal and butterfly."""
+    return strikes.delta_skew(_quotes(spark, data_dir))
+
+
+def model_free_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each expiry's variance swap rate, from the prices of its out-of-the-money options."""
+    return strikes.model_free_variance(_quotes(spark, data_dir))
+
+
+def delta_hedged_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each option, hedged by its delta, earned from one session to the next."""
+    return hedging.delta_hedged_pnl(_quotes(spark, data_dir), trading_days(spark, data_dir))

@@ -9,9 +9,11 @@ from volmill.operators import calendar, dedup, pulls
 from volmill.operators.ledger import ledger_ranges
 from volmill.operators.universe import FEEDS, symbol_universe
 from volmill.plans import quote_ingest
-from volmill.schemas import QUOTES
+from volmill.schemas import LONG, QUOTES, columns
+from volmill.sources import files, quote_files
 from volmill.sources.datasets import load
-from volmill.sources.scratch import materialize
+from volmill.sources.scratch import materialize, scratch_folder
+from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
 FIRST_QUARTER_PULL = pulls.Pull(date(2025, 1, 1), date(2025, 3, 27))
@@ -54,12 +56,12 @@ def dedup_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first quarter's short-dated, out-of-the-money options, landed per listed symbol."""
-    return _pull(Warehouse.temporary(spark), data_dir).per_symbol.read()
+    return _pull(Warehouse.temporary(spark), data_dir).quotes
 
 
 def ingest_quotes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pull landed as CSV files with a header, which must give back the very same values."""
-    return _pull(Warehouse.temporary(spark), data_dir, file_format="csv").per_symbol.read()
+    return _pull(Warehouse.temporary(spark), data_dir, file_format="csv").quotes
 
 
 def ingest_quotes_combined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,16 @@ def merge_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     quote_ingest.store_landed_quotes(warehouse, load(spark, data_dir, "option_quotes"))
     return quote_ingest.merge_responses(warehouse, load(spark, data_dir, "quote_responses"))
+
+
+def read_drifting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived quote files, restored with their own column names and types and then read as one typed table."""
+    listing, folder = load(spark, data_dir, "quote_files"), scratch_folder(spark, "quote-files")
+    quote_files.restore_quote_files(listing, load(spark, data_dir, "quote_file_rows"), folder)
+    if not files.matching(spark, f"{folder}/*/*.parquet"):
+        return small_table(spark, [], columns(columns(row_id=LONG, file_id=LONG), quote_files.KNOWN_COLUMNS))
+    quotes = quote_files.read_drifting_quotes(spark, folder, keep_unknown=True).selectExpr(
+        "bigint(_row_id) AS row_id", "bigint(_file_id) AS file_id", *quote_files.KNOWN_COLUMNS.names
+    )
+    pulled = quotes.join(listing.selectExpr("file_id", "symbol AS pulled_as"), "file_id")
+    return pulled.withColumn("symbol", F.coalesce("pulled_as", "symbol")).select(*quotes.columns)

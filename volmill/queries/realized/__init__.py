@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from volmill.operators import intraday, realized
 from volmill.operators.bars import flag_late_bars, normalize_bars
 from volmill.plans import realized_vol
-from volmill.schemas import BAR_CLOSES
+from volmill.sources.daily_bars import write_daily_bars
 from volmill.sources.datasets import load, table_path
 from volmill.sources.scratch import scratch_folder
-from volmill.sources.tables import write_folders
 from volmill.sources.warehouse import Warehouse
 
 INDEX_SYMBOL = "QZINDX"
@@ -22,6 +21,13 @@ def _daily(spark: SparkSession, data_dir: str, profile: realized.Profile) -> Dat
     return realized_vol.build_daily(Warehouse.temporary(spark), table_path(data_dir, "minute_bars"), profile)
 
 
+def _corrected(spark: SparkSession, data_dir: str, profile: realized.Profile) -> DataFrame:
+    warehouse, bars = Warehouse.temporary(spark), load(spark, data_dir, "minute_bars")
+    flagged = flag_late_bars(normalize_bars(bars))
+    warehouse.realized_vol(profile.name).replace(realized.realized_vol(flagged.where("NOT is_late"), profile))
+    return realized_vol.correct_late_bars(warehouse, bars, flagged.where("is_late"), profile)
+
+
 def realized_vol_anchored_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main definition: mean squared returns on buckets anchored at 09:29."""
     return _daily(spark, data_dir, realized.ANCHORED_MEAN)
@@ -45,19 +51,22 @@ def realized_vol_clock_sum_gated(spark: SparkSession, data_dir: str) -> DataFram
 def realized_vol_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results for those daily bar files that the listing of earlier outputs does not cover."""
     warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark, "daily-bars")
-    bars = load(spark, data_dir, "minute_bars").select(*BAR_CLOSES.names, "source_file")
+    bars = load(spark, data_dir, "minute_bars")
     if bars.isEmpty():
         return realized_vol.results_by_file(warehouse).read()
-    write_folders(bars, inbox, "append", ["source_file"])
+    write_daily_bars(bars, inbox)
     earlier = load(spark, data_dir, "rv_outputs")
     return realized_vol.build_pending(warehouse, f"{inbox}/*", earlier_outputs=earlier).written
 
 
 def realized_vol_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results stored from the punctual bars and then corrected for the late ones, with the earlier figure."""
-    warehouse, flagged = Warehouse.temporary(spark), flag_late_bars(_bars(spark, data_dir))
-    warehouse.realized_vol(realized.ANCHORED_MEAN.name).replace(realized.realized_vol(flagged.where("NOT is_late")))
-    return realized_vol.correct_late_bars(warehouse, load(spark, data_dir, "minute_bars"), flagged.where("is_late"))
+    return _corrected(spark, data_dir, realized.ANCHORED_MEAN).drop("n_late_in_session", "action")
+
+
+def realized_vol_overnight_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same correction under the overnight definition, where it also reaches each symbol's next session."""
+    return _corrected(spark, data_dir, realized.OVERNIGHT_SUM).drop("n_late")
 
 
 def overnight_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Implied volatility across expiries and over time, and against what was then realized."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from volmill.operators import cross_feed, screens, term_structure
@@ -8,10 +11,16 @@ from volmill.operators.curves import atm_vol
 from volmill.operators.pairs import option_pairs
 from volmill.operators.realized import daily_variance, rolling_realized_vol
 from volmill.operators.tickers import day_tickers
-from volmill.plans import curve_build, end_to_end
-from volmill.sources.datasets import load
+from volmill.operators.universe import symbol_universe
+from volmill.plans import curve_build, end_to_end, nightly, quote_ingest
+from volmill.schemas import CURVE_KEY
+from volmill.sources.daily_bars import write_daily_bars
+from volmill.sources.datasets import load, table_path
+from volmill.sources.scratch import materialize
 from volmill.sources.warehouse import Warehouse
 
+NIGHTLY_RUNS = (date(2025, 2, 28), date(2025, 3, 3), date(2025, 3, 31))
+
 
 def _atm(spark: SparkSession, data_dir: str) -> DataFrame:
     return atm_vol(option_pairs(load(spark, data_dir, "option_quotes")))
@@ -42,6 +51,19 @@ def backfill_to_maturities(spark: SparkSession, data_dir: str) -> DataFrame:
     return end_to_end.backfill_to_maturities(Warehouse.temporary(spark), source, tickers)
 
 
+def extend_backfill_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """That ladder after a backfill of the symbols before M was extended by those from G on, beside the earlier one."""
+    warehouse, source = Warehouse.temporary(spark), load(spark, data_dir, "option_quotes")
+    listed = symbol_universe(load(spark, data_dir, "watchlist"), "options")
+    rung = ["c_date", "stocks_id", "maturity_rank"]
+    first = end_to_end.backfill_to_maturities(warehouse, source, listed.where("symbol < 'M'"))
+    before = materialize(first.selectExpr(*rung, "iv_atm AS iv_atm_before"))
+    ladder = end_to_end.backfill_to_maturities(warehouse, source, listed.where("symbol >= 'G'"))
+    landed = quote_ingest.backfilled_quotes(warehouse, *quote_ingest.BACKFILL_YEARS).groupBy(*CURVE_KEY).count()
+    counted = ladder.join(landed, list(CURVE_KEY)).join(before, rung, "left")
+    return counted.selectExpr(*ladder.columns, "count AS n_quotes", "iv_atm_before")
+
+
 def maturity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ladder laid out wide, one row per underlying and day."""
     return term_structure.maturity_matrix(term_structure.front_maturities(_atm(spark, data_dir)))
@@ -79,6 +101,15 @@ def implied_realized_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_feed.implied_realized_spread(_monthly_iv(spark, data_dir), _tickers(spark, data_dir), rolling)
 
 
+def nightly_update(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = NIGHTLY_RUNS) -> DataFrame:
+    """The snapshots of that spread which the nightly job publishes on three nights, each as known at the time."""
+    warehouse = Warehouse.temporary(spark)
+    write_daily_bars(load(spark, data_dir, "minute_bars"), warehouse.path("inbox", "bars"))
+    for run_date in run_dates:
+        nightly.nightly_update(warehouse, run_date, table_path(data_dir, "option_quotes"))
+    return nightly.signal_snapshots(warehouse).read()
+
+
 def variance_risk_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expired curve's implied variance less the variance realized until its expiry."""
     atm, tickers = _atm(spark, data_dir), _tickers(spark, data_dir)

@@ -1,6 +1,7 @@
 """Declared columns and keys of the input feeds and of every stored table."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -62,6 +63,11 @@ RESPONSES = columns(
     received_at=INSTANT,
 )
 RESPONSE_QUOTES = columns(columns(response_id=LONG, item_no=INT, symbol=TEXT), QUOTE_FIELDS)
+QUOTE_FILES = columns(file_id=LONG, symbol=TEXT, file_columns=ArrayType(columns(name=TEXT, type=TEXT)))
+QUOTE_FILE_CELL = columns(
+    string_value=TEXT, bigint_value=LONG, double_value=DOUBLE, date_value=DATE, timestamp_value=INSTANT
+)
+QUOTE_FILE_ROWS = columns(row_id=LONG, file_id=LONG, cells=ArrayType(QUOTE_FILE_CELL))
 MERGED_QUOTES = columns(QUOTE_FIELDS, origin=TEXT)
 LEDGER = columns(
     id=LONG,
@@ -170,9 +176,12 @@ REALIZED_VOL = columns(
     sigma_annualized=DOUBLE,
 )
 REALIZED_VOL_BY_FILE = columns(columns(file_date=DATE), REALIZED_VOL)
-INSTANT_CLOSES = columns(symbol=TEXT, trade_date=DATE, clock_ms=INT, close=DOUBLE)
+MINUTE_CLOSES = columns(symbol=TEXT, trade_date=DATE, clock_ms=INT, close=DOUBLE)
 BUCKET_CLOSES = columns(
     symbol=TEXT, trade_date=DATE, t_bucket=WALL_CLOCK, last_epoch_ms=LONG, close_k=DOUBLE, n_bars=LONG
 )
 ACTIVITY_RUNS = columns(symbol=TEXT, first_ms=LONG, last_ms=LONG, n_bars=LONG, end_date=DATE)
 LIVE_COVERAGE = columns(stocks_id=LONG, min_d=DATE, max_d=DATE, n=LONG, max_delay_days=INT)
+SIGNAL_SNAPSHOTS = columns(
+    run_date=DATE, stocks_id=LONG, c_date=DATE, ticker=TEXT, iv=DOUBLE, rv_date=DATE, realized_vol=DOUBLE, spread=DOUBLE
+)

@@ -8,23 +8,25 @@ the headers (``object_key``, ``line_text``). This module converts in both direct
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volmill.functions.text import ISO_DATE
-from volmill.operators.bar_lines import cell_count, dated_files
+from volmill.operators.bar_lines import dated_files
 from volmill.operators.dedup import stack
 from volmill.schemas import DATE, INT, TEXT, columns
 from volmill.sources import files
-from volmill.sources.scans import around_bad_files
+from volmill.sources.scans import around_bad_files, owning_input
 from volmill.sources.scratch import materialize, scratch_folder
 from volmill.sources.values import small_table
 
 LINES_PER_PART = 5_000_000
-LIKE_A_HEADER = "contains(line_text, 'ticker')"
+LISTING = columns(object_key=TEXT, header_line=TEXT, file_date=DATE, read_error=TEXT)
 
 
 def object_key(day: date) -> str:
@@ -36,59 +38,63 @@ def _text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         return small_table(spark, [], columns(object_key=TEXT, line_text=TEXT))
     text = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS object_key", "value AS line_text")
+    return text.selectExpr("replace(_metadata.file_path, ':///', ':/') AS object_key", "value AS line_text")
 
 
-def _outline(text: DataFrame) -> DataFrame:
-    """Per file, one row for each distinct line that could be a header, and one without text for all others.
+def _header(spark: SparkSession, uri: str) -> tuple[str | None, str | None]:
+    """A file's first line, or else the reason why it cannot be read."""
+    try:
+        return files.read_first_line(spark, files.path_of(uri)), None
+    except Py4JJavaError as error:
+        return None, error.java_exception.toString()
 
-    Keeping text among the grouping keys makes this a hash aggregate. Picking each file's first line as a value
-    would sort every line.
-    """
-    return (
-        text.withColumn("place", F.monotonically_increasing_id())
-        .groupBy("object_key", F.expr(f"IF({LIKE_A_HEADER}, line_text, NULL) AS candidate"))
-        .agg(
-            F.min("place").alias("place"),
-            F.count("*").alias("n_lines"),
-            F.min(cell_count("line_text")).alias("fewest_cells"),
-            F.max(cell_count("line_text")).alias("most_cells"),
-        )
-    )
 
+def _without_headers(stored: DataFrame) -> DataFrame:
+    """Drop the first line that equals its file's header; any later one is data. One row per file is broadcast."""
+    firsts = stored.where("is_like_header").groupBy("object_key").agg(F.min("place").alias("place"))
+    return stored.join(F.broadcast(firsts), ["object_key", "place"], "left_anti").drop("is_like_header", "place")
 
-def read_bar_folder(spark: SparkSession, folder: str, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
-    """The listing and the lines of those days that the folder has.
 
-    A first, light pass finds each file's header and proves that it can be read to its end. A file that cannot
-    gives no lines and has the reason as its ``read_error``. The listing also has each file's ``file_date``, and
-    tells whether it ``is_uneven``: whether its lines differ in their number of cells.
+def read_bar_folder(
+    spark: SparkSession,
+    folder: str,
+    days: Sequence[date],
+    sift: Callable[[DataFrame, DataFrame], DataFrame] = lambda listing, lines: lines,
+) -> tuple[DataFrame, DataFrame]:
+    """The listing, with each file's ``file_date``, and the lines of those days that the folder has.
+
+    Headers are read on their own. Each file is then decompressed once, and what ``sift`` makes of its lines is
+    stored, with the columns that they came with. A day with a file that cannot be read to its end gives no lines
+    and has the reason as its ``read_error``.
     """
     months = {object_key(day).rpartition("/")[0] for day in days}
     entries = [path for month in months for path in files.matching(spark, f"{folder}/{month}/*")]
     by_key = {"/".join(path.split("/")[-3:]): path for path in entries}
     notes = {day: by_key[key] for day in days if (key := f"{object_key(day)}.error") in by_key}
-    delivered = {day: by_key[key] for day in days if (key := object_key(day)) in by_key}
-
-    outlines, errors = around_bad_files(delivered.values(), lambda paths: materialize(_outline(_text(spark, paths))))
-    read_errors = {day: files.read_text(spark, note) for day, note in notes.items()}
-    read_errors |= {day: errors.get(path) for day, path in delivered.items()}
-
-    outline = stack(outlines or [_outline(_text(spark, []))])
-    headers = outline.groupBy("object_key").agg(
-        F.regexp_extract("object_key", rf".*/({ISO_DATE})\.csv\.gz(/|\z)", 1).cast("date").alias("file_date"),
-        F.min_by("candidate", "place").alias("header_line"),
-        (F.min("fewest_cells") < F.max("most_cells")).alias("is_uneven"),
-    )
-    found = small_table(spark, read_errors.items(), columns(file_date=DATE, read_error=TEXT))
+    delivered = {by_key[key]: day for day in days if (key := object_key(day)) in by_key}
+
+    uris = [uri.replace(":///", ":/") for uri in _text(spark, list(delivered)).inputFiles()]
+    owners = {uri: owning_input(files.path_of(uri), delivered) for uri in uris}
+    with ThreadPoolExecutor() as pool:
+        headers = dict(zip(uris, pool.map(partial(_header, spark), uris)))
+    errors = {owners[uri]: error for uri, (_, error) in headers.items() if error}
+    unfetched = [(None, None, day, files.read_text(spark, notes[day])) for day in notes.keys() - delivered.values()]
+
+    def listing() -> DataFrame:
+        found = [(uri, headers[uri][0], delivered[owner], errors.get(owner)) for uri, owner in owners.items()]
+        return small_table(spark, found + unfetched, LISTING)
+
+    def sifted(paths: Sequence[str]) -> DataFrame:
+        lines = _text(spark, paths).withColumn("place", F.monotonically_increasing_id())
+        marked = lines.join(F.broadcast(listing()), "object_key").selectExpr(
+            *lines.columns, "line_text = header_line AS is_like_header"
+        )
+        return sift(listing(), marked)
 
-    # A later pass cannot tell which line came first. It skips all that look like a header, and those that were
-    # not the header are restored from the outline.
-    text = _text(spark, [path for path in delivered.values() if path not in errors])
-    restored = outline.where("candidate IS NOT NULL").join(headers, "object_key").selectExpr(
-        "object_key", "explode(array_repeat(candidate, int(n_lines) - int(candidate <=> header_line))) AS line_text"
-    )
-    return found.join(headers, "file_date", "left"), text.where(f"NOT {LIKE_A_HEADER}").union(restored)
+    readable = sorted(delivered.keys() - errors.keys())
+    stored, broken = around_bad_files(readable, lambda paths: materialize(sifted(paths)))
+    errors |= broken
+    return listing(), _without_headers(stack(stored or [sifted([])]))
 
 
 def write_bar_folder(

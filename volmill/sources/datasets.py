@@ -7,6 +7,8 @@ from volmill import schemas
 INPUT_TABLES = {
     "option_quotes": schemas.DELIVERED_QUOTES,
     "quote_responses": schemas.RESPONSES,
+    "quote_files": schemas.QUOTE_FILES,
+    "quote_file_rows": schemas.QUOTE_FILE_ROWS,
     "ingestions": schemas.LEDGER,
     "minute_bars": schemas.DELIVERED_BARS,
     "bar_files": schemas.BAR_FILES,

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,11 @@ def base_name(path: str) -> str:
     return path.rstrip("/").rpartition("/")[2]
 
 
+def path_of(file_uri: str) -> str:
+    """The path, in the form that ``matching`` gives, of a file that Spark reports as a URI."""
+    return unquote(file_uri).replace(":///", ":/", 1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that is still free."""
     system, origin = _resolve(spark, source)
@@ -66,6 +72,29 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_tail(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The last bytes of a file, or all of a shorter one."""
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(max(system.getFileStatus(location).getLen() - n_bytes, 0))
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def read_first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a gzip file, without decompressing the rest; None if there is no line."""
+    system, location = _resolve(spark, path)
+    java, stream = spark._jvm.java, system.open(location)
+    try:
+        text = java.io.InputStreamReader(java.util.zip.GZIPInputStream(stream), "UTF-8")
+        line = java.io.BufferedReader(text).readLine()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+    finally:
+        stream.close()
+
+
 def mark(spark: SparkSession, folder: str, marker: str = FINISHED) -> None:
     """Put an empty marker file into a folder. Overwriting the folder's data takes the marker with it."""
     write_text(spark, f"{folder}/{marker}")

@@ -1,13 +1,15 @@
 """Where the quotes of one pull are stored."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from volmill.operators.pulls import Pull
 from volmill.schemas import QUOTES
 from volmill.sources import files
-from volmill.sources.tables import COMPRESSION, write_folders
+from volmill.sources.tables import COMPRESSION, overwrite_safely, write_folders
 from volmill.sources.values import small_table
 
 # The CSV options keep white space, quotes, line breaks and the difference between null and empty text.
@@ -41,28 +43,41 @@ class PullOutput:
         """The subfolder's path."""
         return f"{self.folder}/{self.name}"
 
-    def write(self, quotes: DataFrame, per_symbol: bool = True) -> None:
-        """Replace the output and then mark it finished. A large symbol is spread over several files."""
-        quotes = quotes.select(*QUOTES.names)
-        options = {"format": self.file_format, "partitionOverwriteMode": "static", **WRITE_OPTIONS[self.file_format]}
-        if per_symbol:
-            write_folders(quotes, self.path, "overwrite", ["symbol"], ["c_date"], **options)
-        else:
-            quotes.write.save(self.path, mode="overwrite", **options)
-        self.finish()
+    def replace_symbols(self, quotes: DataFrame, universe: DataFrame) -> None:
+        """Put ``quotes`` in place of what the symbols in ``universe`` had, leaving all other symbols' files alone.
 
-    def finish(self) -> None:
-        """Mark the output as complete."""
-        files.mark(self.spark, self.path)
+        A large symbol is spread over several files. Spark swaps the new files in last, so a failing job changes
+        nothing. A listed symbol that had rows and now has none is left with an empty output.
+        """
+        old_files = []
+        if self.is_started():
+            stored = self.read().groupBy("symbol").agg(F.min("_metadata.file_path").alias("uri"))
+            old_files = [files.path_of(row.uri) for row in stored.join(universe, "symbol", "left_semi").collect()]
+        options = {"format": self.file_format, "partitionOverwriteMode": "dynamic", **WRITE_OPTIONS[self.file_format]}
+        write_folders(quotes.select(*QUOTES.names), self.path, "overwrite", ["symbol"], ["c_date"], **options)
+        for path in old_files:
+            if files.exists(self.spark, path):
+                nothing = small_table(self.spark, [], QUOTES).drop("symbol")
+                nothing.write.save(path.rpartition("/")[0], mode="overwrite", **options)
+
+    def replace_whole(self, quotes: DataFrame) -> None:
+        """Replace an output that is not divided by symbol."""
+        options = {"format": self.file_format, "mode": "overwrite", **WRITE_OPTIONS[self.file_format]}
+        overwrite_safely(quotes.select(*QUOTES.names), self.path, lambda rows: rows.write.save(self.path, **options))
+
+    def finish(self, list_id: str) -> None:
+        """Record, under a stamp that is never used again, that every symbol of a ticker list has been landed."""
+        files.write_text(self.spark, f"{self.path}/{files.FINISHED}_{list_id}", uuid.uuid4().hex)
+
+    def finished_lists(self) -> dict[str, str]:
+        """The id and the stamp of each ticker list that has been landed to its end."""
+        markers = files.matching(self.spark, f"{self.path}/{files.FINISHED}_*")
+        return {path.rpartition("_")[2]: files.read_text(self.spark, path) for path in markers}
 
     def is_started(self) -> bool:
         """Whether any run has begun to write the output."""
         return files.exists(self.spark, self.path)
 
-    def is_finished(self) -> bool:
-        """Whether the output was written to its end."""
-        return files.is_marked(self.spark, self.path)
-
     def read(self) -> DataFrame:
         """The stored quotes; none if nothing was written."""
         if not self.is_started():

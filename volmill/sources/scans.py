@@ -1,32 +1,35 @@
 """Reading files that other programs wrote: their columns drift, and some of them are broken."""
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import TypeVar
-from urllib.parse import unquote
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import AtomicType, DataType, DatetimeType, DecimalType, StructField, StructType
 
 from volmill import schemas
 from volmill.functions.time import date_of_millis, whole_div
 from volmill.operators.bars import long_names
 from volmill.operators.dedup import stack
 from volmill.sources import files
-from volmill.sources.values import small_table
+from volmill.sources.footers import schema_groups
 
 Result = TypeVar("Result")
 
 
+def visible_inputs(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    """The files and folders that the patterns match, without hidden ones."""
+    found = {path for pattern in patterns for path in files.matching(spark, pattern)}
+    return sorted(path for path in found if not files.base_name(path).startswith(("_", ".")))
+
+
 def matching_inputs(spark: SparkSession, patterns: str | Sequence[str]) -> list[str]:
-    """The files and folders that the patterns match, without hidden ones. It is an error if there is none."""
+    """The visible inputs. It is an error if there is none."""
     patterns = [patterns] if isinstance(patterns, str) else patterns
-    found = {path for pattern in patterns for path in files.matching(spark, pattern)}
-    visible = sorted(path for path in found if not files.base_name(path).startswith(("_", ".")))
-    if not visible:
+    if not (visible := visible_inputs(spark, patterns)):
         raise FileNotFoundError(f"No input matches {', '.join(patterns)}")
     return visible
 
@@ -46,18 +49,19 @@ def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType
     return reader.load([files.literal(path) for path in paths], "parquet", schema)
 
 
-def _compatible_runs(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[Sequence[str], DataFrame]]:
-    """Halve a list of files until the files of each part agree on their column types."""
-    try:
-        yield paths, _read_parquet(spark, paths)
-    except (Py4JJavaError, PySparkException) as error:
-        if _spark_error(error, "UNABLE_TO_INFER_SCHEMA"):
-            return
-        if not _spark_error(error, "CANNOT_MERGE_SCHEMAS"):
-            raise
-        leaves = sorted(map(unquote, _read_parquet(spark, paths, StructType()).inputFiles()))
-        yield from _compatible_runs(spark, leaves[: len(leaves) // 2])
-        yield from _compatible_runs(spark, leaves[len(leaves) // 2 :])
+def read_alike(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Parquet files that are known to have one schema."""
+    return spark.read.parquet(*map(files.literal, paths), mergeSchema=False, recursiveFileLookup=True)
+
+
+def readable_groups(spark: SparkSession, paths: Sequence[str]) -> list[tuple[pa.Schema, list[str]]]:
+    """The Parquet files at or below the paths by stored schema. There must be one, and none may be broken."""
+    groups, unreadable = schema_groups(spark, paths)
+    if unreadable:
+        raise ValueError(f"{unreadable[0]} is no readable Parquet file")
+    if not groups:
+        raise FileNotFoundError(f"There is no Parquet file in {', '.join(paths)}")
+    return groups
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -77,50 +81,88 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
     return rows.select([value(field).try_cast(field.dataType).alias(field.name) for field in schema])
 
 
+def _rare_value(kind: DataType) -> str:
+    text = "1601-01-02" if isinstance(kind, DatetimeType) else "0" if isinstance(kind, DecimalType) else "-127"
+    return f"try_cast('{text}' AS {kind.simpleString()})"
+
+
+def _files_that_may_lack(
+    spark: SparkSession, paths: Sequence[str], merged: StructType, needed: Iterable[Collection[str]]
+) -> DataFrame:
+    """The files that may have none of the names under which some ``needed`` column can be stored.
+
+    A merged schema gives nulls for a column that a file lacks. Here it gives a rare default value instead, and
+    the executors search for that. Parquet statistics let them dismiss nearly every sound file by its footer.
+    """
+    rare = {field.name: _rare_value(field.dataType) for field in merged if isinstance(field.dataType, AtomicType)}
+    marked = [StructField(name, merged[name].dataType, True, {"EXISTS_DEFAULT": rare[name]}) for name in rare]
+    tests = [" AND ".join(f"`{name}` = {rare[name]}" for name in rare if name.lower() in names) for names in needed]
+    found = _read_parquet(spark, paths, StructType(marked)).where(" OR ".join(filter(None, tests)) or "false")
+    return found.select("_metadata.file_path").distinct()
+
+
 def scan_parquet(
     spark: SparkSession,
     patterns: str | Sequence[str],
     schema: StructType,
     optional: Collection[str] = (),
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read all ``*.parquet`` files at or below the patterns as one table with a declared schema.
 
-    Files that store a column under different types are read in groups, passed through ``prepare`` and cast.
+    Files that store a column under different types are read in groups, passed through ``prepare`` and cast. It is
+    an error if there is no file, or if any file with rows lacks a column that is not ``optional``, both under its
+    name and under the one in ``aliases`` that ``prepare`` understands.
     """
-    runs = list(_compatible_runs(spark, matching_inputs(spark, patterns)))
-    if not runs:
-        return small_table(spark, [], schema)
-    if len(runs) == 1:
-        groups = [runs[0][1]]
-    else:
-        by_schema = defaultdict(list)
-        for paths, rows in runs:
-            by_schema[rows.schema].extend(paths)
-        groups = [_read_parquet(spark, paths, stored) for stored, paths in by_schema.items()]
-    return stack([conform(prepare(rows), schema, optional) for rows in groups])
 
+    def typed(rows: DataFrame, origin: str) -> DataFrame:
+        try:
+            return conform(prepare(rows), schema, optional)
+        except ValueError as error:
+            raise ValueError(f"{origin}: {error}") from None
 
-def _with_folder_symbol(quotes: DataFrame) -> DataFrame:
-    """Fill ``symbol`` from a ``symbol=...`` folder. Its name is escaped by the writer and again in the URI."""
+    paths = matching_inputs(spark, patterns)
+    try:
+        merged = _read_parquet(spark, paths)
+    except (Py4JJavaError, PySparkException) as error:
+        if not (_spark_error(error, "CANNOT_MERGE_SCHEMAS") or _spark_error(error, "UNABLE_TO_INFER_SCHEMA")):
+            raise
+        return stack([typed(read_alike(spark, alike), alike[0]) for _, alike in readable_groups(spark, paths)])
+
+    table = typed(merged, paths[0])
+    if len(merged.inputFiles()) > 1:
+        needed = [{name, (aliases or {}).get(name, name)} for name in schema.names if name not in optional]
+        for (uri,) in _files_that_may_lack(spark, paths, merged.schema, needed).collect():
+            typed(read_alike(spark, [files.path_of(uri)]), uri)
+    return table
+
+
+def folder_symbol() -> Column:
+    """The symbol that a row's ``symbol=...`` folder names, which is escaped by the writer and again in the URI."""
     symbol = F.nullif(F.regexp_extract("_metadata.file_path", ".*/symbol=([^/]*)/", 1), F.lit(""))
     for _ in range(2):
         symbol = F.try_url_decode(F.replace(symbol, F.lit("+"), F.lit("%2B")))
+    return symbol
+
+
+def _with_folder_symbol(quotes: DataFrame) -> DataFrame:
     stored = [name for name in quotes.columns if name.lower() == "symbol"]
-    return quotes.withColumn("symbol", F.coalesce(*stored, symbol))
+    return quotes.withColumn("symbol", F.coalesce(*stored, folder_symbol()))
 
 
 def read_quotes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
-    """Raw option quotes. Where files record no arrival order, a hash of each quote stands in for it."""
+    """Raw option quotes. Where files record no arrival order, a hash puts each quote after all numbered ones."""
     optional = ("ingest_seq", "symbol", "option_symbol")
     quotes = scan_parquet(spark, patterns, schemas.QUOTES, optional, _with_folder_symbol)
     values = [name for name in quotes.columns if name not in optional]
-    return quotes.withColumn("ingest_seq", F.coalesce("ingest_seq", F.xxhash64(*values)))
+    stand_in = F.shiftrightunsigned(F.xxhash64(*values), 2) + 2**62
+    return quotes.withColumn("ingest_seq", F.coalesce("ingest_seq", stand_in))
 
 
 def read_bar_closes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
     """Ticker, time and close of landed minute bars, in the long or the short layout."""
-    return scan_parquet(spark, patterns, schemas.BAR_CLOSES, prepare=long_names)
+    return scan_parquet(spark, patterns, schemas.BAR_CLOSES, prepare=long_names, aliases=schemas.SHORT_BAR_NAMES)
 
 
 def read_list(spark: SparkSession, path: str) -> DataFrame:
@@ -133,9 +175,8 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, **dialect).toDF(*names)
 
 
-def owning_input(file_uri: str, inputs: Collection[str]) -> str | None:
-    """The input that is, or holds, the file which Spark reports under ``file_uri``."""
-    path = unquote(file_uri).replace(":///", ":/", 1)
+def owning_input(path: str, inputs: Collection[str]) -> str | None:
+    """The input that is, or holds, the file at ``path``."""
     while path and path not in inputs:
         path = path.rpartition("/")[0]
     return path or None
@@ -158,7 +199,8 @@ def around_bad_files(
             results.append(read(batch))
         except (Py4JJavaError, PySparkException) as error:
             failure = _spark_error(error, "FAILED_READ_FILE")
-            culprit = failure and owning_input(failure.getMessageParameters().get("path") or "", set(batch))
+            uri = failure and failure.getMessageParameters().get("path")
+            culprit = uri and owning_input(files.path_of(uri), set(batch))
             if not culprit:
                 raise
             errors[culprit] = (failure.getCause() or failure).toString()

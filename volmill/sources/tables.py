@@ -1,6 +1,7 @@
 """Stored tables: plain ZSTD Parquet folders that any engine can read, replaced through Spark's own writer."""
 
 import json
+import re
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from volmill.schemas import LONG, columns
 from volmill.session import temporary_setting
 from volmill.sources import files
 from volmill.sources.values import small_table
@@ -17,6 +17,8 @@ from volmill.sources.values import small_table
 COMPRESSION = "zstd"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 MIN_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# A day that this many batches have appended to is merged into files of full size.
+MAX_WRITES_PER_DAY = 12
 
 Day = date | None
 
@@ -31,14 +33,49 @@ def write_folders(
         arranged.write.save(path, mode=mode, partitionBy=list(partition_by), **{"format": "parquet", **options})
 
 
-def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table called ``name`` in ``folder`` and return it as read back."""
+def overwrite_safely(rows: DataFrame, path: str, write: Callable[[DataFrame], None]) -> None:
+    """Run a ``write`` that clears ``path`` as it starts, but only once the new rows are complete.
+
+    They are computed into a folder beside the old ones, which a failing job therefore keeps. Should the plain copy
+    that follows fail, that folder stays, so that one whole version always exists.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
+        write(rows)
+        return
+    staged = files.OwnFolder(spark, path.rpartition("/")[0], "_staged")
+    try:
+        rows.write.parquet(f"{staged.path}/rows")
+    except Exception:
+        staged.remove()
+        raise
+    write(spark.read.schema(rows.schema).parquet(f"{staged.path}/rows"))
+    staged.remove()
+
+
+def write_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the table called ``name`` in ``folder`` and return it as read back. A failing job keeps the old one."""
     path = f"{folder}/{name}"
-    writer = rows.write.options(compression=COMPRESSION, partitionOverwriteMode="static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+
+    def write(complete: DataFrame) -> None:
+        writer = (complete.orderBy(*order_by) if order_by else complete).write
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by), COMPRESSION)
+
+    overwrite_safely(rows, path, write)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
+    """Add the rows whose ``key`` the table at ``path`` does not have yet, and return all of it as read back."""
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if files.exists(rows.sparkSession, path):
+        rows = rows.join(reader.parquet(path).select(key).distinct(), key, "left_anti").select(*rows.columns)
+    rows.write.parquet(path, mode="append", compression=COMPRESSION)
+    return reader.parquet(path)
+
+
 def distinct_days(rows: DataFrame, column: str) -> list[Day]:
     """The dates that occur in a column. The calendar bounds their number."""
     return [row[0] for row in rows.select(column).distinct().collect()]
@@ -73,29 +110,26 @@ class DatePartitioned:
         values = (path.rpartition(prefix)[2].partition("/")[0] for path in paths)
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*sorted(folders)).select(*schema.names)
+    def _scan(self, periods: set[Day]) -> DataFrame:
+        if not periods:
+            return small_table(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*sorted(map(self.folder, periods))).select(*self.schema.names)
 
-    def _read(self, days: Iterable[Day] | None, schema: StructType) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+        """All rows, or those of some days, in which case other periods' files are not even listed."""
         if days is None:
-            return self._scan([self.folder(period) for period in self.periods()], schema)
+            return self._scan(self.periods())
         days = set(days)
-        rows = self._scan([self.folder(period) for period in self._periods_of(days) & self.periods()], schema)
+        rows = self.read_periods(self._periods_of(days))
         if not self.monthly:
             return rows
         wanted = F.col(self.date_column).isin(sorted(days - {None}))
         return rows.where(wanted | F.isnull(self.date_column) if None in days else wanted)
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
-        """All rows, or those of some days, in which case other periods' files are not even listed."""
-        return self._read(days, self.schema)
-
     def read_periods(self, periods: Iterable[Day]) -> DataFrame:
         """The rows of whole periods."""
-        return self._scan([self.folder(period) for period in self.periods() & set(periods)], self.schema)
+        return self._scan(self.periods() & set(periods))
 
     def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
         rows, folders = rows.select(*self.schema.names, *subfolders), [self._period_column, *subfolders]
@@ -185,18 +219,33 @@ class DatedTable(DatePartitioned):
                 self._publish(revision)
 
 
-class BatchTable(DatePartitioned):
-    """A date-partitioned table that a stream adds to.
+class BatchTable(DatedTable):
+    """A table that a stream appends to, with a column for the ``batch_id`` that brought each row."""
 
-    Each batch has its own subfolder in a period, so a replayed batch overwrites itself and doubles nothing.
-    """
+    def begin(self, batch_id: int, days: Sequence[Day]) -> DataFrame:
+        """Prepare for a batch that holds these days, and return what earlier batches stored for them.
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch and return it as read back."""
-        self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", "batch_id")
-        subfolder = f"batch_id={batch_id}"
-        return self._scan([f"{self.folder(p)}/{subfolder}" for p in self.periods(subfolder)], self.schema)
-
-    def history(self, days: Iterable[Day]) -> DataFrame:
-        """The rows of some days, with the ``batch_id`` that brought each."""
-        return self._read(days, columns(self.schema, batch_id=LONG))
+        If the batch was begun before, the rows of that attempt are taken out again, so that a replay doubles
+        nothing. Days that have gathered many small files are merged, which bounds what a batch has to list.
+        """
+        self._finish_revisions()
+        latest = f"{self.path}/_latest_batch"
+        # A note that was cut short is empty, and proves nothing.
+        if files.exists(self.spark, latest) and files.read_text(self.spark, latest) in ("", str(batch_id)):
+            is_attempt = F.col("batch_id") == batch_id
+            touched = distinct_days(self.read().where(is_attempt), self.date_column)
+            self.revise(touched, lambda stored: stored.where(~is_attempt))
+        files.write_text(self.spark, latest, str(batch_id))
+        stored_days = self.periods() & self._periods_of(days)
+        self.revise([day for day in stored_days if self._n_writes(day) >= MAX_WRITES_PER_DAY], lambda stored: stored)
+        return self.read(days).drop("batch_id")
+
+    def add(self, rows: DataFrame, batch_id: int, days: Sequence[Day]) -> DataFrame:
+        """Store the rows of the batch that was begun, and return them as read back."""
+        self.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        return self.read(days).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def _n_writes(self, period: Day) -> int:
+        """Spark names every file after the job that wrote it."""
+        paths = files.matching(self.spark, f"{self.folder(period)}/part-*")
+        return len({re.search(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}", files.base_name(path))[0] for path in paths})

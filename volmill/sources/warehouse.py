@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from volmill import schemas
+from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns
 from volmill.sources.scratch import scratch_folder
 from volmill.sources.tables import DatedTable
 
@@ -56,9 +58,10 @@ class Warehouse:
         """One copy of every quote, with its origin."""
         return self.by_month("merged/quotes", schemas.MERGED_QUOTES, "c_date")
 
-    def bars(self, schema: StructType = schemas.LANDED_BARS) -> DatedTable:
-        """Landed minute bars, by the day of the file that brought them."""
-        return self.by_day("raw/bars", schema, "file_date", ["ticker"])
+    def bars(self, wanted: BarColumns = STANDARD_COLUMNS) -> DatedTable:
+        """Landed minute bars, by the day of the file that brought them. Each column subset has a table of its own."""
+        subset = "" if wanted.requested is None else "_" + "+".join(quote(name, "") for name in wanted.header_names())
+        return self.by_day(f"raw/bars{subset}", wanted.schema(), "file_date", ["ticker"])
 
     def realized_vol(self, profile_name: str) -> DatedTable:
         """Daily realized volatility under one definition."""

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored results current as files arrive.
 
 Both feeds deliver data months late, and none of it may be dropped, so no watermark could ever release state.
-Whatever state grows with the feed therefore lives in date-partitioned tables, of which a batch reads only
-the dates that it touches. Spark's state store is used where the state is one row per underlying.
+Whatever state grows with the feed therefore lives in tables with a folder per day, of which a batch reads and
+writes only the days that it touches. Spark's state store is used where the state is one row per underlying.
 
 Every job writes idempotently by batch id, so a batch that is replayed after a failure changes nothing.
 """

@@ -7,7 +7,7 @@ from volmill import schemas
 from volmill.functions.time import date_of_millis, local_millis
 from volmill.operators.activity import MAX_PAUSE_MS, activity_runs, merge_runs
 from volmill.operators.bar_lines import dated_files, file_layouts, listed_bars, rejected_lines
-from volmill.operators.bars import instant_closes, latest_closes, merge_latest_closes, normalize_bars
+from volmill.operators.bars import latest_closes, merge_latest_closes, minute_closes, normalize_bars
 from volmill.operators.realized import ANCHORED_MEAN, realized_vol
 from volmill.operators.universe import symbol_universe
 from volmill.schemas import SYMBOL_DAY
@@ -33,13 +33,15 @@ class RealizedVol(BarStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.closes = self._batch_table("closes", schemas.INSTANT_CLOSES, "trade_date")
+        self.closes = self._batch_table("closes", schemas.MINUTE_CLOSES, "trade_date")
         self.daily = self._dated_table("daily", schemas.REALIZED_VOL, "trade_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.closes.write_batch(instant_closes(batch, ANCHORED_MEAN.session), batch_id)
-        touched, days = arrived.select(*SYMBOL_DAY).distinct(), distinct_days(arrived, "trade_date")
-        closes = self.closes.read(days).join(touched, list(SYMBOL_DAY), "left_semi")
+        days = distinct_days(batch.where(ANCHORED_MEAN.session.contains()), "trade_date")
+        earlier = self.closes.begin(batch_id, days)
+        arrived = self.closes.add(minute_closes(batch, [ANCHORED_MEAN.session]), batch_id, days)
+        touched = arrived.select(*SYMBOL_DAY).distinct()
+        closes = arrived.unionByName(earlier.join(touched, list(SYMBOL_DAY), "left_semi"))
         self.daily.upsert(realized_vol(closes, ANCHORED_MEAN), touched, days)
 
     def result(self) -> DataFrame:
@@ -53,7 +55,7 @@ class BucketCloses(BarStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.buckets = self._dated_table("buckets", schemas.BUCKET_CLOSES, "trade_date", monthly=False)
+        self.buckets = self._dated_table("buckets", schemas.BUCKET_CLOSES, "trade_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
@@ -65,15 +67,15 @@ class BucketCloses(BarStream):
         return self.buckets.read().drop("trade_date")
 
 
-def _local_month(epoch_ms: str) -> Column:
-    return F.trunc(date_of_millis(local_millis(epoch_ms)), "month")
+def _local_day(epoch_ms: str) -> Column:
+    return date_of_millis(local_millis(epoch_ms))
 
 
 class ActivityRuns(BarStream):
     """Tracks each symbol's unbroken runs of bars. A late bar can unite two stored runs.
 
-    Runs are stored by the month in which they end. A batch rewrites the months within a pause of its bars, and
-    later ones only if they hold a run that began in an earlier month.
+    Runs are stored by the day on which they end. A batch rewrites the days within a pause of its bars, and
+    later ones only if they hold a run that began on an earlier day and no later than the batch's last.
     """
 
     name = "activity_runs"
@@ -84,12 +86,13 @@ class ActivityRuns(BarStream):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         reach = batch.selectExpr(f"explode(array(epoch_ms - {MAX_PAUSE_MS}, epoch_ms + {MAX_PAUSE_MS})) AS instant")
-        months = distinct_days(reach.withColumn("month", _local_month("instant")), "month")
-        if not months:
+        days = distinct_days(reach.withColumn("day", _local_day("instant")), "day")
+        if not days:
             return
-        later = self.runs.read_periods(month for month in self.runs.periods() - set(months) if month > min(months))
-        months += distinct_days(later.where(_local_month("first_ms") < _local_month("last_ms")), "end_date")
-        self.runs.revise(months, lambda stored: merge_runs(stored.unionByName(activity_runs(batch))), batch_id)
+        later = self.runs.read_periods(day for day in self.runs.periods() - set(days) if day > min(days))
+        began = _local_day("first_ms")
+        days += distinct_days(later.where((began < F.col("end_date")) & (began <= max(days))), "end_date")
+        self.runs.revise(days, lambda stored: merge_runs(stored.unionByName(activity_runs(batch))), batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read().drop("end_date")
@@ -108,12 +111,15 @@ class BarIngest(StreamJob):
         super().__init__(warehouse)
         self.layouts = materialize(file_layouts(dated_files(listing, days)))
         self.universe = materialize(symbol_universe(tickers, "bars"))
-        self.bars = self._batch_table("bars", schemas.LANDED_BARS, "file_date", monthly=False)
+        self.bars = self._batch_table("bars", schemas.LANDED_BARS, "file_date")
         self.rejected = self._batch_table("rejected_lines", schemas.REJECTED_LINES, "file_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.bars.write_batch(listed_bars(batch, self.layouts, self.universe), batch_id)
-        self.rejected.write_batch(rejected_lines(batch, self.layouts), batch_id)
+        days = distinct_days(self.layouts.join(batch.select("object_key").distinct(), "object_key"), "file_date")
+        self.bars.begin(batch_id, days)
+        self.bars.add(listed_bars(batch, self.layouts, self.universe), batch_id, days)
+        self.rejected.begin(batch_id, days)
+        self.rejected.add(rejected_lines(batch, self.layouts), batch_id, days)
 
     def result(self) -> DataFrame:
-        return self.bars.read()
+        return self.bars.read().drop("batch_id")

@@ -1,7 +1,5 @@
 """Streaming jobs over arriving option quotes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +13,7 @@ from volmill.operators.pairs import first_legs, pair_legs
 from volmill.schemas import CURVE_KEY, LEG_KEY, QUOTE_KEY, STRIKE_KEY
 from volmill.session import temporary_setting
 from volmill.sources import files
-from volmill.sources.tables import BatchTable, Day, distinct_days, write_table
+from volmill.sources.tables import distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 from volmill.streaming.runner import StreamJob
@@ -23,11 +21,6 @@ from volmill.streaming.runner import StreamJob
 MAX_STATE_STORES = 64
 
 
-def _earlier(table: BatchTable, days: Sequence[Day], batch_id: int) -> DataFrame:
-    """What other batches stored for these days. A replayed batch must not meet its own first attempt."""
-    return table.history(days).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 class FirstCopies(StreamJob):
     """Passes on the first copy of each quote. The stored table is itself the memory of what was seen."""
 
@@ -39,11 +32,12 @@ class FirstCopies(StreamJob):
         self.quotes = self._batch_table("quotes", schemas.QUOTES, "c_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        seen = _earlier(self.quotes, distinct_days(batch, "c_date"), batch_id)
-        self.quotes.write_batch(first_unseen(batch, seen, QUOTE_KEY, ["ingest_seq"]), batch_id)
+        days = distinct_days(batch, "c_date")
+        seen = self.quotes.begin(batch_id, days)
+        self.quotes.add(first_unseen(batch, seen, QUOTE_KEY, ["ingest_seq"]), batch_id, days)
 
     def result(self) -> DataFrame:
-        return self.quotes.read()
+        return self.quotes.read().drop("batch_id")
 
 
 class OptionPairs(StreamJob):
@@ -62,13 +56,15 @@ class OptionPairs(StreamJob):
         self.pairs = self._batch_table("pairs", schemas.PAIRS, "c_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = _earlier(self.legs, distinct_days(batch, "c_date"), batch_id)
-        arrived = self.legs.write_batch(first_legs(batch).join(waiting, list(LEG_KEY), "left_anti"), batch_id)
+        days = distinct_days(batch, "c_date")
+        waiting = self.legs.begin(batch_id, days)
+        arrived = self.legs.add(first_legs(batch).join(waiting, list(LEG_KEY), "left_anti"), batch_id, days)
         partners = waiting.join(arrived.select(*STRIKE_KEY), list(STRIKE_KEY), "left_semi")
-        self.pairs.write_batch(pair_legs(arrived.unionByName(partners)), batch_id)
+        self.pairs.begin(batch_id, days)
+        self.pairs.add(pair_legs(arrived.unionByName(partners)), batch_id, days)
 
     def result(self) -> DataFrame:
-        return self.pairs.read()
+        return self.pairs.read().drop("batch_id")
 
 
 class CurveHeaders(StreamJob):
@@ -86,9 +82,11 @@ class CurveHeaders(StreamJob):
         self.headers = self._dated_table("headers", schemas.CURVE_HEADERS, "c_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.legs.write_batch(first_legs(batch), batch_id)
-        touched, days = arrived.select(*CURVE_KEY).distinct(), distinct_days(arrived, "c_date")
-        legs = self.legs.read(days).join(touched, list(CURVE_KEY), "left_semi")
+        days = distinct_days(batch, "c_date")
+        earlier = self.legs.begin(batch_id, days)
+        arrived = self.legs.add(first_legs(batch), batch_id, days)
+        touched = arrived.select(*CURVE_KEY).distinct()
+        legs = arrived.unionByName(earlier.join(touched, list(CURVE_KEY), "left_semi"))
         self.headers.upsert(headers_from_pairs(pair_legs(legs)), touched, days)
 
     def result(self) -> DataFrame:

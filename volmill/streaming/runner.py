@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from volmill.schemas import LONG, columns
 from volmill.sources import files
 from volmill.sources.scratch import scratch_folder
 from volmill.sources.tables import BatchTable, DatedTable
@@ -36,11 +37,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def _batch_table(self, name: str, schema: StructType, date_column: str, monthly: bool = True) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, date_column, monthly)
+    def _batch_table(self, name: str, schema: StructType, date_column: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}", columns(schema, batch_id=LONG), date_column)
 
-    def _dated_table(self, name: str, schema: StructType, date_column: str, monthly: bool = True) -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column, monthly)
+    def _dated_table(self, name: str, schema: StructType, date_column: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column)
 
     def _launch(self, inbox: str, max_files_per_batch: int | None, **trigger) -> StreamingQuery:
         # Without a generous age limit, Spark would ignore a late file that kept its old modification time.
