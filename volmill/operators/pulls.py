@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.operators.calendar import date_chunks
-from volmill.operators.dedup import dedup_quotes
+from volmill.schemas import QUOTE_KEY
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,13 @@ def extract_chain(quotes: DataFrame, universe: DataFrame, pull: Pull) -> DataFra
 
 
 def pulled_quotes(quotes: DataFrame, universe: DataFrame, pull: Pull) -> DataFrame:
-    """The first selected copy of each quote, for each symbol that it was pulled under."""
-    return dedup_quotes(extract_chain(quotes, universe, pull), within=["symbol"])
+    """The first selected copy of each quote, for each symbol that it was pulled under.
+
+    All text is in the key here, so taking each value on its own makes this a hash aggregate, which sorts nothing.
+    """
+    keys = [*QUOTE_KEY, "symbol"]
+    firsts = [F.min_by(name, "ingest_seq").alias(name) for name in quotes.columns if name not in keys]
+    return extract_chain(quotes, universe, pull).groupBy(keys).agg(*firsts).select(quotes.columns)
 
 
 def extraction_grid(universe: DataFrame, pull: Pull, chunk_days: int = 31) -> DataFrame:
