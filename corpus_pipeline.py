@@ -5,6 +5,8 @@ that the one before kept. All but the last return the columns that they were giv
 through every stage as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from volmill.llm.mixing import mix_sources
 from volmill.llm.packing import pack_sequences
 from volmill.llm.quality import fit_quality, score_quality
 from volmill.llm.queries import default_vocabulary, read_table, training_labels
+from volmill.session import build_session
 from volmill.sources.scratch import Scratch
 
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = stored.table(stage(spark, docs, sf_dir))
         previous.remove()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its pieces."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    run(build_session(local_cores=args.local), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
