@@ -93,7 +93,8 @@ def test_batches_with_drifting_columns_stack_in_order(spark):
     quotes = quote_table(spark, [quote()]).drop("ingest_seq")
     stacked = dedup.union_batches([quotes.drop("bid"), quotes.drop("iv")])
     assert values(stacked, "batch_no", "iv", "bid") == [(1, 0.25, None), (2, None, 5.0)]
-    assert values(dedup.combine_symbols({"OLD": quotes, "NEW": quotes}), "symbol") == ["OLD"]
+    renamed = dedup.union_batches([quotes.replace("AAA", symbol) for symbol in ("OLD", "NEW")])
+    assert values(dedup.combine_symbols(renamed), "symbol") == ["OLD"]
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)

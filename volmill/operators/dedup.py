@@ -1,6 +1,6 @@
 """Keeping the first delivered copy of each row, and stacking deliveries."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,7 +58,6 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     return stack([batch.withColumn("batch_no", F.lit(number)) for number, batch in enumerate(batches, 1)])
 
 
-def combine_symbols(by_symbol: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack per-symbol quotes under a ``symbol`` column. A quote held by two symbols stays with the first."""
-    tagged = [quotes.withColumn("symbol", F.lit(symbol)) for symbol, quotes in by_symbol.items()]
-    return dedup_quotes(union_batches(tagged), ("ingest_seq", "batch_no")).drop("batch_no")
+def combine_symbols(quotes: DataFrame) -> DataFrame:
+    """Several symbols' quotes as one table. A quote held by two symbols stays with the one that delivered it first."""
+    return dedup_quotes(quotes, ("ingest_seq", "batch_no"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill import schemas
-from volmill.operators.dedup import dedup_quotes, stack, without_keys_of
+from volmill.operators.dedup import combine_symbols, dedup_quotes, stack, without_keys_of
 from volmill.operators.pulls import Pull, pulled_quotes, within_pull
 from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
@@ -82,7 +82,7 @@ def ingest_quotes(
 
     combined = replace(per_symbol, folder=warehouse.path("combined", f"list={_list_id(universe)}")) if combine else None
     if combined and (n_rows or combined.is_started()):
-        combined.replace_whole(dedup_quotes(landed))
+        combined.replace_whole(combine_symbols(landed))
     return LandedPull(per_symbol, combined, landed, report)
 
 
