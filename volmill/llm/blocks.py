@@ -5,12 +5,12 @@ megabytes, and keys into as many buckets. A block sends each bucket one parcel:
 arrays. It sends a key once, with its count, so even a key that is in every document is not hot.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,10 @@ BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
 
 
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parcels(address_name: str, addresses: np.ndarray, **contents: np.ndarray | pa.Array) -> pa.Table:
     """One row per distinct address, with the elements of each of the ``contents`` that go there."""
     order = sort_order(addresses)
@@ -37,9 +41,15 @@ def parcels(address_name: str, addresses: np.ndarray, **contents: np.ndarray | p
     return pa.table({address_name: addresses[order[starts]].astype(np.int64), **columns})
 
 
+def grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number from 0, dealing the groups out in turn. Hashing would give some tasks twice their share."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(_n_partitions(rows), number).groupBy(number)
+
+
 def sent_by(rows: pa.Table, name: str, key: tuple[pa.Scalar, ...]) -> pa.Table:
     """Parcels with the number of their sender, which is the key of the group that made them."""
-    return rows.append_column(name, pa.repeat(key[0], rows.num_rows))
+    return rows.append_column(name, pa.repeat(key[0].cast(pa.int64()), rows.num_rows))
 
 
 def unpacked(rows: pa.Table, name: str, dtype: type) -> np.ndarray:
@@ -99,12 +109,12 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Measure the corpus, and hash it into enough blocks to bound their size and to occupy every partition."""
+    def of(cls, docs: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYTES) -> "Blocks":
+        """Measure the corpus, and hash it ``by`` some columns into small blocks, at least one per partition."""
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
         n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-        count = max(-(-n_bytes // block_bytes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))), count)
+        count = max(-(-n_bytes // block_bytes), _n_partitions(docs))
+        return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count))), count)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the uniform 64-bit keys of all blocks. The result is addressed to the blocks, for ``corpus_counts``."""
@@ -116,8 +126,8 @@ class Blocks:
             return sent_by(asked, "block", block)
 
         schema = "block long, bucket long, tags binary, counts binary"
-        return self.rows.groupBy("block").applyInArrow(ask, schema).groupBy("bucket").applyInArrow(_answer, schema)
+        return grouped(grouped(self.rows, "block").applyInArrow(ask, schema), "bucket").applyInArrow(_answer, schema)
 
     def receive(self, mail: DataFrame, handle: Callable[..., pa.Table], schema: StructType | str) -> DataFrame:
         """Call ``handle`` with each block's documents and the rows of ``mail`` that are addressed to the block."""
-        return self.rows.groupBy("block").cogroup(mail.groupBy("block")).applyInArrow(handle, schema)
+        return grouped(self.rows, "block").cogroup(grouped(mail, "block")).applyInArrow(handle, schema)

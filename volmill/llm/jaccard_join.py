@@ -91,7 +91,7 @@ def _describe(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction) ->
 
 
 def _sets(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    blocks = Blocks.of(docs.where(F.isnotnull("doc_id")))
+    blocks = Blocks.of(docs.where(F.isnotnull("doc_id")), ["doc_id"])
     n_buckets = blocks.count
 
     def describe(texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -241,7 +241,7 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, n_words: int = 5
 
     Words are separated by ASCII white space, with A to Z in lower case. Two documents link if the Jaccard
     similarity of their sets of ``n_words`` consecutive words reaches the threshold. ``capacity`` is the number of
-    documents of ordinary length that one task joins at a time; it does not change the result.
+    documents of ordinary length in a region or part that a task joins whole; it does not change the result.
 
     A null text or one without words has no shingles and links with nothing. Rows with the same id are one
     document with the greatest of their texts, and rows without an id are left out.

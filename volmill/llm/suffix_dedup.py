@@ -32,7 +32,7 @@ from volmill.llm.arrays import (
     sort_order,
     true_runs,
 )
-from volmill.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts, locate, parcels, senders, sent_by, unpacked
+from volmill.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts, grouped, locate, parcels, senders, sent_by, unpacked
 from volmill.llm.bwt import earliest_holders
 from volmill.llm.columns import LAST_ID
 from volmill.models.batches import lists, structs
@@ -231,7 +231,7 @@ def remove_repeated_passages(
     """
     if min(min_bytes, hot_docs) < 1:
         raise ValueError("min_bytes and hot_docs must be at least 1")
-    blocks = Blocks.of(docs, block_bytes)
+    blocks = Blocks.of(docs, ["doc_id", "text"], block_bytes)
     n_shards = blocks.count
 
     def route(block: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -240,5 +240,5 @@ def remove_repeated_passages(
 
     anchor_counts = blocks.count_keys(lambda texts: _anchors_per_document(texts, min_bytes))
     fragments = blocks.receive(anchor_counts, route, FRAGMENTS)
-    repeats = fragments.groupBy("shard").applyInArrow(lambda shard: _repeats(shard, min_bytes), REPEATS)
+    repeats = grouped(fragments, "shard").applyInArrow(lambda shard: _repeats(shard, min_bytes), REPEATS)
     return blocks.receive(repeats, _cut, RESULT)
