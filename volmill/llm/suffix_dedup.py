@@ -153,6 +153,18 @@ def _spans(address_name: str, addresses: np.ndarray, starts: np.ndarray, lengths
     return parcels(address_name, addresses, starts=starts.astype(np.int32), lengths=lengths.astype(np.int32), **more)
 
 
+def _compressed(texts: pa.ChunkedArray) -> pa.Array:
+    """Fragments overlap, so their text is most of the shuffle. Spark's own codec gains little on such short strings."""
+    codec = pa.Codec("zstd")
+    return pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())
+
+
+def _decompressed(shard: pa.Table) -> np.ndarray:
+    codec, sizes = pa.Codec("zstd"), (np.frombuffer(own.as_buffer(), np.int32).sum() for own in shard["lengths"])
+    texts = (codec.decompress(text.as_buffer(), size) for text, size in zip(shard["text"], sizes))
+    return np.frombuffer(b"".join(texts), np.uint8)
+
+
 def _route(block: int, docs: pa.Table, answers: pa.Table, window: int, hot_docs: int, n_shards: int) -> pa.Table:
     """A block's fragments for the shards. Later copies travel without their text, and are only passed on."""
     data, fragments = byte_view(docs["text"])[0], _fragments(docs, window)
@@ -164,6 +176,7 @@ def _route(block: int, docs: pa.Table, answers: pa.Table, window: int, hot_docs:
     firsts, copies = _joined(ordinary, windows), _joined(later, later_hot, later_windows)
     contents = {"holders": firsts.holders, "tags": firsts.keys.astype(np.uint32), "text": firsts.text(data)}
     to_index = _spans("shard", locate(firsts.keys, n_shards) >> 32, firsts.starts, firsts.lengths, **contents)
+    to_index = to_index.drop_columns("text").append_column("text", _compressed(to_index["text"]))
     to_pass_on = _spans("shard", np.full(len(copies.starts), block), copies.starts, copies.lengths)
     return pa.concat_tables([to_index, to_pass_on], promote_options="default")
 
@@ -189,7 +202,7 @@ def _repeats(shard: pa.Table, window: int) -> pa.Table:
     shard = shard.filter(shard["text"].is_valid())
     tags, lengths = unpacked(shard, "tags", np.uint32), unpacked(shard, "lengths", np.int32)
     order = sort_order(tags)
-    texts = binary_column(unpacked(shard, "text", np.uint8), offsets_of(lengths)).take(order)
+    texts = binary_column(_decompressed(shard), offsets_of(lengths)).take(order)
     holders, n_windows = unpacked(shard, "holders", np.int64)[order], lengths[order] - window + 1
 
     is_repeat = _window_holders(texts, holders, tags[order], window) < np.repeat(holders, n_windows)
