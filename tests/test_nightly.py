@@ -34,7 +34,8 @@ def test_each_night_publishes_what_was_known_then(spark, warehouse):
         (inbox / "bars" / name).write_bytes(b"made-up bytes that are no Parquet")
     with stopped_at(realized_vol, "close_days"):
         run(SECOND)
-    assert run(SECOND) == run(SECOND) == [(0.5, SECOND, monthly)]
+    assert run(SECOND) == run(SECOND) == [(0.5, FIRST, monthly)]
+    assert values(warehouse.realized_vol("anchored_mean").read([SECOND]), "n_ret") == [1] * 4
 
     report = spark.read.parquet(warehouse.path("reports", "rv_files"))
     assert values(report.where("status = 'ERR'"), "source_file") == [f"{SECOND}_retry.parquet"]
