@@ -79,10 +79,13 @@ def binary_column(elements: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of at least one list of numbers, all of one length, as the rows of a matrix."""
+def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of at least one non-zero vector, all of one length, as unit rows in double precision."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().reshape(len(column), -1)
+    rows = lists.flatten().to_numpy().reshape(len(column), -1).astype(np.float64)
+    # Dividing by the largest component first keeps the squares within the range of doubles.
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def slices(

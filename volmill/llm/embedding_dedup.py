@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from volmill.llm.arrays import matrix, owners, ranges
-from volmill.llm.columns import fingerprint, let
+from volmill.llm.arrays import owners, ranges, unit_rows
+from volmill.llm.columns import fingerprint
 from volmill.llm.vector_cells import CELL, overlapping_cells
 from volmill.llm.vector_graph import ROWS_AT_ONCE, adjacency, build_graph, medoids, pair_cosines, range_search
 from volmill.models.batches import lists
@@ -53,26 +53,18 @@ def _cosine_at(radii: float, threshold: float) -> float:
 
 
 def _vectors(embeddings: DataFrame, label: str | None) -> DataFrame:
-    """One row per id. Where it can link, it has its unit ``vector`` and the ``group`` that it is compared within."""
+    """One row per id. Where it can link, it has its ``vector`` and the ``group`` that it is compared within."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     given = F.struct(
-        F.col("embedding").cast("array<double>").alias("raw"),
+        F.col("embedding").cast("array<float>" if is_single else "array<double>").alias("raw"),
         (F.col(label).cast("string") if label else F.lit("")).alias("label"),
     )
     rows = embeddings.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(given).alias("given"))
     is_usable = F.expr("label IS NOT NULL AND forall(raw, x -> abs(x) < double('inf')) AND exists(raw, x -> x <> 0)")
-    # Dividing by the largest component first keeps the squares within the range of doubles.
-    scaled = let(F.expr("array_max(transform(raw, x -> abs(x)))"), lambda top: F.transform("raw", lambda x: x / top))
-    unit = let(
-        scaled,
-        lambda values: let(
-            F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x)),
-            lambda norm: F.transform(values, lambda x: x / norm),
-        ),
-    )
     return (
         rows.where("vec_id IS NOT NULL")
         .select("vec_id", "given.*")
-        .withColumns({"group": F.concat_ws(":", F.size("raw"), "label"), "vector": F.when(is_usable, unit)})
+        .withColumns({"group": F.concat_ws(":", F.size("raw"), "label"), "vector": F.when(is_usable, F.col("raw"))})
         .withColumns(fingerprint("group", "raw"))
         .drop("raw", "label")
     )
@@ -83,7 +75,7 @@ def _graph(shards: DataFrame, threshold: float, index: GraphIndex) -> DataFrame:
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("draw")
-        vectors, ids = matrix(shard["vector"]).astype(np.float32), shard["vec_id"].to_numpy()
+        vectors, ids = unit_rows(shard["vector"]).astype(np.float32), shard["vec_id"].to_numpy()
         graph = build_graph(vectors, medoids(vectors, _cosine_at(CENTROID_RADII, threshold)), index.degree, index.beam)
         source, place = np.nonzero(graph >= 0)
         return pa.table({"vec_id": ids, "neighbours": lists(source, pa.array(ids[graph[source, place]]), len(ids))})
@@ -121,7 +113,7 @@ def _search(key: tuple[pa.Scalar, ...], members: pa.Table, threshold: float, bea
     """Let one part of a cell search a shard of it. A pair counts in the first cell that holds both its points."""
     _, cell, searched_part, asking_part = (value.as_py() for value in key)
     members = members.sort_by("vec_id")
-    exact, copies, parts = matrix(members["vector"]), members["copies"].to_numpy(), members["part"].to_numpy()
+    exact, copies, parts = unit_rows(members["vector"]), members["copies"].to_numpy(), members["part"].to_numpy()
     shard, queries = np.flatnonzero(parts == searched_part), np.flatnonzero(parts == asking_part)
     n_found, roots, earlier = np.zeros(len(exact), np.int64), np.arange(len(exact)), _earlier_cells(members, cell)
     if len(shard):
@@ -154,8 +146,10 @@ def _find_links(points: DataFrame, threshold: float, index: GraphIndex, scratch:
     def search(key: tuple[pa.Scalar, ...], pair_of_parts: pa.Table) -> pa.Table:
         return _search(key, pair_of_parts, threshold, index.beam)
 
+    placed = shards.join(points.drop("group"), "vec_id")
+    graph = scratch.table(_graph(placed.select(*CELL, "part", "vec_id", "vector", "draw"), threshold, index))
     return scratch.table(
-        shards.join(_graph(shards.select(*CELL, "part", "vec_id", "vector", "draw"), threshold, index), "vec_id")
+        placed.join(graph, "vec_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
         .withColumns({"searched": F.greatest("part", "other"), "asking": F.least("part", "other")})
         .groupBy(*CELL, "searched", "asking")
@@ -167,7 +161,7 @@ def _audit(points: DataFrame, found: DataFrame, threshold: float, n_queries: int
     """The share of the true links that was found, for the points with the smallest hashes. 1 if they have none."""
     queries = points.join(found, "vec_id", "left").orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
     groups = queries["group"].unique().to_pylist()
-    by_group = {group: matrix(queries.filter(pc.field("group") == group)["vector"]) for group in groups}
+    by_group = {group: unit_rows(queries.filter(pc.field("group") == group)["vector"]) for group in groups}
     shared = points.sparkSession.sparkContext.broadcast(by_group)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,7 +169,7 @@ def _audit(points: DataFrame, found: DataFrame, threshold: float, n_queries: int
             for group in shared.value.keys() & set(batch["group"].unique().to_pylist()):
                 own = pa.table(batch.filter(pc.field("group") == group))
                 for block in own.to_batches(ROWS_AT_ONCE):
-                    n_near = (matrix(block["vector"]) @ shared.value[group].T >= threshold).sum(axis=1)
+                    n_near = (unit_rows(block["vector"]) @ shared.value[group].T >= threshold).sum(axis=1)
                     yield pa.record_batch({"n": [n_near @ block["copies"].to_numpy()]})
 
     n_near = points.mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0

@@ -1,7 +1,8 @@
 """Overlapping clusters of bounded size, made by splitting crowded clusters level by level.
 
 No task sees more than a sample or a slice of a cluster, and no list of all centroids exists anywhere, so neither
-the size of a group nor the number of groups is limited.
+the size of a group nor the number of groups is limited. Memberships hold ids only, and vectors are joined to
+those that move.
 """
 
 import math
@@ -11,12 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from volmill.llm.arrays import matrix
+from volmill.llm.arrays import unit_rows
 from volmill.llm.vector_graph import centroids
 from volmill.sources.scratch import Scratch
 
 CELL = ["group", "cell"]
-MEMBER = [*CELL, "vec_id", "vector", "copies"]
+MEMBER = [*CELL, "vec_id"]
 # Centroids are fitted on about this many members of a cell. All members are then assigned to them.
 SAMPLE_SIZE = 4096
 MAX_CHILDREN = 64
@@ -24,17 +25,14 @@ MAX_CHILDREN = 64
 DENSE_SHARE = 0.9
 
 CENTROIDS = "parent_group string, parent long, n_slices long, child long, centroid array<double>, is_dense boolean"
-ASSIGNED = (
-    "group string, cell long, vec_id long, vector array<double>, copies long, "
-    "child long, closeness double, is_dense boolean"
-)
+ASSIGNED = "group string, cell long, vec_id long, child long, closeness double, is_dense boolean"
 
 
 def _children(crowded: DataFrame, size: int, overlap: int, max_cosine: float) -> DataFrame:
     """Move every member of the crowded cells to its ``overlap`` nearest child cells."""
 
     def fit(sample: pa.Table) -> pa.Table:
-        vectors, count = matrix(sample.sort_by("draw")["vector"]), sample["count"][0].as_py()
+        vectors, count = unit_rows(sample.sort_by("draw")["vector"]), sample["count"][0].as_py()
         centres = centroids(vectors, min(overlap * max(4, math.ceil(2 * count / size)), MAX_CHILDREN), max_cosine)
         nearest = np.argsort(-vectors @ centres.T)[:, :overlap]
         shares = np.bincount(nearest.ravel(), minlength=len(centres)) / len(vectors)
@@ -44,8 +42,8 @@ def _children(crowded: DataFrame, size: int, overlap: int, max_cosine: float) ->
 
     def assign(members: pa.Table, children: pa.Table) -> pa.Table:
         children = children.sort_by("child")
-        centres = matrix(children["centroid"])
-        cosines = (matrix(members["vector"]) if members.num_rows else centres[:0]) @ centres.T
+        centres = unit_rows(children["centroid"])
+        cosines = (unit_rows(members["vector"]) if members.num_rows else centres[:0]) @ centres.T
         nearest = np.argsort(-cosines, kind="stable")[:, :overlap]
         member, child = np.repeat(np.arange(len(nearest)), nearest.shape[1]), nearest.ravel()
         return (
@@ -56,7 +54,7 @@ def _children(crowded: DataFrame, size: int, overlap: int, max_cosine: float) ->
             .append_column("is_dense", children["is_dense"].take(child))
         )
 
-    drawn = crowded.select(*MEMBER, "count", F.xxhash64("cell", "vec_id").alias("draw"))
+    drawn = crowded.select(*MEMBER, "vector", "count", F.xxhash64("cell", "vec_id").alias("draw"))
     fitted = drawn.where(F.pmod("draw", "count") < SAMPLE_SIZE).groupBy(CELL).applyInArrow(fit, CENTROIDS)
     per_slice = fitted.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
     return (
@@ -75,7 +73,7 @@ def overlapping_cells(points: DataFrame, size: int, overlap: int, max_cosine: fl
     A cell lies within one ``group``. It has more than ``size`` members only if they are so alike that centroids
     with a cosine below ``max_cosine`` cannot divide them; splitting those would separate neighbours.
     """
-    members = points.withColumns({"cell": F.lit(0).cast("long"), "closeness": F.lit(1.0), "is_dense": F.lit(False)})
+    members = points.selectExpr("group", "0L AS cell", "vec_id", "1D AS closeness", "false AS is_dense")
     of_point = Window.partitionBy("vec_id")
     is_crowded = (F.col("count") > size) & ~F.col("is_dense")
     while True:
@@ -83,7 +81,8 @@ def overlapping_cells(points: DataFrame, size: int, overlap: int, max_cosine: fl
         counted = members.join(counts.drop("is_dense"), CELL)
         if counts.where(is_crowded).isEmpty():
             return counted.select(*MEMBER, "count", F.collect_list("cell").over(of_point).alias("cells"))
-        moved = _children(counted.where(is_crowded), size, overlap, max_cosine)
+        crowded = counted.where(is_crowded).join(points.select("vec_id", "vector"), "vec_id")
+        moved = _children(crowded, size, overlap, max_cosine)
         ranked = moved.unionByName(counted.where(~is_crowded).drop("count")).withColumn(
             "rank", F.row_number().over(of_point.orderBy(F.desc("closeness"), "cell"))
         )
