@@ -15,7 +15,7 @@ from tokenizers import AddedToken, Tokenizer
 
 from volmill.llm.arrays import binary_column, byte_view, offsets_of, slices
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 MAX_REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 512
 PLAIN_WORD = r"(?s)^(?:(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)|(?P<other>.*))$"
@@ -112,6 +112,8 @@ def tokenize(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             ids = pc.binary_join_element_wise(shared.value["encoder"].encode(batch["text"]), end, b"")
             n_tokens = pa.array(np.diff(byte_view(ids)[1]) // len(end))
             yield batch.drop_columns("text").append_column("ids", ids).append_column("n_tokens", n_tokens)
+        # The worker may now idle through other stages, and would hold on to the space of its hash tables.
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([field for field in rows.schema if field.name != "text"])
     return rows.mapInArrow(encode, schema.add("ids", BinaryType()).add("n_tokens", LongType()))
