@@ -12,15 +12,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
 from volmill.llm.columns import id_or_last, let, text_or_empty, unwrap, wrapped
 from volmill.sources.scratch import materialize
-from volmill.sources.values import small_table
 
 # Spark's increasing ids hold the partition in the upper bits and the row within it in this many lower ones.
 ROW_BITS = 33
-RANGE_STARTS = StructType().add("range", LongType()).add("range_start", LongType())
 
 
 def _divided(number: Column, divisor: int) -> tuple[Column, Column]:
@@ -90,11 +87,10 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     ranged = materialize(ordered.select("row", F.monotonically_increasing_id().alias("serial")))
     ranged = ranged.withColumn("range", F.shiftright("serial", ROW_BITS))
 
-    counts = dict(sorted(ranged.groupBy("range").count().collect()))
-    starts = zip(counts, itertools.accumulate(counts.values(), initial=0))
-    placed = ranged.join(F.broadcast(small_table(docs.sparkSession, starts, RANGE_STARTS)), "range")
-    row_number = F.col("range_start") + F.col("serial") % 2**ROW_BITS
-    return placed.select("row", row_number.alias("row_number")), sum(counts.values())
+    counts = dict(ranged.groupBy("range").count().collect())
+    starts = itertools.accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    range_start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[int(range)]")
+    return ranged.select("row", (range_start + F.col("serial") % 2**ROW_BITS).alias("row_number")), sum(counts.values())
 
 
 def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
