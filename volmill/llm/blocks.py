@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from volmill.llm.arrays import binary_column, byte_view, is_new, owners, sort_order
-from volmill.llm.columns import text_or_empty
 
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
@@ -100,7 +99,7 @@ def corpus_counts(keys: np.ndarray, answers: pa.Table, n_buckets: int) -> np.nda
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents, as ``doc_id`` and the bytes of their ``text``, in ``count`` numbered blocks.
+    """Documents, with their ``text`` as bytes, in ``count`` numbered blocks.
 
     All passes of one query read the same shuffle of the texts.
     """
@@ -111,7 +110,7 @@ class Blocks:
     @classmethod
     def of(cls, docs: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Measure the corpus, and hash it ``by`` some columns into small blocks, at least one per partition."""
-        texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
+        texts = docs.withColumn("text", F.col("text").cast("binary"))
         n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
         count = max(-(-n_bytes // block_bytes), _n_partitions(docs))
         return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count))), count)

@@ -13,6 +13,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id`` as a long and a ``text`` that is never null."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
 def id_or_last() -> Column:
     """A document's place in the order of ids, where one without an id comes last."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

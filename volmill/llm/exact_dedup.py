@@ -39,21 +39,23 @@ def _frequent_keys(digests: DataFrame, counters: int, min_copies: int) -> DataFr
     return estimates.where(F.col("count") >= min_copies).select("item")
 
 
-def heavy_hitters(digests: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:
-    """The exact ``heavy_size`` and the ``winner`` of each frequent ``text_sha256``: at most ``counters`` rows."""
+def heavy_hitters(
+    digests: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES, merit: str = "doc_id"
+) -> DataFrame:
+    """At most ``counters`` frequent digests, each with its exact ``heavy_size`` and greatest merit, the ``winner``."""
     candidates = F.broadcast(_frequent_keys(digests, counters, min_copies))
     return (
         digests.join(candidates, F.xxhash64("text_sha256") == F.col("item"), "left_semi")
         .groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("winner"), F.count("*").alias("heavy_size"))
+        .agg(F.max(merit).alias("winner"), F.count("*").alias("heavy_size"))
         .where(F.col("heavy_size") >= min_copies)
     )
 
 
-def _split(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(rows: DataFrame, winners: DataFrame, merit: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """The rows that lose to a broadcast winner, and all others."""
     tagged = rows.join(F.broadcast(materialize(winners)), "text_sha256", "left")
-    has_lost = F.expr("heavy_size IS NOT NULL AND NOT doc_id <=> winner")
+    has_lost = F.expr(f"heavy_size IS NOT NULL AND NOT {merit} <=> winner")
     return tagged.where(has_lost), tagged.where(~has_lost)
 
 
@@ -64,10 +66,12 @@ def _largest_id_first() -> WindowSpec:
 def mark_copies(docs: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are read once and never shuffled.
+    Texts are read once and never shuffled. A stored serial number breaks ties, so only one row of a frequent text
+    reaches the shuffle even if all its rows have the same id, or none.
     """
-    digests = materialize(_digests(docs))
-    losers, rest = _split(digests, heavy_hitters(digests, counters, min_copies))
+    numbered = materialize(_digests(docs, F.monotonically_increasing_id().alias("serial")))
+    digests = numbered.withColumn("merit", F.struct("doc_id", "serial"))
+    losers, rest = _split(digests, heavy_hitters(digests, counters, min_copies, "merit"), "merit")
     group = _largest_id_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shuffled = rest.select(
         "doc_id",
@@ -76,7 +80,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS, min_copies: int = MIN
         (F.row_number().over(_largest_id_first()) == 1).alias("kept"),
         "text_sha256",
     )
-    return shuffled.union(losers.select("doc_id", "winner", "heavy_size", F.lit(False), "text_sha256"))
+    return shuffled.union(losers.select("doc_id", "winner.doc_id", "heavy_size", F.lit(False), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:

@@ -26,7 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from volmill.llm.arrays import GOLDEN, byte_view, is_new, mix, offsets_of, ranges, slices, split_words
 from volmill.llm.blocks import Blocks, corpus_counts
-from volmill.llm.columns import LAST_ID, unwrap, wrapped
+from volmill.llm.columns import LAST_ID, ids_and_texts, unwrap, wrapped
+from volmill.llm.shared_ids import split_by_shared_id
 from volmill.llm.voronoi import PIVOTS_PER_SPLIT, Sets, join_region, regions, spread_out
 from volmill.models.batches import lists
 from volmill.operators.components import connected_components
@@ -70,9 +71,9 @@ def shingle_sets(docs: pa.Table, n_words: int) -> Iterator[np.ndarray]:
             yield own[is_new(own)]
 
 
-def _one_text_per_id(docs: pa.Table) -> pa.Table:
-    docs = docs.sort_by([("doc_id", "ascending"), ("text", "descending")])
-    return docs.filter(is_new(docs["doc_id"].to_numpy()))
+def _one_text_per_id(docs: DataFrame) -> DataFrame:
+    own, shared = split_by_shared_id(ids_and_texts(docs).where("doc_id IS NOT NULL"))
+    return own.union(shared.groupBy("doc_id").agg(F.max("text")))
 
 
 def _describe(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction) -> dict:
@@ -91,17 +92,16 @@ def _describe(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction) ->
 
 
 def _sets(docs: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
-    blocks = Blocks.of(docs.where(F.isnotnull("doc_id")), ["doc_id"])
+    blocks = Blocks.of(_one_text_per_id(docs), ["doc_id"])
     n_buckets = blocks.count
 
     def describe(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = _one_text_per_id(texts)
         sets = list(shingle_sets(texts, n_words))
         counts = np.split(corpus_counts(np.concatenate(sets), answers, n_buckets), offsets_of([*map(len, sets)])[1:-1])
         described = pa.Table.from_pylist([_describe(*pair, threshold) for pair in zip(sets, counts)], SETS)
         return described.set_column(0, "doc_id", texts["doc_id"])
 
-    counted = blocks.count_keys(lambda texts: np.concatenate([*shingle_sets(_one_text_per_id(texts), n_words)]))
+    counted = blocks.count_keys(lambda texts: np.concatenate([*shingle_sets(texts, n_words)]))
     return blocks.receive(counted, describe, from_arrow_schema(SETS))
 
 
@@ -261,6 +261,8 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, n_words: int = 5)
     """One whole row for the smallest id of each component. Rows without an id are in none, and all stay."""
     firsts = jaccard_components(docs, threshold, n_words).where("doc_id = component_id")
     rows = docs.select(wrapped(), F.col("doc_id").cast("long"))
+    own, shared = split_by_shared_id(rows.where("doc_id IS NOT NULL"))
     greatest_first = Window.partitionBy("doc_id").orderBy(F.desc("row.text"))
-    kept = rows.join(firsts, "doc_id", "left_semi").withColumn("rank", F.row_number().over(greatest_first))
-    return unwrap(kept.where("rank = 1").select("row").union(rows.where("doc_id IS NULL").select("row")))
+    greatest = shared.withColumn("rank", F.row_number().over(greatest_first)).where("rank = 1").drop("rank")
+    kept = own.union(greatest).join(firsts, "doc_id", "left_semi")
+    return unwrap(kept.select("row").union(rows.where("doc_id IS NULL").select("row")))

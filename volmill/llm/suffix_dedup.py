@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from volmill.llm.arrays import (
     GOLDEN,
@@ -34,7 +35,8 @@ from volmill.llm.arrays import (
 )
 from volmill.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts, grouped, locate, parcels, senders, sent_by, unpacked
 from volmill.llm.bwt import earliest_holders
-from volmill.llm.columns import LAST_ID
+from volmill.llm.columns import LAST_ID, ids_and_texts
+from volmill.llm.shared_ids import split_by_shared_id
 from volmill.models.batches import lists, structs
 
 MAX_ANCHOR_BYTES = 24
@@ -44,7 +46,7 @@ INDEXED_AT_ONCE = 1 << 16
 
 FRAGMENTS = "shard long, block long, starts binary, lengths binary, holders binary, tags binary, text binary"
 REPEATS = "block long, starts binary, lengths binary"
-RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, version string"
 
 
 class Fragments(NamedTuple):
@@ -226,7 +228,8 @@ def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
     doc = np.searchsorted(offsets, starts, "right") - 1
     removed = lists(doc, structs(start=starts - offsets[doc], end=ends - offsets[doc]), docs.num_rows)
     kept = binary_column(data[~is_covered], offsets - offsets_of(ends - starts)[np.searchsorted(starts, offsets)])
-    return pa.table({"doc_id": docs["doc_id"], "n_bytes": np.diff(offsets), "removed": removed, "kept": kept})
+    outcome = {"n_bytes": np.diff(offsets), "removed": removed, "kept": kept}
+    return pa.table({"doc_id": docs["doc_id"], **outcome, "version": docs["version"]})
 
 
 def remove_repeated_passages(
@@ -240,11 +243,13 @@ def remove_repeated_passages(
     which an anchor is hot, and ``block_bytes`` change how the work is spread, but not the result.
 
     A null text is empty. Repeats within one document stay, as do those between rows with the same id. Rows without
-    an id come after all others.
+    an id come after all others. Rows with the same id and text are cut once, and each gets that result.
     """
     if min(min_bytes, hot_docs) < 1:
         raise ValueError("min_bytes and hot_docs must be at least 1")
-    blocks = Blocks.of(docs, ["doc_id", "text"], block_bytes)
+    own, shared = split_by_shared_id(ids_and_texts(docs))
+    shared = shared.withColumn("version", F.expr("concat_ws(':', string(doc_id), sha2(text, 256))"))
+    blocks = Blocks.of(own.unionByName(shared.distinct(), allowMissingColumns=True), ["doc_id", "version"], block_bytes)
     n_shards = blocks.count
 
     def route(block: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
@@ -254,4 +259,5 @@ def remove_repeated_passages(
     anchor_counts = blocks.count_keys(lambda texts: _anchors_per_document(texts, min_bytes))
     fragments = blocks.receive(anchor_counts, route, FRAGMENTS)
     repeats = grouped(fragments, "shard").applyInArrow(lambda shard: _repeats(shard, min_bytes), REPEATS)
-    return blocks.receive(repeats, _cut, RESULT)
+    cut = blocks.receive(repeats, _cut, RESULT)
+    return cut.where("version IS NULL").unionByName(shared.select("version").join(cut, "version")).drop("version")
