@@ -100,6 +100,22 @@ def test_a_backfill_resumes_at_the_half_written_year(spark, warehouse, caplog):
     assert caplog.messages == [f"Backfill of {year} {event}" for year in (2022, 2023) for event in events]
 
 
+def test_a_backfill_reads_its_source_once_for_all_years(spark, warehouse):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    quotes = quote_table(spark, [row for year in range(2019, 2023) for row in in_year(year)])
+    arguments = ticker_list(spark, "AAA"), 2020, 2023
+    quote_ingest.backfill_quotes(warehouse, quotes.mapInArrow(counted, quotes.schema), *arguments)
+    summary = quote_ingest.backfill_summary(warehouse, *arguments)
+    assert values(summary, "year", "n_rows") == [(2020, 2), (2021, 2), (2022, 2), (2023, 0)]
+    assert n_read.value == 8
+
+
 def test_a_grown_list_lands_only_its_new_symbols_and_refreshes_the_ladder(spark, warehouse):
     def run(iv, *symbols):
         source = quote_table(spark, in_year(2020, iv=iv) + in_year(2020, iv=iv, symbol="BBB", stocks_id=2))

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from volmill import schemas
 from volmill.operators.dedup import combine_symbols, dedup_quotes, stack, without_keys_of
-from volmill.operators.pulls import Pull, pulled_quotes, within_pull
+from volmill.operators.pulls import Pull, extract_chain, pulled_quotes
 from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
 from volmill.sources import files
 from volmill.sources.pull_outputs import PullOutput
-from volmill.sources.scratch import materialize
+from volmill.sources.scratch import Scratch, materialize
 from volmill.sources.tables import COMPRESSION, append_new, distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
@@ -108,31 +108,40 @@ def backfill_quotes(
     """Land one pull per calendar year, for the listed symbols that it has not finished, or all with ``overwrite``.
 
     Each ticker list is stored once, and a year names the lists whose files are all committed. So a list that has
-    grown lands only its new symbols. One narrow scan first finds the years that the source has anything for, so
-    the others cost no pass over it.
+    grown lands only its new symbols. The source is scanned once, however it is laid out: what the unfinished years
+    select is set aside with a folder per year, and each year is landed from its own.
     """
     spark, outputs = warehouse.spark, yearly_outputs(warehouse, first_year, last_year)
     universe = materialize(symbol_universe(tickers, "options"))
     list_id, lists = _list_id(universe), warehouse.path("_progress", "ticker_lists")
-    pending = [year for year, output in outputs.items() if overwrite or list_id not in output.finished_lists()]
+    finished = {year: set(() if overwrite else output.finished_lists()) for year, output in outputs.items()}
+    pending = [year for year in outputs if list_id not in finished[year]]
     if not pending:
         return
     if not files.is_marked(spark, f"{lists}/{list_id}"):
         write_table(universe, lists, list_id)
         files.mark(spark, f"{lists}/{list_id}")
 
-    quotes = source.select(*schemas.QUOTES.names)
+    def symbols_outside(list_ids: set[str]) -> DataFrame:
+        if not list_ids:
+            return universe
+        listed = spark.read.schema(universe.schema).parquet(*(f"{lists}/{other}" for other in list_ids))
+        return universe.join(listed, "symbol", "left_anti")
+
     span = replace(outputs[pending[0]].pull, end=outputs[pending[-1]].pull.end)
-    offered = {row[0] for row in within_pull(quotes, span).select(F.year("c_date")).distinct().collect()}
-    for year in pending:
-        log.info("Backfill of %d started", year)
-        output, missing = outputs[year], universe
-        if year in offered or (overwrite and output.is_started()):
-            if not overwrite and (done := [f"{lists}/{other}" for other in output.finished_lists()]):
-                missing = universe.join(spark.read.schema(universe.schema).parquet(*done), "symbol", "left_anti")
-            output.replace_symbols(pulled_quotes(quotes, missing, output.pull), missing)
-        output.finish(list_id)
-        log.info("Backfill of %d finished", year)
+    wanted = symbols_outside(set.intersection(*(finished[year] for year in pending)))
+    selected = extract_chain(source.select(*schemas.QUOTES.names), wanted, span).withColumn("year", F.year("c_date"))
+    with Scratch(spark) as scratch:
+        by_year = scratch.table(selected.where(F.col("year").isin(pending)), partition_by=["year"])
+        offered = {row.year for row in by_year.select("year").distinct().collect()}
+        for year in pending:
+            log.info("Backfill of %d started", year)
+            output = outputs[year]
+            if year in offered or (overwrite and output.is_started()):
+                quotes, missing = by_year.where(F.col("year") == year).drop("year"), symbols_outside(finished[year])
+                output.replace_symbols(pulled_quotes(quotes, missing, output.pull), missing)
+            output.finish(list_id)
+            log.info("Backfill of %d finished", year)
 
 
 def backfill_version(warehouse: Warehouse, first_year: int, last_year: int) -> str:

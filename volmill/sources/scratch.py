@@ -2,6 +2,7 @@
 
 import itertools
 import tempfile
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +42,11 @@ class Scratch:
         self._folder = _own_folder(spark, "tables")
         self._numbers = itertools.count()
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once into a table and read that. The shuffle files behind it are released at once."""
         spark, path = rows.sparkSession, f"{self._folder.path}/{next(self._numbers)}"
         with temporary_setting(spark, RELEASE_SHUFFLES, "true"):
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=list(partition_by))
         return spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:
