@@ -1,8 +1,10 @@
 """Streams under late data, reordered batches and a failure between storing a batch and saving its progress."""
 
+import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import (
@@ -25,6 +27,7 @@ from volmill.operators.realized import realized_vol
 from volmill.sources.tables import MAX_WRITES_PER_DAY
 from volmill.streaming.bars import ActivityRuns, BarIngest, BucketCloses, RealizedVol
 from volmill.streaming.quotes import CurveHeaders, FirstCopies, LoadCoverage, OptionPairs
+from volmill.streaming.runner import within_reach
 
 
 @pytest.fixture
@@ -81,6 +84,25 @@ def test_a_late_row_leaves_the_other_days_of_its_month_alone(spark, warehouse):
     assert values(daily.result().where("k = 1"), "n_buckets") == [1, 2]
 
 
+def test_a_small_batch_searches_only_its_own_stretch_of_a_sorted_day(spark, warehouse, capsys):
+    def quotes(*ids):
+        return quote_table(spark, [quote(stocks_id=stocks_id) for stocks_id in ids])
+
+    job = FirstCopies(warehouse)
+    job.store(quotes(5, 1, None, 4, 2, 3), 0)
+    (path,) = data_files(job.quotes.path)
+    assert pq.ParquetFile(path).read()["stocks_id"].to_pylist() == [None, 1, 2, 3, 4, 5]
+
+    searched = within_reach(job.quotes.read(), quotes(3, 2), "stocks_id")
+    searched.explain("formatted")
+    assert "LessThanOrEqual(stocks_id,3)" in re.search("PushedFilters: (.*)", capsys.readouterr().out)[1]
+    assert values(searched, "stocks_id") == [None, 2, 3]
+
+    job.store(quotes(None), 1)
+    job.store(quotes(5, 6), 2)
+    assert values(job.result(), "stocks_id") == [None, 1, 2, 3, 4, 5, 6]
+
+
 def test_the_files_of_a_day_stay_few_over_many_batches(spark, warehouse):
     stored, days = FirstCopies(warehouse).quotes, [quote()["c_date"]]
     for batch_id in range(50):

@@ -14,7 +14,7 @@ from volmill.schemas import SYMBOL_DAY
 from volmill.sources.scratch import materialize
 from volmill.sources.tables import distinct_days
 from volmill.sources.warehouse import Warehouse
-from volmill.streaming.runner import StreamJob
+from volmill.streaming.runner import StreamJob, within_reach
 
 
 class BarStream(StreamJob):
@@ -33,12 +33,12 @@ class RealizedVol(BarStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.closes = self._batch_table("closes", schemas.MINUTE_CLOSES, "trade_date")
+        self.closes = self._batch_table("closes", schemas.MINUTE_CLOSES, "trade_date", "symbol")
         self.daily = self._dated_table("daily", schemas.REALIZED_VOL, "trade_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch.where(ANCHORED_MEAN.session.contains()), "trade_date")
-        earlier = self.closes.begin(batch_id, days)
+        earlier = within_reach(self.closes.begin(batch_id, days), batch, "symbol")
         arrived = self.closes.add(minute_closes(batch, [ANCHORED_MEAN.session]), batch_id, days)
         touched = arrived.select(*SYMBOL_DAY).distinct()
         closes = arrived.unionByName(earlier.join(touched, list(SYMBOL_DAY), "left_semi"))

@@ -16,7 +16,7 @@ from volmill.sources import files
 from volmill.sources.tables import distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
-from volmill.streaming.runner import StreamJob
+from volmill.streaming.runner import StreamJob, within_reach
 
 MAX_STATE_STORES = 64
 
@@ -29,11 +29,11 @@ class FirstCopies(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.quotes = self._batch_table("quotes", schemas.QUOTES, "c_date")
+        self.quotes = self._batch_table("quotes", schemas.QUOTES, "c_date", "stocks_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "c_date")
-        seen = self.quotes.begin(batch_id, days)
+        seen = within_reach(self.quotes.begin(batch_id, days), batch, "stocks_id")
         self.quotes.add(first_unseen(batch, seen, QUOTE_KEY, ["ingest_seq"]), batch_id, days)
 
     def result(self) -> DataFrame:
@@ -52,12 +52,12 @@ class OptionPairs(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.legs = self._batch_table("legs", schemas.LEGS, "c_date")
+        self.legs = self._batch_table("legs", schemas.LEGS, "c_date", "stocks_id")
         self.pairs = self._batch_table("pairs", schemas.PAIRS, "c_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "c_date")
-        waiting = self.legs.begin(batch_id, days)
+        waiting = within_reach(self.legs.begin(batch_id, days), batch, "stocks_id")
         arrived = self.legs.add(first_legs(batch).join(waiting, list(LEG_KEY), "left_anti"), batch_id, days)
         partners = waiting.join(arrived.select(*STRIKE_KEY), list(STRIKE_KEY), "left_semi")
         self.pairs.begin(batch_id, days)
@@ -78,12 +78,12 @@ class CurveHeaders(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.legs = self._batch_table("legs", schemas.LEGS, "c_date")
+        self.legs = self._batch_table("legs", schemas.LEGS, "c_date", "stocks_id")
         self.headers = self._dated_table("headers", schemas.CURVE_HEADERS, "c_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "c_date")
-        earlier = self.legs.begin(batch_id, days)
+        earlier = within_reach(self.legs.begin(batch_id, days), batch, "stocks_id")
         arrived = self.legs.add(first_legs(batch), batch_id, days)
         touched = arrived.select(*CURVE_KEY).distinct()
         legs = arrived.unionByName(earlier.join(touched, list(CURVE_KEY), "left_semi"))

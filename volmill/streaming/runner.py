@@ -37,8 +37,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
-    def _batch_table(self, name: str, schema: StructType, date_column: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", columns(schema, batch_id=LONG), date_column)
+    def _batch_table(self, name: str, schema: StructType, date_column: str, *sort_by: str) -> BatchTable:
+        stored = columns(schema, batch_id=LONG)
+        return BatchTable(self.spark, f"{self.folder}/{name}", stored, date_column, sort_by=sort_by)
 
     def _dated_table(self, name: str, schema: StructType, date_column: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column)
@@ -66,6 +67,16 @@ class StreamJob(ABC):
         self._launch(inbox, max_files_per_batch, availableNow=True).awaitTermination()
 
 
+def within_reach(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` is null or lies between the least and the greatest of the batch.
+
+    The test reaches the scan. In files sorted by the key, a batch with a few late rows thus reads only the pages
+    around them, and not their whole day.
+    """
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(least), F.lit(greatest)) | F.isnull(key))
+
+
 def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int = 3) -> DataFrame:
     """Feed a stored table through a new job as several deliveries, and return the job's result.
 
