@@ -10,11 +10,18 @@ from volmill.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, whose generated code is gone before the optimizing compiler would pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     # A zone that is neither UTC nor the exchange's exposes any dependence on the session's time zone.
-    settings = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.driver.memory": "3g"}
+    settings = {
+        "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    }
     session = build_session("volmill-tests", local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
