@@ -84,6 +84,22 @@ def test_a_late_row_leaves_the_other_days_of_its_month_alone(spark, warehouse):
     assert values(daily.result().where("k = 1"), "n_buckets") == [1, 2]
 
 
+@pytest.mark.parametrize("kind, results", [(RealizedVol, "daily"), (BucketCloses, "buckets"), (ActivityRuns, "runs")])
+def test_a_late_bar_rewrites_one_key_bucket_of_its_day(spark, warehouse, kind, results):
+    job = kind(warehouse)
+    job.store(job.prepare(bar_table(spark, [bar("2025-01-06T10:00", 1.0, name) for name in "ABCDEFGH"])), 0)
+    before, n_rows = data_files(getattr(job, results).path), job.result().count()
+    job.store(job.prepare(bar_table(spark, [bar("2025-01-06T10:01", 2.0, "A")])), 1)
+    assert len(before) > 1 and len(before.items() - data_files(getattr(job, results).path).items()) == 1
+    assert job.result().count() == n_rows
+
+
+def test_a_job_keeps_its_number_of_key_buckets(warehouse, monkeypatch):
+    first = CurveHeaders(warehouse).headers.n_buckets
+    monkeypatch.setattr("volmill.streaming.runner.CORES_PER_KEY_BUCKET", 1)
+    assert CurveHeaders(warehouse).headers.n_buckets == first
+
+
 def test_a_small_batch_searches_only_its_own_stretch_of_a_sorted_day(spark, warehouse, capsys):
     def quotes(*ids):
         return quote_table(spark, [quote(stocks_id=stocks_id) for stocks_id in ids])

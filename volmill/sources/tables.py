@@ -3,10 +3,11 @@
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,11 +111,14 @@ class DatePartitioned:
         values = (path.rpartition(prefix)[2].partition("/")[0] for path in paths)
         return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
 
+    def _data_folders(self, stored_periods: set[Day]) -> list[str]:
+        return sorted(map(self.folder, stored_periods))
+
     def _scan(self, periods: set[Day]) -> DataFrame:
-        if not periods:
+        if not (folders := self._data_folders(periods)):
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(map(self.folder, periods))).select(*self.schema.names)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of some days, in which case other periods' files are not even listed."""
@@ -163,7 +167,7 @@ class DatedTable(DatePartitioned):
         self._swap_in(rows, periods)
 
     def _swap_in(self, rows: DataFrame, periods: Iterable[Day]) -> None:
-        folders = [self.folder(period) for period in self.periods() & set(periods)]
+        folders = self._data_folders(self.periods() & set(periods))
         old_files = {folder: files.matching(self.spark, f"{folder}/*.parquet") for folder in folders}
         self._write(rows, "overwrite")
         for folder, paths in old_files.items():
@@ -195,7 +199,7 @@ class DatedTable(DatePartitioned):
             revision.remove()
             raise
         note = {"periods": [period and period.isoformat() for period in periods], "batch_id": batch_id}
-        files.write_text(self.spark, f"{revision.path}/note.json", json.dumps(note))
+        files.write_text(self.spark, f"{revision.path}/note.json", json.dumps(note | {"view": self._view}))
         files.mark(self.spark, revision.path, "saved")
         self._publish(revision.path)
         revision.remove()
@@ -204,10 +208,16 @@ class DatedTable(DatePartitioned):
     def _batches(self) -> str:
         return f"{self.path}/_applied_batches"
 
+    @property
+    def _view(self) -> dict:
+        """The fields that narrow this object to a part of the table. A revision is completed within its own part."""
+        return {}
+
     def _publish(self, revision: str) -> None:
         note = json.loads(files.read_text(self.spark, f"{revision}/note.json"))
         rows = self.spark.read.schema(self.schema).parquet(f"{revision}/rows")
-        self._swap_in(rows, [period and date.fromisoformat(period) for period in note["periods"]])
+        periods = [period and date.fromisoformat(period) for period in note["periods"]]
+        replace(self, **note.get("view", {}))._swap_in(rows, periods)
         if note["batch_id"] is not None:
             files.mark(self.spark, self._batches, str(note["batch_id"]))
         files.mark(self.spark, revision)
@@ -219,6 +229,38 @@ class DatedTable(DatePartitioned):
                 self._publish(revision)
 
 
+@dataclass(frozen=True, kw_only=True)
+class BucketedTable(DatedTable):
+    """A table whose days are cut into ``n_buckets`` folders by a hash of ``key``. That number must never change.
+
+    With ``buckets`` it is a view of just those folders: reading and rewriting a day leave the others unopened.
+    """
+
+    key: str
+    n_buckets: int
+    buckets: Sequence[int] | None = None
+
+    def for_keys_of(self, rows: DataFrame) -> Self:
+        """The view of the buckets that hold the keys of these rows. Only rows of its buckets may be written to it."""
+        return replace(self, buckets=[row[0] for row in rows.select(self._bucket).distinct().collect()])
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key).cast(self.schema[self.key].dataType)), F.lit(self.n_buckets))
+
+    @property
+    def _view(self) -> dict:
+        return {"buckets": self.buckets}
+
+    def _data_folders(self, stored_periods: set[Day]) -> list[str]:
+        numbers = "*" if self.buckets is None else "{" + ",".join(map(str, self.buckets)) + "}"
+        days = super()._data_folders(stored_periods)
+        return [folder for day in days for folder in files.matching(self.spark, f"{day}/key_bucket={numbers}")]
+
+    def _write(self, rows: DataFrame, mode: str, *subfolders: str) -> None:
+        super()._write(rows.withColumn("key_bucket", self._bucket), mode, "key_bucket", *subfolders)
+
+
 class BatchTable(DatedTable):
     """A table that a stream appends to, with a column for the ``batch_id`` that brought each row."""
 

@@ -34,7 +34,7 @@ class RealizedVol(BarStream):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.closes = self._batch_table("closes", schemas.MINUTE_CLOSES, "trade_date", "symbol")
-        self.daily = self._dated_table("daily", schemas.REALIZED_VOL, "trade_date")
+        self.daily = self._result_table("daily", schemas.REALIZED_VOL, "trade_date", "symbol")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch.where(ANCHORED_MEAN.session.contains()), "trade_date")
@@ -42,7 +42,7 @@ class RealizedVol(BarStream):
         arrived = self.closes.add(minute_closes(batch, [ANCHORED_MEAN.session]), batch_id, days)
         touched = arrived.select(*SYMBOL_DAY).distinct()
         closes = arrived.unionByName(earlier.join(touched, list(SYMBOL_DAY), "left_semi"))
-        self.daily.upsert(realized_vol(closes, ANCHORED_MEAN), touched, days)
+        self.daily.for_keys_of(arrived).upsert(realized_vol(closes, ANCHORED_MEAN), touched, days)
 
     def result(self) -> DataFrame:
         return self.daily.read()
@@ -55,13 +55,13 @@ class BucketCloses(BarStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.buckets = self._dated_table("buckets", schemas.BUCKET_CLOSES, "trade_date")
+        self.buckets = self._result_table("buckets", schemas.BUCKET_CLOSES, "trade_date", "symbol")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         def merged(stored: DataFrame) -> DataFrame:
             return merge_latest_closes(stored.unionByName(latest_closes(batch)))
 
-        self.buckets.revise(distinct_days(batch, "trade_date"), merged, batch_id)
+        self.buckets.for_keys_of(batch).revise(distinct_days(batch, "trade_date"), merged, batch_id)
 
     def result(self) -> DataFrame:
         return self.buckets.read().drop("trade_date")
@@ -82,17 +82,18 @@ class ActivityRuns(BarStream):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.runs = self._dated_table("runs", schemas.ACTIVITY_RUNS, "end_date")
+        self.runs = self._result_table("runs", schemas.ACTIVITY_RUNS, "end_date", "symbol")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         reach = batch.selectExpr(f"explode(array(epoch_ms - {MAX_PAUSE_MS}, epoch_ms + {MAX_PAUSE_MS})) AS instant")
         days = distinct_days(reach.withColumn("day", _local_day("instant")), "day")
         if not days:
             return
-        later = self.runs.read_periods(day for day in self.runs.periods() - set(days) if day > min(days))
+        runs = self.runs.for_keys_of(batch)
+        later = runs.read_periods(day for day in runs.periods() - set(days) if day > min(days))
         began = _local_day("first_ms")
         days += distinct_days(later.where((began < F.col("end_date")) & (began <= max(days))), "end_date")
-        self.runs.revise(days, lambda stored: merge_runs(stored.unionByName(activity_runs(batch))), batch_id)
+        runs.revise(days, lambda stored: merge_runs(stored.unionByName(activity_runs(batch))), batch_id)
 
     def result(self) -> DataFrame:
         return self.runs.read().drop("end_date")

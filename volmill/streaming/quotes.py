@@ -79,7 +79,7 @@ class CurveHeaders(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.legs = self._batch_table("legs", schemas.LEGS, "c_date", "stocks_id")
-        self.headers = self._dated_table("headers", schemas.CURVE_HEADERS, "c_date")
+        self.headers = self._result_table("headers", schemas.CURVE_HEADERS, "c_date", "stocks_id")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "c_date")
@@ -87,7 +87,7 @@ class CurveHeaders(StreamJob):
         arrived = self.legs.add(first_legs(batch), batch_id, days)
         touched = arrived.select(*CURVE_KEY).distinct()
         legs = arrived.unionByName(earlier.join(touched, list(CURVE_KEY), "left_semi"))
-        self.headers.upsert(headers_from_pairs(pair_legs(legs)), touched, days)
+        self.headers.for_keys_of(arrived).upsert(headers_from_pairs(pair_legs(legs)), touched, days)
 
     def result(self) -> DataFrame:
         return self.headers.read()

@@ -1,5 +1,6 @@
 """Starting a streaming job on a folder, and replaying a stored table through one."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,12 @@ from pyspark.sql.types import StructType
 from volmill.schemas import LONG, columns
 from volmill.sources import files
 from volmill.sources.scratch import scratch_folder
-from volmill.sources.tables import BatchTable, DatedTable
+from volmill.sources.tables import BatchTable, BucketedTable
 from volmill.sources.warehouse import Warehouse
 
+CORES_PER_KEY_BUCKET = 4
+MAX_KEY_BUCKETS = 256
+
 
 class StreamJob(ABC):
     """A stream over a folder of Parquet files. Its tables and progress lie in ``streams/<name>``."""
@@ -41,8 +45,17 @@ class StreamJob(ABC):
         stored = columns(schema, batch_id=LONG)
         return BatchTable(self.spark, f"{self.folder}/{name}", stored, date_column, sort_by=sort_by)
 
-    def _dated_table(self, name: str, schema: StructType, date_column: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date_column)
+    def _result_table(self, name: str, schema: StructType, date_column: str, key: str) -> BucketedTable:
+        path = f"{self.folder}/{name}"
+        return BucketedTable(self.spark, path, schema, date_column, key=key, n_buckets=self._n_key_buckets())
+
+    def _n_key_buckets(self) -> int:
+        """The number suits the cluster that the job is first created on, and is noted so that it holds for life."""
+        note = f"{self.folder}/_key_buckets"
+        if not (files.exists(self.spark, note) and files.read_text(self.spark, note)):
+            suitable = math.ceil(self.spark.sparkContext.defaultParallelism / CORES_PER_KEY_BUCKET)
+            files.write_text(self.spark, note, str(min(suitable, MAX_KEY_BUCKETS)))
+        return int(files.read_text(self.spark, note))
 
     def _launch(self, inbox: str, max_files_per_batch: int | None, **trigger) -> StreamingQuery:
         # Without a generous age limit, Spark would ignore a late file that kept its old modification time.
