@@ -26,6 +26,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path or pattern with its file system, from the root on."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def literal(path: str) -> str:
     """A pattern that matches only ``path``. Spark's readers treat every path as a pattern."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
