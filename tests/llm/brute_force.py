@@ -1,6 +1,8 @@
 """The results of the text operators, computed in the plainest way on one machine."""
 
+import hashlib
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -53,3 +55,74 @@ def cosine_components(rows, threshold):
     is_link = (vectors @ vectors.T >= threshold) & (labels == labels[:, None]) & (ids != ids[:, None])
     roots = components(ids.tolist(), ids[np.argwhere(is_link)].tolist())
     return sorted((vec_id, n_links, roots[vec_id]) for vec_id, n_links in zip(ids.tolist(), is_link.sum(1).tolist()))
+
+
+def sha256(text):
+    """The hex digest of a text."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def leaf_of(fields):
+    """The manifest's hash of one row."""
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in fields))
+
+
+def _tree(hashes, fan_out):
+    """The top of a tree, and for each of its bottom nodes the siblings to its left and right on every level."""
+    paths, places = [[] for _ in hashes], range(len(hashes))
+    while len(hashes) > 1:
+        for path, place in zip(paths, places):
+            start = place - place % fan_out
+            path.append(("".join(hashes[start:place]), "".join(hashes[place + 1 : start + fan_out])))
+        hashes = [sha256("".join(hashes[start : start + fan_out])) for start in range(0, len(hashes), fan_out)]
+        places = [place // fan_out for place in places]
+    return hashes[0], paths
+
+
+def merkle_proofs(rows, fan_out=16, shown=lambda row: row):
+    """Per row that starts with id and source: id, leaf, subroot, root, proof, and the root that ``shown`` folds to."""
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is None, row[0], leaf_of(row))):
+        by_source[row[1]].append(row)
+    sources = sorted(by_source, key=lambda source: (source is not None, (source or "").encode()))
+    trees = [_tree([leaf_of(row) for row in by_source[source]], fan_out) for source in sources]
+    (root, upper_paths), results = _tree([subroot for subroot, _ in trees], fan_out), []
+    for source, (subroot, paths), upper in zip(sources, trees, upper_paths):
+        for row, lower in zip(by_source[source], paths):
+            folded = leaf_of(shown(row))
+            for left, right in lower + upper:
+                folded = sha256(left + folded + right)
+            proof = bytes.fromhex("".join(left + right for left, right in lower + upper))
+            results.append((row[0], leaf_of(row), subroot, root, proof, folded))
+    return in_order(results)
+
+
+def phrase_counts(rows, max_words=4):
+    """How often each phrase, as a tuple of words, occurs per language in ``(lang, text)``. No words count all words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
+            words = re.findall("[^ \t]+", piece)
+            for start in range(len(words)):
+                for end in range(start, min(start + max_words, len(words)) + 1):
+                    counts["und" if lang is None else lang, tuple(words[start:end])] += 1
+    return counts
+
+
+def collocations(rows, top=2000, min_count=30):
+    """Per language the best phrases: lang, rank, phrase, its count, those of its parts and of all words, and score."""
+    counts, scored, fragments = phrase_counts(rows), defaultdict(list), set()
+    candidates = {key: a for key, a in counts.items() if len(key[1]) >= 2 and a >= min_count}
+    for (lang, words), a in candidates.items():
+        inner = {words[start:end] for start, end in combinations(range(len(words) + 1), 2)} - {words}
+        fragments |= {(lang, part) for part in inner if 100 * a >= 80 * counts[lang, part]}
+    for (lang, words), a in candidates.items():
+        if (lang, words) not in fragments:
+            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            cut = min(cuts, key=lambda sides: 2_000_000 * a // sum(sides))
+            scored[lang].append((" ".join(words), a, *cut, counts[lang, ()], 2_000_000 * a // sum(cut)))
+    return sorted(
+        (lang, rank, *row)
+        for lang, own in scored.items()
+        for rank, row in enumerate(sorted(own, key=lambda row: (-row[-1], -row[1], row[0].encode()))[:top], 1)
+    )

@@ -1,5 +1,6 @@
 """The ready-made text queries on the input tables."""
 
+import base64
 import hashlib
 import re
 import zlib
@@ -11,7 +12,7 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.brute_force import cosine_components, without_repeats
+from tests.llm.brute_force import collocations, cosine_components, without_repeats
 from tests.llm.corpora import rows_of
 from tests.support import assert_same_rows
 from volmill.llm import queries
@@ -118,3 +119,17 @@ def test_embedding_near_copies(spark, data_dir):
     rows = rows_of(queries.read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", "label")
     found = rows_of(queries.embedding_near_copies(spark, data_dir), "vec_id", "n_links", "component_id")
     assert found == cosine_components(rows, 0.98)
+
+
+def test_phrase_collocations(spark, data_dir):
+    expected = collocations(rows_of(queries.read_table(spark, data_dir), "lang", "text"))
+    assert expected and rows_of(queries.phrase_collocations(spark, data_dir), "*") == expected
+
+
+def test_page_archive(spark, data_dir):
+    expected, first_ids = [], {}
+    for page_id, url, html in rows_of(queries.read_table(spark, data_dir, "pages"), "page_id", "url", "html"):
+        payload, first = html.encode(), first_ids.setdefault(html, page_id)
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind, url))
+    assert rows_of(queries.page_archive(spark, data_dir), "*") == expected

@@ -10,6 +10,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from volmill.llm.collocations import mine_collocations
 from volmill.llm.columns import text_or_empty
 from volmill.llm.embedding_dedup import embedding_components
 from volmill.llm.exact_dedup import mark_copies
@@ -22,7 +23,10 @@ from volmill.llm.quality import fit_quality, score_quality
 from volmill.llm.sharding import assign_shards
 from volmill.llm.suffix_dedup import remove_repeated_passages
 from volmill.llm.tokens import Vocabulary
+from volmill.llm.warc import archived_pages, assemble_captures, read_records, resolve_revisits
+from volmill.llm.warc_writer import write_archives
 from volmill.sources.datasets import table_path
+from volmill.sources.scratch import Scratch, materialize, scratch_folder
 
 N_SHARDS = 8
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -122,3 +126,18 @@ def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component under a Jaccard similarity of 0.8 between five-word shingles."""
     return jaccard_components(read_table(spark, data_dir))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most cohesive phrases of two to four words among those that occur 30 times."""
+    return mine_collocations(read_table(spark, data_dir))
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from WARC archives in which equal payloads are stored once."""
+    folder = f"{scratch_folder(spark, 'archives')}/pages"
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    with Scratch(spark) as scratch:
+        captures = assemble_captures(scratch.table(read_records(spark, folder)))
+        resolved = resolve_revisits(materialize(archived_pages(captures).drop("payload")))
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
