@@ -121,6 +121,19 @@ def test_nearly_equal_strikes_keep_their_slope_and_only_equal_ones_have_none(spa
     assert list(slopes.values()) == pytest.approx(exact, abs=1e-12)
 
 
+@pytest.mark.parametrize("n_parts", [1, 16])
+def test_a_wide_curve_has_the_exact_slope_however_it_is_parted(spark, n_parts):
+    dice = random.Random(8)
+    crowded = (0.25 + dice.random() * 1e-9 for _ in range(3000))
+    points = [(x, x + dice.random() * 1e-9, 10 ** dice.uniform(-4, 3)) for x in crowded]
+    rows = [{"tau": 1.0, "x": x, "ivol_mid": y, "half_spread_norm": h} for x, y, h in points]
+    terms = [(Fraction(10 * x), Fraction(y), Fraction(1 / (h * h + 1e-6))) for x, y, h in points]
+    centre = sum(w * x for x, _, w in terms) / sum(w for *_, w in terms)
+    exact = sum(w * (x - centre) * y for x, y, w in terms) / sum(w * (x - centre) ** 2 for x, _, w in terms)
+    slopes = curves.smile_slope(table(spark, rows, schemas.PAIRS).repartition(n_parts))
+    assert values(slopes, "slope") == [pytest.approx(float(exact), abs=1e-12)]
+
+
 def test_headers_ignore_row_order_partitioning_and_later_copies(spark):
     once = quote_table(spark, three_strikes())
     shuffled = quote_table(spark, three_strikes() * 50).repartition(7)

@@ -35,15 +35,11 @@ def explain(capsys):
     return run
 
 
-def test_headers_take_one_scan_and_no_window(quotes, explain):
-    headers = curves.headers_from_pairs(option_pairs(quotes))
-    steps, text = explain(headers)
-    assert steps[steps.index("Exchange") - 1] == "HashAggregate"
-    assert not re.search("Python|SortAggregate|Window", " ".join(steps))
+def test_headers_take_one_scan_and_no_join_or_window(quotes, explain):
+    steps, text = explain(curves.headers_from_pairs(option_pairs(quotes)))
+    assert steps.count("Scan") == 1 and steps[steps.index("Exchange") - 1] == "HashAggregate"
+    assert not re.search("Python|SortAggregate|Window|Join", " ".join(steps))
     assert "option_symbol" not in text
-    headers.collect()
-    as_run = explain(headers)[1].partition("== Initial Plan ==")[0]
-    assert as_run.count("Scan parquet") == 1 and "ReusedExchange" in as_run
 
 
 def test_all_intervals_share_one_scan_and_two_shuffles(bars, explain):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from volmill.functions import ColumnOrName, as_column
 from volmill.functions.numeric import square
+from volmill.functions.regression import merged_moments, moments_of, slope_of
 from volmill.schemas import ATM, ATM_PANEL, CURVE_HEADERS, CURVE_KEY
 
 # The smile model: its reach in log-moneyness, the scale of its regressor and the floor of a squared spread.
@@ -16,24 +17,31 @@ SPREAD_FLOOR = 1e-6
 TIGHT_SPREAD = 0.05
 STRIKE_GRID_PCT = (80, 85, 90, 95, 100, 105, 110, 115, 120)
 
+# Named values of a curve: each as SQL for one pair, and as the aggregate that merges pairs or parts alike.
+Terms = dict[str, tuple[str, str]]
+
 
 def scaled_moneyness(x: ColumnOrName, tau: ColumnOrName = "tau") -> Column:
     """Log-moneyness per root of time, which makes the slopes of different expiries comparable."""
     return MONEYNESS_SCALE / F.sqrt(tau) * as_column(x)
 
 
-def _bracket_aggregates() -> list[Column]:
+def _bracket_terms() -> Terms:
     """The nearest pair on each side of spot, and a pair exactly at spot. Each pair uses its own spot."""
-    values = ["min(IF(k = s, ivol_mid, NULL)) AS iv_exact"]
+    terms = {"iv_exact": ("IF(k = s, ivol_mid, NULL)", "min(iv_exact)")}
     for side, nearest, test in (("below", "max", "k <= s"), ("above", "min", "k >= s")):
-        strike = f"IF({test}, k, NULL)"
-        values += [
-            f"{nearest}({strike}) AS k_{side}",
-            f"{nearest}_by(ivol_mid, {strike}) AS iv_{side}",
-            f"{nearest}_by(s, {strike}) AS s_{side}",
-            f"{nearest}_by(tau, {strike}) AS tau_{side}",
-        ]
-    return [F.expr(value) for value in values]
+        terms[f"k_{side}"] = f"IF({test}, k, NULL)", f"{nearest}(k_{side})"
+        for name, value in (("iv", "ivol_mid"), ("s", "s"), ("tau", "tau")):
+            terms[f"{name}_{side}"] = value, f"{nearest}_by({name}_{side}, k_{side})"
+    return terms
+
+
+def _with_terms(pairs: DataFrame, terms: Terms) -> DataFrame:
+    return pairs.selectExpr("*", *(f"{value} AS {name}" for name, (value, _) in terms.items()))
+
+
+def _merges(terms: Terms) -> list[Column]:
+    return [F.expr(f"{merge} AS {name}") for name, (_, merge) in terms.items()]
 
 
 def _with_atm(brackets: DataFrame) -> DataFrame:
@@ -46,9 +54,10 @@ def _with_atm(brackets: DataFrame) -> DataFrame:
     )
 
 
-def strike_brackets(pairs: DataFrame) -> DataFrame:
+def strike_brackets(pairs: DataFrame, **extra: Column) -> DataFrame:
     """Per curve, the strike, volatility, spot and time of the pairs just below and just above spot."""
-    return pairs.groupBy(*CURVE_KEY).agg(*_bracket_aggregates())
+    terms, others = _bracket_terms(), [value.alias(name) for name, value in extra.items()]
+    return _with_terms(pairs, terms).groupBy(*CURVE_KEY).agg(*_merges(terms), *others)
 
 
 def atm_vol(pairs: DataFrame, **extra: Column) -> DataFrame:
@@ -56,8 +65,7 @@ def atm_vol(pairs: DataFrame, **extra: Column) -> DataFrame:
 
     Any ``extra`` aggregates of the curve's pairs are computed in the same pass.
     """
-    aggregates = [*_bracket_aggregates(), *(value.alias(name) for name, value in extra.items())]
-    return _with_atm(pairs.groupBy(*CURVE_KEY).agg(*aggregates)).select(*ATM.names, *extra)
+    return _with_atm(strike_brackets(pairs, **extra)).select(*ATM.names, *extra)
 
 
 def atm_bracketed(pairs: DataFrame) -> DataFrame:
@@ -83,33 +91,24 @@ def relative_to_atm(points: DataFrame, atm: DataFrame) -> DataFrame:
     return attached.selectExpr(*CURVE_KEY, "k", "ivol_mid", "x_scaled", "ivol_mid - iv_atm AS y", "weight")
 
 
-def _fit_smiles(pairs: DataFrame, max_abs_x: float, *aggregates: Column) -> DataFrame:
-    """Weighted least squares with an intercept, per curve, beside any other aggregates of its pairs.
+def _fit_smiles(pairs: DataFrame, max_abs_x: float, terms: Terms) -> DataFrame:
+    """Weighted least squares with an intercept, per curve, beside any other ``terms``, in one pass over the pairs.
 
-    Points are measured from their curve's heaviest one, which a first aggregate finds. That keeps all digits when
-    strikes nearly coincide, and when weights span so many orders of magnitude that the rounding error of a heavy
-    point would drown the light ones. The fit then needs only sums, so a curve of any width is combined in parts.
+    A curve's points in one input partition make a part, so a part is bounded however wide the curve is. Each part is
+    reduced to its centred moments, and those are merged.
 
     An intercept absorbs any constant, so the at-the-money volatility need not be subtracted first.
     """
-    near = F.abs("x") <= max_abs_x
-    points = pairs.withColumns({"x_scaled": F.when(near, scaled_moneyness("x")), "w": F.when(near, quote_weight())})
-    origins = points.groupBy([F.col(name).alias(f"origin_{name}") for name in CURVE_KEY]).agg(
-        F.max_by("x_scaled", "w").alias("origin_x"), F.max_by("ivol_mid", "w").alias("origin_y")
-    )
-    sums = [F.expr(f"sum({' * '.join(factors)}) AS {factors}") for factors in ("w", "wu", "wv", "wuu", "wuv")]
-    return (
-        points.join(origins, [F.col(name).eqNullSafe(F.col(f"origin_{name}")) for name in CURVE_KEY])
-        .withColumns({"u": F.expr("x_scaled - origin_x"), "v": F.expr("ivol_mid - origin_y")})
-        .groupBy(*CURVE_KEY)
-        .agg(*sums, *aggregates)
-        .withColumn("slope", F.expr("try_divide(wuv - wu * try_divide(wv, w), wuu - wu * try_divide(wu, w))"))
-    )
+    point = F.struct(quote_weight().alias("w"), scaled_moneyness("x").alias("x"), F.col("ivol_mid").alias("y"))
+    placed = {"point": F.when(F.abs("x") <= max_abs_x, point), "part": F.spark_partition_id()}
+    parts = _with_terms(pairs, terms).withColumns(placed).groupBy(*CURVE_KEY, "part")
+    curves = parts.agg(moments_of("point").alias("moments"), *_merges(terms)).groupBy(*CURVE_KEY)
+    return curves.agg(merged_moments("moments").alias("all"), *_merges(terms)).withColumn("slope", slope_of("all"))
 
 
 def smile_slope(pairs: DataFrame, max_abs_x: float = NEAR_THE_MONEY) -> DataFrame:
     """The smile's slope for each curve with a pair near the money; null if all of those share one ``x``."""
-    return _fit_smiles(pairs.where(F.abs("x") <= max_abs_x), max_abs_x).select(*CURVE_KEY, "slope")
+    return _fit_smiles(pairs.where(F.abs("x") <= max_abs_x), max_abs_x, {}).select(*CURVE_KEY, "slope")
 
 
 def curve_headers(atm: DataFrame, slopes: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def curve_headers(atm: DataFrame, slopes: DataFrame) -> DataFrame:
 
 def headers_from_pairs(pairs: DataFrame, max_abs_x: float = NEAR_THE_MONEY) -> DataFrame:
     """The same headers straight from the pairs, for callers that store neither table in between."""
-    return _with_atm(_fit_smiles(pairs, max_abs_x, *_bracket_aggregates())).select(*CURVE_HEADERS.names)
+    return _with_atm(_fit_smiles(pairs, max_abs_x, _bracket_terms())).select(*CURVE_HEADERS.names)
 
 
 def atm_panel(pairs: DataFrame, tight: float = TIGHT_SPREAD) -> DataFrame:
@@ -128,12 +127,15 @@ def atm_panel(pairs: DataFrame, tight: float = TIGHT_SPREAD) -> DataFrame:
     Counting the spreads on each side of the limit settles that without sorting them, in the same aggregate as the
     header. On a draw, the median is the mean of the two spreads next to the limit.
     """
-    spread = F.col("half_spread_norm")
-    within, beyond = F.when(spread <= tight, spread), F.when(spread > tight, spread)
-    lead = F.count(within) - F.count(beyond)
-    is_tight = (lead > 0) | ((lead == 0) & ((F.max(within) + F.min(beyond)) / 2 <= tight))
-    curves = _fit_smiles(pairs, NEAR_THE_MONEY, *_bracket_aggregates(), is_tight.eqNullSafe(True).alias("is_tight"))
-    return _with_atm(curves).select(*ATM_PANEL.names)
+    is_within = f"half_spread_norm <= double('{tight}')"
+    spreads = {
+        "lead": (f"2 * int({is_within}) - 1", "sum(lead)"),
+        "widest_within": (f"IF({is_within}, half_spread_norm, NULL)", "max(widest_within)"),
+        "narrowest_beyond": (f"IF({is_within}, NULL, half_spread_norm)", "min(narrowest_beyond)"),
+    }
+    is_tight = F.expr("lead > 0") | (F.expr("lead = 0") & (F.expr("(widest_within + narrowest_beyond) / 2") <= tight))
+    curves = _with_atm(_fit_smiles(pairs, NEAR_THE_MONEY, _bracket_terms() | spreads))
+    return curves.withColumn("is_tight", is_tight.eqNullSafe(True)).select(*ATM_PANEL.names)
 
 
 def header_iv(x: ColumnOrName) -> Column:
