@@ -1,11 +1,15 @@
 """Black-Scholes implied volatility as a vectorized column function. Spark has no normal distribution."""
 
+import math
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from volmill.functions import ColumnOrName, as_column
+from volmill.functions.numeric import square
 
 RISK_FREE_RATE = 0.04
 VOL_RANGE = (0.01, 5.0)
@@ -42,6 +46,18 @@ def normal_cdf(x: np.ndarray) -> np.ndarray:
     return np.where(x > 0, 1 - tail, tail)
 
 
+def density(x: ColumnOrName) -> Column:
+    """The standard normal density of a column."""
+    return F.exp(-square(x) / 2) / math.sqrt(2 * math.pi)
+
+
+def cumulative(x: Column) -> Column:
+    """``normal_cdf`` of a column, in plain expressions that need no Python."""
+    size = F.least(F.abs(x), F.lit(40.0))
+    above, below = (reduce(lambda sum_, c: sum_ * size + c, terms) for terms in (TAIL_NUMERATOR, TAIL_DENOMINATOR))
+    return 0.5 + F.signum(x) * (0.5 - F.exp(-square(size) / 2) * above / below)
+
+
 def _price_and_vega(vol, sign, strike, years) -> tuple[np.ndarray, np.ndarray]:
     """European price and vega for a spot of 1 and a discounted strike. ``sign`` is 1 for calls, -1 for puts."""
     deviation = vol * np.sqrt(years)
