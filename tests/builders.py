@@ -1,6 +1,7 @@
 """Builders of small input tables. Every ticker, price and file in these tests is made up."""
 
 import gzip
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -102,6 +103,24 @@ def write_parquet(path: Path, rows: Iterable[Mapping], schema: StructType) -> st
     return str(path)
 
 
+def _overwrite(path: Path, content: bytes) -> None:
+    before = path.stat()
+    path.write_bytes(content)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def spoil_unnoticed(path: Path) -> None:
+    """Fill a file with made-up bytes but keep its size and time, so that only opening it can tell."""
+    _overwrite(path, b"\xff" * path.stat().st_size)
+
+
+def spoil_pages(path: Path) -> None:
+    """Do the same to only the data of a Parquet file, so that its footer can still be read."""
+    content = path.read_bytes()
+    footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+    _overwrite(path, footer.rjust(len(content), b"\xff"))
+
+
 def write_bar_file(folder: Path, day: date, *lines: str) -> Path:
     """Store one day of the vendor's folder."""
     path = folder / object_key(day)

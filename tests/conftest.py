@@ -6,6 +6,7 @@ import pytest
 
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from volmill.session import build_session
+from volmill.sources import file_sets
 from volmill.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support")
@@ -46,3 +47,10 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "root"))
+
+
+@pytest.fixture(params=["arrow", "hadoop"])
+def either_file_access(request, monkeypatch):
+    """Runs a test a second time as if only Spark's own readers could reach the files."""
+    if request.param == "hadoop":
+        monkeypatch.setattr(file_sets, "_arrow_reaches", lambda uri: False)

@@ -1,7 +1,8 @@
 """Comparing results, running the SQL statements in DuckDB, and interrupting jobs."""
 
 import itertools
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -10,7 +11,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from volmill.queries import sql_statement
 from volmill.sources.datasets import INPUT_TABLES, table_path
@@ -62,6 +63,18 @@ def data_files(folder: str | Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

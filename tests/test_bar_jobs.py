@@ -13,12 +13,14 @@ from tests.builders import (
     bar_table,
     epoch_seconds,
     holiday_list,
+    spoil_pages,
+    spoil_unnoticed,
     table,
     ticker_list,
     write_bar_file,
     write_parquet,
 )
-from tests.support import assert_same_rows, data_files, stopped_at, values
+from tests.support import assert_same_rows, count_jobs, data_files, stopped_at, values
 from volmill import schemas
 from volmill.functions.time import epoch_outside_dates
 from volmill.operators import realized
@@ -26,9 +28,10 @@ from volmill.operators.bar_lines import BarColumns
 from volmill.operators.bars import normalize_bars
 from volmill.operators.realized import CLOCK_MEAN, OVERNIGHT_SUM
 from volmill.plans import bar_ingest, end_to_end, full_landing, realized_vol
-from volmill.sources import files
+from volmill.sources import bar_folder, files
 from volmill.sources.bar_folder import object_key, read_bar_folder, write_bar_folder
 from volmill.sources.tables import DatedTable
+from volmill.sources.warehouse import Warehouse
 
 MON, TUE, WED, THU, FRI = (date(2025, 2, day) for day in range(10, 15))
 HEADER = "ticker,window_start,close"
@@ -48,6 +51,7 @@ def delivery(spark, vendor):
     return str(vendor), ticker_list(spark, "AAA"), holiday_list(spark), MON, FRI
 
 
+@pytest.mark.usefixtures("either_file_access")
 def test_bad_days_are_reported_and_stop_nothing(warehouse, vendor, delivery):
     write_bar_file(vendor, MON, "c,ticker,t", "1.5,aaa,1739199600000", "n/a,AAA,1739199660000000001", "cut,", "2,ZZZ,3")
     write_bar_file(vendor, TUE, HEADER, line(TUE, "10:00", 1, "ZZZ"))
@@ -68,6 +72,33 @@ def test_bad_days_are_reported_and_stop_nothing(warehouse, vendor, delivery):
     assert source.endswith(object_key(MON)) and text == "cut,"
 
 
+def test_ten_corrupt_files_among_a_hundred_cost_no_further_job(spark, tmp_path, vendor, delivery):
+    days = [day for n in range(140) if (day := MON + timedelta(n)).weekday() < 5]
+    paths = [write_bar_file(vendor, day, HEADER, line(day, "10:00", 1)) for day in days]
+    reports = []
+
+    def load(root):
+        reports.append(bar_ingest.ingest_bars(Warehouse(spark, str(tmp_path / root)), *delivery[:3], MON, days[-1]))
+
+    n_jobs = count_jobs(spark, lambda: load("sound"))
+    # Broken on purpose: cut short, with a wrong checksum, with bad compressed data, no gzip at all, and empty.
+    for path, damage in zip(paths[::10], [0, 1, 2, 3, 4] * 2, strict=True):
+        data = path.read_bytes()
+        path.write_bytes([data[:-12], data[:-8] + bytes(8), data[:10] + b"\xff" * 30, b"text", b""][damage])
+    assert count_jobs(spark, lambda: load("damaged")) == n_jobs
+    assert values(reports[1].where("status = 'ERROR' AND n_rows = 0"), "file_date") == days[::10]
+    assert Warehouse(spark, str(tmp_path / "damaged")).bars().read().count() == 90
+
+
+def test_lines_are_whole_across_blocks_and_under_any_line_end(spark, vendor, monkeypatch):
+    monkeypatch.setattr(bar_folder, "BLOCK_CHARS", 5)
+    text = "\N{BYTE ORDER MARK}ticker,c\r\nA,1\r\n\n\nÉÉÉÉÉÉÉ,2\rB,345\n\nC,6"
+    write_bar_file(vendor, MON).write_bytes(gzip.compress(text[:20].encode()) + gzip.compress(text[20:].encode()))
+    listing, lines, days = read_bar_folder(spark, str(vendor), [MON])
+    assert values(listing, "header_line") == ["ticker,c"] and days == {MON: (None, 4)}
+    assert values(lines, "line_text") == ["", "", "", "A,1", "B,345", "C,6", "ÉÉÉÉÉÉÉ,2"]
+
+
 def test_a_rerun_replaces_delivered_days_and_keeps_failed_ones(warehouse, vendor, delivery):
     for day in (MON, TUE, WED):
         write_bar_file(vendor, day, HEADER, line(day, "10:00", 1), "rejected")
@@ -103,7 +134,7 @@ def test_a_column_subset_leaves_the_full_bars_and_their_results_alone(warehouse,
 
 def test_nothing_reads_a_gzip_file_after_its_one_pass(spark, vendor):
     delivered = write_bar_file(vendor, MON, HEADER, line(MON, "10:00", 1), "cut", HEADER)
-    _, lines = read_bar_folder(spark, str(vendor), [MON])
+    lines = read_bar_folder(spark, str(vendor), [MON]).lines
     delivered.write_bytes(b"")
     assert values(lines, "line_text") == [line(MON, "10:00", 1), "cut", HEADER]
 
@@ -125,7 +156,7 @@ def test_a_large_day_is_restored_in_parts_and_reads_back_whole(spark, vendor):
     write_bar_folder(table(spark, listing, schemas.BAR_FILES), lines, str(vendor), lines_per_part=30)
     assert len(list((vendor / object_key(MON)).rglob("*.gz"))) == 4
     assert gzip.decompress((vendor / object_key(TUE)).read_bytes()).decode().split() == [HEADER, *texts[TUE]]
-    found, read_back = read_bar_folder(spark, str(vendor), [MON, TUE])
+    found, read_back, _ = read_bar_folder(spark, str(vendor), [MON, TUE])
     assert values(found, "header_line") == [HEADER] * 5
     assert values(read_back, "line_text") == values(lines, "line_text")
 
@@ -229,6 +260,46 @@ def test_pending_files_are_computed_around_bad_ones(warehouse, vendor):
     assert run(overwrite=True) == ("OK OK OK ERR OK OK ERR", [(MON, 2), (TUE, 3), (FRI, 1)])
 
 
+def test_broken_pages_stop_their_input_among_other_layouts_of_the_day(warehouse, vendor):
+    land(vendor, f"{MON}_a.parquet", MON, 1.0)
+    whole_closes = schemas.columns(ticker=schemas.TEXT, window_start=schemas.LONG, close=schemas.LONG)
+    write_parquet(vendor / f"{MON}_b.parquet", [bar(f"{MON}T11:00", 2)], whole_closes)
+    land(vendor / f"{MON}_c", "sound.parquet", MON, 1.0, 2.0, 3.0)
+    spoil_pages(Path(land(vendor / f"{MON}_c", "broken.parquet", MON, 1.0)))
+    land(vendor / f"_{MON}_unfinished", "hidden.parquet", MON, 1.0, 2.0, 3.0, 4.0)
+    outcome = realized_vol.build_pending(warehouse, f"{vendor}/*")
+    assert values(outcome.report, "status", "message") == [("ERR", "0 of 1 rows can be read"), *[("OK", None)] * 2]
+    assert values(outcome.written.where("k = 1"), "n_buckets") == [2]
+
+
+def test_a_new_or_changed_file_for_a_finished_day_is_reported_until_it_is_redone(warehouse, vendor):
+    def run(**options):
+        outcome = realized_vol.build_pending(warehouse, f"{vendor}/*", **options)
+        late = values(outcome.report.where("is_late"), "source_file", "status")
+        return late, values(outcome.written.where("k = 1"), "file_date", "n_buckets")
+
+    *_, steady = (Path(land(vendor, f"{day}.parquet", day, 1.0)) for day in (MON, TUE, WED))
+    assert run() == ([], [(MON, 1), (TUE, 1), (WED, 1)])
+    spoil_unnoticed(steady)
+    names = [f"{MON}_more.parquet", f"{TUE}.parquet", f"{THU}.parquet"]
+    for name, day in zip(names, (MON, TUE, THU), strict=True):
+        land(vendor, name, day, 1.0, 2.0)
+    assert run() == ([(name, "SKIP") for name in names[:2]], [(THU, 2)])
+    assert run(redo_late=True) == ([(name, "OK") for name in names[:2]], [(MON, 2), (TUE, 2)])
+    assert run() == ([], [])
+
+
+def test_no_row_per_file_is_collected(spark, warehouse, vendor, monkeypatch):
+    for number in range(60):
+        land(vendor, f"{MON}_{number}.parquet", MON, 1.0)
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: collected.append(collect(rows)) or collected[-1])
+    report = realized_vol.build_pending(warehouse, f"{vendor}/*").report
+    assert report.where("status = 'OK'").count() == 60
+    assert str(collected).count(".parquet") == 1 and sum(map(len, collected)) < 5
+
+
 def test_an_output_without_its_marker_is_not_done(warehouse, vendor):
     for day in (MON, TUE):
         land(vendor, f"{day}.parquet", day, 1.0)

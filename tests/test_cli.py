@@ -37,6 +37,8 @@ def test_the_options_commands(run, warehouse, tmp_path, tickers):
     assert "|2024-03-15|1|" in run("publish-maturities --year 2024")
     assert "|true|" in run("publish-panel --tight 0.2")
     assert "|pairs|key|1|0|" in run("check-curves")
+    assert "|pairs|vega|1|0|" in run("show-audits")
+    assert "NEW" not in run("refresh-inventory")
     assert "AAA" not in run("missing-ranges")
     assert "|2024|AAA|OK|2|" in run(f"backfill-quotes --source {source} {tickers} --years 2023 2024")
     assert "|0.25|" in run(f"backfill-to-maturities --source {source} {tickers} --years 2023 2024")
@@ -50,6 +52,12 @@ def test_the_response_commands(run, tmp_path):
     source = write_parquet(tmp_path / "answers.parquet", [answer], schemas.RESPONSES)
     assert "|1|1|AAA|" in run(f"land-responses --source {source}")
     assert "|response|" in run(f"merge-responses --source {source}")
+    assert "|AAA|1|" in run(f"pull-responses --source {source}")
+
+
+def test_a_loaders_folder_is_adopted(run, tmp_path):
+    write_parquet(tmp_path / "old" / "raw_BBB_2024-01-01_2024-01-31_x.parquet", both_legs(), schemas.QUOTE_FIELDS)
+    assert "|BBB|2|" in run(f"adopt-raw-folder --source {tmp_path}/old")
 
 
 def test_the_bar_commands(run, warehouse, tmp_path, tickers):
@@ -64,6 +72,7 @@ def test_the_bar_commands(run, warehouse, tmp_path, tickers):
     assert one_minute in run(f"vol-table --bars {landed} --profile overnight_sum")
     assert "|OK|1|" in run(f"pending-vol --bars {landed}/*")
     assert one_minute in run(f"flat-files-to-vol {delivery}")
+    assert one_minute in run("vol-from-closes --profile overnight_sum")
     assert one_minute in run(f"correct-vol --bars {landed} --late {landed}")
     assert one_minute in run(f"stream --job realized_vol --inbox {landed}")
 

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import bar, both_legs, numbered, write_parquet
+from tests.builders import bar, both_legs, numbered, spoil_unnoticed, write_parquet
 from tests.support import data_files, stopped_at, values
 from volmill import schemas
 from volmill.plans import nightly, realized_vol
@@ -39,7 +39,34 @@ def test_each_night_publishes_what_was_known_then(spark, warehouse):
 
     report = spark.read.parquet(warehouse.path("reports", "rv_files"))
     assert values(report.where("status = 'ERR'"), "source_file") == [f"{SECOND}_retry.parquet"]
+    assert values(report.where("is_late"), "source_file", "status") == [(f"{FIRST}.parquet", "SKIP")]
     assert values(nightly.signal_snapshots(warehouse).read(), "run_date", "iv") == [(FIRST, 0.25), (SECOND, 0.5)]
     assert published.items() < data_files(warehouse.path("signals")).items()
     with pytest.raises(ValueError, match="has begun"):
         run(FIRST)
+
+
+def deliver(warehouse, name, quotes):
+    path = Path(warehouse.path("inbox", "quotes", f"{name}.parquet"))
+    return Path(write_parquet(path, quotes, schemas.DELIVERED_QUOTES))
+
+
+@pytest.mark.parametrize("has_run_before", [True, False])
+def test_a_file_of_old_quotes_counts_whenever_it_lands(warehouse, has_run_before):
+    deliver(warehouse, "first", both_legs(c_date=FIRST))
+    other_day = deliver(warehouse, "other day", both_legs())
+    other_underlying = deliver(warehouse, "other underlying", both_legs(c_date=FIRST, stocks_id=2, symbol="bbb"))
+    if has_run_before:
+        nightly.nightly_update(warehouse, FIRST)
+        spoil_unnoticed(other_day)
+        spoil_unnoticed(other_underlying)
+    received = datetime(2024, 1, 29, tzinfo=UTC)
+    deliver(warehouse, "late", both_legs(c_date=FIRST, price_strike=102.0, iv=0.5, received_at=received))
+    assert values(nightly.nightly_update(warehouse, SECOND), "ticker", "iv") == [("AAA", 0.5), ("BBB", 0.25)]
+
+
+def test_a_replaced_file_takes_back_the_curves_that_it_no_longer_holds(warehouse):
+    deliver(warehouse, "quotes", both_legs() + both_legs(c_date=FIRST))
+    assert values(nightly.nightly_update(warehouse, FIRST), "c_date") == [FIRST]
+    deliver(warehouse, "quotes", both_legs(iv=0.5))
+    assert values(nightly.nightly_update(warehouse, SECOND), "c_date", "iv") == [(date(2024, 1, 2), 0.5)]

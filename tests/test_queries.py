@@ -151,6 +151,21 @@ def live_options(tables):
     return options.query("0 < price_strike < inf and 0 < underlying_price < inf")
 
 
+def test_mark_options_to_curve(tables):
+    legs = tables.stated("option_legs").drop(columns="s").merge(tables.stated("curve_headers").dropna()).query("k > 0")
+    near, result = legs[np.abs(np.log(legs.k / legs.s)) <= 0.3], tables.query("mark_options_to_curve")
+    marked = near.merge(result, on=[*CURVE, "k", "side"])
+    assert len(marked) == len(near) == len(result)
+    for row in marked.itertuples():
+        vol = min(max(row.iv_atm + row.slope * 10 / math.sqrt(row.tau) * math.log(row.k / row.s), 0.01), 5)
+        step, terms = row.s * vol * math.sqrt(row.tau) / 1000, (row.k, row.tau, row.side == "c")
+        down, price, up = (black_scholes(vol, row.s + shift, *terms) for shift in (-step, 0, step))
+        vega = (black_scholes(vol + 1e-6, row.s, *terms) - black_scholes(vol - 1e-6, row.s, *terms)) / 2e-4
+        edge = price - min(max(price, row.bid), row.ask) if 0 < row.bid <= row.ask else math.nan
+        expected = vol, price, (up - down) / (2 * step), (up - 2 * price + down) / step**2, vega, edge
+        assert row[-6:] == pytest.approx(expected, rel=1e-5, abs=1e-6, nan_ok=True)
+
+
 def test_solve_implied_vol(tables):
     priced = live_options(tables).query("0 < bid <= ask < inf")
     result = tables.query("solve_implied_vol")

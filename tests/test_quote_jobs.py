@@ -14,10 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import both_legs, numbered, quote, quote_table, table, ticker_list, write_parquet
-from tests.support import assert_same_rows, data_files, stopped_at, values
+from tests.support import assert_same_rows, count_jobs, data_files, stopped_at, values
 from volmill import schemas
 from volmill.operators.calendar import whole_years
 from volmill.operators.open_columns import column_profile
+from volmill.operators.pairs import Gates, option_pairs
 from volmill.operators.pulls import Pull
 from volmill.plans import curve_build, end_to_end, full_landing, quote_ingest
 from volmill.sources.pull_outputs import PullOutput
@@ -64,8 +65,9 @@ def test_a_rerun_replaces_its_own_outputs_and_no_others(spark, warehouse, file_f
         assert values(rows, "symbol") == ["B/B", "CCC"]
 
     rerun = pull([quotes[2] | {"iv": 0.5}], "B/B", "CCC")
-    assert values(rerun.per_symbol.read(), "symbol", "iv") == [("AAA", 0.25), ("CCC", 0.5)]
-    assert values(rerun.combined.read(), "symbol", "iv") == [("CCC", 0.5)]
+    assert values(rerun.per_symbol.read(), "symbol", "iv") == [("AAA", 0.25), ("B/B", 0.25), ("CCC", 0.5)]
+    assert values(rerun.report, "symbol", "status", "nrows") == [("B/B", "SKIP", 0), ("CCC", "OK", 1)]
+    assert values(rerun.quotes, "symbol", "iv") == values(rerun.combined.read(), "symbol", "iv") == [("CCC", 0.5)]
     assert len(untouched) == 4 and untouched < stored_files()
 
 
@@ -178,7 +180,7 @@ def test_fully_landed_responses_gain_columns_and_keep_their_rows(spark, warehous
     answers = responses(spark, '[{"IV": 1, "iv": 2}]', '[{"iv": "n/a", "x.y": {"a": "b"}}, {"iv": null, "Iv": 3}]', "[")
     full_landing.land_full_responses(warehouse, answers.where("response_id = 0"))
     stored = full_landing.land_full_responses(warehouse, answers)
-    fields = stored.selectExpr("response_id", "fields.iv.*", "fields.`x.y`.text AS nested")
+    fields = stored.selectExpr("response_id", "fields.iv.text", "fields.iv.number", "fields.`x.y`.text AS nested")
     assert values(fields, *fields.columns) == [
         (0, "1", 1.0, None),
         (1, None, None, None),
@@ -264,6 +266,18 @@ def test_a_stopped_update_ends_like_a_full_build(spark, warehouse):
         assert_same_rows(warehouse.curve_table(name).read(), rebuilt.curve_table(name).read())
 
 
+def test_a_write_counts_the_breaches_that_a_later_check_finds(spark, warehouse, monkeypatch):
+    lax = Gates(ivol_mid=(0, 99), dte=(0, 9999))
+    monkeypatch.setitem(curve_build.STAGES, "pairs", (lambda quotes: option_pairs(quotes, lax), ("quotes",)))
+    quotes = quote_table(spark, in_year(2020, iv=7.0) + in_year(2021, iv=8.0, dte=900) + in_year(2022))
+    n_jobs = count_jobs(spark, lambda: curve_build.build_table(warehouse, "pairs", quotes=quotes))
+    assert n_jobs == count_jobs(spark, lambda: warehouse.curve_table("pairs").replace(option_pairs(quotes, lax)))
+
+    audits, checks = curve_build.write_audits(warehouse), curve_build.check_curves(warehouse)
+    assert values(audits.where("n_breaches > 0"), "rule", "n_breaches") == [("dte", 1), ("ivol_mid", 2)]
+    assert_same_rows(audits.where("rule <> 'null_key'"), checks.where("rule <> 'key'"))
+
+
 def test_a_table_with_other_columns_fails_the_check(warehouse):
     write_parquet(Path(warehouse.curve_table("atm").folder(date(2020, 1, 1)), "part.parquet"), [], schemas.SMILE_SLOPE)
     with pytest.raises(ValueError, match="are declared"):

@@ -19,7 +19,16 @@ from volmill.operators.curves import TIGHT_SPREAD
 from volmill.operators.open_columns import column_profile
 from volmill.operators.pulls import Pull
 from volmill.operators.realized import ANCHORED_MEAN, CLOCK_SUM_GATED, PROFILES
-from volmill.plans import bar_ingest, curve_build, end_to_end, full_landing, nightly, quote_ingest, realized_vol
+from volmill.plans import (
+    bar_ingest,
+    curve_build,
+    end_to_end,
+    full_landing,
+    nightly,
+    quote_ingest,
+    raw_folder,
+    realized_vol,
+)
 from volmill.queries import all_queries
 from volmill.session import build_session
 from volmill.sources.pull_outputs import WRITE_OPTIONS
@@ -54,6 +63,7 @@ CALENDAR = {"holidays": {"required": True, "help": "CSV or Parquet list with a h
 BAR_DELIVERY = {"source": {"required": True, "help": "the vendor's folder of gzip CSV files"}, **TICKERS, **CALENDAR}
 BAR_FILES = {"bars": {"required": True, "help": "pattern of landed Parquet bar files"}}
 PROFILE = {"profile": {"choices": PROFILES, "default": ANCHORED_MEAN.name}}
+INTERVALS = {"intervals": {"nargs": "+", "type": int, "default": SAMPLING_INTERVALS, "metavar": "MINUTES"}}
 OVERWRITE = {"overwrite": {**SWITCH, "help": "recompute days that already have an output"}}
 STREAMING = {
     "inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
@@ -153,6 +163,31 @@ def merge_responses(warehouse: Warehouse, args: Args) -> DataFrame:
     return quote_ingest.merge_responses(warehouse, responses, tuple(args.delta))
 
 
+@command(**RESPONSES, delta={**RANGE, "type": float, "default": quote_ingest.BACKFILL_DELTA})
+def pull_responses(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Land the vendor's raw answers per symbol in the raw folder, with every field, and build the curves."""
+    responses = scan_parquet(warehouse.spark, args.source, schemas.RESPONSES)
+    return raw_folder.pull_responses(warehouse, responses, tuple(args.delta)).groupBy("symbol").count()
+
+
+@command(source={"required": True, "help": "a folder of files named PREFIX_SYMBOL_START_END_TAG.parquet"})
+def adopt_raw_folder(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Take over the first copy of each quote in another loader's folder, and build the curves."""
+    return raw_folder.adopt_raw_folder(warehouse, args.source).groupBy("symbol").count()
+
+
+@command(retry={**SWITCH, "help": "open the unreadable files again, though they have not changed"})
+def refresh_inventory(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Bring the raw folder's inventory up to date, and show the new, changed, removed and unreadable files."""
+    return warehouse.quote_inventory().refresh(args.retry).orderBy(F.desc("status"), "path")
+
+
+@command()
+def show_audits(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Show the rows and breaches that the latest curve build counted as it wrote."""
+    return curve_build.write_audits(warehouse)
+
+
 @command(**YEARS)
 def build_curves(warehouse: Warehouse, args: Args) -> DataFrame:
     """Build the four curve tables from the raw quote folder, for all years or some."""
@@ -232,15 +267,18 @@ def ingest_bars(warehouse: Warehouse, args: Args) -> DataFrame:
     return bar_ingest.ingest_bars(warehouse, *_bar_delivery(warehouse.spark, args), wanted).orderBy("file_date")
 
 
-@command(
-    **BAR_FILES,
-    **OVERWRITE,
-    **PROFILE,
-    intervals={"nargs": "+", "type": int, "default": SAMPLING_INTERVALS, "metavar": "MINUTES"},
-)
+@command(**BAR_FILES, **OVERWRITE, **PROFILE, **INTERVALS, end={**DAY, "help": "the last day that is complete"})
 def daily_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     """Store realized volatility, one output per trade date."""
-    return realized_vol.build_daily(warehouse, args.bars, PROFILES[args.profile], args.overwrite, args.intervals)
+    profile = PROFILES[args.profile]
+    return realized_vol.build_daily(warehouse, args.bars, profile, args.overwrite, args.intervals, args.end)
+
+
+@command(**PROFILE, **INTERVALS, buckets={"type": int, "help": "for a new table of closes; by default one per core"})
+def vol_from_closes(warehouse: Warehouse, args: Args) -> DataFrame:
+    """Bucket the closes of newly landed bars, and rebuild one definition from all closes without a shuffle."""
+    closes = realized_vol.land_closes(warehouse, args.buckets).read()
+    return realized_vol.store_days(warehouse, closes, PROFILES[args.profile], args.intervals)
 
 
 @command(**BAR_FILES, profile={"choices": PROFILES, "default": CLOCK_SUM_GATED.name})
@@ -249,10 +287,11 @@ def vol_table(warehouse: Warehouse, args: Args) -> DataFrame:
     return realized_vol.build_ordered_table(warehouse, args.bars, PROFILES[args.profile])
 
 
-@command(**BAR_FILES, **OVERWRITE)
+@command(**BAR_FILES, **OVERWRITE, redo_late={**SWITCH, "help": "recompute finished days with a new or changed file"})
 def pending_vol(warehouse: Warehouse, args: Args) -> DataFrame:
     """Store realized volatility for the daily files that have no output yet, isolating bad files."""
-    return run_status.tally_files(realized_vol.build_pending(warehouse, args.bars, args.overwrite).report)
+    run = realized_vol.build_pending(warehouse, args.bars, args.overwrite, redo_late=args.redo_late)
+    return run_status.tally_files(run.report)
 
 
 @command(**BAR_FILES, **PROFILE, late={"required": True, "nargs": "+", "help": "those of the files that came late"})

@@ -61,11 +61,8 @@ def dated_files(listing: DataFrame, days: DataFrame | None = None) -> DataFrame:
     return daily.join(days.selectExpr("trade_date AS file_date"), "file_date", "left_semi")
 
 
-def file_layouts(dated: DataFrame, wanted: BarColumns = STANDARD_COLUMNS) -> DataFrame:
-    """Resolve each file's header once: its number of cells and the ``positions`` of the wanted columns.
-
-    ``message`` says why the file's day is unusable, and is null for a usable one.
-    """
+def _layout(wanted: BarColumns) -> tuple[dict[str, Column], Column]:
+    """A header's ``n_cells`` and the ``positions`` of the wanted columns, and why its file is unusable, if it is."""
     header = F.split("header_line", ",")
     positions = {
         name: F.coalesce(*(F.nullifzero(F.array_position(header, cell)) for cell in cells)).cast("int") - 1
@@ -74,12 +71,17 @@ def file_layouts(dated: DataFrame, wanted: BarColumns = STANDARD_COLUMNS) -> Dat
     problems = [F.col("read_error"), F.when(positions["ticker"].isNull(), "no_ticker_col")]
     if wanted.strict:
         problems += [F.when(position.isNull(), f"no_{name}_col") for name, position in positions.items()]
-    layout = {
-        "n_cells": F.array_size(header),
-        "positions": F.array(*positions.values()),
-        "message": F.min(F.coalesce(*problems)).over(Window.partitionBy("file_date")),
-    }
-    return dated.withColumns(layout).drop("header_line", "read_error")
+    return {"n_cells": F.array_size(header), "positions": F.array(*positions.values())}, F.coalesce(*problems)
+
+
+def file_layouts(dated: DataFrame, wanted: BarColumns = STANDARD_COLUMNS) -> DataFrame:
+    """Resolve each file's header once: its number of cells and the ``positions`` of the wanted columns.
+
+    ``message`` says why the file's day is unusable, and is null for a usable one.
+    """
+    layout, problem = _layout(wanted)
+    message = F.min(problem).over(Window.partitionBy("file_date"))
+    return dated.withColumns(layout | {"message": message}).drop("header_line", "read_error")
 
 
 def _with_layout(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def cell_count(line: str) -> Column:
 
 
 def _fits_header() -> Column:
-    return cell_count("line_text").eqNullSafe(F.col("n_cells"))
+    return (cell_count("line_text") == F.col("n_cells")).eqNullSafe(True)
 
 
 def rejected_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -100,23 +102,35 @@ def rejected_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return _with_layout(lines, layouts).where(~_fits_header()).select(*REJECTED_LINES.names)
 
 
-def _with_ticker(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    ticker = F.split_part("line_text", F.lit(","), F.col("positions")[0] + 1)
-    return _with_layout(lines, layouts).withColumn("ticker", F.upper(ticker))
+def _with_ticker(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("ticker", F.upper(F.split_part("line_text", F.lit(","), F.col("positions")[0] + 1)))
 
 
-def sift_lines(lines: DataFrame, layouts: DataFrame, universe: DataFrame) -> DataFrame:
-    """In one pass, the sound lines of listed tickers and the rejected lines, told apart by ``is_sound``."""
+def each_line(blocks: DataFrame) -> DataFrame:
+    """Each ``line_text`` of each ``block``, and whether it ``is_sound`` by its header. A row without one stays."""
+    sized = blocks.withColumn("n_cells", cell_count("header_line"))
+    lines = sized.withColumn("line_text", F.explode_outer(F.split("block", "\n")))
+    return lines.withColumn("is_sound", _fits_header()).drop("block", "n_cells")
+
+
+def sift_lines(blocks: DataFrame, universe: DataFrame, wanted: BarColumns = STANDARD_COLUMNS) -> DataFrame:
+    """Of ``each_line``, the sound ones of listed tickers, the rejected ones and the rows that end a file.
+
+    A header is resolved once per block, and one that will not do becomes the file's ``read_error``.
+    """
+    layout, problem = _layout(wanted)
+    described = blocks.withColumns(layout | {"read_error": problem}).where("is_end OR read_error IS NULL")
     listed = universe.selectExpr("symbol AS ticker", "true AS is_listed")
-    tagged = _with_ticker(lines, layouts).withColumn("is_sound", _fits_header()).join(listed, "ticker", "left")
-    return tagged.where("is_listed OR NOT is_sound").drop("is_listed", "n_cells", "message")
+    tagged = _with_ticker(each_line(described)).join(listed, "ticker", "left")
+    return tagged.where("is_listed OR NOT is_sound").drop("is_listed")
 
 
 def listed_bars(
     lines: DataFrame, layouts: DataFrame, universe: DataFrame, wanted: BarColumns = STANDARD_COLUMNS
 ) -> DataFrame:
     """One typed bar per sound line of a listed ticker."""
-    return typed_bars(filter_universe(_with_ticker(lines, layouts), universe).where(_fits_header()), wanted)
+    listed = filter_universe(_with_ticker(_with_layout(lines, layouts)), universe)
+    return typed_bars(listed.where(_fits_header()), wanted)
 
 
 def typed_bars(sound: DataFrame, wanted: BarColumns) -> DataFrame:

@@ -22,11 +22,13 @@ from volmill.functions.time import (
     local_millis,
     wall_clock,
 )
-from volmill.schemas import SHORT_BAR_NAMES, SYMBOL_DAY
+from volmill.schemas import MINUTE_CLOSES, SHORT_BAR_NAMES, SYMBOL_DAY
 
 # Bucket lengths in minutes.
 SAMPLING_INTERVALS = (1, 5, 15, 30)
 RESAMPLING_INTERVALS = (5, 15, 30, 390)
+# A sound day has a few hundred bars per symbol. With more than this it is thinned out before it meets in one task.
+CROWDED_DAY_BARS = 100_000
 
 
 def long_names(bars: DataFrame) -> DataFrame:
@@ -68,31 +70,51 @@ def flag_late_bars(bars: DataFrame) -> DataFrame:
     return bars.withColumn("is_late", ~on_time.eqNullSafe(True))
 
 
-def minute_closes(bars: DataFrame, sessions: Sequence[Session]) -> DataFrame:
+def _within(bars: DataFrame, sessions: Sequence[Session]) -> DataFrame:
+    return bars.where(Session(min(s.start_ms for s in sessions), max(s.end_ms for s in sessions)).contains())
+
+
+def minute_closes(bars: DataFrame, sessions: Sequence[Session], apart: Sequence[str] = ()) -> DataFrame:
     """Each symbol's last ``clock_ms`` in every minute of the sessions, and the highest close then, null being lowest.
 
     A minute in which a session starts or ends is cut there. However many bars a day has, this aggregate leaves it
-    a few hundred rows, and its first half runs before the shuffle.
+    a few hundred rows for each value of the ``apart`` columns, and its first half runs before any shuffle.
     """
-    start, *edges, end = sorted({edge for s in sessions for edge in (s.start_ms, s.end_ms + 1)})
+    _, *edges, _ = sorted({edge for s in sessions for edge in (s.start_ms, s.end_ms + 1)})
     phases = {-s.anchor_ms % MINUTE_MS for s in sessions}
     steps = [f"(clock_ms + {phase}) div {MINUTE_MS}" for phase in phases] + [f"int(clock_ms >= {e})" for e in edges]
-    minutes = bars.where(Session(start, end - 1).contains()).withColumn("minute", F.expr(" + ".join(steps)))
+    minutes = _within(bars, sessions).withColumn("minute", F.expr(" + ".join(steps)))
     # The greatest of structs is found by sorting. A hash as the first key settles nearly every comparison at once.
-    grouped = minutes.groupBy(F.xxhash64("minute", *SYMBOL_DAY), "minute", *SYMBOL_DAY)
-    return grouped.agg(F.max(F.struct("clock_ms", "close")).alias("last")).select(*SYMBOL_DAY, "last.*")
+    grouped = minutes.groupBy(F.xxhash64("minute", *SYMBOL_DAY), "minute", *SYMBOL_DAY, *apart)
+    return grouped.agg(F.max(F.struct("clock_ms", "close")).alias("last")).select(*SYMBOL_DAY, "last.*", *apart)
 
 
-def bucket_closes(
-    bars: DataFrame,
+def gather_sessions(
+    bars: DataFrame, sessions: Sequence[Session], apart: Sequence[str] = (), n_partitions: int | None = None
+) -> DataFrame:
+    """Bring the sessions' closes of each symbol and day together, in one shuffle of full size.
+
+    A count first finds the crowded days, and only their bars collapse to minutes beforehand. It reports one per
+    partition at most, the largest first, since any further one has fewer bars than an average partition.
+    """
+    ticks = _within(bars, sessions).select(*MINUTE_CLOSES.names, *apart)
+    key, most = F.xxhash64(*SYMBOL_DAY), n_partitions or int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = ticks.groupBy(key).count().where(F.col("count") > CROWDED_DAY_BARS)
+    if crowded := [row[0] for row in sizes.orderBy(F.desc("count")).take(most)]:
+        ticks = ticks.where(~key.isin(crowded)).union(minute_closes(ticks.where(key.isin(crowded)), sessions, apart))
+    return ticks.repartition(n_partitions, *SYMBOL_DAY) if n_partitions else ticks.repartition(*SYMBOL_DAY)
+
+
+def closing_bars(
+    closes: DataFrame,
     sessions: Sequence[Session] = (ANCHORED_SESSION,),
     intervals: Sequence[int] = SAMPLING_INTERVALS,
 ) -> DataFrame:
-    """The last close ``close_k`` of each bucket of normalized bars, for every session and interval ``k``.
+    """The last bar of each bucket, as its ``clock_ms`` and ``close_k``, for every session and interval ``k``.
 
-    ``session_no`` is the session's position in ``sessions``. Bars collapse to minutes first. After
-    that, a bar closes a bucket when the next bar lies outside it, so one sorted pass over each symbol's day
-    serves all sessions and intervals, and what follows per symbol and day needs no further shuffle.
+    ``session_no`` is the session's position in ``sessions``. A bar closes a bucket when the next bar lies outside it,
+    so one sorted pass over each symbol's day serves all sessions and intervals. That day must be of bounded size.
+    Closes that are gathered or bucketed are not shuffled, here or by what follows per symbol and day.
     """
     if not intervals or min(intervals) < 1:
         raise ValueError("Sampling needs intervals of at least one minute")
@@ -102,18 +124,26 @@ def bucket_closes(
         for number, session in enumerate(sessions)
         for k in sorted(set(intervals))
     )
-    next_ms = F.lead("clock_ms", default=DAY_MS).over(Window.partitionBy(*SYMBOL_DAY).orderBy("clock_ms"))
+    next_ms = F.lead("clock_ms", default=DAY_MS).over(Window.partitionBy(*SYMBOL_DAY).orderBy("clock_ms", "close"))
     return (
-        minute_closes(bars, sessions)
-        .withColumn("next_ms", next_ms)
+        closes.select(*MINUTE_CLOSES.names, next_ms.alias("next_ms"))
         .selectExpr("*", f"inline(array({grids}))")
         .withColumn("bucket_ms", bucket_start("clock_ms", F.col("k"), F.col("anchor_ms")))
         .where("clock_ms BETWEEN start_ms AND end_ms")
         .where(f"next_ms > end_ms OR next_ms >= bucket_ms + k * {MINUTE_MS}")
-        .select(*SYMBOL_DAY, "session_no", "k", "bucket_ms", F.col("close").alias("close_k"))
+        .select(*SYMBOL_DAY, "session_no", "k", "bucket_ms", "clock_ms", F.col("close").alias("close_k"))
     )
 
 
+def bucket_closes(
+    bars: DataFrame,
+    sessions: Sequence[Session] = (ANCHORED_SESSION,),
+    intervals: Sequence[int] = SAMPLING_INTERVALS,
+) -> DataFrame:
+    """The ``closing_bars`` of normalized bars in any layout and number, which collapse to minutes first."""
+    return closing_bars(minute_closes(bars, sessions), sessions, intervals)
+
+
 def log_returns(closes: DataFrame) -> DataFrame:
     """Add each bucket's local start ``t_bucket`` and its return ``r`` since the day's last observed bucket.
 

@@ -3,22 +3,24 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.schemas import QUOTE_KEY
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **totals: Column) -> DataFrame:
     """One row per key, nulls being equal: the lowest by ``order_by``, then by the remaining columns.
 
-    This is an aggregate, so any number of copies shrinks to one row per task before the shuffle.
+    This is an aggregate, so any number of copies shrinks to one row per task before the shuffle. Any ``totals``
+    over a key's rows are taken in the same pass.
     """
     values = [*order_by, *(name for name in rows.columns if name not in (*keys, *order_by))]
-    if not values:
+    if not values and not totals:
         return rows.distinct()
-    first = rows.groupBy(*keys).agg(F.min(F.struct(*values)).alias("first"))
-    return first.select([name if name in keys else f"first.{name}" for name in rows.columns])
+    extra = [total.alias(name) for name, total in totals.items()]
+    first = rows.groupBy(*keys).agg(F.min(F.struct(*values)).alias("first"), *extra)
+    return first.select(*(name if name in keys else f"first.{name}" for name in rows.columns), *totals)
 
 
 def without_keys_of(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

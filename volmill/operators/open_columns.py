@@ -1,7 +1,7 @@
 """Rows whose columns are not known beforehand.
 
-As delivered, a row has a list of ``fields``, each with a ``name``, its ``text`` and, if it is one, its ``number``. As
-stored, ``fields`` is a struct with a member per name, so that Parquet keeps every field as a column of its own.
+They are kept in a map called ``fields``, from each lower-cased name to its ``text`` and, if it is one, its ``number``.
+So a name is read like a column, as in ``fields.vw.number``, while any number of them leaves the schema as it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,45 +9,36 @@ from pyspark.sql import functions as F
 
 from volmill.functions.numeric import parse_double
 
-# More names than this mean that data has ended up among them, which no table should have to carry for good.
-MAX_COLUMNS = 2000
 
+def field_map(names: Column, values: Column) -> Column:
+    """A map from two arrays that are cheap to name more than once. Of equal names the first counts."""
+    unique = F.array_distinct(names)
+    firsts = F.transform(unique, lambda name: F.get(values, F.array_position(names, name).cast("int") - 1))
+    return F.when(F.size(unique) == F.size(names), F.map_from_arrays(names, values)).otherwise(
+        F.map_from_arrays(unique, firsts)
+    )
 
-def line_fields() -> Column:
-    """The fields of a ``line_text`` under its ``header_line``. An empty cell has no text."""
 
-    def field(name: Column, cell: Column) -> Column:
-        return F.struct(name.alias("name"), F.nullif(cell, F.lit("")).alias("text"), parse_double(cell).alias("number"))
+def with_line_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line_text`` that fits its ``header_line``. An empty cell has no text."""
 
-    return F.zip_with(F.split("header_line", ","), F.split("line_text", ","), field)
+    def value(cell: Column) -> Column:
+        return F.struct(F.nullif(cell, F.lit("")).alias("text"), parse_double(cell).alias("number"))
 
-
-def spread_fields(rows: DataFrame, always: str) -> DataFrame:
-    """Make a member of each lower-cased name, and ``always`` of one. Of equal names in a row the first counts."""
-    named = rows.withColumn("names", F.transform("fields.name", lambda name: F.lower(name)))
-    found = named.select(F.explode("names")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The delivery has more than {MAX_COLUMNS} different column names")
-    members = [
-        F.get("fields", F.array_position("names", name).cast("int") - 1).dropFields("name").alias(name)
-        for name in sorted({always, *(row[0] for row in found)})
-    ]
-    return named.withColumn("fields", F.struct(*members)).drop("names")
+    names, values = F.split(F.lower("header_line"), ","), F.transform(F.split("line_text", ","), value)
+    spread = lines.withColumns({"names": names, "values": values})
+    return spread.withColumn("fields", field_map(F.col("names"), F.col("values"))).drop("names", "values")
 
 
 def column_profile(stored: DataFrame) -> DataFrame:
     """Per ``feed_date`` and column with a value: how many rows, values and numbers there are, and the extremes."""
-
-    def summary(name: str) -> Column:
-        text, number = (F.col("fields")[name][part] for part in ("text", "number"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count(text).alias("n_values"),
-            F.count(number).alias("n_numbers"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-        )
-
-    summaries = F.array(*map(summary, stored.schema["fields"].dataType.names)).alias("summaries")
-    return stored.groupBy("feed_date").agg(summaries).select("feed_date", F.inline("summaries")).where("n_values > 0")
+    days = stored.groupBy(F.col("feed_date").alias("day")).agg(F.count("*").alias("n_rows"))
+    cells = stored.selectExpr("feed_date", "explode(fields) AS (column_name, value)").where("value.text IS NOT NULL")
+    summaries = cells.groupBy("feed_date", "column_name").agg(
+        F.count("*").alias("n_values"),
+        F.count("value.number").alias("n_numbers"),
+        F.min("value.number").alias("min_number"),
+        F.max("value.number").alias("max_number"),
+    )
+    profile = summaries.join(days, F.expr("feed_date <=> day"))
+    return profile.select("feed_date", "column_name", "n_rows", "n_values", "n_numbers", "min_number", "max_number")

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.operators.calendar import date_chunks
@@ -35,15 +35,18 @@ def signed_bands(low: float, high: float) -> dict[str, tuple[float, float]]:
     return {"C": (float(low), float(high)), "P": (-float(high), -float(low))}
 
 
-def filter_delta_band(quotes: DataFrame, low: float, high: float) -> DataFrame:
-    """The 'C' and 'P' quotes whose delta lies in their side's band; all, if either column is absent."""
-    if not {"call_put", "delta"} <= set(quotes.columns):
-        return quotes
+def in_delta_band(low: float, high: float) -> Column:
+    """Whether a quote is a 'C' or a 'P' with a delta in its side's band."""
     calls, puts = (
         (F.col("call_put") == side) & F.col("delta").between(*band)
         for side, band in signed_bands(low, high).items()
     )
-    return quotes.where(calls | puts)
+    return calls | puts
+
+
+def filter_delta_band(quotes: DataFrame, low: float, high: float) -> DataFrame:
+    """The quotes in the band; all, if the column of the side or of the delta is absent."""
+    return quotes.where(in_delta_band(low, high)) if {"call_put", "delta"} <= set(quotes.columns) else quotes
 
 
 def within_pull(quotes: DataFrame, pull: Pull) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from volmill.functions.numeric import log_return, square
 from volmill.functions.time import ANCHORED_SESSION, CLOCK_SESSION, CLOCK_SESSION_WITH_CLOSE, Session, whole_div
-from volmill.operators.bars import SAMPLING_INTERVALS, bucket_closes, bucket_returns, log_returns
+from volmill.operators.bars import SAMPLING_INTERVALS, bucket_returns, closing_bars, log_returns, minute_closes
 from volmill.operators.dedup import stack
 from volmill.schemas import REALIZED_VOL, SYMBOL_DAY
 from volmill.sources.scratch import materialize
@@ -43,6 +43,7 @@ CLOCK_MEAN = Profile("clock_mean", CLOCK_SESSION)
 CLOCK_SUM_GATED = Profile("clock_sum_gated", CLOCK_SESSION_WITH_CLOSE, summed=True, min_returns=MIN_RETURNS)
 OVERNIGHT_SUM = Profile("overnight_sum", CLOCK_SESSION_WITH_CLOSE, summed=True, overnight=True)
 PROFILES = {profile.name: profile for profile in (ANCHORED_MEAN, CLOCK_MEAN, CLOCK_SUM_GATED, OVERNIGHT_SUM)}
+SESSIONS = tuple(dict.fromkeys(profile.session for profile in PROFILES.values()))
 
 
 def daily_sums(returns: DataFrame) -> DataFrame:
@@ -59,15 +60,13 @@ def daily_sums(returns: DataFrame) -> DataFrame:
 def with_overnight_return(sums: DataFrame) -> DataFrame:
     """Add ``overnight_r`` to daily sums: the move since the symbol's last bucket on its ``previous_date``.
 
-    Only one row per day enters the window, so a symbol's bars never meet in one task.
+    Only one row per day and interval enters the window, so a symbol's bars never meet in one task. All intervals
+    end a day on the same close, so an earlier day needs no more than one row with its ``last_close``.
     """
-    by_day = Window.partitionBy("symbol", "session_no", "k").orderBy("trade_date")
-    return sums.withColumns(
-        {
-            "previous_date": F.lag("trade_date").over(by_day),
-            "overnight_r": log_return("first_close", F.lag("last_close").over(by_day)),
-        }
-    )
+    by_day = Window.partitionBy("symbol", "session_no").orderBy(F.unix_date("trade_date"))
+    previous = F.last(F.struct("trade_date", "last_close")).over(by_day.rangeBetween(Window.unboundedPreceding, -1))
+    night = {"previous_date": F.col("eve.trade_date"), "overnight_r": log_return("first_close", "eve.last_close")}
+    return sums.withColumn("eve", previous).withColumns(night).drop("eve")
 
 
 def min_returns_gate(daily: DataFrame, thresholds: Mapping[int, int]) -> DataFrame:
@@ -95,11 +94,34 @@ def daily_statistics(sums: DataFrame, profile: Profile) -> DataFrame:
     return sums.withColumns(statistics).select(*REALIZED_VOL.names)
 
 
+def session_sums(closes: DataFrame, profile: Profile, intervals: Sequence[int] = SAMPLING_INTERVALS) -> DataFrame:
+    """The ``daily_sums`` of closes that are gathered, bucketed or down to minutes."""
+    return daily_sums(log_returns(closing_bars(closes, [profile.session], intervals)))
+
+
+def vol_of_closes(
+    closes: DataFrame, profile: Profile = ANCHORED_MEAN, intervals: Sequence[int] = SAMPLING_INTERVALS
+) -> DataFrame:
+    """Realized volatility of such closes, per symbol, day and sampling interval."""
+    return daily_statistics(session_sums(closes, profile, intervals), profile)
+
+
 def realized_vol(
     bars: DataFrame, profile: Profile = ANCHORED_MEAN, intervals: Sequence[int] = SAMPLING_INTERVALS
 ) -> DataFrame:
-    """Realized volatility of normalized bars, per symbol, day and sampling interval."""
-    return daily_statistics(daily_sums(bucket_returns(bars, intervals, profile.session)), profile)
+    """Realized volatility of normalized bars in any layout and number, from a single scan."""
+    return vol_of_closes(minute_closes(bars, [profile.session]), profile, intervals)
+
+
+def vol_by_profile(closes: DataFrame, intervals: Sequence[int] = SAMPLING_INTERVALS) -> DataFrame:
+    """Realized volatility under every definition, named as ``profile``, from one pass over closes of all sessions."""
+    sums = materialize(daily_sums(log_returns(closing_bars(closes, SESSIONS, intervals))))
+
+    def days_under(profile: Profile) -> DataFrame:
+        own = sums.where(F.col("session_no") == SESSIONS.index(profile.session))
+        return daily_statistics(own, profile).select(F.lit(profile.name).alias("profile"), "*")
+
+    return stack([days_under(profile) for profile in PROFILES.values()])
 
 
 def overnight_returns(bars: DataFrame) -> DataFrame:
@@ -112,15 +134,8 @@ def overnight_returns(bars: DataFrame) -> DataFrame:
 
 def volatility_signature(bars: DataFrame) -> DataFrame:
     """Each symbol's mean annualized volatility by definition and interval, from one pass over the bars."""
-    sessions = list(dict.fromkeys(profile.session for profile in PROFILES.values()))
-    sums = materialize(daily_sums(log_returns(bucket_closes(bars, sessions))))
-
-    def days_under(profile: Profile) -> DataFrame:
-        own = sums.where(F.col("session_no") == sessions.index(profile.session))
-        return daily_statistics(own, profile).withColumn("profile", F.lit(profile.name))
-
     means = (
-        stack([days_under(profile) for profile in PROFILES.values()])
+        vol_by_profile(minute_closes(bars, SESSIONS))
         .where("sigma_annualized IS NOT NULL")
         .groupBy("symbol", "profile", "k")
         .agg(F.count("*").alias("n_days"), F.avg("sigma_annualized").alias("mean_sigma"))

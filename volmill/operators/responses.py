@@ -7,7 +7,8 @@ from pyspark.sql.types import DataType
 from volmill.functions.numeric import finite, parse_long
 from volmill.functions.text import iso_date
 from volmill.operators.dedup import dedup_quotes
-from volmill.operators.pulls import filter_delta_band
+from volmill.operators.open_columns import field_map
+from volmill.operators.pulls import filter_delta_band, in_delta_band
 from volmill.schemas import DATE, DOUBLE, LONG, QUOTE_FIELDS, TEXT
 
 REQUEST = ("symbol", "side", "chunk_start", "chunk_end")
@@ -59,35 +60,63 @@ def _items(responses: DataFrame) -> DataFrame:
     return items.selectExpr(*request, "position + 1 AS item_no", "item")
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def _with_fields(items: DataFrame, entries: Column) -> DataFrame:
+    def described(value: Column) -> Column:
+        unmarked = F.regexp_replace(value, f'"{TEXT_MARK}{JSON_STRING[1:]}', '"$1"')
+        text, number = F.coalesce(_typed(value, TEXT), unmarked), finite(_typed(value, DOUBLE))
+        return F.struct(text.alias("text"), number.alias("number"), value.startswith(TEXT_MARK).alias("is_quoted"))
+
+    names, values = F.expr("transform(own.key, name -> lower(substr(name, 2)))"), F.transform("own.value", described)
+    spread = items.withColumn("own", entries).withColumns({"names": names, "values": values})
+    return spread.withColumn("fields", field_map(F.col("names"), F.col("values"))).drop("own")
+
+
+def parse_responses(responses: DataFrame, keep_unknown: bool = False) -> DataFrame:
     """One typed row per object of each usable response, and one row with a ``reason`` per unusable one.
 
-    Field names match in any letter case, unknown fields are ignored and a bad field becomes null on its own.
-    ``item_no`` counts a response's objects from 1. It is null for a response that gives none.
+    Field names match in any letter case, and a bad field becomes null on its own. ``item_no`` counts a response's
+    objects from 1. It is null for a response that gives none. ``keep_unknown`` adds the other ``fields``, as in
+    ``response_fields``, and whether the object ``has_delta`` and ``has_call_put`` at all.
     """
     # Looking a name up in a comma-separated text is many times faster than searching an array for it.
     names = F.expr("lower(array_join(transform(map_keys(item), name -> replace(name, ',', ';')), ','))")
     entries = _items(responses).withColumns({"names": names, "values": F.map_values("item")})
-    found = entries.withColumns(
-        {name: F.get("values", F.find_in_set(F.lit(TEXT_MARK + name), "names") - 1) for name in QUOTE_FIELDS.names}
-    )
+    places = {name: F.find_in_set(F.lit(TEXT_MARK + name), "names") for name in QUOTE_FIELDS.names}
+    found = entries.withColumns({name: F.get("values", place - 1) for name, place in places.items()})
     typed = found.withColumns({field.name: _typed(F.col(field.name), field.dataType) for field in QUOTE_FIELDS})
+    if keep_unknown:
+        known = [TEXT_MARK + name for name in places]
+        others = F.filter(F.map_entries("item"), lambda entry: ~F.lower(entry["key"]).isin(known))
+        presence = {f"has_{name}": places[name] > 0 for name in ("delta", "call_put")}
+        typed = _with_fields(typed.withColumns(presence), others)
     return typed.drop("item", "names", "values")
 
 
 def response_fields(responses: DataFrame) -> DataFrame:
     """The rows of ``parse_responses`` with all top-level ``fields`` of each object in place of the known ones.
 
-    A field has its ``name``, its ``text``, which for a nested value is JSON, and its ``number`` if it is a finite one.
+    A field has its ``text``, which for a nested value is JSON, its ``number`` if it is a finite one, and whether it
+    ``is_quoted`` as a JSON string.
     """
+    return _with_fields(_items(responses), F.map_entries("item")).drop("item", "names", "values")
+
+
+def field_as(name: str, wanted: DataType) -> Column:
+    """One of the ``fields`` as a column, under the same rules as the known ones."""
+    field = F.col("fields")[name]
+    return _typed(F.concat(F.when(field["is_quoted"], TEXT_MARK).otherwise(""), field["text"]), wanted).alias(name)
 
-    def field(entry: Column) -> Column:
-        name, value = F.substr(entry["key"], F.lit(2)), entry["value"]
-        unmarked = F.regexp_replace(value, f'"{TEXT_MARK}{JSON_STRING[1:]}', '"$1"')
-        text = F.coalesce(_typed(value, TEXT), unmarked)
-        return F.struct(name.alias("name"), text.alias("text"), finite(_typed(value, DOUBLE)).alias("number"))
 
-    return _items(responses).withColumn("fields", F.transform(F.map_entries("item"), field)).drop("item")
+def kept_objects(objects: DataFrame, delta: tuple[float, float]) -> DataFrame:
+    """Of objects parsed with their unknown fields, each symbol's first copy of each quote, if it lies in the band.
+
+    A symbol for which the vendor never sent a delta, or never a side, cannot be checked and keeps all first copies.
+    """
+    stored = ["response_id", "item_no", "symbol", *QUOTE_FIELDS.names, "fields"]
+    firsts = dedup_quotes(objects.select(stored).withColumn("fields", F.map_entries("fields")), stored[:2], ["symbol"])
+    sent = objects.groupBy("symbol").agg(F.expr("NOT (any(has_delta) AND any(has_call_put)) AS is_exempt"))
+    kept = firsts.join(sent.where("is_exempt"), "symbol", "left").where(F.col("is_exempt") | in_delta_band(*delta))
+    return kept.withColumn("fields", F.map_from_entries("fields")).select(stored)
 
 
 def admissible_quotes(fetched: DataFrame, delta: tuple[float, float]) -> DataFrame:

@@ -4,14 +4,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from volmill.functions.numeric import clamp
 from volmill.operators.dedup import stack
 from volmill.operators.order_statistics import running_totals
 from volmill.operators.pairs import DEFAULT_GATES, Gates, pair_measures, sides_by_strike, usable_quotes
-from volmill.schemas import STRIKE_KEY
+from volmill.schemas import CURVE_KEY, STRIKE_KEY
 from volmill.sources.scratch import materialize
 
 # The gates that depend on both legs together, and the value of the put that each depends on.
@@ -33,6 +33,24 @@ def table_breaches(rows: DataFrame, key: Sequence[str], gates: Gates | None = No
     return _by_rule(per_key, ["key", *checks])
 
 
+class WriteAudit:
+    """Counts the rows of one write, and those that fail each of the ``gates``, as they pass."""
+
+    def __init__(self, gates: Gates | None = None):
+        self._checks, self._observation = gates.checks() if gates else {}, Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, counted by whatever action runs on them first."""
+        rules = {"null_key": F.expr(" AND ".join(f"{name} IS NOT NULL" for name in CURVE_KEY))} | self._checks
+        breaches = (F.count_if(~check).alias(rule) for rule, check in rules.items())
+        return rows.observe(self._observation, F.count("*").alias("n_rows"), *breaches)
+
+    def findings(self) -> list[tuple[str, int, int]]:
+        """Each rule with the number of rows and of its breaches, once that action has ended."""
+        counts = self._observation.get
+        return [(rule, counts["n_rows"], n_breaches) for rule, n_breaches in counts.items() if rule != "n_rows"]
+
+
 def _first_double(holds: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Per row, the smallest finite double from which a monotone test holds, or infinity if there is none."""
 

@@ -1,26 +1,26 @@
 """Landing the vendor's daily files of minute bars."""
 
-import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns, file_layouts, sift_lines, typed_bars
+from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns, sift_lines, typed_bars
 from volmill.operators.calendar import trading_days
-from volmill.operators.run_status import day_status, tally_days
+from volmill.operators.run_status import DAY_STATUSES, label_days
 from volmill.operators.universe import symbol_universe
-from volmill.schemas import DATE, REJECTED_LINES, TEXT, columns
+from volmill.plans.reports import write_outcomes
+from volmill.schemas import BOOL, DATE, LONG, REJECTED_LINES, TEXT, columns
 from volmill.sources import files
-from volmill.sources.bar_folder import read_bar_folder
+from volmill.sources.bar_folder import Delivery, read_bar_folder
 from volmill.sources.scratch import materialize
-from volmill.sources.tables import DatedTable, distinct_days, write_table
+from volmill.sources.tables import DatedTable, distinct_days
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+DAY_FACTS = columns(file_date=DATE, is_delivered=BOOL, message=TEXT, n_rows=LONG)
 
-Problems = dict[date, str | None]
+Outcomes = Mapping[date, tuple[str | None, int]]
 
 
 def rejected_bar_lines(warehouse: Warehouse) -> DatedTable:
@@ -28,43 +28,27 @@ def rejected_bar_lines(warehouse: Warehouse) -> DatedTable:
     return warehouse.by_day("rejected/bar_lines", REJECTED_LINES, "file_date")
 
 
-def read_days(
-    source: str, universe: DataFrame, days: Sequence[date], wanted: BarColumns = STANDARD_COLUMNS
-) -> tuple[DataFrame, DataFrame, Problems]:
-    """The listing and the sifted lines of these days, and every day with a file with what is wrong with it."""
+def read_days(source: str, tickers: DataFrame, days: Sequence[date], wanted: BarColumns = STANDARD_COLUMNS) -> Delivery:
+    """These days of the vendor's folder, with only the listed tickers' lines and the rejected ones."""
+    universe = materialize(symbol_universe(tickers, "bars"))
+    return read_bar_folder(universe.sparkSession, source, days, lambda blocks: sift_lines(blocks, universe, wanted))
 
-    def sift(listing: DataFrame, lines: DataFrame) -> DataFrame:
-        return sift_lines(lines, file_layouts(listing, wanted), universe)
 
-    listing, lines = read_bar_folder(universe.sparkSession, source, days, sift)
-    return listing, lines, dict(file_layouts(listing, wanted).select("file_date", "message").distinct().collect())
-
-
-def report_days(
-    warehouse: Warehouse, name: str, days: Iterable[date], problems: Problems, bars: DataFrame
-) -> DataFrame:
-    """Store, log and return the outcome of each day, given the bars that were landed."""
-    statuses = day_status(
-        small_table(warehouse.spark, [(day,) for day in days], columns(trade_date=DATE)),
-        small_table(warehouse.spark, problems.items(), columns(file_date=DATE, message=TEXT)),
-        bars,
-    )
-    report = write_table(statuses.coalesce(1), warehouse.path("reports", "bar_loads"), name)
-    for status, n_days, sample_error in tally_days(report).collect():
-        log.info("%s: %d days%s", status, n_days, f", such as {sample_error}" if sample_error else "")
+def report_days(warehouse: Warehouse, name: str, days: Iterable[date], delivered: Outcomes) -> DataFrame:
+    """Store, log and return the outcome of each day, given the error and the rows of those that were delivered."""
+    facts = [(day, day in delivered, *delivered.get(day, (None, 0))) for day in sorted(days)]
+    report = label_days(small_table(warehouse.spark, facts, DAY_FACTS))
+    write_outcomes(report.coalesce(1), warehouse.path("reports", "bar_loads"), name, DAY_STATUSES)
     return report
 
 
-def _land_days(
-    warehouse: Warehouse, source: str, universe: DataFrame, days: Sequence[date], wanted: BarColumns
-) -> Problems:
-    _, lines, problems = read_days(source, universe, days, wanted)
-    table, usable = warehouse.bars(wanted), {day for day, problem in problems.items() if problem is None}
-    table.replace(typed_bars(lines.where("is_sound"), wanted), usable)
-    rejected_bar_lines(warehouse).replace(lines.where("NOT is_sound"), usable)
-    for day in usable:
+def _land(warehouse: Warehouse, delivery: Delivery, wanted: BarColumns) -> Outcomes:
+    table = warehouse.bars(wanted)
+    table.replace(typed_bars(delivery.lines.where("is_sound"), wanted), delivery.usable_days)
+    rejected_bar_lines(warehouse).replace(delivery.lines.where("NOT is_sound"), delivery.usable_days)
+    for day in delivery.usable_days:
         files.mark(warehouse.spark, table.folder(day))
-    return problems
+    return delivery.days
 
 
 def ingest_bars(
@@ -86,8 +70,9 @@ def ingest_bars(
     """
     table = warehouse.bars(wanted)
     days = set(distinct_days(trading_days(holidays, start, end), "trade_date"))
-    problems = dict.fromkeys(days & table.periods(holding=files.FINISHED) if resume else ())
-    if pending := sorted(days - problems.keys()):
-        problems |= _land_days(warehouse, source, materialize(symbol_universe(tickers, "bars")), pending, wanted)
-    landed = table.read(day for day, problem in problems.items() if problem is None)
-    return report_days(warehouse, f"{start}_{end}", days, problems, landed)
+    delivered = dict.fromkeys(days & table.periods(holding=files.FINISHED) if resume else (), (None, 0))
+    if delivered:
+        delivered |= {day: (None, n) for day, n in table.read(delivered).groupBy("file_date").count().collect()}
+    if pending := sorted(days - delivered.keys()):
+        delivered |= _land(warehouse, read_days(source, tickers, pending, wanted), wanted)
+    return report_days(warehouse, f"{start}_{end}", days, delivered)

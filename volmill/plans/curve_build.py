@@ -1,7 +1,9 @@
 """Building, updating and checking the curated curve tables, and what is published from them."""
 
+import json
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,11 +13,13 @@ from volmill.operators import curves, term_structure
 from volmill.operators.calendar import within_years
 from volmill.operators.dedup import stack
 from volmill.operators.pairs import DEFAULT_GATES, option_pairs, quote_outcomes
-from volmill.operators.table_checks import candidate_breaches, table_breaches
-from volmill.schemas import CURVE_KEY, MATURITIES
-from volmill.sources.scans import read_quotes
+from volmill.operators.table_checks import WriteAudit, candidate_breaches, table_breaches
+from volmill.schemas import CURVE_KEY, FINDINGS, MATURITIES
+from volmill.sources import files
+from volmill.sources.file_sets import FileSet
 from volmill.sources.scratch import materialize
 from volmill.sources.tables import DatedTable, Day, distinct_days, write_table
+from volmill.sources.values import small_table
 from volmill.sources.warehouse import CURVE_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,23 +45,53 @@ def read_curated(warehouse: Warehouse, name: str, years: range | None = None) ->
     return table.read_periods(_months(table, years))
 
 
+def has_raw_quotes(warehouse: Warehouse) -> bool:
+    """Whether the raw folder holds any Parquet file."""
+    return bool(FileSet(warehouse.spark, warehouse.raw_quotes, "*.parquet"))
+
+
+def raw_quotes(warehouse: Warehouse, years: range | None = None) -> DataFrame:
+    """The raw folder's quotes of some years. Files that its inventory places in other years are not opened.
+
+    It is an error if a file that may hold some is unreadable or lacks a needed column.
+    """
+    inventory = warehouse.quote_inventory()
+    inventory.refresh(retry_unreadable=True)
+    inventory.require_sound(years=years)
+    return inventory.read_years(years)
+
+
+def _audit_note(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path("reports", "curve_writes", f"{name}.json")
+
+
+def write_audits(warehouse: Warehouse) -> DataFrame:
+    """The rows that each table's latest build wrote and their breaches per rule, as counted during that write."""
+    spark, notes = warehouse.spark, {name: _audit_note(warehouse, name) for name in STAGES}
+    texts = {name: files.read_text(spark, note) for name, note in notes.items() if files.exists(spark, note)}
+    return small_table(spark, [(name, *found) for name, text in texts.items() for found in json.loads(text)], FINDINGS)
+
+
 def build_table(
     warehouse: Warehouse, name: str, years: range | None = None, quotes: DataFrame | None = None
 ) -> DataFrame:
     """Replace one curve table, or some years of it, from its stored inputs, and return it as read back.
 
-    Pairs come from ``quotes``, by default the raw folder. A requested year that gives no rows ends up empty.
+    Pairs come from ``quotes``, by default the raw folder. A requested year that gives no rows ends up empty. What
+    is written is audited on its way, for ``write_audits``.
     """
 
     def stored(source: str) -> DataFrame:
         if source != "quotes":
             return read_curated(warehouse, source, years)
-        return within_years(read_quotes(warehouse.spark, warehouse.raw_quotes) if quotes is None else quotes, years)
+        return raw_quotes(warehouse, years) if quotes is None else within_years(quotes, years)
 
     compute, sources = STAGES[name]
-    table = warehouse.curve_table(name)
-    table.replace(compute(*map(stored, sources)), _months(table, years))
-    log.info("Stored %s", table.path)
+    table, audit = warehouse.curve_table(name), WriteAudit(DEFAULT_GATES if name == "pairs" else None)
+    replace(table, watch=audit.watch).replace(compute(*map(stored, sources)), _months(table, years))
+    files.write_text(warehouse.spark, _audit_note(warehouse, name), json.dumps(audit.findings()))
+    for rule, n_rows, n_breaches in audit.findings():
+        log.log(logging.WARNING if n_breaches else logging.INFO, "%s: %d of %d fail %s", name, n_breaches, n_rows, rule)
     return table.read()
 
 

@@ -1,18 +1,16 @@
 """Landing both feeds with every column that the vendors send, so that nothing is lost when they add one.
 
-A column ``vw`` is read as ``fields.vw.text`` or ``fields.vw.number``. A later delivery may bring new columns, which
-are null in the earlier rows.
+A column ``vw`` is read as ``fields.vw.text`` or ``fields.vw.number``. A later delivery may bring any number of new
+columns, which are null in the earlier rows.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from volmill.operators.calendar import trading_days
-from volmill.operators.open_columns import line_fields, spread_fields
+from volmill.operators.open_columns import with_line_fields
 from volmill.operators.responses import response_fields
-from volmill.operators.universe import symbol_universe
 from volmill.plans import bar_ingest, quote_ingest
 from volmill.sources.scratch import materialize
 from volmill.sources.tables import append_new, distinct_days
@@ -24,8 +22,7 @@ def land_full_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame
     parsed, path = materialize(response_fields(responses)), warehouse.path("raw", "full_quotes")
     quote_ingest.report_failures(warehouse, parsed)
     objects = parsed.selectExpr("response_id", "item_no", "chunk_start AS feed_date", "fields")
-    append_new(spread_fields(objects.where("item_no IS NOT NULL"), "stocks_id"), path, "response_id")
-    return warehouse.spark.read.parquet(path, mergeSchema=True)
+    return append_new(objects.where("item_no IS NOT NULL"), path, "response_id")
 
 
 def land_full_bars(
@@ -33,10 +30,9 @@ def land_full_bars(
 ) -> DataFrame:
     """Replace the delivered days by their listed tickers' lines, report every day's outcome, and return the table."""
     days = sorted(distinct_days(trading_days(holidays, start, end), "trade_date"))
-    listing, lines, problems = bar_ingest.read_days(source, materialize(symbol_universe(tickers, "bars")), days)
-    sound = lines.where("is_sound").join(listing.select("object_key", "header_line"), "object_key")
-    rows = spread_fields(sound.select(F.col("file_date").alias("feed_date"), line_fields().alias("fields")), "ticker")
+    delivery = bar_ingest.read_days(source, tickers, days)
+    rows = with_line_fields(delivery.lines.where("is_sound")).selectExpr("file_date AS feed_date", "fields")
     table = warehouse.by_day("raw/full_bars", rows.schema, "feed_date")
-    table.replace(rows, [day for day, problem in problems.items() if problem is None])
-    bar_ingest.report_days(warehouse, f"full_{start}_{end}", days, problems, sound)
-    return warehouse.spark.read.parquet(table.path, mergeSchema=True) if table.periods() else table.read()
+    table.replace(rows, delivery.usable_days)
+    bar_ingest.report_days(warehouse, f"full_{start}_{end}", days, delivery.days)
+    return table.read()

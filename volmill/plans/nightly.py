@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 
 from volmill import schemas
 from volmill.operators.cross_feed import implied_realized_spread
+from volmill.operators.dedup import stack
 from volmill.operators.realized import ANCHORED_MEAN, rolling_realized_vol
 from volmill.operators.term_structure import tenor_series
 from volmill.operators.tickers import day_tickers
 from volmill.plans import curve_build, realized_vol
-from volmill.schemas import DAY_KEY, SYMBOL_DAY
+from volmill.schemas import CURVE_KEY, DATE, DAY_KEY, DOUBLE, LONG, SYMBOL_DAY, TEXT, columns
 from volmill.sources import files
-from volmill.sources.scans import scan_parquet
+from volmill.sources.file_sets import unseen
+from volmill.sources.quote_inventory import ENTRIES, NEEDED_COLUMNS, QuoteInventory
 from volmill.sources.scratch import materialize
-from volmill.sources.tables import DatedTable, distinct_days
+from volmill.sources.tables import DatedTable, distinct_days, read_table, write_table
 from volmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 SIGNAL_TENOR_DAYS = 30
 SIGNAL_INTERVAL = 5
+SERIES = columns(stocks_id=LONG, c_date=DATE, iv=DOUBLE, ticker=TEXT)
 
 
 def signal_snapshots(warehouse: Warehouse) -> DatedTable:
@@ -39,23 +42,62 @@ def _midnight(day: date) -> datetime:
     return datetime.combine(day, time(), UTC)
 
 
-def _refresh_curves(warehouse: Warehouse, quotes: DataFrame, run_date: date) -> None:
-    """Apply what was received since the last complete run, whose day counts again as it may not have been over."""
-    progress = warehouse.path("_progress", "nightly", "curves")
-    if previous := _latest_mark(warehouse, progress):
-        curve_build.update_curves(warehouse, quotes, quotes.where(F.col("received_at") >= _midnight(previous)))
-    else:
+def _daily_series(warehouse: Warehouse) -> DatedTable:
+    return warehouse.by_month("carried/signal_series", SERIES, "c_date", ["stocks_id"])
+
+
+def _series_of(atm: DataFrame, quotes: DataFrame) -> DataFrame:
+    return tenor_series(atm, SIGNAL_TENOR_DAYS).join(day_tickers(quotes), list(DAY_KEY), "left")
+
+
+def _curves_once_in(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
+    """The stored curves within the ranges that these files had, before they were replaced."""
+    first, last, low, high = entries.agg(F.min("min_d"), F.max("max_d"), F.min("min_id"), F.max("max_id")).first()
+    atm = curve_build.read_curated(warehouse, "atm", range(first.year, last.year + 1) if first else range(0))
+    return atm.where(F.col("c_date").between(first, last) & F.col("stocks_id").between(low, high))
+
+
+def _revise(warehouse: Warehouse, quotes: DataFrame, touched: DataFrame) -> None:
+    """Recompute the touched curves, and the daily series of their underlyings and days."""
+    curve_build.update_curves(warehouse, quotes, touched)
+    key, days = list(DAY_KEY), distinct_days(touched, "c_date")
+    inputs = warehouse.curve_table("atm").read(days), quotes.where(F.col("c_date").isin(days))
+    fresh = _series_of(*(rows.join(touched, key, "left_semi") for rows in inputs))
+    _daily_series(warehouse).upsert(fresh, touched.select(key), days)
+
+
+def _take_in_quotes(warehouse: Warehouse, inventory: QuoteInventory, run_date: date) -> None:
+    """Apply the quotes that the last complete run has not seen, be it their file or their time of receipt."""
+    progress, entries = warehouse.path("_progress", "nightly", "curves"), inventory.entries()
+    previous, taken = _latest_mark(warehouse, progress), read_table(warehouse.spark, progress, "files", ENTRIES)
+
+    def visible(chosen: DataFrame) -> DataFrame:
+        return inventory.read(chosen).where(F.col("received_at") < _midnight(run_date + timedelta(1)))
+
+    if previous is None or taken.isEmpty():
+        quotes, series = visible(entries), _daily_series(warehouse)
         curve_build.build_curves(warehouse, quotes=quotes)
+        series.replace(_series_of(curve_build.read_curated(warehouse, "atm"), quotes), series.periods())
+    else:
+        new_files, horizon = unseen(entries, taken), _midnight(previous + timedelta(1))
+        waiting = entries.where(F.col("last_received") >= horizon).join(new_files, "path", "left_anti")
+        arrivals = [
+            visible(new_files),
+            visible(waiting).where(F.col("received_at") >= horizon),
+            _curves_once_in(warehouse, taken.join(new_files, "path", "left_semi")),
+        ]
+        touched = materialize(stack([rows.select(*CURVE_KEY) for rows in arrivals]).dropna(subset=DAY_KEY).distinct())
+        _revise(warehouse, visible(inventory.holding(touched)), touched)
+    write_table(entries, progress, "files")
     files.mark(warehouse.spark, progress, run_date.isoformat())
 
 
-def _latest_signal(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
-    series = tenor_series(curve_build.read_curated(warehouse, "atm"), SIGNAL_TENOR_DAYS).groupBy("stocks_id")
-    latest = materialize(series.agg(F.max("c_date").alias("c_date"), F.max_by("iv", "c_date").alias("iv")))
-    on_those_days = quotes.where(F.col("c_date").isin(distinct_days(latest, "c_date")))
+def _latest_signal(warehouse: Warehouse) -> DataFrame:
+    newest = F.max(F.struct("c_date", "iv", "ticker")).alias("newest")
+    latest = _daily_series(warehouse).read().groupBy("stocks_id").agg(newest).select("stocks_id", "newest.*")
     daily = warehouse.realized_vol(ANCHORED_MEAN.name).read().where(f"k = {SIGNAL_INTERVAL} AND n_ret > 0")
     rolling = rolling_realized_vol(daily.selectExpr(*SYMBOL_DAY, "rv * n_ret AS variance"))
-    return implied_realized_spread(latest, day_tickers(on_those_days).join(latest, list(DAY_KEY), "left_semi"), rolling)
+    return implied_realized_spread(latest.drop("ticker"), latest.drop("iv"), rolling)
 
 
 def nightly_update(
@@ -67,18 +109,22 @@ def nightly_update(
     sees the quotes received by the end of its UTC date, by default in ``inbox/quotes``, and the daily bar files up to
     that date, by default in ``inbox/bars``. Every step can be repeated, so a failed run is simply started again, and
     a night that is left out is caught up by the next. The stored tables cannot forget, so runs never go back in time.
+
+    New and replaced quote files are found by their identity, however old their quotes. The curves that they touch are
+    recomputed from the files that can hold those, so quote files must stay in place; no others are opened.
     """
     spark, started = warehouse.spark, warehouse.path("_progress", "nightly", "started")
     if (latest := _latest_mark(warehouse, started) or run_date) > run_date:
         raise ValueError(f"A run for {latest} has begun, so the tables know more than a run for {run_date} may")
     quote_files = quote_files or warehouse.path("inbox", "quotes")
-    delivered = scan_parquet(spark, quote_files, schemas.DELIVERED_QUOTES, ("ingestion_id", "option_symbol"))
-    quotes = delivered.where(F.col("received_at") < _midnight(run_date + timedelta(1)))
+    inventory = QuoteInventory(spark, quote_files, warehouse.path("inventories", "nightly"))
+    inventory.refresh(retry_unreadable=True)
+    inventory.require_sound((*NEEDED_COLUMNS, "received_at"))
     files.mark(spark, started, run_date.isoformat())
 
-    _refresh_curves(warehouse, quotes, run_date)
+    _take_in_quotes(warehouse, inventory, run_date)
     realized_vol.close_days(warehouse, bar_files or warehouse.path("inbox", "bars", "*"), run_date)
     snapshots = signal_snapshots(warehouse)
-    snapshots.replace(_latest_signal(warehouse, quotes).withColumn("run_date", F.lit(run_date)), [run_date])
+    snapshots.replace(_latest_signal(warehouse).withColumn("run_date", F.lit(run_date)), [run_date])
     log.info("Published %s", snapshots.folder(run_date))
     return snapshots.read([run_date])

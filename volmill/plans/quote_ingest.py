@@ -16,10 +16,12 @@ from volmill.operators.dedup import combine_symbols, dedup_quotes, stack, withou
 from volmill.operators.pulls import Pull, extract_chain, pulled_quotes
 from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
+from volmill.plans.reports import write_outcomes
 from volmill.sources import files
+from volmill.sources.file_sets import FileSet, file_path
 from volmill.sources.pull_outputs import PullOutput
 from volmill.sources.scratch import Scratch, materialize
-from volmill.sources.tables import COMPRESSION, append_new, distinct_days, write_table
+from volmill.sources.tables import COMPRESSION, append_new, distinct_days, read_table, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
@@ -46,8 +48,10 @@ def _list_id(universe: DataFrame) -> str:
     return universe.selectExpr("hex(coalesce(bit_xor(xxhash64(symbol)), 0))").first()[0]
 
 
-def _pull_report(output: PullOutput, universe: DataFrame) -> DataFrame:
-    written = output.read().groupBy("symbol", "_metadata.file_path", "_metadata.file_size").count()
+def _pull_report(output: PullOutput, universe: DataFrame, earlier_files: DataFrame | None) -> DataFrame:
+    written = output.read().groupBy("symbol", file_path(), "_metadata.file_size").count()
+    if earlier_files is not None:
+        written = written.join(earlier_files, "path", "left_anti")
     sizes = written.groupBy("symbol").agg(F.sum("count").alias("nrows"), F.sum("file_size").alias("bytes"))
     return universe.join(sizes, "symbol", "left").selectExpr(
         "symbol",
@@ -67,18 +71,20 @@ def ingest_quotes(
 ) -> LandedPull:
     """Land the first copy of each quote that ``pull`` selects from ``source``, one output per listed symbol.
 
-    Symbols that an earlier pull landed and this list does not name keep their outputs. ``combine`` adds one output
-    for the whole list, in which a quote delivered under two tickers appears once. It lies outside the raw folder,
-    so that the curve build never sees a quote twice.
+    A symbol that is not listed, or has no rows and is skipped, keeps what an earlier run landed for it. ``combine``
+    adds one output for the whole list, in which a quote delivered under two tickers appears once. It lies outside
+    the raw folder, so that the curve build never sees a quote twice.
     """
-    per_symbol = PullOutput(warehouse.spark, warehouse.raw_quotes, pull, file_format)
+    spark, reports = warehouse.spark, warehouse.path("reports", "pulls")
+    per_symbol = PullOutput(spark, warehouse.raw_quotes, pull, file_format)
     universe = materialize(symbol_universe(tickers, "options"))
-    per_symbol.replace_symbols(pulled_quotes(source.select(*schemas.QUOTES.names), universe, pull), universe)
-    landed = per_symbol.read().join(universe, "symbol", "left_semi").select(*schemas.QUOTES.names)
+    earlier_files = materialize(FileSet(spark, per_symbol.path).listing()) if per_symbol.is_started() else None
+    per_symbol.replace_symbols(pulled_quotes(source.select(*schemas.QUOTES.names), universe, pull))
 
-    report = write_table(_pull_report(per_symbol, universe), warehouse.path("reports", "pulls"), per_symbol.name)
-    n_rows, n_ok, n_skipped = report.selectExpr("sum(nrows)", "count_if(nrows > 0)", "count_if(nrows = 0)").first()
-    log.info("%s: %d rows, OK=%d SKIP=%d", per_symbol.name, n_rows or 0, n_ok, n_skipped)
+    outcomes = _pull_report(per_symbol, universe, earlier_files)
+    n_rows = write_outcomes(outcomes, reports, per_symbol.name, ("OK", "SKIP"), rows=F.sum("nrows"))["rows"]
+    report = read_table(spark, reports, per_symbol.name, outcomes.schema)
+    landed = per_symbol.read().join(report.where("nrows > 0"), "symbol", "left_semi").select(*schemas.QUOTES.names)
 
     combined = replace(per_symbol, folder=warehouse.path("combined", f"list={_list_id(universe)}")) if combine else None
     if combined and (n_rows or combined.is_started()):
@@ -137,9 +143,9 @@ def backfill_quotes(
         for year in pending:
             log.info("Backfill of %d started", year)
             output = outputs[year]
-            if year in offered or (overwrite and output.is_started()):
+            if year in offered:
                 quotes, missing = by_year.where(F.col("year") == year).drop("year"), symbols_outside(finished[year])
-                output.replace_symbols(pulled_quotes(quotes, missing, output.pull), missing)
+                output.replace_symbols(pulled_quotes(quotes, missing, output.pull))
             output.finish(list_id)
             log.info("Backfill of %d finished", year)
 
@@ -170,12 +176,10 @@ def backfill_summary(warehouse: Warehouse, tickers: DataFrame, first_year: int,
     )
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
+def spread(responses: DataFrame) -> DataFrame:
     """JSON compresses so well that a scan of a few splits can hold a lot of parsing. Such input is spread first."""
     cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() <= cores:
-        responses = responses.repartition(cores, "response_id")
-    return parse_responses(responses)
+    return responses.repartition(cores, "response_id") if responses.rdd.getNumPartitions() <= cores else responses
 
 
 def report_failures(warehouse: Warehouse, parsed: DataFrame) -> None:
@@ -190,7 +194,7 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     Both tables grow with each delivery, and an answer that they already hold is not added again.
     """
-    parsed = materialize(_parsed(responses))
+    parsed = materialize(parse_responses(spread(responses)))
     report_failures(warehouse, parsed)
     quotes = parsed.where("item_no IS NOT NULL").select(*schemas.RESPONSE_QUOTES.names)
     return append_new(quotes, warehouse.path("raw", "response_quotes"), "response_id")
@@ -209,7 +213,7 @@ def merge_responses(
 
     Rows are only ever appended. So a stop cannot lose any, and a replay finds nothing left to add.
     """
-    fetched = _parsed(responses).where("item_no IS NOT NULL")
+    fetched = parse_responses(spread(responses)).where("item_no IS NOT NULL")
     first_copies = admissible_quotes(fetched.select("response_id", "item_no", *schemas.QUOTE_FIELDS.names), delta)
     _insert_new(warehouse, first_copies, "response")
     return warehouse.merged_quotes().read()

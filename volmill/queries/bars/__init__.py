@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volmill.functions.text import date_in_name
+from volmill.functions.time import CLOCK_SESSION_WITH_CLOSE, wall_clock
 from volmill.operators import bar_lines, bars, calendar
 from volmill.operators.dedup import stack
 from volmill.operators.open_columns import column_profile
@@ -97,6 +98,16 @@ def bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.select("symbol", "trade_date", "k", "t_bucket", "close_k", "r")
 
 
+def last_bar_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time and close of the bar that ends each clock bucket, from the bucketed table of minute closes."""
+    placed = bars.normalize_bars(load(spark, data_dir, "minute_bars"))
+    closes = Warehouse.temporary(spark).minute_closes()
+    closes.land(placed.withColumn("file_date", date_in_name("source_file")))
+    times = {"t_bucket": wall_clock("trade_date", "bucket_ms"), "ts_ny": wall_clock("trade_date", "clock_ms")}
+    last = bars.closing_bars(closes.read(), [CLOCK_SESSION_WITH_CLOSE]).withColumns(times)
+    return last.selectExpr("symbol", "trade_date", "k", *times, "close_k AS close")
+
+
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars of 5, 15 and 30 minutes and of the whole session."""
     return bars.resample_bars(bars.normalize_bars(load(spark, data_dir, "minute_bars")))

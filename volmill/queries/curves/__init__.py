@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volmill.operators import curves, hedging, pairs, strikes
+from volmill.operators import curves, hedging, marks, pairs, strikes
 from volmill.operators.calendar import whole_years
 from volmill.plans import curve_build
 from volmill.queries.bars import trading_days
@@ -100,6 +100,11 @@ def check_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_build.check_curves(_built_from(quotes), quotes)
 
 
+def curve_write_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and breaches of the four tables as counted while they were written, without reading any back."""
+    return curve_build.write_audits(_built_from(_quotes(spark, data_dir)))
+
+
 def quote_rejection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each underlying's quotes are lost on the way to pairs."""
     return curve_build.rejection_funnel(Warehouse.temporary(spark), _quotes(spark, data_dir))
@@ -149,3 +154,9 @@ def model_free_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def delta_hedged_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     """What holding each option, hedged by its delta, earned from one session to the next."""
     return hedging.delta_hedged_pnl(_quotes(spark, data_dir), trading_days(spark, data_dir))
+
+
+def mark_options_to_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every option near the money valued from its curve, with its greeks and how cheap or rich its quote is."""
+    legs = materialize(option_legs(spark, data_dir))
+    return marks.mark_to_curve(legs, materialize(curves.headers_from_pairs(pairs.pair_legs(legs))))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from volmill.operators import calendar, dedup, pulls
 from volmill.operators.ledger import ledger_ranges
+from volmill.operators.responses import field_as
 from volmill.operators.universe import FEEDS, symbol_universe
-from volmill.plans import quote_ingest
-from volmill.schemas import LONG, QUOTES, columns
-from volmill.sources import files, quote_files
+from volmill.plans import curve_build, quote_ingest, raw_folder
+from volmill.schemas import CURVE_KEY, DOUBLE, LONG, QUOTES, RESPONSE_QUOTES, TEXT, columns
+from volmill.sources import files, quote_archive, quote_files
 from volmill.sources.datasets import load
 from volmill.sources.scratch import materialize, scratch_folder
 from volmill.sources.values import small_table
@@ -24,6 +25,13 @@ def _pull(warehouse: Warehouse, data_dir: str, **options) -> quote_ingest.Landed
     return quote_ingest.ingest_quotes(warehouse, source, tickers, FIRST_QUARTER_PULL, **options)
 
 
+def _restore_files(spark: SparkSession, data_dir: str, folder: str) -> bool:
+    """Lay the archived quote files out in a folder, and tell whether there is any."""
+    listing, rows = load(spark, data_dir, "quote_files"), load(spark, data_dir, "quote_file_rows")
+    quote_archive.restore_raw_folder(listing, rows, folder)
+    return files.exists(spark, folder)
+
+
 def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that each feed takes from the ticker list."""
     tickers = load(spark, data_dir, "watchlist")
@@ -99,7 +107,7 @@ def merge_quote_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_drifting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived quote files, restored with their own column names and types and then read as one typed table."""
     listing, folder = load(spark, data_dir, "quote_files"), scratch_folder(spark, "quote-files")
-    quote_files.restore_quote_files(listing, load(spark, data_dir, "quote_file_rows"), folder)
+    quote_archive.restore_quote_files(listing, load(spark, data_dir, "quote_file_rows"), folder)
     if not files.matching(spark, f"{folder}/*/*.parquet"):
         return small_table(spark, [], columns(columns(row_id=LONG, file_id=LONG), quote_files.KNOWN_COLUMNS))
     quotes = quote_files.read_drifting_quotes(spark, folder, keep_unknown=True).selectExpr(
@@ -107,3 +115,42 @@ def read_drifting_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pulled = quotes.join(listing.selectExpr("file_id", "symbol AS pulled_as"), "file_id")
     return pulled.withColumn("symbol", F.coalesce("pulled_as", "symbol")).select(*quotes.columns)
+
+
+def quote_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored inventory of a raw folder that holds those files: their rows, dates and missing columns."""
+    warehouse = Warehouse.temporary(spark)
+    inventory = warehouse.quote_inventory()
+    if _restore_files(spark, data_dir, warehouse.raw_quotes):
+        inventory.refresh()
+    contents = ["n_rows", "n_undated", "min_d", "max_d", "n_underlyings", "missing_columns"]
+    return inventory.entries().select(quote_archive.restored_file_id(), *contents)
+
+
+def curves_from_year_files(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """One year's curve headers, built from only those files that the inventory places in it."""
+    warehouse, years = Warehouse.temporary(spark), calendar.whole_years(year)
+    inventory = warehouse.quote_inventory()
+    if _restore_files(spark, data_dir, warehouse.raw_quotes):
+        inventory.refresh()
+    return curve_build.build_curves(warehouse, years, inventory.read_years(years))
+
+
+def adopt_raw_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first copy by position of each quote in those files, once adopted, with its curve's volatility."""
+    warehouse, folder = Warehouse.temporary(spark), f"{scratch_folder(spark, 'loader')}/raw"
+    schema = columns(columns(file_id=LONG, row_no=LONG), quote_files.KNOWN_COLUMNS, n_copies=LONG, iv_atm=DOUBLE)
+    if not _restore_files(spark, data_dir, folder):
+        return small_table(spark, [], schema)
+    kept = raw_folder.adopt_raw_folder(warehouse, folder)
+    ids = raw_folder.folder_inventory(warehouse, folder).entries().select("file_no", quote_archive.restored_file_id())
+    atm = curve_build.read_curated(warehouse, "atm").select(*CURVE_KEY, "iv_atm")
+    return kept.join(ids, "file_no").join(atm, list(CURVE_KEY), "left").select(*schema.names)
+
+
+def pull_responses_to_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a pull lands from the vendor's answers on its way to the curves, with the extra fields of each quote."""
+    landed = raw_folder.pull_responses(Warehouse.temporary(spark), load(spark, data_dir, "quote_responses"))
+    extra = F.map_filter("fields", lambda name, value: (name != "symbol") & value["text"].isNotNull())
+    names = F.array_join(F.array_sort(F.map_keys(extra)), ",").alias("extra_columns")
+    return landed.select(*RESPONSE_QUOTES.names, names, field_as("open_interest", LONG), field_as("remark", TEXT))

@@ -1,20 +1,4 @@
 -- One typed row per object of each response that is a well-formed array of objects.
-WITH arrays AS (
-    SELECT response_id, symbol, CASE WHEN json_valid(body) THEN json_extract(body, '$[*]') END AS items
-    FROM quote_responses
-    WHERE fetch_error IS NULL
-), items AS (
-    SELECT response_id, CAST(generate_subscripts(items, 1) AS INT) AS item_no, symbol, unnest(items) AS item
-    FROM arrays
-    WHERE list_bool_and([json_type(element) = 'OBJECT' FOR element IN items])
-), fields AS (
-    SELECT response_id, item_no, lower(key) AS name, json_type(item -> key) AS kind, item ->> key AS raw,
-           CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN try_cast(raw AS BIGINT) END AS whole,
-           CASE WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(raw AS DOUBLE) END AS number,
-           CASE WHEN kind = 'VARCHAR' THEN raw END AS text,
-           CASE WHEN regexp_matches(text, '^\d{4}-\d\d-\d\d') THEN try_cast(text[:10] AS DATE) END AS day
-    FROM (SELECT *, unnest(json_keys(item)) AS key FROM items)
-)
 SELECT response_id, item_no, symbol,
        max(whole) FILTER (name = 'stocks_id') AS stocks_id,
        max(day) FILTER (name = 'c_date') AS c_date,
@@ -29,6 +13,6 @@ SELECT response_id, item_no, symbol,
        max(number) FILTER (name = 'ask') AS ask,
        max(number) FILTER (name = 'underlying_price') AS underlying_price,
        max(whole) FILTER (name = 'dte') AS dte
-FROM items
-LEFT JOIN fields USING (response_id, item_no)
+FROM {response_objects}
+LEFT JOIN {response_fields} USING (response_id, item_no)
 GROUP BY response_id, item_no, symbol

@@ -1,16 +1,24 @@
 """Realized volatility and other statistics of intraday returns."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from volmill.functions.text import date_in_name
 from volmill.operators import intraday, realized
 from volmill.operators.bars import flag_late_bars, normalize_bars
 from volmill.plans import realized_vol
+from volmill.schemas import FILE_STATUS
 from volmill.sources.daily_bars import write_daily_bars
 from volmill.sources.datasets import load, table_path
 from volmill.sources.scratch import scratch_folder
+from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
 INDEX_SYMBOL = "QZINDX"
+DAILY_RUNS = (date(2025, 3, 27), date(2025, 3, 28))
 
 
 def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +51,21 @@ def realized_vol_overnight_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir, realized.OVERNIGHT_SUM)
 
 
+def realized_vol_overnight_daily(spark: SparkSession, data_dir: str, runs: Sequence[date] = DAILY_RUNS) -> DataFrame:
+    """The same table built up to each of some days and then to the end, each run reading only its own days' bars."""
+    warehouse, bars = Warehouse.temporary(spark), table_path(data_dir, "minute_bars")
+    for last_day in runs:
+        realized_vol.build_daily(warehouse, bars, realized.OVERNIGHT_SUM, last_day=last_day)
+    return realized_vol.build_daily(warehouse, bars, realized.OVERNIGHT_SUM)
+
+
+def realized_vol_all_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four definitions from one bucketed table of minute closes, which is read without a shuffle."""
+    closes = Warehouse.temporary(spark).minute_closes()
+    closes.land(_bars(spark, data_dir).withColumn("file_date", date_in_name("source_file")))
+    return realized.vol_by_profile(closes.read())
+
+
 def realized_vol_clock_sum_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered table of summed squared returns on clock buckets, for days with enough returns."""
     return realized_vol.build_ordered_table(Warehouse.temporary(spark), table_path(data_dir, "minute_bars"))
@@ -59,6 +82,18 @@ def realized_vol_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return realized_vol.build_pending(warehouse, f"{inbox}/*", earlier_outputs=earlier).written
 
 
+def late_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of a run over all daily bar files, after an earlier one finished each date from its first file."""
+    warehouse, inbox = Warehouse.temporary(spark), scratch_folder(spark, "daily-bars")
+    bars = load(spark, data_dir, "minute_bars")
+    firsts = bars.groupBy(date_in_name("source_file")).agg(F.min("source_file").alias("source_file"))
+    report = small_table(spark, [], FILE_STATUS)
+    for how in () if bars.isEmpty() else ("left_semi", "left_anti"):
+        write_daily_bars(bars.join(firsts, "source_file", how), inbox)
+        report = realized_vol.build_pending(warehouse, f"{inbox}/*").report
+    return report.withColumn("source_file", F.regexp_replace("source_file", "^source_file=", "")).drop("message")
+
+
 def realized_vol_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results stored from the punctual bars and then corrected for the late ones, with the earlier figure."""
     return _corrected(spark, data_dir, realized.ANCHORED_MEAN).drop("n_late_in_session", "action")

@@ -1,12 +1,7 @@
 -- Mean annualized volatility per symbol, definition and interval.
-WITH days AS (
-    SELECT 'anchored_mean' AS profile, * FROM {realized_vol_anchored_mean}
-    UNION ALL SELECT 'clock_sum_gated', * FROM {realized_vol_clock_sum_gated}
-    UNION ALL SELECT 'clock_mean', * FROM {realized_vol_clock_mean}
-    UNION ALL SELECT 'overnight_sum', * FROM {realized_vol_overnight_sum}
-), means AS (
+WITH means AS (
     SELECT symbol, profile, k, count(*) AS n_days, avg(sigma_annualized) AS mean_sigma
-    FROM days
+    FROM {realized_vol_all_profiles}
     WHERE sigma_annualized IS NOT NULL
     GROUP BY ALL
 )

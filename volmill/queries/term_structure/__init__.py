@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from volmill.operators import cross_feed, screens, term_structure
+from volmill.operators import cross_feed, screens, signals, term_structure
 from volmill.operators.bars import normalize_bars
 from volmill.operators.curves import atm_vol
 from volmill.operators.pairs import option_pairs
@@ -13,12 +13,14 @@ from volmill.operators.realized import daily_variance, rolling_realized_vol
 from volmill.operators.tickers import day_tickers
 from volmill.operators.universe import symbol_universe
 from volmill.plans import curve_build, end_to_end, nightly, quote_ingest
+from volmill.queries.curves import delta_hedged_pnl
 from volmill.schemas import CURVE_KEY
 from volmill.sources.daily_bars import write_daily_bars
 from volmill.sources.datasets import load, table_path
 from volmill.sources.scratch import materialize
 from volmill.sources.warehouse import Warehouse
 
+INDEX_ID = 77
 NIGHTLY_RUNS = (date(2025, 2, 28), date(2025, 3, 3), date(2025, 3, 31))
 
 
@@ -114,3 +116,16 @@ def variance_risk_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expired curve's implied variance less the variance realized until its expiry."""
     atm, tickers = _atm(spark, data_dir), _tickers(spark, data_dir)
     return cross_feed.variance_risk_premium(atm, tickers, _variances(spark, data_dir))
+
+
+def implied_correlation(spark: SparkSession, data_dir: str, index_id: int = INDEX_ID) -> DataFrame:
+    """The average correlation among the underlyings that the index's options price, per day and tenor."""
+    return signals.implied_correlation(constant_maturity_vol(spark, data_dir), index_id)
+
+
+def vol_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The returns of hedged straddles held for one session, by quintile of implied less realized volatility."""
+    pairs = materialize(option_pairs(load(spark, data_dir, "option_quotes")))
+    series, rolling = term_structure.tenor_series(atm_vol(pairs), 30), rolling_realized_vol(_variances(spark, data_dir))
+    signal = cross_feed.implied_realized_spread(series, _tickers(spark, data_dir), rolling)
+    return signals.backtest_signal(signal, pairs, delta_hedged_pnl(spark, data_dir))

@@ -112,7 +112,7 @@ LANDED_BARS = columns(columns(file_date=DATE), BARS)
 BAR_FILES = columns(object_key=TEXT, header_line=TEXT, read_error=TEXT, modified_at=INSTANT)
 BAR_FILE_LINES = columns(line_id=LONG, object_key=TEXT, line_text=TEXT)
 REJECTED_LINES = columns(file_date=DATE, object_key=TEXT, line_text=TEXT)
-FILE_STATUS = columns(source_file=TEXT, file_date=DATE, status=TEXT, message=TEXT)
+FILE_STATUS = columns(source_file=TEXT, file_date=DATE, status=TEXT, message=TEXT, is_late=BOOL)
 
 # Lists that go with the feeds.
 WATCHLIST = columns(symbol=TEXT, security_name=TEXT, sector=TEXT)
@@ -164,6 +164,7 @@ ATM = columns(
 SMILE_SLOPE = columns(CURVE, slope=DOUBLE)
 CURVE_HEADERS = columns(CURVE, s=DOUBLE, tau=DOUBLE, iv_atm=DOUBLE, slope=DOUBLE)
 ATM_PANEL = columns(CURVE, tau=DOUBLE, s=DOUBLE, iv_atm=DOUBLE, slope=DOUBLE, is_tight=BOOL)
+FINDINGS = columns(table_name=TEXT, rule=TEXT, n_rows=LONG, n_breaches=LONG)
 MATURITIES = columns(c_date=DATE, stocks_id=LONG, iv_atm=DOUBLE, expiration_date=DATE, maturity_rank=INT)
 REALIZED_VOL = columns(
     symbol=TEXT,
@@ -176,6 +177,8 @@ REALIZED_VOL = columns(
     sigma_annualized=DOUBLE,
 )
 REALIZED_VOL_BY_FILE = columns(columns(file_date=DATE), REALIZED_VOL)
+LAST_CLOSES = columns(symbol=TEXT, trade_date=DATE, last_close=DOUBLE)
+SESSION_SUMS = columns(LAST_CLOSES, k=INT, n_buckets=LONG, n_ret=LONG, sum_squares=DOUBLE, first_close=DOUBLE)
 MINUTE_CLOSES = columns(symbol=TEXT, trade_date=DATE, clock_ms=INT, close=DOUBLE)
 BUCKET_CLOSES = columns(
     symbol=TEXT, trade_date=DATE, t_bucket=WALL_CLOCK, last_epoch_ms=LONG, close_k=DOUBLE, n_bars=LONG

@@ -7,26 +7,41 @@ In table form the folder is a listing (``object_key``, ``header_line``, ``read_e
 the headers (``object_key``, ``line_text``). This module converts in both directions.
 """
 
+import gzip
 import math
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import zlib
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
-from functools import partial
+from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from volmill.operators.bar_lines import dated_files
+from volmill.functions.text import date_in_name
+from volmill.operators.bar_lines import dated_files, each_line
 from volmill.operators.dedup import stack
-from volmill.schemas import DATE, INT, TEXT, columns
+from volmill.schemas import BOOL, DATE, INT, TEXT, columns
 from volmill.sources import files
-from volmill.sources.scans import around_bad_files, owning_input
+from volmill.sources.file_sets import FileSet, Opener, file_name
 from volmill.sources.scratch import materialize, scratch_folder
 from volmill.sources.values import small_table
 
 LINES_PER_PART = 5_000_000
-LISTING = columns(object_key=TEXT, header_line=TEXT, file_date=DATE, read_error=TEXT)
+BLOCK_CHARS = 1 << 20
+BLOCKS = columns(header_line=TEXT, block=TEXT, is_end=BOOL, read_error=TEXT)
+
+
+class Delivery(NamedTuple):
+    """What was read: a row per file, the lines of the usable days, and each day's error, if any, and sound lines."""
+
+    listing: DataFrame
+    lines: DataFrame
+    days: dict[date, tuple[str | None, int]]
+
+    @property
+    def usable_days(self) -> list[date]:
+        """The days whose files could all be read."""
+        return [day for day, (error, _) in self.days.items() if error is None]
 
 
 def object_key(day: date) -> str:
@@ -34,67 +49,46 @@ def object_key(day: date) -> str:
     return f"{day.year:04d}/{day.month:02d}/{day.isoformat()}.csv.gz"
 
 
-def _text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    if not paths:
-        return small_table(spark, [], columns(object_key=TEXT, line_text=TEXT))
-    text = spark.read.text([files.literal(path) for path in paths], recursiveFileLookup=True)
-    return text.selectExpr("replace(_metadata.file_path, ':///', ':/') AS object_key", "value AS line_text")
-
+def _blocks(open_file: Opener) -> Iterator[list[dict]]:
+    """A gzip file's lines in blocks that each carry its header, and a last row that says how the file ended.
 
-def _header(spark: SparkSession, uri: str) -> tuple[str | None, str | None]:
-    """A file's first line, or else the reason why it cannot be read."""
+    Only faults of the file itself are caught. A failing network fails the task, which Spark then repeats.
+    """
+    header = error = None
     try:
-        return files.read_first_line(spark, files.path_of(uri)), None
-    except Py4JJavaError as error:
-        return None, error.java_exception.toString()
-
-
-def _without_headers(stored: DataFrame) -> DataFrame:
-    """Drop the first line that equals its file's header; any later one is data. One row per file is broadcast."""
-    firsts = stored.where("is_like_header").groupBy("object_key").agg(F.min("place").alias("place"))
-    return stored.join(F.broadcast(firsts), ["object_key", "place"], "left_anti").drop("is_like_header", "place")
+        with open_file() as file, gzip.open(file, "rt", encoding="utf-8-sig", errors="replace") as text:
+            header = text.readline().removesuffix("\n")
+            while block := text.read(BLOCK_CHARS) + text.readline():
+                yield [{"header_line": header, "block": block.removesuffix("\n"), "is_end": False}]
+    except EOFError:
+        error = "Unexpected end of the file"
+    except (gzip.BadGzipFile, zlib.error, FileNotFoundError, PermissionError) as fault:
+        error = str(fault)
+    yield [{"header_line": header, "is_end": True, "read_error": error}]
 
 
 def read_bar_folder(
-    spark: SparkSession,
-    folder: str,
-    days: Sequence[date],
-    sift: Callable[[DataFrame, DataFrame], DataFrame] = lambda listing, lines: lines,
-) -> tuple[DataFrame, DataFrame]:
-    """The listing, with each file's ``file_date``, and the lines of those days that the folder has.
-
-    Headers are read on their own. Each file is then decompressed once, and what ``sift`` makes of its lines is
-    stored, with the columns that they came with. A day with a file that cannot be read to its end gives no lines
-    and has the reason as its ``read_error``.
+    spark: SparkSession, folder: str, days: Sequence[date], sift: Callable[[DataFrame], DataFrame] = each_line
+) -> Delivery:
+    """Read those days that the folder has, in one pass that opens and decompresses each file once, on the executors.
+
+    ``sift`` makes lines of the blocks, as ``each_line`` does, and may leave some out or give a file a ``read_error``.
+    A file that cannot be read to its end has one too. It costs no second attempt, and its day gives no lines.
     """
     months = {object_key(day).rpartition("/")[0] for day in days}
     entries = [path for month in months for path in files.matching(spark, f"{folder}/{month}/*")]
     by_key = {"/".join(path.split("/")[-3:]): path for path in entries}
-    notes = {day: by_key[key] for day in days if (key := f"{object_key(day)}.error") in by_key}
-    delivered = {by_key[key]: day for day in days if (key := object_key(day)) in by_key}
-
-    uris = [uri.replace(":///", ":/") for uri in _text(spark, list(delivered)).inputFiles()]
-    owners = {uri: owning_input(files.path_of(uri), delivered) for uri in uris}
-    with ThreadPoolExecutor() as pool:
-        headers = dict(zip(uris, pool.map(partial(_header, spark), uris)))
-    errors = {owners[uri]: error for uri, (_, error) in headers.items() if error}
-    unfetched = [(None, None, day, files.read_text(spark, notes[day])) for day in notes.keys() - delivered.values()]
-
-    def listing() -> DataFrame:
-        found = [(uri, headers[uri][0], delivered[owner], errors.get(owner)) for uri, owner in owners.items()]
-        return small_table(spark, found + unfetched, LISTING)
-
-    def sifted(paths: Sequence[str]) -> DataFrame:
-        lines = _text(spark, paths).withColumn("place", F.monotonically_increasing_id())
-        marked = lines.join(F.broadcast(listing()), "object_key").selectExpr(
-            *lines.columns, "line_text = header_line AS is_like_header"
-        )
-        return sift(listing(), marked)
-
-    readable = sorted(delivered.keys() - errors.keys())
-    stored, broken = around_bad_files(readable, lambda paths: materialize(sifted(paths)))
-    errors |= broken
-    return listing(), _without_headers(stack(stored or [sifted([])]))
+    delivered = FileSet(spark, [files.literal(by_key[key]) for day in days if (key := object_key(day)) in by_key])
+    file_date = date_in_name(file_name(files.qualified(spark, folder).count("/") + 4)).alias("file_date")
+    blocks = delivered.open_each(delivered.listing(), _blocks, BLOCKS)
+    stored = materialize(sift(blocks.select(F.col("path").alias("object_key"), file_date, *BLOCKS.names)))
+
+    totals = stored.groupBy("file_date").agg(F.min("read_error"), F.count_if("is_sound")).collect()
+    outcomes = {day: (error, n_sound) for day, error, n_sound in totals}
+    notes = {day: by_key[key] for day in set(days) - outcomes.keys() if (key := f"{object_key(day)}.error") in by_key}
+    outcomes |= {day: (files.read_text(spark, note), 0) for day, note in notes.items()}
+    is_broken = F.col("file_date").isin([day for day, error, _ in totals if error is not None])
+    return Delivery(stored.where("is_end"), stored.where(~F.col("is_end") & ~is_broken), outcomes)
 
 
 def write_bar_folder(

@@ -10,7 +10,7 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,7 @@ from volmill.sources.scratch import materialize
 from volmill.sources.values import small_table
 
 IDENTITY = columns(path=TEXT, size=LONG, modified_at=INSTANT)
+MAX_BROADCAST_FILES = 1_000_000
 
 Opener = Callable[[], pa.NativeFile]
 FileHandler = Callable[[Opener], Iterable[list[dict]]]
@@ -32,9 +33,24 @@ def file_path() -> Column:
     return F.expr("replace(_metadata.file_path, ':///', ':/')").alias("path")
 
 
+def unescaped(text: Column) -> Column:
+    """The text with its percent escapes resolved, or as it is if they are malformed."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def file_name(depth: int = -1) -> Column:
     """One segment of a ``path``, counted from 1 and by default the last, without the escapes of a URI."""
-    return F.expr(f"url_decode(replace(split_part(path, '/', {depth:d}), '+', '%2B'))")
+    return unescaped(F.split_part("path", F.lit("/"), F.lit(depth)))
+
+
+def in_delivery_order(listing: DataFrame, after: int = 0) -> DataFrame:
+    """Add ``file_no``, rising with the time and then the path. One task sorts the listing, as one process made it."""
+    return listing.withColumn("file_no", F.row_number().over(Window.orderBy("modified_at", "path")).cast(LONG) + after)
+
+
+def with_file_facts(rows: DataFrame, facts: DataFrame, n_files: int) -> DataFrame:
+    """Join scanned rows to a few facts about each of at most ``n_files`` files, if possible without moving the rows."""
+    return rows.join(F.broadcast(facts) if n_files <= MAX_BROADCAST_FILES else facts, "path")
 
 
 def unseen(listing: DataFrame, known: DataFrame) -> DataFrame:

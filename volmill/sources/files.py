@@ -64,16 +64,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Write a short note, creating its folder if need be."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file, creating its folder if need be."""
     system, location = _resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a short note, creating its folder if need be."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a short note."""
     system, location = _resolve(spark, path)
@@ -84,27 +89,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def read_tail(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The last bytes of a file, or all of a shorter one."""
-    system, location = _resolve(spark, path)
-    stream = system.open(location)
-    try:
-        stream.seek(max(system.getFileStatus(location).getLen() - n_bytes, 0))
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
-def read_first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a gzip file, without decompressing the rest; None if there is no line."""
+def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
+    """Set a file's modification time."""
     system, location = _resolve(spark, path)
-    java, stream = spark._jvm.java, system.open(location)
-    try:
-        text = java.io.InputStreamReader(java.util.zip.GZIPInputStream(stream), "UTF-8")
-        line = java.io.BufferedReader(text).readLine()
-        return line and line.removeprefix("\N{BYTE ORDER MARK}")
-    finally:
-        stream.close()
+    system.setTimes(location, epoch_ms, -1)
 
 
 def mark(spark: SparkSession, folder: str, marker: str = FINISHED) -> None:

@@ -1,57 +1,51 @@
-"""Sorting Parquet files by the schema in their footers, however many schemas there are, in one Spark job."""
+"""What the footers of Parquet files say. The executors read them, and nothing else of a file, whatever its size."""
 
-from collections import defaultdict
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
+from volmill.schemas import LONG, TEXT, columns
 from volmill.sources import files
+from volmill.sources.file_sets import FileSet, Opener
 
-# Spark can hand a task a file's bytes only whole. That suits the many small files; of the few large ones, the
-# application fetches just the footer.
-MAX_READ_WHOLE = 32 << 20
-# A file ends with its footer, the footer's length in four bytes, and a mark of four more.
-TRAILER_BYTES = 8
-MAX_FOOTER_BYTES = 64 << 20
+FOOTER = columns(layout=BinaryType(), file_columns=ArrayType(columns(name=TEXT, type=TEXT)), n_rows=LONG, error=TEXT)
 
 
-class SchemaGroups(NamedTuple):
-    """The files that have each stored schema, and those without a readable footer."""
-
-    groups: list[tuple[pa.Schema, list[str]]]
-    unreadable: list[str]
-
-
-def _serialized_schema(ending: bytes) -> bytes | None:
+def _footer(open_file: Opener) -> Iterator[list[dict]]:
     try:
-        return pq.read_schema(pa.BufferReader(ending)).remove_metadata().serialize().to_pybytes()
-    except (pa.ArrowException, OSError):
-        return None
-
-
-def _footer(spark: SparkSession, path: str) -> bytes:
-    length = int.from_bytes(files.read_tail(spark, path, TRAILER_BYTES)[:4], "little")
-    return files.read_tail(spark, path, min(length + TRAILER_BYTES, MAX_FOOTER_BYTES))
-
-
-def schema_groups(spark: SparkSession, paths: Sequence[str], name_pattern: str = "*.parquet") -> SchemaGroups:
-    """Group the files at or below the paths. Only their names and the distinct schemas reach the application."""
-
-    @F.arrow_udf("binary")
-    def schema_of(contents: pa.Array) -> pa.Array:
-        return pa.array([_serialized_schema(content.as_py()) for content in contents], pa.binary())
-
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    listed = reader.load([files.literal(path) for path in paths], "binaryFile")
-    is_small = F.col("length") <= MAX_READ_WHOLE
-    small = listed.where(is_small).select("path", schema_of("content").alias("stored"))
-    by_schema = defaultdict(list, small.groupBy("stored").agg(F.collect_list("path")).collect())
-    for path in set(map(files.path_of, listed.inputFiles())).difference(*by_schema.values()):
-        by_schema[_serialized_schema(_footer(spark, path))].append(path)
-    unreadable = sorted(by_schema.pop(None, []))
-    groups = [(pa.ipc.read_schema(pa.py_buffer(stored)), sorted(found)) for stored, found in by_schema.items()]
-    return SchemaGroups(sorted(groups, key=lambda group: group[1]), unreadable)
+        with open_file() as file:
+            parquet = pq.ParquetFile(file)
+            stored, n_rows = parquet.schema_arrow.remove_metadata(), parquet.metadata.num_rows
+    except (pa.ArrowException, OSError) as error:
+        yield [{"error": f"no readable Parquet file: {error}"}]
+    else:
+        described = [{"name": field.name, "type": str(field.type)} for field in stored]
+        yield [{"layout": stored.serialize().to_pybytes(), "file_columns": described, "n_rows": n_rows}]
+
+
+def read_footers(found: FileSet, chosen: DataFrame) -> DataFrame:
+    """Add to chosen rows of a listing the file's ``file_columns`` and ``n_rows``, or else an ``error``.
+
+    Files with the same ``layout`` have the same schema, so one scan can read them all.
+    """
+    return found.open_each(chosen, _footer, FOOTER)
+
+
+def by_layout(footers: DataFrame) -> list[tuple[pa.Schema, list[str]]]:
+    """Each schema with the paths of its files, which Spark's reader has to be told. None may have an ``error``."""
+    paths, first_failure = F.sort_array(F.collect_list("path")), F.min(F.concat("path", F.lit(": "), "error"))
+    groups = sorted(footers.groupBy("layout").agg(paths, first_failure).collect(), key=lambda group: group[1])
+    if failures := [failure for *_, failure in groups if failure]:
+        raise ValueError(failures[0])
+    return [(pa.ipc.read_schema(pa.py_buffer(layout)), list(map(files.path_of, uris))) for layout, uris, _ in groups]
+
+
+def with_shortfall(footers: DataFrame) -> DataFrame:
+    """Give an ``error`` to the files from which a scan that skips damage got ``n_read`` rows instead of all."""
+    n_read = F.coalesce("n_read", F.lit(0))
+    shortfall = F.when(n_read != F.col("n_rows"), F.format_string("%d of %d rows can be read", n_read, "n_rows"))
+    return footers.withColumn("error", F.coalesce("error", shortfall)).drop("n_read")

@@ -4,7 +4,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from volmill.operators.pulls import Pull
 from volmill.schemas import QUOTES
@@ -43,22 +42,14 @@ class PullOutput:
         """The subfolder's path."""
         return f"{self.folder}/{self.name}"
 
-    def replace_symbols(self, quotes: DataFrame, universe: DataFrame) -> None:
-        """Put ``quotes`` in place of what the symbols in ``universe`` had, leaving all other symbols' files alone.
+    def replace_symbols(self, quotes: DataFrame) -> None:
+        """Put ``quotes`` in place of what their symbols had, leaving the files of all other symbols alone.
 
         A large symbol is spread over several files. Spark swaps the new files in last, so a failing job changes
-        nothing. A listed symbol that had rows and now has none is left with an empty output.
+        nothing.
         """
-        old_files = []
-        if self.is_started():
-            stored = self.read().groupBy("symbol").agg(F.min("_metadata.file_path").alias("uri"))
-            old_files = [files.path_of(row.uri) for row in stored.join(universe, "symbol", "left_semi").collect()]
         options = {"format": self.file_format, "partitionOverwriteMode": "dynamic", **WRITE_OPTIONS[self.file_format]}
         write_folders(quotes.select(*QUOTES.names), self.path, "overwrite", ["symbol"], ["c_date"], **options)
-        for path in old_files:
-            if files.exists(self.spark, path):
-                nothing = small_table(self.spark, [], QUOTES).drop("symbol")
-                nothing.write.save(path.rpartition("/")[0], mode="overwrite", **options)
 
     def replace_whole(self, quotes: DataFrame) -> None:
         """Replace an output that is not divided by symbol."""

@@ -1,13 +1,9 @@
-"""Raw quote files whose column names and types differ from file to file.
-
-In table form an archive of such files is a listing (``file_id``, ``file_columns``) and the files' rows, whose
-``cells`` follow their file's columns.
-"""
+"""Raw quote files whose column names and types differ from file to file."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
@@ -15,13 +11,17 @@ from volmill.functions.numeric import finite, parse_double
 from volmill.functions.text import iso_date
 from volmill.functions.time import date_of_millis, whole_div
 from volmill.operators.dedup import union_batches
-from volmill.schemas import DATE, DOUBLE, INSTANT, LONG, QUOTE_FIELDS, QUOTE_FILE_CELL, TEXT, WALL_CLOCK, columns
+from volmill.schemas import DATE, DOUBLE, INSTANT, LONG, QUOTE_FIELDS, TEXT, WALL_CLOCK, columns
 from volmill.sources import files
-from volmill.sources.scans import folder_symbol, matching_inputs, read_alike, readable_groups
+from volmill.sources.file_sets import file_path, in_delivery_order, with_file_facts
+from volmill.sources.footers import by_layout, read_footers
+from volmill.sources.quote_paths import COMBINED, folder_symbol, name_symbol, position_seq
+from volmill.sources.scans import parquet_files, read_alike
 from volmill.sources.scratch import materialize
-from volmill.sources.tables import write_folders
+from volmill.sources.values import small_table
 
 KNOWN_COLUMNS = columns(columns(symbol=TEXT), QUOTE_FIELDS)
+TYPED_COLUMNS = columns(KNOWN_COLUMNS, ingest_seq=LONG, received_at=INSTANT)
 
 
 def _converted(value: Column, stored: DataType, wanted: DataType) -> Column:
@@ -34,21 +34,21 @@ def _converted(value: Column, stored: DataType, wanted: DataType) -> Column:
         whole = exact.try_cast(LONG)
         fits = F.lit(stored == TEXT) | (number < 2.0**63)
         return F.when(number.isNotNull() & fits & (whole == exact) & (whole == number), whole)
-    as_date = {
-        TEXT: iso_date(F.substring(value, 1, 10)),
-        INSTANT: date_of_millis(F.unix_millis(value)),
-        WALL_CLOCK: value.cast(DATE),
-    }
-    if wanted == DATE and stored in as_date:
-        return as_date[stored]
-    return value if stored == wanted else F.lit(None).cast(wanted)
+    if stored == wanted:
+        return value
+    if stored == WALL_CLOCK and wanted in (DATE, INSTANT) or (stored, wanted) == (TEXT, INSTANT):
+        return value.try_cast(wanted)
+    if wanted == DATE and stored in (TEXT, INSTANT):
+        return iso_date(F.substring(value, 1, 10)) if stored == TEXT else date_of_millis(F.unix_millis(value))
+    return F.lit(None).cast(wanted)
 
 
-def _by_position(spark: SparkSession, names: Sequence[str], alike: Sequence[str]) -> DataFrame:
-    """Files of one schema with columns named by position, and last the symbol that their folder names."""
+def _by_position(spark: SparkSession, names: Sequence[str], alike: Sequence[str], skip_damage: bool) -> DataFrame:
+    """Files of one schema with columns named by position, and after those each row's ``path`` and ``row_no``."""
 
     def read(session: SparkSession) -> DataFrame:
-        return read_alike(session, alike).select("*", folder_symbol()).toDF(*(f"c{i}" for i in range(len(names) + 1)))
+        located = read_alike(session, alike, skip_damage).select("*", file_path(), F.col("_metadata.row_index") + 1)
+        return located.toDF(*(f"c{position}" for position in range(len(names))), "path", "row_no")
 
     if len({name.lower() for name in names}) == len(names):
         return read(spark)
@@ -58,51 +58,55 @@ def _by_position(spark: SparkSession, names: Sequence[str], alike: Sequence[str]
     return read_alike(spark, list(map(files.path_of, materialize(read(exacting)).inputFiles())))
 
 
-def _typed(spark: SparkSession, stored: pa.Schema, alike: Sequence[str], keep_unknown: bool) -> DataFrame:
-    rows, values = _by_position(spark, stored.names, alike), {}
-    for field, own in zip(stored, rows.schema):
-        value, kind = F.col(own.name), own.dataType
+def _typed(rows: DataFrame, stored: pa.Schema, keep_unknown: bool) -> DataFrame:
+    values = {}
+    for position, field in enumerate(stored):
+        value, kind = F.col(f"c{position}"), rows.schema[f"c{position}"].dataType
         if kind == LONG and pa.types.is_timestamp(field.type):
             # This is how Spark presents the nanosecond timestamps that pandas writes.
             value, kind = F.timestamp_micros(whole_div(value, 1000)), INSTANT
         values.setdefault(field.name.encode().lower().decode(), (value, kind))
 
+    named = F.nullif("name_symbol", F.lit(COMBINED)) if "symbol" in values else F.col("name_symbol")
     known = {
-        field.name: _converted(*values.pop(field.name, (F.lit(None), None)), field.dataType) for field in KNOWN_COLUMNS
+        field.name: _converted(*values.pop(field.name, (F.lit(None), None)), field.dataType) for field in TYPED_COLUMNS
     }
-    known["symbol"] = F.coalesce(rows.columns[-1], known["symbol"])
-    unknown = {name: value.cast(TEXT) for name, (value, _) in values.items()} if keep_unknown else {}
+    known |= {
+        "symbol": F.coalesce("folder_symbol", named, known["symbol"]),
+        "ingest_seq": F.coalesce(known["ingest_seq"], position_seq()),
+        "file_no": F.col("file_no"),
+        "row_no": F.col("row_no"),
+    }
+    unknown = {name: value.cast(TEXT) for name, (value, _) in values.items() if keep_unknown and name not in known}
     return rows.select([value.alias(name) for name, value in (known | unknown).items()])
 
 
+def read_listed(footers: DataFrame, keep_unknown: bool = False, skip_damage: bool = False) -> DataFrame:
+    """The quotes of the files in a stored table of footers with a ``file_no``, typed as by ``read_drifting_quotes``.
+
+    With ``skip_damage`` a file that Spark cannot read gives the rows before the damage, or none.
+    """
+    spark, groups, scans = footers.sparkSession, by_layout(footers), []
+    symbols = {"folder_symbol": folder_symbol(), "name_symbol": name_symbol()}
+    facts, n_files = footers.select("path", "file_no").withColumns(symbols), sum(len(alike) for _, alike in groups)
+    for stored, alike in groups:
+        try:
+            rows = _by_position(spark, stored.names, alike, skip_damage)
+        except ValueError:
+            if not skip_damage:
+                raise
+        else:
+            scans.append(_typed(with_file_facts(rows, facts, n_files), stored, keep_unknown))
+    return union_batches(scans or [small_table(spark, [], columns(TYPED_COLUMNS, file_no=LONG, row_no=LONG))])
+
+
 def read_drifting_quotes(spark: SparkSession, patterns: str | Sequence[str], keep_unknown: bool = False) -> DataFrame:
     """Read the Parquet files at or below the patterns, whatever their schemas, as one typed table of quotes.
 
     Unlike ``read_quotes`` this is lenient: a column is a file's first of that name in any letter case, and one that is
-    absent, or a value that does not convert exactly, gives null. A ``symbol=...`` folder overrides a symbol column.
-    ``batch_no`` numbers the distinct schemas. ``keep_unknown`` adds all other columns as text.
+    absent, or a value that does not convert exactly, gives null. A symbol in a folder's or file's name overrides a
+    symbol column. ``file_no`` numbers the files by time and name, and with ``row_no`` stands in for a missing
+    ``ingest_seq``. ``batch_no`` numbers the distinct schemas. ``keep_unknown`` adds all other columns as text.
     """
-    groups = readable_groups(spark, matching_inputs(spark, patterns))
-    return union_batches([_typed(spark, stored, alike, keep_unknown) for stored, alike in groups])
-
-
-def _archived_columns(described: Sequence[Row | None]) -> list[Column]:
-    """A file's columns from its cells. Spark cannot write a name twice, so later ones get their position added."""
-    taken, values = {"_row_id", "_file_id", "_file"}, []
-    for position, column in enumerate(described):
-        name, kind = column or (None, None)
-        name = name if name and name.lower() not in taken else f"{name}#{position}"
-        taken.add(name.lower())
-        field = f"{kind}_value"
-        values.append((F.get("cells", position)[field] if field in QUOTE_FILE_CELL.names else F.lit(None)).alias(name))
-    return values
-
-
-def restore_quote_files(listing: DataFrame, rows: DataFrame, folder: str) -> None:
-    """Write each archived file that has rows into ``folder``, with its own columns, ``_row_id`` and ``_file_id``."""
-    layouts = materialize(listing.withColumn("layout", F.xxhash64(F.to_json("file_columns"))))
-    tagged = materialize(rows.join(layouts.select("file_id", "layout"), "file_id").sortWithinPartitions("layout"))
-    for layout, described in layouts.select("layout", "file_columns").distinct().collect():
-        ids = map(F.expr, ["row_id AS _row_id", "file_id AS _file_id", "file_id AS _file"])
-        own = tagged.where(F.col("layout") == layout).select(*_archived_columns(described or []), *ids)
-        write_folders(own, folder, "append", ["_file"], ["_row_id"])
+    found = parquet_files(spark, patterns)
+    return read_listed(materialize(read_footers(found, in_delivery_order(found.listing()))), keep_unknown)

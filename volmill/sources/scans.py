@@ -1,9 +1,7 @@
 """Reading files that other programs wrote: their columns drift, and some of them are broken."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from typing import TypeVar
 
-import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,25 +13,33 @@ from volmill.functions.time import date_of_millis, whole_div
 from volmill.operators.bars import long_names
 from volmill.operators.dedup import stack
 from volmill.sources import files
-from volmill.sources.footers import schema_groups
+from volmill.sources.file_sets import FileSet, file_path, in_delivery_order, with_file_facts
+from volmill.sources.footers import by_layout, read_footers
+from volmill.sources.quote_paths import folder_symbol, name_symbol, position_seq
+from volmill.sources.scratch import materialize
+from volmill.sources.values import small_table
 
-Result = TypeVar("Result")
-
-
-def visible_inputs(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
-    """The files and folders that the patterns match, without hidden ones."""
-    found = {path for pattern in patterns for path in files.matching(spark, pattern)}
-    return sorted(path for path in found if not files.base_name(path).startswith(("_", ".")))
+# The errors with which Spark declines a sound Parquet file because of its columns.
+UNFIT_SCHEMA = ("PARQUET_", "COLUMN_ALREADY_EXISTS")
 
 
 def matching_inputs(spark: SparkSession, patterns: str | Sequence[str]) -> list[str]:
-    """The visible inputs. It is an error if there is none."""
+    """The files and folders that the patterns match, without hidden ones. It is an error if there is none."""
     patterns = [patterns] if isinstance(patterns, str) else patterns
-    if not (visible := visible_inputs(spark, patterns)):
+    found = {path for pattern in patterns for path in files.matching(spark, pattern)}
+    if not (visible := sorted(path for path in found if not files.base_name(path).startswith(("_", ".")))):
         raise FileNotFoundError(f"No input matches {', '.join(patterns)}")
     return visible
 
 
+def parquet_files(spark: SparkSession, patterns: str | Sequence[str]) -> FileSet:
+    """The ``*.parquet`` files at or below the matching inputs. It is an error if there is none."""
+    paths = matching_inputs(spark, patterns)
+    if not (found := FileSet(spark, [files.literal(path) for path in paths], "*.parquet")):
+        raise FileNotFoundError(f"There is no Parquet file in {', '.join(paths)}")
+    return found
+
+
 def _spark_error(error: Exception, condition: str):
     """The Spark error of that condition which is, or caused, ``error``; None if there is none."""
     cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
@@ -49,19 +55,20 @@ def _read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType
     return reader.load([files.literal(path) for path in paths], "parquet", schema)
 
 
-def read_alike(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Parquet files that are known to have one schema."""
-    return spark.read.parquet(*map(files.literal, paths), mergeSchema=False, recursiveFileLookup=True)
+def spark_schema(spark: SparkSession, path: str) -> StructType:
+    """The columns of one file as Spark sees them, which an executor finds out. It is a ValueError if Spark cannot."""
+    try:
+        return spark.read.parquet(files.literal(path), recursiveFileLookup=True).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if not (cause := next(filter(None, (_spark_error(error, condition) for condition in UNFIT_SCHEMA)), None)):
+            raise
+        raise ValueError(f"{path}: {cause.getMessage()}") from None
 
 
-def readable_groups(spark: SparkSession, paths: Sequence[str]) -> list[tuple[pa.Schema, list[str]]]:
-    """The Parquet files at or below the paths by stored schema. There must be one, and none may be broken."""
-    groups, unreadable = schema_groups(spark, paths)
-    if unreadable:
-        raise ValueError(f"{unreadable[0]} is no readable Parquet file")
-    if not groups:
-        raise FileNotFoundError(f"There is no Parquet file in {', '.join(paths)}")
-    return groups
+def read_alike(spark: SparkSession, paths: Sequence[str], skip_damage: bool = False) -> DataFrame:
+    """Parquet files that are known to have one schema. With ``skip_damage`` a broken file just ends early."""
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=skip_damage)
+    return reader.schema(spark_schema(spark, paths[0])).parquet(*map(files.literal, paths))
 
 
 def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
@@ -86,10 +93,10 @@ def _rare_value(kind: DataType) -> str:
     return f"try_cast('{text}' AS {kind.simpleString()})"
 
 
-def _files_that_may_lack(
+def _a_file_may_lack(
     spark: SparkSession, paths: Sequence[str], merged: StructType, needed: Iterable[Collection[str]]
-) -> DataFrame:
-    """The files that may have none of the names under which some ``needed`` column can be stored.
+) -> bool:
+    """Whether a file may have none of the names under which some ``needed`` column can be stored.
 
     A merged schema gives nulls for a column that a file lacks. Here it gives a rare default value instead, and
     the executors search for that. Parquet statistics let them dismiss nearly every sound file by its footer.
@@ -98,7 +105,7 @@ def _files_that_may_lack(
     marked = [StructField(name, merged[name].dataType, True, {"EXISTS_DEFAULT": rare[name]}) for name in rare]
     tests = [" AND ".join(f"`{name}` = {rare[name]}" for name in rare if name.lower() in names) for names in needed]
     found = _read_parquet(spark, paths, StructType(marked)).where(" OR ".join(filter(None, tests)) or "false")
-    return found.select("_metadata.file_path").distinct()
+    return found.count() > 0
 
 
 def scan_parquet(
@@ -122,42 +129,46 @@ def scan_parquet(
         except ValueError as error:
             raise ValueError(f"{origin}: {error}") from None
 
+    def in_groups() -> DataFrame:
+        found = parquet_files(spark, patterns)
+        groups = by_layout(read_footers(found, found.listing()).where("NOT n_rows <=> 0"))
+        scans = [typed(read_alike(spark, alike), alike[0]) for _, alike in groups]
+        return stack(scans or [small_table(spark, [], schema)])
+
     paths = matching_inputs(spark, patterns)
     try:
         merged = _read_parquet(spark, paths)
     except (Py4JJavaError, PySparkException) as error:
         if not (_spark_error(error, "CANNOT_MERGE_SCHEMAS") or _spark_error(error, "UNABLE_TO_INFER_SCHEMA")):
             raise
-        return stack([typed(read_alike(spark, alike), alike[0]) for _, alike in readable_groups(spark, paths)])
+        return in_groups()
 
     table = typed(merged, paths[0])
-    if len(merged.inputFiles()) > 1:
-        needed = [{name, (aliases or {}).get(name, name)} for name in schema.names if name not in optional]
-        for (uri,) in _files_that_may_lack(spark, paths, merged.schema, needed).collect():
-            typed(read_alike(spark, [files.path_of(uri)]), uri)
-    return table
-
+    needed = [{name, (aliases or {}).get(name, name)} for name in schema.names if name not in optional]
+    is_doubtful = len(merged.inputFiles()) > 1 and _a_file_may_lack(spark, paths, merged.schema, needed)
+    return in_groups() if is_doubtful else table
 
-def folder_symbol() -> Column:
-    """The symbol that a row's ``symbol=...`` folder names, which is escaped by the writer and again in the URI."""
-    symbol = F.nullif(F.regexp_extract("_metadata.file_path", ".*/symbol=([^/]*)/", 1), F.lit(""))
-    for _ in range(2):
-        symbol = F.try_url_decode(F.replace(symbol, F.lit("+"), F.lit("%2B")))
-    return symbol
 
+def read_quotes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
+    """Raw option quotes. One without a symbol takes that of its ``symbol=...`` folder, or else of its file's name.
 
-def _with_folder_symbol(quotes: DataFrame) -> DataFrame:
-    stored = [name for name in quotes.columns if name.lower() == "symbol"]
-    return quotes.withColumn("symbol", F.coalesce(*stored, folder_symbol()))
+    Quotes without an ``ingest_seq`` come after all numbered ones, in the order of their files' modification times and
+    names and then of their rows.
+    """
 
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"path": file_path(), "row_no": F.col("_metadata.row_index") + 1})
 
-def read_quotes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
-    """Raw option quotes. Where files record no arrival order, a hash puts each quote after all numbered ones."""
-    optional = ("ingest_seq", "symbol", "option_symbol")
-    quotes = scan_parquet(spark, patterns, schemas.QUOTES, optional, _with_folder_symbol)
-    values = [name for name in quotes.columns if name not in optional]
-    stand_in = F.shiftrightunsigned(F.xxhash64(*values), 2) + 2**62
-    return quotes.withColumn("ingest_seq", F.coalesce("ingest_seq", stand_in))
+    schema = schemas.columns(schemas.QUOTES, path=schemas.TEXT, row_no=schemas.LONG)
+    quotes = scan_parquet(spark, patterns, schema, ("ingest_seq", "symbol", "option_symbol", "path", "row_no"), located)
+    found, filed_as = parquet_files(spark, patterns), F.coalesce(folder_symbol(), name_symbol()).alias("filed_as")
+    if len(found) == 1:
+        placed = quotes.select("*", F.lit(1).alias("file_no"), filed_as)
+    else:
+        facts = materialize(in_delivery_order(found.listing()).select("path", "file_no", filed_as))
+        placed = with_file_facts(quotes, facts, len(found))
+    completed = {"ingest_seq": F.coalesce("ingest_seq", position_seq()), "symbol": F.coalesce("symbol", "filed_as")}
+    return placed.withColumns(completed).select(*schemas.QUOTES.names)
 
 
 def read_bar_closes(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
@@ -173,37 +184,3 @@ def read_list(spark: SparkSession, path: str) -> DataFrame:
     # Spark renames header cells that differ only in case, so the names are taken from the first line itself.
     names = [name or "" for name in spark.read.csv(path, **dialect).first() or ()]
     return spark.read.csv(path, header=True, **dialect).toDF(*names)
-
-
-def owning_input(path: str, inputs: Collection[str]) -> str | None:
-    """The input that is, or holds, the file at ``path``."""
-    while path and path not in inputs:
-        path = path.rpartition("/")[0]
-    return path or None
-
-
-def around_bad_files(
-    inputs: Iterable[str], read: Callable[[Sequence[str]], Result]
-) -> tuple[list[Result], dict[str, str]]:
-    """Apply the Spark action ``read`` to all readable inputs; return its results and the others' errors.
-
-    Sound inputs take one call. When a file cannot be read, its input is set aside and the rest is tried in
-    two halves, so the next bad file wastes only half as much work. Any other failure is raised.
-    """
-    results, errors, waiting = [], {}, [list(inputs)]
-    while waiting:
-        batch = waiting.pop()
-        if not batch:
-            continue
-        try:
-            results.append(read(batch))
-        except (Py4JJavaError, PySparkException) as error:
-            failure = _spark_error(error, "FAILED_READ_FILE")
-            uri = failure and failure.getMessageParameters().get("path")
-            culprit = uri and owning_input(files.path_of(uri), set(batch))
-            if not culprit:
-                raise
-            errors[culprit] = (failure.getCause() or failure).toString()
-            batch.remove(culprit)
-            waiting += [batch[len(batch) // 2 :], batch[: len(batch) // 2]]
-    return results, errors

@@ -68,6 +68,12 @@ def write_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """What ``write_table`` stored under that name; no rows if it has not yet."""
+    path = f"{folder}/{name}"
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else small_table(spark, [], schema)
+
+
 def append_new(rows: DataFrame, path: str, key: str) -> DataFrame:
     """Add the rows whose ``key`` the table at ``path`` does not have yet, and return all of it as read back."""
     reader = rows.sparkSession.read.schema(rows.schema)
@@ -84,7 +90,10 @@ def distinct_days(rows: DataFrame, column: str) -> list[Day]:
 
 @dataclass(frozen=True)
 class DatePartitioned:
-    """A Parquet table with one folder per period: each day, or each month, of its date column."""
+    """A Parquet table with one folder per period: each day, or each month, of its date column.
+
+    ``watch`` sees the rows of a monthly table in the very tasks that write them, where Spark counts a retry only once.
+    """
 
     spark: SparkSession
     path: str
@@ -92,6 +101,7 @@ class DatePartitioned:
     date_column: str
     monthly: bool = False
     sort_by: Sequence[str] = ()
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def _period_column(self) -> str:
@@ -143,7 +153,7 @@ class DatePartitioned:
             return
         # A month's files are still cut by day, so that their statistics let a reader skip the other days.
         by_day = rows.hint("rebalance", self.date_column).withColumn("month", F.trunc(self.date_column, "month"))
-        ordered = by_day.sortWithinPartitions(*folders, self.date_column, *self.sort_by)
+        ordered = self.watch(by_day).sortWithinPartitions(*folders, self.date_column, *self.sort_by)
         ordered.write.options(**options).parquet(self.path, mode, folders)
 
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from volmill import schemas
 from volmill.operators.bar_lines import STANDARD_COLUMNS, BarColumns
+from volmill.sources.minute_closes import MinuteCloses
+from volmill.sources.quote_inventory import QuoteInventory
 from volmill.sources.scratch import scratch_folder
 from volmill.sources.tables import DatedTable
 
@@ -42,6 +44,10 @@ class Warehouse:
         """The folder of pulled quotes, from which curves are built."""
         return self.path("raw", "quotes")
 
+    def quote_inventory(self) -> QuoteInventory:
+        """The inventory of the files in that folder."""
+        return QuoteInventory(self.spark, self.raw_quotes, self.path("inventories", "raw_quotes"))
+
     def by_day(self, name: str, schema: StructType, date_column: str, sort_by: Sequence[str] = ()) -> DatedTable:
         """The table at ``name`` below the root, with a folder per day."""
         return DatedTable(self.spark, self.path(name), schema, date_column, sort_by=sort_by)
@@ -63,6 +69,10 @@ class Warehouse:
         subset = "" if wanted.requested is None else "_" + "+".join(quote(name, "") for name in wanted.header_names())
         return self.by_day(f"raw/bars{subset}", wanted.schema(), "file_date", ["ticker"])
 
+    def minute_closes(self, n_buckets: int | None = None) -> MinuteCloses:
+        """The bucketed minute closes of the landed bars."""
+        return MinuteCloses(self.spark, self.path("curated", "minute_closes"), n_buckets)
+
     def realized_vol(self, profile_name: str) -> DatedTable:
         """Daily realized volatility under one definition."""
         return self.by_day(f"curated/rv_{profile_name}", schemas.REALIZED_VOL, "trade_date", ["symbol", "k"])
