@@ -138,6 +138,6 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark, 'archives')}/pages"
     write_archives(read_table(spark, data_dir, "pages"), folder)
     with Scratch(spark) as scratch:
-        captures = assemble_captures(scratch.table(read_records(spark, folder)))
-        resolved = resolve_revisits(materialize(archived_pages(captures).drop("payload")))
+        captures = assemble_captures(scratch.table(read_records(spark, folder, keep_payloads=False)))
+        resolved = resolve_revisits(materialize(archived_pages(captures)))
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

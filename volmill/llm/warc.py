@@ -5,6 +5,7 @@ file, so they are brought together by joins on those ids and never by their orde
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,14 @@ CAPTURES = ("response", "revisit", "resource")
 COMPANIONS = ("request", "metadata")
 
 
-def _batches(open_file: Opener) -> Iterator[list[dict]]:
+def _batches(open_file: Opener, keep_payloads: bool) -> Iterator[list[dict]]:
     rows, n_bytes = [], 0
     with open_file() as file:
         for number, record in enumerate(parse_records(file)):
+            if not keep_payloads and record.get("headers", {}).get("warc-type", "").lower() in CAPTURES:
+                del record["payload"]
             rows.append(record | {"record_no": number})
-            n_bytes += HEADER_BYTES + record.get("payload_bytes", 0)
+            n_bytes += HEADER_BYTES + len(record.get("payload", ""))
             if n_bytes >= BATCH_BYTES:
                 yield rows
                 rows, n_bytes = [], 0
@@ -48,16 +51,17 @@ def _bare(header: str) -> Column:
     return F.btrim(F.col("headers")[header], F.lit("<>"))
 
 
-def read_records(spark: SparkSession, patterns: str | Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, patterns: str | Sequence[str], keep_payloads: bool = True) -> DataFrame:
     """One row per record of the ``*.warc`` and ``*.warc.gz`` files at or below the patterns; none without such files.
 
     A record has its ``headers``, the ``http_head`` if its block is an HTTP message, and the rest as ``payload``, as it
     was sent. Size and digest are those of the bytes read, and ``is_intact`` says whether the block matches its stated
     digest. A task streams its files and holds one record, so it needs a few times the memory of the longest. A
-    damaged file gives its records up to the damage and then a row with the ``error``.
+    damaged file gives its records up to the damage and then a row with the ``error``. For an index, which needs
+    only the size and digest of what was captured, turn ``keep_payloads`` off.
     """
     archives = FileSet(spark, patterns, "*.warc{,.gz}")
-    return archives.open_each(archives.listing(), _batches, PARSED).select(
+    return archives.open_each(archives.listing(), partial(_batches, keep_payloads=keep_payloads), PARSED).select(
         "path",
         F.lower(F.col("headers")["warc-type"]).alias("record_type"),
         _bare("warc-record-id").alias("record_id"),
@@ -136,7 +140,7 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
 
     Where the response is not among the pages, both are null, and so are the payload's size and digest.
     """
-    content = [name for name in ("payload_bytes", "payload_digest", "payload") if name in pages.columns]
+    content = ["payload_bytes", "payload_digest", "payload"]
     originals = pages.where("record_type <> 'revisit'")
     offered = originals.selectExpr("capture_id AS original", "page_id AS refers_to", *content)
     revisits = pages.where("record_type = 'revisit'").drop(*content).withColumnRenamed("refers_to", "original")
