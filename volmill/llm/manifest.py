@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from volmill.llm.columns import id_or_last
@@ -21,23 +21,25 @@ from volmill.sources.scratch import Scratch, materialize
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 FAN_OUT = 16
-HEX_DIGITS = 64
+DIGEST_BYTES = 32
 # All leaves pass through the root. Each lane of this many neighbours climbs its own copy of their ancestors.
 LANE_LEAVES = 64
 TOP_TREE = -1
 
 # Each step appends one row to a leaf's proof. Spark shuffles every step's rows twice, so a proof that grew within
-# one row would be moved again and again.
+# one row would be moved again and again. The leaves of a lane and source that come from the same node have the
+# same siblings, which only the first of them spells out.
 CLIMB = f"""
-WITH RECURSIVE climb(place, lane, step, parent, slot, folded, siblings) AS (
-    SELECT place, lane, 0, parent, slot, presented, CAST('' AS BINARY) FROM {{starts}}
+WITH RECURSIVE climb(place, lane, step, is_first, parent, slot, folded, siblings) AS (
+    SELECT place, lane, 0, true, parent, slot, unhex(presented), CAST('' AS BINARY) FROM {{starts}}
     UNION ALL
-    SELECT /*+ MERGE(up) */ at.place, at.lane, at.step + 1, up.parent, up.slot,
-           sha2(overlay(up.children, at.folded, {HEX_DIGITS} * at.slot + 1, {HEX_DIGITS}), 256),
-           unhex(overlay(up.children, '', {HEX_DIGITS} * at.slot + 1, {HEX_DIGITS}))
+    SELECT /*+ MERGE(up) */ at.place, at.lane, at.step + 1,
+           IF(up.node.tree = {TOP_TREE}, at.is_first, at.place = up.first), up.parent, up.slot,
+           unhex(sha2(lower(hex(overlay(up.children, at.folded, {DIGEST_BYTES} * at.slot + 1))), 256)),
+           IF(at.is_first, overlay(up.children, X'', {DIGEST_BYTES} * at.slot + 1, {DIGEST_BYTES}), NULL)
     FROM climb AS at JOIN {{ancestors}} AS up ON up.lane = at.lane AND up.node = at.parent
 )
-SELECT place, step, IF(parent IS NULL, folded, NULL) AS folded_root, siblings FROM climb
+SELECT place, lane, step, IF(parent IS NULL, lower(hex(folded)), NULL) AS folded_root, siblings FROM climb
 """
 
 
@@ -164,11 +166,24 @@ def _with_presented(leaves: DataFrame, shown: DataFrame) -> DataFrame:
 
 def _by_lane(nodes: DataFrame) -> DataFrame:
     """A copy of each node for every lane below it. Two steps share the copies of the highest nodes among tasks."""
-    spans = nodes.withColumns({end: F.expr(f"{end} div {LANE_LEAVES}") for end in ("first", "last")})
-    strided = spans.withColumn("stride", F.expr("ceil(sqrt(last - first + 1))"))
-    runs = strided.withColumn("first", F.expr("explode(sequence(first, last, stride))")).repartition("node", "first")
-    lanes = "explode(sequence(first, least(first + stride - 1, last))) AS lane"
-    return runs.selectExpr("node", "children", "parent", "slot", lanes)
+    spans = nodes.selectExpr("*", f"first div {LANE_LEAVES} AS low", f"last div {LANE_LEAVES} AS high")
+    strided = spans.withColumn("stride", F.expr("ceil(sqrt(high - low + 1))"))
+    runs = strided.withColumn("low", F.expr("explode(sequence(low, high, stride))")).repartition("node", "low")
+    lanes = runs.withColumn("lane", F.expr("explode(sequence(low, least(low + stride - 1, high)))"))
+    first = f"greatest(first, lane * {LANE_LEAVES}) AS first"
+    return lanes.selectExpr("lane", "node", "unhex(children) AS children", "parent", "slot", first)
+
+
+def _proofs(steps: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each leaf with the ``proof`` and ``folded_root`` of its climb. One aggregate does it, so no proof is shuffled."""
+    rows = stack([steps, starts.select("lane", "place", F.struct("*").alias("own"))]).repartition("lane")
+    spelled = F.last("siblings", ignorenulls=True).over(Window.partitionBy("lane", "step").orderBy("place"))
+    proofs = rows.withColumn("siblings", spelled).groupBy("lane", "place").agg(
+        F.any_value("own", True).alias("own"),
+        F.expr("listagg(siblings) WITHIN GROUP (ORDER BY step) AS proof"),
+        F.max("folded_root").alias("folded_root"),
+    )
+    return proofs.select("own.*", "proof", "folded_root")
 
 
 def verify_documents(manifest: Manifest, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
@@ -187,11 +202,8 @@ def verify_documents(manifest: Manifest, docs: DataFrame, fields: Sequence[str]
         shown = scratch.table(docs.select("doc_id", leaf_hash(fields).alias("leaf")))
         leaves = scratch.table(_with_presented(manifest.leaves, shown))
         starts = leaves.withColumn("lane", F.expr(f"place div {LANE_LEAVES}"))
-        steps = spark.sql(CLIMB, starts=starts, ancestors=scratch.table(_by_lane(manifest.nodes)))
-        proofs = steps.repartition("place").groupBy("place").agg(
-            F.expr("listagg(siblings) WITHIN GROUP (ORDER BY step) AS proof"), F.max("folded_root").alias("folded_root")
-        )
-        proved = proofs.join(leaves.hint("shuffle_hash"), "place").withColumn("root", F.lit(manifest.root()))
+        proofs = _proofs(spark.sql(CLIMB, starts=starts, ancestors=scratch.table(_by_lane(manifest.nodes))), starts)
+        proved = proofs.withColumn("root", F.lit(manifest.root()))
         names = ["doc_id", "leaf", "subroot", "string(root) AS root", "proof", "presented", "folded_root"]
         return materialize(proved.selectExpr(*names, "folded_root <=> root AS verified"))
 
