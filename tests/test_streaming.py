@@ -1,7 +1,9 @@
 """Streams under late data, reordered batches and a failure between storing a batch and saving its progress."""
 
+import random
 import re
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +17,7 @@ from tests.builders import (
     numbered,
     quote,
     quote_table,
+    spoil_pages,
     table,
     ticker_list,
     write_parquet,
@@ -142,6 +145,19 @@ def test_late_bars_correct_the_day_of_their_own_time(spark, warehouse, deliver):
     assert_same_rows(deliver(RealizedVol(warehouse), late), in_one_go)
 
 
+def test_bars_that_come_in_order_never_read_the_days_earlier_closes(spark, warehouse):
+    job, dice = RealizedVol(warehouse), random.Random(4)
+    times = [f"2025-01-06T10:{second // 60:02d}:{second % 60:02d}" for second in range(0, 3600, 20)]
+    bars = [bar(time, dice.choice([None, 0.0, *range(90, 110)]), dice.choice("AAB")) for time in times]
+    for batch_id, (start, end) in enumerate(pairwise([0, 1, 2, 41, 43, 88, len(bars)])):
+        job.store(job.prepare(bar_table(spark, bars[start:end])), batch_id)
+        for path in data_files(job.closes.path):
+            # Only the footers stay readable, by which a batch finds the file that it has just added.
+            spoil_pages(path)
+            path.with_name(f".{path.name}.crc").write_bytes(b"")
+    assert_same_rows(job.result(), realized_vol(normalize_bars(bar_table(spark, bars))))
+
+
 def test_bucket_counts_survive_replays(warehouse, deliver):
     deliver(BucketCloses(warehouse), [bar("2025-01-06T10:03", None), bar("2025-01-06T10:05", 5.0)])
     buckets = deliver(BucketCloses(warehouse), [bar("2025-01-06T10:03", 2.0), bar("2025-01-06T10:01", 9.0)])

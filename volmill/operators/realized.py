@@ -75,8 +75,8 @@ def min_returns_gate(daily: DataFrame, thresholds: Mapping[int, int]) -> DataFra
     return daily.where(F.col("n_ret") >= needed)
 
 
-def daily_statistics(sums: DataFrame, profile: Profile) -> DataFrame:
-    """Turn daily sums into the profile's variance, daily volatility and annualized volatility."""
+def daily_statistics(sums: DataFrame, profile: Profile, *kept: str) -> DataFrame:
+    """Turn daily sums into the profile's variance, daily and annualized volatility, beside any ``kept`` columns."""
     if profile.overnight:
         sums = with_overnight_return(sums).withColumns(
             {
@@ -91,7 +91,7 @@ def daily_statistics(sums: DataFrame, profile: Profile) -> DataFrame:
     else:
         rv, per_year = F.try_divide("sum_squares", "n_ret"), TRADING_DAYS * profile.minutes_per_day / F.col("k")
     statistics = {"rv": rv, "sigma_daily": F.sqrt(rv), "sigma_annualized": F.sqrt(rv * per_year)}
-    return sums.withColumns(statistics).select(*REALIZED_VOL.names)
+    return sums.withColumns(statistics).select(*REALIZED_VOL.names, *kept)
 
 
 def session_sums(closes: DataFrame, profile: Profile, intervals: Sequence[int] = SAMPLING_INTERVALS) -> DataFrame:

@@ -8,7 +8,8 @@ from volmill.functions.time import date_of_millis, local_millis
 from volmill.operators.activity import MAX_PAUSE_MS, activity_runs, merge_runs
 from volmill.operators.bar_lines import dated_files, file_layouts, listed_bars, rejected_lines
 from volmill.operators.bars import latest_closes, merge_latest_closes, minute_closes, normalize_bars
-from volmill.operators.realized import ANCHORED_MEAN, realized_vol
+from volmill.operators.realized import ANCHORED_MEAN
+from volmill.operators.running_vol import RUNNING_VOL, extend_days, reached_ms
 from volmill.operators.universe import symbol_universe
 from volmill.schemas import SYMBOL_DAY
 from volmill.sources.scratch import materialize
@@ -27,25 +28,31 @@ class BarStream(StreamJob):
 
 
 class RealizedVol(BarStream):
-    """Keeps daily realized volatility current. A late bar corrects the day of its own time."""
+    """Keeps daily realized volatility current. A late bar corrects the day of its own time.
+
+    Bars that come in order extend their day's running sums. Only a symbol with a late one has its closes read again.
+    """
 
     name = "realized_vol"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.closes = self._batch_table("closes", schemas.MINUTE_CLOSES, "trade_date", "symbol")
-        self.daily = self._result_table("daily", schemas.REALIZED_VOL, "trade_date", "symbol")
+        self.daily = self._result_table("daily", RUNNING_VOL, "trade_date", "symbol")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch.where(ANCHORED_MEAN.session.contains()), "trade_date")
-        earlier = within_reach(self.closes.begin(batch_id, days), batch, "symbol")
-        arrived = self.closes.add(minute_closes(batch, [ANCHORED_MEAN.session]), batch_id, days)
-        touched = arrived.select(*SYMBOL_DAY).distinct()
-        closes = arrived.unionByName(earlier.join(touched, list(SYMBOL_DAY), "left_semi"))
-        self.daily.for_keys_of(arrived).upsert(realized_vol(closes, ANCHORED_MEAN), touched, days)
+        earlier, key = self.closes.begin(batch_id, days), list(SYMBOL_DAY)
+        closes = self.closes.add(minute_closes(batch, [ANCHORED_MEAN.session]), batch_id, days)
+        touched, daily = closes.groupBy(key).agg(F.min("clock_ms").alias("from_ms")), self.daily.for_keys_of(closes)
+        # A replayed batch finds its own bars in the sums, so it counts as late and is not added twice.
+        running, is_in_order = daily.read(days).join(touched, key), (reached_ms() < F.col("from_ms")).eqNullSafe(True)
+        if not (late := running.where(~is_in_order)).isEmpty():
+            closes = closes.unionByName(within_reach(earlier, late, "symbol").join(late, key, "left_semi"))
+        daily.upsert(extend_days(running.where(is_in_order), closes), touched.select(key), days)
 
     def result(self) -> DataFrame:
-        return self.daily.read()
+        return self.daily.read().select(*schemas.REALIZED_VOL.names)
 
 
 class BucketCloses(BarStream):
