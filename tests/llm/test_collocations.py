@@ -30,7 +30,7 @@ def frequent(rows, min_count):
 def ngrams_of(cut):
     texts, n_own = zip(*cut)
     langs = {"lang": [b"en"] * len(cut), "lang_key": [1] * len(cut)}
-    return NGrams(pa.record_batch({"text": texts, "n_own": n_own, **langs}))
+    return NGrams(pa.table({"text": texts, "n_own": n_own, **langs}))
 
 
 @given(st.text("aAé \t,\n", min_size=1, max_size=60), st.integers(1, 12), st.integers(0, 4))

@@ -11,6 +11,7 @@ A collision can only make a fingerprint look too frequent, and the last step und
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ UNKNOWN_LANGUAGE = "und"
 # A score is the Dice coefficient of a phrase's two parts, in millionths.
 SCORE_SCALE = 1_000_000
 STRETCHES_PER_BLOCK = 4
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 STRETCHES = "lang binary, lang_key long, text binary, n_own long, run long"
 SIGHTINGS = pa.schema({"address": pa.uint32(), "tag": pa.uint32(), "block": pa.uint32(), "count": pa.uint8()})
@@ -56,6 +58,12 @@ def _in_runs(batches: Iterator[pa.RecordBatch], block_bytes: int, max_words: int
             yield pa.record_batch(langs | {"text": texts, "n_own": n_own, "run": ends // block_bytes})
 
 
+def _cut_at_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cuts = [*np.flatnonzero(is_new(batch["block"].to_numpy())), batch.num_rows]
+        yield from (batch[start:end] for start, end in pairwise(cuts))
+
+
 def _summed(spellings: pa.Table) -> pa.Table:
     sums = spellings.group_by(["address", "spelling"], use_threads=False).aggregate([("count", "sum")])
     return sums.rename_columns({"count_sum": "count"})
@@ -74,26 +82,28 @@ class _Census:
     def _keys(self, grams: NGrams, starts: np.ndarray, n: int) -> np.ndarray:
         return locate(grams.fingerprints(starts, n), self.sightings.n_addresses)
 
+    def _sighted(self, texts: pa.Table, block: int) -> pa.Table:
+        grams, lengths = NGrams(texts), []
+        for n in range(1, self.max_words + 1):
+            keys, counts = np.unique(self._keys(grams, grams.starts(n), n), return_counts=True)
+            halves = [(keys >> 32).astype(np.uint32), keys.astype(np.uint32)]
+            pointers, capped = np.full(len(keys), block, np.uint32), np.minimum(counts, MANY).astype(np.uint8)
+            lengths.append(pa.table([*halves, pointers, capped], schema=SIGHTINGS))
+        return pa.concat_tables(lengths)
+
     def report(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each block's distinct fingerprints, so that even one that is in every text is not hot."""
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            cuts = [*np.flatnonzero(is_new(blocks)), len(blocks)]
-            for start, end in zip(cuts, cuts[1:]):
-                grams, block = NGrams(batch[start:end]), int(blocks[start])
-                found = [self._keys(grams, grams.starts(n), n) for n in range(1, self.max_words + 1)]
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
-                values = [keys >> 32, keys.astype(np.uint32), np.full(len(keys), block), np.minimum(counts, MANY)]
-                yield from self.sightings.send(pa.table(values, SIGHTINGS.names), block).to_batches()
+        for block, parts in groupby(_cut_at_blocks(batches), lambda part: part["block"][0].as_py()):
+            yield from self.sightings.send(self._sighted(pa.Table.from_batches(parts), block), block).to_batches()
 
     def judge(self, bucket: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
         """Tell each block which of the fingerprints that it sent to this bucket are frequent."""
         seen = self.sightings.open(parcels)
-        tags, counts = seen["tag"].to_numpy(), seen["count"].to_numpy().astype(np.int64)
-        counts[counts == MANY] = max(MANY, self.min_count)
-        order = sort_order(tags)
-        group = np.cumsum(is_new(tags[order])) - 1
-        frequent = seen.take(order[(np.bincount(group, counts[order]) >= self.min_count)[group]])
+        order = sort_order(seen["tag"].to_numpy()).astype(np.int32)
+        starts, counts = np.flatnonzero(is_new(seen["tag"].to_numpy()[order])), seen["count"].to_numpy()[order]
+        is_frequent = np.add.reduceat(counts, starts, dtype=np.int64) >= self.min_count
+        is_frequent |= np.logical_or.reduceat(counts == MANY, starts)
+        frequent = seen.take(order[np.repeat(is_frequent, np.diff(starts, append=len(order)))])
         verdicts = frequent.select(["block", "address", "tag"]).rename_columns(VERDICTS.names)
         return self.verdicts.send(verdicts, bucket[0].as_py())
 
@@ -101,7 +111,7 @@ class _Census:
         """Send the true phrases behind a block's frequent fingerprints, and its words as the phrase of none."""
         verdicts = self.verdicts.open(parcels)
         frequent = pa.array(verdicts["bucket"].to_numpy().astype(np.uint64) << 32 | verdicts["tag"].to_numpy())
-        grams, spelled = NGrams(*texts.combine_chunks().to_batches()), []
+        grams, spelled = NGrams(texts), []
         for n in range(self.max_words + 1):
             starts = grams.starts(n)
             keys = self._keys(grams, starts, n)
@@ -132,18 +142,19 @@ def frequent_phrases(
     Returns its ``n_words`` and exact ``count`` too. The empty phrase counts all words of its language.
 
     A null language is 'und', null and empty texts have no words, and a repeated row counts each time. Long texts are
-    cut into overlapping stretches, so a task needs about 60 times ``block_bytes`` or three times the longest text.
+    cut into overlapping stretches, so a task needs about 30 times ``block_bytes`` or three times the longest text.
     """
     if min(min_count, max_words) < 1 or block_bytes < STRETCHES_PER_BLOCK or fan_out < 2:
         raise ValueError("min_count, max_words, block_bytes and fan_out are too small")
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.cast("binary"), F.xxhash64(lang), text_or_empty().cast("binary"))
     cut = texts.toDF("lang", "lang_key", "text").mapInArrow(lambda b: _in_runs(b, block_bytes, max_words), STRETCHES)
-    with Scratch(docs.sparkSession) as scratch:
+    spark = docs.sparkSession
+    with Scratch(spark) as scratch, temporary_setting(spark, ARROW_BATCH_BYTES, str(BLOCK_BYTES)):
         stored = scratch.table(cut.withColumn("part", F.spark_partition_id()))
         extent = stored.agg(F.max("part") + 1, F.max("run") + 1, F.sum("n_own")).first()
         n_parts, n_runs, n_bytes = (value or 0 for value in extent)
-        n_buckets = max(n_bytes // block_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        n_buckets = max(n_bytes // block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         census = _Census(
             min_count,
             max_words,

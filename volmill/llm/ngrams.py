@@ -40,27 +40,30 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
 
 
 class NGrams:
-    """The words of a batch with the columns ``text``, ``n_own`` bytes, ``lang`` and a hash of that, ``lang_key``."""
+    """The words of rows with the columns ``text``, ``n_own`` bytes, ``lang`` and a hash of that, ``lang_key``."""
 
-    def __init__(self, batch: pa.RecordBatch):
+    def __init__(self, texts: pa.Table):
+        digits = self._read(*texts.combine_chunks().to_batches())
+        self._prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digits * _powers(BASE, len(digits)))])
+        self._unshift = _powers(INVERSE_BASE, len(digits))
+
+    def _read(self, batch: pa.RecordBatch) -> np.ndarray:
+        """Find the words, and return each as a digit of the polynomial: its hash within its language."""
         data, offsets = byte_view(batch["text"])
         data = np.frombuffer(data.tobytes().translate(FOLD), np.uint8)
         is_end = data == ord("\n")
         is_letter = ~is_end & (data != ord(" "))
         starts, ends = true_runs(is_letter, offsets)
-        text = owners(np.diff(np.searchsorted(starts, offsets)))
-        self._piece = text + np.searchsorted(np.flatnonzero(is_end), starts)
+        text = owners(np.diff(np.searchsorted(starts, offsets))).astype(np.int32)
+        self._piece = text + np.searchsorted(np.flatnonzero(is_end), starts).astype(np.int32)
         self._is_own = starts < (offsets[:-1] + batch["n_own"].to_numpy())[text]
 
         words = binary_column(data[is_letter], offsets_of(ends - starts)).dictionary_encode()
         langs = batch["lang"].dictionary_encode()
         self._vocabulary, self._word = words.dictionary, words.indices.to_numpy()
         self._langs, self._lang = langs.dictionary, langs.indices.to_numpy()[text]
-        self._lang_key = batch["lang_key"].to_numpy().view(np.uint64)[text]
-
-        digits = split_words(*byte_view(self._vocabulary)).hashes[self._word] if len(starts) else self._lang_key
-        self._prefixes = np.concatenate([np.zeros(1, np.uint64), np.cumsum(digits * _powers(BASE, len(starts)))])
-        self._unshift = _powers(INVERSE_BASE, len(starts))
+        hashes = split_words(*byte_view(self._vocabulary)).hashes if len(starts) else np.empty(0, np.uint64)
+        return hashes[self._word] ^ batch["lang_key"].to_numpy().view(np.uint64)[text]
 
     def starts(self, n: int) -> np.ndarray:
         """The word at which each n-gram starts. The n-gram of no words starts at every word."""
@@ -69,8 +72,7 @@ class NGrams:
 
     def fingerprints(self, starts: np.ndarray, n: int) -> np.ndarray:
         """The fingerprints of n-grams within their language: the difference of two prefixes, shifted back."""
-        polynomials = (self._prefixes[starts + n] - self._prefixes[starts]) * self._unshift[starts]
-        return mix(polynomials ^ self._lang_key[starts])
+        return mix((self._prefixes[starts + n] - self._prefixes[starts]) * self._unshift[starts])
 
     def spell(self, starts: np.ndarray, n: int, addresses: np.ndarray) -> pa.Table:
         """Count n-grams by their true words, which parts those that only share a fingerprint.

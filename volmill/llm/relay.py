@@ -35,13 +35,16 @@ class Relay:
         return spans
 
     def _parcels(self, records: pa.Table, sender: int, span: int) -> pa.Table:
-        stations = records["address"].to_numpy().astype(np.int64) // span * span + sender % span
-        order = sort_order(stations)
-        stations, records = stations[order], records.select(self.schema.names).cast(self.schema).take(order)
-        batch = pa.record_batch([column.combine_chunks() for column in records.columns], self.schema)
-        starts = np.flatnonzero(is_new(stations))
-        parcels = [batch[start:end].serialize().to_pybytes() for start, end in zip(starts, [*starts[1:], len(order)])]
-        return pa.table({"station": stations[starts], "parcel": pa.array(parcels, pa.binary())})
+        digits = records["address"].to_numpy() // span
+        order = sort_order(digits).astype(np.int32)
+        starts = np.flatnonzero(is_new(digits[order]))
+        typed = records.select(self.schema.names).cast(self.schema)
+        batch = pa.record_batch([column.combine_chunks() for column in typed.columns], self.schema)
+        parcels = [batch.take(rows).serialize().to_pybytes() for rows in np.split(order, starts)[1:]]
+        stations = digits[order[starts]].astype(np.int64) * span + sender % span
+        # Arrow would otherwise sit on all the memory that this block needed, beside what NumPy needs for the next.
+        pa.default_memory_pool().release_unused()
+        return pa.table({"station": stations, "parcel": pa.array(parcels, pa.binary())})
 
     def send(self, records: pa.Table, sender: int) -> pa.Table:
         """The records as rows of ``PARCELS``. Senders with different numbers use different stations."""
