@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, prose, rows_of, with_clashing_columns
-from volmill.llm.packing import Schedule, assemble_sequences, pack_sequences
+from volmill.llm.packing import ERA_CYCLES, Schedule, assemble_sequences, pack_sequences
 from volmill.llm.queries import default_vocabulary
 from volmill.llm.tokens import Vocabulary, WordEncoder
 
@@ -72,8 +72,9 @@ def test_schedule_is_that_of_a_sequential_scheduler(sources, grain):
     waiting = [[] for _ in sources]
     for doc, (queue, _, size) in enumerate(docs):
         waiting[queue] += [doc] * size
-    schedule = Schedule(np.array([*map(len, waiting)]), np.array([sixteenths / 16 for sixteenths, _ in sources]), grain)
-    stream, deficits = [], np.zeros(len(sources))
+    stream, deficits = [], np.arange(len(sources)) * 0.75 % grain
+    quanta, grains = np.array([sixteenths / 16 for sixteenths, _ in sources]), np.full(len(sources), grain)
+    schedule = Schedule(np.array([*map(len, waiting)]), quanta, grains, deficits.copy())
     while any(waiting):
         deficits += schedule.quanta
         for queue, tokens in enumerate(waiting):
@@ -88,13 +89,14 @@ def test_schedule_is_that_of_a_sequential_scheduler(sources, grain):
 
 
 def test_every_sequence_has_the_corpus_proportions_however_it_is_partitioned(spark, vocabulary):
-    packed = pack_sequences(documents(spark, ROWS), vocabulary, 256)
+    packed = pack_sequences(documents(spark, ROWS), vocabulary, 256, grain=1)
     pieces = packed.collect()
     assert_round_trip(pieces, ROWS, vocabulary, 256)
     for source in ("web", "books", None):
         tokens = tokens_per_sequence(pieces, source)
         assert abs(tokens[:-1] - 256 * tokens.sum() / sum(piece.length for piece in pieces)).max() < 3
-    assert rows_of(pack_sequences(documents(spark, ROWS).repartition(7), vocabulary, 256), "*") == rows_of(packed, "*")
+    again = pack_sequences(documents(spark, ROWS).repartition(7), vocabulary, 256, grain=1)
+    assert rows_of(again, "*") == rows_of(packed, "*")
 
     stream = [i for *_, ids in rows_of(packed, "sequence_id", "offset", "ids") for i in as_ids(ids)]
     sequences = rows_of(assemble_sequences(packed, 256, pad_id=7), "sequence_id", "ids")
@@ -102,12 +104,24 @@ def test_every_sequence_has_the_corpus_proportions_however_it_is_partitioned(spa
 
 
 def test_weights_hold_until_a_queue_runs_dry(spark, vocabulary):
-    pieces = pack_sequences(documents(spark, ROWS), vocabulary, 256, {"web": 1, "books": 3}, max_queues=1).collect()
+    pieces = pack_sequences(documents(spark, ROWS), vocabulary, 256, {"web": 1, "books": 3}, grain=1).collect()
     assert_round_trip(pieces, ROWS, vocabulary, 256)
     web, books = tokens_per_sequence(pieces, "web"), tokens_per_sequence(pieces, "books")[:-1]
     assert abs(books / web[: len(books)] - 3).max() < 0.15
 
 
+def test_each_of_a_thousand_sources_keeps_up_with_its_credit(spark, vocabulary):
+    rows, grain = [(i, prose(i, 20 + i % 7), f"site {i % 1000}") for i in range(3000)], 8
+    pieces = pack_sequences(documents(spark, rows), vocabulary, grain=grain).collect()
+    assert_round_trip(pieces, rows, vocabulary, 2048)
+    sent = np.zeros((1000, max(piece.sequence_id for piece in pieces) + 1))
+    for piece in pieces:
+        sent[int(piece.source[5:]), piece.sequence_id :] += piece.length
+    credit = np.outer(sent[:, -1], sent.sum(axis=0)) / sent[:, -1].sum()
+    # A sequence can end within a cycle, which is worth about three tokens to each source.
+    assert sent.shape[1] > ERA_CYCLES and abs(sent - credit).max() <= grain + 3
+
+
 def test_nulls_repeated_rows_and_long_texts(spark, vocabulary):
     rows = [(1, None), (2, "", None), (3, "Twice."), (3, "Twice."), (None, "no id"), (4, prose(1, 100_000), "long")]
     pieces = pack_sequences(with_clashing_columns(documents(spark, rows)), vocabulary).collect()

@@ -4,31 +4,35 @@ Each source is a queue of tokens, served by deficit round-robin (Shreedhar and V
 queue is credited its share of one sequence, sends the whole tokens that its credit pays for, and keeps the rest
 as its deficit. The stream that results is cut into sequences, so only the last one has room left.
 
-What a queue has sent after any number of cycles follows from its quantum alone. A task can therefore work out
-all deficits at the point where its documents begin, and the result is that of one sequential scheduler, however
-the documents are partitioned.
+What a queue has sent after any number of cycles follows from its own quantum alone. So the cycles are cut into eras,
+each of which one task lays out from just the stretches that are sent in it, and a running total joins the eras. The
+result is that of one sequential scheduler, however many sources there are and however documents are partitioned.
 """
 
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
 
 from volmill.llm.arrays import binary_column, byte_view, is_new, offsets_of, owners, ranges, slices
 from volmill.llm.columns import id_or_last, text_or_empty
+from volmill.llm.lookups import look_up
 from volmill.llm.offsets import with_offset
 from volmill.llm.tokens import Vocabulary, tokenize
+from volmill.schemas import DOUBLE, TEXT, columns
 from volmill.sources.scratch import Scratch, materialize
 from volmill.sources.values import small_table
 
 SEQUENCE_LENGTH = 2048
+GRAIN = 64
 SLICE_BYTES = 2 << 20
-QUEUES = StructType().add("queued_source", StringType()).add("queue", IntegerType())
+# A power of two, so that an era's credit is exactly that of its cycles.
+ERA_CYCLES = 64
 PIECES = (
     "doc_id long, copy long, source string, doc_tokens long, "
     "start long, length long, sequence_id long, offset long, ids binary"
@@ -37,44 +41,75 @@ PIECES = (
 
 @dataclass(frozen=True)
 class Schedule:
-    """Queues of ``totals`` tokens that are credited their ``quanta`` per cycle and send ``grain`` tokens at a time."""
+    """Queues of ``totals`` tokens that start with ``deficits``, gain their ``quanta`` per cycle and send ``grains``."""
 
     totals: np.ndarray
     quanta: np.ndarray
-    grain: int
+    grains: np.ndarray
+    deficits: np.ndarray
 
-    def sent(self, queue: np.ndarray | int, cycles: np.ndarray) -> np.ndarray:
+    @classmethod
+    def of(cls, stretches: pa.Table | pa.RecordBatch, cycles_at_once: int = 1) -> Self:
+        """The queue of each row, so that no table of all queues is needed."""
+        totals, quanta, *others = (stretches[name].to_numpy() for name in ("total", "quantum", "grain", "deficit"))
+        return cls(totals, quanta * cycles_at_once, *others)
+
+    def sent(self, queue: np.ndarray, cycles: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after so many cycles: all its credit but for the deficit."""
-        grains = np.floor(cycles * self.quanta[queue] / self.grain)
-        return np.minimum(grains * self.grain, self.totals[queue]).astype(np.int64)
+        n_grains = np.floor((cycles * self.quanta[queue] + self.deficits[queue]) / self.grains[queue])
+        return np.minimum(n_grains * self.grains[queue], self.totals[queue]).astype(np.int64)
 
     def cycle_of(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
         """The cycle in which a queue sends a token. The two corrections undo any error of the division."""
-        cycle = np.ceil((token // self.grain + 1) * self.grain / self.quanta[queue]).astype(np.int64) - 1
+        price = (token // self.grains[queue] + 1) * self.grains[queue] - self.deficits[queue]
+        cycle = np.ceil(price / self.quanta[queue]).astype(np.int64) - 1
         cycle += self.sent(queue, cycle + 1) <= token
         return cycle - (self.sent(queue, cycle) > token)
 
-    def turns(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut documents at their queues' turns: each part's document, its length and its place in the stream."""
+    def cut(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cut stretches at their queues' turns: each part's stretch, cycle, first token and length."""
         # Probing at intervals of the shortest turn meets every turn, without visiting cycles that send nothing.
-        stride = np.maximum(self.quanta[queues] // self.grain - 1, 1).astype(np.int64) * self.grain
+        stride = np.maximum(self.quanta[queues] // self.grains[queues] - 1, 1).astype(np.int64) * self.grains[queues]
         n_probes = (counts - 2) // stride + 2
         doc = owners(n_probes)
         cycle = self.cycle_of(queues[doc], firsts[doc] + np.minimum(ranges(0, n_probes) * stride[doc], counts[doc] - 1))
         is_turn = is_new(doc) | is_new(cycle)
         doc, cycle = doc[is_turn], cycle[is_turn]
+        start = np.maximum(self.sent(queues[doc], cycle), firsts[doc])
+        return doc, cycle, start, np.minimum(self.sent(queues[doc], cycle + 1), (firsts + counts)[doc]) - start
+
+    def turns(self, queues: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Lay out all stretches of some whole cycles: each part's stretch, its length and its place among them."""
+        doc, cycle, start, length = self.cut(queues, firsts, counts)
+        order, place = np.lexsort([start, queues[doc], cycle]), np.empty_like(length)
+        place[order] = offsets_of(length[order])[:-1]
+        return doc, length, place
+
+
+def _extents(stretches: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    return np.arange(stretches.num_rows), stretches["offset"].to_numpy(), stretches["n_tokens"].to_numpy()
+
+
+def _cut_at_eras(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs in batches:
+        doc, era, start, length = Schedule.of(docs, ERA_CYCLES).cut(*_extents(docs))
+        own = {name: docs[name].take(doc) for name in docs.schema.names}
+        yield pa.record_batch(own | {"offset": start, "n_tokens": length, "era": era})
 
-        queue = queues[doc]
-        start = np.maximum(self.sent(queue, cycle), firsts[doc])
-        end = np.minimum(self.sent(queue, cycle + 1), (firsts + counts)[doc])
-        sent_by_all = sum(self.sent(other, cycle + (other < queue)) for other in range(len(self.totals)))
-        return doc, end - start, sent_by_all + start - self.sent(queue, cycle)
 
+def _lay_out(era: pa.Table) -> pa.Table:
+    """Each stretch's turns, as pairs of a length and a place in the stream. Queues are served in order of source."""
+    era = era.sort_by([("source", "ascending"), ("offset", "ascending")])
+    doc, length, place = Schedule.of(era).turns(*_extents(era))
+    pairs = np.column_stack([length, place + era["era_start"][0].as_py()]).ravel()
+    turns = binary_column(pairs, 2 * offsets_of(np.bincount(doc)))
+    return era.select(["serial", "copy", "era"]).append_column("turns", turns)
 
-def _pieces(docs: pa.RecordBatch, schedule: Schedule, length: int, dtype: type) -> pa.RecordBatch:
-    """Cut queued documents at turns and at the ends of sequences."""
-    counts = docs["n_tokens"].to_numpy()
-    doc, sizes, places = schedule.turns(docs["queue"].to_numpy(), docs["offset"].to_numpy(), counts)
+
+def _pieces(docs: pa.RecordBatch, length: int, dtype: type) -> pa.RecordBatch:
+    """Cut documents at their turns and at the ends of sequences."""
+    counts, (turns, offsets) = docs["n_tokens"].to_numpy(), byte_view(docs["turns"])
+    doc, (sizes, places) = owners(np.diff(offsets) // 16), turns.view(np.int64).reshape(-1, 2).T
     n_sequences = (places + sizes - 1) // length - places // length + 1
     turn, sequence = owners(n_sequences), ranges(places // length, n_sequences)
     starts = np.maximum(places[turn], sequence * length)
@@ -92,32 +127,42 @@ def _pieces(docs: pa.RecordBatch, schedule: Schedule, length: int, dtype: type)
     return pa.record_batch({name: docs[name].take(doc) for name in ("doc_id", "copy", "source")} | placement)
 
 
-def _queues(tokens: DataFrame, weights: Mapping[str, float], max_queues: int) -> tuple[list, np.ndarray, np.ndarray]:
-    """The sources with a queue of their own, and the tokens and shares of these queues and of one for the rest."""
-    sources = tokens.groupBy("source").agg(F.sum("n_tokens").alias("total"))
-    is_weighted = F.coalesce(F.col("source").isin(list(weights)), F.lit(False))
-    own = dict(sources.orderBy(is_weighted.desc(), F.desc("total"), "source").take(max(max_queues, len(weights))))
-    everything = tokens.agg(F.sum("n_tokens")).first()[0] or 0
-    totals = np.array([*own.values(), everything - sum(own.values())])
-    shares = totals / max(everything, 1)
-    wanted = np.array([weights[source] for source in own if source in weights])
-    shares[: len(wanted)] = shares[: len(wanted)].sum() * wanted / wanted.sum()
-    return list(own), totals, shares
-
-
-def _queue_offsets(tokens: DataFrame, sources: list, seed: int) -> DataFrame:
-    """Per ``serial``: which ``copy`` of its id the row is, its ``queue``, and the ``offset`` of its first token."""
-    spark = tokens.sparkSession
-    numbers = F.broadcast(small_table(spark, ((source, queue) for queue, source in enumerate(sources)), QUEUES))
-    queued = tokens.join(numbers, F.expr("source <=> queued_source"), "left").select(
-        "serial", "n_tokens", "content", id_or_last().alias("id"), F.nvl("queue", F.lit(len(sources))).alias("queue")
+def _queues(totals: DataFrame, weights: Mapping[str, float], length: int, grain: int) -> DataFrame:
+    """Add to each source's ``total`` its ``quantum``, its ``grain`` and the ``deficit`` that it starts with.
+
+    Those deficits differ, or equal small queues would all send in the same cycles. A grain is shortened so that the
+    total is nearly a multiple of it, or a queue would have to wait for credit beyond its last token.
+    """
+    named = small_table(totals.sparkSession, weights.items(), columns(source=TEXT, weight=DOUBLE))
+    sources = totals.join(named, F.expr("origin.source = source"), "left")
+    everything, joint, norm = sources.selectExpr("sum(total)", "sum(IF(weight > 0, total, 0))", "sum(weight)").first()
+    credit = F.coalesce(F.col("weight") * F.lit(joint) / F.lit(norm), "total")
+    return (
+        sources.select("origin", "total", (credit * length / F.lit(everything)).alias("quantum"))
+        .withColumn("grain", F.ceil(F.col("total") / F.ceil(F.col("total") / grain)))
+        .withColumn("deficit", F.pmod(F.xxhash64("origin"), F.lit(2**20)) / 2**20 * F.col("grain"))
     )
-    with Scratch(spark) as scratch:
-        copies = with_offset(queued.withColumn("one", F.lit(1)), "id", ["content", "serial"], "one", scratch)
-        copies = scratch.table(copies.withColumnRenamed("offset", "copy"))
-        shuffled = copies.withColumn("draw", F.xxhash64(F.lit(seed), "id", "copy"))
-        placed = with_offset(shuffled, "queue", ["draw", "id", "copy"], "n_tokens", scratch)
-        return materialize(placed.select("serial", "copy", "queue", "offset"))
+
+
+def _queued(tokens: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
+    """Per ``serial``: which ``copy`` of its id the row is, and the ``offset`` of its first token in its queue."""
+    rows = tokens.select("serial", "n_tokens", "content", id_or_last().alias("id"), F.struct("source").alias("origin"))
+    copies = with_offset(rows.withColumn("one", F.lit(1)), "id", ["content", "serial"], "one", scratch)
+    copies = scratch.table(copies.withColumnRenamed("offset", "copy"))
+    shuffled = copies.withColumn("draw", F.xxhash64(F.lit(seed), "id", "copy"))
+    placed = with_offset(shuffled, "origin", ["draw", "id", "copy"], "n_tokens", scratch)
+    return scratch.table(placed.select("serial", "copy", "origin", "offset", "n_tokens"))
+
+
+def _turns(queued: DataFrame, queues: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``serial``: its ``copy`` and all its ``turns``."""
+    docs = look_up(queued, queues, ["origin"], "serial").withColumn("source", F.col("origin.source")).drop("origin")
+    stretches = scratch.table(docs.mapInArrow(_cut_at_eras, f"{docs.schema.toDDL()}, era long"))
+    sizes = stretches.groupBy("era").agg(F.sum("n_tokens").alias("size"), F.lit(1).alias("one"))
+    starts = with_offset(sizes, "one", ["era"], "size", scratch).selectExpr("era", "offset AS era_start")
+    eras = stretches.join(starts, "era").groupBy("era")
+    laid_out = eras.applyInArrow(_lay_out, "serial long, copy long, era long, turns binary")
+    return laid_out.groupBy("serial", "copy").agg(F.expr("listagg(turns) WITHIN GROUP (ORDER BY era) AS turns"))
 
 
 def pack_sequences(
@@ -125,8 +170,7 @@ def pack_sequences(
     vocabulary: Vocabulary,
     length: int = SEQUENCE_LENGTH,
     weights: Mapping[str, float] | None = None,
-    grain: int = 1,
-    max_queues: int = 256,
+    grain: int = GRAIN,
     seed: int = 0,
 ) -> DataFrame:
     """Cut all documents' tokens into pieces, and give each its ``sequence_id`` and its ``offset`` there.
@@ -134,13 +178,13 @@ def pack_sequences(
     A piece also has its ``doc_id``, ``source`` and ``doc_tokens``, its ``start`` and ``length`` in the document, and
     its ``ids`` as little-endian 32-bit numbers. Documents queue in a pseudo-random order that the seed fixes.
 
-    By default each source has its share of all tokens, so that all queues last to the end. Sources named in
-    ``weights`` divide their joint share in those proportions instead, and a queue that runs dry is skipped. The
-    ``max_queues`` largest sources have a queue of their own and all others share one. A larger ``grain`` gives
-    longer pieces for less exact proportions.
+    Every source has a queue. By default that has its share of all tokens, so that all queues last to the end. Sources
+    named in ``weights`` divide their joint share in those proportions instead, and a queue that runs dry is skipped.
+    A queue sends ``grain`` tokens at a time and stays within one grain of its credit, so a smaller grain gives more
+    exact proportions in each sequence and a larger one longer pieces.
 
     A null or empty text is just the end id, and a null source is a source of its own. Every row is packed: rows
-    with the same id, or none, are told apart by ``copy``.
+    with the same id, or none, are told apart by ``copy``. A long text is tokenized whole, by one task.
     """
     weights = dict(weights or {})
     if min(length, grain) < 1 or not all(0 < weight < math.inf for weight in weights.values()):
@@ -152,13 +196,15 @@ def pack_sequences(
         F.make_valid_utf8(text_or_empty()).alias("text"),
     )
     tokens = materialize(tokenize(texts, vocabulary).withColumn("serial", F.monotonically_increasing_id()))
-    sources, totals, shares = _queues(tokens, weights, max_queues)
-    schedule, dtype = Schedule(totals, shares * length, grain), vocabulary.dtype
+    with Scratch(docs.sparkSession) as scratch:
+        queued, dtype = _queued(tokens, seed, scratch), vocabulary.dtype
+        totals = scratch.table(queued.groupBy("origin").agg(F.sum("n_tokens").alias("total")))
+        turns = materialize(_turns(queued, _queues(totals, weights, length, grain), scratch))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(batch, schedule, length, dtype) for batch in slices(batches, "ids", SLICE_BYTES))
+        return (_pieces(batch, length, dtype) for batch in slices(batches, "ids", SLICE_BYTES))
 
-    return tokens.drop("content").join(_queue_offsets(tokens, sources, seed), "serial").mapInArrow(cut, PIECES)
+    return tokens.drop("content").join(turns.hint("shuffle_hash"), "serial").mapInArrow(cut, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
