@@ -5,8 +5,11 @@ import pytest
 
 from tests.llm.brute_force import cosine_components
 from tests.llm.corpora import rows_of, table, with_clashing_columns
+from volmill.llm import embedding_dedup
 from volmill.llm.embedding_dedup import GraphIndex, embedding_components
+from volmill.llm.vector_cells import Cosines, overlapping_cells
 from volmill.llm.vector_graph import build_graph, medoids, range_search, robust_prune
+from volmill.sources.scratch import Scratch
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -63,6 +66,32 @@ def test_audit_measures_a_poor_index_and_widens_it(spark):
     assert np.mean(rows_of(embedding_components(embeddings, index=poor), "n_links")) >= 0.9
 
 
+def test_an_index_that_stays_poor_ends_in_an_exact_pass_though_a_dense_group_hides_its_losses(spark, monkeypatch):
+    rows = [(i, vector.tolist(), 0) for i, vector in enumerate(clustered([40] + [2] * 600, 0.1))]
+    monkeypatch.setattr(embedding_dedup, "GRAPH_ATTEMPTS", 1)
+    monkeypatch.setattr(
+        embedding_dedup,
+        "_find_links",
+        lambda points, cosine, _, scratch: embedding_dedup._all_links(points.where("vec_id < 140"), cosine, scratch),
+    )
+    found = embedding_components(table(spark, rows, SCHEMA), min_recall=0.5)
+    assert rows_of(found, "vec_id", "n_links", "component_id") == cosine_components(rows, 0.98)
+    assert found.first()[-2:] == (1.0, 40 * 39 + 1200)
+
+
+def test_recall_is_unknown_without_a_true_link_and_the_audit_looks_further_for_one(spark):
+    embeddings = table(spark, [(i, v.tolist(), 0) for i, v in enumerate(clustered([2] + [1] * 200, 0.1))], SCHEMA)
+    assert embedding_components(embeddings.where("vec_id > 0")).first()[-2:] == (None, 0)
+    assert embedding_components(embeddings, audit_queries=30).first()[-2:] == (1.0, 2)
+
+
+def test_vectors_that_are_all_alike_but_do_not_link_end_in_bounded_cells(spark):
+    rows = [(i, "", vector.tolist()) for i, vector in enumerate(clustered([8000], 0.25))]
+    with Scratch(spark) as scratch:
+        points = table(spark, rows, "vec_id long, group string, vector array<double>")
+        assert max(rows_of(overlapping_cells(points, 512, 3, Cosines(0.98, 0.92), scratch), "count")) <= (512,)
+
+
 def test_unusable_vectors_labels_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(10 + i, vector, 1) for i, vector in enumerate(unusable * 2)] + [

@@ -5,32 +5,39 @@
 3. The adjacency lists that a point has in its shards are united.
 4. Every point searches the shards of its cells from their medoids, and expands whatever it finds within range.
 5. Found pairs are verified in double precision. Only counts and spanning edges leave a task, never all pairs.
-6. A bounded set of queries is compared with all points, which measures the share of links found.
+6. Queries are compared with all points, which measures the share of links found. While that is too low the index is
+   widened, and in the end every pair is compared, block by block.
 """
 
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from volmill.llm.arrays import owners, ranges, unit_rows
 from volmill.llm.columns import fingerprint
-from volmill.llm.vector_cells import CELL, overlapping_cells
+from volmill.llm.lookups import look_up
+from volmill.llm.vector_cells import CELL, Cosines, overlapping_cells
 from volmill.llm.vector_graph import ROWS_AT_ONCE, adjacency, build_graph, medoids, pair_cosines, range_search
 from volmill.models.batches import lists
 from volmill.operators.components import connected_components
 from volmill.sources.scratch import Scratch, materialize
 
 POINT = ["hash", "check"]
+LINKS = "node long, root long, n_found long"
 # In units of the distance up to which vectors link: how far a search follows edges, and how close centroids may be.
 SEARCH_RADII = 1.25
 CENTROID_RADII = 2.0
-MAX_ATTEMPTS = 3
+GRAPH_ATTEMPTS = 3
+EXACT_BLOCK = 1024
+# The audit draws further batches of queries, up to this many, until it has so many queries with a link.
+AUDIT_BATCHES = 8
+ENOUGH_LINKED_QUERIES = 100
 
 
 @dataclass(frozen=True)
@@ -109,6 +116,11 @@ def _connect(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
             roots[:] = roots[roots]
 
 
+def _record(n_found: np.ndarray, roots: np.ndarray, copies: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    np.add.at(n_found, np.concatenate([one, other]), copies[np.concatenate([other, one])])
+    _connect(roots, one, other)
+
+
 def _search(key: tuple[pa.Scalar, ...], members: pa.Table, threshold: float, beam: int) -> pa.Table:
     """Let one part of a cell search a shard of it. A pair counts in the first cell that holds both its points."""
     _, cell, searched_part, asking_part = (value.as_py() for value in key)
@@ -127,54 +139,107 @@ def _search(key: tuple[pa.Scalar, ...], members: pa.Table, threshold: float, bea
                 is_ours &= (cells[one] == cell) | (cells[one, None] != earlier[other]).all(axis=1)
             one, other = one[is_ours], other[is_ours]
             is_link = pair_cosines(exact, one, exact, other) >= threshold
-            one, other = one[is_link], other[is_link]
-            np.add.at(n_found, np.concatenate([one, other]), copies[np.concatenate([other, one])])
-            _connect(roots, one, other)
+            _record(n_found, roots, copies, one[is_link], other[is_link])
     ids = members["vec_id"].to_numpy()
     return pa.table({"node": ids, "root": ids[roots], "n_found": n_found}).filter(n_found > 0)
 
 
+def _in_parts(members: DataFrame, size: int) -> DataFrame:
+    sized = {"n_parts": F.ceil(F.col("count") / size), "draw": F.xxhash64("vec_id", "cell")}
+    return members.where("count > 1").withColumns(sized).withColumn("part", F.pmod("draw", "n_parts"))
+
+
+def _pairs_of_parts(placed: DataFrame) -> GroupedData:
+    return (
+        placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumns({"searched": F.greatest("part", "other"), "asking": F.least("part", "other")})
+        .groupBy(*CELL, "searched", "asking")
+    )
+
+
 def _find_links(points: DataFrame, threshold: float, index: GraphIndex, scratch: Scratch) -> DataFrame:
     """Per point and search: the vectors that it was ``n_found`` to link with, and an edge to a ``root`` among them."""
-    members = overlapping_cells(points, index.shard_size, index.overlap, _cosine_at(CENTROID_RADII, threshold), scratch)
-    shards = scratch.table(
-        members.where("count > 1")
-        .withColumns({"n_parts": F.ceil(F.col("count") / index.shard_size), "draw": F.xxhash64("vec_id", "cell")})
-        .withColumn("part", F.pmod("draw", "n_parts"))
-    )
+    limits = Cosines(threshold, _cosine_at(CENTROID_RADII, threshold))
+    members = overlapping_cells(points, index.shard_size, index.overlap, limits, scratch)
 
     def search(key: tuple[pa.Scalar, ...], pair_of_parts: pa.Table) -> pa.Table:
         return _search(key, pair_of_parts, threshold, index.beam)
 
-    placed = shards.join(points.drop("group"), "vec_id")
+    placed = scratch.table(_in_parts(members, index.shard_size)).join(points.drop("group"), "vec_id")
     graph = scratch.table(_graph(placed.select(*CELL, "part", "vec_id", "vector", "draw"), threshold, index))
-    return scratch.table(
-        placed.join(graph, "vec_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-        .withColumns({"searched": F.greatest("part", "other"), "asking": F.least("part", "other")})
-        .groupBy(*CELL, "searched", "asking")
-        .applyInArrow(search, "node long, root long, n_found long")
-    )
+    return scratch.table(_pairs_of_parts(placed.join(graph, "vec_id")).applyInArrow(search, LINKS))
 
 
-def _audit(points: DataFrame, found: DataFrame, threshold: float, n_queries: int) -> float:
-    """The share of the true links that was found, for the points with the smallest hashes. 1 if they have none."""
-    queries = points.join(found, "vec_id", "left").orderBy(F.xxhash64("vec_id")).limit(n_queries).toArrow()
-    groups = queries["group"].unique().to_pylist()
-    by_group = {group: unit_rows(queries.filter(pc.field("group") == group)["vector"]) for group in groups}
-    shared = points.sparkSession.sparkContext.broadcast(by_group)
+def _all_links(points: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """The same without an index. That takes quadratic time, in tasks of bounded size, and misses nothing."""
+
+    def compare(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        members = members.sort_by("vec_id")
+        exact = unit_rows(members["vector"])
+        ids, copies, parts = (members[name].to_numpy() for name in ("vec_id", "copies", "part"))
+        left, right = (np.flatnonzero(parts == part.as_py()) for part in key[-2:])
+        is_link = exact[left] @ exact[right].T >= threshold
+        one, other = np.nonzero(np.triu(is_link, 1) if key[-2] == key[-1] else is_link)
+        n_found, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        _record(n_found, roots, copies, left[one], right[other])
+        return pa.table({"node": ids, "root": ids[roots], "n_found": n_found}).filter(n_found > 0)
+
+    members = look_up(points, points.groupBy("group").count(), ["group"], "vec_id").withColumn("cell", F.lit(0))
+    return scratch.table(_pairs_of_parts(_in_parts(members, EXACT_BLOCK)).applyInArrow(compare, LINKS))
+
+
+class _Audit(NamedTuple):
+    """The lower of the share of links found and its mean over the linked queries, if any, and their true links."""
+
+    recall: float | None
+    n_links: int
+
+
+def _true_links(points: DataFrame, queries: pa.Table, threshold: float) -> np.ndarray:
+    """How many vectors, other than its own copies, each query links with."""
+    groups = queries["group"].to_numpy()
+    rows = {group: np.flatnonzero(groups == group) for group in set(groups)}
+    by_group = {group: (own, unit_rows(queries["vector"].take(own))) for group, own in rows.items()}
+    shared, n_queries = points.sparkSession.sparkContext.broadcast(by_group), queries.num_rows
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_near = np.zeros(n_queries, np.int64)
         for batch in batches:
             for group in shared.value.keys() & set(batch["group"].unique().to_pylist()):
-                own = pa.table(batch.filter(pc.field("group") == group))
-                for block in own.to_batches(ROWS_AT_ONCE):
-                    n_near = (unit_rows(block["vector"]) @ shared.value[group].T >= threshold).sum(axis=1)
-                    yield pa.record_batch({"n": [n_near @ block["copies"].to_numpy()]})
+                own, vectors = shared.value[group]
+                for block in pa.table(batch.filter(pc.field("group") == group)).to_batches(ROWS_AT_ONCE):
+                    n_near[own] += (vectors @ unit_rows(block["vector"]).T >= threshold) @ block["copies"].to_numpy()
+        yield pa.record_batch({"query": np.flatnonzero(n_near), "n": n_near[n_near > 0]})
+
+    totals = dict(points.mapInArrow(count, "query long, n long").groupBy("query").sum("n").collect())
+    return np.maximum([totals.get(query, 0) for query in range(n_queries)] - queries["copies"].to_numpy(), 0)
+
+
+def _audit(points: DataFrame, found: DataFrame, threshold: float, n_queries: int) -> _Audit:
+    """Compare what was found with the truth, for the points with the smallest hashes."""
+    waiting = points.join(found, "vec_id", "left").fillna({"n_found": 0}).withColumn("draw", F.xxhash64("vec_id"))
+    n_true = n_found = np.empty(0)
+    for _ in range(AUDIT_BATCHES):
+        queries = waiting.orderBy("draw").limit(n_queries).toArrow()
+        true = _true_links(points, queries, threshold)
+        n_true = np.append(n_true, true[true > 0])
+        n_found = np.append(n_found, np.minimum(queries["n_found"].to_numpy(), true)[true > 0])
+        if len(n_true) >= ENOUGH_LINKED_QUERIES or queries.num_rows < n_queries:
+            break
+        waiting = waiting.where(F.col("draw") > pc.max(queries["draw"]).as_py())
+    recall = float(min(n_found.sum() / n_true.sum(), (n_found / n_true).mean())) if len(n_true) else None
+    return _Audit(recall, int(n_true.sum()))
+
+
+def _found(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.col("node").alias("vec_id")).agg(F.sum("n_found").alias("n_found"))
+
 
-    n_near = points.mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
-    n_true = n_near - sum(queries["copies"].to_pylist())
-    return min(sum(queries["n_found"].drop_null().to_pylist()) / n_true, 1.0) if n_true > 0 else 1.0
+def _attempts(points: DataFrame, threshold: float, index: GraphIndex, scratch: Scratch) -> Iterator[DataFrame]:
+    for _ in range(GRAPH_ATTEMPTS):
+        yield _find_links(points, threshold, index, scratch)
+        index = index.widened()
+    yield _all_links(points, threshold, scratch)
 
 
 def embedding_components(
@@ -189,8 +254,9 @@ def embedding_components(
 
     Returns per ``vec_id`` its ``n_links``, as ``component_id`` the smallest id that links connect it with, whether
     it is ``kept`` as that id, and the run's ``audited_recall``. No link is below the threshold, but some may be
-    missed. If ``audit_queries`` points, compared with all others, show less than ``min_recall``, the index is
-    widened and built again; a warning says if that did not help.
+    missed. Batches of ``audit_queries`` points are compared with all others, and the recall is the lower of that per
+    link and per point. It rests on ``audited_links`` true links and is null if there was none. Otherwise it is at least
+    ``min_recall``, since a poor index is widened twice and then replaced by an exact comparison.
 
     An ``embedding`` that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither does one with a null label. Identical vectors always link, and those of different lengths never. Rows
@@ -205,20 +271,18 @@ def embedding_components(
             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), *alike)
         )
         points = distinct.drop(*POINT)
-        for _ in range(MAX_ATTEMPTS):
-            links = _find_links(points, threshold, index, scratch)
-            found = links.groupBy(F.col("node").alias("vec_id")).agg(F.sum("n_found").alias("n_found"))
-            recall, index = _audit(points, found, threshold, audit_queries), index.widened()
-            if recall >= min_recall:
+        for links in _attempts(points, threshold, index, scratch):
+            audit = _audit(points, _found(links), threshold, audit_queries)
+            if audit.recall is None or audit.recall >= min_recall:
                 break
-        else:
-            warnings.warn(f"Only {recall:.1%} of the audited links were found", stacklevel=2)
 
         roots = connected_components(links.drop("n_found")).toDF("vec_id", "root")
-        by_point = distinct.join(found, "vec_id", "left").join(roots, "vec_id", "left")
+        by_point = distinct.join(_found(links), "vec_id", "left").join(roots, "vec_id", "left")
         outcome = by_point.selectExpr(*POINT, "copies - 1 + nvl(n_found, 0) AS n", "nvl(root, vec_id) AS root")
         return materialize(
             vectors.join(scratch.table(outcome), POINT, "left")
             .selectExpr("vec_id", "nvl(n, 0) AS n_links", "nvl(root, vec_id) AS component_id")
-            .withColumns({"kept": F.expr("vec_id = component_id"), "audited_recall": F.lit(recall)})
+            .withColumn("kept", F.expr("vec_id = component_id"))
+            .withColumn("audited_recall", F.lit(audit.recall).cast("double"))
+            .withColumn("audited_links", F.lit(audit.n_links).cast("long"))
         )

@@ -6,6 +6,7 @@ those that move.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from volmill.llm.arrays import unit_rows
-from volmill.llm.vector_graph import centroids
+from volmill.llm.vector_graph import ROWS_AT_ONCE, centroids
 from volmill.sources.scratch import Scratch
 
 CELL = ["group", "cell"]
@@ -23,19 +24,39 @@ SAMPLE_SIZE = 4096
 MAX_CHILDREN = 64
 # A child that takes more than this part of its parent is as small as clustering can make it.
 DENSE_SHARE = 0.9
+# A cell that cannot be divided between distant centroids is left whole only if this part of its pairs link.
+LINKED_SHARE = 0.1
 
 CENTROIDS = "parent_group string, parent long, n_slices long, child long, centroid array<double>, is_dense boolean"
 ASSIGNED = "group string, cell long, vec_id long, child long, closeness double, is_dense boolean"
 
 
-def _children(crowded: DataFrame, size: int, overlap: int, max_cosine: float) -> DataFrame:
+class Cosines(NamedTuple):
+    """The cosine from which vectors link, and the one from which two centroids are taken for the same."""
+
+    link: float
+    centroids: float
+
+
+def _divide(vectors: np.ndarray, count: int, overlap: int, cosines: Cosines) -> tuple[np.ndarray, np.ndarray]:
+    """Centroids and the share of each. Vectors that are all alike but seldom link get centroids however close."""
+    is_linked = vectors[:ROWS_AT_ONCE] @ vectors.T >= cosines.link
+    for max_cosine in (cosines.centroids, np.inf):
+        centres = centroids(vectors, count, max_cosine)
+        nearest = np.argsort(-vectors @ centres.T)[:, :overlap]
+        shares = np.bincount(nearest.ravel(), minlength=len(centres)) / len(vectors)
+        if shares.max() <= DENSE_SHARE or is_linked.mean() >= LINKED_SHARE:
+            break
+    return centres, shares
+
+
+def _children(crowded: DataFrame, size: int, overlap: int, limits: Cosines) -> DataFrame:
     """Move every member of the crowded cells to its ``overlap`` nearest child cells."""
 
     def fit(sample: pa.Table) -> pa.Table:
         vectors, count = unit_rows(sample.sort_by("draw")["vector"]), sample["count"][0].as_py()
-        centres = centroids(vectors, min(overlap * max(4, math.ceil(2 * count / size)), MAX_CHILDREN), max_cosine)
-        nearest = np.argsort(-vectors @ centres.T)[:, :overlap]
-        shares = np.bincount(nearest.ravel(), minlength=len(centres)) / len(vectors)
+        n_children = min(overlap * max(4, math.ceil(2 * count / size)), MAX_CHILDREN)
+        centres, shares = _divide(vectors, n_children, overlap, limits)
         parent = {"parent_group": sample["group"][0], "parent": sample["cell"][0], "n_slices": math.ceil(count / size)}
         children = {"child": np.arange(len(centres)), "centroid": list(centres), "is_dense": shares > DENSE_SHARE}
         return pa.table({name: pa.repeat(value, len(centres)) for name, value in parent.items()} | children)
@@ -67,11 +88,11 @@ def _children(crowded: DataFrame, size: int, overlap: int, max_cosine: float) ->
     )
 
 
-def overlapping_cells(points: DataFrame, size: int, overlap: int, max_cosine: float, scratch: Scratch) -> DataFrame:
+def overlapping_cells(points: DataFrame, size: int, overlap: int, limits: Cosines, scratch: Scratch) -> DataFrame:
     """One row for each of a point's up to ``overlap`` cells, with the cell's ``count`` and all the point's ``cells``.
 
-    A cell lies within one ``group``. It has more than ``size`` members only if they are so alike that centroids
-    with a cosine below ``max_cosine`` cannot divide them; splitting those would separate neighbours.
+    A cell lies within one ``group``. It has more than ``size`` members only if centroids cannot divide them and
+    many of them link; splitting those would separate neighbours.
     """
     members = points.selectExpr("group", "0L AS cell", "vec_id", "1D AS closeness", "false AS is_dense")
     of_point = Window.partitionBy("vec_id")
@@ -82,7 +103,7 @@ def overlapping_cells(points: DataFrame, size: int, overlap: int, max_cosine: fl
         if counts.where(is_crowded).isEmpty():
             return counted.select(*MEMBER, "count", F.collect_list("cell").over(of_point).alias("cells"))
         crowded = counted.where(is_crowded).join(points.select("vec_id", "vector"), "vec_id")
-        moved = _children(crowded, size, overlap, max_cosine)
+        moved = _children(crowded, size, overlap, limits)
         ranked = moved.unionByName(counted.where(~is_crowded).drop("count")).withColumn(
             "rank", F.row_number().over(of_point.orderBy(F.desc("closeness"), "cell"))
         )
