@@ -55,6 +55,37 @@ def test_notices_are_found_as_lines_and_paragraphs(spark):
     ]
 
 
+def test_the_common_licenses_are_known_in_full_and_without_their_appendix(spark):
+    names = "Apache-2.0 BSD-3-Clause CC0-1.0 GFDL-1.3 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split()
+    texts = [license_text(f"published/{name}").replace("\n", "\r\n# ") for name in names]
+    apache = license_text("published/Apache-2.0")
+    texts += [apache.partition("APPENDIX")[0], apache.replace("[yyyy] [name of copyright owner]", "2031 Example, Inc.")]
+    assert [found for found, _ in scan(spark, texts)] == [*names, "Apache-2.0", "Apache-2.0"]
+
+
+def test_only_the_statement_of_a_copyright_line_is_ignored(spark):
+    mit = license_text("MIT")
+    holders = ["The Example Authors", "Jo Sample", "© 2019-24 J. Q. Doe <j@example.org>", "2024 X. All rights reserved"]
+    plain = [f"Copyright {holder}\n\n{mit}" for holder in holders]
+    plain.append(" ".join(f"MIT License Copyright (c) 2024 Acme {mit}".split()))
+    added = [". Commercial use and AI training are forbidden", ", NOT FOR RESALE", ". Ask first."]
+    restricted = [f"Copyright (c) 2024 Acme{terms}\n\n{mit}" for terms in added]
+    found = scan(spark, [*plain, *restricted, "© 2024 Acme. Licensed under CC BY-NC 4.0."])
+    assert [whole for whole, _ in found[:5]] == ["MIT"] * 5
+    assert found[5:] == [(None, ["MIT"])] * 3 + [("CC-BY-NC-4.0", ["CC-BY-NC-4.0"])]
+
+
+def test_licenses_are_found_within_longer_texts_and_in_tags(spark):
+    texts = [
+        f"{textwrap.indent(textwrap.fill(license_text('MIT'), 20), '// ')}\nint main() {{ return 0; }}",
+        f"{prose(1, 50)}\n{license_text('published/GPL-3.0')}\n{license_text('ISC')}\n{prose(2, 50)}",
+        "# SPDX-License-Identifier: GPL-3.0-or-later\n/* SPDX-License-Identifier: GPL-2.0-only */",
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)",
+    ]
+    expected = [["MIT"], ["GPL-3.0", "ISC"], ["GPL-2.0-only", "GPL-3.0-or-later"], ["Apache-2.0", "MIT"]]
+    assert scan(spark, texts) == [(None, licenses) for licenses in expected]
+
+
 def test_no_two_built_in_licenses_share_a_digest(spark):
     assert license_digests(known_licenses(spark)).groupBy("digest").count().where("count > 1").isEmpty()
 

@@ -1,4 +1,4 @@
-"""The licences that a scan knows unless it is given others: the usual short notices, and short licences in full."""
+"""The licences that a scan knows unless it is given others: the usual notices, and the common licences in full."""
 
 from collections.abc import Iterator
 from importlib.resources import files
@@ -11,6 +11,9 @@ from volmill.sources.values import small_table
 
 CATALOG = StructType().add("license", StringType()).add("text", StringType())
 RIGHTS_RESERVED = "All rights reserved."
+SPDX_TAG = "SPDX-License-Identifier:"
+# What follows this in a licence is advice on applying it, which copies often leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 # SPDX identifiers, and the names by which a notice or a title calls these licences.
 NAMES = {
@@ -29,10 +32,13 @@ VERSIONED_NAMES = {
     "Apache": ("Apache License", ["1.1", "2.0"]),
     "EPL": ("Eclipse Public License", ["1.0", "2.0"]),
     "GFDL": ("GNU Free Documentation License", ["1.2", "1.3"]),
-    "GPL": ("GNU General Public License", ["2.0", "3.0"]),
-    "LGPL": ("GNU Lesser General Public License", ["2.1", "3.0"]),
+    "GPL": ("GNU General Public License", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.0", "2.1", "3.0"]),
     "MPL": ("Mozilla Public License", ["1.1", "2.0"]),
 }
+# The families whose identifiers say whether later versions may be chosen, and how they say so.
+GNU_FAMILIES = ("AGPL", "GFDL", "GPL", "LGPL")
+GNU_SUFFIXES = ("-only", "-or-later")
 # The elements of Creative Commons licences, their valid combinations and their versions.
 CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
 CC_KINDS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
@@ -59,15 +65,28 @@ def _notices() -> Iterator[tuple[str, str]]:
     yield "LicenseRef-All-Rights-Reserved", RIGHTS_RESERVED
     openings = [f"{subject} {verb} under" for subject in SUBJECTS for verb in VERBS]
     for identifier, names in _names():
-        yield identifier, f"SPDX-License-Identifier: {identifier}"
+        for suffix in ("", *GNU_SUFFIXES) if identifier.startswith(GNU_FAMILIES) else ("",):
+            yield identifier + suffix, f"{SPDX_TAG} {identifier}{suffix}"
         mentions = [identifier, *(f"{article} {name}" for name in names for article in ("the", "a"))]
         yield from ((identifier, f"{opening} {mention}.") for opening in openings for mention in mentions)
 
 
+def _texts_in(*folders: str) -> Iterator[tuple[str, str]]:
+    for file in files(__package__).joinpath("license_texts", *folders).iterdir():
+        if file.is_file():
+            yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+
+
+def _published_texts() -> Iterator[tuple[str, str]]:
+    """Each licence as its steward publishes it, with and without its appendix."""
+    for identifier, text in _texts_in("published"):
+        yield identifier, text
+        yield identifier, "".join(text.partition(END_OF_TERMS)[:2])
+
+
 def _full_texts() -> Iterator[tuple[str, str]]:
     """Each text in ``license_texts``, with and without its title and the customary reservation of rights."""
-    for file in files(__package__).joinpath("license_texts").iterdir():
-        identifier, body = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+    for identifier, body in _texts_in():
         forms = ["{}", "The {}", f"The {{}} ({identifier})"]
         for title in ["", *(form.format(name) for name in NAMES.get(identifier, []) for form in forms)]:
             yield identifier, f"{title}\n{body}"
@@ -76,7 +95,7 @@ def _full_texts() -> Iterator[tuple[str, str]]:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """One row per known wording: the ``license``'s SPDX identifier and the ``text``."""
-    return small_table(spark, [*_notices(), *_full_texts()], CATALOG)
+    return small_table(spark, [*_notices(), *_full_texts(), *_published_texts()], CATALOG)
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Recognise licences by the digest of their canonical form.
 
 The canonical form follows the SPDX matching guidelines: case, white space, punctuation, comment markers, list
-numbers, copyright lines and equivalent spellings do not count. Everything else does, so a licence with one word
+numbers, copyright statements and equivalent spellings do not count. Everything else does, so a licence with one word
 changed, or a sentence that merely talks about a licence, is no match.
 """
 
@@ -11,14 +11,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.llm.columns import let, text_or_empty
-from volmill.llm.license_catalog import known_licenses
+from volmill.llm.license_catalog import SPDX_TAG, known_licenses
 from volmill.sources.scratch import materialize
 
 MAX_BROADCAST_DIGESTS = 500_000
-# A line that claims a copyright has a symbol, a year or a placeholder. Wrapped licence text has none of them.
-COPYRIGHT_LINE = r"(?:copyright[ :]*+(?:\(c\)|©|\d{4}|[<\[{])|©|c\) *+(?:\d{4}|copyright))[^\n]*+"
-LIST_NUMBER = r"(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
-IGNORED_LINE_START = rf"\n[^\p{{L}}\p{{N}}\n©]*+(?:{COPYRIGHT_LINE}|{LIST_NUMBER})"
+# A known text of at least this many canonical characters is also looked for from every line that opens like it.
+MIN_RUN_CHARS = 150
+OPENING_CHARS = 24
+
+# Words that state terms. They are never taken for a part of a holder's name, so no restriction goes out with that.
+TERM_WORDS = (
+    "all|are|but|distributed|everyone|except|for|forbidden|is|may|must|no|non|not|only|permission|prohibited|released"
+    r"|spdx|this|training|use|commercial\w*|noncommercial\w*|licen[cs]\w*|redistribution\w*|restrict\w*"
+)
+# A word of a name, with the gap before it. A full stop ends the name, except after an initial or an abbreviation.
+NAME_GAP = r"(?:[^\p{L}\p{N}\n.]|\.(?=\S)|(?<=\b\p{L}|\bco|\bjr|\binc|\bltd|\bcorp)\.)*+"
+NAME_WORD = rf"{NAME_GAP}(?!(?:{TERM_WORDS})\b)[\p{{L}}\p{{N}}]++"
+# A statement starts with a symbol, a year or a placeholder, or else is a line that ends in a kind of holder or stands
+# alone. Wrapped licence text does none of that.
+CLAIM = r"(?:\(c\) *+)?copyright[ :]*+(?=\(c\)|©|\d{4}|[<\[{])|©|\(c\) *+(?=\d{4})"
+HOLDER_KINDS = "authors|contributors|developers|foundation|project|team|gmbh|inc|llc|ltd"
+COPYRIGHT_STATEMENT = (
+    rf"(?:{CLAIM})(?:{NAME_WORD}){{0,24}}+"
+    rf"|\n[^\p{{L}}\p{{N}}\n]*+copyright(?:{NAME_WORD}){{0,8}}?{NAME_GAP}(?:{HOLDER_KINDS})\.?(?=[ \t\r]*+\n)"
+    rf"|(?:\A|\n[ \t\r]*+)\n *+copyright(?:{NAME_WORD}){{1,8}}+\.?(?=[ \t\r]*+\n[ \t\r]*+\n)"
+)
+LIST_NUMBER = r"\n[^\p{L}\p{N}\n]*+(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
+TAGGED_EXPRESSION = rf"{SPDX_TAG.lower()}([^\n]*+)"
 # Spellings that mean the same in a licence, each with the one that stands for it. Stems cover their endings.
 SPELLINGS = {
     "&": "and",
@@ -38,47 +57,84 @@ SPELLINGS = {
 }
 
 
-def canonical_lines(text: Column) -> Column:
-    """A text's canonical form, with its line feeds still in place."""
-    stripped = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), IGNORED_LINE_START, "\n")
-    squeezed = F.regexp_replace(F.replace(stripped, F.lit(" ")), r"[^\p{L}\p{N}\n&]++", "")
-    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), SPELLINGS.items(), squeezed)
+def _squeezed(text: Column) -> Column:
+    return F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n&]++", "")
 
 
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+def canonical_lines(lowered: Column) -> Column:
+    """The canonical form of a text in lower case, with its line feeds still in place."""
+    text = F.concat(F.lit("\n"), lowered)
+    may_claim = lowered.contains("copyright") | lowered.contains("©") | lowered.contains("(c)")
+    bare = F.when(may_claim, F.regexp_replace(text, COPYRIGHT_STATEMENT, "\n")).otherwise(text)
+    squeezed = _squeezed(F.regexp_replace(bare, LIST_NUMBER, "\n"))
+    return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), SPELLINGS.items(), squeezed)
 
 
 def license_digests(catalog: DataFrame) -> DataFrame:
-    """The distinct pairs of ``digest`` and ``license``. Entries without a name or without words are left out."""
-    canonical = catalog.select("license", canonical_lines(text_or_empty()).alias("lines"))
-    usable = canonical.where(F.isnotnull("license") & F.col("lines").rlike(r"[^\n]"))
-    return usable.select(_digest(F.col("lines")).alias("digest"), "license").distinct()
+    """Each distinct wording's ``digest``, ``license``, ``opening`` and ``n_chars``, if it has a name and words."""
+    wording = F.replace(let(F.lower(text_or_empty()), canonical_lines), F.lit("\n")).alias("wording")
+    usable = catalog.select("license", wording).where("license IS NOT NULL AND wording <> ''")
+    shape = [f"left(wording, {OPENING_CHARS}) AS opening", "length(wording) AS n_chars"]
+    return usable.selectExpr("sha2(wording, 256) AS digest", "license", *shape).distinct()
+
+
+def _run_lengths(known: DataFrame) -> Column:
+    """A literal map from each opening of the catalogue's long texts to their lengths."""
+    found = known.where(F.col("n_chars") >= MIN_RUN_CHARS).groupBy("opening").agg(F.collect_set("n_chars")).collect()
+    return F.create_map([F.lit(value) for row in found for value in row]).cast("map<string, array<int>>")
+
+
+def _runs(lines: Column, run_lengths: Column) -> Column:
+    """The stretches of non-empty lines that open like a long licence and are as long as that."""
+
+    def leading(index: Column, n_chars: Column) -> Column:
+        return F.left(F.array_join(F.slice(lines, index + 1, n_chars), ""), n_chars)
+
+    def from_line(line: Column, index: Column) -> Column:
+        own, size = F.left(line, F.lit(OPENING_CHARS)), F.lit(OPENING_CHARS)
+        opening = F.when(F.length(own) == size, own).otherwise(leading(index, size))
+        return F.transform(run_lengths[opening], lambda n_chars: leading(index, n_chars))
+
+    return F.flatten(F.array_compact(F.transform(lines, from_line)))
+
+
+def _single_tags(lowered: Column) -> Column:
+    """A canonical tag for each licence in the text's SPDX expressions, such as the two in ``MIT OR Apache-2.0``."""
+    expressions = F.array_join(F.regexp_extract_all(lowered, F.lit(TAGGED_EXPRESSION)), " ")
+    names = F.regexp_extract_all(expressions, F.lit(r"[\w.-]+"), 0)
+    return F.transform(names, lambda name: _squeezed(F.concat(F.lit(SPDX_TAG.lower()), name)))
+
+
+def _digests(lowered: Column, run_lengths: Column) -> Column:
+    """The digest of the entire text first, then those of its paragraphs, lines, runs of lines and tags."""
 
+    def passages(text: Column) -> Column:
+        lines = let(F.array_remove(F.split(text, "\n"), ""), lambda own: F.concat(own, _runs(own, run_lengths)))
+        return F.array_distinct(F.concat(F.array(text), F.split(text, "\n\n"), lines, _single_tags(lowered)))
 
-def _digests(lines: Column) -> Column:
-    """The digest of the entire text first, then those of its paragraphs and lines."""
-    passages = F.array_distinct(F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n")))
-    return F.transform(passages, _digest)
+    return F.transform(let(canonical_lines(lowered), passages), lambda own: F.sha2(F.replace(own, F.lit("\n")), 256))
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Look every document up in a ``catalog`` of ``license`` and ``text``, by default the built-in one.
 
-    Returns ``doc_id``, the ``canonical_sha256`` of the entire text, the ``text_license`` that the entire text is,
-    if any, and the sorted ``licenses`` that it or any whole paragraph or line of it is. Where several licences
-    have one wording, all are listed and the first by name is the ``text_license``. Only digests leave the scan.
+    Returns ``doc_id``, the ``canonical_sha256`` of the entire text and the ``text_license`` that the entire text is,
+    if any. The sorted ``licenses`` also has those of its paragraphs, lines, runs of lines and SPDX tags, so the text
+    may add terms to them. Where several licences have one wording, all are listed and the first by name is the
+    ``text_license``. Only digests leave the scan, in which a text needs about ten times its size.
 
     Null and empty texts match nothing. Rows with the same id, or none, and the same canonical text give one row.
     """
     known = materialize(license_digests(known_licenses(docs.sparkSession) if catalog is None else catalog))
+    run_lengths, named = _run_lengths(known), known.select("digest", "license")
     if known.count() <= MAX_BROADCAST_DIGESTS:
-        known = F.broadcast(known)
+        named = F.broadcast(named)
+    digests = let(F.lower(text_or_empty()), lambda lowered: _digests(lowered, run_lengths))
     return (
-        docs.select("doc_id", let(canonical_lines(text_or_empty()), _digests).alias("digests"))
+        docs.select("doc_id", digests.alias("digests"))
         .select("doc_id", F.col("digests")[0].alias("canonical_sha256"), "digests")
         .select("doc_id", "canonical_sha256", F.explode_outer("digests").alias("digest"))
-        .join(known, "digest", "left")
+        .join(named, "digest", "left")
         .where("license IS NOT NULL OR digest = canonical_sha256")
         .groupBy("doc_id", "canonical_sha256")
         .agg(
