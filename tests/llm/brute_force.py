@@ -1,13 +1,17 @@
 """The results of the text operators, computed in the plainest way on one machine."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import regex
+import xxhash
 
 from tests.llm.corpora import in_order
+from volmill.llm.licenses import COPYRIGHT_STATEMENT, LIST_NUMBER, SPELLINGS
 
 
 def without_repeats(rows, length):
@@ -126,3 +130,54 @@ def collocations(rows, top=2000, min_count=30):
         for lang, own in scored.items()
         for rank, row in enumerate(sorted(own, key=lambda row: (-row[-1], -row[1], row[0].encode()))[:top], 1)
     )
+
+
+def spark_hash(*values):
+    """Spark's ``xxhash64`` of NumPy integers and texts."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return state - 2**64 * (state >= 2**63)
+
+
+def feistel_position(number, size, seed=0):
+    """Where eight Feistel rounds, repeated until the result is below ``size``, take a number."""
+    side = math.ceil(math.sqrt(size))
+    while True:
+        left, right = divmod(number, side)
+        for step in range(1, 9):
+            left, right = right, (left + spark_hash(np.int64(seed), np.int32(step), np.int64(right))) % side
+        if (number := left * side + right) < size:
+            return number
+
+
+def drawn_uses(rows, quotas, block_tokens=16_384):
+    """The ``(doc_id, epoch)`` that one pass after another through each source's shuffled blocks fits into its quota."""
+    uses, seed = [], np.int32(0)
+    for source, quota in quotas.items():
+        sizes = {doc_id: len(text.encode().split()) for doc_id, text, origin in rows if origin == source}
+        n_blocks, spent = math.ceil(sum(sizes.values()) / block_tokens), 0
+        blocks = {doc_id: np.int64(spark_hash(seed, np.int64(doc_id)) % n_blocks) for doc_id in sizes}
+        for epoch in range(math.ceil(quota / sum(sizes.values()))):
+            for doc_id in sorted(sizes, key=lambda own: (spark_hash(seed, source, np.int32(epoch), blocks[own]), own)):
+                uses += [(doc_id, epoch)] * (spent + sizes[doc_id] / 2 <= quota)
+                spent += sizes[doc_id]
+    return sorted(uses)
+
+
+def _canonical(text):
+    text = regex.sub(LIST_NUMBER, "\n", regex.sub(COPYRIGHT_STATEMENT, "\n", f"\n{text.lower()}"))
+    text = "".join(char for char in text if char.isalnum() or char in "\n&")
+    for spelling in SPELLINGS.items():
+        text = text.replace(*spelling)
+    return text
+
+
+def licenses_in(texts, catalog):
+    """Per text, the licences of ``(license, text)`` that are one of its lines or paragraphs or, if long, lie in it."""
+    known = {_canonical(text).replace("\n", ""): name for name, text in catalog}
+    long_ones = [wording for wording in known if len(wording) >= 150]
+    for text in map(_canonical, texts):
+        whole, *parts = (part.replace("\n", "") for part in (text, *text.split("\n\n"), *text.split("\n")))
+        parts += [wording for wording in long_ones if wording in whole]
+        yield sorted({known[part] for part in (whole, *parts) if part in known})

@@ -12,10 +12,19 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.brute_force import collocations, cosine_components, without_repeats
+from tests.llm.brute_force import (
+    collocations,
+    cosine_components,
+    drawn_uses,
+    feistel_position,
+    licenses_in,
+    without_repeats,
+)
 from tests.llm.corpora import rows_of
 from tests.support import assert_same_rows
 from volmill.llm import queries
+from volmill.llm.license_catalog import known_licenses
+from volmill.llm.mixing import source_weights
 from volmill.sources.datasets import table_path
 from volmill.sources.scratch import Scratch
 
@@ -69,8 +78,13 @@ def test_deduplicated_lines(spark, data_dir, texts, built_in_only):
     assert [(doc_id, line_no) for doc_id, removed in found for line_no in removed] == repeated
 
 
-def test_source_mixture_leaves_even_sources_as_they_are(spark, data_dir, texts, built_in_only):
-    assert rows_of(built_in_only(queries.source_mixture(spark, data_dir)), "doc_id", "text") == list(texts.items())
+def test_source_mixture(spark, data_dir, built_in_only):
+    docs = queries.read_table(spark, data_dir)
+    plan = source_weights(docs, queries.MIXTURE).toPandas().set_index("source")
+    natural, reached = (np.log(len(plan)) + shares @ np.log(shares) for shares in (plan.share, plan.weight))
+    assert plan.exponent.max() < 0.6 and reached == pytest.approx(natural / 4, rel=1e-3)
+    expected = drawn_uses(rows_of(docs, "doc_id", "text", "source"), plan.quota.to_dict())
+    assert rows_of(built_in_only(queries.source_mixture(spark, data_dir)), "doc_id", "epoch") == expected
 
 
 def test_shard_layout(spark, data_dir, texts, built_in_only):
@@ -78,6 +92,8 @@ def test_shard_layout(spark, data_dir, texts, built_in_only):
     expected = [(doc_id, len(data) + 1, zlib.crc32(data)) for doc_id, data in texts.str.encode("utf-8").items()]
     assert rows_of(layout, "doc_id", "size", "text_crc32") == expected
     assert rows_of(layout, "slot", "shard") == [divmod(position, 8) for position in range(len(texts))]
+    places = [(doc_id, *divmod(feistel_position(n, len(texts)), 8)) for n, doc_id in enumerate(texts.index)]
+    assert rows_of(layout, "doc_id", "slot", "shard") == places
 
 
 def test_quality_scores_hold_on_held_out_documents(spark, data_dir, texts):
@@ -93,6 +109,7 @@ def test_document_licenses(spark, data_dir, texts):
     found = dict(rows_of(queries.document_licenses(spark, data_dir), "doc_id", "licenses"))
     has_notice = ["Released under the MIT License." in text.split("\n") for text in texts]
     assert any(has_notice) and ["MIT" in found[doc_id] for doc_id in texts.index] == has_notice
+    assert list(found.values()) == list(licenses_in(texts, known_licenses(spark).collect()))
 
 
 def test_repeated_passages(spark, data_dir, texts):

@@ -24,18 +24,23 @@ BISECTION_JOBS = 3
 class MixTarget:
     """What a mixture must achieve.
 
-    ``entropy`` is relative to that of equal weights. ``max_epochs`` limits how often any source is passed through
-    and wins where both cannot hold. ``budget`` is the number of tokens to draw: by default as many as there are,
-    and never more than the repetition limit allows.
+    ``entropy`` is relative to that of equal weights, and at least the part ``evening`` of the way there from the
+    natural entropy is gone. ``max_epochs`` limits how often any source is passed through and wins over both.
+    ``budget`` is the number of tokens to draw: by default ``passes`` times as many as there are, and never more than
+    the repetition limit allows.
     """
 
     entropy: float = 0.95
     max_epochs: float = 2.0
     budget: int | None = None
+    evening: float = 0.0
+    passes: float = 1.0
 
     def __post_init__(self):
         if not 0 <= self.entropy <= 1 or not 0 < self.max_epochs < math.inf or (self.budget or 0) < 0:
             raise ValueError("entropy must lie in [0, 1], max_epochs be positive and finite, the budget not negative")
+        if not 0 <= self.evening <= 1 or not self.passes > 0:
+            raise ValueError("evening must lie in [0, 1], and passes be positive")
 
 
 def word_count() -> Column:
@@ -90,11 +95,14 @@ def _bisect(shares: DataFrame, min_entropy: float, smallest: float, max_boost: f
 def _weights(sources: DataFrame, target: MixTarget) -> DataFrame:
     n_sources, total, fewest = sources.agg(F.count("*"), F.sum("source_tokens"), F.min("source_tokens")).first()
     total = total or 1
-    budget = min(total if target.budget is None else target.budget, target.max_epochs * total)
+    budget = min(target.passes * total if target.budget is None else target.budget, target.max_epochs * total)
     shares = sources.withColumn("share", F.col("source_tokens") / total)
     exponent, norm = 1.0, 1.0
     if n_sources > 1 and budget:
         min_entropy = target.entropy * math.log(n_sources)
+        if target.evening:
+            _, natural = _mixtures(shares, [1.0])[1.0]
+            min_entropy = max(min_entropy, natural + target.evening * (math.log(n_sources) - natural))
         exponent, norm = _bisect(shares, min_entropy, fewest / total, target.max_epochs * total / budget)
     quota = F.least(F.round(F.col("weight") * budget), F.floor(F.col("source_tokens") * float(target.max_epochs)))
     return (
@@ -126,7 +134,8 @@ def mix_sources(
     corpus has the target weights.
 
     A null source is a source of its own. Rows with the same id and source, where all missing ids are the same,
-    are drawn together. Those without tokens add nothing to a quota and are not drawn.
+    are drawn together. Those without tokens add nothing to a quota and are not drawn. A long text is counted in the
+    scan, which takes about 15 times its size, and is never cut.
     """
     with Scratch(docs.sparkSession) as scratch:
         units = scratch.table(_units(docs, tokens))

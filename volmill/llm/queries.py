@@ -17,7 +17,7 @@ from volmill.llm.exact_dedup import mark_copies
 from volmill.llm.jaccard_join import jaccard_components
 from volmill.llm.licenses import scan_licenses
 from volmill.llm.line_dedup import dedup_lines
-from volmill.llm.mixing import mix_sources
+from volmill.llm.mixing import MixTarget, mix_sources
 from volmill.llm.packing import pack_sequences
 from volmill.llm.quality import fit_quality, score_quality
 from volmill.llm.sharding import assign_shards
@@ -31,6 +31,7 @@ from volmill.sources.scratch import Scratch, materialize, scratch_folder
 N_SHARDS = 8
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+MIXTURE = MixTarget(evening=0.75, passes=1.25)
 
 
 def sql_statement(name: str) -> str:
@@ -64,8 +65,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A corpus of the same size whose sources reach 95% of the largest entropy, in at most two epochs each."""
-    return mix_sources(read_table(spark, data_dir))
+    """A corpus a quarter larger whose sources go most of the way to equal weights, in at most two epochs each."""
+    return mix_sources(read_table(spark, data_dir), MIXTURE)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +100,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in eight shards of equal row count, with its size and checksum there."""
     data = text_or_empty().cast("binary")
-    return assign_shards(read_table(spark, data_dir).select("doc_id", "text"), N_SHARDS).select(
-        "doc_id",
-        (F.octet_length(data).cast("long") + 1).alias("size"),
-        F.crc32(data).alias("text_crc32"),
+    digests = {"size": F.octet_length(data).cast("long") + 1, "text_crc32": F.crc32(data)}
+    docs = read_table(spark, data_dir).withColumns(digests).select("doc_id", *digests)
+    return assign_shards(docs, N_SHARDS, ties=list(digests)).select(
+        *docs.columns,
         F.lit("rows").alias("law"),
         "shard",
         "slot",

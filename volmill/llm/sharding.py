@@ -7,13 +7,13 @@ in any slot, or resume from any slot, without an index.
 
 import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from volmill.llm.columns import id_or_last, let, text_or_empty, unwrap, wrapped
+from volmill.llm.columns import id_or_last, let, unwrap, wrapped
 from volmill.sources.scratch import materialize
 
 # Spark's increasing ids hold the partition in the upper bits and the row within it in this many lower ones.
@@ -79,10 +79,11 @@ class Feistel:
         return self._walk(position, self._decrypt)
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
+def _numbered(docs: DataFrame, ties: Sequence[str]) -> tuple[DataFrame, int]:
     """Each wrapped row with its ``row_number`` from 0, and their count. One count per range is collected."""
     order = ["id", "content", "origin"]
-    keyed = docs.select(wrapped(), id_or_last(), F.xxhash64(text_or_empty()), F.spark_partition_id())
+    content = F.array([F.xxhash64(name) for name in ties if name in docs.columns]).cast("array<long>")
+    keyed = docs.select(wrapped(), id_or_last(), content, F.spark_partition_id())
     ordered = keyed.toDF("row", *order).repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = materialize(ordered.select("row", F.monotonically_increasing_id().alias("serial")))
     ranged = ranged.withColumn("range", F.shiftright("serial", ROW_BITS))
@@ -93,16 +94,16 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     return ranged.select("row", (range_start + F.col("serial") % 2**ROW_BITS).alias("row_number")), sum(counts.values())
 
 
-def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0, ties: Sequence[str] = ("text", "source")) -> DataFrame:
     """Add each document's ``row_number``, its ``shard`` and its ``slot`` there, all gapless from 0.
 
     The result depends on the seed and the documents, not on their order or partitioning. Every row gets a slot of
-    its own, also a repeated one and one without text. Rows with the same id are numbered by a hash of their text,
-    and rows without an id last.
+    its own, also a repeated one and one without text. Rows with the same id are numbered by hashes of those
+    ``ties`` columns that exist, and rows without an id last. Rows are shuffled whole, however long their text.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
-    numbered, n_rows = _numbered(docs)
+    numbered, n_rows = _numbered(docs, ties)
     shuffled = numbered.withColumn("position", Feistel(n_rows, seed).position(F.col("row_number")))
     slot, shard = _divided(F.col("position"), n_shards)
     return unwrap(shuffled, row_number=F.col("row_number"), shard=shard.cast("int"), slot=slot)

@@ -7,7 +7,7 @@ file, so they are brought together by joins on those ids and never by their orde
 from collections.abc import Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, MapType
 
@@ -76,8 +76,8 @@ def read_records(spark: SparkSession, patterns: str | Sequence[str], keep_payloa
 def _one_per_id(records: DataFrame) -> DataFrame:
     """Archives that were copied twice repeat their records. One without an id is known by its place."""
     named = records.withColumn("record_id", F.coalesce("record_id", F.concat_ws("#", "path", "record_no")))
-    firsts = named.groupBy("record_id").agg(F.min(F.struct("path", "record_no")).alias("first")).select("first.*")
-    return named.join(firsts, ["path", "record_no"], "left_semi")
+    copy = F.row_number().over(Window.partitionBy("record_id").orderBy("path", "record_no"))
+    return named.withColumn("copy", copy).where("copy = 1")
 
 
 def _memberships(records: DataFrame) -> DataFrame:
@@ -85,10 +85,10 @@ def _memberships(records: DataFrame) -> DataFrame:
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     links = named.union(named.select("other", "record_id"))
     known = records.where(F.col("record_type").isin(*CAPTURES)).selectExpr("record_id AS other", "record_id capture_id")
-    direct = look_up(links, known, ["other"], "record_id").groupBy("record_id").agg(F.min("capture_id").alias("near"))
-    relayed = look_up(links, direct.toDF("other", "capture_id"), ["other"], "record_id")
-    indirect = relayed.groupBy("record_id").agg(F.min("capture_id").alias("far"))
-    return direct.join(indirect, "record_id", "full").selectExpr("record_id", "coalesce(near, far) AS capture_id")
+    direct = links.join(known, "other").groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
+    apart = links.join(direct, "record_id", "left_anti").join(known, F.expr("record_id = capture_id"), "left_anti")
+    relayed = apart.join(direct.toDF("other", "capture_id"), "other")
+    return direct.union(relayed.groupBy("record_id").agg(F.min("capture_id")))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -99,17 +99,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     when metadata names the request. A companion that leads to several captures joins the least id, and one that leads
     to none is a row without a response. Of records with the same id the first counts. Error rows are left out.
     """
-    sound = _one_per_id(records.where(F.col("record_type").isin(*CAPTURES, *COMPANIONS)))
     details = ["record_id", "record_type", "target_uri", "captured_at", "headers", "http_head", "is_intact"]
     response = F.struct(*details, "refers_to", "payload_bytes", "payload_digest", "path").alias("response")
-    mains = sound.where(F.col("record_type").isin(*CAPTURES))
+    mains = _one_per_id(records.where(F.col("record_type").isin(*CAPTURES)))
 
     def listed(kind: str) -> Column:
         members = F.collect_list(F.when(F.col("record_type") == kind, F.struct(*details, "payload")))
         return F.array_sort(members, lambda a, b: F.when(a["record_id"] < b["record_id"], -1).otherwise(1))
 
     companions = (
-        sound.where(F.col("record_type").isin(*COMPANIONS))
+        _one_per_id(records.where(F.col("record_type").isin(*COMPANIONS)))
         .join(_memberships(records), "record_id", "left")
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(listed("request").alias("requests"), listed("metadata").alias("metadata"))

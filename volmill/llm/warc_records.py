@@ -1,7 +1,6 @@
 """Single WARC records (ISO 28500) as bytes: writing one, and reading them from a stream."""
 
 import base64
-import gzip
 import hashlib
 import io
 import zlib
@@ -11,6 +10,7 @@ from typing import BinaryIO
 VERSION = "WARC/1.1"
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_LEVEL = 1
+GZIP_FORMAT = 16 + zlib.MAX_WBITS
 # No header line is longer than this. The limit keeps a file that is no archive from being read as one line.
 MAX_LINE_BYTES = 16 << 20
 
@@ -28,9 +28,31 @@ def record_member(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record as a gzip member of its own, which lets a reader seek to it. Its last byte is always zero."""
     fields = {**headers, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
-    member = zlib.compress(f"{VERSION}\r\n{head}\r\n".encode() + block + b"\r\n\r\n", GZIP_LEVEL, wbits=31)
+    member = zlib.compress(f"{VERSION}\r\n{head}\r\n".encode() + block + b"\r\n\r\n", GZIP_LEVEL, GZIP_FORMAT)
     # A member ends with the top byte of its length. Past 16 MB that is not zero, so an empty member follows.
-    return member + zlib.compress(b"", wbits=31) if member[-1] else member
+    return member + zlib.compress(b"", wbits=GZIP_FORMAT) if member[-1] else member
+
+
+class _Members(io.RawIOBase):
+    """The contents of consecutive gzip members. The gzip module spends longer on a small one than inflating takes."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._member, self._waiting = file, None, b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while (data := self._waiting or self._file.read(io.DEFAULT_BUFFER_SIZE)) or self._member:
+            member = self._member or zlib.decompressobj(GZIP_FORMAT)
+            inflated = member.decompress(data, len(target))
+            self._member, self._waiting = (None, member.unused_data) if member.eof else (member, member.unconsumed_tail)
+            if inflated:
+                target[: len(inflated)] = inflated
+                return len(inflated)
+            if not data:
+                raise DamagedArchive("A gzip member is cut short")
+        return 0
 
 
 def _fields(stream: BinaryIO) -> dict[str, str]:
@@ -87,7 +109,7 @@ def parse_records(file: BinaryIO) -> Iterator[dict]:
     """The records of a plain or compressed archive. Where it is damaged, a last row has only the ``error``."""
     stream = io.BufferedReader(file, 1 << 20)
     if stream.peek(2).startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+        stream = io.BufferedReader(_Members(stream))
     try:
         while line := stream.readline(MAX_LINE_BYTES):
             if line.startswith(b"WARC/"):
@@ -95,5 +117,5 @@ def parse_records(file: BinaryIO) -> Iterator[dict]:
                 yield _record(headers, _block(stream, headers.get("content-length", "")))
             elif line.strip():
                 raise DamagedArchive("A record does not start with a WARC version")
-    except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except (DamagedArchive, zlib.error) as error:
         yield {"error": str(error)}

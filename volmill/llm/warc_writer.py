@@ -38,7 +38,8 @@ def _capture(page: dict, run: uuid.UUID, moment: str) -> bytes:
     """A page's three records. Their ids are the run's, with the page's serial number in the lower bits."""
 
     def record_id(serial: int, member: int = 0) -> str:
-        return f"<{uuid.UUID(int=run.int ^ (serial << 2 | member)).urn}>"
+        digits = f"{run.int ^ (serial << 2 | member):032x}"
+        return f"<urn:uuid:{digits[:8]}-{digits[8:12]}-{digits[12:16]}-{digits[16:20]}-{digits[20:]}>"
 
     def record(member: int, kind: str, content_type: str, block: bytes, headers: dict[str, str]) -> bytes:
         own = {"WARC-Type": kind, "WARC-Record-ID": record_id(page["serial"], member), "WARC-Date": moment}
