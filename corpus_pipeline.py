@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and works on everything
 that the one before kept. All but the last return the columns that they were given. A table without rows passes
-through every stage as one.
+through every stage as one. Further columns pass through unchanged whatever their names, and a long text is taken whole.
 """
 
 import argparse
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from volmill.llm.columns import unwrap, wrapped
 from volmill.llm.jaccard_join import drop_near_copies
 from volmill.llm.line_dedup import dedup_lines
-from volmill.llm.mixing import mix_sources
+from volmill.llm.mixing import MixTarget, mix_sources
 from volmill.llm.packing import pack_sequences
 from volmill.llm.quality import fit_quality, score_quality
 from volmill.llm.queries import default_vocabulary, read_table, training_labels
@@ -22,13 +22,19 @@ from volmill.sources.scratch import Scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the classifier accepts. It learns from the input's labels, and rejects texts without words."""
+    """Keep the rows that the classifier accepts. It learns from the input's labels.
+
+    Null and empty texts are rejected. Each row is judged by its text alone, so repeated rows stay or go together.
+    """
     model = fit_quality(read_table(spark, sf_dir), training_labels(spark, sf_dir))
     return unwrap(score_quality(docs.select(wrapped(), "text"), model).where("predicted = 1"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and correct ``n_chars``. A document goes if the cuts leave it blank; uncut ones stay as is."""
+    """Cut repeated lines and correct ``n_chars``. A document goes if the cuts leave it blank.
+
+    Uncut ones, null and empty texts among them, stay as they are. Identical rows of one id are all cut alike.
+    """
     cut = dedup_lines(docs.select(wrapped(), "doc_id", "text")).withColumn("is_cut", F.size("removed_lines") > 0)
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -43,8 +49,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources to their temperature weights: a row per use of a document, and none for one without words."""
-    return unwrap(mix_sources(docs.select(wrapped(), "doc_id", "text", "source")))
+    """Draw the sources to their temperature weights: a row per use of a document, and none for one without words.
+
+    A null source is a source of its own, and rows with the same id and source are drawn together.
+    """
+    return unwrap(mix_sources(docs.select(wrapped(), "doc_id", "text", "source"), MixTarget(evening=0.75)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
