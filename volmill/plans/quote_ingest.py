@@ -48,8 +48,8 @@ def _list_id(universe: DataFrame) -> str:
     return universe.selectExpr("hex(coalesce(bit_xor(xxhash64(symbol)), 0))").first()[0]
 
 
-def _pull_report(output: PullOutput, universe: DataFrame, earlier_files: DataFrame | None) -> DataFrame:
-    written = output.read().groupBy("symbol", file_path(), "_metadata.file_size").count()
+def _pull_report(stored: DataFrame, universe: DataFrame, earlier_files: DataFrame | None) -> DataFrame:
+    written = stored.groupBy("symbol", file_path(), "_metadata.file_size").count()
     if earlier_files is not None:
         written = written.join(earlier_files, "path", "left_anti")
     sizes = written.groupBy("symbol").agg(F.sum("count").alias("nrows"), F.sum("file_size").alias("bytes"))
@@ -81,10 +81,11 @@ def ingest_quotes(
     earlier_files = materialize(FileSet(spark, per_symbol.path).listing()) if per_symbol.is_started() else None
     per_symbol.replace_symbols(pulled_quotes(source.select(*schemas.QUOTES.names), universe, pull))
 
-    outcomes = _pull_report(per_symbol, universe, earlier_files)
+    stored = per_symbol.read()
+    outcomes = _pull_report(stored, universe, earlier_files)
     n_rows = write_outcomes(outcomes, reports, per_symbol.name, ("OK", "SKIP"), rows=F.sum("nrows"))["rows"]
     report = read_table(spark, reports, per_symbol.name, outcomes.schema)
-    landed = per_symbol.read().join(report.where("nrows > 0"), "symbol", "left_semi").select(*schemas.QUOTES.names)
+    landed = stored.join(report.where("nrows > 0"), "symbol", "left_semi").select(*schemas.QUOTES.names)
 
     combined = replace(per_symbol, folder=warehouse.path("combined", f"list={_list_id(universe)}")) if combine else None
     if combined and (n_rows or combined.is_started()):

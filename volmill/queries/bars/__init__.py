@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from volmill.functions.text import date_in_name
-from volmill.functions.time import CLOCK_SESSION_WITH_CLOSE, wall_clock
+from volmill.functions.time import ANCHORED_SESSION, CLOCK_SESSION_WITH_CLOSE, wall_clock
 from volmill.operators import bar_lines, bars, calendar
 from volmill.operators.dedup import stack
 from volmill.operators.open_columns import column_profile
@@ -94,7 +94,8 @@ def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes and log returns at 1, 5, 15 and 30 minutes that realized volatility is made from."""
-    returns = bars.bucket_returns(bars.normalize_bars(load(spark, data_dir, "minute_bars")))
+    closes = bars.gather_sessions(bars.normalize_bars(load(spark, data_dir, "minute_bars")), [ANCHORED_SESSION])
+    returns = bars.log_returns(bars.closing_bars(closes))
     return returns.select("symbol", "trade_date", "k", "t_bucket", "close_k", "r")
 
 

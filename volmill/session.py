@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.legacy.parquet.nanosAsLong": "true",
     # The jobs share many stages, and the default cache of 100 classes would compile them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, compiling any generated class first asks the application for each name in it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Every adaptive step describes its whole plan again, for a web page that is turned off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of each column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +37,8 @@ def build_session(
             "spark.sql.shuffle.partitions": str(local_cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(local_cores),
             "spark.sql.files.openCostInBytes": "512k",
+            # Batch jobs gain more from the collector's throughput than from short pauses.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         }
     return SparkSession.builder.appName(app_name).config(map=options | dict(settings or {})).getOrCreate()
 
