@@ -19,7 +19,6 @@ from volmill.operators.dedup import without_keys_of
 from volmill.schemas import INSTANT, LONG, TEXT, columns
 from volmill.sources import files
 from volmill.sources.scratch import materialize
-from volmill.sources.values import small_table
 
 IDENTITY = columns(path=TEXT, size=LONG, modified_at=INSTANT)
 MAX_BROADCAST_FILES = 1_000_000
@@ -28,9 +27,13 @@ Opener = Callable[[], pa.NativeFile]
 FileHandler = Callable[[Opener], Iterable[list[dict]]]
 
 
+def _as_path(uri: str) -> Column:
+    return F.expr(f"replace({uri}, ':///', ':/')").alias("path")
+
+
 def file_path() -> Column:
     """The ``path`` of the file that a scanned row comes from."""
-    return F.expr("replace(_metadata.file_path, ':///', ':/')").alias("path")
+    return _as_path("_metadata.file_path")
 
 
 def unescaped(text: Column) -> Column:
@@ -96,7 +99,8 @@ class FileSet:
         patterns = [patterns] if isinstance(patterns, str) else patterns
         self.patterns = [pattern for pattern in patterns if files.has_match(spark, pattern)]
         self._found = self.reader().load(self.patterns, "binaryFile")
-        self._uris = {uri.replace(":///", ":/", 1) for uri in self._found.inputFiles()}
+        # The names stay in the JVM, which holds them for the scan anyway. Fetching them would cost a call each.
+        self._uris = self._found._jdf.inputFiles()
 
     def __len__(self) -> int:
         return len(self._uris)
@@ -107,7 +111,10 @@ class FileSet:
 
     def listing(self) -> DataFrame:
         """Each file's identity. Spark scans no empty file, so those are known by name alone and have no time."""
-        names = small_table(self.spark, zip(sorted(self._uris)), columns(path=TEXT))
+        jvm = self.spark._jvm
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._uris)
+        as_table = self.spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        names = DataFrame(as_table, self.spark).select(_as_path("value"))
         states = self._found.select(file_path(), F.expr("length AS size"), F.expr("modificationTime AS modified_at"))
         both = names.unionByName(states, allowMissingColumns=True).groupBy("path")
         return both.agg(F.expr("coalesce(max(size), 0) AS size"), F.max("modified_at").alias("modified_at"))
@@ -120,7 +127,8 @@ class FileSet:
         whole instead, which takes memory in proportion and ends at 2 GB.
         """
         schema, arrow_schema = columns(chosen.schema, added), to_arrow_schema(added)
-        if all(map(_arrow_reaches, {urlsplit(uri)[:2]: uri for uri in self._uris}.values())):
+        systems = {urlsplit(pattern)[:2] for pattern in self.patterns}
+        if not self or len(systems) == 1 and _arrow_reaches(self._uris[0]):
             n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             dealt = chosen.repartition(max(n_partitions, self.spark.sparkContext.defaultParallelism))
         else:
