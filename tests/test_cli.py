@@ -30,6 +30,7 @@ def test_the_options_commands(run, warehouse, tmp_path, tickers):
     source = write_parquet(tmp_path / "vendor.parquet", numbered(both_legs()), schemas.QUOTES)
     pull = f"--source {source} {tickers} --start 2024-01-01 --end 2024-01-31 --dte 0 90"
     assert '|OK|{"by":"test"}|' in run(f'ingest-quotes {pull} --note {{"by":"test"}}')
+    assert "|OK|" in run(f"ingest-quotes {pull} --keep-unknown")
     assert "|symbol|AAA|2|" in run("count-quotes")
     assert "|1|2024-01-02|2024-01-02|2|" in run("load-coverage")
     assert "|102.0|0.2|0.25|" in run("build-curves --start 2024-05-01 --end 2024-05-02")

@@ -71,6 +71,15 @@ def test_a_rerun_replaces_its_own_outputs_and_no_others(spark, warehouse, file_f
     assert len(untouched) == 4 and untouched < stored_files()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_pull_lands_every_column_of_its_source(spark, warehouse, file_format):
+    extra = ["-ingest_seq AS `Open.Interest`", "'x' AS others", "0.5D AS first"]
+    source = quote_table(spark, [quote(), quote()]).selectExpr(*schemas.QUOTES.names, *extra)
+    landed = quote_ingest.ingest_quotes(warehouse, source, ticker_list(spark, "AAA"), PULL, file_format, combine=True)
+    for rows in (landed.quotes, landed.combined.read()):
+        assert_same_rows(rows, source.where("ingest_seq = 1"))
+
+
 def test_an_empty_pull_has_no_combined_output(spark, warehouse):
     source, tickers = quote_table(spark, []), ticker_list(spark, "AAA")
     landed = quote_ingest.ingest_quotes(warehouse, source, tickers, PULL, combine=True)
@@ -82,7 +91,7 @@ def test_csv_output_gives_back_every_value(spark, warehouse):
     numbers = [None, math.nan, -math.inf, 0.1 + 0.2, 1e-300]
     source = quote_table(spark, [quote(option_symbol=text, iv=iv) for text, iv in zip(texts, numbers, strict=True)])
     landed = quote_ingest.ingest_quotes(warehouse, source, ticker_list(spark, "AAA"), PULL, "csv", combine=True)
-    assert_same_rows(landed.per_symbol.read(), source.select(*schemas.QUOTES.names))
+    assert_same_rows(landed.per_symbol.read(), source)
     assert_same_rows(landed.combined.read(), landed.per_symbol.read())
     assert next(Path(landed.per_symbol.path).rglob("*.csv")).read_text().startswith("ingest_seq,stocks_id,")
 

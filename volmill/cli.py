@@ -53,7 +53,10 @@ RANGE = {"nargs": 2, "metavar": ("LOW", "HIGH")}
 SWITCH = {"action": "store_true"}
 
 # Options that several commands share.
-QUOTE_SOURCE = {"source": {"required": True, "nargs": "+", "help": "Parquet files of the vendor's quotes"}}
+QUOTE_SOURCE = {
+    "source": {"required": True, "nargs": "+", "help": "Parquet files of the vendor's quotes"},
+    "keep_unknown": {**SWITCH, "help": "keep all other columns too, as text"},
+}
 RESPONSES = {"source": {"required": True, "nargs": "+", "help": "Parquet files of the vendor's raw answers"}}
 TICKERS = {"tickers": {"required": True, "help": "CSV or Parquet list with a symbol or ticker column"}}
 DATES = {"start": {**DAY, "required": True}, "end": {**DAY, "required": True, "help": "inclusive"}}
@@ -85,7 +88,10 @@ def command(**options: dict) -> Callable[[Command], Command]:
 
 
 def _quotes_and_tickers(spark: SparkSession, args: Args) -> tuple[DataFrame, DataFrame]:
-    return read_quotes(spark, args.source), read_list(spark, args.tickers)
+    if not args.keep_unknown:
+        return read_quotes(spark, args.source), read_list(spark, args.tickers)
+    quotes = read_drifting_quotes(spark, args.source, keep_unknown=True)
+    return quotes.drop("file_no", "row_no", "batch_no"), read_list(spark, args.tickers)
 
 
 def _holidays(spark: SparkSession, args: Args) -> DataFrame:
@@ -130,7 +136,7 @@ def backfill_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
     return quote_ingest.backfill_summary(warehouse, tickers, *args.years)
 
 
-@command(**QUOTE_SOURCE, keep_unknown={**SWITCH, "help": "keep all other columns too, as text"})
+@command(**QUOTE_SOURCE)
 def unify_quotes(warehouse: Warehouse, args: Args) -> DataFrame:
     """Store quote files whose column names and types drift as the one typed table merged/unified_quotes."""
     quotes = read_drifting_quotes(warehouse.spark, args.source, args.keep_unknown)

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def exactly(name: str) -> Column:
+    """The column of that very name, even if it holds a dot or a backtick."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -4,12 +4,26 @@ They are kept in a map called ``fields``, from each lower-cased name to its ``te
 So a name is read like a column, as in ``fields.vw.number``, while any number of them leaves the schema as it is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from volmill.functions import exactly
 from volmill.functions.numeric import parse_double
 
 
+def bundled(rows: DataFrame, known: Sequence[str]) -> DataFrame:
+    """The ``known`` columns, and any further ones as one struct ``others``, where their names disturb no operator."""
+    others = [exactly(name) for name in rows.columns if name.lower() not in known]
+    return rows.select(*known, F.struct(others).alias("others")) if others else rows.select(*known)
+
+
+def unbundled(rows: DataFrame) -> DataFrame:
+    """Bundled rows with their further columns spread out again."""
+    return rows.select(*(f"{name}.*" if name == "others" else name for name in rows.columns))
+
+
 def field_map(names: Column, values: Column) -> Column:
     """A map from two arrays that are cheap to name more than once. Of equal names the first counts."""
     unique = F.array_distinct(names)

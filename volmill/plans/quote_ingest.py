@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill import schemas
+from volmill.functions import exactly
 from volmill.operators.dedup import combine_symbols, dedup_quotes, stack, without_keys_of
+from volmill.operators.open_columns import bundled, unbundled
 from volmill.operators.pulls import Pull, extract_chain, pulled_quotes
 from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
@@ -71,25 +73,26 @@ def ingest_quotes(
 ) -> LandedPull:
     """Land the first copy of each quote that ``pull`` selects from ``source``, one output per listed symbol.
 
-    A symbol that is not listed, or has no rows and is skipped, keeps what an earlier run landed for it. ``combine``
-    adds one output for the whole list, in which a quote delivered under two tickers appears once. It lies outside
-    the raw folder, so that the curve build never sees a quote twice.
+    Every column of the source is landed. A symbol that is not listed, or has no rows and is skipped, keeps what an
+    earlier run landed for it. ``combine`` adds one output for the whole list, in which a quote delivered under two
+    tickers appears once. It lies outside the raw folder, so that the curve build never sees a quote twice.
     """
     spark, reports = warehouse.spark, warehouse.path("reports", "pulls")
-    per_symbol = PullOutput(spark, warehouse.raw_quotes, pull, file_format)
     universe = materialize(symbol_universe(tickers, "options"))
+    pulled = unbundled(pulled_quotes(bundled(source, schemas.QUOTES.names), universe, pull))
+    per_symbol = PullOutput(spark, warehouse.raw_quotes, pull, file_format, pulled.schema)
     earlier_files = materialize(FileSet(spark, per_symbol.path).listing()) if per_symbol.is_started() else None
-    per_symbol.replace_symbols(pulled_quotes(source.select(*schemas.QUOTES.names), universe, pull))
+    per_symbol.replace_symbols(pulled)
 
     stored = per_symbol.read()
     outcomes = _pull_report(stored, universe, earlier_files)
     n_rows = write_outcomes(outcomes, reports, per_symbol.name, ("OK", "SKIP"), rows=F.sum("nrows"))["rows"]
     report = read_table(spark, reports, per_symbol.name, outcomes.schema)
-    landed = stored.join(report.where("nrows > 0"), "symbol", "left_semi").select(*schemas.QUOTES.names)
+    landed = stored.join(report.where("nrows > 0"), "symbol", "left_semi").select(*map(exactly, stored.columns))
 
     combined = replace(per_symbol, folder=warehouse.path("combined", f"list={_list_id(universe)}")) if combine else None
     if combined and (n_rows or combined.is_started()):
-        combined.replace_whole(combine_symbols(landed))
+        combined.replace_whole(unbundled(combine_symbols(bundled(landed, schemas.QUOTES.names))))
     return LandedPull(per_symbol, combined, landed, report)
 
 
@@ -137,7 +140,7 @@ def backfill_quotes(
 
     span = replace(outputs[pending[0]].pull, end=outputs[pending[-1]].pull.end)
     wanted = symbols_outside(set.intersection(*(finished[year] for year in pending)))
-    selected = extract_chain(source.select(*schemas.QUOTES.names), wanted, span).withColumn("year", F.year("c_date"))
+    selected = extract_chain(bundled(source, schemas.QUOTES.names), wanted, span).withColumn("year", F.year("c_date"))
     with Scratch(spark) as scratch:
         by_year = scratch.table(selected.where(F.col("year").isin(pending)), partition_by=["year"])
         offered = {row.year for row in by_year.select("year").distinct().collect()}
@@ -146,7 +149,7 @@ def backfill_quotes(
             output = outputs[year]
             if year in offered:
                 quotes, missing = by_year.where(F.col("year") == year).drop("year"), symbols_outside(finished[year])
-                output.replace_symbols(pulled_quotes(quotes, missing, output.pull))
+                output.replace_symbols(unbundled(pulled_quotes(quotes, missing, output.pull)))
             output.finish(list_id)
             log.info("Backfill of %d finished", year)
 

@@ -22,7 +22,7 @@ FIRST_QUARTER_PULL = pulls.Pull(date(2025, 1, 1), date(2025, 3, 27))
 
 def _pull(warehouse: Warehouse, data_dir: str, **options) -> quote_ingest.LandedPull:
     source, tickers = (load(warehouse.spark, data_dir, name) for name in ("option_quotes", "watchlist"))
-    return quote_ingest.ingest_quotes(warehouse, source, tickers, FIRST_QUARTER_PULL, **options)
+    return quote_ingest.ingest_quotes(warehouse, source.select(*QUOTES.names), tickers, FIRST_QUARTER_PULL, **options)
 
 
 def _restore_files(spark: SparkSession, data_dir: str, folder: str) -> bool:

@@ -4,7 +4,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from volmill.functions import exactly
 from volmill.operators.pulls import Pull
 from volmill.schemas import QUOTES
 from volmill.sources import files
@@ -21,12 +23,16 @@ READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine
 
 @dataclass(frozen=True)
 class PullOutput:
-    """The subfolder of ``folder`` that belongs to one pull and file format, named after both."""
+    """The subfolder of ``folder`` that belongs to one pull and file format, named after both.
+
+    ``schema`` has the quote columns and then any others that the pull's source has.
+    """
 
     spark: SparkSession
     folder: str
     pull: Pull
     file_format: str = "parquet"
+    schema: StructType = QUOTES
 
     def __post_init__(self):
         if self.file_format not in WRITE_OPTIONS:
@@ -49,12 +55,12 @@ class PullOutput:
         nothing.
         """
         options = {"format": self.file_format, "partitionOverwriteMode": "dynamic", **WRITE_OPTIONS[self.file_format]}
-        write_folders(quotes.select(*QUOTES.names), self.path, "overwrite", ["symbol"], ["c_date"], **options)
+        write_folders(quotes, self.path, "overwrite", ["symbol"], ["c_date"], **options)
 
     def replace_whole(self, quotes: DataFrame) -> None:
         """Replace an output that is not divided by symbol."""
         options = {"format": self.file_format, "mode": "overwrite", **WRITE_OPTIONS[self.file_format]}
-        overwrite_safely(quotes.select(*QUOTES.names), self.path, lambda rows: rows.write.save(self.path, **options))
+        overwrite_safely(quotes, self.path, lambda rows: rows.write.save(self.path, **options))
 
     def finish(self, list_id: str) -> None:
         """Record, under a stamp that is never used again, that every symbol of a ticker list has been landed."""
@@ -72,6 +78,6 @@ class PullOutput:
     def read(self) -> DataFrame:
         """The stored quotes; none if nothing was written."""
         if not self.is_started():
-            return small_table(self.spark, [], QUOTES)
+            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.options(**READ_OPTIONS[self.file_format])
-        return reader.load(self.path, self.file_format, QUOTES).select(*QUOTES.names)
+        return reader.load(self.path, self.file_format, self.schema).select(*map(exactly, self.schema.names))
