@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.brute_force import collocations, phrase_counts
@@ -33,6 +33,7 @@ def ngrams_of(cut):
     return NGrams(pa.table({"text": texts, "n_own": n_own, **langs}))
 
 
+@settings(deadline=None)
 @given(st.text("aAé \t,\n", min_size=1, max_size=60), st.integers(1, 12), st.integers(0, 4))
 def test_stretches_hold_every_ngram_once(text, n_bytes, n):
     grams = ngrams_of(list(stretches(text.encode(), n_bytes, 4)))

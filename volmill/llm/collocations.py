@@ -16,7 +16,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.llm.arrays import is_new, sort_order
@@ -24,6 +24,7 @@ from volmill.llm.blocks import BLOCK_BYTES, ROW_BYTES, grouped, locate
 from volmill.llm.columns import text_or_empty
 from volmill.llm.lookups import look_up
 from volmill.llm.ngrams import NGrams, stretches
+from volmill.llm.offsets import with_offset
 from volmill.llm.relay import FAN_OUT, PARCELS, Relay
 from volmill.session import temporary_setting
 from volmill.sources.scratch import Scratch, materialize
@@ -216,9 +217,10 @@ def mine_collocations(
     Ties in the score go to the more frequent phrase, then to the first in byte order. Odd rows count as they do in
     ``frequent_phrases``, and a language without a frequent phrase has no row.
     """
-    best_first = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     scored = score_phrases(frequent_phrases(docs, min_count, max_words), fragment_pct)
-    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top)
-    # With this, every task keeps only its own best before a language's phrases meet.
-    with temporary_setting(docs.sparkSession, "spark.sql.optimizer.windowGroupLimitThreshold", str(top)):
-        return materialize(ranked.select("lang", F.col("rank").cast("long"), *scored.columns[1:]))
+    with Scratch(docs.sparkSession) as scratch:
+        # Ranks are running counts over ranges, so that the phrases of a large language never meet in one task.
+        keyed = scratch.table(scored.selectExpr("*", "-score AS weakness", "-a AS rarity", "1 AS one"))
+        ranked = with_offset(keyed, "lang", ["weakness", "rarity", "phrase"], "one", scratch)
+        rank = (F.col("offset") + 1).alias("rank")
+        return materialize(ranked.where(F.col("offset") < top).select("lang", rank, *scored.columns[1:]))

@@ -7,6 +7,7 @@ and each of those sorts what it receives by the next digit of the address and pa
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,9 @@ class Relay:
 
     def _spans(self) -> list[int]:
         """For each hop, how many addresses the station that it reaches still serves."""
-        spans = [1]
-        while spans[0] * self.fan_out < self.n_addresses:
-            spans.insert(0, spans[0] * self.fan_out)
-        return spans
+        n_hops = next(hops for hops in count(1) if self.fan_out**hops >= self.n_addresses)
+        base = next(digits for digits in count(1) if digits**n_hops >= self.n_addresses)
+        return [base**later_hops for later_hops in reversed(range(n_hops))]
 
     def _parcels(self, records: pa.Table, sender: int, span: int) -> pa.Table:
         digits = records["address"].to_numpy() // span
