@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
+from volmill.llm import suffix_dedup
 from volmill.llm.bwt import common_prefixes, suffix_array
 from volmill.llm.suffix_dedup import remove_repeated_passages
 
@@ -48,6 +49,22 @@ def test_agrees_with_looking_up_every_window(spark, min_bytes, hot_docs):
     assert cut(documents(spark, rows), min_bytes=min_bytes, hot_docs=hot_docs) == without_repeats(rows, min_bytes)
 
 
+def test_stretches_and_hops_change_nothing(spark):
+    rng, stock = random.Random(3), prose(0, 400)
+    passages = [stock[start : start + rng.randint(40, 300)] for start in rng.choices(range(2000), k=120)]
+    rows = [(doc_id, "|".join(rng.sample(passages, 4))) for doc_id in [*range(30), 5, 5, None]]
+    rows += [(doc_id, "ab" * 5000) for doc_id in (40, 41)]
+    assert cut(documents(spark, rows), block_bytes=2048, fan_out=4) == without_repeats(rows, 50)
+
+
+def test_ordinary_repeats_are_found_by_the_index_alone(spark, monkeypatch):
+    def blind(data, lengths, holders, window):
+        return np.repeat(holders, lengths - window + 1)
+
+    monkeypatch.setattr(suffix_dedup, "earliest_holders", blind)
+    assert not any(spans for _, _, spans, _ in cut(documents(spark, [(i, prose(1, 100)) for i in range(40)])))
+
+
 def test_a_match_needs_the_full_length_within_one_earlier_document(spark):
     digits = "".join(f"{i:03}" for i in range(100))
     rows = enumerate([digits[:60], digits[60:120] * 2, f"<{digits[:49]}>", f"[{digits[:50]}]", digits[30:90]])

@@ -1,8 +1,7 @@
 """Counting hashed keys across a corpus that has hundreds of them per document.
 
-A row per key would cost more than all other work together. So documents are hashed into blocks of a few
-megabytes, and keys into as many buckets. A block sends each bucket one parcel: a row whose binary columns hold
-arrays. It sends a key once, with its count, so even a key that is in every document is not hot.
+Documents are hashed into blocks of a few megabytes, and keys into as many buckets, which talk through a ``Relay``.
+A block sends a key once, with its count, so even a key that is in every document is not hot.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,55 +9,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from volmill.llm.arrays import binary_column, byte_view, is_new, owners, sort_order
+from volmill.llm.arrays import is_new, sort_order
+from volmill.llm.relay import FAN_OUT, PARCELS, Relay, grouped, n_partitions
 
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
+# Long texts are cut this finely, so that their stretches fill blocks evenly and Parquet's pages stay small.
+STRETCHES_PER_BLOCK = 32
 
-
-def _n_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def parcels(address_name: str, addresses: np.ndarray, **contents: np.ndarray | pa.Array) -> pa.Table:
-    """One row per distinct address, with the elements of each of the ``contents`` that go there."""
-    order = sort_order(addresses)
-    starts = np.flatnonzero(is_new(addresses[order]))
-    cuts = np.append(starts, len(order))
-
-    def packed(elements: np.ndarray | pa.Array) -> pa.Array:
-        if isinstance(elements, np.ndarray):
-            return binary_column(elements[order], cuts)
-        data, offsets = byte_view(elements.take(order))
-        return binary_column(data, offsets[cuts])
-
-    columns = {name: packed(elements) for name, elements in contents.items()}
-    return pa.table({address_name: addresses[order[starts]].astype(np.int64), **columns})
-
-
-def grouped(rows: DataFrame, number: str) -> GroupedData:
-    """Group by a number from 0, dealing the groups out in turn. Hashing would give some tasks twice their share."""
-    numbered = rows.withColumn(number, F.col(number).cast("int"))
-    return numbered.repartitionById(_n_partitions(rows), number).groupBy(number)
-
-
-def sent_by(rows: pa.Table, name: str, key: tuple[pa.Scalar, ...]) -> pa.Table:
-    """Parcels with the number of their sender, which is the key of the group that made them."""
-    return rows.append_column(name, pa.repeat(key[0].cast(pa.int64()), rows.num_rows))
-
-
-def unpacked(rows: pa.Table, name: str, dtype: type) -> np.ndarray:
-    """The elements in one column of parcels."""
-    return byte_view(rows[name])[0].view(dtype)
-
-
-def senders(rows: pa.Table, sender: str, name: str, dtype: type) -> np.ndarray:
-    """For each element in one column of parcels, who sent it."""
-    return rows[sender].to_numpy()[owners(np.diff(byte_view(rows[name])[1]) // np.dtype(dtype).itemsize)]
+QUESTIONS = pa.schema({"address": pa.uint32(), "block": pa.uint32(), "tag": pa.uint32(), "count": pa.uint16()})
+ANSWERS = pa.schema({"address": pa.uint32(), "bucket": pa.uint32(), "tag": pa.uint32(), "count": pa.uint32()})
 
 
 def locate(keys: np.ndarray, n_buckets: int) -> np.ndarray:
@@ -70,63 +34,71 @@ def _saturated(counts: np.ndarray, dtype: type) -> np.ndarray:
     return np.minimum(counts, np.iinfo(dtype).max).astype(dtype)
 
 
-def _answer(bucket: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+def _answers(asked: pa.Table) -> pa.Table:
     """Add up the counts of one bucket's tags, and tell each block those of its tags that are above one."""
-    tags = unpacked(asked, "tags", np.uint32)
+    tags = asked["tag"].to_numpy()
     order = sort_order(tags)
     run = np.cumsum(is_new(tags[order])) - 1
-    totals = np.empty(len(tags), np.uint32)
-    totals[order] = _saturated(np.bincount(run, unpacked(asked, "counts", np.uint16)[order]), np.uint32)[run]
-    repeated = totals > 1
-    blocks = senders(asked, "block", "tags", np.uint32)[repeated]
-    return sent_by(parcels("block", blocks, tags=tags[repeated], counts=totals[repeated]), "bucket", bucket)
+    totals = _saturated(np.bincount(run, asked["count"].to_numpy()[order]), np.uint32)[run]
+    repeated = asked.select(["block", "address", "tag"]).take(order[totals > 1])
+    return pa.table([*repeated.columns, totals[totals > 1]], schema=ANSWERS)
 
 
-def corpus_counts(keys: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarray:
+def corpus_counts(keys: np.ndarray, parcels: pa.Table, n_buckets: int) -> np.ndarray:
     """How often each of a block's keys occurs in the corpus, given the block's rows of ``Blocks.count_keys``.
 
     Keys with the same bucket and tag are counted together. So a count is rarely too high, never too low, and
     the same for a key wherever it is asked for.
     """
-    if not answers.num_rows:
+    if not parcels.num_rows:
         return np.ones(len(keys), np.uint32)
-    answers = answers.sort_by("bucket")
-    buckets = senders(answers, "bucket", "tags", np.uint32).astype(np.uint64)
-    known, wanted = buckets << 32 | unpacked(answers, "tags", np.uint32), locate(keys, n_buckets)
-    nearest = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return np.where(known[nearest] == wanted, unpacked(answers, "counts", np.uint32)[nearest], 1)
+    answers, wanted = Relay(ANSWERS, n_buckets).open(parcels), locate(keys, n_buckets)
+    known = answers["bucket"].to_numpy().astype(np.uint64) << 32 | answers["tag"].to_numpy()
+    order = np.argsort(known)
+    nearest = order[np.minimum(np.searchsorted(known[order], wanted), len(known) - 1)]
+    return np.where(known[nearest] == wanted, answers["count"].to_numpy()[nearest], 1)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents, with their ``text`` as bytes, in ``count`` numbered blocks.
+    """Documents, with their ``text`` as bytes, in ``count`` numbered blocks. The ``longest`` text has so many bytes.
 
     All passes of one query read the same shuffle of the texts.
     """
 
     rows: DataFrame
     count: int
+    longest: int
+    fan_out: int
 
     @classmethod
-    def of(cls, docs: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYTES) -> "Blocks":
+    def of(cls, docs: DataFrame, by: Sequence[str], block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT) -> "Blocks":
         """Measure the corpus, and hash it ``by`` some columns into small blocks, at least one per partition."""
-        texts = docs.withColumn("text", F.col("text").cast("binary"))
-        n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
-        count = max(-(-n_bytes // block_bytes), _n_partitions(docs))
-        return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count))), count)
+        texts, size = docs.withColumn("text", F.col("text").cast("binary")), F.octet_length("text").cast("long")
+        n_bytes, longest = (value or 0 for value in texts.agg(F.sum(size + ROW_BYTES), F.max(size)).first())
+        count = max(-(-n_bytes // block_bytes), n_partitions(docs))
+        return cls(texts.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count))), count, longest, fan_out)
+
+    def relay(self, schema: pa.Schema, codec: str | None = None) -> Relay:
+        """The way for records that are addressed to blocks or buckets."""
+        return Relay(schema, self.count, self.fan_out, codec)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count the uniform 64-bit keys of all blocks. The result is addressed to the blocks, for ``corpus_counts``."""
-        n_buckets = self.count
+        questions, answers = self.relay(QUESTIONS), self.relay(ANSWERS)
 
         def ask(block: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
-            keys, counts = np.unique(locate(keys_of(docs), n_buckets), return_counts=True)
-            asked = parcels("bucket", keys >> 32, tags=keys.astype(np.uint32), counts=_saturated(counts, np.uint16))
-            return sent_by(asked, "block", block)
+            keys, counts = np.unique(locate(keys_of(docs), questions.n_addresses), return_counts=True)
+            sender = np.full(len(keys), block[0].as_py(), np.uint32)
+            asked = [(keys >> 32).astype(np.uint32), sender, keys.astype(np.uint32), _saturated(counts, np.uint16)]
+            return questions.send(pa.table(asked, schema=QUESTIONS), block[0].as_py())
+
+        def answer(bucket: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+            return answers.send(_answers(questions.open(parcels)), bucket[0].as_py())
 
-        schema = "block long, bucket long, tags binary, counts binary"
-        return grouped(grouped(self.rows, "block").applyInArrow(ask, schema), "bucket").applyInArrow(_answer, schema)
+        buckets = grouped(questions.deliver(grouped(self.rows, "block").applyInArrow(ask, PARCELS)), "station")
+        return answers.deliver(buckets.applyInArrow(answer, PARCELS))
 
-    def receive(self, mail: DataFrame, handle: Callable[..., pa.Table], schema: StructType | str) -> DataFrame:
-        """Call ``handle`` with each block's documents and the rows of ``mail`` that are addressed to the block."""
-        return grouped(self.rows, "block").cogroup(grouped(mail, "block")).applyInArrow(handle, schema)
+    def receive(self, parcels: DataFrame, handle: Callable[..., pa.Table], schema: StructType | str) -> DataFrame:
+        """Call ``handle`` with each block's documents and the delivered ``parcels`` that are addressed to the block."""
+        return grouped(self.rows, "block").cogroup(grouped(parcels, "station")).applyInArrow(handle, schema)

@@ -12,6 +12,7 @@ A collision can only make a fingerprint look too frequent, and the last step und
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,19 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.llm.arrays import is_new, sort_order
-from volmill.llm.blocks import BLOCK_BYTES, ROW_BYTES, grouped, locate
+from volmill.llm.blocks import BLOCK_BYTES, ROW_BYTES, STRETCHES_PER_BLOCK, locate
 from volmill.llm.columns import text_or_empty
 from volmill.llm.lookups import look_up
 from volmill.llm.ngrams import NGrams, stretches
 from volmill.llm.offsets import with_offset
-from volmill.llm.relay import FAN_OUT, PARCELS, Relay
+from volmill.llm.relay import FAN_OUT, PARCELS, Relay, grouped, n_partitions
 from volmill.session import temporary_setting
 from volmill.sources.scratch import Scratch, materialize
 
 UNKNOWN_LANGUAGE = "und"
 # A score is the Dice coefficient of a phrase's two parts, in millionths.
 SCORE_SCALE = 1_000_000
-STRETCHES_PER_BLOCK = 4
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 STRETCHES = "lang binary, lang_key long, text binary, n_own long, run long"
@@ -43,20 +43,38 @@ SPELLINGS = pa.schema({"address": pa.uint32(), "spelling": pa.binary(), "count":
 MANY = 255
 
 
-def _in_runs(batches: Iterator[pa.RecordBatch], block_bytes: int, max_words: int) -> Iterator[pa.RecordBatch]:
-    """Cut long texts into stretches, and number the runs of ``block_bytes`` that the partition's stretches make."""
-    passed = 0
-    for batch in batches:
-        cut = [
-            (row, *stretch)
-            for row, text in enumerate(batch["text"].to_pylist())
-            for stretch in stretches(text, block_bytes // STRETCHES_PER_BLOCK, max_words)
-        ]
-        if cut:
-            rows, texts, n_own = map(list, zip(*cut))
-            ends = passed + np.cumsum(np.add(n_own, ROW_BYTES))
-            passed, langs = ends[-1], {name: batch[name].take(rows) for name in ("lang", "lang_key")}
-            yield pa.record_batch(langs | {"text": texts, "n_own": n_own, "run": ends // block_bytes})
+def _stretches_of(chunks: Iterator[dict], block_bytes: int, max_words: int) -> Iterator[dict]:
+    parts, passed = [], 0
+    for chunk in chunks:
+        parts.append(chunk.pop("data"))
+        if chunk.pop("is_last"):
+            text, parts = b"".join(parts), []
+            for stretch, n_own in stretches(text, block_bytes // STRETCHES_PER_BLOCK, max_words):
+                passed += n_own + ROW_BYTES
+                yield chunk | {"text": stretch, "n_own": n_own, "run": passed // block_bytes}
+
+
+def _in_runs(docs: DataFrame, block_bytes: int, max_words: int) -> DataFrame:
+    """Cut texts into stretches, and number the runs of ``block_bytes`` that those of each input ``part`` make.
+
+    A long text reaches Python in chunks, because the JVM would copy it several times on the way.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (chunk for batch in batches for chunk in batch.to_pylist())
+        for _, run in groupby(_stretches_of(chunks, block_bytes, max_words), itemgetter("run")):
+            yield pa.RecordBatch.from_pylist(list(run))
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
+    texts = docs.select(lang.cast("binary"), F.xxhash64(lang), text_or_empty().cast("binary"))
+    chunk = [f"substring(text, at + 1, {BLOCK_BYTES}) AS data", f"at + {BLOCK_BYTES} >= length(text) AS is_last"]
+    return (
+        texts.toDF("lang", "lang_key", "text")
+        .withColumn("at", F.expr(f"explode_outer(sequence(0, greatest(length(text) - 1, 0), {BLOCK_BYTES}))"))
+        .selectExpr("lang", "lang_key", *chunk)
+        .mapInArrow(cut, STRETCHES)
+        .withColumn("part", F.spark_partition_id())
+    )
 
 
 def _cut_at_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,15 +165,12 @@ def frequent_phrases(
     """
     if min(min_count, max_words) < 1 or block_bytes < STRETCHES_PER_BLOCK or fan_out < 2:
         raise ValueError("min_count, max_words, block_bytes and fan_out are too small")
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
-    texts = docs.select(lang.cast("binary"), F.xxhash64(lang), text_or_empty().cast("binary"))
-    cut = texts.toDF("lang", "lang_key", "text").mapInArrow(lambda b: _in_runs(b, block_bytes, max_words), STRETCHES)
     spark = docs.sparkSession
     with Scratch(spark) as scratch, temporary_setting(spark, ARROW_BATCH_BYTES, str(BLOCK_BYTES)):
-        stored = scratch.table(cut.withColumn("part", F.spark_partition_id()))
+        stored = scratch.table(_in_runs(docs, block_bytes, max_words))
         extent = stored.agg(F.max("part") + 1, F.max("run") + 1, F.sum("n_own")).first()
         n_parts, n_runs, n_bytes = (value or 0 for value in extent)
-        n_buckets = max(n_bytes // block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_buckets = max(n_bytes // block_bytes + 1, n_partitions(docs))
         census = _Census(
             min_count,
             max_words,

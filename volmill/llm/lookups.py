@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from volmill.llm.relay import n_partitions
+
 SALTS_PER_PARTITION = 4
 
 
@@ -13,7 +15,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
 
     The table's row is copied once for each salt under which it is asked for, so a rare key is not copied at all.
     """
-    n_salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = SALTS_PER_PARTITION * n_partitions(rows)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
     answers = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(answers, [*keys, "salt"], how).drop("salt")

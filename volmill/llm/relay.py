@@ -11,22 +11,49 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from volmill.llm.arrays import is_new, sort_order
-from volmill.llm.blocks import grouped
 
 FAN_OUT = 256
+SIZE_BYTES = 8
 PARCELS = "station long, parcel binary"
 
 
+def n_partitions(rows: DataFrame) -> int:
+    """The number of partitions that a shuffle of these rows has."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number from 0, dealing the groups out in turn. Hashing would give some tasks twice their share."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(n_partitions(rows), number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Relay:
-    """The way for records of one ``schema``, which has a column ``address`` with values below ``n_addresses``."""
+    """The way for records of one ``schema``, which has a column ``address`` with values below ``n_addresses``.
+
+    Parcels are compressed with the ``codec``, if any, for records on which Spark's own gains too little.
+    """
 
     schema: pa.Schema
     n_addresses: int
     fan_out: int = FAN_OUT
+    codec: str | None = None
+
+    def _wrapped(self, records: pa.RecordBatch) -> bytes:
+        plain = records.serialize()
+        if self.codec is None:
+            return plain.to_pybytes()
+        return len(plain).to_bytes(SIZE_BYTES) + pa.compress(plain, self.codec, asbytes=True)
+
+    def _unwrapped(self, parcel: bytes) -> pa.RecordBatch:
+        if self.codec is not None:
+            parcel = pa.decompress(parcel[SIZE_BYTES:], int.from_bytes(parcel[:SIZE_BYTES]), self.codec)
+        return pa.ipc.read_record_batch(parcel, self.schema)
 
     def _spans(self) -> list[int]:
         """For each hop, how many addresses the station that it reaches still serves."""
@@ -40,7 +67,7 @@ class Relay:
         starts = np.flatnonzero(is_new(digits[order]))
         typed = records.select(self.schema.names).cast(self.schema)
         batch = pa.record_batch([column.combine_chunks() for column in typed.columns], self.schema)
-        parcels = [batch.take(rows).serialize().to_pybytes() for rows in np.split(order, starts)[1:]]
+        parcels = [self._wrapped(batch.take(rows)) for rows in np.split(order, starts)[1:]]
         stations = digits[order[starts]].astype(np.int64) * span + sender % span
         # Arrow would otherwise sit on all the memory that this block needed, beside what NumPy needs for the next.
         pa.default_memory_pool().release_unused()
@@ -52,7 +79,7 @@ class Relay:
 
     def open(self, parcels: pa.Table) -> pa.Table:
         """The records in rows of ``PARCELS``."""
-        batches = [pa.ipc.read_record_batch(parcel.as_py(), self.schema) for parcel in parcels["parcel"]]
+        batches = [self._unwrapped(parcel.as_py()) for parcel in parcels["parcel"]]
         return pa.Table.from_batches(batches, self.schema).combine_chunks()
 
     def deliver(self, parcels: DataFrame, combine: Callable[[pa.Table], pa.Table] = lambda same: same) -> DataFrame:

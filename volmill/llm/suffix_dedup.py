@@ -10,6 +10,8 @@ about half that length. Equal windows have equal anchors. Neighbouring windows w
 3. Each shard builds the suffix array and the Burrows-Wheeler transform of its fragments, derives common prefixes
    up to the minimum length, and reports the windows that it also has from an earlier document.
 4. The documents drop the bytes under those windows.
+
+A long text goes through all this as overlapping stretches, which are joined again at the end.
 """
 
 from typing import NamedTuple
@@ -33,9 +35,10 @@ from volmill.llm.arrays import (
     sort_order,
     true_runs,
 )
-from volmill.llm.blocks import BLOCK_BYTES, Blocks, corpus_counts, grouped, locate, parcels, senders, sent_by, unpacked
+from volmill.llm.blocks import BLOCK_BYTES, STRETCHES_PER_BLOCK, Blocks, corpus_counts, locate
 from volmill.llm.bwt import earliest_holders
 from volmill.llm.columns import LAST_ID, ids_and_texts
+from volmill.llm.relay import FAN_OUT, PARCELS, grouped
 from volmill.llm.shared_ids import split_by_shared_id
 from volmill.models.batches import lists, structs
 
@@ -43,10 +46,17 @@ MAX_ANCHOR_BYTES = 24
 # Hashing and indexing go through their input in stretches that fit a processor's cache.
 HASHED_AT_ONCE = 1 << 15
 INDEXED_AT_ONCE = 1 << 16
+# Only an anchor with more fragments than this has its identical ones indexed as one.
+CROWDED_FRAGMENTS = 256
 
-FRAGMENTS = "shard long, block long, starts binary, lengths binary, holders binary, tags binary, text binary"
-REPEATS = "block long, starts binary, lengths binary"
-RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, version string"
+REPEATS = pa.schema({"address": pa.uint32(), "start": pa.int32(), "length": pa.int32()})
+FRAGMENTS = pa.unify_schemas(
+    [REPEATS, pa.schema({"block": pa.uint32(), "holder": pa.int64(), "tag": pa.uint32(), "text": pa.binary()})]
+)
+RESULT = (
+    "doc_id long, version string, n_bytes long, own_start long, "
+    "removed array<struct<start: long, end: long>>, kept binary"
+)
 
 
 class Fragments(NamedTuple):
@@ -151,45 +161,40 @@ def _single_windows(fragments: Fragments, data: np.ndarray, window: int) -> Frag
     return Fragments(starts, np.full(len(starts), window), np.repeat(fragments.holders, n_windows), keys)
 
 
-def _spans(address_name: str, addresses: np.ndarray, starts: np.ndarray, lengths: np.ndarray, **more) -> pa.Table:
-    return parcels(address_name, addresses, starts=starts.astype(np.int32), lengths=lengths.astype(np.int32), **more)
-
-
-def _compressed(texts: pa.ChunkedArray) -> pa.Array:
-    """Fragments overlap, so their text is most of the shuffle. Spark's own codec gains little on such short strings."""
-    codec = pa.Codec("zstd")
-    return pa.array([codec.compress(text.as_buffer(), asbytes=True) for text in texts], pa.binary())
-
-
-def _decompressed(shard: pa.Table) -> np.ndarray:
-    codec, sizes = pa.Codec("zstd"), (np.frombuffer(own.as_buffer(), np.int32).sum() for own in shard["lengths"])
-    texts = (codec.decompress(text.as_buffer(), size) for text, size in zip(shard["text"], sizes))
-    return np.frombuffer(b"".join(texts), np.uint8)
-
-
 def _route(block: int, docs: pa.Table, answers: pa.Table, window: int, hot_docs: int, n_shards: int) -> pa.Table:
-    """A block's fragments for the shards. Later copies travel without their text, and are only passed on."""
+    """A block's fragments for the shards. Later copies of a hot one travel without text, and are only passed on."""
     data, fragments = byte_view(docs["text"])[0], _fragments(docs, window)
     n_holders = corpus_counts(fragments.keys, answers, n_shards)
-    ordinary, later = _combine(fragments.where((n_holders > 1) & (n_holders <= hot_docs)), data)
     hot, later_hot = _combine(fragments.where(n_holders > hot_docs), data)
     windows, later_windows = _combine(_single_windows(hot, data, window), data)
 
-    firsts, copies = _joined(ordinary, windows), _joined(later, later_hot, later_windows)
-    contents = {"holders": firsts.holders, "tags": firsts.keys.astype(np.uint32), "text": firsts.text(data)}
-    to_index = _spans("shard", locate(firsts.keys, n_shards) >> 32, firsts.starts, firsts.lengths, **contents)
-    to_index = to_index.drop_columns("text").append_column("text", _compressed(to_index["text"]))
-    to_pass_on = _spans("shard", np.full(len(copies.starts), block), copies.starts, copies.lengths)
-    return pa.concat_tables([to_index, to_pass_on], promote_options="default")
+    sent = _joined(fragments.where((n_holders > 1) & (n_holders <= hot_docs)), windows)
+    contents = {"holder": sent.holders, "tag": sent.keys.astype(np.uint32), "text": sent.text(data)}
+    to_index = {"address": locate(sent.keys, n_shards) >> 32, "start": sent.starts, "length": sent.lengths, **contents}
+    starts, lengths, *_ = _joined(later_hot, later_windows)
+    to_pass_on = {"address": np.full(len(starts), block, np.uint64), "start": starts, "length": lengths}
+    both = pa.concat_tables(map(pa.table, [to_index, to_pass_on]), promote_options="default")
+    return both.append_column("block", pa.array(np.full(both.num_rows, block, np.uint32)))
+
+
+def _stand_ins(texts: pa.Array, tags: np.ndarray) -> np.ndarray:
+    """Which fragment is indexed for each: itself, or under a crowded anchor the first that is identical."""
+    sizes, stand_ins = np.diff(np.flatnonzero(is_new(tags)), append=len(tags)), np.arange(len(tags))
+    crowded = np.flatnonzero(np.repeat(sizes > CROWDED_FRAGMENTS, sizes))
+    _, firsts, which = _distinct(texts.take(crowded), crowded)
+    stand_ins[crowded] = firsts[which]
+    return stand_ins
 
 
 def _window_holders(texts: pa.Array, holders: np.ndarray, tags: np.ndarray, window: int) -> np.ndarray:
-    """The earliest holder of every window of fragments that are sorted by tag. Equal fragments are indexed once."""
-    distinct, earliest, which = _distinct(texts, holders)
-    data, offsets = byte_view(distinct)
+    """The earliest holder of every window of fragments that are sorted by tag."""
+    indexed, which = np.unique(_stand_ins(texts, tags), return_inverse=True)
+    earliest = holders[indexed]
+    np.minimum.at(earliest, which, holders)
+    data, offsets = byte_view(texts.take(indexed))
     lengths = np.diff(offsets)
     tag_starts = which[is_new(tags)]
-    cuts = [*tag_starts[is_new(offsets[tag_starts] // INDEXED_AT_ONCE)], len(distinct)]
+    cuts = [*tag_starts[is_new(offsets[tag_starts] // INDEXED_AT_ONCE)], len(indexed)]
     found = [
         earliest_holders(data[offsets[low] : offsets[high]], lengths[low:high], earliest[low:high], window)
         for low, high in zip(cuts, cuts[1:])
@@ -199,65 +204,99 @@ def _window_holders(texts: pa.Array, holders: np.ndarray, tags: np.ndarray, wind
 
 
 def _repeats(shard: pa.Table, window: int) -> pa.Table:
-    """Tell each block which stretches of its fragments an earlier document holds."""
-    passed_on = shard.filter(shard["text"].is_null()).select(["block", "starts", "lengths"])
+    """Tell each block which spans of its fragments an earlier document holds."""
+    passed_on = shard.filter(shard["text"].is_null()).select(["block", "start", "length"]).rename_columns(REPEATS.names)
     shard = shard.filter(shard["text"].is_valid())
-    tags, lengths = unpacked(shard, "tags", np.uint32), unpacked(shard, "lengths", np.int32)
-    order = sort_order(tags)
-    texts = binary_column(_decompressed(shard), offsets_of(lengths)).take(order)
-    holders, n_windows = unpacked(shard, "holders", np.int64)[order], lengths[order] - window + 1
+    shard = shard.take(sort_order(shard["tag"].to_numpy()))
+    holders, n_windows = shard["holder"].to_numpy(), shard["length"].to_numpy() - window + 1
+    earliest = _window_holders(shard["text"].combine_chunks(), holders, shard["tag"].to_numpy(), window)
 
-    is_repeat = _window_holders(texts, holders, tags[order], window) < np.repeat(holders, n_windows)
     offsets = offsets_of(n_windows)
-    firsts, ends = true_runs(is_repeat, offsets)
+    firsts, ends = true_runs(earliest < np.repeat(holders, n_windows), offsets)
     fragment = np.searchsorted(offsets, firsts, "right") - 1
-    starts = unpacked(shard, "starts", np.int32)[order[fragment]] + firsts - offsets[fragment]
-    blocks = senders(shard, "block", "starts", np.int32)[order[fragment]]
-    return pa.concat_tables([_spans("block", blocks, starts, ends - firsts + window - 1), passed_on])
+    starts = shard["start"].to_numpy()[fragment] + firsts - offsets[fragment]
+    found = pa.table([shard["block"].take(fragment), starts, ends - firsts + window - 1], schema=REPEATS)
+    return pa.concat_tables([found, passed_on])
 
 
-def _cut(docs: pa.Table, repeats: pa.Table) -> pa.Table:
-    """Each document of a block with the spans that it loses and the bytes that it keeps."""
-    docs = _in_order(docs)
-    data, offsets = byte_view(docs["text"])
-    starts, reach = unpacked(repeats, "starts", np.int32), np.zeros(len(data), np.int32)
-    reach[starts] = starts + unpacked(repeats, "lengths", np.int32)
+def _cut(stretches: pa.Table, repeats: pa.Table) -> pa.Table:
+    """Each stretch of a block with the spans that it loses and the bytes that it keeps, among those that it owns."""
+    stretches = _in_order(stretches)
+    data, offsets = byte_view(stretches["text"])
+    starts, reach = repeats["start"].to_numpy(), np.zeros(len(data), np.int32)
+    reach[starts] = starts + repeats["length"].to_numpy()
     is_covered = np.maximum.accumulate(reach) > np.arange(len(data), dtype=np.int32)
 
-    starts, ends = true_runs(is_covered, offsets)
-    doc = np.searchsorted(offsets, starts, "right") - 1
-    removed = lists(doc, structs(start=starts - offsets[doc], end=ends - offsets[doc]), docs.num_rows)
-    kept = binary_column(data[~is_covered], offsets - offsets_of(ends - starts)[np.searchsorted(starts, offsets)])
-    outcome = {"n_bytes": np.diff(offsets), "removed": removed, "kept": kept}
-    return pa.table({"doc_id": docs["doc_id"], **outcome, "version": docs["version"]})
+    own_start, n_before, n_own = (stretches[name].to_numpy() for name in ("own_start", "n_before", "n_own"))
+    thirds = np.column_stack([n_before, n_own, np.diff(offsets) - n_before - n_own])
+    is_own = np.repeat(np.tile([False, True, False], len(thirds)), thirds.ravel())
+    starts, ends = true_runs(is_covered & is_own, offsets)
+    row = np.searchsorted(offsets, starts, "right") - 1
+    shift = (own_start - n_before - offsets[:-1])[row]
+    removed = lists(row, structs(start=starts + shift, end=ends + shift), stretches.num_rows)
+    n_lost = offsets_of(ends - starts)[np.searchsorted(starts, offsets)]
+    kept = binary_column(data[is_own & ~is_covered], offsets_of(n_own) - n_lost)
+    identity = stretches.select(["doc_id", "version", "n_bytes", "own_start"])
+    return identity.append_column("removed", removed).append_column("kept", kept)
+
+
+def _in_stretches(docs: DataFrame, size: int, window: int) -> DataFrame:
+    """Each stretch owns ``n_own`` bytes from ``own_start`` on, and has those on either side that a window can reach."""
+    return (
+        docs.selectExpr("doc_id", "version", "binary(text) AS text", "bigint(octet_length(text)) AS n_bytes")
+        .withColumn("own_start", F.expr(f"explode_outer(sequence(0, greatest(n_bytes - 1, 0), {size}))"))
+        .withColumn("n_before", F.least("own_start", F.lit(window - 1)))
+        .withColumn("n_own", F.expr(f"least(n_bytes - own_start, {size})"))
+        .withColumn("text", F.expr(f"substring(text, own_start - n_before + 1, n_before + n_own + {window - 1})"))
+    )
+
+
+def _rejoined(cut: DataFrame, size: int) -> DataFrame:
+    """Whole documents from their cut stretches. Only long ones are shuffled, and spans that touch become one."""
+    long = cut.where(F.col("n_bytes") > size).groupBy("doc_id", "version", "n_bytes").agg(
+        F.expr("sort_array(flatten(collect_list(removed))) AS spans"),
+        F.expr("listagg(kept) WITHIN GROUP (ORDER BY own_start) AS kept"),
+    )
+    starts, ends = F.array_except("spans.start", "spans.end"), F.array_except("spans.end", "spans.start")
+    whole = long.withColumn("removed", F.arrays_zip(starts.alias("start"), ends.alias("end"))).drop("spans")
+    return cut.where(F.col("n_bytes") <= size).drop("own_start").unionByName(whole)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, hot_docs: int = 20_000, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, hot_docs: int = 20_000, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Cut each byte that lies in a string of ``min_bytes`` which a document with a smaller id also holds.
 
     Returns a row per input row: ``doc_id``, the text's ``n_bytes`` in UTF-8, the longest ``removed`` spans as
     ``start`` and ``end``, and the ``kept`` bytes. These are binary because a cut may fall inside a character.
     Strings are judged on the input and never reach across documents. ``hot_docs``, the number of documents beyond
-    which an anchor is hot, and ``block_bytes`` change how the work is spread, but not the result.
+    which an anchor is hot, ``block_bytes`` and ``fan_out`` change how the work is spread, but not the result.
 
     A null text is empty. Repeats within one document stay, as do those between rows with the same id. Rows without
-    an id come after all others. Rows with the same id and text are cut once, and each gets that result.
+    an id come after all others. Rows with the same id and text are cut once, and each gets that result. A long text
+    is spread over many blocks, and is whole only in the scan and the result, where it takes a few times its size.
     """
     if min(min_bytes, hot_docs) < 1:
         raise ValueError("min_bytes and hot_docs must be at least 1")
-    own, shared = split_by_shared_id(ids_and_texts(docs))
+    (own, shared), size = split_by_shared_id(ids_and_texts(docs)), max(block_bytes // STRETCHES_PER_BLOCK, min_bytes)
     shared = shared.withColumn("version", F.expr("concat_ws(':', string(doc_id), sha2(text, 256))"))
-    blocks = Blocks.of(own.unionByName(shared.distinct(), allowMissingColumns=True), ["doc_id", "version"], block_bytes)
-    n_shards = blocks.count
+    stretches = _in_stretches(own.unionByName(shared.distinct(), allowMissingColumns=True), size, min_bytes)
+    blocks = Blocks.of(stretches, ["doc_id", "version", "own_start"], block_bytes, fan_out)
+    # Fragments overlap, so their text is most of the shuffle.
+    outward, homeward = blocks.relay(FRAGMENTS, "zstd"), blocks.relay(REPEATS)
 
     def route(block: tuple[pa.Scalar, ...], texts: pa.Table, answers: pa.Table) -> pa.Table:
-        routed = _route(block[0].as_py(), _in_order(texts), answers, min_bytes, hot_docs, n_shards)
-        return sent_by(routed, "block", block)
+        routed = _route(block[0].as_py(), _in_order(texts), answers, min_bytes, hot_docs, outward.n_addresses)
+        return outward.send(routed, block[0].as_py())
+
+    def index(shard: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+        return homeward.send(_repeats(outward.open(parcels), min_bytes), shard[0].as_py())
 
     anchor_counts = blocks.count_keys(lambda texts: _anchors_per_document(texts, min_bytes))
-    fragments = blocks.receive(anchor_counts, route, FRAGMENTS)
-    repeats = grouped(fragments, "shard").applyInArrow(lambda shard: _repeats(shard, min_bytes), REPEATS)
-    cut = blocks.receive(repeats, _cut, RESULT)
-    return cut.where("version IS NULL").unionByName(shared.select("version").join(cut, "version")).drop("version")
+    shards = grouped(outward.deliver(blocks.receive(anchor_counts, route, PARCELS)), "station")
+    repeats = homeward.deliver(shards.applyInArrow(index, PARCELS))
+    cut = blocks.receive(repeats, lambda texts, parcels: _cut(texts, homeward.open(parcels)), RESULT)
+    if blocks.longest >= size:
+        cut = _rejoined(cut, size)
+    results = cut.where("version IS NULL").unionByName(shared.select("version").join(cut, "version"))
+    return results.select("doc_id", "n_bytes", "removed", "kept")
