@@ -5,16 +5,21 @@ confirmed group is broadcast, so its copies are decided where they are read. Wha
 about ``5 / counters`` of the rows, and is shuffled by digest as usual.
 
 Texts are equal when their bytes are; null counts as empty. Of equal texts the row with the largest ``doc_id``
-stays, and a row without an id only if no other has one. Repeated rows all count, and one of them stays.
+stays, and a row without an id only if no other has one. Repeated rows all count, and one of them stays. A long
+text is hashed in the scan, which takes a few times its size.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from volmill.llm.columns import text_or_empty, unwrap, wrapped
+from volmill.llm.relay import n_partitions
 from volmill.sources.scratch import materialize
 
 COUNTERS = 4096
+# With this many per shuffle partition, no group that the summary misses is larger than an average partition.
+COUNTERS_PER_PARTITION = 5
+MAX_COUNTERS = 1_000_000
 MIN_HEAVY_COPIES = 16
 SUMMARIES_PER_MERGE = 512
 
@@ -40,9 +45,13 @@ def _frequent_keys(digests: DataFrame, counters: int, min_copies: int) -> DataFr
 
 
 def heavy_hitters(
-    digests: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES, merit: str = "doc_id"
+    digests: DataFrame, counters: int | None = None, min_copies: int = MIN_HEAVY_COPIES, merit: str = "doc_id"
 ) -> DataFrame:
-    """At most ``counters`` frequent digests, each with its exact ``heavy_size`` and greatest merit, the ``winner``."""
+    """At most ``counters`` frequent digests, each with its exact ``heavy_size`` and greatest merit, the ``winner``.
+
+    By default their number grows with the shuffle partitions, up to the most that Spark's summary can hold.
+    """
+    counters = counters or min(max(COUNTERS, COUNTERS_PER_PARTITION * n_partitions(digests)), MAX_COUNTERS)
     candidates = F.broadcast(_frequent_keys(digests, counters, min_copies))
     return (
         digests.join(candidates, F.xxhash64("text_sha256") == F.col("item"), "left_semi")
@@ -63,7 +72,7 @@ def _largest_id_first() -> WindowSpec:
     return Window.partitionBy("text_sha256").orderBy(F.desc_nulls_last("doc_id"))
 
 
-def mark_copies(docs: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:
+def mark_copies(docs: DataFrame, counters: int | None = None, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:
     """One row per input row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are read once and never shuffled. A stored serial number breaks ties, so only one row of a frequent text
@@ -83,7 +92,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS, min_copies: int = MIN
     return shuffled.union(losers.select("doc_id", "winner.doc_id", "heavy_size", F.lit(False), "text_sha256"))
 
 
-def drop_copies(docs: DataFrame, counters: int = COUNTERS, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:
+def drop_copies(docs: DataFrame, counters: int | None = None, min_copies: int = MIN_HEAVY_COPIES) -> DataFrame:
     """The documents that stay, with all their columns. Copies of a frequent text go before the shuffle."""
     winners = heavy_hitters(materialize(_digests(docs)), counters, min_copies)
     _, rest = _split(_digests(docs, wrapped()), winners)

@@ -244,7 +244,8 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, n_words: int = 5
     documents of ordinary length in a region or part that a task joins whole; it does not change the result.
 
     A null text or one without words has no shingles and links with nothing. Rows with the same id are one
-    document with the greatest of their texts, and rows without an id are left out.
+    document with the greatest of their texts, and rows without an id are left out. A long text is shingled whole by
+    one task, which takes about 30 times its size.
     """
     if not 0 < threshold <= 1 or min(n_words, capacity) < 1:
         raise ValueError("threshold must lie in (0, 1], and n_words and capacity be at least 1")
@@ -258,11 +259,15 @@ def jaccard_components(docs: DataFrame, threshold: float = 0.8, n_words: int = 5
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, n_words: int = 5) -> DataFrame:
-    """One whole row for the smallest id of each component. Rows without an id are in none, and all stay."""
+    """One whole row for the smallest id of each component, that with the greatest text and then source.
+
+    Rows without an id are in no component, and all stay.
+    """
     firsts = jaccard_components(docs, threshold, n_words).where("doc_id = component_id")
     rows = docs.select(wrapped(), F.col("doc_id").cast("long"))
     own, shared = split_by_shared_id(rows.where("doc_id IS NOT NULL"))
-    greatest_first = Window.partitionBy("doc_id").orderBy(F.desc("row.text"))
+    merits = [F.desc(f"row.{name}") for name in ("text", "source") if name in docs.columns]
+    greatest_first = Window.partitionBy("doc_id").orderBy(merits)
     greatest = shared.withColumn("rank", F.row_number().over(greatest_first)).where("rank = 1").drop("rank")
     kept = own.union(greatest).join(firsts, "doc_id", "left_semi")
     return unwrap(kept.select("row").union(rows.where("doc_id IS NULL").select("row")))

@@ -215,7 +215,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20)
 
     Blank lines stay, as do null and empty texts, and a document that loses every line becomes empty. Documents
     without an id come last, and different texts with one id are ordered by a hash. Rows with the same id and text
-    are one document and get the same result.
+    are one document and get the same result. A long text is split and rejoined by one task, so it must fit into an
+    executor's heap several times over.
     """
     if not 0 <= max_edits < min_fuzzy_chars:
         raise ValueError("max_edits must be at least 0 and less than min_fuzzy_chars")

@@ -181,7 +181,8 @@ def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, th
     The score depends on the text alone, so repeated rows and rows without an id are scored like any other. A null
     text or one without words scores 0. A text that resembles no example gets the share of good examples, and 1 if
     there are none at all, so that a filter without evidence removes nothing. Of examples that tie for the last
-    neighbour, the same ones are always taken.
+    neighbour, the same ones are always taken. A long text is read whole by one task, which takes some tens of times its
+    size.
     """
     scored = docs.select(wrapped(), quality_score(docs.sparkSession, model, neighbours).alias("score"))
     return unwrap(scored, score=F.col("score"), predicted=(F.col("score") >= threshold).cast("int"))
