@@ -9,7 +9,7 @@ import pytest
 from tests.builders import bar, both_legs, numbered, spoil_unnoticed, write_parquet
 from tests.support import data_files, stopped_at, values
 from volmill import schemas
-from volmill.plans import nightly, realized_vol
+from volmill.plans import curve_build, nightly, realized_vol
 
 FIRST, SECOND = date(2024, 1, 30), date(2024, 1, 31)
 
@@ -69,4 +69,6 @@ def test_a_replaced_file_takes_back_the_curves_that_it_no_longer_holds(warehouse
     deliver(warehouse, "quotes", both_legs() + both_legs(c_date=FIRST))
     assert values(nightly.nightly_update(warehouse, FIRST), "c_date") == [FIRST]
     deliver(warehouse, "quotes", both_legs(iv=0.5))
+    with stopped_at(curve_build, "update_curves", after=True):
+        nightly.nightly_update(warehouse, SECOND)
     assert values(nightly.nightly_update(warehouse, SECOND), "c_date", "iv") == [(date(2024, 1, 2), 0.5)]

@@ -51,10 +51,11 @@ def _series_of(atm: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _curves_once_in(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
-    """The stored curves within the ranges that these files had, before they were replaced."""
+    """What is stored within the ranges that these files had before they were replaced, in the tables revised last."""
     first, last, low, high = entries.agg(F.min("min_d"), F.max("max_d"), F.min("min_id"), F.max("max_id")).first()
-    atm = curve_build.read_curated(warehouse, "atm", range(first.year, last.year + 1) if first else range(0))
-    return atm.where(F.col("c_date").between(first, last) & F.col("stocks_id").between(low, high))
+    years = range(first.year, last.year + 1) if first else range(0)
+    stored = stack([curve_build.read_curated(warehouse, "curve_headers", years), _daily_series(warehouse).read()])
+    return stored.where(F.col("c_date").between(first, last) & F.col("stocks_id").between(low, high))
 
 
 def _revise(warehouse: Warehouse, quotes: DataFrame, touched: DataFrame) -> None:
