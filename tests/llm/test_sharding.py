@@ -43,6 +43,12 @@ def test_every_odd_row_gets_a_slot_of_its_own(spark):
     assert rows_of(sharded, "row_number", "doc_id")[-1] == (6, None)
 
 
+def test_rows_that_differ_only_in_their_source_keep_their_slots_in_any_order(spark):
+    rows = [(1, "same", f"source {i}") for i in range(12)]
+    forward, backward = (rows_of(assign_shards(documents(spark, own), 3), "*") for own in (rows, rows[::-1]))
+    assert forward == backward
+
+
 def test_written_files_hold_each_shard_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, [(i, str(i)) for i in range(100)]), 4), str(tmp_path / "out"))
     for shard in range(4):

@@ -71,5 +71,6 @@ def test_a_hot_id_enters_the_jaccard_join_as_its_greatest_text(spark, returned_b
 
 
 def test_one_whole_row_of_a_hot_id_stays(spark):
-    docs = documents(spark, ORDINARY + [(500, f"text {i:02d}", f"source {i}") for i in range(50)])
+    tied = [(500, "text 49", f"lesser source {i}") for i in range(9)]
+    docs = documents(spark, ORDINARY + [(500, f"text {i:02d}", f"source {i}") for i in range(50)] + tied)
     assert rows_of(drop_near_copies(docs).where("doc_id = 500"), "text", "source") == [("text 49", "source 49")]
