@@ -16,14 +16,15 @@ def suffix_array(text: np.ndarray, remaining: np.ndarray) -> np.ndarray:
     suffixes, rank = np.arange(len(text)), np.empty(len(text), np.int64)
     known = np.minimum(remaining, FIRST_DEPTH)
     keys = ((lanes(text) & LOW_BYTES[known]).byteswap() >> (61 - 8 * FIRST_DEPTH)).view(np.int64) | known
-    tied, depth = np.arange(len(text)), FIRST_DEPTH
+    tied, members, depth = suffixes.copy(), suffixes.copy(), FIRST_DEPTH
     while len(tied):
         order = sort_order(keys)
-        suffixes[tied] = members = suffixes[tied][order]
-        is_head = is_new(keys[order]) | (remaining[members] < depth)
-        rank[members] = np.maximum.accumulate(np.where(is_head, tied, 0))
-        tied = tied[~(is_head & np.append(is_head[1:], True))]
-        keys = rank[suffixes[tied]] * len(text) + rank[suffixes[tied] + depth]
+        suffixes[tied] = members = members.take(order)
+        is_head = is_new(keys.take(order)) | (remaining < depth).take(members)
+        rank[members] = own = np.maximum.accumulate(tied * is_head)
+        still = np.flatnonzero(~(is_head & np.append(is_head[1:], True)))
+        tied, members = tied.take(still), members.take(still)
+        keys = own.take(still) * len(text) + rank[depth:].take(members)
         depth *= 2
     return suffixes
 
@@ -38,7 +39,7 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     stops at ``limit``, and the boundaries that it has not reached lie within repeats of at least that length.
     """
     size = len(transform)
-    by_symbol = np.argsort(transform, kind="stable").astype(np.int32)
+    by_symbol = np.argsort(transform, kind="stable")
     symbols = transform[by_symbol]
     opens = is_new(symbols) | (symbols == 0)
     closes = np.append(opens[1:], True)
@@ -52,16 +53,19 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     shared[[0, size]] = 0
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     for length in range(limit):
-        is_first = shared[ends] == limit
-        starts, ends = starts[is_first], ends[is_first]
+        is_first = shared.take(ends) == limit
+        starts, ends = starts.compress(is_first), ends.compress(is_first)
         if not len(ends):
             break
-        shared[ends] = length
+        shared.put(ends, length)
         # The first and the last row of a symbol in an interval bound the interval that it extends to.
-        widths = ends - starts
-        rows = ranges(starts, widths)
-        starts = np.sort(longer[rows[before[rows] < np.repeat(starts, widths)]])
-        ends = np.sort(longer[rows[after[rows] >= np.repeat(ends, widths)]]) + 1
+        offsets = np.cumsum(ends - starts)
+        interval = np.cumsum(np.bincount(offsets))[:-1]
+        row_starts, row_ends = starts.take(interval), ends.take(interval)
+        rows = (ends - offsets).take(interval) + np.arange(len(interval))
+        extended = longer.take(rows)
+        starts = np.sort(extended.compress(before.take(rows) < row_starts))
+        ends = np.sort(extended.compress(after.take(rows) >= row_ends)) + 1
     return shared[:size]
 
 
