@@ -42,10 +42,9 @@ def test_headers_take_one_scan_and_no_join_or_window(quotes, explain):
     assert "option_symbol" not in text
 
 
-def test_all_intervals_share_one_scan_and_two_shuffles(bars, explain):
+def test_all_intervals_share_one_scan_and_one_shuffle(bars, explain):
     steps, text = explain(realized_vol(bars))
-    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 2)
-    assert steps[steps.index("Exchange") - 1] == "SortAggregate"
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 1)
     assert "Exchange" not in steps[steps.index("Generate") :]
     assert "ReadSchema: struct<ticker:string,window_start:bigint,close:double>" in text
 

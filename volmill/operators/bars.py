@@ -140,8 +140,8 @@ def bucket_closes(
     sessions: Sequence[Session] = (ANCHORED_SESSION,),
     intervals: Sequence[int] = SAMPLING_INTERVALS,
 ) -> DataFrame:
-    """The ``closing_bars`` of normalized bars in any layout and number, which collapse to minutes first."""
-    return closing_bars(minute_closes(bars, sessions), sessions, intervals)
+    """The ``closing_bars`` of normalized bars in any layout and number."""
+    return closing_bars(gather_sessions(bars, sessions), sessions, intervals)
 
 
 def log_returns(closes: DataFrame) -> DataFrame:

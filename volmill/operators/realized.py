@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from volmill.functions.numeric import log_return, square
 from volmill.functions.time import ANCHORED_SESSION, CLOCK_SESSION, CLOCK_SESSION_WITH_CLOSE, Session, whole_div
-from volmill.operators.bars import SAMPLING_INTERVALS, bucket_returns, closing_bars, log_returns, minute_closes
+from volmill.operators.bars import SAMPLING_INTERVALS, bucket_returns, closing_bars, gather_sessions, log_returns
 from volmill.operators.dedup import stack
 from volmill.schemas import REALIZED_VOL, SYMBOL_DAY
 from volmill.sources.scratch import materialize
@@ -109,8 +109,8 @@ def vol_of_closes(
 def realized_vol(
     bars: DataFrame, profile: Profile = ANCHORED_MEAN, intervals: Sequence[int] = SAMPLING_INTERVALS
 ) -> DataFrame:
-    """Realized volatility of normalized bars in any layout and number, from a single scan."""
-    return vol_of_closes(minute_closes(bars, [profile.session]), profile, intervals)
+    """Realized volatility of normalized bars in any layout and number."""
+    return vol_of_closes(gather_sessions(bars, [profile.session]), profile, intervals)
 
 
 def vol_by_profile(closes: DataFrame, intervals: Sequence[int] = SAMPLING_INTERVALS) -> DataFrame:
@@ -135,7 +135,7 @@ def overnight_returns(bars: DataFrame) -> DataFrame:
 def volatility_signature(bars: DataFrame) -> DataFrame:
     """Each symbol's mean annualized volatility by definition and interval, from one pass over the bars."""
     means = (
-        vol_by_profile(minute_closes(bars, SESSIONS))
+        vol_by_profile(gather_sessions(bars, SESSIONS))
         .where("sigma_annualized IS NOT NULL")
         .groupBy("symbol", "profile", "k")
         .agg(F.count("*").alias("n_days"), F.avg("sigma_annualized").alias("mean_sigma"))

@@ -3,6 +3,7 @@
 Two small tables stand in for the past: the sums of every session, and each symbol's last close so far.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection
 from datetime import date
 
@@ -63,15 +64,14 @@ class OvernightTables:
         """
         with Scratch(self.spark) as scratch:
             sums = scratch.table(sums)
-            if not (days := distinct_days(sums, "trade_date")):
+            if not (days := sorted(distinct_days(sums, "trade_date"))):
                 return
             symbols = scratch.table(stack([sums, self.sums.read(days)]).select("symbol").distinct())
             self.sums.replace(sums)
-            series = self._carry_from(min(days), scratch)
+            series = self._carry_from(days[0], scratch)
             nights = with_overnight_return(series.join(symbols, "symbol", "left_semi")).where("k IS NOT NULL")
-            began = F.coalesce("previous_date", F.lit(min(days)))
-            is_reached = F.exists(F.lit(days), lambda day: day.between(began, F.col("trade_date")))
-            stale = distinct_days(nights.where(is_reached), "trade_date")
+            spans = nights.groupBy("trade_date").agg(F.min(F.coalesce("previous_date", F.lit(days[0])))).collect()
+            stale = [day for day, began in spans if bisect_left(days, began) < bisect_right(days, day)]
             self.results.replace(daily_statistics(series, self.profile).where(F.col("trade_date").isin(stale)))
 
     def amend(self, sums: DataFrame, scope: DataFrame, days: Collection[date]) -> None:

@@ -14,7 +14,7 @@ from volmill.sources import files
 from volmill.sources.quote_files import KNOWN_COLUMNS
 from volmill.sources.quote_inventory import CHANGES, QuoteInventory
 from volmill.sources.quote_paths import position_seq
-from volmill.sources.scratch import Scratch
+from volmill.sources.scratch import Scratch, materialize
 from volmill.sources.tables import COMPRESSION, write_folders, write_table
 from volmill.sources.warehouse import Warehouse
 
@@ -70,8 +70,9 @@ def pull_responses(
         write_folders(kept, path, "overwrite", ["symbol"], ["response_id", "item_no"], **options)
 
         # Spark gives the folders of an empty and of a missing symbol one name, and only the first can be asked for.
-        landed = spark.read.schema(kept.schema).parquet(path).fillna({"symbol": ""}).select(*kept.columns)
-        asked = parsed.groupBy("symbol").agg(F.expr("IF(count(item_no) > 0, 'OK', 'SKIP') AS status"))
+        stored = spark.read.schema(kept.schema).parquet(path).fillna({"symbol": ""})
+        asked = materialize(parsed.groupBy("symbol").agg(F.expr("IF(count(item_no) > 0, 'OK', 'SKIP') AS status")))
+        landed = stored.join(asked.where("status = 'OK'"), "symbol", "left_semi").select(*kept.columns)
         report = asked.join(landed.groupBy("symbol").agg(F.count("*").alias("nrows")), "symbol", "left").fillna(0)
         write_outcomes(report, warehouse.path("reports", "pulls"), name, ("OK", "SKIP"), rows=F.sum("nrows"))
     curve_build.build_curves(warehouse, quotes=None if curve_build.has_raw_quotes(warehouse) else landed)
