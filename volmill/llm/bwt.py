@@ -6,7 +6,17 @@ position, so no common prefix reaches from one fragment into the next.
 
 import numpy as np
 
-from volmill.llm.arrays import LOW_BYTES, is_new, lanes, offsets_of, ranges, sort_order
+from volmill.llm.arrays import (
+    LOW_BYTES,
+    binary_column,
+    byte_view,
+    is_new,
+    lanes,
+    offsets_of,
+    owners,
+    ranges,
+    sort_order,
+)
 
 FIRST_DEPTH = 5
 
@@ -69,16 +79,31 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     return shared[:size]
 
 
-def earliest_holders(data: np.ndarray, lengths: np.ndarray, holders: np.ndarray, window: int) -> np.ndarray:
-    """For each ``window`` bytes of each fragment, the smallest holder among the fragments that contain them."""
-    offsets = offsets_of(lengths + 1)
+def _terminated(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fragments with their terminators, and the bytes that remain from each position to its own."""
     text = np.insert(data, np.cumsum(lengths), 0)
-    remaining = np.repeat(offsets[1:] - 1, lengths + 1) - np.arange(len(text))
+    return text, np.repeat(np.cumsum(lengths + 1) - 1, lengths + 1) - np.arange(len(text))
+
+
+def _sorted_suffixes(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A suffix array in which identical fragments have neighbouring terminators, so that only one needs sorting."""
+    encoded = binary_column(data, offsets_of(lengths)).dictionary_encode()
+    which, (distinct, offsets) = encoded.indices.to_numpy(), byte_view(encoded.dictionary)
+    text, remaining = _terminated(distinct, np.diff(offsets))
     suffixes = suffix_array(text, remaining)
+    fragment, n_copies = owners(np.diff(offsets) + 1).take(suffixes), np.bincount(which)
+    terminators, repeats = (np.cumsum(lengths + 1) - 1).take(sort_order(which)), n_copies.take(fragment)
+    copies = ranges(offsets_of(n_copies).take(fragment), repeats)
+    return terminators.take(copies) - np.repeat(remaining.take(suffixes), repeats)
+
+
+def earliest_holders(data: np.ndarray, lengths: np.ndarray, holders: np.ndarray, window: int) -> np.ndarray:
+    """For each ``window`` bytes of each fragment, the smallest holder among the fragments that contain them."""
+    (text, remaining), suffixes = _terminated(data, lengths), _sorted_suffixes(data, lengths)
     transform = np.where(remaining > 0, text.astype(np.uint16) + 1, 0)[suffixes - 1]
 
     opens_group = common_prefixes(transform, window) < window
     earliest = np.repeat(holders, lengths + 1)
     by_group = np.minimum.reduceat(earliest[suffixes], np.flatnonzero(opens_group))
     earliest[suffixes] = by_group[np.cumsum(opens_group) - 1]
-    return earliest[ranges(offsets[:-1], lengths - window + 1)]
+    return earliest[ranges(offsets_of(lengths + 1)[:-1], lengths - window + 1)]
