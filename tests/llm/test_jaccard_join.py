@@ -6,11 +6,17 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.brute_force import components, shingle_components
-from tests.llm.corpora import documents, prose, rows_of, with_clashing_columns, words
-from volmill.llm.jaccard_join import drop_near_copies, jaccard_components
+from tests.llm.corpora import documents, prose, rows_of, table, with_clashing_columns, words
+from volmill.llm import jaccard_join
+from volmill.llm.jaccard_join import TILE, drop_near_copies, jaccard_components
+from volmill.llm.passage_groups import passage_groups
 from volmill.llm.voronoi import Sets, join_region, regions, spread_out
+from volmill.sources.scratch import Scratch
+
+THRESHOLD = Fraction(4, 5)
 
 
 def corpus():
@@ -28,6 +34,39 @@ def corpus():
     return list(zip(rng.sample(range(-100, 10_000), len(texts)), texts))
 
 
+def stock_corpus(n_docs, n_stock=60):
+    """Documents of five stock paragraphs each, so that many pairs share one and few link."""
+    rng, stock = random.Random(7), [prose(1000 + i, 40) for i in range(n_stock)]
+    return [(doc_id, "\n".join(rng.sample(stock, 5))) for doc_id in range(n_docs)]
+
+
+def stock_sets(seed, n_sets, n_stock):
+    """Sets made of runs of numbers, with a few numbers missing, and the pairs of them that link."""
+    rng = random.Random(seed)
+    stock = [range(100 * i, 100 * i + rng.randint(5, 40)) for i in range(n_stock)]
+    runs = (rng.sample(stock, rng.randint(4, 6)) for _ in range(n_sets))
+    plain = [{number for run in own for number in run if rng.random() > 0.002} for own in runs]
+    pairs = combinations(enumerate(plain), 2)
+    return plain, [(a, b) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)]
+
+
+def as_hashes(numbers):
+    return np.array(list(numbers), np.uint64).tobytes()
+
+
+@pytest.fixture
+def comparisons(monkeypatch):
+    """The numbers of pairs of whole sets that this process compares."""
+    counts, overlaps = [], Sets.overlaps
+
+    def counting(sets, pivots, rows):
+        counts.append(len(pivots) * len(rows))
+        return overlaps(sets, pivots, rows)
+
+    monkeypatch.setattr(Sets, "overlaps", counting)
+    return counts
+
+
 @pytest.mark.parametrize("percent, n_words, capacity", [(80, 5, 256), (80, 5, 12), (50, 2, 40)])
 def test_components_agree_with_comparing_all_pairs(spark, percent, n_words, capacity):
     found = jaccard_components(documents(spark, corpus()), percent / 100, n_words, capacity)
@@ -49,6 +88,50 @@ def test_windows_keep_every_close_pair_together(seed):
     assert dict(enumerate(join_region(sets, threshold))) == components(range(300), links)
 
 
+@pytest.mark.parametrize("n_stock", [12, 30, 60])
+def test_pivots_rule_out_most_pairs_and_no_link(comparisons, n_stock):
+    plain, links = stock_sets(n_stock, 500, n_stock)
+    found = join_region(Sets.of([*map(len, plain)], [*map(as_hashes, plain)]), THRESHOLD)
+    assert dict(enumerate(found)) == components(range(500), links)
+    assert sum(comparisons) < 500 * 499 / 2 * (0.5 if n_stock == 12 else 0.1)
+
+
+def test_every_link_meets_whole_in_a_passage_group(spark):
+    plain, links = stock_sets(1, 400, 14)
+    rows = [(0, doc_id, len(own), as_hashes(own)) for doc_id, own in enumerate(plain)]
+    members, placed = table(spark, rows, "region long, doc_id long, n_shingles long, shared binary"), {}
+    with Scratch(spark) as scratch:
+        for row in passage_groups(members, THRESHOLD, scratch).collect():
+            placed.setdefault(row.doc_id, {})[row.passage_group] = set(np.frombuffer(row.shared, np.uint64).tolist())
+    assert len(links) > 100
+    for a, b in links:
+        assert plain[a] & plain[b] in [placed[a][group] & placed[b][group] for group in placed[a].keys() & placed[b]]
+
+
+def test_stock_paragraphs_agree_with_comparing_all_pairs(spark):
+    rows = stock_corpus(600, n_stock=16)
+    rows += [(1000 + doc_id, text.split(" ", 30 + doc_id % 20)[-1]) for doc_id, text in rows[:100]]
+    assert rows_of(jaccard_components(documents(spark, rows), capacity=16), "*") == shingle_components(rows)
+
+
+def test_work_on_stock_paragraphs_grows_in_proportion(spark, monkeypatch, comparisons):
+    join_tiles, work = jaccard_join._join_tiles, []
+
+    def measuring(tiles, threshold):
+        comparisons.clear()
+        by_tile = tiles.groupBy(TILE).agg(F.collect_list(F.struct("doc_id", "n_shingles", "shared")))
+        for *_, members in by_tile.collect():
+            _, sizes, hashes = zip(*sorted(members))
+            join_region(Sets.of(sizes, hashes), threshold)
+        work.append(np.array([tiles.count(), sum(comparisons)]))
+        return join_tiles(tiles, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", measuring)
+    for n_docs in (2000, 4000):
+        jaccard_components(documents(spark, stock_corpus(n_docs)))
+    assert (work[1] <= 2.5 * work[0]).all(), work
+
+
 def test_threshold_case_white_space_and_odd_rows(spark):
     letters, long = "a b c d e f g h i", prose(1, 100_000)
     rows = [

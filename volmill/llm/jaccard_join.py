@@ -6,8 +6,10 @@ first regions therefore come from a filter that loses no link, and pivots take o
 1. Shingles are counted across the corpus. A document with too many of its own links with nothing.
 2. Linked documents share one of their rarest shingles. Those that such shingles connect form the first regions.
 3. A large region is split among Voronoi cells around pivots, with windows that copy documents near a boundary,
-   and so on recursively. One that no longer shrinks is dense, and is covered by tiles of two parts each.
-4. Each small region or tile is joined in one task, by the same recursive split.
+   and so on recursively.
+4. A large region that pivots do not shrink is regrouped by shared passages, and pivots go on in each group. Only
+   where that would cost more is it covered by tiles of two parts each.
+5. Each small region or tile is joined in one task, by the same recursive split.
 
 Every link is decided by comparing two whole sets. Shingles are represented by 64-bit hashes.
 """
@@ -27,8 +29,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from volmill.llm.arrays import GOLDEN, byte_view, is_new, mix, offsets_of, ranges, slices, split_words
 from volmill.llm.blocks import Blocks, corpus_counts
 from volmill.llm.columns import LAST_ID, ids_and_texts, unwrap, wrapped
+from volmill.llm.passage_groups import passage_groups
 from volmill.llm.shared_ids import split_by_shared_id
-from volmill.llm.voronoi import PIVOTS_PER_SPLIT, Sets, join_region, regions, spread_out
+from volmill.llm.voronoi import MIN_SHRINKAGE, PIVOTS_PER_SPLIT, Sets, join_region, regions, spread_out
 from volmill.models.batches import lists
 from volmill.operators.components import connected_components
 from volmill.sources.scratch import Scratch, materialize
@@ -36,8 +39,8 @@ from volmill.sources.scratch import Scratch, materialize
 SLICE_BYTES = 1 << 18
 # A document's load is one for each started lot of this many shingles.
 SHINGLES_PER_LOAD = 4096
-# A region is split again only if it has at most this part of its parent's load.
-MIN_SHRINKAGE = 0.75
+# Up to this many parts, tiles copy a document so few times that regrouping cannot pay.
+FEW_PARTS = 4
 
 SETS = pa.schema(
     {
@@ -134,18 +137,23 @@ def _part(count: Column | int) -> Column:
     return F.pmod(F.xxhash64("region", "doc_id"), F.lit(count))
 
 
-def _region_loads(members: DataFrame, capacity: int) -> DataFrame:
-    """The regions that are not yet known to be connected, and whether each ``is_split`` further."""
+def _loads() -> list[Column]:
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD)
+    return [F.sum(load).alias("load"), F.sum(F.when(~F.col("is_core"), load)).alias("loose_load")]
+
+
+def _region_loads(members: DataFrame, capacity: int) -> DataFrame:
+    """The regions that are not yet known to be connected, and the next ``step`` of each: split, regroup or tile."""
+    step = (
+        F.when(F.col("load").between(capacity + 1, MIN_SHRINKAGE * F.col("parent_load")), "split")
+        .when(F.col("loose_load") > FEW_PARTS * capacity, "regroup")
+        .otherwise("tile")
+    )
     return (
         members.groupBy("region")
-        .agg(
-            F.sum(load).alias("load"),
-            F.sum(F.when(~F.col("is_core"), load)).alias("loose_load"),
-            F.sum(load).between(capacity + 1, MIN_SHRINKAGE * F.min("parent_load")).alias("is_split"),
-            F.count("*").alias("n_members"),
-        )
+        .agg(*_loads(), F.min("parent_load").alias("parent_load"), F.count("*").alias("n_members"))
         .where("loose_load > 0 AND n_members > 1")
+        .select("region", "load", "loose_load", step.alias("step"))
     )
 
 
@@ -196,6 +204,28 @@ def _cells(split: DataFrame) -> DataFrame:
     )
 
 
+def _regroup(members: DataFrame, capacity: int, threshold: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The members of the passage groups that replace their regions, and those of the regions that are better tiled.
+
+    A region is replaced if all of its groups are clearly smaller, and tiling them would take fewer rows in total.
+    """
+    groups, load, loose_load = passage_groups(members, threshold, scratch), F.col("load"), F.col("loose_load")
+    tile_rows = F.greatest(load, loose_load / capacity * (2 * load - loose_load))
+    is_dense = (F.sum(tile_rows) >= F.min("rows_before")) | (F.max(load) > MIN_SHRINKAGE * F.min("load_before"))
+    dense = scratch.table(
+        groups.groupBy("region", "passage_group", load.alias("load_before"), tile_rows.alias("rows_before"))
+        .agg(*_loads())
+        .where("loose_load > 0")
+        .groupBy("region")
+        .agg(is_dense.alias("is_dense"))
+        .where("is_dense")
+    )
+    regrouped = groups.join(dense, "region", "left_anti").select(
+        F.col("passage_group").alias("region"), *MEMBER[1:], "is_core", F.lit(LAST_ID).alias("parent_load")
+    )
+    return regrouped, members.join(dense, "region", "left_semi")
+
+
 def _tiles(members: DataFrame, capacity: int) -> DataFrame:
     """Cut regions into parts and pair them, except core with core. A region within the capacity is one tile."""
     n_loose, n_core = (F.ceil(F.expr(load) / capacity) for load in ("loose_load", "load - loose_load"))
@@ -225,15 +255,22 @@ def _join_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _links(members: DataFrame, capacity: int, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Edges that connect exactly the members that links do."""
-    edges, tiles = [], []
-    while True:
+    edges, tiles, unsettled = [], [], [members]
+    while unsettled:
+        members, unsettled = reduce(DataFrame.unionByName, unsettled), []
         loads = scratch.table(_region_loads(members, capacity))
-        tiles.append(_tiles(members.join(loads.where("NOT is_split"), "region"), capacity))
-        if loads.where("is_split").isEmpty():
-            return reduce(DataFrame.union, edges, _join_tiles(reduce(DataFrame.union, tiles), threshold))
-        split = scratch.table(_split(members.join(loads.where("is_split"), "region"), capacity, threshold))
-        edges.append(_edges(split.withColumn("pivot", F.explode("linked")), "doc_id", "pivot"))
-        members = _cells(split)
+        steps = loads.agg(F.collect_set("step")).first()[0]
+        tiles.append(_tiles(members.join(loads.where("step = 'tile'"), "region"), capacity))
+        if "split" in steps:
+            split = scratch.table(_split(members.join(loads.where("step = 'split'"), "region"), capacity, threshold))
+            edges.append(_edges(split.withColumn("pivot", F.explode("linked")), "doc_id", "pivot"))
+            unsettled.append(_cells(split))
+        if "regroup" in steps:
+            stalled = members.join(loads.where("step = 'regroup'"), "region")
+            regrouped, dense = _regroup(stalled, capacity, threshold, scratch)
+            tiles.append(_tiles(dense, capacity))
+            unsettled.append(regrouped)
+    return reduce(DataFrame.union, edges, _join_tiles(reduce(DataFrame.union, tiles), threshold))
 
 
 def jaccard_components(docs: DataFrame, threshold: float = 0.8, n_words: int = 5, capacity: int = 256) -> DataFrame:

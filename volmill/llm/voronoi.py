@@ -12,6 +12,8 @@ from volmill.llm.arrays import offsets_of, ranges
 PIVOTS_PER_SPLIT = 16
 # Windows are widened by this much, so that rounding cannot lose a pair that lies exactly on the threshold.
 SLACK = 1e-9
+# A split is worth continuing only if it leaves at most this part of the work.
+MIN_SHRINKAGE = 0.75
 
 
 class Sets(NamedTuple):
@@ -27,8 +29,12 @@ class Sets(NamedTuple):
         elements = np.unique(np.frombuffer(b"".join(hashes), np.uint64), return_inverse=True)[1]
         return cls(np.array(sizes), elements, offsets_of([len(listed) // 8 for listed in hashes]))
 
-    def compare(self, pivots: np.ndarray, rows: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-        """The distance of each pivot to each row, and whether they link, which is decided in integers."""
+    def n_shared(self) -> np.ndarray:
+        """How many elements of each set another one of these sets holds too."""
+        return np.add.reduceat((np.bincount(self.elements) > 1)[self.elements], self.offsets[:-1], dtype=np.int64)
+
+    def overlaps(self, pivots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The size of each pivot's intersection with each row."""
         lengths = np.diff(self.offsets)[rows]
         elements, starts = self.elements[ranges(self.offsets[rows], lengths)], offsets_of(lengths)[:-1]
         in_pivot, common = np.zeros(len(self.elements), bool), np.empty((len(pivots), len(rows)), np.int64)
@@ -37,9 +43,19 @@ class Sets(NamedTuple):
             in_pivot[own] = True
             common[i] = np.add.reduceat(in_pivot[elements], starts, dtype=np.int32)
             in_pivot[own] = False
+        return common
+
+    def judge(
+        self, pivots: np.ndarray, rows: np.ndarray, common: np.ndarray, threshold: Fraction
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The distances at these intersection sizes, and whether they make a link, which is decided in integers."""
         union = self.sizes[pivots, None] + self.sizes[rows] - common
         return 1 - common / union, common * threshold.denominator >= union * threshold.numerator
 
+    def compare(self, pivots: np.ndarray, rows: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+        """The distance of each pivot to each row, and whether they link."""
+        return self.judge(pivots, rows, self.overlaps(pivots, rows), threshold)
+
 
 def _reach(radius: float) -> float:
     """How far a cell extends. Unrelated sets are about equally far from all pivots, and would be in every window."""
@@ -68,27 +84,59 @@ def regions(distances: np.ndarray, radius: float) -> np.ndarray:
     return np.vstack([in_window & (cells <= home), home == len(distances)])
 
 
+def _connect(component: np.ndarray, row: int, partners: np.ndarray) -> None:
+    if len(partners):
+        merged = np.append(component[partners], component[row])
+        component[np.isin(component, merged)] = merged.min()
+
+
+def _outside_largest(component: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(component != np.bincount(component, minlength=1).argmax())
+
+
+def _join_by_bounds(
+    sets: Sets, rows: np.ndarray, inside: np.ndarray, outside: np.ndarray, component: np.ndarray, threshold: Fraction
+) -> None:
+    """Connect the rows, comparing only the pairs that no pivot rules out.
+
+    Two sets share no more than the smaller of their parts ``inside`` a pivot, plus the smaller of those ``outside``.
+    This is the triangle inequality with the sizes known, and it also excludes sets whose sizes are too far apart.
+    """
+    is_open = np.ones(len(rows), bool)
+    for i in _outside_largest(component[rows]):
+        is_open[i], own = False, rows[[i]]
+        at_most = (np.minimum(inside, inside[:, [i]]) + np.minimum(outside, outside[:, [i]])).min(axis=0)
+        may_link = sets.judge(own, rows, at_most, threshold)[1][0]
+        candidates = rows[may_link & is_open & (component[rows] != component[own])]
+        if len(candidates):
+            _connect(component, rows[i], candidates[sets.compare(own, candidates, threshold)[1][0]])
+
+
 def join_region(sets: Sets, threshold: Fraction) -> np.ndarray:
     """For each set, the first set that a chain of links connects it with.
 
-    Pivots are compared with their whole region and then leave it. The rest is split around them, unless that
-    would leave more pairs than before, and each part is joined in the same way until it is all connected or used
-    up. Pivots are never taken from a region's largest component, so a large group of copies costs linear time.
+    Pivots are compared with their whole region and then leave it. The rest is split around them, and each part is
+    joined in the same way until it is all connected or used up. Where a split would save few pairs, the pivots rule
+    out single pairs instead. They are never taken from a region's largest component, so a large group of copies
+    costs linear time.
     """
-    radius, component = float(1 - threshold), np.arange(len(sets.sizes))
-    pending = [component.copy()]
+    radius, component, n_shared = float(1 - threshold), np.arange(len(sets.sizes)), sets.n_shared()
+    pending = [np.flatnonzero(n_shared * threshold.denominator >= sets.sizes * threshold.numerator)]
     while pending:
         rows = pending.pop()
-        chosen = np.flatnonzero(component[rows] != np.bincount(component[rows]).argmax())[:PIVOTS_PER_SPLIT]
+        chosen = _outside_largest(component[rows])[:PIVOTS_PER_SPLIT]
         if not len(chosen):
             continue
-        distances, is_linked = sets.compare(rows[chosen], rows, threshold)
+        common = sets.overlaps(rows[chosen], rows)
+        distances, is_linked = sets.judge(rows[chosen], rows, common, threshold)
         for pivot, links in zip(rows[chosen], is_linked):
-            merged = np.append(component[rows[links]], component[pivot])
-            component[np.isin(component, merged)] = merged.min()
+            _connect(component, pivot, rows[links])
         rest = np.delete(rows, chosen)
         to_centres = np.delete(distances[spread_out(distances[:, chosen], radius)], chosen, axis=1)
-        parts = [rest[members] for members in regions(to_centres, radius)]
-        is_cheaper = sum(len(part) ** 2 for part in parts) < len(rest) ** 2
-        pending += [part for part in (parts if is_cheaper else [rest]) if len(part) > 1]
+        parts = [rest[members] for members in regions(to_centres, radius) if members.sum() > 1]
+        if sum(len(part) ** 2 for part in parts) <= MIN_SHRINKAGE * len(rest) ** 2:
+            pending += parts
+        else:
+            inside = np.delete(common, chosen, axis=1)
+            _join_by_bounds(sets, rest, inside, n_shared[rest] - inside, component, threshold)
     return component
