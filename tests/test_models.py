@@ -18,7 +18,7 @@ from volmill.models import anomalies, garch, har, imputation, peers, regimes, ro
 from volmill.operators.pairs import option_pairs
 from volmill.plans import training
 from volmill.schemas import DOUBLE, columns
-from volmill.sources.scratch import materialize
+from volmill.sources.scratch import Scratch, materialize
 from volmill.sources.values import small_table
 
 
@@ -220,3 +220,22 @@ def test_the_search_widens_where_returns_have_no_structure(spark, monkeypatch):
     matrix = np.random.default_rng(4).normal(size=(200, 60))
     found = peers.correlated_peers(returns_of(spark, matrix), block_size=16, n_visits=2).toPandas()
     assert share_of_good_peers(found, matrix) >= 0.9
+
+
+def test_the_audit_notices_sketches_that_mislead(spark, monkeypatch):
+    # The sketches are made worthless on purpose: they see two returns of each month.
+    sketches, first_two = peers._sketches, F.slice("returns", 1, 2)
+    monkeypatch.setattr(peers, "_sketches", lambda months: sketches(months.withColumn("returns", first_two)))
+    matrix = np.random.default_rng(5).normal(size=(150, 60))
+    assert share_of_good_peers(peers.correlated_peers(returns_of(spark, matrix)).toPandas(), matrix) >= 0.9
+
+
+def test_the_audit_knows_true_correlations_also_without_a_common_month(spark, monkeypatch):
+    monkeypatch.setattr(peers, "VISITORS_PER_TASK", 1)
+    moves = [("A", 1, 3.0), ("A", 2, 4.0), ("B", 1, -2.0), ("C", 2, 1.0), ("D", 3, 1.0)]
+    rows = [(symbol, date(2024, month, 5), 0, r) for symbol, month, r in moves]
+    returns = spark.createDataFrame(rows, "symbol string, trade_date date, bucket_ms int, r double")
+    with Scratch(spark) as scratch:
+        exact = peers._sample_correlations(peers._unit_months(returns, scratch), ["A", "B"], 4).collect()
+    expected = {"AB": -0.6, "AC": 0.8, "AD": 0, "BA": -0.6, "BC": 0, "BD": 0}
+    assert {symbol + peer: correlation for symbol, peer, correlation in exact} == pytest.approx(expected)

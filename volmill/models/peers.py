@@ -2,18 +2,18 @@
 
 Every symbol's returns are folded into a sketch of fixed length, and the search sees only those. Sketches are
 clustered and stored in blocks of bounded size. Each symbol visits the blocks of the most promising clusters and
-keeps a fixed number of candidates. An exhaustive search for a sample of sketches audits the outcome, and further
-blocks are visited until the audit passes. Exact correlations are then computed for the candidates alone, month by
-month, so no task and no row ever holds a symbol's whole history.
+keeps some candidates. The true correlations of a sample of symbols with all others audit the outcome. Until the audit
+passes further blocks are visited, and after the last block more candidates are kept, in the end all. Exact correlations
+are computed month by month, so no task and no row ever holds a symbol's whole history.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -32,7 +32,7 @@ VISITORS_PER_TASK = 2048
 # A sketch errs on a cosine by about one over the root of its length. All centres together never exceed 64 MB.
 SKETCH_LENGTH, MAX_CLUSTERS = 2048, 4096
 CANDIDATES_PER_PEER = 8
-# The audit passes if this share of the sample's best candidates is within this distance of the true last one.
+# The audit passes if this share of the sample's peers correlates within this distance of the true last peer.
 AUDIT_SAMPLE, AUDIT_SHARE, AUDIT_SLACK = 256, 0.97, 0.015
 MATCHES = "symbol string, peer string, correlation double"
 
@@ -148,37 +148,69 @@ def _visit(index: _Index, stops: range, count: int, scratch: Scratch) -> DataFra
     return seats.groupBy("block", "copy").applyInArrow(meet, MATCHES)
 
 
-def _true_last_matches(sketches: DataFrame, n_peers: int) -> DataFrame:
-    """For a sample of symbols, how well the last of their true best sketches matches, from one pass over all."""
-    sample = sketches.orderBy(F.xxhash64("symbol", F.lit("audit"))).limit(AUDIT_SAMPLE).toArrow()
+def _sample_correlations(months: DataFrame, sample: list[str], n_symbols: int) -> DataFrame:
+    """The true correlation of each sampled symbol with every other. A task takes one month of one block of symbols."""
+    n_blocks, names = math.ceil(n_symbols / VISITORS_PER_TASK), pa.array(sample)
+
+    def multiply(others: pa.Table, sampled: pa.Table) -> pa.Table:
+        shares = np.zeros((len(names), len(others)))
+        if len(others) and len(sampled):
+            both = pa.concat_tables([sampled.cast(others.schema), others]).combine_chunks().to_batches()[0]
+            row, entries = flatten(both["returns"])
+            slots, column = np.unique(entries["slot"], return_inverse=True)
+            vectors = np.zeros((len(both), len(slots)))
+            vectors[row, column] = entries["r"] / both["norm"].to_numpy()[row]
+            present = pc.index_in(sampled["symbol"], names).to_numpy()
+            shares[present] = vectors[: len(sampled)] @ vectors[len(sampled) :].T
+        symbol, peer = np.indices(shares.shape).reshape(2, -1)
+        return pa.table({"symbol": names.take(symbol), "peer": others["symbol"].take(peer), "share": shares.ravel()})
+
+    blocks = months.withColumn("block", F.pmod(F.hash("symbol"), n_blocks))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    copies = months.where(F.col("symbol").isin(sample)).withColumn("block", every_block)
+    return (
+        blocks.groupBy("month", "block")
+        .cogroup(copies.toDF(*blocks.columns).groupBy("month", "block"))
+        .applyInArrow(multiply, "symbol string, peer string, share double")
+        .where("symbol <> peer")
+        .groupBy("symbol", "peer")
+        .agg(F.sum("share").alias("correlation"))
+    )
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(sample, pa.table(batch), n_peers).to_batches()
 
-    exact = _ranked(sketches.mapInArrow(scan, MATCHES), n_peers)
-    return exact.groupBy("symbol").agg(F.min("correlation").alias("true_last"))
+def _good_pairs(months: DataFrame, sketches: DataFrame, n_symbols: int, n_peers: int, scratch: Scratch) -> DataFrame:
+    """For a sample of symbols, the peers that are among their truly best or nearly as good."""
+    sample = sketches.select("symbol").orderBy(F.xxhash64("symbol", F.lit("audit"))).limit(AUDIT_SAMPLE).collect()
+    exact = scratch.table(_sample_correlations(months, [symbol for (symbol,) in sample], n_symbols))
+    last = _ranked(exact, n_peers).groupBy("symbol").agg(F.min("correlation").alias("true_last"))
+    good = exact.join(F.broadcast(last), "symbol").where(F.col("correlation") >= F.col("true_last") - AUDIT_SLACK)
+    return scratch.table(good.select("symbol", "peer"))
 
 
-def _candidates(sketches: DataFrame, n_peers: int, block_size: int, n_visits: int, scratch: Scratch) -> DataFrame:
-    """At most ``CANDIDATES_PER_PEER`` times ``n_peers`` possible peers per symbol. No block is visited twice."""
+def _candidates(months: DataFrame, n_peers: int, block_size: int, n_visits: int, scratch: Scratch) -> DataFrame:
+    """Each symbol's possible peers: ``CANDIDATES_PER_PEER`` for each that is wanted, or more if the audit needs it."""
+    sketches = scratch.table(_sketches(months))
     found = _ranked(sketches.selectExpr("symbol", "symbol AS peer", "0D AS correlation").limit(0), 0)
     n_symbols, count = sketches.count(), CANDIDATES_PER_PEER * n_peers
     if not (peers_each := min(n_peers, max(n_symbols - 1, 0))):
         return found
-    index, truth = _build_index(sketches, n_symbols, block_size), scratch.table(_true_last_matches(sketches, n_peers))
+    index = _build_index(sketches, n_symbols, block_size)
+    good = _good_pairs(months, sketches, n_symbols, n_peers, scratch)
     stops, n_blocks = range(n_visits), index.n_blocks.sum()
-    while stops.start < n_blocks:
+    while True:
         matches = found.drop("peer_rank").union(_visit(index, stops, count, scratch))
         found = scratch.table(_ranked(matches.dropDuplicates(["symbol", "peer"]), count))
-        best = found.where(F.col("peer_rank") <= n_peers)
-        close = best.join(truth, "symbol").where(F.col("correlation") >= F.col("true_last") - AUDIT_SLACK)
-        share = close.count() / (min(AUDIT_SAMPLE, n_symbols) * peers_each)
+        holding = _ranked(found.join(good, ["symbol", "peer"], "left_semi"), n_peers)
+        share = holding.count() / (min(AUDIT_SAMPLE, n_symbols) * peers_each)
         log.info("After up to %d of %d blocks, %.1f%% of audited peers hold", stops.stop, n_blocks, 100 * share)
-        if share >= AUDIT_SHARE and best.count() == n_symbols * peers_each:
-            break
-        stops = range(stops.stop, 2 * stops.stop)
-    return found
+        if share >= AUDIT_SHARE and found.where(F.col("peer_rank") <= n_peers).count() == n_symbols * peers_each:
+            return found
+        if stops.stop < n_blocks:
+            stops = range(stops.stop, 2 * stops.stop)
+        elif count < n_symbols - 1:
+            stops, count = range(stops.stop), 4 * count
+        else:
+            return found
 
 
 def _correlations(candidates: DataFrame, months: DataFrame) -> DataFrame:
@@ -205,7 +237,9 @@ def correlated_peers(
 
     ``returns`` are bucket returns at one interval. Correlations are exact, and the choice of peers is approximate.
     """
+    if min(block_size, n_visits) < 1:
+        raise ValueError("block_size and n_visits must be at least 1")
     with Scratch(returns.sparkSession) as scratch:
         months = _unit_months(returns, scratch)
-        candidates = _candidates(scratch.table(_sketches(months)), n_peers, block_size, n_visits, scratch)
+        candidates = _candidates(months, n_peers, block_size, n_visits, scratch)
         return materialize(_ranked(_correlations(candidates, months), n_peers))
