@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, prose, rows_of, table, with_clashing_columns, words
+from tests.llm.plain_quality import plain_scores
 from volmill.llm.quality import fit_quality, latent_model, score_quality, term_vectors, vote
 
 LABELS = "doc_id long, quality int"
@@ -40,6 +41,18 @@ def test_examples_are_bounded_and_do_not_depend_on_repeats_or_partitions(spark,
     np.testing.assert_array_equal(again.examples, model.examples)
 
 
+def test_scores_equal_a_plain_version_from_text_to_vote(spark):
+    # Every fourth label is wrong on purpose, so that votes are split and each weight matters.
+    known = [(sample(seed)[0], sample(seed)[1] ^ (seed % 4 == 0)) for seed in range(150)]
+    texts = [sample(seed)[0] for seed in range(500, 540)] + ["x", 'He said: "No (2x)."\r\n\tWhy? a_b ' + "z" * 40]
+    docs = documents(spark, enumerate(text for text, _ in known))
+    labels = table(spark, enumerate(label for _, label in known), LABELS)
+    scored = score_quality(documents(spark, enumerate(texts)), fit_quality(docs, labels))
+    scores = [score for _, score in rows_of(scored, "doc_id", "score")]
+    assert len(set(scores)) > 20
+    assert scores == pytest.approx(list(plain_scores(known, texts)), abs=1e-5)
+
+
 def test_blocked_vote_equals_the_plain_one():
     rng = np.random.default_rng(0)
     terms = term_vectors(pa.array([prose(seed, 20) for seed in range(5000)]))
