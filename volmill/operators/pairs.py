@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.functions.numeric import clamp, finite
+from volmill.operators.gathering import gather_curves
 from volmill.schemas import LEG_KEY, LEGS, PAIRS, STRIKE_KEY
 
 DAYS_PER_YEAR = 365.0
@@ -57,6 +58,7 @@ def _leg_columns() -> dict[str, Column]:
 
 # Why a quote cannot be a leg: the first entry with a null among its columns.
 DEFECTS = {"incomplete": ("iv", "vega", "dte"), "null_key": STRIKE_KEY, "bad_side": ("side",)}
+IS_USABLE = " AND ".join(f"{name} IS NOT NULL" for names in DEFECTS.values() for name in names)
 
 
 def normalize_quotes(quotes: DataFrame, **extra: Column) -> DataFrame:
@@ -65,9 +67,8 @@ def normalize_quotes(quotes: DataFrame, **extra: Column) -> DataFrame:
 
 
 def usable_quotes(quotes: DataFrame, **extra: Column) -> DataFrame:
-    """The normalized quotes that could be a leg, later copies included, with any ``extra`` columns."""
-    required = [name for names in DEFECTS.values() for name in names]
-    return normalize_quotes(quotes, **extra).where(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    """The normalized quotes that could be a leg, later copies included, gathered by curve, with ``extra`` columns."""
+    return gather_curves(normalize_quotes(quotes, **extra)).where(IS_USABLE)
 
 
 def first_legs(quotes: DataFrame) -> DataFrame:

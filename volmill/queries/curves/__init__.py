@@ -158,5 +158,5 @@ def delta_hedged_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_options_to_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every option near the money valued from its curve, with its greeks and how cheap or rich its quote is."""
-    legs = materialize(option_legs(spark, data_dir))
+    legs = option_legs(spark, data_dir)
     return marks.mark_to_curve(legs, materialize(curves.headers_from_pairs(pairs.pair_legs(legs))))
