@@ -2,13 +2,14 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 
 from tests.builders import both_legs, numbered, quote, write_parquet
 from tests.support import assert_same_rows, sql_result
 from volmill import schemas
-from volmill.operators import gathering
+from volmill.operators import gathering, table_checks
 from volmill.queries import all_queries
 from volmill.sources.datasets import table_path
 
@@ -59,3 +60,14 @@ def test_the_copies_of_a_crowded_curve_still_collapse_before_they_move(spark, tm
 def test_gathered_headers_equal_their_sql_statement(spark, odd_dir, as_large):
     as_large()
     assert_same_rows(QUERIES["curve_headers"](spark, odd_dir), sql_result(odd_dir, "curve_headers"))
+
+
+def test_only_strikes_whose_copies_differ_are_counted_by_ranges(spark, tmp_path, as_large):
+    alike, differing = both_legs(dte=800) * 3, both_legs(stocks_id=2) + both_legs(stocks_id=2, iv=9.0)
+    write_parquet(tmp_path / "quotes.parquet", numbered(alike + differing), schemas.DELIVERED_QUOTES)
+    as_large()
+    with mock.patch.object(table_checks, "_joint_passes", wraps=table_checks._joint_passes) as counted:
+        found = table_checks.candidate_breaches(spark.read.parquet(str(tmp_path / "quotes.parquet"))).collect()
+    assert {row.stocks_id for row in counted.call_args.args[0].collect()} == {2}
+    assert {row.n_rows for row in found} == {13}
+    assert {row.rule: row.n_breaches for row in found} == dict(key=11, vega=0, ivol_mid=1, moneyness=0, dte=9)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from volmill.functions.numeric import clamp
@@ -114,7 +114,8 @@ def _joint_passes(versions: DataFrame, gates: Gates) -> DataFrame:
 def candidate_breaches(quotes: DataFrame, gates: Gates = DEFAULT_GATES) -> DataFrame:
     """The breaches that pairs would have if every call copy met every put copy and no gate applied.
 
-    Those pairs are counted and never formed, because their number is the square of a strike's copies.
+    Those pairs are counted and never formed, because their number is the square of a strike's copies. Where the copies
+    of each side agree, all of a strike's pairs fare as its first does.
     """
     legs = usable_quotes(quotes)
     checks = gates.checks()
@@ -123,15 +124,21 @@ def candidate_breaches(quotes: DataFrame, gates: Gates = DEFAULT_GATES) -> DataF
         .select(*STRIKE_KEY, F.expr("n_c * n_p AS n"), *(c.cast("bigint").alias(g) for g, c in checks.items()))
         .where("n > 0")
     )
+    repeated = materialize(strikes.where("n > 1"))
+    # Choosing by curve first leaves gathered legs where they are, so only curves with copies can move again.
     versions = materialize(
-        legs.groupBy(*STRIKE_KEY, "side", "iv", "delta", "s", "dte", F.expr("vega > 0 AS has_vega"))
+        legs.join(materialize(repeated.select(*CURVE_KEY).distinct()), list(CURVE_KEY), "left_semi")
+        .join(repeated, list(STRIKE_KEY), "left_semi")
+        .groupBy(*STRIKE_KEY, "side", "iv", "delta", "s", "dte", F.expr("vega > 0 AS has_vega"))
         .agg(F.count("*").alias("copies"))
-        .join(strikes.where("n > 1"), list(STRIKE_KEY), "left_semi")
+        .withColumn("n_versions", F.count("*").over(Window.partitionBy(*STRIKE_KEY)))
+        .where("n_versions > 2")
     )
+    alike = stack([strikes.where("n = 1"), repeated.join(versions, list(STRIKE_KEY), "left_anti")])
     with_vega = versions.where("has_vega").groupBy(*STRIKE_KEY)
     parts = [
         strikes.selectExpr("n", "1 AS key"),
-        strikes.where("n = 1").select(*checks),
+        alike.selectExpr(*(f"n * {gate} AS {gate}" for gate in checks)),
         with_vega.agg(F.expr("sum(IF(side = 'c', copies, 0)) * sum(IF(side = 'p', copies, 0)) AS vega")),
         _joint_passes(versions, gates),
     ]
