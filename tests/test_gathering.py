@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, sql_result
 from volmill import schemas
 from volmill.operators import gathering, table_checks
 from volmill.queries import all_queries
+from volmill.sources import tables
 from volmill.sources.datasets import table_path
 
 QUERIES = all_queries()
@@ -71,3 +72,11 @@ def test_only_strikes_whose_copies_differ_are_counted_by_ranges(spark, tmp_path,
     assert {row.stocks_id for row in counted.call_args.args[0].collect()} == {2}
     assert {row.n_rows for row in found} == {13}
     assert {row.rule: row.n_breaches for row in found} == dict(key=11, vega=0, ivol_mid=1, moneyness=0, dte=9)
+
+
+def test_streamed_legs_and_pairs_are_stored_without_another_shuffle(spark, odd_dir, as_large):
+    as_large()
+    with mock.patch.object(tables, "write_folders", wraps=tables.write_folders) as rebalanced:
+        pairs = QUERIES["stream_option_pairs"](spark, odd_dir)
+    assert not rebalanced.called
+    assert_same_rows(pairs, sql_result(odd_dir, "stream_option_pairs"))

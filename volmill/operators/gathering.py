@@ -40,3 +40,22 @@ def gather_curves(rows: DataFrame) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, math.ceil(n_rows / TASK_ROWS)), *CURVE_KEY)
+
+
+def gather_by_date(rows: DataFrame, size: int) -> DataFrame:
+    """Whole curves in partitions that follow the date, for rows of about ``size`` stored bytes.
+
+    Each partition holds few days, so what is computed from it can be stored by day without another shuffle.
+    """
+    order = "c_date", "stocks_id", "expiration_date"
+    if size <= TASK_BYTES:
+        return rows.repartitionByRange(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, math.ceil(size / TASK_BYTES)), *order)
+
+
+def is_crowded(rows: DataFrame) -> bool:
+    """Whether a large input has a curve with more rows than one task should get."""
+    if source_bytes(rows) <= TASK_BYTES:
+        return False
+    return not rows.groupBy(*CURVE_KEY).count().where(F.col("count") > TASK_ROWS).isEmpty()

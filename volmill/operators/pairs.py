@@ -1,13 +1,13 @@
 """From raw option quotes to call/put pairs that pass the quality gates."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.functions.numeric import clamp, finite
-from volmill.operators.gathering import gather_curves
+from volmill.operators.gathering import gather_curves, is_crowded
 from volmill.schemas import LEG_KEY, LEGS, PAIRS, STRIKE_KEY
 
 DAYS_PER_YEAR = 365.0
@@ -71,11 +71,22 @@ def usable_quotes(quotes: DataFrame, **extra: Column) -> DataFrame:
     return gather_curves(normalize_quotes(quotes, **extra)).where(IS_USABLE)
 
 
+def _first_values() -> list[Column]:
+    return [F.min("ingest_seq").alias("ingest_seq"), *(F.min_by(name, "ingest_seq").alias(name) for name in LEG_VALUES)]
+
+
 def first_legs(quotes: DataFrame) -> DataFrame:
     """The first usable quote of each curve, strike and side."""
-    first = [F.min_by(name, "ingest_seq").alias(name) for name in LEG_VALUES]
-    legs = usable_quotes(quotes).groupBy(*LEG_KEY).agg(F.min("ingest_seq").alias("ingest_seq"), *first)
-    return legs.select(*LEGS.names)
+    return usable_quotes(quotes).groupBy(*LEG_KEY).agg(*_first_values()).select(*LEGS.names)
+
+
+def unseen_legs(quotes: DataFrame, known: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``first_legs`` that ``known`` lacks. Its keys are gathered by curve with the quotes, which saves a join."""
+    marks = known.select(*LEG_KEY, F.lit(True).alias("is_known"))
+    usable = normalize_quotes(quotes).where(IS_USABLE)
+    both = (first_legs(quotes) if is_crowded(quotes) else usable).unionByName(marks, allowMissingColumns=True)
+    legs = gather(both).groupBy(*LEG_KEY).agg(*_first_values(), F.count("is_known").alias("n_known"))
+    return legs.where("n_known = 0").select(*LEGS.names)
 
 
 def sides_by_strike(legs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streaming jobs over arriving option quotes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,12 @@ from volmill.functions.time import date_of_millis
 from volmill.operators.coverage import load_coverage
 from volmill.operators.curves import headers_from_pairs
 from volmill.operators.dedup import first_unseen
-from volmill.operators.pairs import first_legs, pair_legs
-from volmill.schemas import CURVE_KEY, LEG_KEY, QUOTE_KEY, STRIKE_KEY
+from volmill.operators.gathering import gather_by_date, source_bytes
+from volmill.operators.pairs import first_legs, pair_legs, unseen_legs
+from volmill.schemas import CURVE_KEY, QUOTE_KEY
 from volmill.session import temporary_setting
 from volmill.sources import files
+from volmill.sources.scratch import Scratch
 from volmill.sources.tables import distinct_days, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
@@ -21,6 +25,19 @@ from volmill.streaming.runner import StreamJob, within_reach
 MAX_STATE_STORES = 64
 
 
+def on_curves_of(stored: DataFrame, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored rows of the curves that the batch adds to, nulls being equal.
+
+    Those curves are found from the distinct keys alone. They are usually few even in a large batch, and the stored
+    rows are then picked out at the scan.
+    """
+    stored = within_reach(stored, batch, "stocks_id")
+    if stored.isEmpty():
+        return stored.limit(0)
+    shared = scratch.table(stored.select(*CURVE_KEY).distinct().intersect(batch.select(*CURVE_KEY).distinct()))
+    return stored.join(shared, [stored[name].eqNullSafe(shared[name]) for name in CURVE_KEY], "left_semi")
+
+
 class FirstCopies(StreamJob):
     """Passes on the first copy of each quote. The stored table is itself the memory of what was seen."""
 
@@ -56,12 +73,14 @@ class OptionPairs(StreamJob):
         self.pairs = self._batch_table("pairs", schemas.PAIRS, "c_date")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = distinct_days(batch, "c_date")
-        waiting = within_reach(self.legs.begin(batch_id, days), batch, "stocks_id")
-        arrived = self.legs.add(first_legs(batch).join(waiting, list(LEG_KEY), "left_anti"), batch_id, days)
-        partners = waiting.join(arrived.select(*STRIKE_KEY), list(STRIKE_KEY), "left_semi")
-        self.pairs.begin(batch_id, days)
-        self.pairs.add(pair_legs(arrived.unionByName(partners)), batch_id, days)
+        days, gather = distinct_days(batch, "c_date"), partial(gather_by_date, size=source_bytes(batch))
+        with Scratch(self.spark) as scratch:
+            waiting = on_curves_of(self.legs.begin(batch_id, days), batch, scratch)
+            arrived = self.legs.add(unseen_legs(batch, waiting, gather), batch_id, days, in_date_order=True)
+            legs = arrived.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
+            completed = pair_legs(gather(legs), carry=["is_new"]).where("is_new_c OR is_new_p")
+            self.pairs.begin(batch_id, days)
+            self.pairs.add(completed, batch_id, days, in_date_order=True)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("batch_id")

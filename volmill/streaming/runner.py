@@ -103,10 +103,11 @@ def replay(job: StreamJob, history: DataFrame, arrival: Column, deliveries: int
     delivery = F.coalesce(*earlier, F.lit(deliveries - 1))
 
     waiting, inbox = scratch_folder(spark, "deliveries"), scratch_folder(spark, "inbox")
-    numbered = history.select(*job.input_schema.names, delivery.alias("delivery"))
-    numbered.write.parquet(waiting, mode="append", partitionBy="delivery")
     for number in range(deliveries):
-        if files.exists(spark, f"{waiting}/delivery={number}"):
+        # One partitioned write would have every task sort all the rows that it reads.
+        rows = history.where(delivery == number).select(*job.input_schema.names)
+        if not rows.isEmpty():
+            rows.write.parquet(f"{waiting}/delivery={number}")
             files.move(spark, f"{waiting}/delivery={number}", f"{inbox}/delivery-{number}")
             job.catch_up(inbox)
     return job.result()
