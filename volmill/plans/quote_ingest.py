@@ -19,6 +19,7 @@ from volmill.operators.pulls import Pull, extract_chain, pulled_quotes
 from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
 from volmill.plans.reports import write_outcomes
+from volmill.session import batched_listing
 from volmill.sources import files
 from volmill.sources.file_sets import FileSet, file_path
 from volmill.sources.pull_outputs import PullOutput
@@ -162,8 +163,11 @@ def backfill_version(warehouse: Warehouse, first_year: int, last_year: int) -> s
 
 def backfilled_quotes(warehouse: Warehouse, first_year: int, last_year: int) -> DataFrame:
     """The quotes that the backfill of these years landed, without those of any other pull."""
-    reader = warehouse.spark.read.schema(schemas.QUOTES).option("basePath", warehouse.raw_quotes)
-    return reader.parquet(*(output.path for output in yearly_outputs(warehouse, first_year, last_year).values()))
+    # Left undeclared, the type of ``pull`` would be guessed anew for every symbol's folder.
+    stored = schemas.columns(schemas.QUOTES, pull=schemas.TEXT)
+    reader = warehouse.spark.read.schema(stored).option("basePath", warehouse.raw_quotes)
+    with batched_listing(warehouse.spark):
+        return reader.parquet(*(output.path for output in yearly_outputs(warehouse, first_year, last_year).values()))
 
 
 def backfill_summary(warehouse: Warehouse, tickers: DataFrame, first_year: int, last_year: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from volmill.functions import exactly
 from volmill.operators.pulls import Pull
 from volmill.schemas import QUOTES
+from volmill.session import batched_listing
 from volmill.sources import files
 from volmill.sources.tables import COMPRESSION, overwrite_safely, write_folders
 from volmill.sources.values import small_table
@@ -80,4 +81,5 @@ class PullOutput:
         if not self.is_started():
             return small_table(self.spark, [], self.schema)
         reader = self.spark.read.options(**READ_OPTIONS[self.file_format])
-        return reader.load(self.path, self.file_format, self.schema).select(*map(exactly, self.schema.names))
+        with batched_listing(self.spark):
+            return reader.load(self.path, self.file_format, self.schema).select(*map(exactly, self.schema.names))
