@@ -13,6 +13,7 @@ from volmill.operators import gathering, table_checks
 from volmill.queries import all_queries
 from volmill.sources import tables
 from volmill.sources.datasets import table_path
+from volmill.streaming import quotes as streams
 
 QUERIES = all_queries()
 
@@ -80,3 +81,17 @@ def test_streamed_legs_and_pairs_are_stored_without_another_shuffle(spark, odd_d
         pairs = QUERIES["stream_option_pairs"](spark, odd_dir)
     assert not rebalanced.called
     assert_same_rows(pairs, sql_result(odd_dir, "stream_option_pairs"))
+
+
+def test_streamed_headers_are_fitted_where_their_curve_was_gathered(spark, odd_dir, as_large):
+    def fit(pairs):
+        headers = headers_from_pairs(pairs)
+        moves.extend(keys for keys, _ in shuffles(headers))
+        return headers
+
+    moves, headers_from_pairs = [], streams.headers_from_pairs
+    as_large()
+    with mock.patch.object(streams, "headers_from_pairs", fit):
+        stored = QUERIES["stream_curve_headers"](spark, odd_dir)
+    assert set(moves) == {schemas.CURVE_KEY}
+    assert_same_rows(stored, sql_result(odd_dir, "stream_curve_headers"))

@@ -11,7 +11,7 @@ from volmill.functions.time import date_of_millis
 from volmill.operators.coverage import load_coverage
 from volmill.operators.curves import headers_from_pairs
 from volmill.operators.dedup import first_unseen
-from volmill.operators.gathering import gather_by_date, source_bytes
+from volmill.operators.gathering import gather_by_date, gather_curves, source_bytes
 from volmill.operators.pairs import first_legs, pair_legs, unseen_legs
 from volmill.schemas import CURVE_KEY, QUOTE_KEY
 from volmill.session import temporary_setting
@@ -102,11 +102,12 @@ class CurveHeaders(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "c_date")
-        earlier = within_reach(self.legs.begin(batch_id, days), batch, "stocks_id")
+        earlier = self.legs.begin(batch_id, days)
         arrived = self.legs.add(first_legs(batch), batch_id, days)
         touched = arrived.select(*CURVE_KEY).distinct()
-        legs = arrived.unionByName(earlier.join(touched, list(CURVE_KEY), "left_semi"))
-        self.headers.for_keys_of(arrived).upsert(headers_from_pairs(pair_legs(legs)), touched, days)
+        with Scratch(self.spark) as scratch:
+            legs = gather_curves(arrived.unionByName(on_curves_of(earlier, arrived, scratch)))
+            self.headers.for_keys_of(arrived).upsert(headers_from_pairs(pair_legs(legs)), touched, days)
 
     def result(self) -> DataFrame:
         return self.headers.read()
