@@ -6,10 +6,10 @@ from unittest import mock
 
 import pytest
 
-from tests.builders import both_legs, numbered, quote, write_parquet
+from tests.builders import both_legs, numbered, quote, ticker_list, write_parquet
 from tests.support import assert_same_rows, sql_result
 from volmill import schemas
-from volmill.operators import gathering, table_checks
+from volmill.operators import gathering, pulls, table_checks
 from volmill.queries import all_queries
 from volmill.sources import tables
 from volmill.sources.datasets import table_path
@@ -95,3 +95,12 @@ def test_streamed_headers_are_fitted_where_their_curve_was_gathered(spark, odd_d
         stored = QUERIES["stream_curve_headers"](spark, odd_dir)
     assert set(moves) == {schemas.CURVE_KEY}
     assert_same_rows(stored, sql_result(odd_dir, "stream_curve_headers"))
+
+
+def test_a_pull_drops_copies_within_gathered_curves(spark, chains_dir, as_large):
+    quotes = spark.read.parquet(table_path(chains_dir, "option_quotes"))
+    pull = pulls.Pull(date(2024, 1, 1), date(2024, 12, 31), dte=(0, 520))
+    as_large()
+    pulled = pulls.pulled_quotes(quotes.union(quotes), ticker_list(spark, "AAA"), pull)
+    assert [keys for keys, _ in shuffles(pulled)] == [schemas.CURVE_KEY]
+    assert_same_rows(pulled, quotes)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.operators.calendar import date_chunks
+from volmill.operators.gathering import gather_curves
 from volmill.schemas import QUOTE_KEY
 
 
@@ -71,7 +72,7 @@ def pulled_quotes(quotes: DataFrame, universe: DataFrame, pull: Pull) -> DataFra
     """
     keys = [*QUOTE_KEY, "symbol"]
     firsts = [F.min_by(name, "ingest_seq").alias(name) for name in quotes.columns if name not in keys]
-    return extract_chain(quotes, universe, pull).groupBy(keys).agg(*firsts).select(quotes.columns)
+    return gather_curves(extract_chain(quotes, universe, pull)).groupBy(keys).agg(*firsts).select(quotes.columns)
 
 
 def extraction_grid(universe: DataFrame, pull: Pull, chunk_days: int = 31) -> DataFrame:
