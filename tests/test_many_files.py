@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import both_legs, quote_table, ticker_list
 from volmill.plans import quote_ingest
+from volmill.sources import files, scans
 from volmill.sources.warehouse import Warehouse
 
 SYMBOLS = [f"S{number}" for number in range(40)]
@@ -46,3 +47,12 @@ def test_backfilled_symbols_are_listed_in_a_task_per_core(plain, landed_root):
     quotes, n_tasks = widest_stage(plain, lambda: quote_ingest.backfilled_quotes(warehouse, 2024, 2024))
     assert n_tasks == plain.sparkContext.defaultParallelism
     assert quotes.count() == 2 * len(SYMBOLS)
+
+
+def test_the_raw_folder_is_found_and_opened_in_a_task_per_core(plain, landed_root):
+    raw, cores = Warehouse(plain, landed_root).raw_quotes, plain.sparkContext.defaultParallelism
+    found, n_tasks = widest_stage(plain, lambda: scans.parquet_files(plain, raw))
+    assert (len(found), n_tasks) == (len(SYMBOLS), cores)
+    paths = files.matching(plain, f"{raw}/*/*/*.parquet")
+    quotes, n_tasks = widest_stage(plain, lambda: scans.read_alike(plain, paths))
+    assert (quotes.count(), n_tasks) == (2 * len(SYMBOLS), cores)

@@ -10,6 +10,7 @@ from volmill.operators.responses import kept_objects, parse_responses
 from volmill.plans import curve_build, quote_ingest
 from volmill.plans.reports import write_outcomes
 from volmill.schemas import QUOTE_KEY
+from volmill.session import batched_listing
 from volmill.sources import files
 from volmill.sources.quote_files import KNOWN_COLUMNS
 from volmill.sources.quote_inventory import CHANGES, QuoteInventory
@@ -70,7 +71,8 @@ def pull_responses(
         write_folders(kept, path, "overwrite", ["symbol"], ["response_id", "item_no"], **options)
 
         # Spark gives the folders of an empty and of a missing symbol one name, and only the first can be asked for.
-        stored = spark.read.schema(kept.schema).parquet(path).fillna({"symbol": ""})
+        with batched_listing(spark):
+            stored = spark.read.schema(kept.schema).parquet(path).fillna({"symbol": ""})
         asked = materialize(parsed.groupBy("symbol").agg(F.expr("IF(count(item_no) > 0, 'OK', 'SKIP') AS status")))
         landed = stored.join(asked.where("status = 'OK'"), "symbol", "left_semi").select(*kept.columns)
         report = asked.join(landed.groupBy("symbol").agg(F.count("*").alias("nrows")), "symbol", "left").fillna(0)
