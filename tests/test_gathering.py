@@ -6,8 +6,8 @@ from unittest import mock
 
 import pytest
 
-from tests.builders import both_legs, numbered, quote, ticker_list, write_parquet
-from tests.support import assert_same_rows, sql_result
+from tests.builders import both_legs, numbered, quote, quote_table, ticker_list, write_parquet
+from tests.support import assert_same_rows, sql_result, values
 from volmill import schemas
 from volmill.operators import gathering, pulls, table_checks
 from volmill.queries import all_queries
@@ -104,3 +104,20 @@ def test_a_pull_drops_copies_within_gathered_curves(spark, chains_dir, as_large)
     pulled = pulls.pulled_quotes(quotes.union(quotes), ticker_list(spark, "AAA"), pull)
     assert [keys for keys, _ in shuffles(pulled)] == [schemas.CURVE_KEY]
     assert_same_rows(pulled, quotes)
+
+
+def test_a_batch_meets_only_the_stored_quotes_of_its_own_curves(spark, warehouse, as_large):
+    def batch(*ids):
+        return quote_table(spark, [quote(stocks_id=stocks_id) for stocks_id in ids])
+
+    def compare(rows, seen, *key_and_order):
+        met.append(values(seen, "stocks_id"))
+        return first_unseen(rows, seen, *key_and_order)
+
+    met, first_unseen, job = [], streams.first_unseen, streams.FirstCopies(warehouse)
+    as_large()
+    job.store(batch(None, 1, 2, 3), 0)
+    with mock.patch.object(streams, "first_unseen", compare):
+        job.store(batch(None, 1, 4), 1)
+    assert met == [[None, 1]]
+    assert values(job.result(), "stocks_id") == [None, 1, 2, 3, 4]

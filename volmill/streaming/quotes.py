@@ -50,8 +50,9 @@ class FirstCopies(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         days = distinct_days(batch, "c_date")
-        seen = within_reach(self.quotes.begin(batch_id, days), batch, "stocks_id")
-        self.quotes.add(first_unseen(batch, seen, QUOTE_KEY, ["ingest_seq"]), batch_id, days)
+        with Scratch(self.spark) as scratch:
+            seen = on_curves_of(self.quotes.begin(batch_id, days), batch, scratch)
+            self.quotes.add(first_unseen(batch, seen, QUOTE_KEY, ["ingest_seq"]), batch_id, days)
 
     def result(self) -> DataFrame:
         return self.quotes.read().drop("batch_id")
