@@ -121,3 +121,21 @@ def test_a_batch_meets_only_the_stored_quotes_of_its_own_curves(spark, warehouse
         job.store(batch(None, 1, 4), 1)
     assert met == [[None, 1]]
     assert values(job.result(), "stocks_id") == [None, 1, 2, 3, 4]
+
+
+@pytest.fixture
+def assert_sized_by_rows(spark, chains_dir, odd_dir, as_large, monkeypatch):
+    """Checks that a query's one shuffle has a partition per ``TASK_ROWS`` quotes, and that hostile rows fare alike."""
+
+    def check(name):
+        plain = QUERIES[name](spark, odd_dir).toArrow()
+        as_large()
+        assert_same_rows(QUERIES[name](spark, odd_dir), plain)
+        monkeypatch.setattr(gathering, "TASK_ROWS", 50)
+        assert shuffles(QUERIES[name](spark, chains_dir)) == [(schemas.CURVE_KEY, 24)]
+
+    return check
+
+
+def test_legs_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
+    assert_sized_by_rows("option_legs")
