@@ -1,12 +1,15 @@
 """Folders with a file per symbol cost no task, and no search, for each file. The symbols are made up."""
 
 import uuid
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import both_legs, quote_table, ticker_list
+from tests.builders import both_legs, quote_table, table, ticker_list
+from volmill import schemas
 from volmill.plans import quote_ingest
-from volmill.sources import files, scans
+from volmill.sources import files, quote_archive, scans
 from volmill.sources.warehouse import Warehouse
 
 SYMBOLS = [f"S{number}" for number in range(40)]
@@ -56,3 +59,15 @@ def test_the_raw_folder_is_found_and_opened_in_a_task_per_core(plain, landed_roo
     paths = files.matching(plain, f"{raw}/*/*/*.parquet")
     quotes, n_tasks = widest_stage(plain, lambda: scans.read_alike(plain, paths))
     assert (quotes.count(), n_tasks) == (2 * len(SYMBOLS), cores)
+
+
+def test_restoring_a_folder_does_not_search_for_each_file(spark, tmp_path):
+    layout, ids = [{"name": "iv", "type": "double"}], range(len(SYMBOLS))
+    listing = [{"file_id": number, "symbol": f"A/{number}", "file_columns": layout} for number in ids]
+    rows = [{"row_id": number, "file_id": number, "cells": [{"double_value": float(number)}]} for number in ids[1:]]
+    archive = table(spark, listing, schemas.QUOTE_FILES), table(spark, rows, schemas.QUOTE_FILE_ROWS)
+    with mock.patch.object(files, "_resolve", wraps=files._resolve) as lookups:
+        quote_archive.restore_raw_folder(*archive, str(tmp_path / "raw"))
+    assert lookups.call_count < len(ids)
+    by_age = sorted((tmp_path / "raw").glob("*.parquet"), key=lambda path: path.stat().st_mtime)
+    assert [pq.ParquetFile(path).read()["iv"].to_pylist() for path in by_age] == [[], *([number] for number in ids[1:])]
