@@ -15,6 +15,7 @@ from volmill.operators.universe import symbol_universe
 from volmill.plans import bar_ingest, end_to_end, full_landing
 from volmill.sources.bar_folder import write_bar_folder
 from volmill.sources.datasets import load
+from volmill.sources.minute_closes import buckets_for
 from volmill.sources.scratch import materialize, scratch_folder
 from volmill.sources.warehouse import Warehouse
 
@@ -101,7 +102,7 @@ def bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_bar_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and close of the bar that ends each clock bucket, from the bucketed table of minute closes."""
     placed = bars.normalize_bars(load(spark, data_dir, "minute_bars"))
-    closes = Warehouse.temporary(spark).minute_closes()
+    closes = Warehouse.temporary(spark).minute_closes(buckets_for(placed))
     closes.land(placed.withColumn("file_date", date_in_name("source_file")))
     times = {"t_bucket": wall_clock("trade_date", "bucket_ms"), "ts_ny": wall_clock("trade_date", "clock_ms")}
     last = bars.closing_bars(closes.read(), [CLOCK_SESSION_WITH_CLOSE]).withColumns(times)

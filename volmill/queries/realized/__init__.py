@@ -13,6 +13,7 @@ from volmill.plans import realized_vol
 from volmill.schemas import FILE_STATUS
 from volmill.sources.daily_bars import write_daily_bars
 from volmill.sources.datasets import load, table_path
+from volmill.sources.minute_closes import buckets_for
 from volmill.sources.scratch import scratch_folder
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
@@ -61,8 +62,9 @@ def realized_vol_overnight_daily(spark: SparkSession, data_dir: str, runs: Seque
 
 def realized_vol_all_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four definitions from one bucketed table of minute closes, which is read without a shuffle."""
-    closes = Warehouse.temporary(spark).minute_closes()
-    closes.land(_bars(spark, data_dir).withColumn("file_date", date_in_name("source_file")))
+    bars = _bars(spark, data_dir)
+    closes = Warehouse.temporary(spark).minute_closes(buckets_for(bars))
+    closes.land(bars.withColumn("file_date", date_in_name("source_file")))
     return realized.vol_by_profile(closes.read())
 
 
