@@ -9,7 +9,7 @@ import pytest
 from tests.builders import both_legs, quote_table, table, ticker_list
 from volmill import schemas
 from volmill.plans import quote_ingest
-from volmill.sources import files, quote_archive, scans
+from volmill.sources import files, footers, quote_archive, scans
 from volmill.sources.warehouse import Warehouse
 
 SYMBOLS = [f"S{number}" for number in range(40)]
@@ -71,3 +71,11 @@ def test_restoring_a_folder_does_not_search_for_each_file(spark, tmp_path):
     assert lookups.call_count < len(ids)
     by_age = sorted((tmp_path / "raw").glob("*.parquet"), key=lambda path: path.stat().st_mtime)
     assert [pq.ParquetFile(path).read()["iv"].to_pylist() for path in by_age] == [[], *([number] for number in ids[1:])]
+
+
+def test_footers_are_read_in_a_task_per_core(plain, landed_root):
+    plain.conf.set("spark.sql.shuffle.partitions", 200)
+    found = scans.parquet_files(plain, Warehouse(plain, landed_root).raw_quotes)
+    read = footers.read_footers(found, found.listing())
+    assert read.rdd.getNumPartitions() == plain.sparkContext.defaultParallelism
+    assert [row.n_rows for row in read.collect()] == [2] * len(SYMBOLS)
