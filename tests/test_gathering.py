@@ -139,3 +139,7 @@ def assert_sized_by_rows(spark, chains_dir, odd_dir, as_large, monkeypatch):
 
 def test_legs_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
     assert_sized_by_rows("option_legs")
+
+
+def test_first_copies_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
+    assert_sized_by_rows("dedup_quotes")
