@@ -143,3 +143,7 @@ def test_legs_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
 
 def test_first_copies_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
     assert_sized_by_rows("dedup_quotes")
+
+
+def test_solving_takes_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
+    assert_sized_by_rows("solve_implied_vol")
