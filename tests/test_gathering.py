@@ -9,6 +9,7 @@ import pytest
 from tests.builders import both_legs, numbered, quote, quote_table, ticker_list, write_parquet
 from tests.support import assert_same_rows, sql_result, values
 from volmill import schemas
+from volmill.models import imputation
 from volmill.operators import gathering, pulls, table_checks
 from volmill.queries import all_queries
 from volmill.sources import tables
@@ -147,3 +148,9 @@ def test_first_copies_take_more_tasks_instead_of_larger_ones(assert_sized_by_row
 
 def test_solving_takes_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
     assert_sized_by_rows("solve_implied_vol")
+
+
+def test_training_examples_take_more_tasks_instead_of_larger_ones(spark, chains_dir, as_large, monkeypatch):
+    as_large()
+    monkeypatch.setattr(gathering, "TASK_ROWS", 50)
+    assert shuffles(imputation._examples(QUERIES["dedup_quotes"](spark, chains_dir))) == [(schemas.CURVE_KEY, 24)]
