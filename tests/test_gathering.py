@@ -154,3 +154,7 @@ def test_training_examples_take_more_tasks_instead_of_larger_ones(spark, chains_
     as_large()
     monkeypatch.setattr(gathering, "TASK_ROWS", 50)
     assert shuffles(imputation._examples(QUERIES["dedup_quotes"](spark, chains_dir))) == [(schemas.CURVE_KEY, 24)]
+
+
+def test_skews_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
+    assert_sized_by_rows("delta_skew")
