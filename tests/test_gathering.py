@@ -9,7 +9,7 @@ import pytest
 from tests.builders import both_legs, numbered, quote, quote_table, ticker_list, write_parquet
 from tests.support import assert_same_rows, sql_result, values
 from volmill import schemas
-from volmill.models import imputation
+from volmill.models import anomalies, imputation
 from volmill.operators import gathering, pulls, table_checks
 from volmill.queries import all_queries
 from volmill.sources import tables
@@ -158,3 +158,9 @@ def test_training_examples_take_more_tasks_instead_of_larger_ones(spark, chains_
 
 def test_skews_take_more_tasks_instead_of_larger_ones(assert_sized_by_rows):
     assert_sized_by_rows("delta_skew")
+
+
+def test_legs_to_be_scored_stay_together_by_curve(spark, chains_dir, as_large):
+    as_large()
+    legs = anomalies._paired_legs(spark.read.parquet(table_path(chains_dir, "option_quotes")))
+    assert [keys for keys, _ in shuffles(legs)] == [schemas.CURVE_KEY]
