@@ -1,6 +1,7 @@
 """Folders with a file per symbol cost no task, and no search, for each file. The symbols are made up."""
 
 import uuid
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -8,8 +9,9 @@ import pytest
 
 from tests.builders import both_legs, quote_table, table, ticker_list
 from volmill import schemas
+from volmill.operators import gathering
 from volmill.plans import quote_ingest
-from volmill.sources import files, footers, quote_archive, scans
+from volmill.sources import files, footers, pull_outputs, quote_archive, scans
 from volmill.sources.warehouse import Warehouse
 
 SYMBOLS = [f"S{number}" for number in range(40)]
@@ -79,3 +81,30 @@ def test_footers_are_read_in_a_task_per_core(plain, landed_root):
     read = footers.read_footers(found, found.listing())
     assert read.rdd.getNumPartitions() == plain.sparkContext.defaultParallelism
     assert [row.n_rows for row in read.collect()] == [2] * len(SYMBOLS)
+
+
+def test_a_landed_symbol_costs_one_file(landed_root):
+    assert len(list(Path(landed_root).glob("raw/quotes/*/symbol=*/*"))) == len(SYMBOLS)
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_a_year_moves_again_only_if_a_curve_is_crowded(spark, warehouse, monkeypatch, is_crowded):
+    monkeypatch.setattr(gathering, "TASK_ROWS", 5 if is_crowded else 6)
+    source = quote_table(spark, both_legs() * 3 + both_legs(symbol="B/B", stocks_id=2))
+    with mock.patch.object(pull_outputs, "write_folders", wraps=pull_outputs.write_folders) as rebalanced:
+        quote_ingest.backfill_quotes(warehouse, source, ticker_list(spark, "AAA", "B/B"), 2024, 2024)
+    assert rebalanced.called == is_crowded
+    landed = quote_ingest.backfilled_quotes(warehouse, 2024, 2024).collect()
+    assert sorted((row.ingest_seq, row.symbol) for row in landed) == [(1, "AAA"), (2, "AAA"), (7, "B/B"), (8, "B/B")]
+
+
+def test_a_damaged_page_of_a_landed_symbol_is_noticed(spark, warehouse):
+    quote_ingest.backfill_quotes(warehouse, quote_table(spark, both_legs()), ticker_list(spark, "AAA"), 2024, 2024)
+    (path,) = Path(warehouse.raw_quotes).rglob("*.parquet")
+    chunk, content = pq.ParquetFile(path).metadata.row_group(0).column(0), bytearray(path.read_bytes())
+    # The damage is made up for the test: one bit of the first column's last byte.
+    content[(chunk.dictionary_page_offset or chunk.data_page_offset) + chunk.total_compressed_size - 1] ^= 1
+    path.write_bytes(content)
+    for quotes in quote_ingest.backfilled_quotes(warehouse, 2024, 2024), scans.read_alike(spark, [str(path)]):
+        with pytest.raises(Exception, match="(?i)checksum"):
+            quotes.collect()

@@ -21,6 +21,10 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < 2**63 - 1)
 
 
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+
+
 def gather_curves(rows: DataFrame) -> DataFrame:
     """The same rows, with each curve whole in one of as many partitions as their number calls for.
 
@@ -38,8 +42,21 @@ def gather_curves(rows: DataFrame) -> DataFrame:
     n_rows, widest = rows.groupBy(*CURVE_KEY).count().agg(F.sum("count"), F.max("count")).first()
     if not n_rows or widest > TASK_ROWS:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, math.ceil(n_rows / TASK_ROWS)), *CURVE_KEY)
+    return rows.repartition(_n_tasks(rows, n_rows), *CURVE_KEY)
+
+
+def gather_by_symbol(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Each symbol's curves whole, in partitions that follow the symbol, for about ``n_rows`` rows.
+
+    A small symbol lies in one partition or two and a large one in many, so both can be stored without another shuffle.
+    """
+    return rows.repartitionByRange(_n_tasks(rows, n_rows), "symbol", "c_date", "stocks_id", "expiration_date")
+
+
+def part_sizes(rows: DataFrame, column: str) -> dict[object, tuple[int, bool]]:
+    """For each of the few values of ``column``, its rows and whether one of its curves is too crowded for a task."""
+    parts = rows.groupBy(column, *CURVE_KEY).count().groupBy(column).agg(F.sum("count"), F.max("count"))
+    return {value: (n_rows, widest > TASK_ROWS) for value, n_rows, widest in parts.collect()}
 
 
 def gather_by_date(rows: DataFrame, size: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """A pull: the options of listed symbols within a date range, a range of days to expiry and a delta band."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -65,14 +66,16 @@ def extract_chain(quotes: DataFrame, universe: DataFrame, pull: Pull) -> DataFra
     return listed.select(quotes.columns)
 
 
-def pulled_quotes(quotes: DataFrame, universe: DataFrame, pull: Pull) -> DataFrame:
+def pulled_quotes(
+    quotes: DataFrame, universe: DataFrame, pull: Pull, gather: Callable[[DataFrame], DataFrame] = gather_curves
+) -> DataFrame:
     """The first selected copy of each quote, for each symbol that it was pulled under.
 
     All text is in the key here, so taking each value on its own makes this a hash aggregate, which sorts nothing.
     """
     keys = [*QUOTE_KEY, "symbol"]
     firsts = [F.min_by(name, "ingest_seq").alias(name) for name in quotes.columns if name not in keys]
-    return gather_curves(extract_chain(quotes, universe, pull)).groupBy(keys).agg(*firsts).select(quotes.columns)
+    return gather(extract_chain(quotes, universe, pull)).groupBy(keys).agg(*firsts).select(quotes.columns)
 
 
 def extraction_grid(universe: DataFrame, pull: Pull, chunk_days: int = 31) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from volmill.plans import bar_ingest, curve_build, quote_ingest, realized_vol
 from volmill.schemas import CURVE_KEY
+from volmill.session import batched_reading
 from volmill.sources import files
 from volmill.sources.warehouse import Warehouse
 
@@ -42,7 +43,8 @@ def backfill_to_maturities(
 
     def build(table: str) -> None:
         quotes = quote_ingest.backfilled_quotes(warehouse, first_year, last_year) if table == "pairs" else None
-        curve_build.build_table(warehouse, table, years, quotes)
+        with batched_reading(warehouse.spark):
+            curve_build.build_table(warehouse, table, years, quotes)
 
     stages = {
         **{table: partial(build, table) for table in curve_build.STAGES},

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,18 @@ from pyspark.sql import functions as F
 from volmill import schemas
 from volmill.functions import exactly
 from volmill.operators.dedup import combine_symbols, dedup_quotes, stack, without_keys_of
+from volmill.operators.gathering import gather_by_symbol, gather_curves, part_sizes
 from volmill.operators.open_columns import bundled, unbundled
 from volmill.operators.pulls import Pull, extract_chain, pulled_quotes
 from volmill.operators.responses import REQUEST, admissible_quotes, parse_responses
 from volmill.operators.universe import symbol_universe
 from volmill.plans.reports import write_outcomes
-from volmill.session import batched_listing
+from volmill.session import OPEN_WRITERS, batched_listing, temporary_setting
 from volmill.sources import files
 from volmill.sources.file_sets import FileSet, file_path
 from volmill.sources.pull_outputs import PullOutput
 from volmill.sources.scratch import Scratch, materialize
-from volmill.sources.tables import COMPRESSION, append_new, distinct_days, read_table, write_table
+from volmill.sources.tables import COMPRESSION, VERIFY_PAGES, append_new, distinct_days, read_table, write_table
 from volmill.sources.values import small_table
 from volmill.sources.warehouse import Warehouse
 
@@ -143,14 +145,19 @@ def backfill_quotes(
     wanted = symbols_outside(set.intersection(*(finished[year] for year in pending)))
     selected = extract_chain(bundled(source, schemas.QUOTES.names), wanted, span).withColumn("year", F.year("c_date"))
     with Scratch(spark) as scratch:
-        by_year = scratch.table(selected.where(F.col("year").isin(pending)), partition_by=["year"])
-        offered = {row.year for row in by_year.select("year").distinct().collect()}
+        # With a file open for each year, a task need not sort its share of the source.
+        with temporary_setting(spark, OPEN_WRITERS, str(len(pending) + 1)):
+            by_year = scratch.table(selected.where(F.col("year").isin(pending)), partition_by=["year"])
+        offered = part_sizes(by_year, "year")
         for year in pending:
             log.info("Backfill of %d started", year)
             output = outputs[year]
             if year in offered:
                 quotes, missing = by_year.where(F.col("year") == year).drop("year"), symbols_outside(finished[year])
-                output.replace_symbols(unbundled(pulled_quotes(quotes, missing, output.pull)))
+                n_rows, is_crowded = offered[year]
+                gather = gather_curves if is_crowded else partial(gather_by_symbol, n_rows=n_rows)
+                pulled = unbundled(pulled_quotes(quotes, missing, output.pull, gather))
+                output.replace_symbols(pulled, in_symbol_order=not is_crowded)
             output.finish(list_id)
             log.info("Backfill of %d finished", year)
 
@@ -165,7 +172,7 @@ def backfilled_quotes(warehouse: Warehouse, first_year: int, last_year: int) ->
     """The quotes that the backfill of these years landed, without those of any other pull."""
     # Left undeclared, the type of ``pull`` would be guessed anew for every symbol's folder.
     stored = schemas.columns(schemas.QUOTES, pull=schemas.TEXT)
-    reader = warehouse.spark.read.schema(stored).option("basePath", warehouse.raw_quotes)
+    reader = warehouse.spark.read.schema(stored).options(basePath=warehouse.raw_quotes, **VERIFY_PAGES)
     with batched_listing(warehouse.spark):
         return reader.parquet(*(output.path for output in yearly_outputs(warehouse, first_year, last_year).values()))
 

@@ -15,6 +15,7 @@ from volmill.operators.universe import symbol_universe
 from volmill.plans import curve_build, end_to_end, nightly, quote_ingest
 from volmill.queries.curves import delta_hedged_pnl
 from volmill.schemas import CURVE_KEY
+from volmill.session import batched_reading
 from volmill.sources.daily_bars import write_daily_bars
 from volmill.sources.datasets import load, table_path
 from volmill.sources.scratch import materialize
@@ -61,7 +62,9 @@ def extend_backfill_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     first = end_to_end.backfill_to_maturities(warehouse, source, listed.where("symbol < 'M'"))
     before = materialize(first.selectExpr(*rung, "iv_atm AS iv_atm_before"))
     ladder = end_to_end.backfill_to_maturities(warehouse, source, listed.where("symbol >= 'G'"))
-    landed = quote_ingest.backfilled_quotes(warehouse, *quote_ingest.BACKFILL_YEARS).groupBy(*CURVE_KEY).count()
+    quotes = quote_ingest.backfilled_quotes(warehouse, *quote_ingest.BACKFILL_YEARS)
+    with batched_reading(spark):
+        landed = materialize(quotes.groupBy(*CURVE_KEY).count())
     counted = ladder.join(landed, list(CURVE_KEY)).join(before, rung, "left")
     return counted.selectExpr(*ladder.columns, "count AS n_quotes", "iv_atm_before")
 

@@ -11,7 +11,7 @@ from volmill.operators.pulls import Pull
 from volmill.schemas import QUOTES
 from volmill.session import batched_listing
 from volmill.sources import files
-from volmill.sources.tables import COMPRESSION, overwrite_safely, write_folders
+from volmill.sources.tables import COMPRESSION, VERIFY_PAGES, overwrite_safely, write_folders
 from volmill.sources.values import small_table
 
 # The CSV options keep white space, quotes, line breaks and the difference between null and empty text.
@@ -19,7 +19,13 @@ WRITE_OPTIONS = {
     "parquet": {"compression": COMPRESSION},
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
-READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}}
+READ_OPTIONS = {
+    "parquet": VERIFY_PAGES,
+    "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"},
+}
+# On a local or mounted disk Hadoop puts a checksum file beside each file, which doubles the files of a pull. Parquet
+# keeps a checksum in each page, so it can do without. No other file system is affected.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 @dataclass(frozen=True)
@@ -49,14 +55,20 @@ class PullOutput:
         """The subfolder's path."""
         return f"{self.folder}/{self.name}"
 
-    def replace_symbols(self, quotes: DataFrame) -> None:
+    def replace_symbols(self, quotes: DataFrame, in_symbol_order: bool = False) -> None:
         """Put ``quotes`` in place of what their symbols had, leaving the files of all other symbols alone.
 
         A large symbol is spread over several files. Spark swaps the new files in last, so a failing job changes
-        nothing.
+        nothing. Quotes ``in_symbol_order`` come partitioned by ranges of symbols, and need not be moved.
         """
         options = {"format": self.file_format, "partitionOverwriteMode": "dynamic", **WRITE_OPTIONS[self.file_format]}
-        write_folders(quotes, self.path, "overwrite", ["symbol"], ["c_date"], **options)
+        if self.file_format == "parquet":
+            options |= NO_CHECKSUM_FILES
+        if in_symbol_order:
+            ordered = quotes.sortWithinPartitions("symbol", "c_date")
+            ordered.write.save(self.path, mode="overwrite", partitionBy=["symbol"], **options)
+        else:
+            write_folders(quotes, self.path, "overwrite", ["symbol"], ["c_date"], **options)
 
     def replace_whole(self, quotes: DataFrame) -> None:
         """Replace an output that is not divided by symbol."""
