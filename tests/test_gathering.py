@@ -164,3 +164,34 @@ def test_legs_to_be_scored_stay_together_by_curve(spark, chains_dir, as_large):
     as_large()
     legs = anomalies._paired_legs(spark.read.parquet(table_path(chains_dir, "option_quotes")))
     assert [keys for keys, _ in shuffles(legs)] == [schemas.CURVE_KEY]
+
+
+@pytest.fixture
+def crowded_dir(tmp_path):
+    """A folder with 1,200 quotes on 120 curves, beside two crowded curves of which one has no underlying."""
+    strikes = [{"price_strike": 100.0 + step, "iv": 0.25 + step / 64} for step in range(5)]
+    quotes = [row for stocks_id in range(120) for strike in strikes for row in both_legs(stocks_id=stocks_id, **strike)]
+    copies = [row for crowd in (500, None) for n in range(30) for row in both_legs(stocks_id=crowd, iv=1 + n / 64)]
+    write_parquet(tmp_path / "option_quotes.parquet", numbered(quotes + copies), schemas.DELIVERED_QUOTES)
+    return str(tmp_path)
+
+
+@pytest.fixture
+def shuffles_beside_crowds(spark, crowded_dir, as_large, monkeypatch):
+    """Gives a query's shuffles over ``crowded_dir`` as a large input, once its rows have proved to be the same."""
+
+    def check(name):
+        plain = QUERIES[name](spark, crowded_dir).toArrow()
+        as_large()
+        monkeypatch.setattr(gathering, "TASK_ROWS", 50)
+        rows = QUERIES[name](spark, crowded_dir)
+        moves = shuffles(rows)
+        assert plain.num_rows > 120
+        assert_same_rows(rows, plain)
+        return moves
+
+    return check
+
+
+def test_a_crowded_curve_leaves_the_other_legs_their_small_tasks(shuffles_beside_crowds):
+    assert shuffles_beside_crowds("option_legs") == [(schemas.CURVE_KEY, 24), (schemas.LEG_KEY, 8)]

@@ -1,6 +1,7 @@
 """Bringing each curve's rows together once, so that whatever is then computed per strike or curve moves nothing."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ def _n_tasks(rows: DataFrame, n_rows: int) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
 
 
+def _count_curves(rows: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows worth gathering, and a hash of each crowded curve: at most one per ``TASK_ROWS`` rows."""
+    if rows.isStreaming or not set(CURVE_KEY) <= set(rows.columns):
+        return 0, []
+    size = source_bytes(rows)
+    if size <= TASK_BYTES or size <= TASK_BYTES * len(rows._jdf.inputFiles()) / FILES_PER_TASK:
+        return 0, []
+    fits = F.col("count") <= TASK_ROWS
+    totals = F.sum(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.xxhash64(*CURVE_KEY)))
+    n_rows, crowded = rows.groupBy(*CURVE_KEY).count().agg(*totals).first()
+    return n_rows or 0, crowded
+
+
 def gather_curves(rows: DataFrame) -> DataFrame:
     """The same rows, with each curve whole in one of as many partitions as their number calls for.
 
@@ -34,15 +48,21 @@ def gather_curves(rows: DataFrame) -> DataFrame:
     Rows are left as they are if the scan's tasks are small anyway. They also are if a count of the key columns finds
     a curve too crowded for one task, so that its copies do collapse before they move.
     """
-    if rows.isStreaming or not set(CURVE_KEY) <= set(rows.columns):
-        return rows
-    size = source_bytes(rows)
-    if size <= TASK_BYTES or size <= TASK_BYTES * len(rows._jdf.inputFiles()) / FILES_PER_TASK:
-        return rows
-    n_rows, widest = rows.groupBy(*CURVE_KEY).count().agg(F.sum("count"), F.max("count")).first()
-    if not n_rows or widest > TASK_ROWS:
-        return rows
-    return rows.repartition(_n_tasks(rows, n_rows), *CURVE_KEY)
+    n_rows, crowded = _count_curves(rows)
+    return rows if crowded or not n_rows else rows.repartition(_n_tasks(rows, n_rows), *CURVE_KEY)
+
+
+def per_curve(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``compute``, which must treat each curve on its own, of the rows gathered by curve.
+
+    Only the crowded curves are left where they are, so one of them does not cost all others their small tasks.
+    """
+    n_rows, crowded = _count_curves(rows)
+    if not n_rows:
+        return compute(rows)
+    stays = F.xxhash64(*CURVE_KEY).isin(crowded)
+    gathered = compute((rows.where(~stays) if crowded else rows).repartition(_n_tasks(rows, n_rows), *CURVE_KEY))
+    return gathered.unionByName(compute(rows.where(stays))) if crowded else gathered
 
 
 def gather_by_symbol(rows: DataFrame, n_rows: int) -> DataFrame:

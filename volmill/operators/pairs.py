@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from volmill.functions.numeric import clamp, finite
-from volmill.operators.gathering import gather_curves, is_crowded
+from volmill.operators.gathering import gather_curves, is_crowded, per_curve
 from volmill.schemas import LEG_KEY, LEGS, PAIRS, STRIKE_KEY
 
 DAYS_PER_YEAR = 365.0
@@ -75,9 +75,13 @@ def _first_values() -> list[Column]:
     return [F.min("ingest_seq").alias("ingest_seq"), *(F.min_by(name, "ingest_seq").alias(name) for name in LEG_VALUES)]
 
 
+def _first_usable(normalized: DataFrame) -> DataFrame:
+    return normalized.where(IS_USABLE).groupBy(*LEG_KEY).agg(*_first_values()).select(*LEGS.names)
+
+
 def first_legs(quotes: DataFrame) -> DataFrame:
     """The first usable quote of each curve, strike and side."""
-    return usable_quotes(quotes).groupBy(*LEG_KEY).agg(*_first_values()).select(*LEGS.names)
+    return per_curve(normalize_quotes(quotes), _first_usable)
 
 
 def unseen_legs(quotes: DataFrame, known: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:
