@@ -195,3 +195,7 @@ def shuffles_beside_crowds(spark, crowded_dir, as_large, monkeypatch):
 
 def test_a_crowded_curve_leaves_the_other_legs_their_small_tasks(shuffles_beside_crowds):
     assert shuffles_beside_crowds("option_legs") == [(schemas.CURVE_KEY, 24), (schemas.LEG_KEY, 8)]
+
+
+def test_a_crowded_curve_leaves_the_other_prices_to_be_solved_in_small_tasks(shuffles_beside_crowds):
+    assert shuffles_beside_crowds("solve_implied_vol") == [(schemas.CURVE_KEY, 24), (schemas.QUOTE_KEY, 8)]
