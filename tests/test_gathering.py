@@ -12,6 +12,7 @@ from volmill import schemas
 from volmill.models import anomalies, imputation
 from volmill.operators import gathering, pulls, table_checks
 from volmill.queries import all_queries
+from volmill.session import temporary_setting
 from volmill.sources import tables
 from volmill.sources.datasets import table_path
 from volmill.streaming import quotes as streams
@@ -199,3 +200,30 @@ def test_a_crowded_curve_leaves_the_other_legs_their_small_tasks(shuffles_beside
 
 def test_a_crowded_curve_leaves_the_other_prices_to_be_solved_in_small_tasks(shuffles_beside_crowds):
     assert shuffles_beside_crowds("solve_implied_vol") == [(schemas.CURVE_KEY, 24), (schemas.QUOTE_KEY, 8)]
+
+
+@pytest.fixture
+def moves_by_curve(spark, as_large, monkeypatch):
+    """Gives the partitions of each shuffle by underlying or curve in a model's last pass, with nothing broadcast."""
+
+    def check(model, folder):
+        plain = model(spark, folder).toArrow()
+        as_large()
+        monkeypatch.setattr(gathering, "TASK_ROWS", 50)
+        with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            rows = model(spark, folder)
+            by_curve = [count for keys, count in shuffles(rows) if "stocks_id" in keys]
+            assert_same_rows(rows, plain, atol=1e-9)
+        assert plain.num_rows >= 120
+        assert not [table for table in spark.catalog.listTables() if table.name.startswith("volmill_scratch")]
+        return by_curve
+
+    return check
+
+
+@pytest.mark.parametrize(("folder", "n_buckets"), [("chains_dir", 24), ("crowded_dir", 25)])
+def test_examples_meet_their_curve_levels_in_small_tasks(request, moves_by_curve, folder, n_buckets):
+    def impute(spark, data_dir):
+        return imputation.impute_missing_iv(QUERIES["dedup_quotes"](spark, data_dir))
+
+    assert moves_by_curve(impute, request.getfixturevalue(folder)) == [n_buckets]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from volmill.functions.black_scholes import VOL_RANGE
 from volmill.functions.numeric import clamp, finite, square
 from volmill.models.implied_vol import live_options, mid_price_vol
+from volmill.operators.gathering import store_by_curve
 from volmill.operators.pairs import DAYS_PER_YEAR
 from volmill.schemas import CURVE_KEY, DAY_KEY
 from volmill.sources.scratch import materialize
@@ -93,7 +94,7 @@ def impute_missing_iv(quotes: DataFrame) -> DataFrame:
 
     ``baseline_iv`` is the plain mean of the underlying's training quotes, which the model has to beat.
     """
-    estimates = _with_neighbour_estimate(materialize(_examples(quotes)))
+    estimates = _with_neighbour_estimate(store_by_curve(quotes, _examples))
     gap = F.expr("y_price - y_near")
     learned_trust = clamp(F.try_divide(F.sum(gap * F.expr("y - y_near")), F.sum(gap * gap)), 0.0, 1.0)
     trust = materialize(estimates.where("role = 'training'").groupBy("band").agg(learned_trust.alias("trust")))

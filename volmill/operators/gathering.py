@@ -1,12 +1,14 @@
 """Bringing each curve's rows together once, so that whatever is then computed per strike or curve moves nothing."""
 
 import math
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from volmill.schemas import CURVE_KEY
+from volmill.sources.scratch import Scratch, materialize
 
 # How much stored input, and how many rows, a task can aggregate in little memory.
 TASK_BYTES = 8 * 2**20
@@ -65,6 +67,24 @@ def per_curve(rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> Dat
     return gathered.unionByName(compute(rows.where(stays))) if crowded else gathered
 
 
+def _n_gathered(rows: DataFrame) -> int:
+    """The number of partitions that these rows were gathered into by curve; 0 if they were not."""
+    layout = rows._jdf.queryExecution().sparkPlan().outputPartitioning()
+    return layout.numPartitions() if tuple(re.findall(r"(\w+)#", layout.toString())) == CURVE_KEY else 0
+
+
+def store_by_curve(rows: DataFrame, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Materialize what ``prepare`` makes of each row, so that aggregates and joins by curve keep their small tasks.
+
+    Each task of gathered rows becomes a bucket. Other rows are gathered once they are stored, if they then call for it.
+    """
+    if n_buckets := _n_gathered(rows):
+        return Scratch(rows.sparkSession).buckets(prepare(rows), CURVE_KEY, n_buckets)
+    stored = materialize(prepare(rows))
+    gathered = gather_curves(stored)
+    return store_by_curve(gathered) if _n_gathered(gathered) else stored
+
+
 def gather_by_symbol(rows: DataFrame, n_rows: int) -> DataFrame:
     """Each symbol's curves whole, in partitions that follow the symbol, for about ``n_rows`` rows.
 
