@@ -227,3 +227,9 @@ def test_examples_meet_their_curve_levels_in_small_tasks(request, moves_by_curve
         return imputation.impute_missing_iv(QUERIES["dedup_quotes"](spark, data_dir))
 
     assert moves_by_curve(impute, request.getfixturevalue(folder)) == [n_buckets]
+
+
+def test_beside_a_crowded_curve_the_other_skews_need_one_shuffle(shuffles_beside_crowds):
+    gathered, *crowded = shuffles_beside_crowds("delta_skew")
+    assert gathered == (schemas.CURVE_KEY, 24)
+    assert crowded[-1] == (schemas.LEG_KEY, 8)

@@ -79,9 +79,9 @@ def _first_usable(normalized: DataFrame) -> DataFrame:
     return normalized.where(IS_USABLE).groupBy(*LEG_KEY).agg(*_first_values()).select(*LEGS.names)
 
 
-def first_legs(quotes: DataFrame) -> DataFrame:
-    """The first usable quote of each curve, strike and side."""
-    return per_curve(normalize_quotes(quotes), _first_usable)
+def first_legs(quotes: DataFrame, then: Callable[[DataFrame], DataFrame] = lambda legs: legs) -> DataFrame:
+    """The first usable quote of each curve, strike and side. ``then`` works on each curve's legs where they lie."""
+    return per_curve(normalize_quotes(quotes), lambda curves: then(_first_usable(curves)))
 
 
 def unseen_legs(quotes: DataFrame, known: DataFrame, gather: Callable[[DataFrame], DataFrame]) -> DataFrame:

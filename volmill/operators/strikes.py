@@ -87,15 +87,9 @@ def _iv_at_delta(side: str, target: float) -> Column:
     return F.max_by("iv", below) + (F.min_by("iv", above) - F.max_by("iv", below)) * share
 
 
-def delta_skew(quotes: DataFrame) -> DataFrame:
-    """Each curve's call and put volatility at deltas of 25% and 50%, with its risk reversal and butterfly.
-
-    Legs need not pair up, so out-of-the-money pulls will do. Legs of equal delta count as one point, and nothing is
-    extrapolated: a volatility without a point on each side is null, and so is whatever needs it.
-    """
+def _skews(legs: DataFrame) -> DataFrame:
     points = (
-        first_legs(quotes)
-        .withColumn("size", F.expr("IF(side = 'c', delta, -delta)"))
+        legs.withColumn("size", F.expr("IF(side = 'c', delta, -delta)"))
         .where(F.col("iv").between(*VOL_RANGE) & F.expr("vega > 0 AND dte BETWEEN 1 AND 730 AND size > 0 AND size < 1"))
         .groupBy(*CURVE_KEY, "side", "size")
         .agg(F.avg("iv").alias("iv"))
@@ -106,6 +100,15 @@ def delta_skew(quotes: DataFrame) -> DataFrame:
     )
 
 
+def delta_skew(quotes: DataFrame) -> DataFrame:
+    """Each curve's call and put volatility at deltas of 25% and 50%, with its risk reversal and butterfly.
+
+    Legs need not pair up, so out-of-the-money pulls will do. Legs of equal delta count as one point, and nothing is
+    extrapolated: a volatility without a point on each side is null, and so is whatever needs it.
+    """
+    return first_legs(quotes, then=_skews)
+
+
 def model_free_variance(quotes: DataFrame, rate: float = RISK_FREE_RATE) -> DataFrame:
     """The variance swap rate of each unexpired curve with two or more priced pairs, beside its at-the-money volatility.
 
