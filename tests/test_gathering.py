@@ -233,3 +233,8 @@ def test_beside_a_crowded_curve_the_other_skews_need_one_shuffle(shuffles_beside
     gathered, *crowded = shuffles_beside_crowds("delta_skew")
     assert gathered == (schemas.CURVE_KEY, 24)
     assert crowded[-1] == (schemas.LEG_KEY, 8)
+
+
+@pytest.mark.parametrize(("folder", "n_buckets"), [("chains_dir", 24), ("crowded_dir", 25)])
+def test_legs_are_scored_in_the_buckets_where_they_were_stored(request, moves_by_curve, folder, n_buckets):
+    assert moves_by_curve(QUERIES["quote_anomaly_scores"], request.getfixturevalue(folder)) == [n_buckets]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from volmill.functions import ColumnOrName
 from volmill.functions.black_scholes import RISK_FREE_RATE
 from volmill.functions.numeric import clamp
+from volmill.operators.gathering import store_by_curve
 from volmill.operators.pairs import SIDES, pair_legs, usable_quotes
 from volmill.schemas import CURVE_KEY, DAY_KEY
 from volmill.sources.scratch import materialize
@@ -66,13 +67,18 @@ def _paired_legs(quotes: DataFrame) -> DataFrame:
 
 
 def _deviations(legs: DataFrame) -> DataFrame:
-    """Each leg with its cohort, its expected volatility and one column per measure."""
-    slopes = legs.groupBy(*CURVE_KEY).agg(F.regr_slope("log_iv", "moneyness").alias("slope"))
+    """Each leg with its cohort, its expected volatility and one column per measure.
+
+    Legs are only ever grouped and joined by curve, so in buckets they stay put and one row per curve moves.
+    """
+    slopes = materialize(legs.groupBy(*CURVE_KEY).agg(F.regr_slope("log_iv", "moneyness").alias("slope")))
     skews = materialize(slopes.groupBy("stocks_id").agg(F.coalesce(_median("slope"), F.lit(0.0)).alias("skew")))
-    levelled = legs.join(skews, "stocks_id").withColumn("level", F.expr("log_iv - skew * moneyness"))
+    skewed = legs.join(slopes.select(*CURVE_KEY).join(skews, "stocks_id"), list(CURVE_KEY))
+    level = F.expr("log_iv - skew * moneyness")
     curves = materialize(
-        levelled.groupBy(*CURVE_KEY).agg(
-            _median("level").alias("curve_level"),
+        skewed.groupBy(*CURVE_KEY).agg(
+            F.first("skew").alias("skew"),
+            _median(level).alias("curve_level"),
             _median("implied_spot").alias("curve_implied_spot"),
             _median("s").alias("curve_spot"),
         )
@@ -86,7 +92,7 @@ def _deviations(legs: DataFrame) -> DataFrame:
     context = curves.join(days, list(DAY_KEY)).withColumn(
         "expiry", offset - _usual(offset, "stocks_id", "expiration_date")
     )
-    return levelled.join(materialize(context), list(CURVE_KEY)).select(
+    return legs.join(materialize(context), list(CURVE_KEY)).select(
         "ingest_seq",
         *CURVE_KEY,
         "k",
@@ -95,7 +101,7 @@ def _deviations(legs: DataFrame) -> DataFrame:
         F.expr("exp(curve_level + skew * moneyness) AS expected_iv"),
         F.floor(F.log2("dte")).alias("tenor_band"),
         F.rint(clamp(F.expr("2 * moneyness / exp(usual_level)"), -6.0, 6.0)).alias("moneyness_band"),
-        F.expr("level - curve_level AS strike"),
+        (level - F.col("curve_level")).alias("strike"),
         "expiry",
         F.expr("day_level - usual_level AS day"),
         F.expr("try_divide(implied_spot - curve_implied_spot, price_scale) AS price"),
@@ -118,7 +124,7 @@ def quote_anomaly_scores(quotes: DataFrame, threshold: float = ANOMALY_SCORE) ->
 
     ``score`` is the largest of them in size and ``reason`` names it. ``is_anomaly`` is set above ``threshold``.
     """
-    deviations = materialize(_deviations(materialize(_paired_legs(quotes))))
+    deviations = _deviations(store_by_curve(_paired_legs(quotes)))
     z_scores = [F.expr(f"({name} - {name}_centre) / {name}_spread AS z_{name}") for name in NOISE_FLOORS]
     scored = deviations.join(materialize(_learn_norms(deviations)), list(COHORT)).select(
         "ingest_seq", *CURVE_KEY, "k", "side", "iv", "expected_iv", *z_scores
